@@ -1,0 +1,172 @@
+"""Greedy equivalence search (Chickering, 2002) over the few codes of one visit.
+
+The score is the Gaussian BIC, which needs nothing of the data but correlations. Linking ``x`` to
+``y`` next to the parents ``S`` improves it exactly if their squared partial correlation given ``S``
+exceeds a threshold, and the more so the larger that is. Sets of nodes are bit masks.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+# Below this residual variance a node is determined by the given ones and has nothing to add.
+_DETERMINED = 1e-9
+
+
+def _members(nodes: int) -> list[int]:
+    found = []
+    while nodes:
+        found.append((nodes & -nodes).bit_length() - 1)
+        nodes &= nodes - 1
+    return found
+
+
+class _PartialCorrelations:
+    """Squared partial correlations, from residuals that are built up one given node at a time."""
+
+    def __init__(self, correlation: np.ndarray, threshold: float):
+        self._correlation, self._threshold = correlation, threshold
+        self._residuals = {0: (np.empty((0, len(correlation))), np.ones(len(correlation)))}
+        self._known: dict[tuple[int, int], tuple[list[float], list[int]]] = {}
+
+    def of(self, node: int, given: int) -> tuple[list[float], list[int]]:
+        """The values of ``node`` with all nodes, and those above the threshold, strongest first."""
+        if (node, given) not in self._known:
+            strengths = (self._direction(node, given) ** 2 / self._residual(given)[1]).tolist()
+            strong = [other for other, value in enumerate(strengths) if value > self._threshold]
+            strong.sort(key=strengths.__getitem__, reverse=True)
+            self._known[node, given] = strengths, strong
+        return self._known[node, given]
+
+    def _direction(self, node: int, given: int) -> np.ndarray:
+        explained, variance = self._residual(given)
+        return (self._correlation[node] - explained[:, node] @ explained) * variance[node] ** -0.5
+
+    def _residual(self, given: int) -> tuple[np.ndarray, np.ndarray]:
+        if given not in self._residuals:
+            members = _members(given)
+            last = next((m for m in members if given ^ 1 << m in self._residuals), members[-1])
+            explained, variance = self._residual(given ^ 1 << last)
+            direction = self._direction(last, given ^ 1 << last)
+            variance = variance - direction * direction
+            variance[variance < _DETERMINED] = np.inf
+            self._residuals[given] = np.concatenate([explained, direction[None]]), variance
+        return self._residuals[given]
+
+
+class _EquivalenceClass:
+    """A partially directed graph: edges are directed where all equivalent DAGs agree."""
+
+    def __init__(self, n_nodes: int):
+        self.adjacent = [0] * n_nodes
+        self.parents = [0] * n_nodes
+        self.undirected = [0] * n_nodes
+
+    def cliques_around(self, node: int) -> list[int]:
+        """The sets of undirected neighbours that can be the node's further parents in one DAG."""
+        cliques = [0]
+        for other in _members(self.undirected[node]):
+            cliques += [clique | 1 << other for clique in cliques if not clique & ~self.adjacent[other]]
+        return cliques
+
+    def leads_to(self, start: int, goal: int, blocked: int) -> bool:
+        """Whether a path that follows no edge backwards gets around the blocked nodes."""
+        seen, frontier = blocked | 1 << start, 1 << start
+        while frontier and not frontier >> goal & 1:
+            reached = 0
+            for node in _members(frontier):
+                reached |= self.adjacent[node] & ~self.parents[node]
+            frontier = reached & ~seen
+            seen |= reached
+        return bool(frontier)
+
+    def insert(self, x: int, y: int, clique: int) -> None:
+        self.parents[y] |= 1 << x | clique & ~self.adjacent[x]
+        self._toggle(x, y)
+
+    def delete(self, x: int, y: int, clique: int) -> None:
+        for collider in _members(self.undirected[y] & self.adjacent[x] & ~clique):
+            self.parents[collider] |= self.undirected[collider] & (1 << x | 1 << y)
+        self.parents[y] &= ~(1 << x)
+        self._toggle(x, y)
+
+    def edges(self) -> Iterator[tuple[int, int]]:
+        """Directed edges once and undirected ones both ways, by source and then target."""
+        for source, adjacent in enumerate(self.adjacent):
+            yield from ((source, target) for target in _members(adjacent & ~self.parents[source]))
+
+    def _toggle(self, x: int, y: int) -> None:
+        """Flip an adjacency, then direct just the colliders and what follows from them."""
+        adjacent, parents = self.adjacent, self.parents
+        adjacent[x] ^= 1 << y
+        adjacent[y] ^= 1 << x
+        self.undirected = undirected = adjacent.copy()
+        for node, candidates in enumerate(parents):
+            for parent in _members(candidates):
+                if candidates & ~adjacent[parent] == 1 << parent:
+                    parents[node] ^= 1 << parent
+                else:
+                    undirected[node] ^= 1 << parent
+                    undirected[parent] ^= 1 << node
+        is_settled = False
+        while not is_settled:
+            is_settled = True
+            for a, neighbours in enumerate(undirected):
+                for b in _members(neighbours):
+                    if self._is_forced(a, b):
+                        parents[b] |= 1 << a
+                        undirected[a] ^= 1 << b
+                        undirected[b] ^= 1 << a
+                        is_settled = False
+
+    def _is_forced(self, a: int, b: int) -> bool:
+        """Meek's rules: would ``b -> a`` make a new collider or a cycle?"""
+        if self.parents[a] & ~self.adjacent[b]:
+            return True
+        between = self.parents[b] & self.undirected[a]
+        for c in _members(self.parents[b]):
+            if self.parents[c] >> a & 1 or (between >> c & 1 and between & ~self.adjacent[c] != 1 << c):
+                return True
+        return False
+
+
+def search_structure(correlation: np.ndarray, n_samples: int) -> list[tuple[int, int]]:
+    """The edges of the equivalence class found by greedy insertions and then greedy deletions."""
+    threshold = 1 - max(n_samples, 2) ** (-1 / max(n_samples, 2))
+    partial = _PartialCorrelations(correlation, threshold)
+    graph = _EquivalenceClass(len(correlation))
+    while move := _best_insertion(graph, partial):
+        graph.insert(*move)
+    while move := _best_deletion(graph, partial, threshold):
+        graph.delete(*move)
+    return list(graph.edges())
+
+
+def _best_insertion(graph: _EquivalenceClass, partial: _PartialCorrelations) -> tuple | None:
+    best, move = 0.0, None
+    for y, parents in enumerate(graph.parents):
+        taken = graph.adjacent[y] | 1 << y
+        for clique in graph.cliques_around(y):
+            strengths, strong = partial.of(y, parents | clique)
+            for x in strong:
+                if strengths[x] <= best:
+                    break
+                if taken >> x & 1 or graph.undirected[y] & graph.adjacent[x] & ~clique:
+                    continue
+                if not graph.leads_to(y, x, blocked=clique):
+                    best, move = strengths[x], (x, y, clique)
+    return move
+
+
+def _best_deletion(
+    graph: _EquivalenceClass, partial: _PartialCorrelations, threshold: float
+) -> tuple | None:
+    weakest, move = threshold, None
+    for y, parents in enumerate(graph.parents):
+        for clique in graph.cliques_around(y):
+            for x in _members(parents | graph.undirected[y]):
+                if not clique & ~graph.adjacent[x]:
+                    strength = partial.of(y, (parents | clique) & ~(1 << x))[0][x]
+                    if strength < weakest:
+                        weakest, move = strength, (x, y, clique)
+    return move
