@@ -1,0 +1,43 @@
+"""Moving between Arrow batches and numpy inside tasks."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """A column of equally long lists as a matrix with a row per list."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists of doubles."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), pa.float64()))
+
+
+def to_entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A column of non-null lists as the row number and the value of every element."""
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    return rows, lists.flatten().to_numpy()
+
+
+def sum_by(groups: np.ndarray, vectors: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sums of the rows of ``vectors`` by their group numbers."""
+    width = vectors.shape[1]
+    cells = (groups[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, vectors.ravel(), n_groups * width).reshape(-1, width).astype(vectors.dtype)
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """Probabilities from log odds, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * logits)
+
+
+def softplus(logits: np.ndarray) -> np.ndarray:
+    """``ln(1 + e^logit)`` without overflow."""
+    return np.maximum(logits, 0) + np.log1p(np.exp(-np.abs(logits)))
+
+
+def log_odds(successes: np.ndarray, trials: np.ndarray | float) -> np.ndarray:
+    """The log odds of a frequency, kept finite by half an imagined case on either side."""
+    return np.log((successes + 0.5) / (trials - successes + 0.5))
