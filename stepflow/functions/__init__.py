@@ -1 +1 @@
-"""Column expressions. Nothing here starts a job or shuffles, so all of it works on streams too."""
+"""Row-level building blocks: column expressions and small helpers that run inside tasks."""

@@ -21,6 +21,13 @@ def to_entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, lists.flatten().to_numpy()
 
 
+def to_flags(numbers: pa.Array, width: int) -> np.ndarray:
+    """A column of lists of positions as a 0/1 matrix."""
+    flags = np.zeros((len(numbers), width))
+    flags[to_entries(numbers)] = 1
+    return flags
+
+
 def sum_by(groups: np.ndarray, vectors: np.ndarray, n_groups: int) -> np.ndarray:
     """The sums of the rows of ``vectors`` by their group numbers."""
     width = vectors.shape[1]

@@ -41,7 +41,7 @@ def known_codes(kind: str, vocabulary_size: int, first_number: int = 0) -> Colum
 
 def node_key(kind: str, code: str) -> Column:
     """Kind and code as one number that sorts by kind, then code; null for an unknown kind."""
-    starts = " ".join(f"WHEN '{name}' THEN {_first_key(name)}L" for name in KINDS)
+    starts = " ".join(f"WHEN '{name}' THEN {_key_of_zero(name)}L" for name in KINDS)
     return F.expr(f"CASE {kind} {starts} END + {code}")
 
 
@@ -49,7 +49,7 @@ def node_keys() -> Column:
     """The keys of a visit's distinct codes, by kind and then in order of first listing."""
 
     def keys_of(kind: str) -> Column:
-        return F.transform(code_set(CODE_LISTS[kind]), lambda code: code + _first_key(kind))
+        return F.transform(code_set(CODE_LISTS[kind]), lambda code: code + _key_of_zero(kind))
 
     return F.concat(*map(keys_of, KINDS))
 
@@ -60,10 +60,15 @@ def node_kind(key: str) -> Column:
     return F.expr(f"elt(int({key} div {_KIND_STRIDE}) + 1, {names})")
 
 
-def node_code(key: str) -> Column:
+def node_code(key: Column | str) -> Column:
     """The code packed in a node key."""
-    return F.expr(f"int(({key} & {_KIND_STRIDE - 1}) - {_CODE_OFFSET})")
+    return (F.pmod(key, _KIND_STRIDE) - _CODE_OFFSET).cast("int")
 
 
-def _first_key(kind: str) -> int:
+def is_of_kind(key: Column, kind: str) -> Column:
+    """Whether a node key belongs to a kind."""
+    return key.between(_key_of_zero(kind) - _CODE_OFFSET, _key_of_zero(kind) + _CODE_OFFSET - 1)
+
+
+def _key_of_zero(kind: str) -> int:
     return KINDS.index(kind) * _KIND_STRIDE + _CODE_OFFSET

@@ -33,11 +33,6 @@ def whole_days(piece: Column) -> Column:
     return F.when(piece.rlike(_DECIMAL_NUMBER) & (F.abs(days) < _IMPLAUSIBLE_DAYS), days).cast("long")
 
 
-def shifted(values: str, first: Column) -> Column:
-    """For each element of an array the one before it, with ``first`` in front."""
-    return F.slice(F.concat(F.array(first), values), 1, F.size(values))
-
-
 def totals_before(values: str) -> Column:
     """For each element of an array the sum of all earlier ones.
 
@@ -51,7 +46,14 @@ def totals_before(values: str) -> Column:
         ))), 1, size({values}))""")
 
 
-def multi_hot(drugs: str, vocabulary: Sequence[str]) -> Column:
-    """One 0/1 flag per vocabulary entry, set if the array of drugs holds it."""
+def drug_numbers(drugs: str, vocabulary: Sequence[str]) -> Column:
+    """The ascending, distinct vocabulary numbers of an array of drugs; unknown drugs have none."""
     names = F.lit(list(vocabulary)).cast("array<string>")
-    return F.transform(names, lambda name: F.array_contains(drugs, name).cast("int"))
+    numbers = F.transform(drugs, lambda drug: F.array_position(names, drug).cast("int") - 1)
+    return F.sort_array(F.array_remove(F.array_distinct(numbers), -1))
+
+
+def multi_hot(numbers: str, width: int) -> Column:
+    """``width`` 0/1 flags, set at the given positions."""
+    return F.expr(f"""aggregate({numbers}, array_repeat(0, {width}), (flags, number) ->
+        concat(slice(flags, 1, number), array(1), slice(flags, number + 2, {width})))""")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import NAMED_FEATURES
-from stepflow.models.arrays import to_matrix
+from stepflow.functions.arrays import to_entries, to_flags
 from stepflow.models.passes import Block, Blocks
 from stepflow.models.regression import OutcomeCounts, fit_logistic
 from stepflow.operators.features import Scaler
@@ -19,29 +19,31 @@ from stepflow.sources.tables import literal_table
 def adjusted_effects(steps: DataFrame, drugs: Sequence[str], scaler: Scaler) -> DataFrame:
     """``(feature, drug, n_positive, effect)`` from one logistic model per feature and drug.
 
-    ``steps`` has cleaned features and drug flags, and ``scaler`` is fitted on its named features.
+    ``steps`` has cleaned features and drug numbers, and ``scaler`` is fitted on its named features.
     The effect is the coefficient of the feature's z-score. It is 0 for a feature that is constant
     or absent, and for a drug that is in fewer than two steps or in all.
     """
     spark, n_drugs = steps.sparkSession, len(drugs)
     z_scores = [scaler.scaled_sql(name) if name in steps.columns else "0d" for name in NAMED_FEATURES]
 
-    def pack(batch: pa.RecordBatch) -> Iterator[Block]:
+    def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
         designs = batch["design"].to_numpy()
         for design in np.unique(designs):
             rows = batch.filter(designs == design)
+            counts = np.zeros((rows.num_rows, n_drugs + 1))
+            counts[to_entries(rows["outcomes"])] = rows["counts"].flatten()
             yield {
                 "design": int(design),
-                "flags": to_matrix(rows["prev_flags"], n_drugs).astype(np.int8),
+                "flags": to_flags(rows["prev_drug_nos"], n_drugs),
                 "values": rows["z"].to_numpy(),
-                "trials": rows["trials"].to_numpy(),
-                "successes": to_matrix(rows["successes"], n_drugs),
+                "trials": counts[:, -1],
+                "successes": counts[:, :-1],
             }
 
     n_tasks = task_count(spark, scaler.n_rows, row_cost=len(NAMED_FEATURES))
-    cases = _distinct_cases(steps, z_scores, n_drugs).repartition(n_tasks).sortWithinPartitions("design")
+    cases = _distinct_cases(steps, z_scores, n_drugs, n_tasks).sortWithinPartitions("design")
     effects = np.zeros((len(NAMED_FEATURES), n_drugs))
-    with Blocks(cases, n_tasks, pack) as blocks:
+    with Blocks(cases, unpack) as blocks:
         counts = OutcomeCounts(blocks, n_drugs)
         coefficients = fit_logistic(blocks, counts, len(NAMED_FEATURES), n_terms=n_drugs + 2)
     effects[:, counts.learnable()] = coefficients[:, :, n_drugs]
@@ -53,15 +55,20 @@ def adjusted_effects(steps: DataFrame, drugs: Sequence[str], scaler: Scaler) ->
     return literal_table(spark, cells, "feature STRING, drug STRING, n_positive BIGINT, effect DOUBLE")
 
 
-def _distinct_cases(steps: DataFrame, z_scores: list[str], n_drugs: int) -> DataFrame:
-    """Steps that a model can't tell apart, as one weighted row.
+def _distinct_cases(steps: DataFrame, z_scores: list[str], n_drugs: int, n_tasks: int) -> DataFrame:
+    """Steps that a model can't tell apart, as one row with the ``counts`` of its ``outcomes``.
 
-    Features take few values and few drug sets are common, so this grows far slower than the steps
-    do, and the iterations never touch the steps again.
+    The outcomes are drug numbers, and ``n_drugs`` for all steps. Features take few values and few
+    drug sets are common, so this grows far slower than the steps, which are never read again.
     """
-    successes = ", ".join(f"sum(target_flags[{no}])" for no in range(n_drugs))
+    case = ["design", "z", "prev_drug_nos"]
     return (
-        steps.selectExpr(f"posexplode(array({', '.join(z_scores)})) AS (design, z)", "prev_flags", "target_flags")
-        .groupBy("design", "z", "prev_flags")
-        .agg(F.count("*").alias("trials"), F.expr(f"cast(array({successes}) AS array<bigint>) AS successes"))
+        steps.selectExpr("*", f"posexplode(array({', '.join(z_scores)})) AS (design, z)")
+        .selectExpr(*case, f"explode(array_append(drug_nos, {n_drugs})) AS outcome")
+        .groupBy(*case, "outcome")
+        .count()
+        .repartition(n_tasks, *case)
+        .groupBy(*case)
+        .agg(F.collect_list(F.struct("outcome", "count")).alias("tallies"))
+        .selectExpr(*case, "tallies.outcome AS outcomes", "tallies.count AS counts")
     )

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import cached_property
 from math import ceil
 from typing import Any
 
@@ -13,45 +14,41 @@ Block = dict[str, Any]
 Sums = dict[Hashable, np.ndarray]
 
 _FAN_IN = 16
-_PAYLOAD = "payload BINARY"
 
 
 class Blocks:
-    """Rows turned into numpy blocks once and cached for the length of a ``with`` block.
+    """Training rows, cached for the length of a ``with`` block and seen by tasks as numpy blocks.
 
-    The cache keeps its lineage, so Spark rebuilds the blocks of a lost executor.
+    The cache keeps its lineage, so Spark rebuilds the part of a lost executor.
     """
 
-    def __init__(
-        self, rows: DataFrame, n_tasks: int, pack: Callable[[pa.RecordBatch], Iterable[Block]]
-    ):
-        """``rows`` must already have ``n_tasks`` partitions."""
-
-        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_encode(block) for batch in batches for block in pack(batch))
-
+    def __init__(self, rows: DataFrame, unpack: Callable[[pa.RecordBatch], Iterable[Block]]):
         self.spark = rows.sparkSession
-        self.n_tasks = n_tasks
-        self._cached = rows.mapInArrow(packed, _PAYLOAD)
+        self.rows = rows
+        self.unpack = unpack
 
     def __enter__(self) -> "Blocks":
-        self._cached.persist()
+        self.rows.persist()
         return self
 
     def __exit__(self, *_error: object) -> None:
-        self._cached.unpersist()
+        self.rows.unpersist()
+
+    @cached_property
+    def n_tasks(self) -> int:
+        return self.rows.select().rdd.getNumPartitions()
 
     def sum(self, per_task: Callable[[Iterator[Block]], Sums]) -> Sums:
         """Run ``per_task`` on each task's blocks and add the results key by key.
 
         Results are added in a tree, so no process ever receives more than a few of them.
         """
-        partials = self._cached.mapInArrow(_reducer(per_task), _PAYLOAD)
+        partials = _reduce_tasks(self.rows, self.unpack, per_task)
         n_partials = self.n_tasks
         while n_partials > _FAN_IN:
             n_partials = ceil(n_partials / _FAN_IN)
-            partials = partials.repartition(n_partials).mapInArrow(_reducer(add_up), _PAYLOAD)
-        return add_up(pickle.loads(row.payload) for row in partials.collect())
+            partials = _reduce_tasks(partials.repartition(n_partials), _decode, add_up)
+        return add_up(_decode(partials.toArrow()))
 
 
 def add_up(parts: Iterable[Sums]) -> Sums:
@@ -63,13 +60,13 @@ def add_up(parts: Iterable[Sums]) -> Sums:
     return totals
 
 
-def _encode(value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"payload": pa.array([pickle.dumps(value)], pa.binary())})
+def _reduce_tasks(rows: DataFrame, unpack: Callable, reduce_task: Callable) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = reduce_task(part for batch in batches for part in unpack(batch))
+        yield pa.record_batch({"sums": pa.array([pickle.dumps(sums)], pa.binary())})
 
+    return rows.mapInArrow(run, "sums BINARY")
 
-def _reducer(reduce_task: Callable[[Iterator[Any]], Sums]) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch.column(0))
-        yield _encode(reduce_task(values))
 
-    return run
+def _decode(partials: pa.RecordBatch | pa.Table) -> Iterator[Sums]:
+    return (pickle.loads(cell.as_buffer()) for cell in partials["sums"])

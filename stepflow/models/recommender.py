@@ -7,7 +7,7 @@ later piece starts from an empty state.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stepflow.domain import KINDS
 from stepflow.functions.numeric import sigmoid
 from stepflow.models import visit_network
-from stepflow.models.arrays import log_odds, to_lists, to_matrix
+from stepflow.functions.arrays import log_odds, to_lists, to_matrix
 from stepflow.models.descent import Descent, Weights, fading_rate, minibatch_size
 from stepflow.models.passes import Block, Blocks, Sums, add_up
 from stepflow.models.visit_inputs import unpack_visits
@@ -35,6 +35,8 @@ from stepflow.sources.tables import literal_table
 
 _PIECE = ["patient_id", "slice_no"]
 _VISIT_COST = 40
+# Runs this short keep the intermediate arrays within the processor's cache.
+_SCORING_RUN = 256
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +53,7 @@ class VisitTraining:
 
 @dataclass(frozen=True)
 class Recommender:
-    """The learned ``weights``, and the ``fixed`` code features and interaction matrix."""
+    """The learned ``weights``, and the ``fixed`` code features, effects, limits and interactions."""
 
     weights: Weights
     fixed: Weights
@@ -78,7 +80,7 @@ class Recommender:
         return scored.withColumn("scores", packed).drop("logits")
 
     def _branches(self, batch: pa.RecordBatch) -> tuple[Block, list[Branch], np.ndarray, np.ndarray]:
-        visits = unpack_visits(batch, len(self.weights["base"]))
+        visits = unpack_visits(batch)
         branches = [Branch(kind, self.weights, self.fixed, visits) for kind in KINDS]
         keep, drive = np.hstack([b.keep for b in branches]), np.hstack([b.drive for b in branches])
         return visits, branches, keep, drive
@@ -86,7 +88,7 @@ class Recommender:
     def _condense(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A piece turns the state before it into ``decay`` times that plus ``state``."""
         decays, states = [0.0], [0.0]
-        for batch in batches:
+        for batch in _in_runs(batches, _SCORING_RUN):
             visits, _, keep, drive = self._branches(batch)
             opens, closes = visits["opens"][:, None], batch["closes_piece"].to_numpy(zero_copy_only=False)
             decays = recur(keep * ~opens, keep * opens, decays[-1])
@@ -96,12 +98,12 @@ class Recommender:
 
     def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states = [0.0]
-        for batch in batches:
+        for batch in _in_runs(batches, _SCORING_RUN):
             visits, branches, keep, drive = self._branches(batch)
             resumes = batch["carried"].is_valid().to_numpy(zero_copy_only=False)
             drive[resumes] += keep[resumes] * to_matrix(batch["carried"].drop_null(), keep.shape[1])
             states = recur(keep * ~visits["opens"][:, None], drive, states[-1])
-            logits = reviewed_logits(self.weights, visits, branches, np.hsplit(states, len(KINDS)))
+            logits = reviewed_logits(self.weights, self.fixed, branches, np.hsplit(states, len(KINDS)))
             columns = [batch["visit_id"], batch["patient_id"], batch["targets"], to_lists(logits)]
             yield pa.record_batch(columns, ["visit_id", "patient_id", "med_codes", "logits"])
 
@@ -120,15 +122,14 @@ def train_epochs(
     n_tasks = task_count(inputs.sparkSession, n_rows, _VISIT_COST)
     size = minibatch_size(n_rows, n_tasks)
 
-    def pack(batch: pa.RecordBatch) -> Iterator[Block]:
-        starts = range(0, batch.num_rows, size)
-        return (unpack_visits(batch.slice(start, size), n_drugs, np.float32) for start in starts)
+    def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
+        return map(unpack_visits, _in_runs([batch], size))
 
     def count_drugs(runs: Iterator[Block]) -> Sums:
         return add_up({"drugs": np.bincount(run["targets"][1], minlength=n_drugs)} for run in runs)
 
-    minibatches = partial(visit_network.minibatches, {k: v.astype(np.float32) for k, v in fixed.items()})
-    with Blocks(_in_piece_order(inputs.repartition(n_tasks, *_PIECE)), n_tasks, pack) as blocks:
+    minibatches = partial(visit_network.minibatches, fixed)
+    with Blocks(_in_piece_order(inputs.repartition(n_tasks, *_PIECE)), unpack) as blocks:
         base_logits = log_odds(blocks.sum(count_drugs).get("drugs", np.zeros(n_drugs)), n_rows)
         descent = Descent(visit_network.initial_weights(sizes, fixed, settings.width, base_logits, settings.seed))
         for epoch in range(settings.n_epochs):
@@ -172,6 +173,10 @@ def _in_piece_order(inputs: DataFrame) -> DataFrame:
     return inputs.sortWithinPartitions(F.xxhash64(*_PIECE), *_PIECE, "admitted_at", "visit_id")
 
 
+def _in_runs(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, size) for batch in batches for start in range(0, batch.num_rows, size))
+
+
 def _chain_pieces(pieces: pd.DataFrame) -> pd.DataFrame:
     pieces = pieces.sort_values("slice_no")
     reaching = [np.zeros_like(pieces["state"].iloc[0])]

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 
-from stepflow.models.arrays import log_odds, sigmoid, softplus
+from stepflow.functions.arrays import log_odds, sigmoid, softplus
 from stepflow.models.passes import Block, Blocks, Sums, add_up
 from stepflow.sizing import MAX_MODEL_CELLS, limit, require_model_size
 

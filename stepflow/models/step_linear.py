@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from stepflow.domain import STEP_KEY, TIME_CONTEXT
 from stepflow.functions.numeric import sigmoid
-from stepflow.models.arrays import to_lists, to_matrix
+from stepflow.functions.arrays import to_flags, to_lists, to_matrix
 from stepflow.models.passes import Block, Blocks, Sums, add_up
 from stepflow.models.regression import OutcomeCounts, design_matrix, fit_logistic, penalty_weights
 from stepflow.operators.features import Scaler
-from stepflow.sizing import collect_model_part, require_model_size, task_count
+from stepflow.sizing import collect_model_part, require_model_size
 from stepflow.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
 class StepInputs:
-    """What the linear models read of a step with cleaned features and drug flags."""
+    """What the linear models read of a step with cleaned features and drug numbers."""
 
     numeric: list[str]
     drugs: list[str]
@@ -47,24 +47,18 @@ class StepInputs:
         """The steps as training data for ``fit_drug_models`` and ``fit_time_model``."""
         n_numeric, n_drugs = len(self.numeric), len(self.drugs)
 
-        def pack(batch: pa.RecordBatch) -> Iterator[Block]:
+        def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
             yield {
                 "design": 0,
-                "flags": to_matrix(batch["prev_flags"], n_drugs),
+                "flags": to_flags(batch["prev_drug_nos"], n_drugs),
                 "values": to_matrix(batch["z"], n_numeric),
                 "trials": np.ones(batch.num_rows),
-                "successes": to_matrix(batch["target_flags"], n_drugs),
+                "successes": to_flags(batch["drug_nos"], n_drugs),
                 "time": batch["time"].to_numpy(),
             }
 
-        rows = steps.select(
-            self.z_scores().alias("z"),
-            F.col("prev_flags").cast("array<tinyint>"),
-            F.col("target_flags").cast("array<tinyint>"),
-            self.scaler.scaled("step_time").alias("time"),
-        )
-        n_tasks = task_count(steps.sparkSession, self.scaler.n_rows, row_cost=10)
-        return Blocks(rows.repartition(n_tasks), n_tasks, pack)
+        time = self.scaler.scaled("step_time").alias("time")
+        return Blocks(steps.select(self.z_scores().alias("z"), "prev_drug_nos", "drug_nos", time), unpack)
 
 
 def fit_drug_models(blocks: Blocks, inputs: StepInputs) -> DataFrame:
@@ -111,18 +105,17 @@ def score_steps(
     n_numeric, n_drugs = len(inputs.numeric), len(inputs.drugs)
 
     @F.arrow_udf("array<double>")
-    def linear_outputs(z_scores: pa.Array, prev_flags: pa.Array) -> pa.Array:
-        block = {"flags": to_matrix(prev_flags, n_drugs), "values": to_matrix(z_scores, n_numeric)}
+    def linear_outputs(z_scores: pa.Array, previous: pa.Array) -> pa.Array:
+        block = {"flags": to_flags(previous, n_drugs), "values": to_matrix(z_scores, n_numeric)}
         return to_lists(design_matrix(block) @ weights)
 
-    drug_no = F.lit([inputs.drugs.index(drug) for drug in modelled]).cast("array<int>")[F.col("model_no")]
     return (
-        steps.select(*STEP_KEY, "target_flags", linear_outputs(inputs.z_scores(), "prev_flags").alias("outputs"))
+        steps.select(*STEP_KEY, "drugs", linear_outputs(inputs.z_scores(), "prev_drug_nos").alias("outputs"))
         .select("*", F.posexplode(F.lit(modelled).cast("array<string>")).alias("model_no", "drug"))
         .select(
             *STEP_KEY,
             "drug",
-            (F.get("target_flags", drug_no) == 1).alias("is_true"),
+            F.expr("array_contains(drugs, drug) AS is_true"),
             sigmoid(F.get("outputs", "model_no")).alias("probability"),
             inputs.scaler.unscaled("step_time", F.element_at("outputs", -1)).alias("time_pred"),
         )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stepflow.domain import STEP_KEY, TIME_CONTEXT
 from stepflow.functions.columns import quoted
-from stepflow.models.arrays import log_odds, sigmoid, softplus, to_lists, to_matrix
+from stepflow.functions.arrays import log_odds, sigmoid, softplus, to_flags, to_lists, to_matrix
 from stepflow.models.descent import Descent, Minibatch, Weights, dense_layer, fading_rate, minibatch_size
 from stepflow.models.passes import Block, Blocks, add_up
 from stepflow.operators.features import Scaler
@@ -35,8 +35,8 @@ log = logging.getLogger(__name__)
 class StepTraining:
     """Settings of a training run."""
 
-    n_epochs: int = 8
-    learning_rate: float = 0.01
+    n_epochs: int = 5
+    learning_rate: float = 0.02
     n_hidden: int = 64
     dropout: float = 0.2
     use_scaled_time: bool = True
@@ -46,7 +46,7 @@ class StepTraining:
 
 @dataclass(frozen=True)
 class StepNetwork:
-    """The trained network with all it needs to score steps that have features and drug flags."""
+    """The trained network with all it needs to score steps that have features and drug numbers."""
 
     numeric: list[str]
     drugs: list[str]
@@ -59,33 +59,33 @@ class StepNetwork:
         """Add ``probabilities``, one per vocabulary drug, and ``time_pred`` in days."""
 
         @F.arrow_udf("probabilities ARRAY<DOUBLE>, time DOUBLE")
-        def run(values: pa.Array, prev_flags: pa.Array) -> pa.Array:
-            inputs, bias = self._prepare(values, prev_flags)
+        def run(values: pa.Array, previous: pa.Array) -> pa.Array:
+            inputs, bias = self._prepare(values, previous)
             outputs = _outputs(self.weights, inputs, _hidden(self.weights, inputs))
             columns = [to_lists(sigmoid(outputs[:, :-1] + bias)), pa.array(outputs[:, -1], pa.float64())]
             return pa.StructArray.from_arrays(columns, ["probabilities", "time"])
 
-        scored = steps.withColumn("_output", run(self._values(), "prev_flags"))
+        scored = steps.withColumn("_output", run(self._values(), "prev_drug_nos"))
         days = self.scaler.unscaled("step_time", F.col("_output.time"))
         return scored.select("*", "_output.probabilities", days.alias("time_pred")).drop("_output")
 
     def _values(self) -> Column:
         return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in self.numeric)})")
 
-    def _prepare(self, values: pa.Array, prev_flags: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _prepare(self, values: pa.Array, previous: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The network's inputs, with a constant 1 last, and the effect bias of the logits."""
         raw = to_matrix(values, len(self.numeric))
         means, scales = _moments(self.scaler, self.numeric)
         z_scores = np.clip((raw - means) / scales, -_INPUT_RANGE, _INPUT_RANGE)
-        inputs = np.column_stack([z_scores, to_matrix(prev_flags, len(self.drugs)), np.ones(len(raw))])
+        inputs = np.column_stack([z_scores, to_flags(previous, len(self.drugs)), np.ones(len(raw))])
         return inputs, raw @ self.weights["effect_bias"]
 
-    def _pack(self, batch: pa.RecordBatch) -> Iterator[Block]:
-        inputs, bias = self._prepare(batch["values"], batch["prev_flags"])
+    def _unpack(self, batch: pa.RecordBatch) -> Iterator[Block]:
+        inputs, bias = self._prepare(batch["values"], batch["prev_drug_nos"])
         yield {
             "inputs": inputs.astype(np.float32),
             "bias": bias.astype(np.float32),
-            "drugs": to_matrix(batch["target_flags"], len(self.drugs)).astype(np.int8),
+            "drugs": to_flags(batch["drug_nos"], len(self.drugs)).astype(np.int8),
             "time": batch["time"].to_numpy().astype(np.float32),
         }
 
@@ -109,15 +109,15 @@ def train_step_network(
         .sortWithinPartitions(lot)
         .select(
             network._values().alias("values"),
-            "prev_flags",
-            "target_flags",
+            "prev_drug_nos",
+            "drug_nos",
             scaler.scaled("step_time").alias("time"),
         )
     )
     time_unit = 1.0 if settings.use_scaled_time else scaler.scales["step_time"]
     size = minibatch_size(scaler.n_rows, n_tasks)
     losses = []
-    with Blocks(examples, n_tasks, network._pack) as blocks:
+    with Blocks(examples, network._unpack) as blocks:
         descent = Descent(_initial_weights(network, blocks, settings))
         for epoch in range(settings.n_epochs):
             minibatches = partial(_minibatches, settings, epoch, size, time_unit)

@@ -9,54 +9,41 @@ from pyspark.sql import functions as F
 
 from stepflow.domain import CODE_LISTS, KINDS, SOURCE_KINDS, VISIT_ORDER
 from stepflow.functions.codes import code_list, code_set, known_codes
-from stepflow.models.arrays import to_entries, to_matrix
+from stepflow.functions.arrays import to_entries
 from stepflow.models.descent import Weights
 from stepflow.models.passes import Block
 from stepflow.models.visit_network import N_ROLES
 from stepflow.operators import molecules
 from stepflow.operators.graphs import ISOLATED, described_nodes
 from stepflow.operators.ordering import OrderedRows, previous_value
-from stepflow.operators.review import EffectReview
 from stepflow.session import concurrently
-from stepflow.sizing import collect_model_part, require_model_size, task_count
+from stepflow.sizing import collect_model_part, require_model_size
 from stepflow.sources.scratch import materialize
 
 
-def visit_inputs(visits: DataFrame, review: EffectReview, kind_graphs: DataFrame | None = None) -> DataFrame:
+def visit_inputs(visits: DataFrame, sizes: Mapping[str, int], kind_graphs: DataFrame | None = None) -> DataFrame:
     """The stored input rows of ``visits``, cut into the pieces of ``OrderedRows.pieces``.
 
     ``Diag``, ``Proc`` and ``Med`` list tokens, each a code with its role in ``kind_graphs``;
     without graphs every code is isolated. ``Med`` comes from the previous visit, while the visit's
-    own drugs are only in ``targets``. ``adjustments`` is the review's nudge of every drug.
+    own drugs are only in ``targets``.
     """
-    sizes = review.sizes
     tokens = _with_roles(visits, kind_graphs).select(
         *VISIT_ORDER,
-        *[CODE_LISTS[kind] for kind in SOURCE_KINDS],
         *[_tokens(kind, sizes[kind]).alias(kind) for kind in KINDS],
         known_codes("Med", sizes["Med"]).alias("targets"),
     )
     if kind_graphs is not None:
         tokens = materialize(tokens)
     in_order = OrderedRows.of(tokens, VISIT_ORDER).scan(["patient_id"], previous=previous_value("Med"))
-    every_drug = F.expr(f"transform(array_repeat(0d, {sizes['Med']}), (logit, med_code) -> struct(logit, med_code))")
-    unscored = (
-        in_order.pieces(["patient_id"])
-        .withColumn("Med", code_list("previous"))
-        .repartition(task_count(visits.sparkSession, visits.count(), row_cost=20), "visit_id")
-        .withColumn("scores", every_drug)
-    )
-    reviewed = review.apply(unscored).withColumn("adjustments", F.col("review.adjustment"))
-    return materialize(reviewed.drop("previous", "scores", "review", *CODE_LISTS.values()))
+    pieces = in_order.pieces(["patient_id"])
+    return materialize(pieces.withColumn("Med", code_list("previous")).drop("previous"))
 
 
-def unpack_visits(batch: pa.RecordBatch, n_drugs: int, dtype: type = np.float64) -> Block:
+def unpack_visits(batch: pa.RecordBatch) -> Block:
     """Rows of ``visit_inputs`` as the arrays that ``visit_network`` takes."""
-    return {
-        **{name: to_entries(batch[name]) for name in (*KINDS, "targets")},
-        "opens": batch["opens_piece"].to_numpy(zero_copy_only=False),
-        "adjustments": to_matrix(batch["adjustments"], n_drugs).astype(dtype),
-    }
+    lists = {name: to_entries(batch[name]) for name in (*KINDS, "targets")}
+    return lists | {"opens": batch["opens_piece"].to_numpy(zero_copy_only=False)}
 
 
 def _with_roles(visits: DataFrame, kind_graphs: DataFrame | None) -> DataFrame:

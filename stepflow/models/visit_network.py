@@ -16,7 +16,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 
 from stepflow.domain import KINDS
-from stepflow.models.arrays import sigmoid, softplus, sum_by
+from stepflow.functions.arrays import sigmoid, softplus, sum_by
 from stepflow.models.descent import Minibatch, Weights, dense_layer
 from stepflow.models.passes import Block
 from stepflow.operators.interactions import PENALTY_SCALE
@@ -26,6 +26,7 @@ from stepflow.operators.losses import (
     MARGIN_WEIGHT,
     TARGET_INTERACTION_RATE,
 )
+from stepflow.operators.review import NUDGE, judge_effects, strongest_effects
 
 N_ROLES = 4
 
@@ -64,12 +65,13 @@ class Branch:
 
     def __init__(self, kind: str, weights: Weights, fixed: Weights, visits: Block):
         self.kind, self.weights = kind, weights
+        self.n_codes = len(self._weight("embedding"))
         self.rows, tokens = visits[kind]
         self.codes, self.roles = np.divmod(tokens, N_ROLES)
         n_visits = len(visits["opens"])
 
         is_blank = np.bincount(self.rows, fixed[f"{kind}.is_linked"][self.codes], n_visits) == 0
-        self.features = fixed[f"{kind}.features"][self.codes]
+        self.features = fixed[f"{kind}.features"][self.codes].astype(weights["base"].dtype)
         self.features[is_blank[self.rows]] += fixed[f"{kind}.fallback"]
         self.projected = np.maximum(self.features @ self._weight("projection"), 0)
         self.vectors = self._weight("embedding")[self.codes] + self.projected
@@ -99,7 +101,7 @@ class Branch:
             "gate": self.pooled.T @ to_gate,
             "role_mask": sum_by(self.roles, to_masked * self.vectors, N_ROLES),
             "projection": self.features.T @ (to_vectors * (self.projected > 0)),
-            "embedding": sum_by(self.codes, to_vectors, len(self._weight("embedding"))),
+            "embedding": sum_by(self.codes, to_vectors, self.n_codes),
         }
         return {f"{self.kind}.{name}": part for name, part in parts.items()}
 
@@ -110,20 +112,21 @@ class Branch:
         return self.weights[f"{self.kind}.{name}"]
 
 
-def previous_drugs(visits: Block) -> np.ndarray:
-    """0/1 flags of the drugs of each visit's predecessor."""
-    rows, tokens = visits["Med"]
-    flags = np.zeros_like(visits["adjustments"])
-    flags[rows, tokens // N_ROLES] = 1
+def _flags(branch: Branch) -> np.ndarray:
+    flags = np.zeros((len(branch.pooled), branch.n_codes), branch.pooled.dtype)
+    flags[branch.rows, branch.codes] = 1
     return flags
 
 
 def reviewed_logits(
-    weights: Weights, visits: Block, branches: list[Branch], states: list[np.ndarray]
+    weights: Weights, fixed: Weights, branches: list[Branch], states: list[np.ndarray]
 ) -> np.ndarray:
-    """The branches' logits, a weight for repeating a drug, and the review's adjustment."""
-    own = weights["base"] + weights["repeat"] * previous_drugs(visits)
-    return own + sum(map(Branch.logits, branches, states)) + visits["adjustments"]
+    """The branches' logits, a weight for repeating a previous drug, and the review's nudge."""
+    *sources, previous = branches
+    logits = weights["base"] + weights["repeat"] * _flags(previous) + sum(map(Branch.logits, branches, states))
+    strongest = [strongest_effects(fixed[f"{b.kind}.effects"], b.rows, b.codes, len(logits)) for b in sources]
+    is_weak, is_strong = judge_effects(*strongest, fixed["limits"])
+    return logits + np.where(is_weak, -NUDGE, is_strong * NUDGE).astype(logits.dtype)
 
 
 def objective(
@@ -158,13 +161,13 @@ def minibatches(fixed: Weights, weights: Weights, runs: Iterator[Block]) -> Iter
         opens = visits["opens"]
         branches = [Branch(kind, weights, fixed, visits) for kind in KINDS]
         states = [recur(b.keep * ~opens[:, None], b.drive, start) for b, start in zip(branches, before)]
-        logits = reviewed_logits(weights, visits, branches, states)
+        logits = reviewed_logits(weights, fixed, branches, states)
         truth = np.zeros_like(logits)
         truth[visits["targets"]] = 1
         loss, penalty, to_logits = objective(logits, truth, fixed["interactions"])
 
         to_logits /= len(opens)
-        gradient = {"base": to_logits.sum(axis=0), "repeat": (to_logits * previous_drugs(visits)).sum(axis=0)}
+        gradient = {"base": to_logits.sum(axis=0), "repeat": (to_logits * _flags(branches[-1])).sum(axis=0)}
         for branch, start, path in zip(branches, before, states):
             gradient |= branch.gradient(opens, start, path, to_logits)
         before = [path[-1] for path in states]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stepflow.domain import SOURCE_KINDS
 from stepflow.functions.codes import by_kind, code_list, code_set
 from stepflow.operators.quantiles import exact_quantiles
-from stepflow.sizing import broadcast_if_small
+from stepflow.sizing import broadcast_if_small, task_count
 
 CELL_KEY = ["kind", "code", "med_code"]
 LOW_QUANTILE = 0.90
@@ -64,6 +64,11 @@ def _summed(pairings: DataFrame) -> DataFrame:
     return pairings.groupBy(*CELL_KEY).agg(F.sum("n").alias("n"))
 
 
+def _by_line(cells: DataFrame, per: str, sizes: Mapping[str, int]) -> DataFrame:
+    """Partition for ``_margin``. Grids compress so well that Spark would give them a single task."""
+    return cells.repartition(task_count(cells.sparkSession, grid_cells(sizes)), "kind", per)
+
+
 def _margin(count: str, any_of: str, per: str) -> Column:
     """The count in the "any" cell of a matrix row or column; these windows span one such line."""
     return F.max(F.when(F.isnull(any_of), F.col(count))).over(Window.partitionBy("kind", per))
@@ -94,7 +99,8 @@ def code_drug_relevance(
     Repeats within a list count each time. Relevance is null for a code that never occurs.
     """
     pairings = _pairings(visits, code_list, SOURCE_KINDS, F.lit(1) if weight is None else weight)
-    return relevance_of_counts(_grid_counts(pairings, sizes, SOURCE_KINDS))
+    counts = _grid_counts(pairings, sizes, SOURCE_KINDS)
+    return relevance_of_counts(counts.transform(_by_line, "code", sizes))
 
 
 def revise_relevance(
@@ -121,7 +127,9 @@ def risk_differences(
     """
     counts = _grid_counts(_pairings(visits, code_set, kinds, F.lit(1)), sizes, kinds)
     cells = (
-        counts.withColumn("n_code", _margin("n", "med_code", per="code"))
+        counts.transform(_by_line, "code", sizes)
+        .withColumn("n_code", _margin("n", "med_code", per="code"))
+        .transform(_by_line, "med_code", sizes)
         .select(
             *CELL_KEY,
             _margin("n_code", "code", per="med_code").alias("n_visits"),

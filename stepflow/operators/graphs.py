@@ -9,49 +9,55 @@ depends on the visit's codes and not on how many edges were proposed for it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepflow.domain import CODE_LISTS, KINDS, SOURCE_KINDS
-from stepflow.functions.codes import code_set, node_code, node_key, node_keys, node_kind
+from stepflow.domain import KINDS
+from stepflow.functions.codes import is_of_kind, node_code, node_key, node_keys, node_kind
 from stepflow.functions.cycles import cyclic_edge_count, without_cycles
 
 EDGE_COLUMNS = ("visit_id", "src_kind", "src_code", "dst_kind", "dst_code")
 CAUSE, ISOLATED, MIDDLE, EFFECT = range(4)
 
 
-def _is_listed(end: str) -> Column:
-    lists = " ".join(f"WHEN '{kind}' THEN {codes}" for kind, codes in CODE_LISTS.items())
-    return F.expr(f"array_contains(CASE {end}_kind {lists} END, {end}_code)")
+def has_allowed_direction(src: Column, dst: Column) -> Column:
+    """For two node keys: a drug may lead to a drug, but not to a diagnosis or a procedure."""
+    return ~is_of_kind(src, "Med") | is_of_kind(dst, "Med")
 
 
 def _with_allowed_edges(edges: DataFrame, visits: DataFrame, how: str) -> DataFrame:
-    direction_allowed = F.col("src_kind").isin(*SOURCE_KINDS) | (F.col("dst_kind") == "Med")
-    proposed = edges.where(direction_allowed).select(*EDGE_COLUMNS).distinct()
-    proposed = proposed.withColumnRenamed("visit_id", "edge_visit_id")
-    belongs = F.expr("edge_visit_id = visit_id") & _is_listed("src") & _is_listed("dst")
-    return visits.hint("merge").join(proposed, belongs, how)
+    proposed = (
+        edges.select(
+            F.col("visit_id").alias("edge_visit_id"),
+            node_key("src_kind", "src_code").alias("src"),
+            node_key("dst_kind", "dst_code").alias("dst"),
+        )
+        .where(has_allowed_direction(F.col("src"), F.col("dst")))
+        .distinct()
+    )
+    belongs = "edge_visit_id = visit_id AND array_contains(nodes, src) AND array_contains(nodes, dst)"
+    nodes = visits.select("visit_id", node_keys().alias("nodes"))
+    # A shuffled join leaves the edges partitioned by visit, ready to be gathered.
+    return nodes.hint("merge").join(proposed, F.expr(belongs), how)
+
+
+def _named_ends(edges: DataFrame) -> DataFrame:
+    named = [part(end) for end in ("src", "dst") for part in (node_kind, node_code)]
+    return edges.select("visit_id", *named).toDF(*EDGE_COLUMNS)
 
 
 def allowed_edges(edges: DataFrame, visits: DataFrame) -> DataFrame:
-    """The distinct edges between codes of their own visit, but none from a drug to another kind."""
-    return _with_allowed_edges(edges, visits, "inner").select(*EDGE_COLUMNS)
+    """The distinct edges that join two codes of their own visit in an allowed direction."""
+    return _named_ends(_with_allowed_edges(edges, visits, "inner"))
 
 
 def proposed_graphs(edges: DataFrame, visits: DataFrame) -> DataFrame:
-    """Every visit's mixed graph of ``allowed_edges``, next to its code lists."""
-    edge = F.struct(
-        node_key("src_kind", "src_code").alias("src"), node_key("dst_kind", "dst_code").alias("dst")
-    )
-    gathered = (
+    """Every visit's mixed graph of ``allowed_edges``."""
+    by_position = F.expr("""if(src IS NULL, NULL, named_struct(
+        'src', int(array_position(nodes, src)) - 1, 'dst', int(array_position(nodes, dst)) - 1))""")
+    return (
         _with_allowed_edges(edges, visits, "left")
+        .select("visit_id", "nodes", by_position.alias("edge"))
         .groupBy("visit_id")
-        .agg(
-            *[F.first(codes).alias(codes) for codes in CODE_LISTS.values()],
-            F.collect_list(F.when(F.isnotnull("edge_visit_id"), edge)).alias("edges"),
-        )
+        .agg(F.first("nodes").alias("nodes"), F.sort_array(F.collect_list("edge")).alias("edges"))
     )
-    by_position = F.expr("""sort_array(transform(edges, edge -> named_struct(
-        'src', int(array_position(nodes, edge.src)) - 1,
-        'dst', int(array_position(nodes, edge.dst)) - 1)))""")
-    return gathered.withColumn("nodes", node_keys()).withColumn("edges", by_position)
 
 
 def remove_cycles(graphs: DataFrame) -> DataFrame:
@@ -70,8 +76,7 @@ def edge_rows(graphs: DataFrame) -> DataFrame:
     """Mixed graphs back as one row per edge, with ``EDGE_COLUMNS``."""
     ends = F.expr("""inline(transform(edges, edge ->
         named_struct('src', nodes[edge.src], 'dst', nodes[edge.dst])))""")
-    named = [part(end) for end in ("src", "dst") for part in (node_kind, node_code)]
-    return graphs.select("visit_id", ends).select("visit_id", *named).toDF(*EDGE_COLUMNS)
+    return _named_ends(graphs.select("visit_id", ends))
 
 
 def split_by_kind(graphs: DataFrame) -> DataFrame:
@@ -79,22 +84,23 @@ def split_by_kind(graphs: DataFrame) -> DataFrame:
 
     ``nodes`` are the kind's codes, isolated ones too; the edges among them are given as positions.
     """
-    parts, first = [], F.lit(0)
-    for kind in KINDS:
-        codes = code_set(CODE_LISTS[kind])
-        parts.append(F.struct(F.lit(kind).alias("kind"), codes.alias("codes"), first.alias("first")))
-        first = first + F.size(codes)
+
+    def part(kind: str) -> Column:
+        own = F.filter("nodes", lambda key: is_of_kind(key, kind))
+        return F.struct(F.lit(kind).alias("kind"), own.alias("keys"))
+
     inner = F.expr("""filter(edges, edge ->
-        least(edge.src, edge.dst) >= first AND greatest(edge.src, edge.dst) < first + size(codes))""")
+        least(edge.src, edge.dst) >= first AND greatest(edge.src, edge.dst) < first + size(keys))""")
     return (
-        graphs.select("visit_id", "edges", F.inline(F.array(*parts)))
+        graphs.select("*", F.inline(F.array(*map(part, KINDS))))
+        .withColumn("first", F.expr("int(array_position(nodes, get(keys, 0))) - 1"))
         .withColumn("edges", inner)
-        .selectExpr(
+        .select(
             "visit_id",
             "kind",
-            "codes AS nodes",
-            "transform(edges, edge -> edge.src - first) AS edge_src",
-            "transform(edges, edge -> edge.dst - first) AS edge_dst",
+            F.transform("keys", node_code).alias("nodes"),
+            F.expr("transform(edges, edge -> edge.src - first) AS edge_src"),
+            F.expr("transform(edges, edge -> edge.dst - first) AS edge_dst"),
         )
     )
 

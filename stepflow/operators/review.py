@@ -1,27 +1,59 @@
-"""Reviewing a visit's drug scores by how strongly its diagnoses and procedures call for each drug."""
+"""Reviewing a visit's drug scores by how strongly its diagnoses and procedures call for each drug.
 
-from collections.abc import Mapping
+A logit is nudged down if the strongest effects of both kinds on its drug are weak, and otherwise up
+if either of them is strong.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import SOURCE_KINDS
-from stepflow.functions.codes import by_kind, code_set
+from stepflow.functions.arrays import to_entries, to_lists
+from stepflow.functions.codes import by_kind, code_set, known_codes
 from stepflow.operators.cooccurrence import (
+    CELL_KEY,
     EffectLimits,
     effect_limits,
     grid_cells,
     matrix_rows,
     risk_differences,
 )
-from stepflow.sizing import broadcast_if_small
+from stepflow.sizing import can_broadcast, require_model_size
 from stepflow.sources.scratch import materialize
 
 NUDGE = 0.01
 # Effects this close to a limit count as equal to it, whatever the last bits of a division say.
 _SAME_WITHIN = 1e-12
 
+Effects = TypeVar("Effects", Column, np.ndarray)
+
+
+def strongest_effects(matrix: np.ndarray, rows: np.ndarray, codes: np.ndarray, n_rows: int) -> np.ndarray:
+    """Per visit and drug the largest effect, at least 0, of the codes listed in ascending ``rows``."""
+    strongest = np.zeros((n_rows, matrix.shape[1]))
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    for nth in range(place.max(initial=-1) + 1):
+        visits = rows[place == nth]
+        strongest[visits] = np.maximum(strongest[visits], matrix[codes[place == nth]])
+    return strongest
+
+
+def judge_effects(
+    max_diag: Effects, max_proc: Effects, limits: Sequence[Sequence[float]]
+) -> tuple[Effects, Effects]:
+    """Whether both effects are weak, and whether one is strong, by each kind's low and high limit."""
+    (diag_low, diag_high), (proc_low, proc_high) = limits
+    return (
+        (max_diag < diag_low - _SAME_WITHIN) & (max_proc < proc_low - _SAME_WITHIN),
+        (max_diag > diag_high + _SAME_WITHIN) | (max_proc > proc_high + _SAME_WITHIN),
+    )
+
 
 @dataclass(frozen=True)
 class EffectReview:
@@ -34,73 +66,88 @@ class EffectReview:
     @classmethod
     def fit(cls, training_visits: DataFrame, sizes: Mapping[str, int]) -> "EffectReview":
         """Learn the effects and their limits."""
-        effects = risk_differences(training_visits, sizes).select("kind", "code", "med_code", "effect")
-        effects = materialize(effects)
+        effects = materialize(risk_differences(training_visits, sizes).select(*CELL_KEY, "effect"))
         return cls(effects, effect_limits(effects), sizes)
 
-    def apply(self, scored: DataFrame, nudge: float = NUDGE) -> DataFrame:
-        """Add ``review`` to visits with packed ``scores``.
-
-        It has an entry per score: ``med_code``, the largest effects ``max_diag`` and ``max_proc``
-        (at least 0), the ``adjustment`` and the ``reviewed_logit``. A logit is nudged down if both
-        effects are weak, and otherwise up if either is strong.
-        """
-
-        def strongest(score: Column) -> Column:
-            def largest(rows: str) -> Column:
-                effects = F.transform(rows, lambda cells: F.get(cells, score["med_code"]))
-                return F.greatest(F.array_max(effects), F.lit(0.0))
-
-            return F.struct(
-                score["med_code"].alias("med_code"),
-                largest("_Diag").alias("max_diag"),
-                largest("_Proc").alias("max_proc"),
-                score["logit"].alias("logit"),
-            )
-
-        def reviewed(entry: Column) -> Column:
-            adjustment = self._adjustment(entry["max_diag"], entry["max_proc"], nudge)
-            return F.struct(
-                *[entry[name].alias(name) for name in ("med_code", "max_diag", "max_proc")],
-                adjustment.alias("adjustment"),
-                (entry["logit"] + adjustment).alias("reviewed_logit"),
+    def explain(self, scored: DataFrame) -> DataFrame:
+        """A row per score of ``scored`` visits: the strongest effects, the nudge and its result."""
+        return (
+            self._with_strongest(scored)
+            .select("*", F.inline_outer("scores"))
+            .select(
+                "visit_id",
+                "med_code",
+                *[_of_drug(kind, F.col("med_code")).alias(f"max_{kind.lower()}") for kind in SOURCE_KINDS],
+                self._adjustment(F.col("med_code")).alias("adjustment"),
+                "logit",
             )
+            .withColumn("reviewed_logit", F.expr("logit + adjustment"))
+            .drop("logit")
+        )
 
-        review = F.transform(F.transform("scores", strongest), reviewed)
-        return self._with_effect_rows(scored).select(*scored.columns, review.alias("review"))
-
-    def _adjustment(self, max_diag: Column, max_proc: Column, nudge: float) -> Column:
-        diag, proc = self.limits["Diag"], self.limits["Proc"]
-
-        def exceeds(value: Column | float | None, other: Column | float | None) -> Column:
-            return F.lit(value) - F.lit(other) > _SAME_WITHIN
-
-        both_weak = exceeds(diag.low_limit, max_diag) & exceeds(proc.low_limit, max_proc)
-        one_strong = exceeds(max_diag, diag.high_limit) | exceeds(max_proc, proc.high_limit)
-        return F.when(both_weak, -nudge).when(one_strong, nudge).otherwise(0.0)
-
-    def _with_effect_rows(self, visits: DataFrame) -> DataFrame:
-        """Add ``_Diag`` and ``_Proc``: the effect matrices' rows for the visit's codes.
-
-        The visit's own columns ride along with its first diagnosis slot only, so they are not
-        copied for every code.
-        """
-        rows = broadcast_if_small(matrix_rows(self.effects, "effect"), grid_cells(self.sizes))
-        own = F.struct(*[name for name in visits.columns if name != "visit_id"])
-        return (
-            visits.select("visit_id", own.alias("own"), by_kind(code_set, SOURCE_KINDS))
-            .selectExpr("*", "posexplode_outer(codes) AS (place, code)")
-            .withColumn("own", F.expr("if(kind = 'Diag' AND coalesce(place, 0) = 0, own, NULL)"))
-            .join(rows, ["kind", "code"], "left")
+    def with_reviewed_scores(self, scored: DataFrame) -> DataFrame:
+        """Add ``reviewed_scores``, in the layout of the packed ``scores``."""
+
+        def reviewed(score: Column) -> Column:
+            return score.withField("logit", score["logit"] + self._adjustment(score["med_code"]))
+
+        reviewed_scores = F.transform("scores", reviewed).alias("reviewed_scores")
+        return self._with_strongest(scored).select(*scored.columns, reviewed_scores)
+
+    def as_arrays(self) -> dict[str, np.ndarray]:
+        """``<kind>.effects`` and ``limits`` for a model that reviews its own scores."""
+        require_model_size(self.effects.sparkSession, grid_cells(self.sizes), "the effect matrices")
+        matrices = {f"{kind}.effects": matrix for kind, matrix in self._matrices().items()}
+        return matrices | {"limits": np.array(self._bounds())}
+
+    def _bounds(self) -> list[tuple[float, float]]:
+        """A kind without any codes has no limits; limits of 0 then never apply."""
+        return [(self.limits[k].low_limit or 0.0, self.limits[k].high_limit or 0.0) for k in SOURCE_KINDS]
+
+    def _adjustment(self, drug: Column) -> Column:
+        is_weak, is_strong = judge_effects(_of_drug("Diag", drug), _of_drug("Proc", drug), self._bounds())
+        return F.when(is_weak, -NUDGE).when(is_strong, NUDGE).otherwise(0.0)
+
+    def _matrices(self) -> dict[str, np.ndarray]:
+        cells = self.effects.where("effect > 0").toArrow().to_pandas()
+        matrices = {kind: np.zeros((self.sizes[kind], self.sizes["Med"])) for kind in SOURCE_KINDS}
+        for kind, of_kind in cells.groupby("kind"):
+            matrices[kind][of_kind["code"], of_kind["med_code"]] = of_kind["effect"]
+        return matrices
+
+    def _with_strongest(self, visits: DataFrame) -> DataFrame:
+        """Add ``_Diag`` and ``_Proc``, the strongest effects of the visit's codes by drug code."""
+        if can_broadcast(visits.sparkSession, grid_cells(self.sizes)):
+            return self._strongest_by_broadcast(visits)
+        return self._strongest_by_join(visits)
+
+    def _strongest_by_broadcast(self, visits: DataFrame) -> DataFrame:
+        matrices = visits.sparkSession.sparkContext.broadcast(self._matrices())
+
+        def strongest(kind: str) -> Column:
+            @F.arrow_udf("array<double>")
+            def look_up(codes: pa.Array) -> pa.Array:
+                return to_lists(strongest_effects(matrices.value[kind], *to_entries(codes), len(codes)))
+
+            return look_up(known_codes(kind, self.sizes[kind]))
+
+        return visits.withColumns({f"_{kind}": strongest(kind) for kind in SOURCE_KINDS})
+
+    def _strongest_by_join(self, visits: DataFrame) -> DataFrame:
+        maxima = [
+            F.expr(f"""aggregate(collect_list(if(kind = '{kind}', cells, NULL)), array(0d),
+                (so_far, cells) -> zip_with(so_far, cells, (a, b) -> greatest(a, b, 0d))) AS _{kind}""")
+            for kind in SOURCE_KINDS
+        ]
+        strongest = (
+            visits.select("visit_id", by_kind(code_set, SOURCE_KINDS))
+            .select("visit_id", "kind", F.explode("codes").alias("code"))
+            .join(matrix_rows(self.effects, "effect"), ["kind", "code"])
             .groupBy("visit_id")
-            .agg(
-                F.first("own", ignorenulls=True).alias("own"),
-                *[F.expr(f"collect_list(if(kind = '{k}', cells, NULL)) AS _{k}") for k in SOURCE_KINDS],
-            )
-            .select("*", "own.*")
+            .agg(*maxima)
         )
+        return visits.join(strongest, "visit_id", "left")
 
 
-def reviewed_scores() -> Column:
-    """A visit's ``review`` in the layout of packed ``scores``."""
-    return F.arrays_zip(F.col("review.reviewed_logit").alias("logit"), "review.med_code")
+def _of_drug(kind: str, drug: Column) -> Column:
+    return F.coalesce(F.get(f"_{kind}", drug), F.lit(0.0))

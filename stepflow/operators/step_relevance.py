@@ -6,38 +6,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepflow.domain import DIAGNOSTIC_FEATURES, NAMED_FEATURES
+from stepflow.functions.numeric import ratio, total
 from stepflow.sources.tables import literal_table
 
 
 def feature_relevance(steps: DataFrame, drugs: Sequence[str]) -> DataFrame:
     """For every named feature and drug, the drug's share of the steps where the feature is above 0.
 
-    ``steps`` has cleaned features and ``target_flags``. Category code 0 counts as absent like any
+    ``steps`` has cleaned features and ``drug_nos``. Category code 0 counts as absent like any
     other 0. A feature that ``steps`` lacks, or that is never present, gets zeros.
     """
     marks = [f"if({name} > 0, '{name}', NULL)" for name in NAMED_FEATURES if name in steps.columns]
-    present = steps.selectExpr(
-        f"explode(cast(array({', '.join(marks)}) AS array<string>)) AS feature", "target_flags"
-    ).where("feature IS NOT NULL")
-    every_feature = literal_table(steps.sparkSession, [[name] for name in NAMED_FEATURES], "feature STRING")
-    with_drug = [f"coalesce(sum(target_flags[{no}]), 0)" for no in range(len(drugs))]
+    # The null after a step's drugs stands for "any" and so counts the feature's steps.
     counts = (
-        present.unionByName(every_feature, allowMissingColumns=True)
-        .groupBy("feature")
-        .agg(
-            F.count("target_flags").alias("n_steps"),
-            F.expr(f"cast(array({', '.join(with_drug)}) AS array<bigint>) AS n_with_drug"),
-        )
+        steps.selectExpr(f"explode(cast(array({', '.join(marks)}) AS array<string>)) AS feature", "drug_nos")
+        .where("feature IS NOT NULL")
+        .selectExpr("feature", "explode(array_append(drug_nos, int(NULL))) AS drug_no")
+        .groupBy("feature", "drug_no")
+        .count()
     )
-    per_drug = F.arrays_zip(F.lit(list(drugs)).cast("array<string>").alias("drug"), "n_with_drug")
+    grid = literal_table(
+        steps.sparkSession,
+        [(feature, *drug) for feature in NAMED_FEATURES for drug in [*enumerate(drugs), (None, None)]],
+        "feature STRING, drug_no INT, drug STRING",
+    )
+    n_steps = F.max(F.expr("if(drug IS NULL, n_with_drug, 0)")).over(Window.partitionBy("feature"))
     group = F.when(F.col("feature").isin(*DIAGNOSTIC_FEATURES), "Diag").otherwise("Proc")
-    return counts.select("feature", "n_steps", F.inline(per_drug)).select(
-        "feature",
-        "drug",
-        group.alias("feature_group"),
-        "n_steps",
-        "n_with_drug",
-        F.expr("coalesce(try_divide(n_with_drug, n_steps), 0d) AS relevance"),
+    return (
+        grid.unionByName(counts, allowMissingColumns=True)
+        .groupBy("feature", "drug_no")
+        .agg(F.max("drug").alias("drug"), total("count").alias("n_with_drug"))
+        .select("feature", "drug", group.alias("feature_group"), n_steps.alias("n_steps"), "n_with_drug")
+        .where("drug IS NOT NULL")
+        .withColumn("relevance", ratio("n_with_drug", "n_steps"))
     )
 
 

@@ -14,19 +14,19 @@ def _clipped(probability: str) -> str:
 def validation_report(predictions: DataFrame) -> DataFrame:
     """One row: the validation log loss and squared time error, each against its baseline's.
 
-    ``predictions`` has ``split``, ``probabilities``, ``target_flags``, ``time_pred`` and
+    ``predictions`` has ``split``, ``probabilities``, ``drug_nos``, ``time_pred`` and
     ``step_time``. The baselines predict each drug's training frequency and the mean training time.
     """
     steps = predictions.withColumn("is_held_out", F.expr("split = 'validation'"))
-    likelihood = _clipped("if(target_flags = 1, probabilities, 1 - probabilities)")
+    likelihood = _clipped("if(is_true, probability, 1 - probability)")
     drug_losses = (
-        steps.select("is_held_out", F.posexplode(F.arrays_zip("probabilities", "target_flags")))
-        .select("is_held_out", "pos", "col.*")
-        .groupBy("pos")
+        steps.selectExpr("*", "posexplode(probabilities) AS (drug_no, probability)")
+        .withColumn("is_true", F.expr("array_contains(drug_nos, drug_no)"))
+        .groupBy("drug_no")
         .agg(
-            F.expr(f"{_clipped('avg(target_flags) FILTER (WHERE NOT is_held_out)')} AS frequency"),
+            F.expr(f"{_clipped('avg(int(is_true)) FILTER (WHERE NOT is_held_out)')} AS frequency"),
             F.expr("count_if(is_held_out) AS n"),
-            F.expr("count_if(is_held_out AND target_flags = 1) AS n_true"),
+            F.expr("count_if(is_held_out AND is_true) AS n_true"),
             F.expr(f"sum(-ln({likelihood})) FILTER (WHERE is_held_out) AS loss"),
         )
         .selectExpr("""struct(

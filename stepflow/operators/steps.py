@@ -16,9 +16,9 @@ from stepflow.functions.sequences import (
     DRUG_SEPARATOR,
     STEP_SEPARATOR,
     TIME_SEPARATOR,
+    drug_numbers,
     multi_hot,
     pieces,
-    shifted,
     totals_before,
     whole_days,
 )
@@ -97,37 +97,31 @@ def unfold_steps(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     Besides ``STEP_COLUMNS`` the rows hold the arrays ``drugs`` and ``prev_drugs`` and the record's
     ``carry`` columns. Every record starts afresh, also if its patient has earlier records.
     """
-    per_step = F.arrays_zip(
-        "combos",
-        "drugs",
-        "times",
-        shifted("combos", F.lit("START")).alias("prev_combos"),
-        shifted("drugs", F.expr("cast(array() AS array<string>)")).alias("prev_drugs"),
-        shifted("times", F.expr("0L")).alias("prev_times"),
-        totals_before("times").alias("elapsed"),
-    )
-    carried = [quoted(name) for name in carry]
-    unfolded = parse_sequences(records).select(
-        "record_id",
-        patient_number().alias("padmno"),
-        present_text("drug_path").alias("drug_path_value"),
-        *carried,
-        F.posexplode(F.when(F.isnull("reason"), per_step)).alias("step", "_entry"),
+    unfolded = (
+        parse_sequences(records)
+        .withColumns(
+            {
+                "padmno": patient_number(),
+                "drug_path": present_text("drug_path"),
+                "elapsed": totals_before("times"),
+            }
+        )
+        .selectExpr("*", "posexplode(if(reason IS NULL, times, NULL)) AS (step, step_time)")
     )
     return unfolded.selectExpr(
         *STEP_KEY,
         "padmno",
-        "_entry.combos AS drug_combo_raw",
-        "array_join(_entry.drugs, '|') AS drug_list",
-        "_entry.times AS step_time",
-        "_entry.prev_combos AS prev_combo_raw",
-        "array_join(_entry.prev_drugs, '|') AS prev_drug_list",
-        "_entry.prev_times AS prev_step_time",
-        "_entry.elapsed AS cumulative_time_before_step",
-        "drug_path_value",
-        "_entry.drugs AS drugs",
-        "_entry.prev_drugs AS prev_drugs",
-        *carried,
+        "combos[step] AS drug_combo_raw",
+        "array_join(drugs[step], '|') AS drug_list",
+        "step_time",
+        "if(step = 0, 'START', combos[step - 1]) AS prev_combo_raw",
+        "if(step = 0, '', array_join(drugs[step - 1], '|')) AS prev_drug_list",
+        "if(step = 0, 0, times[step - 1]) AS prev_step_time",
+        "elapsed[step] AS cumulative_time_before_step",
+        "drug_path AS drug_path_value",
+        "drugs[step] AS drugs",
+        "if(step = 0, array(), drugs[step - 1]) AS prev_drugs",
+        *map(quoted, carry),
     )
 
 
@@ -162,10 +156,21 @@ def drug_targets(steps: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return listed.join(vocabulary, "drug", "left").select(*STEP_KEY, "drug", "drug_no")
 
 
-def with_drug_flags(steps: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``target_flags`` and ``prev_flags``, 0/1 vectors of the step's and the previous drugs."""
-    flags = {
-        "target_flags": multi_hot("drugs", vocabulary),
-        "prev_flags": multi_hot("prev_drugs", vocabulary),
-    }
-    return steps.withColumns(flags)
+def with_drug_numbers(steps: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Add ``drug_nos`` and ``prev_drug_nos``, the step's and the previous drugs as sets of numbers."""
+    return steps.withColumns(
+        {
+            "drug_nos": drug_numbers("drugs", vocabulary),
+            "prev_drug_nos": drug_numbers("prev_drugs", vocabulary),
+        }
+    )
+
+
+def with_drug_flags(steps: DataFrame, n_drugs: int) -> DataFrame:
+    """Add the sets of ``with_drug_numbers`` as the 0/1 vectors ``target_flags`` and ``prev_flags``."""
+    return steps.withColumns(
+        {
+            "target_flags": multi_hot("drug_nos", n_drugs),
+            "prev_flags": multi_hot("prev_drug_nos", n_drugs),
+        }
+    )

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import KINDS
-from stepflow.functions.codes import code_set, node_code, node_keys, node_kind
+from stepflow.functions.codes import node_code, node_keys, node_kind
 from stepflow.functions.equivalence_search import search_structure
 from stepflow.operators.dependency import correlated_pairs, own_pairs
-from stepflow.operators.graphs import remove_cycles, split_by_kind
+from stepflow.operators.graphs import has_allowed_direction, remove_cycles, split_by_kind
 from stepflow.sizing import broadcast_if_small, task_count
 from stepflow.sources.scratch import materialize
 
@@ -52,7 +52,7 @@ def search_graphs(visits: DataFrame, is_training: Column, sizes: Mapping[str, in
         return pa.array(found, pa.list_(pa.struct({"src": pa.int32(), "dst": pa.int32()})))
 
     return (
-        spread.withColumn("nodes", node_keys())
+        spread.select("visit_id", node_keys().alias("nodes"))
         .join(statistics.hint("merge"), "visit_id", "left")
         .withColumn("edges", search("nodes", "pairs.a", "pairs.b", "pairs.r"))
         .drop("pairs")
@@ -65,10 +65,10 @@ def learn_acyclic_graphs(visits: DataFrame, is_training: Column, sizes: Mapping[
     Edges from a drug to another kind are dropped first. An edge that is then still open in both
     directions is a cycle and goes too.
     """
-    first_drug = F.size("nodes") - F.size(code_set("med_codes"))
-    plausible = F.expr("filter(edges, edge -> edge.src < first_drug OR edge.dst >= first_drug)")
-    graphs = search_graphs(visits, is_training, sizes).withColumn("first_drug", first_drug)
-    return split_by_kind(remove_cycles(graphs.withColumn("edges", plausible)))
+    nodes = F.col("nodes")
+    allowed = F.filter("edges", lambda edge: has_allowed_direction(nodes[edge["src"]], nodes[edge["dst"]]))
+    graphs = search_graphs(visits, is_training, sizes).withColumn("edges", allowed)
+    return split_by_kind(remove_cycles(graphs))
 
 
 def _is_known(key: str, sizes: Mapping[str, int]) -> Column:

@@ -5,14 +5,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from stepflow.domain import TIME_CONTEXT
+from stepflow.functions.columns import quoted
 from stepflow.models.step_linear import StepInputs, fit_drug_models, fit_time_model, score_steps
 from stepflow.operators.features import Scaler
 from stepflow.plans.preprocess import StepEncoder
 from stepflow.session import concurrently
+from stepflow.sources.scratch import materialize
 from stepflow.sources.store import Store, Version
 
 LINEAR_MODELS = "linear_models"
-STEP_PREDICTIONS = "step_predictions"
+LINEAR_PREDICTIONS = "linear_predictions"
 
 _FITS = {"drug_models": fit_drug_models, "time_model": fit_time_model}
 
@@ -22,7 +25,8 @@ def fit_linear_models(
 ) -> Version:
     """Publish the coefficient ``tables`` with the dictionaries and scalers needed to apply them."""
     encoder = StepEncoder.fit(records)
-    steps = encoder.steps(records)
+    columns = [*map(quoted, encoder.features), *TIME_CONTEXT, "step_time", "drug_nos", "prev_drug_nos"]
+    steps = materialize(encoder.steps(records).select(*columns))
     inputs = StepInputs.fit(steps, encoder.features, encoder.drugs)
     with inputs.blocks(steps) as blocks:
         coefficients = {name: _FITS[name](blocks, inputs) for name in tables}
@@ -45,6 +49,6 @@ def score_records(records: DataFrame, store: Store) -> Version:
     predictions = score_steps(
         encoder.steps(records), inputs, models.table("drug_models"), models.table("time_model")
     )
-    with store.replace(STEP_PREDICTIONS) as draft:
+    with store.replace(LINEAR_PREDICTIONS) as draft:
         draft.write("predictions", predictions)
     return draft

@@ -18,7 +18,7 @@ class NamedFeatureSteps:
     def __init__(self, records: DataFrame):
         records = records.select(*[n for n in records.columns if n in RECORD_COLUMNS + NAMED_FEATURES])
         self._encoder = StepEncoder.fit(records)
-        columns = [*STEP_KEY, "drugs", "target_flags", "prev_flags", *self._encoder.features]
+        columns = [*STEP_KEY, "drugs", "drug_nos", "prev_drug_nos", *self._encoder.features]
         self.steps = materialize(self._encoder.steps(records).select(*columns))
 
     @cached_property

@@ -16,6 +16,7 @@ from stepflow.operators.steps import (
     quarantine,
     unfold_steps,
     with_drug_flags,
+    with_drug_numbers,
 )
 from stepflow.session import concurrently
 from stepflow.sources.csv_export import read_export
@@ -65,8 +66,8 @@ class StepEncoder:
         return self.cleaner.features
 
     def steps(self, records: DataFrame) -> DataFrame:
-        """The steps with their record's cleaned features, ``target_flags`` and ``prev_flags``."""
-        return with_drug_flags(unfold_steps(self.cleaner.clean(records), self.features), self.drugs)
+        """The steps with their record's cleaned features, ``drug_nos`` and ``prev_drug_nos``."""
+        return with_drug_numbers(unfold_steps(self.cleaner.clean(records), self.features), self.drugs)
 
 
 def screen_records(records: DataFrame, store: Store) -> Version:
@@ -85,7 +86,8 @@ def write_preprocessed(records: DataFrame, draft: Draft, keep_step_time: bool =
 
     Tables: ``rejected``, ``steps`` and, keyed like it, ``x``, ``y``, ``time``, ``time_scaled`` and
     ``groups``. Documents: the ``StepEncoder``, ``time_scaler`` and ``column_roles``. A step's own
-    time is what models predict, so it is in ``x`` only with ``keep_step_time``.
+    time is what models predict, so it is in ``x`` only with ``keep_step_time``. ``x`` and ``y`` give
+    drugs both as 0/1 flags and as the far shorter lists of their numbers.
     """
     encoder, time_scaler, _ = concurrently(
         draft.spark,
@@ -98,7 +100,10 @@ def write_preprocessed(records: DataFrame, draft: Draft, keep_step_time: bool =
     concurrently(draft.spark, lambda: draft.write("steps", steps), lambda: encoder.save(draft))
 
     model_files = _model_files(encoder, keep_step_time) | {"time_scaled": ["step_time_scaled"]}
-    _write_projections(draft.table("steps"), model_files, draft.write)
+    model_files["x"].append("prev_drug_nos")
+    model_files["y"].append("drug_nos")
+    flagged = with_drug_flags(draft.table("steps"), len(encoder.drugs))
+    _write_projections(flagged, model_files, draft.write)
     draft.write_document("time_scaler", asdict(time_scaler))
     draft.write_document(
         "column_roles",
@@ -145,6 +150,7 @@ def preprocess_export_to_csv(export: str, store: Store) -> Version:
             lambda: materialize(encoder.steps(records).drop("drug_path_value", *_NAME_ARRAYS)),
             lambda: encoder.save(draft),
         )
+        steps = with_drug_flags(steps, len(encoder.drugs)).drop("drug_nos", "prev_drug_nos")
         tables = _model_files(encoder, keep_step_time=True) | {"steps": steps.drop(*STEP_KEY).columns}
         _write_projections(
             steps, tables, lambda name, rows: draft.write(name, spell_out_flags(rows, encoder.drugs), "csv")

@@ -5,12 +5,10 @@ A stage whose inputs and settings are unchanged is skipped, so starting the work
 stop resumes it, and a new export rebuilds everything that depends on it.
 """
 
-import logging
 from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stepflow.domain import NAMED_FEATURES, STEP_KEY
 from stepflow.models.adjusted_effects import adjusted_effects
@@ -21,20 +19,19 @@ from stepflow.operators.features import Scaler
 from stepflow.operators.splits import group_split
 from stepflow.operators.step_relevance import feature_relevance
 from stepflow.operators.step_validation import validation_report
-from stepflow.plans.preprocess import PREPROCESSED, write_preprocessed
+from stepflow.plans.preprocess import PREPROCESSED, StepEncoder, write_preprocessed
 from stepflow.session import concurrently
 from stepflow.sources.csv_export import read_export
 from stepflow.sources.scratch import materialize
 from stepflow.sources.store import Draft, Store, Version
-from stepflow.sources.tables import fingerprint, literal_table
+from stepflow.sources.tables import fingerprint
 
 STEP_RELEVANCE = "step_relevance"
 ADJUSTED_EFFECTS = "adjusted_effects"
 STEP_MODEL = "step_model"
+NETWORK_PREDICTIONS = "network_predictions"
 STAGES = (PREPROCESSED, STEP_RELEVANCE, ADJUSTED_EFFECTS, STEP_MODEL)
 
-log = logging.getLogger(__name__)
-
 
 def read_model_files(preprocessed: Version, *names: str) -> DataFrame:
     """Some of the keyed tables of preprocessing, side by side."""
@@ -113,6 +110,7 @@ def train_step_model(
             store.spark,
             lambda: draft.write("predictions", predictions),
             lambda: draft.write("weights", weights_table(store.spark, network.weights)),
+            lambda: StepEncoder.load(preprocessed).save(draft),
         )
         draft.write_document(
             "network", {"numeric": network.numeric, "drugs": network.drugs, "scaler": asdict(network.scaler)}
@@ -134,6 +132,15 @@ def load_step_network(model: Version) -> StepNetwork:
     return StepNetwork(layout["numeric"], layout["drugs"], Scaler(**layout["scaler"]), weights)
 
 
+def predict_records(records: DataFrame, store: Store) -> Version:
+    """Publish the stored network's ``predictions`` for the steps of any records."""
+    model = store.open(STEP_MODEL)
+    predictions = load_step_network(model).predict(StepEncoder.load(model).steps(records))
+    with store.replace(NETWORK_PREDICTIONS) as draft:
+        draft.write("predictions", predictions.select(*STEP_KEY, "padmno", "probabilities", "time_pred"))
+    return draft
+
+
 def validate_step_model(store: Store) -> DataFrame:
     """The ``validation_report`` of the stored model's predictions."""
     truth = read_model_files(store.open(PREPROCESSED), "y", "time")
@@ -151,7 +158,7 @@ def run_step_workflow(
         STEP_MODEL: lambda: train_step_model(store, settings),
     }
     for stage in STAGES[: STAGES.index(until) + 1]:
-        log.info("%s is at %s", stage, stages[stage]().path)
+        stages[stage]()
 
 
 def workflow_summary(store: Store) -> DataFrame:

@@ -1,11 +1,10 @@
 """The stored artifacts of the visit data: training matrix, graphs, effects and relevance."""
 
-import logging
 from collections.abc import Callable
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepflow.operators.cooccurrence import code_drug_relevance, risk_differences, wide_matrix
@@ -24,11 +23,20 @@ EFFECTS = {"Diag": "diag_effects", "Proc": "proc_effects"}
 RELEVANCE = "relevance"
 WIDE_RELEVANCE = "wide_relevance"
 
-log = logging.getLogger(__name__)
+
+def sizes_and_split(
+    spark: SparkSession, folder: str, train_share: Fraction = TRAIN_SHARE
+) -> tuple[dict[str, int], Column]:
+    """A folder's vocabulary sizes, and the condition that selects its training visits."""
+    return concurrently(
+        spark,
+        lambda: vocabulary_sizes(read_table(spark, folder, "code_vocab")),
+        lambda: is_training_patient(read_table(spark, folder, "patient_visits"), train_share),
+    )
 
 
 class VisitArtifacts:
-    """Builds artifacts from the input tables in ``folder``, or reuses those that are still valid.
+    """One run that builds artifacts from the tables in ``folder``, or reuses those still valid.
 
     An artifact records the state of the input files it was made from, and the training share if it
     depends on that. It is rebuilt when one of them changes.
@@ -40,14 +48,13 @@ class VisitArtifacts:
         self.train_share = train_share
         self.outcomes: dict[str, str] = {}
         """For each artifact asked for so far, 'built' or 'reused'."""
+        self._fingerprints: dict[str, str] = {}
 
-    def prepare(self) -> dict[str, Version]:
-        """All that the recommender needs, in order: matrix, graphs and the two effect matrices."""
-        return {
-            MATRIX: self.matrix(),
-            GRAPHS: self.graphs(),
-            **{name: self.effects(kind) for kind, name in EFFECTS.items()},
-        }
+    def prepare(self, learn_graphs: bool = False) -> dict[str, Version]:
+        """In this order: the matrix, the proposed or learned graphs, and both effect matrices."""
+        graphs = {LEARNED_GRAPHS: self.learned_graphs} if learn_graphs else {GRAPHS: self.graphs}
+        effects = {name: partial(self.effects, kind) for kind, name in EFFECTS.items()}
+        return {name: ensure() for name, ensure in {MATRIX: self.matrix, **graphs, **effects}.items()}
 
     def matrix(self) -> Version:
         """The training visits' 0/1 matrix, as the tables ``rows`` and ``labels``."""
@@ -85,16 +92,13 @@ class VisitArtifacts:
         """The table ``effects`` of one kind's codes on all drugs."""
 
         def build(draft: Draft) -> None:
-            sizes, is_training = self._sizes_and_split
-            training = self._read("patient_visits", spread=True).where(is_training)
-            draft.write("effects", risk_differences(training, sizes, [kind]))
+            draft.write("effects", self._all_effects.where(F.col("kind") == kind))
 
         return self._ensure(EFFECTS[kind], self._training_inputs(), build)
 
     def _ensure(self, name: str, inputs: dict[str, str], build: Callable[[Draft], None]) -> Version:
         version = self.store.read_or_build(name, inputs, build)
         self.outcomes[name] = "built" if isinstance(version, Draft) else "reused"
-        log.info("%s %s at %s", self.outcomes[name], name, version.path)
         return version
 
     def _training_inputs(self) -> dict[str, str]:
@@ -102,19 +106,23 @@ class VisitArtifacts:
         return tables | {"train_share": str(self.train_share)}
 
     def _fingerprint(self, name: str) -> str:
-        return fingerprint(self.store.spark, table_path(self.folder, name))
+        if name not in self._fingerprints:
+            self._fingerprints[name] = fingerprint(self.store.spark, table_path(self.folder, name))
+        return self._fingerprints[name]
 
     def _read(self, name: str, spread: bool = False) -> DataFrame:
         return read_table(self.store.spark, self.folder, name, spread)
 
+    @cached_property
+    def _all_effects(self) -> DataFrame:
+        """Both kinds' effects, which one scan of the visits yields."""
+        sizes, is_training = self._sizes_and_split
+        training = self._read("patient_visits", spread=True).where(is_training)
+        return materialize(risk_differences(training, sizes))
+
     @cached_property
     def _sizes_and_split(self) -> tuple[dict[str, int], Column]:
-        sizes, is_training = concurrently(
-            self.store.spark,
-            lambda: vocabulary_sizes(self._read("code_vocab")),
-            lambda: is_training_patient(self._read("patient_visits"), self.train_share),
-        )
-        return sizes, is_training
+        return sizes_and_split(self.store.spark, self.folder, self.train_share)
 
 
 def _write_graphs(draft: Draft, graphs: DataFrame) -> None:

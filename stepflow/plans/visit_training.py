@@ -2,17 +2,15 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepflow.models.descent import weights_from_table, weights_table
 from stepflow.models.recommender import Recommender, VisitTraining, recommendations, train_and_select
 from stepflow.models.visit_inputs import blank_features, interaction_matrix, molecule_features, visit_inputs
-from stepflow.operators.cooccurrence import EffectLimits
 from stepflow.operators.graphs import acyclic_graphs
 from stepflow.operators.review import EffectReview
-from stepflow.operators.splits import is_training_patient
-from stepflow.operators.visits import vocabulary_sizes
+from stepflow.plans.visit_artifacts import sizes_and_split
 from stepflow.session import concurrently
 from stepflow.sources.store import Store, Version
 from stepflow.sources.tables import read_table
@@ -43,7 +41,7 @@ def train_recommender(
     spark = store.spark
     visits, vocab = read_table(spark, folder, "patient_visits"), read_table(spark, folder, "code_vocab")
     interactions = read_table(spark, folder, "drug_interactions")
-    is_training, sizes = concurrently(spark, lambda: is_training_patient(visits), lambda: vocabulary_sizes(vocab))
+    sizes, is_training = sizes_and_split(spark, folder)
 
     def code_features() -> dict:
         if not use_graphs:
@@ -51,28 +49,27 @@ def train_recommender(
         return molecule_features(read_table(spark, folder, "molecule_relevance"), vocab, sizes)
 
     training_visits = read_table(spark, folder, "patient_visits", spread=True).where(is_training)
-    review, features, pairs = concurrently(
+    review, features, pairs, inputs = concurrently(
         spark,
-        lambda: EffectReview.fit(training_visits, sizes),
+        lambda: EffectReview.fit(training_visits, sizes).as_arrays(),
         code_features,
         lambda: interaction_matrix(interactions, sizes["Med"]),
+        lambda: _prepare_inputs(spark, folder, sizes, use_graphs),
     )
-    inputs = _prepare_inputs(folder, review, use_graphs)
-    held_out = inputs.where(~is_training)
+    fixed, held_out = review | features | {"interactions": pairs}, inputs.where(~is_training)
     model, best_epoch, epochs = train_and_select(
-        inputs.where(is_training), held_out, interactions, sizes, features | {"interactions": pairs}, settings
+        inputs.where(is_training), held_out, interactions, sizes, fixed, settings
     )
     with store.replace(RECOMMENDER) as draft:
         concurrently(
             spark,
             lambda: draft.write("weights", weights_table(spark, model.weights)),
             lambda: draft.write("fixed", weights_table(spark, model.fixed)),
-            lambda: draft.write("effects", review.effects),
             lambda: draft.write("epochs", epochs),
         )
         draft.write_document("best_epoch", epochs.where(F.col("epoch_no") == best_epoch).first().asDict())
         draft.write_document(
-            "setup", {"sizes": sizes, "limits": review.limits, "use_graphs": use_graphs, **asdict(settings)}
+            "setup", {"sizes": sizes, "use_graphs": use_graphs, **asdict(settings)}
         )
     return TrainingRun(draft, model, inputs, held_out)
 
@@ -81,10 +78,8 @@ def score_visits(folder: str, store: Store) -> DataFrame:
     """The visits in ``folder`` scored by the stored recommender, ready for ``evaluation``."""
     stored = store.open(RECOMMENDER)
     setup = stored.document("setup")
-    limits = {kind: EffectLimits(*values) for kind, values in setup["limits"].items()}
-    review = EffectReview(stored.table("effects"), limits, setup["sizes"])
     model = Recommender(weights_from_table(stored.table("weights")), weights_from_table(stored.table("fixed")))
-    return model.score(_prepare_inputs(folder, review, setup["use_graphs"]))
+    return model.score(_prepare_inputs(store.spark, folder, setup["sizes"], setup["use_graphs"]))
 
 
 def recommend(folder: str, store: Store) -> Version:
@@ -95,8 +90,7 @@ def recommend(folder: str, store: Store) -> Version:
     return draft
 
 
-def _prepare_inputs(folder: str, review: EffectReview, use_graphs: bool) -> DataFrame:
-    spark = review.effects.sparkSession
+def _prepare_inputs(spark: SparkSession, folder: str, sizes: dict[str, int], use_graphs: bool) -> DataFrame:
     visits = read_table(spark, folder, "patient_visits")
     graphs = acyclic_graphs(read_table(spark, folder, "visit_edges"), visits) if use_graphs else None
-    return visit_inputs(visits, review, graphs)
+    return visit_inputs(visits, sizes, graphs)

@@ -7,10 +7,9 @@ from stepflow.operators import cooccurrence, dependency
 from stepflow.operators.cooccurrence import CELL_KEY
 from stepflow.operators.review import EffectReview
 from stepflow.operators.splits import is_training_patient
-from stepflow.plans.visit_artifacts import VisitArtifacts, build_relevance, export_wide_relevance
+from stepflow.plans.visit_artifacts import VisitArtifacts, build_relevance, export_wide_relevance, sizes_and_split
 from stepflow.plans.visit_table import create_visit_table, merge_deliveries
-from stepflow.queries.visits import read_sizes
-from stepflow.session import concurrently
+from stepflow.queries.inputs import fit_review, read_sizes
 from stepflow.sources.store import Store
 from stepflow.sources.tables import literal_table, read_table
 
@@ -23,16 +22,6 @@ def _is_training(spark: SparkSession, folder: str) -> Column:
     return is_training_patient(read_table(spark, folder, "patient_visits"))
 
 
-def _split_and_sizes(spark: SparkSession, folder: str) -> list:
-    return concurrently(spark, lambda: _is_training(spark, folder), lambda: read_sizes(spark, folder))
-
-
-def fit_review(spark: SparkSession, folder: str) -> tuple[EffectReview, Column]:
-    """The review learned from the training patients, and the condition that selects those."""
-    is_training, sizes = _split_and_sizes(spark, folder)
-    return EffectReview.fit(_visits(spark, folder).where(is_training), sizes), is_training
-
-
 def visit_relevance_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store how often each drug goes with each diagnosis and procedure."""
     vocab = read_table(spark, folder, "code_vocab")
@@ -75,7 +64,7 @@ def effect_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 
 def effect_thresholds_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The effect limits from a single pass, for very large matrices."""
-    is_training, sizes = _split_and_sizes(spark, folder)
+    sizes, is_training = sizes_and_split(spark, folder)
     effects = cooccurrence.risk_differences(_visits(spark, folder).where(is_training), sizes)
     return cooccurrence.approximate_effect_limits(effects)
 
@@ -83,7 +72,7 @@ def effect_thresholds_approx(spark: SparkSession, folder: str) -> DataFrame:
 def visit_effect_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The effect of each of a visit's diagnoses and procedures on each drug prescribed there."""
     visits = _visits(spark, folder)
-    is_training, sizes = _split_and_sizes(spark, folder)
+    sizes, is_training = sizes_and_split(spark, folder)
     effects = cooccurrence.risk_differences(visits.where(is_training), sizes)
     return cooccurrence.look_up_effects(visits, effects, sizes)
 

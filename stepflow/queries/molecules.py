@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stepflow.operators import molecules
-from stepflow.queries.visits import read_sizes
+from stepflow.queries.inputs import read_sizes
 from stepflow.sources.tables import read_table
 
 

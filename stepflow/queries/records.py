@@ -8,15 +8,11 @@ from stepflow.operators.alignment import alignment_report
 from stepflow.operators.features import FeatureCleaner, Scaler
 from stepflow.operators.splits import group_split
 from stepflow.plans.preprocess import preprocess_records, screen_records
+from stepflow.queries.inputs import read_records
 from stepflow.sources.store import Store
 from stepflow.sources.tables import read_table
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The treatment records, spread over all cores for parsing."""
-    return read_table(spark, folder, "treatment_records", spread=True)
-
-
 def sequence_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's delimited drug sequence and step times as lists."""
     parsed = steps.parse_sequences(read_records(spark, folder))
@@ -67,8 +63,9 @@ def step_drug_targets(spark: SparkSession, folder: str) -> DataFrame:
 def step_multihot(spark: SparkSession, folder: str) -> DataFrame:
     """The drugs of every step and of the step before as 0/1 vectors over the vocabulary."""
     records = read_records(spark, folder)
-    flagged = steps.with_drug_flags(steps.unfold_steps(records), steps.drug_names(records))
-    return flagged.select(*STEP_KEY, "target_flags", "prev_flags")
+    drugs = steps.drug_names(records)
+    numbered = steps.with_drug_numbers(steps.unfold_steps(records), drugs)
+    return steps.with_drug_flags(numbered, len(drugs)).select(*STEP_KEY, "target_flags", "prev_flags")
 
 
 def patient_group_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from stepflow.plans import step_workflow
 from stepflow.plans.linear_models import fit_linear_models, score_records
 from stepflow.plans.named_features import NamedFeatureSteps
 from stepflow.plans.preprocess import preprocess_records
-from stepflow.queries.records import read_records
+from stepflow.queries.inputs import read_records
 from stepflow.sources.store import Store
 
 

@@ -8,7 +8,7 @@ from stepflow.operators import step_scores
 from stepflow.operators.features import Scaler
 from stepflow.operators.steps import unfold_steps
 from stepflow.plans.named_features import NamedFeatureSteps
-from stepflow.queries.records import read_records
+from stepflow.queries.inputs import read_records
 from stepflow.sources.tables import read_table
 
 

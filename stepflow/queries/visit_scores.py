@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from stepflow.functions.codes import code_set
 from stepflow.operators import evaluation, losses, predictions, visit_metrics
 from stepflow.operators.interactions import interaction_penalty, pooled_interaction_rate
-from stepflow.operators.review import reviewed_scores
-from stepflow.queries.effects import fit_review
+from stepflow.queries.inputs import fit_review
 from stepflow.sources.tables import read_table
 
 
@@ -96,18 +95,15 @@ def bootstrap_report(spark: SparkSession, folder: str) -> DataFrame:
 def visit_effect_review(spark: SparkSession, folder: str) -> DataFrame:
     """Each score nudged by how strongly the visit's diagnoses and procedures call for the drug."""
     review, _ = fit_review(spark, folder)
-    return review.apply(_scored(spark, folder)).select("visit_id", F.inline_outer("review"))
+    return review.explain(_scored(spark, folder))
 
 
 def reviewed_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out patients' evaluation before and after a review learned from the others."""
     review, is_training = fit_review(spark, folder)
-    held_out = review.apply(_scored(spark, folder).where(~is_training))
-    return evaluation.evaluate_variants(
-        held_out.withColumn("reviewed_scores", reviewed_scores()),
-        _interactions(spark, folder),
-        {"raw": "scores", "reviewed": "reviewed_scores"},
-    )
+    held_out = review.with_reviewed_scores(_scored(spark, folder).where(~is_training))
+    variants = {"raw": "scores", "reviewed": "reviewed_scores"}
+    return evaluation.evaluate_variants(held_out, _interactions(spark, folder), variants)
 
 
 def visit_interaction_penalty(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,15 +7,11 @@ from stepflow.operators.deliveries import VISIT_COLUMNS, flatten_deliveries
 from stepflow.operators.splits import head_split
 from stepflow.plans.visit_artifacts import VisitArtifacts
 from stepflow.plans.visit_table import create_visit_table, merge_deliveries
+from stepflow.queries.inputs import read_sizes
 from stepflow.sources.store import Store
 from stepflow.sources.tables import read_table
 
 
-def read_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The number of codes of each kind in the vocabulary."""
-    return visits.vocabulary_sizes(read_table(spark, folder, "code_vocab"))
-
-
 def visit_records_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """The nested deliveries as one row per visit, in their order."""
     return flatten_deliveries(read_table(spark, folder, "record_deliveries"))

@@ -10,6 +10,7 @@ as finished and the earlier version stays readable. Nothing is overwritten or re
 has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -37,6 +38,8 @@ CSV_OPTIONS = {
 _FORMAT_OPTIONS = {"parquet": {}, "json": {}, "csv": CSV_OPTIONS}
 _MAX_PARTS = 16
 
+log = logging.getLogger(__name__)
+
 
 class Version:
     """One state of an output: named tables, JSON documents, and notes on how it was made."""
@@ -63,18 +66,20 @@ class Version:
         return name in self.manifest["tables"]
 
     def table(self, name: str) -> DataFrame:
-        """A table with all its upserts applied."""
+        """A table with all its appends and upserts applied."""
+        return _combine(self._read_parts(name), self.manifest["tables"][name]["key"])
+
+    def document(self, name: str) -> Any:
+        return files.read_json(self.spark, f"{self.folder}/{self.manifest['documents'][name]}")
+
+    def _read_parts(self, name: str) -> list[DataFrame]:
         entry = self.manifest["tables"][name]
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[entry["format"]])
-        base, *changes = [
+        return [
             reader.load(f"{self.folder}/{part}", entry["format"]).selectExpr(*map(quoted, schema.names))
             for part in entry["parts"]
         ]
-        return _apply_changes(base, changes, entry["key"]) if changes else base
-
-    def document(self, name: str) -> Any:
-        return files.read_json(self.spark, f"{self.folder}/{self.manifest['documents'][name]}")
 
 
 class Draft(Version):
@@ -90,26 +95,37 @@ class Draft(Version):
             "format": file_format,
             "schema": rows.schema.jsonValue(),
             "parts": [f"{self.run_id}/{name}"],
+            "key": None,
         }
 
-    def upsert(self, name: str, rows: DataFrame, key: list[str]) -> None:
-        """Insert ``rows``, one per key, in place of stored rows with the same key.
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to a table."""
+        self._extend(name, rows, key=None)
 
-        Only ``rows`` are written. Once enough such changes have piled up, the table is rewritten
-        in one piece so that reading it stays cheap.
-        """
-        earlier = self.manifest["tables"][name]["parts"] if self.has_table(name) else []
-        if len(earlier) >= _MAX_PARTS:
-            rows, earlier = _apply_changes(self.table(name), [rows], key), []
-        self.write(name, rows)
-        entry = self.manifest["tables"][name]
-        entry.update(key=key, parts=earlier + entry["parts"])
+    def upsert(self, name: str, rows: DataFrame, key: list[str]) -> None:
+        """Add ``rows``, one per key, to a table in place of stored rows with the same key."""
+        self._extend(name, rows, key)
 
     def write_document(self, name: str, content: Any) -> None:
         """Set a JSON document."""
         files.create_json(self.spark, f"{self.path}/{name}.json", content)
         self.manifest["documents"][name] = f"{self.run_id}/{name}.json"
 
+    def _extend(self, name: str, rows: DataFrame, key: list[str] | None) -> None:
+        """Write ``rows`` as a further part of a table, leaving the stored parts as they are.
+
+        To keep reading cheap, too many parts are merged, but never a large old part for the sake of
+        smaller new ones.
+        """
+        parts = self.manifest["tables"][name]["parts"] if self.has_table(name) else []
+        if len(parts) >= _MAX_PARTS:
+            sizes = [files.extent(self.spark, f"{self.folder}/{part}")[1] for part in parts]
+            first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -1)
+            rows, parts = _combine([*self._read_parts(name)[first:], rows], key), parts[:first]
+        self.write(name, rows)
+        entry = self.manifest["tables"][name]
+        entry.update(key=key, parts=parts + entry["parts"])
+
 
 class Store:
     """A folder of named outputs."""
@@ -156,6 +172,7 @@ class Store:
         """Reuse an output made from the same ``inputs`` (plain JSON values), else build it."""
         current = self.latest(output)
         if current and current.notes.get("inputs") == inputs:
+            log.info("reusing %s at %s", output, current.path)
             return current
         with self.replace(output) as draft:
             draft.notes["inputs"] = inputs
@@ -165,6 +182,7 @@ class Store:
     def publish(self, output: str, number: int, draft: Draft) -> None:
         """Make a fully written draft visible. Fails if another writer took the number first."""
         files.create_json(self.spark, self._manifest_path(output, number), draft.manifest)
+        log.info("published %s at %s", output, draft.path)
 
     def _draft(self, output: str, contents: dict[str, Any]) -> Draft:
         return Draft(self.spark, f"{self.root}/{output}", {"run_id": uuid4().hex} | contents)
@@ -189,8 +207,11 @@ class Store:
         return number
 
 
-def _apply_changes(base: DataFrame, changes: list[DataFrame], key: list[str]) -> DataFrame:
-    """Only the changes are aggregated, so a large base is not shuffled for a few of them."""
+def _combine(parts: list[DataFrame], key: list[str] | None) -> DataFrame:
+    """Later parts win per key. The first, usually by far the largest, is never aggregated."""
+    base, *changes = parts
+    if key is None or not changes:
+        return reduce(DataFrame.unionByName, parts)
     newest = changes[0]
     if len(changes) > 1:
         numbered = [rows.withColumn("_part", F.lit(part)) for part, rows in enumerate(changes)]

@@ -53,16 +53,22 @@ def update_output(
 ) -> StreamingQuery:
     """Publish a new version of an output for every batch, with ``apply_batch`` done to it.
 
-    A batch that Spark replays after a stop is applied again, so ``apply_batch`` must leave the
-    output unchanged the second time.
+    A version notes the batch that made it, so one that Spark replays after a stop is skipped.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        target = Store(batch.sparkSession, store.root)
+        stamp = [batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
+        current = target.latest(output)
+        if current and current.notes.get("batch") == stamp:
+            # Spark commits a batch's state only when its rows are consumed.
+            batch.write.format("noop").mode("append").save()
+            return
         batch.persist()
         try:
-            with Store(batch.sparkSession, store.root).update(output) as draft:
+            with target.update(output) as draft:
                 apply_batch(draft, batch)
-                draft.notes["batch_id"] = batch_id
+                draft.notes["batch"] = stamp
         finally:
             batch.unpersist()
 

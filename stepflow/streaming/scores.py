@@ -1,19 +1,15 @@
-"""Streams of a model's visit scores. The state of a visit is bounded by the number of drugs."""
+"""Streams of a model's visit scores. A visit's state is a set of its drugs."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stepflow.functions.codes import code_set
 from stepflow.functions.missing import is_finite
 from stepflow.operators.interactions import partners_within
 from stepflow.operators.visit_metrics import set_metrics
 from stepflow.sources.store import Draft, Store
-from stepflow.streaming.runner import append_to_table, update_output
+from stepflow.streaming.runner import update_output
 
 INTERACTION_ALERTS = "interaction_alerts"
 MONTHLY_EVALUATION = "monthly_evaluation"
@@ -22,35 +18,32 @@ MONTHLY_EVALUATION = "monthly_evaluation"
 def raise_interaction_alerts(
     scores: DataFrame, interactions: DataFrame, store: Store, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append ``(visit_id, med_a, med_b)`` once, as soon as both drugs are predicted for the visit."""
-    grown = (
+    """Append to the table ``alerts`` each interacting pair once, when both drugs are predicted.
+
+    The stream remembers each visit's predicted drugs with the time of the batch that brought them,
+    which Spark keeps the same when it replays a batch. A pair is new unless earlier batches had
+    already brought both of its drugs.
+    """
+    arrivals = (
         scores.where(is_finite("logit") & (F.col("logit") >= 0))
-        .select("visit_id", "med_code")
         .groupBy("visit_id")
-        .applyInPandasWithState(
-            _remember_drugs,
-            outputStructType="visit_id BIGINT, predicted ARRAY<INT>, added ARRAY<INT>",
-            stateStructType="predicted ARRAY<INT>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        .agg(F.collect_set(F.struct("med_code", F.current_timestamp().alias("at"))).alias("arrivals"))
     )
-    alerts = (
-        partners_within(grown, "predicted", interactions)
-        .withColumn("med_b", F.explode("partners"))
-        .where("array_contains(added, med_a) OR array_contains(added, med_b)")
-        .select("visit_id", "med_a", "med_b")
+    drug_sets = arrivals.selectExpr(
+        "visit_id",
+        "array_distinct(arrivals.med_code) AS predicted",
+        "filter(arrivals, arrival -> arrival.at != current_timestamp()).med_code AS earlier",
     )
-    return [append_to_table(alerts, store, INTERACTION_ALERTS, interval)]
 
+    def append_alerts(draft: Draft, touched: DataFrame) -> None:
+        alerts = (
+            partners_within(touched, "predicted", interactions)
+            .withColumn("med_b", F.explode("partners"))
+            .where("NOT (array_contains(earlier, med_a) AND array_contains(earlier, med_b))")
+        )
+        draft.append("alerts", alerts.select("visit_id", "med_a", "med_b"))
 
-def _remember_drugs(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = set(state.get[0]) if state.exists else set()
-    added = {drug for part in rows for drug in part["med_code"].tolist()} - known
-    if added:
-        predicted = sorted(known | added)
-        state.update((predicted,))
-        yield pd.DataFrame({"visit_id": key, "predicted": [predicted], "added": [sorted(added)]})
+    return [update_output(drug_sets, store, INTERACTION_ALERTS, append_alerts, "update", interval)]
 
 
 def monitor_monthly_quality(

@@ -1,14 +1,12 @@
 """Streams of visits and of deliveries of visits."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stepflow.domain import VISIT_ORDER
 from stepflow.operators.cooccurrence import listing_counts, relevance_of_counts
-from stepflow.operators.visits import with_previous_visit
+from stepflow.operators.visits import vocabulary_sizes, with_previous_visit
 from stepflow.plans.visit_table import VISIT_TABLE, apply_deliveries
 from stepflow.sources.store import Draft, Store
 from stepflow.streaming.runner import update_output
@@ -18,9 +16,10 @@ PREVIOUS_DRUGS = "previous_drugs"
 
 
 def upsert_visits(
-    deliveries: DataFrame, sizes: Mapping[str, int], store: Store, interval: str | None = None
+    deliveries: DataFrame, vocab: DataFrame, store: Store, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Merge every batch of deliveries into the visit table, as the batch merge does."""
+    sizes = vocabulary_sizes(vocab)
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         apply_deliveries(draft, batch, sizes)

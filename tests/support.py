@@ -1,11 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +40,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[dict]:
@@ -70,6 +71,19 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def assert_gradient(loss: Callable[[], float], weights: dict, gradient: dict) -> None:
+    """Each weight array's gradient predicts how ``loss`` changes along a random direction."""
+    assert gradient.keys() == weights.keys()
+    random, step = np.random.default_rng(1), 1e-6
+    for name, original in weights.items():
+        direction, losses = random.normal(size=original.shape), []
+        for shift in (step, -step, 0):
+            weights[name] = original + shift * direction
+            losses.append(loss())
+        slope = (losses[0] - losses[1]) / (2 * step)
+        assert slope != 0 and math.isclose(slope, (gradient[name] * direction).sum(), rel_tol=1e-4), name
+
+
 def _leaf_type(data_type: pa.DataType) -> pa.DataType:
     return _leaf_type(data_type.value_type) if pa.types.is_list(data_type) else data_type
 
