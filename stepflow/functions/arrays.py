@@ -36,8 +36,9 @@ def sum_by(groups: np.ndarray, vectors: np.ndarray, n_groups: int) -> np.ndarray
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
-    """Probabilities from log odds, without overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * logits)
+    """Probabilities from log odds; where the odds against overflow, the probability is rightly 0."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-logits))
 
 
 def softplus(logits: np.ndarray) -> np.ndarray:

@@ -20,8 +20,8 @@ from stepflow.sizing import MAX_MODEL_CELLS, limit, require_model_size
 
 MAX_ITERATIONS = 1000
 MIN_POSITIVES = 2
-# Newton's error squares with each step, so a last step this short leaves about 1e-8.
-_CONVERGED_STEP = 2e-4
+# Newton's error squares with each step, so a last step this short leaves less than 1e-8.
+_CONVERGED_STEP = 3e-5
 _LONGEST_STEP = 2.5
 
 log = logging.getLogger(__name__)

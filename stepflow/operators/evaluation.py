@@ -108,7 +108,7 @@ def bootstrap(
         f"pmod(xxhash64({seed}, id), {max(n_patients, 1)}) AS patient_no",
     )
     drawn = draws.join(number_rows(patients, ["patient_id"], "patient_no"), "patient_no")
-    reports = _report(drawn.unionByName(patients, allowMissingColumns=True), by=["resample"])
+    reports = _report(drawn, by=["resample"]).unionByName(_report(patients), allowMissingColumns=True)
     summaries = [
         F.struct(
             F.lit(metric).alias("metric"),

@@ -5,7 +5,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from stepflow.domain import SOURCE_KINDS
 from stepflow.operators import cooccurrence, dependency
 from stepflow.operators.cooccurrence import CELL_KEY
-from stepflow.operators.review import EffectReview
 from stepflow.operators.splits import is_training_patient
 from stepflow.plans.visit_artifacts import VisitArtifacts, build_relevance, export_wide_relevance, sizes_and_split
 from stepflow.plans.visit_table import create_visit_table, merge_deliveries

@@ -26,8 +26,9 @@ def raise_interaction_alerts(
     """
     arrivals = (
         scores.where(is_finite("logit") & (F.col("logit") >= 0))
+        .withColumn("at", F.current_timestamp())
         .groupBy("visit_id")
-        .agg(F.collect_set(F.struct("med_code", F.current_timestamp().alias("at"))).alias("arrivals"))
+        .agg(F.collect_set(F.struct("med_code", "at")).alias("arrivals"))
     )
     drug_sets = arrivals.selectExpr(
         "visit_id",
