@@ -1,11 +1,16 @@
-"""Greedy equivalence search (Chickering, 2002) over the few codes of one visit.
+"""Greedy equivalence search (Chickering, 2002) for a batch of visits at once.
 
 The score is the Gaussian BIC, which needs nothing of the data but correlations. Linking ``x`` to
 ``y`` next to the parents ``S`` improves it exactly if their squared partial correlation given ``S``
-exceeds a threshold, and the more so the larger that is. Sets of nodes are bit masks.
+exceeds a threshold, and the more so the larger that is.
+
+All graphs of a batch have the same width and take their next move together, so the work is done
+by numpy. Nodes are numbered through the batch, and a set of nodes is a row of flags over the places
+within one graph.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,160 +18,178 @@ import numpy as np
 _DETERMINED = 1e-9
 
 
-def _members(nodes: int) -> list[int]:
-    found = []
-    while nodes:
-        found.append((nodes & -nodes).bit_length() - 1)
-        nodes &= nodes - 1
-    return found
-
-
-class _PartialCorrelations:
-    """Squared partial correlations, from residuals that are built up one given node at a time."""
-
-    def __init__(self, correlation: np.ndarray, threshold: float):
-        self._correlation, self._threshold = correlation, threshold
-        self._residuals = {0: (np.empty((0, len(correlation))), np.ones(len(correlation)))}
-        self._known: dict[tuple[int, int], tuple[list[float], list[int]]] = {}
-
-    def of(self, node: int, given: int) -> tuple[list[float], list[int]]:
-        """The values of ``node`` with all nodes, and those above the threshold, strongest first."""
-        if (node, given) not in self._known:
-            strengths = (self._direction(node, given) ** 2 / self._residual(given)[1]).tolist()
-            strong = [other for other, value in enumerate(strengths) if value > self._threshold]
-            strong.sort(key=strengths.__getitem__, reverse=True)
-            self._known[node, given] = strengths, strong
-        return self._known[node, given]
-
-    def _direction(self, node: int, given: int) -> np.ndarray:
-        explained, variance = self._residual(given)
-        return (self._correlation[node] - explained[:, node] @ explained) * variance[node] ** -0.5
-
-    def _residual(self, given: int) -> tuple[np.ndarray, np.ndarray]:
-        if given not in self._residuals:
-            members = _members(given)
-            last = next((m for m in members if given ^ 1 << m in self._residuals), members[-1])
-            explained, variance = self._residual(given ^ 1 << last)
-            direction = self._direction(last, given ^ 1 << last)
-            variance = variance - direction * direction
-            variance[variance < _DETERMINED] = np.inf
-            self._residuals[given] = np.concatenate([explained, direction[None]]), variance
-        return self._residuals[given]
-
-
-class _EquivalenceClass:
-    """A partially directed graph: edges are directed where all equivalent DAGs agree."""
-
-    def __init__(self, n_nodes: int):
-        self.adjacent = [0] * n_nodes
-        self.parents = [0] * n_nodes
-        self.undirected = [0] * n_nodes
-
-    def cliques_around(self, node: int) -> list[int]:
-        """The sets of undirected neighbours that can be the node's further parents in one DAG."""
-        cliques = [0]
-        for other in _members(self.undirected[node]):
-            cliques += [clique | 1 << other for clique in cliques if not clique & ~self.adjacent[other]]
-        return cliques
-
-    def leads_to(self, start: int, goal: int, blocked: int) -> bool:
-        """Whether a path that follows no edge backwards gets around the blocked nodes."""
-        seen, frontier = blocked | 1 << start, 1 << start
-        while frontier and not frontier >> goal & 1:
-            reached = 0
-            for node in _members(frontier):
-                reached |= self.adjacent[node] & ~self.parents[node]
-            frontier = reached & ~seen
-            seen |= reached
-        return bool(frontier)
-
-    def insert(self, x: int, y: int, clique: int) -> None:
-        self.parents[y] |= 1 << x | clique & ~self.adjacent[x]
-        self._toggle(x, y)
-
-    def delete(self, x: int, y: int, clique: int) -> None:
-        for collider in _members(self.undirected[y] & self.adjacent[x] & ~clique):
-            self.parents[collider] |= self.undirected[collider] & (1 << x | 1 << y)
-        self.parents[y] &= ~(1 << x)
-        self._toggle(x, y)
-
-    def edges(self) -> Iterator[tuple[int, int]]:
-        """Directed edges once and undirected ones both ways, by source and then target."""
-        for source, adjacent in enumerate(self.adjacent):
-            yield from ((source, target) for target in _members(adjacent & ~self.parents[source]))
-
-    def _toggle(self, x: int, y: int) -> None:
-        """Flip an adjacency, then direct just the colliders and what follows from them."""
-        adjacent, parents = self.adjacent, self.parents
-        adjacent[x] ^= 1 << y
-        adjacent[y] ^= 1 << x
-        self.undirected = undirected = adjacent.copy()
-        for node, candidates in enumerate(parents):
-            for parent in _members(candidates):
-                if candidates & ~adjacent[parent] == 1 << parent:
-                    parents[node] ^= 1 << parent
-                else:
-                    undirected[node] ^= 1 << parent
-                    undirected[parent] ^= 1 << node
-        is_settled = False
-        while not is_settled:
-            is_settled = True
-            for a, neighbours in enumerate(undirected):
-                for b in _members(neighbours):
-                    if self._is_forced(a, b):
-                        parents[b] |= 1 << a
-                        undirected[a] ^= 1 << b
-                        undirected[b] ^= 1 << a
-                        is_settled = False
-
-    def _is_forced(self, a: int, b: int) -> bool:
-        """Meek's rules: would ``b -> a`` make a new collider or a cycle?"""
-        if self.parents[a] & ~self.adjacent[b]:
-            return True
-        between = self.parents[b] & self.undirected[a]
-        for c in _members(self.parents[b]):
-            if self.parents[c] >> a & 1 or (between >> c & 1 and between & ~self.adjacent[c] != 1 << c):
-                return True
-        return False
-
-
-def search_structure(correlation: np.ndarray, n_samples: int) -> list[tuple[int, int]]:
-    """The edges of the equivalence class found by greedy insertions and then greedy deletions."""
-    threshold = 1 - max(n_samples, 2) ** (-1 / max(n_samples, 2))
-    partial = _PartialCorrelations(correlation, threshold)
-    graph = _EquivalenceClass(len(correlation))
-    while move := _best_insertion(graph, partial):
-        graph.insert(*move)
-    while move := _best_deletion(graph, partial, threshold):
-        graph.delete(*move)
-    return list(graph.edges())
-
-
-def _best_insertion(graph: _EquivalenceClass, partial: _PartialCorrelations) -> tuple | None:
-    best, move = 0.0, None
-    for y, parents in enumerate(graph.parents):
-        taken = graph.adjacent[y] | 1 << y
-        for clique in graph.cliques_around(y):
-            strengths, strong = partial.of(y, parents | clique)
-            for x in strong:
-                if strengths[x] <= best:
-                    break
-                if taken >> x & 1 or graph.undirected[y] & graph.adjacent[x] & ~clique:
-                    continue
-                if not graph.leads_to(y, x, blocked=clique):
-                    best, move = strengths[x], (x, y, clique)
-    return move
-
-
-def _best_deletion(
-    graph: _EquivalenceClass, partial: _PartialCorrelations, threshold: float
-) -> tuple | None:
-    weakest, move = threshold, None
-    for y, parents in enumerate(graph.parents):
-        for clique in graph.cliques_around(y):
-            for x in _members(parents | graph.undirected[y]):
-                if not clique & ~graph.adjacent[x]:
-                    strength = partial.of(y, (parents | clique) & ~(1 << x))[0][x]
-                    if strength < weakest:
-                        weakest, move = strength, (x, y, clique)
-    return move
+class _Moves(NamedTuple):
+    """Edges ``x -> y`` to insert or delete, in a DAG where ``clique`` are parents of ``y`` too."""
+
+    x: np.ndarray
+    y: np.ndarray
+    clique: np.ndarray
+    gain: np.ndarray
+
+    def take(self, which: np.ndarray) -> "_Moves":
+        return _Moves(*(part[which] for part in self))
+
+
+class _Search:
+    """Equivalence classes as partially directed graphs; a node counts as adjacent to itself."""
+
+    def __init__(self, correlations: np.ndarray, threshold: float):
+        self.n_graphs, self.width, _ = correlations.shape
+        self.correlations, self.threshold = correlations.reshape(-1, self.width), threshold
+        self.adjacent = np.tile(np.eye(self.width, dtype=bool), (self.n_graphs, 1))
+        self.parents, self.undirected = np.zeros_like(self.adjacent), np.zeros_like(self.adjacent)
+
+    def climb(self, propose: Callable, is_blocked: Callable, apply: Callable) -> None:
+        """Make each graph's best move until none is left, scoring anew only what a move touched."""
+        moves = propose(np.arange(len(self.adjacent)))
+        while len((best := self._best(moves.take(~is_blocked(moves)))).y):
+            nodes = self._whole_graphs(best.y)
+            parents, undirected = self.parents[nodes], self.undirected[nodes]
+            apply(best)
+            self.adjacent[best.x, best.y % self.width] ^= True
+            self.adjacent[best.y, best.x % self.width] ^= True
+            self._orient(nodes)
+
+            changes = (parents ^ self.parents[nodes]) | (undirected ^ self.undirected[nodes])
+            ends, is_stale = np.append(best.x, best.y), np.zeros(len(self.adjacent), dtype=bool)
+            is_stale[nodes[self._members(nodes, changes)[0]]] = is_stale[ends] = True
+            is_stale[self._members(ends, self.undirected[ends])[1]] = True
+            kept = moves.take(np.isin(moves.y, nodes[~is_stale[nodes]], kind="table"))
+            moves = _Moves(*map(np.concatenate, zip(kept, propose(np.flatnonzero(is_stale)))))
+
+    def insertions(self, nodes: np.ndarray) -> _Moves:
+        y, clique = self._cliques_around(nodes)
+        gains = self._strengths(y, self.parents[y] | clique) - self.threshold
+        rows, x = self._members(y, (gains > 0) & ~self.adjacent[y])
+        moves = _Moves(x, y[rows], clique[rows], gains[rows, x % self.width])
+        return moves.take(~(self.undirected[moves.y] & self.adjacent[x] & ~moves.clique).any(axis=1))
+
+    def deletions(self, nodes: np.ndarray) -> _Moves:
+        y, clique = self._cliques_around(nodes)
+        rows, x = self._members(y, self.parents[y] | self.undirected[y] & ~clique)
+        y, clique, at_x = y[rows], clique[rows], (np.arange(len(x)), x % self.width)
+        given = self.parents[y] | clique
+        given[at_x] = False
+        moves = _Moves(x, y, clique, self.threshold - self._strengths(y, given)[at_x])
+        return moves.take((moves.gain > 0) & ~(clique & ~self.adjacent[x]).any(axis=1))
+
+    def closes_cycle(self, moves: _Moves) -> np.ndarray:
+        """Whether a path that follows no edge backwards gets from ``y`` to ``x`` past the clique."""
+        reach, goals = self._reach(self._whole_graphs(moves.y)), moves.x % self.width
+        closes, seen = np.zeros(len(goals), dtype=bool), moves.clique.copy()
+        rows = np.flatnonzero(reach[moves.y, goals])
+        closes[rows] = ~seen[rows].any(axis=1)
+        # Only the undirected start of a path can run into the clique, so only that is walked.
+        nodes = moves.y[rows := rows[~closes[rows]]]
+        while len(rows):
+            seen[rows, nodes % self.width] = True
+            steps, onward = self._members(nodes, self.adjacent[nodes] & ~self.parents[nodes] & ~seen[rows])
+            rows, is_undirected = rows[steps], self.undirected[nodes[steps], onward % self.width]
+            closes[rows[(onward == moves.x[rows]) | reach[onward, goals[rows]] & ~is_undirected]] = True
+            walkers = (rows * len(reach) + onward)[is_undirected & ~closes[rows]]
+            rows, nodes = np.divmod(np.unique(walkers), len(reach))
+        return closes
+
+    def insert(self, moves: _Moves) -> None:
+        self.parents[moves.y] |= moves.clique & ~self.adjacent[moves.x]
+        self.parents[moves.y, moves.x % self.width] = True
+
+    def delete(self, moves: _Moves) -> None:
+        x, y, clique, _ = moves
+        rows, colliders = self._members(y, self.undirected[y] & self.adjacent[x] & ~clique)
+        for places in (x[rows] % self.width, y[rows] % self.width):
+            self.parents[colliders, places] |= self.undirected[colliders, places]
+        self.parents[y, x % self.width] = self.parents[x, y % self.width] = False
+
+    def _best(self, moves: _Moves) -> _Moves:
+        """Per graph the first of its best moves."""
+        graphs, top = moves.y // self.width, np.zeros(self.n_graphs)
+        np.maximum.at(top, graphs, moves.gain)
+        leading = np.flatnonzero(moves.gain == top[graphs])
+        return moves.take(leading[np.unique(graphs[leading], return_index=True)[1]])
+
+    def _reach(self, nodes: np.ndarray) -> np.ndarray:
+        """Where each of these nodes gets without following an edge backwards."""
+        packed = np.packbits(self.adjacent[nodes] & ~self.parents[nodes], axis=1, bitorder="little")
+        words = np.pad(packed, [(0, 0), (0, -packed.shape[1] % 4)]).view("<u4").T.copy()
+        graphs = words.reshape(len(words), -1, self.width)
+        for via in range(self.width):
+            graphs |= graphs[:, :, via, None] * (graphs[via // 32] >> via % 32 & 1)
+        flags = np.unpackbits(words.T.copy().view(np.uint8), axis=1, count=self.width, bitorder="little")
+        reach = np.zeros_like(self.adjacent)
+        reach[nodes] = flags
+        return reach
+
+    def _orient(self, nodes: np.ndarray) -> None:
+        """Direct just the colliders, and then what follows from them by Meek's three rules."""
+        rows, a = self._members(nodes, self.parents[nodes])
+        b = nodes[rows]
+        is_forced = (self.parents[b] & ~self.adjacent[a]).any(axis=1)
+        self.parents[nodes], self.undirected[nodes] = False, self.adjacent[nodes]
+        self.undirected[nodes, nodes % self.width] = False
+        while is_forced.any():
+            a, b = a[is_forced], b[is_forced]
+            self.parents[b, a % self.width] = True
+            self.undirected[a, b % self.width] = self.undirected[b, a % self.width] = False
+
+            nodes = self._whole_graphs(a)
+            rows, b = self._members(nodes, self.undirected[nodes])
+            a = nodes[rows]
+            is_forced = (self.parents[a] & ~self.adjacent[b]).any(axis=1)
+            rows, c = self._members(b, self.parents[b])
+            is_forced[rows[self.parents[c, a[rows] % self.width]]] = True
+            between = self.parents[b] & self.undirected[a]
+            rows, c = self._members(b, between)
+            is_forced[rows[(between[rows] & ~self.adjacent[c]).any(axis=1)]] = True
+
+    def _cliques_around(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node with every set of undirected neighbours that can be its parents in one DAG."""
+        options = self.undirected[nodes]
+        found = [(nodes, np.zeros_like(options))]
+        while options.any():
+            nodes, cliques = found[-1]
+            rows, added = self._members(nodes, options)
+            offset = np.arange(self.width) - added[:, None] % self.width
+            found.append((nodes[rows], cliques[rows] | (offset == 0)))
+            options = options[rows] & self.adjacent[added] & (offset > 0)
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _strengths(self, y: np.ndarray, given: np.ndarray) -> np.ndarray:
+        """Squared partial correlations of each ``y``, taking out one given node after another."""
+        order = np.argsort(-given.sum(axis=1), kind="stable")
+        y, own = y[order], y[order] % self.width
+        rows, members = self._members(y, given[order])
+        turn = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        covariance, variance, taken_out = self.correlations[y], np.ones(given.shape), []
+        for nth in range(turn.max(initial=-1) + 1):
+            nodes = members[turn == nth]
+            n, at_node = len(nodes), (np.arange(len(nodes)), nodes % self.width, None)
+            part = self.correlations[nodes] - sum(earlier[:n] * earlier[at_node] for earlier in taken_out)
+            part /= np.sqrt(variance[at_node])
+            covariance[:n] -= part * part[np.arange(n), own[:n], None]
+            remaining = variance[:n] - part * part
+            variance[:n] = np.where(remaining < _DETERMINED, np.inf, remaining)
+            taken_out.append(part)
+        strengths = covariance**2 / (variance * variance[np.arange(len(y)), own, None])
+        return strengths[np.argsort(order)]
+
+    def _members(self, nodes: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the node of every member of ``sets``, which lie in the graphs of ``nodes``."""
+        rows, places = np.divmod(np.flatnonzero(sets), self.width)
+        return rows, nodes[rows] // self.width * self.width + places
+
+    def _whole_graphs(self, nodes: np.ndarray) -> np.ndarray:
+        return (np.flatnonzero(np.bincount(nodes // self.width))[:, None] * self.width + np.arange(self.width)).ravel()
+
+
+def search_structures(correlations: np.ndarray, n_samples: int) -> np.ndarray:
+    """For a stack of correlation matrices, flags ``[graph, source, target]`` of the edges found.
+
+    Edges are inserted greedily and then deleted greedily. One whose direction differs among the
+    equivalent DAGs is flagged both ways.
+    """
+    n_samples = max(n_samples, 2)
+    search = _Search(correlations, threshold=1 - n_samples ** (-1 / n_samples))
+    search.climb(search.insertions, search.closes_cycle, search.insert)
+    search.climb(search.deletions, lambda moves: np.zeros(len(moves.y), dtype=bool), search.delete)
+    return (search.parents | search.undirected).reshape(correlations.shape).transpose(0, 2, 1)

@@ -46,7 +46,7 @@ def totals_before(values: str) -> Column:
         ))), 1, size({values}))""")
 
 
-def drug_numbers(drugs: str, vocabulary: Sequence[str]) -> Column:
+def drug_numbers(drugs: Column, vocabulary: Sequence[str]) -> Column:
     """The ascending, distinct vocabulary numbers of an array of drugs; unknown drugs have none."""
     names = F.lit(list(vocabulary)).cast("array<string>")
     numbers = F.transform(drugs, lambda drug: F.array_position(names, drug).cast("int") - 1)

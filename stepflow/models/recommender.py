@@ -25,7 +25,7 @@ from stepflow.models import visit_network
 from stepflow.functions.arrays import log_odds, to_lists, to_matrix
 from stepflow.models.descent import Descent, Weights, fading_rate, minibatch_size
 from stepflow.models.passes import Block, Blocks, Sums, add_up
-from stepflow.models.visit_inputs import unpack_visits
+from stepflow.models.visit_inputs import VISIT_COST, unpack_visits
 from stepflow.models.visit_network import Branch, recur, reviewed_logits
 from stepflow.operators.evaluation import REPORT_METRICS, evaluate
 from stepflow.operators.predictions import predicted_drugs
@@ -34,7 +34,6 @@ from stepflow.sizing import task_count
 from stepflow.sources.tables import literal_table
 
 _PIECE = ["patient_id", "slice_no"]
-_VISIT_COST = 40
 # Runs this short keep the intermediate arrays within the processor's cache.
 _SCORING_RUN = 256
 
@@ -67,7 +66,7 @@ class Recommender:
         carried = summaries.groupBy("patient_id").applyInPandas(
             _chain_pieces, "patient_id BIGINT, slice_no INT, carried ARRAY<DOUBLE>"
         )
-        n_tasks = task_count(inputs.sparkSession, inputs.count(), _VISIT_COST)
+        n_tasks = task_count(inputs.sparkSession, inputs.count(), VISIT_COST)
         started = (
             inputs.repartition(n_tasks, *_PIECE)
             .join(carried, _PIECE, "left")
@@ -119,7 +118,7 @@ def train_epochs(
 ) -> Iterator[tuple[Recommender, dict[str, float]]]:
     """After each epoch over ``inputs``, the model with its mean ``loss`` and ``ddi_loss``."""
     n_rows, n_drugs = inputs.count(), sizes["Med"]
-    n_tasks = task_count(inputs.sparkSession, n_rows, _VISIT_COST)
+    n_tasks = task_count(inputs.sparkSession, n_rows, VISIT_COST)
     size = minibatch_size(n_rows, n_tasks)
 
     def unpack(batch: pa.RecordBatch) -> Iterator[Block]:

@@ -8,18 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import CODE_LISTS, KINDS, SOURCE_KINDS, VISIT_ORDER
-from stepflow.functions.codes import code_list, code_set, known_codes
+from stepflow.functions.codes import code_set, known_codes
 from stepflow.functions.arrays import to_entries
 from stepflow.models.descent import Weights
 from stepflow.models.passes import Block
 from stepflow.models.visit_network import N_ROLES
 from stepflow.operators import molecules
 from stepflow.operators.graphs import ISOLATED, described_nodes
-from stepflow.operators.ordering import OrderedRows, previous_value
+from stepflow.operators.ordering import PIECE_COLUMNS, OrderedRows, previous_value
 from stepflow.session import concurrently
-from stepflow.sizing import collect_model_part, require_model_size
+from stepflow.sizing import collect_model_part, never_broadcast, require_model_size
 from stepflow.sources.scratch import materialize
 
+# Running the network on a visit costs about as much as sorting this many rows.
+VISIT_COST = 40
+
 
 def visit_inputs(visits: DataFrame, sizes: Mapping[str, int], kind_graphs: DataFrame | None = None) -> DataFrame:
     """The stored input rows of ``visits``, cut into the pieces of ``OrderedRows.pieces``.
@@ -28,16 +31,18 @@ def visit_inputs(visits: DataFrame, sizes: Mapping[str, int], kind_graphs: DataF
     without graphs every code is isolated. ``Med`` comes from the previous visit, while the visit's
     own drugs are only in ``targets``.
     """
-    tokens = _with_roles(visits, kind_graphs).select(
-        *VISIT_ORDER,
-        *[_tokens(kind, sizes[kind]).alias(kind) for kind in KINDS],
-        known_codes("Med", sizes["Med"]).alias("targets"),
+    own_drugs = F.struct("med_codes", "Med_roles")
+    in_order = OrderedRows.of(_with_roles(visits, kind_graphs), VISIT_ORDER, VISIT_COST)
+    pieces = in_order.scan(["patient_id"], previous=previous_value(own_drugs)).pieces(["patient_id"])
+    return materialize(
+        pieces.select(
+            *VISIT_ORDER,
+            *PIECE_COLUMNS,
+            *[_tokens(CODE_LISTS[k], f"{k}_roles", sizes[k]).alias(k) for k in SOURCE_KINDS],
+            _tokens("previous.med_codes", "previous.Med_roles", sizes["Med"]).alias("Med"),
+            known_codes("Med", sizes["Med"]).alias("targets"),
+        )
     )
-    if kind_graphs is not None:
-        tokens = materialize(tokens)
-    in_order = OrderedRows.of(tokens, VISIT_ORDER).scan(["patient_id"], previous=previous_value("Med"))
-    pieces = in_order.pieces(["patient_id"])
-    return materialize(pieces.withColumn("Med", code_list("previous")).drop("previous"))
 
 
 def unpack_visits(batch: pa.RecordBatch) -> Block:
@@ -54,15 +59,15 @@ def _with_roles(visits: DataFrame, kind_graphs: DataFrame | None) -> DataFrame:
         .groupBy("visit_id")
         .agg(*[F.expr(f"first(roles) FILTER (WHERE kind = '{kind}') AS {kind}_roles") for kind in KINDS])
     )
-    return visits.join(roles, "visit_id", "left")
+    return materialize(visits.join(never_broadcast(roles), "visit_id", "left"))
 
 
-def _tokens(kind: str, vocabulary_size: int) -> Column:
+def _tokens(codes: str, roles: str, vocabulary_size: int) -> Column:
     def token(code: Column, node_no: Column) -> Column:
-        role = F.coalesce(F.get(f"{kind}_roles", node_no), F.lit(ISOLATED))
+        role = F.coalesce(F.get(roles, node_no), F.lit(ISOLATED))
         return F.when(code.between(0, vocabulary_size - 1), code * N_ROLES + role)
 
-    return F.array_compact(F.transform(code_set(CODE_LISTS[kind]), token))
+    return F.array_compact(F.transform(code_set(codes), token))
 
 
 def interaction_matrix(interactions: DataFrame, n_drugs: int) -> np.ndarray:

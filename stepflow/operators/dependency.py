@@ -12,11 +12,13 @@ from stepflow.sizing import broadcast_if_small
 from stepflow.sources.scratch import materialize
 
 
-def own_pairs(visits: DataFrame, carried: Column | str) -> DataFrame:
-    """``carried`` and the node keys ``a < b`` of two distinct codes of the same visit."""
-    nodes = visits.select(carried, F.sort_array(node_keys()).alias("nodes"))
-    return nodes.select("*", F.expr("posexplode_outer(nodes) AS (place, a)")).select(
-        nodes.columns[0], "a", F.expr("explode(slice(nodes, place + 2, size(nodes))) AS b")
+def own_pairs(visits: DataFrame) -> DataFrame:
+    """A row per visit and two of its distinct codes, whose node keys are ``a < b``."""
+    return (
+        visits.withColumn("_keys", F.sort_array(node_keys()))
+        .selectExpr("*", "posexplode_outer(_keys) AS (_place, a)")
+        .selectExpr("*", "explode(slice(_keys, _place + 2, size(_keys))) AS b")
+        .drop("_keys", "_place")
     )
 
 
@@ -28,7 +30,7 @@ def code_counts(visits: DataFrame) -> DataFrame:
 
 def pair_counts(visits: DataFrame, is_training: Column) -> DataFrame:
     """``(a, b, n_both)``: the training visits listing both, for each pair that any visit lists."""
-    pairs = own_pairs(visits, is_training.alias("is_training"))
+    pairs = own_pairs(visits.withColumn("is_training", is_training))
     return pairs.groupBy("a", "b").agg(F.count_if("is_training").alias("n_both"))
 
 

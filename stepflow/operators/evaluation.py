@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from stepflow.functions.numeric import ratio, total
 from stepflow.operators.interactions import count_interactions
 from stepflow.operators.ordering import number_rows
-from stepflow.operators.predictions import predicted_drugs
 from stepflow.operators.visit_metrics import measure_visits
+from stepflow.sizing import never_broadcast
 from stepflow.sources.scratch import materialize
 from stepflow.sources.tables import literal_table
 
@@ -44,7 +44,7 @@ _RESAMPLED = {
 def patient_summaries(scored: DataFrame, interactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per patient the mean accuracy metrics and the counts that are pooled."""
     visits = measure_visits(scored).select(
-        *by, "visit_id", "patient_id", *_AVERAGED.values(), predicted_drugs().alias("predicted")
+        *by, "visit_id", "patient_id", *_AVERAGED.values(), "predicted"
     )
     return (
         count_interactions(visits, "predicted", interactions)
@@ -107,7 +107,7 @@ def bootstrap(
         f"pmod(id, {n_resamples}) AS resample",
         f"pmod(xxhash64({seed}, id), {max(n_patients, 1)}) AS patient_no",
     )
-    drawn = draws.join(number_rows(patients, ["patient_id"], "patient_no"), "patient_no")
+    drawn = never_broadcast(draws).join(number_rows(patients, ["patient_id"], "patient_no"), "patient_no")
     reports = _report(drawn, by=["resample"]).unionByName(_report(patients), allowMissingColumns=True)
     summaries = [
         F.struct(

@@ -14,6 +14,7 @@ from stepflow.operators.ordering import number_distinct
 from stepflow.operators.quantiles import exact_quantiles
 from stepflow.operators.steps import patient_number
 from stepflow.session import concurrently
+from stepflow.sources.scratch import materialize
 from stepflow.sources.tables import literal_table
 
 UNKNOWN_CATEGORY = "Unknown"
@@ -89,7 +90,7 @@ class FeatureCleaner:
     def fit(cls, records: DataFrame, empty_fill: float | None = 0.0) -> "FeatureCleaner":
         """Learn from all ``records``. A numeric feature without any value gets ``empty_fill``."""
         medians, mappings = concurrently(
-            records.sparkSession, lambda: exact_medians(records), lambda: category_mappings(records)
+            records.sparkSession, lambda: exact_medians(records), lambda: materialize(category_mappings(records))
         )
         fills = {name: empty_fill if value is None else value for name, value in medians.items()}
         return cls(feature_names(records), fills, mappings)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stepflow.domain import KINDS
 from stepflow.functions.codes import is_of_kind, node_code, node_key, node_keys, node_kind
 from stepflow.functions.cycles import cyclic_edge_count, without_cycles
+from stepflow.sizing import never_broadcast
 
 EDGE_COLUMNS = ("visit_id", "src_kind", "src_code", "dst_kind", "dst_code")
 CAUSE, ISOLATED, MIDDLE, EFFECT = range(4)
@@ -34,8 +35,7 @@ def _with_allowed_edges(edges: DataFrame, visits: DataFrame, how: str) -> DataFr
     )
     belongs = "edge_visit_id = visit_id AND array_contains(nodes, src) AND array_contains(nodes, dst)"
     nodes = visits.select("visit_id", node_keys().alias("nodes"))
-    # A shuffled join leaves the edges partitioned by visit, ready to be gathered.
-    return nodes.hint("merge").join(proposed, F.expr(belongs), how)
+    return never_broadcast(nodes).join(proposed, F.expr(belongs), how)
 
 
 def _named_ends(edges: DataFrame) -> DataFrame:

@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from stepflow.sizing import task_count
 from stepflow.sources.scratch import materialize
 
+PIECE_COLUMNS = ("slice_no", "opens_piece", "closes_piece", "at_cut")
+
 _MAX_SLICES = 20_000
+# Slices reach tasks by hash, which balances well only if a task gets several.
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 25
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -106,12 +110,12 @@ class OrderedRows:
     _scanned: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str]) -> "OrderedRows":
-        """Order ``rows`` ascending by non-null columns.
+    def of(cls, rows: DataFrame, order: Sequence[str], row_cost: int = 1) -> "OrderedRows":
+        """Order ``rows`` ascending by non-null columns; ``row_cost`` is that of ``task_count``.
 
         The sort columns are read several times, so materialize ``rows`` first if those are dear.
         """
-        cuts, n_slices = _sample_cuts(rows, order)
+        cuts, n_slices = _sample_cuts(rows, order, row_cost)
         sliced = rows.withColumn("_key", F.struct(*order)).withColumn(
             "_slice", _cuts_up_to_key(cuts, n_slices)
         )
@@ -180,12 +184,13 @@ class OrderedRows:
         return summaries.select("_slice", *per, F.struct(*carried).alias("_carried"))
 
 
-def _sample_cuts(rows: DataFrame, order: Sequence[str]) -> tuple[Column, int]:
+def _sample_cuts(rows: DataFrame, order: Sequence[str], row_cost: int) -> tuple[Column, int]:
     """A literal array of ascending sort keys, and an upper bound on the slices they make."""
     keys = rows.select(F.struct(*order).alias("key"))
     cut_type = f"array<{keys.schema['key'].dataType.simpleString()}>"
     n_rows = keys.count()
-    n_slices = min(task_count(rows.sparkSession, n_rows), _MAX_SLICES)
+    n_tasks = task_count(rows.sparkSession, n_rows, row_cost)
+    n_slices = 1 if n_tasks == 1 else min(n_tasks * _SLICES_PER_TASK, _MAX_SLICES)
     encoded = "[]"
     if n_slices > 1:
         sampled = keys.sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows), seed=0)

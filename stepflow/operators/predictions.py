@@ -7,11 +7,12 @@ per-visit metrics are then array expressions on that row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepflow.functions.missing import is_finite
 from stepflow.functions.numeric import sigmoid, sum_over
+from stepflow.sizing import never_broadcast
 
 # The decoder's tokens that end a list.
 STOP_TOKENS = (131, 132)
@@ -28,7 +29,7 @@ def pack_scores(scores: DataFrame) -> DataFrame:
 
 def scored_visits(scores: DataFrame, visits: DataFrame) -> DataFrame:
     """The visits that have usable scores, with all their columns and ``scores``."""
-    return pack_scores(scores).join(visits, "visit_id")
+    return pack_scores(scores).join(never_broadcast(visits), "visit_id")
 
 
 def predicted_drugs() -> Column:
@@ -46,6 +47,24 @@ def recommended_sets(packed: DataFrame) -> DataFrame:
     )
 
 
+def _deciding_candidates(candidates: DataFrame) -> DataFrame:
+    """The candidates that can affect the decoding: per visit at most n rows for each of n tokens.
+
+    While a token is unpicked, every slot that offers it picks something or stops, and that can
+    happen at most n times. So the token's later slots are sure to pass over it.
+    """
+    n_slots, n_tokens = (
+        candidates.groupBy("token_code")
+        .agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+        .selectExpr("coalesce(1L + max(last) - min(first), 0)", "count(*)")
+        .first()
+    )
+    if n_slots <= n_tokens:
+        return candidates
+    nth_offer = F.row_number().over(Window.partitionBy("visit_id", "token_code").orderBy("slot"))
+    return candidates.distinct().withColumn("nth_offer", nth_offer).where(F.col("nth_offer") <= n_tokens)
+
+
 def decode_greedily(candidates: DataFrame, stop_tokens: Sequence[int] = STOP_TOKENS) -> DataFrame:
     """Take from each slot in turn its best drug not yet picked, until a stop token is the best.
 
@@ -54,7 +73,7 @@ def decode_greedily(candidates: DataFrame, stop_tokens: Sequence[int] = STOP_TOK
     """
     best_first = F.expr("named_struct('turn', -bigint(slot), 'score', score, 'token', token_code)")
     ranked = (
-        candidates.where(is_finite("score"))
+        _deciding_candidates(candidates.where(is_finite("score")))
         .groupBy("visit_id")
         .agg(F.sort_array(F.collect_set(best_first), asc=False).alias("ranked"))
     )

@@ -12,6 +12,7 @@ from stepflow.functions.numeric import log_loss, ratio, sum_over, total
 from stepflow.operators.features import Scaler
 from stepflow.operators.ordering import OrderedRows, running_sum
 from stepflow.operators.visit_metrics import set_metrics
+from stepflow.sizing import never_broadcast
 from stepflow.sources.scratch import materialize
 
 BIAS_WEIGHT = 0.1
@@ -21,8 +22,7 @@ TIME_LOSS_WEIGHT = 0.5
 def scored_steps(scores: DataFrame, steps: DataFrame) -> DataFrame:
     """The steps that have a score row, with ``time_pred`` (null unless finite) and ``drug_logits``."""
     once = scores.select(*STEP_KEY, finite("time_pred").alias("time_pred"), "drug_logits")
-    # Spark sizes unfolded steps like the records they came from and might try to broadcast them.
-    return once.dropDuplicates(STEP_KEY).join(steps.hint("merge"), STEP_KEY)
+    return once.dropDuplicates(STEP_KEY).join(never_broadcast(steps), STEP_KEY)
 
 
 def score_entries(scored: DataFrame) -> DataFrame:
@@ -192,5 +192,6 @@ def time_errors(scored: DataFrame, time_scaler: Scaler) -> DataFrame:
         F.when(is_fitted, time_scaler.scales["step_time"]).alias("time_scale"),
         F.expr("avg(abs(error)) AS mae"),
         F.expr("avg(error * error) AS mse"),
+        # With equal errors, rounding could otherwise put the root a hair below the mean.
         F.expr("greatest(sqrt(avg(error * error)), avg(abs(error))) AS rmse"),
     )

@@ -91,11 +91,12 @@ def quarantine(records: DataFrame) -> DataFrame:
     return numbered.where("reason IS NOT NULL").select("record_id", "row_index", "reason")
 
 
-def unfold_steps(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def unfold_steps(records: DataFrame, carry: Sequence[str] = (), vocabulary: Sequence[str] = ()) -> DataFrame:
     """One row per step of each accepted record, with the step before it and the time so far.
 
-    Besides ``STEP_COLUMNS`` the rows hold the arrays ``drugs`` and ``prev_drugs`` and the record's
-    ``carry`` columns. Every record starts afresh, also if its patient has earlier records.
+    Besides ``STEP_COLUMNS`` the rows hold the arrays ``drugs`` and ``prev_drugs``, the same as
+    sets of ``vocabulary`` numbers in ``drug_nos`` and ``prev_drug_nos``, and the record's ``carry``
+    columns. Every record starts afresh, also if its patient has earlier records.
     """
     unfolded = (
         parse_sequences(records)
@@ -104,6 +105,7 @@ def unfold_steps(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
                 "padmno": patient_number(),
                 "drug_path": present_text("drug_path"),
                 "elapsed": totals_before("times"),
+                "numbers": F.transform("drugs", lambda drugs: drug_numbers(drugs, vocabulary)),
             }
         )
         .selectExpr("*", "posexplode(if(reason IS NULL, times, NULL)) AS (step, step_time)")
@@ -121,6 +123,8 @@ def unfold_steps(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "drug_path AS drug_path_value",
         "drugs[step] AS drugs",
         "if(step = 0, array(), drugs[step - 1]) AS prev_drugs",
+        "numbers[step] AS drug_nos",
+        "if(step = 0, array(), numbers[step - 1]) AS prev_drug_nos",
         *map(quoted, carry),
     )
 
@@ -156,18 +160,8 @@ def drug_targets(steps: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return listed.join(vocabulary, "drug", "left").select(*STEP_KEY, "drug", "drug_no")
 
 
-def with_drug_numbers(steps: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``drug_nos`` and ``prev_drug_nos``, the step's and the previous drugs as sets of numbers."""
-    return steps.withColumns(
-        {
-            "drug_nos": drug_numbers("drugs", vocabulary),
-            "prev_drug_nos": drug_numbers("prev_drugs", vocabulary),
-        }
-    )
-
-
 def with_drug_flags(steps: DataFrame, n_drugs: int) -> DataFrame:
-    """Add the sets of ``with_drug_numbers`` as the 0/1 vectors ``target_flags`` and ``prev_flags``."""
+    """Add the sets of drug numbers as the 0/1 vectors ``target_flags`` and ``prev_flags``."""
     return steps.withColumns(
         {
             "target_flags": multi_hot("drug_nos", n_drugs),

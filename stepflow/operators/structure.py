@@ -1,10 +1,11 @@
 """Learning each visit's causal graph from the training visits.
 
 The training matrix is reduced once to the correlations of listed pairs. A join hands every visit
-those among its own codes, and the search then runs per visit on that small matrix.
+those among its own codes, and the search then runs on those small matrices, a batch at a time.
 """
 
 from collections.abc import Mapping
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 
 from stepflow.domain import KINDS
 from stepflow.functions.codes import node_code, node_keys, node_kind
-from stepflow.functions.equivalence_search import search_structure
+from stepflow.functions.equivalence_search import search_structures
 from stepflow.operators.dependency import correlated_pairs, own_pairs
 from stepflow.operators.graphs import has_allowed_direction, remove_cycles, split_by_kind
-from stepflow.sizing import broadcast_if_small, task_count
+from stepflow.sizing import broadcast_if_small, never_broadcast, task_count
 from stepflow.sources.scratch import materialize
 
-_SEARCH_COST = 1000
+_SEARCH_COST = 200
+_STACK_CELLS = 500_000
 
 
 def search_graphs(visits: DataFrame, is_training: Column, sizes: Mapping[str, int]) -> DataFrame:
@@ -33,29 +35,21 @@ def search_graphs(visits: DataFrame, is_training: Column, sizes: Mapping[str, in
     pairs = broadcast_if_small(pairs, pairs.count() * len(pairs.columns))
 
     n_tasks = task_count(visits.sparkSession, visits.count(), row_cost=_SEARCH_COST)
-    spread = visits.repartition(n_tasks, "visit_id")
+    spread = visits.repartition(n_tasks, "visit_id").withColumn("nodes", node_keys())
     statistics = (
-        own_pairs(spread, "visit_id")
+        own_pairs(spread)
         .join(pairs, ["a", "b"])
+        .selectExpr("visit_id", "array_position(nodes, a) - 1 AS a", "array_position(nodes, b) - 1 AS b", "r")
         .groupBy("visit_id")
-        .agg(F.collect_list(F.struct("a", "b", "r")).alias("pairs"))
+        .agg(F.collect_list(F.struct("a", "b", "r")).alias("cells"))
     )
 
     @F.arrow_udf("array<struct<src INT, dst INT>>")
-    def search(nodes: pa.Array, a: pa.Array, b: pa.Array, r: pa.Array) -> pa.Array:
-        found = [
-            search_structure(_correlation_matrix(*(part.values.to_numpy() for part in visit)), n_training)
-            if visit[-1].is_valid
-            else []
-            for visit in zip(nodes, a, b, r)
-        ]
-        return pa.array(found, pa.list_(pa.struct({"src": pa.int32(), "dst": pa.int32()})))
-
-    return (
-        spread.select("visit_id", node_keys().alias("nodes"))
-        .join(statistics.hint("merge"), "visit_id", "left")
-        .withColumn("edges", search("nodes", "pairs.a", "pairs.b", "pairs.r"))
-        .drop("pairs")
+    def search(n_nodes: pa.Array, cells: pa.Array) -> pa.Array:
+        return _search_batch(n_nodes.to_numpy(), cells, n_training)
+
+    return spread.join(never_broadcast(statistics), "visit_id", "left").select(
+        "visit_id", "nodes", search(F.size("nodes"), F.expr("coalesce(cells, array())")).alias("edges")
     )
 
 
@@ -76,9 +70,21 @@ def _is_known(key: str, sizes: Mapping[str, int]) -> Column:
     return node_code(key).between(0, size_of[node_kind(key)] - 1)
 
 
-def _correlation_matrix(nodes: np.ndarray, a: np.ndarray, b: np.ndarray, r: np.ndarray) -> np.ndarray:
-    order = np.argsort(nodes)
-    rows, columns = (order[np.searchsorted(nodes, keys, sorter=order)] for keys in (a, b))
-    matrix = np.eye(len(nodes))
-    matrix[rows, columns] = matrix[columns, rows] = r
-    return matrix
+def _search_batch(n_nodes: np.ndarray, cells: pa.Array, n_training: int) -> pa.Array:
+    """Search visits of similar size together, padded with nodes that correlate with nothing."""
+    edges = [np.empty((0, 3), dtype=int)]
+    size_class = np.ceil(2 * np.log2(np.maximum(n_nodes, 8)))
+    for visits in (np.flatnonzero(size_class == each) for each in np.unique(size_class)):
+        width = max(int(n_nodes[visits].max()), 1)
+        for stack in np.array_split(visits, min(len(visits), ceil(len(visits) * width**2 / _STACK_CELLS))):
+            of_stack = cells.take(stack)
+            graph = of_stack.value_parent_indices().to_numpy()
+            a, b, r = (part.to_numpy() for part in of_stack.flatten().flatten())
+            correlations = np.tile(np.eye(width), (len(stack), 1, 1))
+            correlations[graph, a, b] = correlations[graph, b, a] = r
+            graph, sources, targets = np.nonzero(search_structures(correlations, n_training))
+            edges.append(np.column_stack([stack[graph], sources, targets]))
+    found = np.concatenate(edges).astype(np.int32)
+    visit, sources, targets = found[np.argsort(found[:, 0], kind="stable")].T
+    offsets = np.searchsorted(visit, np.arange(len(n_nodes) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([sources, targets], ["src", "dst"]))

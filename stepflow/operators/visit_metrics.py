@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from stepflow.functions.codes import code_set
 from stepflow.functions.numeric import ratio, sum_over
+from stepflow.operators.predictions import predicted_drugs
+from stepflow.sizing import never_broadcast
 
 TOP_KS = (1, 3, 5)
 CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
@@ -44,7 +46,7 @@ def _count_at_least(ascending: str, logit: Column) -> Column:
 
 
 def measure_visits(scored: DataFrame) -> DataFrame:
-    """Add the confusion counts, ``set_metrics``, ``n_true`` and ``average_precision``.
+    """Add ``predicted``, the confusion counts, ``set_metrics``, ``n_true`` and ``average_precision``.
 
     Spark computes only those of them that are selected afterwards.
     """
@@ -54,11 +56,12 @@ def measure_visits(scored: DataFrame) -> DataFrame:
 
     return (
         with_true_logits(scored)
+        .withColumn("predicted", predicted_drugs())
         .selectExpr(
             "*",
             "size(true_logits) AS n_true",
             "size(filter(true_logits, logit -> logit >= 0)) AS tp",
-            "size(filter(scores.logit, logit -> logit >= 0)) AS n_predicted",
+            "size(predicted) AS n_predicted",
             "sort_array(true_logits) AS true_ascending",
             "sort_array(scores.logit) AS all_ascending",
         )
@@ -130,7 +133,7 @@ def list_metrics_per_patient(
 ) -> DataFrame:
     """Per patient the mean metrics of decoded ``by_score`` lists against all prescribed drugs."""
     counted = (
-        decoded.join(visits, "visit_id")
+        decoded.join(never_broadcast(visits), "visit_id")
         .withColumn("truth", code_set("med_codes"))
         .withColumn("tp", F.size(F.array_intersect("by_score", "truth")))
         .selectExpr("*", "size(by_score) - tp AS fp", "size(truth) - tp AS fn")

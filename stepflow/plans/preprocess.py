@@ -16,7 +16,6 @@ from stepflow.operators.steps import (
     quarantine,
     unfold_steps,
     with_drug_flags,
-    with_drug_numbers,
 )
 from stepflow.session import concurrently
 from stepflow.sources.csv_export import read_export
@@ -67,7 +66,7 @@ class StepEncoder:
 
     def steps(self, records: DataFrame) -> DataFrame:
         """The steps with their record's cleaned features, ``drug_nos`` and ``prev_drug_nos``."""
-        return with_drug_numbers(unfold_steps(self.cleaner.clean(records), self.features), self.drugs)
+        return unfold_steps(self.cleaner.clean(records), self.features, self.drugs)
 
 
 def screen_records(records: DataFrame, store: Store) -> Version:

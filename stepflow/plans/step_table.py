@@ -10,6 +10,7 @@ from stepflow.operators.features import Scaler
 from stepflow.operators.ordering import number_distinct
 from stepflow.operators.steps import STEP_COLUMNS, named_drugs, rejected_records, unfold_steps
 from stepflow.session import concurrently
+from stepflow.sizing import never_broadcast
 from stepflow.sources.store import Draft, Store, Version
 
 STEP_TABLE = "step_table"
@@ -44,7 +45,7 @@ def _merge_steps(draft: Draft, records: DataFrame, export_no: int) -> None:
     first = last = F.lit(export_no)
     if draft.has_table("steps"):
         held = draft.table("steps").select(*STEP_KEY, "first_export", "last_export")
-        steps = steps.join(held, STEP_KEY, "left")
+        steps = steps.join(never_broadcast(held), STEP_KEY, "left")
         first, last = F.least("first_export", first), F.greatest("last_export", last)
     draft.upsert("steps", steps.withColumns({"first_export": first, "last_export": last}), STEP_KEY)
     draft.write_document("time_scaler", asdict(Scaler.fit(draft.table("steps"), ["step_time"])))

@@ -21,6 +21,7 @@ from stepflow.operators.step_relevance import feature_relevance
 from stepflow.operators.step_validation import validation_report
 from stepflow.plans.preprocess import PREPROCESSED, StepEncoder, write_preprocessed
 from stepflow.session import concurrently
+from stepflow.sizing import never_broadcast
 from stepflow.sources.csv_export import read_export
 from stepflow.sources.scratch import materialize
 from stepflow.sources.store import Draft, Store, Version
@@ -33,9 +34,8 @@ NETWORK_PREDICTIONS = "network_predictions"
 STAGES = (PREPROCESSED, STEP_RELEVANCE, ADJUSTED_EFFECTS, STEP_MODEL)
 
 
-def read_model_files(preprocessed: Version, *names: str) -> DataFrame:
-    """Some of the keyed tables of preprocessing, side by side."""
-    return reduce(lambda left, right: left.join(right, STEP_KEY), map(preprocessed.table, names))
+def _side_by_side(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.join(never_broadcast(right), STEP_KEY), tables)
 
 
 def ensure_preprocessed(export: str, store: Store) -> Version:
@@ -52,7 +52,7 @@ def build_step_relevance(store: Store) -> Version:
     preprocessed = store.open(PREPROCESSED)
 
     def build(draft: Draft) -> None:
-        steps = read_model_files(preprocessed, "x", "y")
+        steps = _side_by_side(preprocessed.table("x"), preprocessed.table("y"))
         relevance = feature_relevance(steps, preprocessed.document("drug_vocabulary"))
         draft.write("relevance", relevance, partition_by=["feature_group"])
 
@@ -66,7 +66,7 @@ def build_adjusted_effects(store: Store) -> Version:
     def build(draft: Draft) -> None:
         inputs = preprocessed.table("x")
         scaler = Scaler.fit(inputs, [name for name in NAMED_FEATURES if name in inputs.columns])
-        steps = read_model_files(preprocessed, "x", "y")
+        steps = _side_by_side(preprocessed.table("x"), preprocessed.table("y"))
         draft.write("effects", adjusted_effects(steps, preprocessed.document("drug_vocabulary"), scaler))
         draft.write_document("feature_names", NAMED_FEATURES)
 
@@ -88,16 +88,14 @@ def train_step_model(
         raise ValueError("the stored effects come from an earlier preprocessing; build them again")
 
     def build(draft: Draft) -> None:
-        names = ("x", "y", "time", "groups")
+        tables = {name: preprocessed.table(name) for name in ("x", "y", "time", "groups")}
         _, groups = concurrently(
             store.spark,
-            lambda: require_aligned({name: preprocessed.table(name) for name in names}, STEP_KEY),
-            lambda: group_split(preprocessed.table("groups"), "padmno", seed=settings.seed),
-        )
-        inputs = preprocessed.table("x").drop("step_time")
-        steps = materialize(
-            inputs.join(read_model_files(preprocessed, "y", "time"), STEP_KEY).join(groups, STEP_KEY)
+            lambda: require_aligned(tables, STEP_KEY),
+            lambda: group_split(tables["groups"], "padmno", seed=settings.seed),
         )
+        inputs, targets = tables["x"].drop("step_time", "prev_flags"), tables["y"].drop("target_flags")
+        steps = materialize(_side_by_side(inputs, targets, tables["time"], groups))
         network, losses = train_step_network(
             steps.where("split = 'train'"),
             preprocessed.document("column_roles")["clinical"],
@@ -143,8 +141,8 @@ def predict_records(records: DataFrame, store: Store) -> Version:
 
 def validate_step_model(store: Store) -> DataFrame:
     """The ``validation_report`` of the stored model's predictions."""
-    truth = read_model_files(store.open(PREPROCESSED), "y", "time")
-    return validation_report(store.open(STEP_MODEL).table("predictions").join(truth, STEP_KEY))
+    truth = map(store.open(PREPROCESSED).table, ("y", "time"))
+    return validation_report(_side_by_side(store.open(STEP_MODEL).table("predictions"), *truth))
 
 
 def run_step_workflow(

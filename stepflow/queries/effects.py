@@ -51,6 +51,13 @@ def visit_effects_build(spark: SparkSession, folder: str) -> DataFrame:
     return diagnoses.union(procedures)
 
 
+def visit_effects_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The effects as labelled matrices with a row per code and a column per drug."""
+    sizes, is_training = sizes_and_split(spark, folder)
+    effects = cooccurrence.risk_differences(_visits(spark, folder).where(is_training), sizes)
+    return cooccurrence.wide_matrix(effects, "effect", sizes["Med"])
+
+
 def effect_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """The exact limits below which an effect is weak and above which it is strong."""
     review, _ = fit_review(spark, folder)

@@ -24,6 +24,11 @@ def record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return screen_records(read_records(spark, folder), Store.scratch(spark)).table("rejected")
 
 
+def record_accepted(spark: SparkSession, folder: str) -> DataFrame:
+    """The records whose steps and times can be paired, unchanged."""
+    return steps.accepted_records(read_records(spark, folder))
+
+
 def drug_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """All single drugs named in the sequences, numbered in code point order."""
     return steps.drug_vocabulary(read_records(spark, folder))
@@ -64,7 +69,7 @@ def step_multihot(spark: SparkSession, folder: str) -> DataFrame:
     """The drugs of every step and of the step before as 0/1 vectors over the vocabulary."""
     records = read_records(spark, folder)
     drugs = steps.drug_names(records)
-    numbered = steps.with_drug_numbers(steps.unfold_steps(records), drugs)
+    numbered = steps.unfold_steps(records, vocabulary=drugs)
     return steps.with_drug_flags(numbered, len(drugs)).select(*STEP_KEY, "target_flags", "prev_flags")
 
 
@@ -74,6 +79,12 @@ def patient_group_split(spark: SparkSession, folder: str) -> DataFrame:
     return group_split(unfolded.select(*STEP_KEY, "padmno"), "padmno")
 
 
+def step_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Preprocess the records and return the stored model inputs, which lack a step's own time."""
+    stored = preprocess_records(read_records(spark, folder), Store.scratch(spark))
+    return stored.table("x").drop("prev_drug_nos")
+
+
 def step_alignment_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the stored inputs, targets and times, and a model's scores, cover just the steps."""
     records = read_records(spark, folder)

@@ -90,6 +90,9 @@ RECORD_QUARANTINE = f"""{WITH_STEPS}
 SELECT record_id, row_number() OVER (ORDER BY record_id) - 1 AS row_index, reason
 FROM parsed QUALIFY reason IS NOT NULL"""
 
+RECORD_ACCEPTED = f"""{WITH_STEPS}
+SELECT * EXCLUDE (combos, times, drugs, reason) FROM parsed WHERE reason IS NULL"""
+
 DRUG_VOCABULARY = f"{WITH_STEPS} SELECT * FROM vocabulary"
 
 RECORD_FEATURES_CLEAN = f"""
@@ -110,6 +113,11 @@ FROM (SELECT record_id, step, unnest(drugs) AS drug FROM steps) JOIN vocabulary
 
 STEP_MULTIHOT = f"{WITH_STEPS} SELECT * FROM flags"
 
+STEP_MODEL_INPUTS = f"""{WITH_STEPS}
+SELECT record_id, step, prev_step_time, cumulative_time_before_step, {", ".join(ALL_FEATURES)},
+    prev_flags
+FROM steps JOIN flags USING (record_id, step) JOIN cleaned USING (record_id)"""
+
 STEP_ALIGNMENT_CHECK = f"""{WITH_STEPS},
 score_keys AS (SELECT DISTINCT record_id, step FROM step_scores),
 findings AS (

@@ -51,6 +51,11 @@ def visit_matrix_build(spark: SparkSession, folder: str) -> DataFrame:
     return VisitArtifacts(folder, Store.scratch(spark)).matrix().table("rows")
 
 
+def visit_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The training matrix with a labelled 0/1 column per code, as causal discovery tools take it."""
+    return visits.one_hot_wide(visit_matrix_build(spark, folder), read_sizes(spark, folder))
+
+
 def visit_deliveries_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the deliveries into a stored copy of the visits and return that table."""
     store = Store.scratch(spark)

@@ -47,6 +47,14 @@ def broadcast_if_small(table: DataFrame, n_cells: int) -> DataFrame:
     return F.broadcast(table) if can_broadcast(table.sparkSession, n_cells) else table
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Ask for a shuffled join where both sides grow with the data.
+
+    Spark judges a side by the size of its files, which is far too little for unfolded rows.
+    """
+    return table.hint("merge")
+
+
 def require_model_size(spark: SparkSession, n_cells: int, what: str) -> None:
     """Refuse a model part that every task would have to hold but that is too large for that."""
     allowed = limit(spark, MAX_MODEL_CELLS)

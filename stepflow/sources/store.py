@@ -69,6 +69,10 @@ class Version:
         """A table with all its appends and upserts applied."""
         return _combine(self._read_parts(name), self.manifest["tables"][name]["key"])
 
+    def last_change(self, name: str) -> DataFrame:
+        """A table's newest part: the rows last added to it, at times merged with earlier ones."""
+        return self._read_parts(name)[-1]
+
     def document(self, name: str) -> Any:
         return files.read_json(self.spark, f"{self.folder}/{self.manifest['documents'][name]}")
 

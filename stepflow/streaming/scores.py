@@ -65,12 +65,14 @@ def monitor_monthly_quality(
     )
 
     def revise(draft: Draft, touched: DataFrame) -> None:
-        known = touched.join(visits, "visit_id").withColumn("admit_month", F.trunc("admitted_at", "month"))
-        draft.upsert("visit_metrics", _measure(known), ["visit_id"])
-        months = known.select("admit_month").distinct()
-        report = _monthly_report(draft.table("visit_metrics").join(months, "admit_month", "left_semi"))
+        measured = _measure(touched.join(visits, "visit_id"))
+        draft.upsert("visit_metrics", measured, ["visit_id"])
+        # The calendar bounds the number of months.
+        months = draft.last_change("visit_metrics").select("admit_month").distinct().collect()
+        is_touched = F.col("admit_month").isin([month for (month,) in months])
+        report = _monthly_report(draft.table("visit_metrics").where(is_touched))
         if draft.has_table("report"):
-            report = report.unionByName(draft.table("report").join(months, "admit_month", "left_anti"))
+            report = report.unionByName(draft.table("report").where(~is_touched))
         draft.write("report", report)
 
     return [update_output(drug_sets, store, MONTHLY_EVALUATION, revise, "update", interval)]
@@ -83,6 +85,7 @@ def _measure(visits: DataFrame) -> DataFrame:
         .selectExpr("*", "size(array_intersect(predicted, truth)) AS tp", "size(predicted) AS n_predicted")
         .selectExpr("*", "n_predicted - tp AS fp", "size(truth) - tp AS fn")
         .withColumns({name: metrics[name] for name in ("jaccard", "f1")})
+        .withColumn("admit_month", F.trunc("admitted_at", "month"))
         .select("visit_id", "patient_id", "admit_month", "n_predicted", "jaccard", "f1")
     )
 

@@ -72,10 +72,11 @@ def _neighbours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     place = F.struct("admitted_at", "visit_id")
     earliest = arrived.groupBy("patient_id").agg(F.min(place).alias("earliest"))
     # All earlier visits of a patient fall into one group; every later one is a group of its own.
-    group = F.when(place > F.col("earliest"), F.col("visit_id"))
+    # As a single key this is shuffled anew, which leaves Spark free to split a skewed join.
+    group = F.struct("patient_id", F.when(place > F.col("earliest"), F.col("visit_id")))
     return (
         stored.join(earliest, "patient_id")
-        .groupBy("patient_id", group)
+        .groupBy(group)
         .agg(F.max_by(F.struct(*stored.columns), place).alias("visit"))
         .select("visit.*")
     )

@@ -58,8 +58,8 @@ def test_a_dominant_group_is_cut_into_slices_of_similar_size(spark):
     with settings(spark, {sizing.MAX_TASK_ROWS: 3000}):
         pieces = OrderedRows.of(rows, ["patient", "time"]).pieces(["patient"])
     sizes = [row["count"] for row in pieces.groupBy("slice_no").count().collect()]
-    assert len(sizes) == 20
-    assert max(sizes) < 2 * 3000
+    assert len(sizes) >= 20
+    assert max(sizes) < 2 * 60_000 / len(sizes)
     several = pieces.groupBy("patient").agg(F.count_if("opens_piece").alias("n"), F.every("at_cut"))
     assert [tuple(row)[::2] for row in several.where("n > 1").collect()] == [(7, True)]
 
@@ -68,7 +68,7 @@ def test_times_that_differ_by_microseconds_are_cut_too(spark, as_if_huge):
     times = [(datetime(2024, 1, 1) + timedelta(microseconds=i),) for i in range(80)]
     table = literal_table(spark, times, "at TIMESTAMP_NTZ").withColumn("patient", F.lit(1))
     pieces = OrderedRows.of(table, ["patient", "at"]).pieces(["patient"])
-    assert pieces.select("slice_no").distinct().count() == spark.sparkContext.defaultParallelism
+    assert pieces.select("slice_no").distinct().count() >= spark.sparkContext.defaultParallelism
 
 
 def test_a_dictionary_numbers_distinct_values_in_code_point_order(spark):

@@ -4,12 +4,11 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from stepflow.domain import CODE_LISTS
 from stepflow.functions.cycles import count_edges_on_cycles
-from stepflow.functions.equivalence_search import search_structure
+from stepflow.functions.equivalence_search import search_structures
 from stepflow.operators.structure import learn_acyclic_graphs, search_graphs
 from stepflow.queries.graphs import visit_structure_search
 from stepflow.sources.schemas import SCHEMAS
@@ -57,13 +56,23 @@ def search_slowly(correlation: np.ndarray, n: int) -> list[tuple[int, int]]:
     return sorted(frozenset().union(*equivalent_dags(current, len(nodes))))
 
 
-@pytest.mark.parametrize("seed", range(40))
-def test_search_matches_its_definition(seed):
-    random, n_nodes, n = np.random.default_rng(seed), 5, 400
-    links = np.triu(random.normal(size=(n_nodes, n_nodes)) * (random.random((n_nodes, n_nodes)) < 0.6), 1)
-    samples = random.normal(size=(n, n_nodes)) @ np.linalg.inv(np.eye(n_nodes) - links)
-    correlation = np.corrcoef(samples.T[random.permutation(n_nodes)])
-    assert search_structure(correlation, n) == search_slowly(correlation, n)
+def edge_list(flags: np.ndarray) -> list[tuple[int, int]]:
+    return list(map(tuple, np.argwhere(flags).tolist()))
+
+
+def search_structure(correlation: np.ndarray, n: int) -> list[tuple[int, int]]:
+    return edge_list(search_structures(correlation[None], n)[0]) if correlation.size else []
+
+
+def test_search_matches_its_definition():
+    random, n_nodes, n = np.random.default_rng(0), 5, 400
+    correlations = []
+    for _ in range(60):
+        links = np.triu(random.normal(size=(n_nodes, n_nodes)) * (random.random((n_nodes, n_nodes)) < 0.6), 1)
+        samples = random.normal(size=(n, n_nodes)) @ np.linalg.inv(np.eye(n_nodes) - links)
+        correlations.append(np.corrcoef(samples.T[random.permutation(n_nodes)]))
+    for correlation, flags in zip(correlations, search_structures(np.array(correlations), n)):
+        assert edge_list(flags) == search_slowly(correlation, n)
 
 
 def test_codes_that_always_occur_together_are_linked_once():

@@ -6,13 +6,14 @@ import pytest
 
 from stepflow.operators.cooccurrence import look_up_effects
 from stepflow.operators.deliveries import VISIT_COLUMNS
-from stepflow.operators.visits import one_hot_wide
 from stepflow.plans.visit_artifacts import VisitArtifacts, fetch_graph
 from stepflow.plans.visit_table import create_visit_table, merge_deliveries
 from stepflow.queries import effects_sql, visits_sql
+from stepflow.queries.effects import visit_effects_wide
+from stepflow.queries.visits import visit_matrix_wide
 from stepflow.sources.tables import read_table
 from tests.awkward_tables import SIZES, awkward_tables, write_tables
-from tests.support import assert_matches_sql, keyed, rows_of
+from tests.support import assert_matches_sql, keyed, rows_of, run_sql
 
 
 def test_only_artifacts_whose_inputs_changed_are_rebuilt(store, tmp_path):
@@ -36,7 +37,7 @@ def test_only_artifacts_whose_inputs_changed_are_rebuilt(store, tmp_path):
 
 def test_the_matrix_spelled_out_has_a_one_under_each_listed_code(spark, awkward, store):
     matrix = VisitArtifacts(awkward, store).matrix()
-    wide = one_hot_wide(matrix.table("rows"), SIZES)
+    wide = visit_matrix_wide(spark, awkward)
     labels = [row.label for row in matrix.table("labels").orderBy("column_no").collect()]
     assert wide.columns[2:] == labels
     visits = keyed(read_table(spark, awkward, "patient_visits"), "visit_id")
@@ -46,6 +47,13 @@ def test_the_matrix_spelled_out_has_a_one_under_each_listed_code(spark, awkward,
             assert row[label] == (int(code) in (visits[row["visit_id"]][f"{kind.lower()}_codes"] or []))
 
 
+def test_the_wide_effects_hold_every_cell_under_its_labels(spark, awkward):
+    wide = keyed(visit_effects_wide(spark, awkward), "row_label")
+    assert len(wide) == SIZES["Diag"] + SIZES["Proc"]
+    for cell in rows_of(run_sql(effects_sql.VISIT_EFFECTS_BUILD, awkward)):
+        assert wide[f"{cell['kind']}_{cell['code']}"][f"Med_{cell['med_code']}"] == cell["effect"]
+
+
 def test_one_graph_is_fetched_by_visit_and_kind(awkward, store):
     graphs = VisitArtifacts(awkward, store).graphs()
     wanted = graphs.table("graphs").where("size(edge_src) > 0").first()
