@@ -154,8 +154,14 @@ def _parser() -> ArgumentParser:
         for path in (*paths, "store"):
             options.add_argument(f"--{path}", required=True, help=_PATHS[path])
         for setting in fields(settings) if settings else ():
-            how = {"action": BooleanOptionalAction} if setting.type is bool else {"type": setting.type}
-            options.add_argument(f"--{setting.name.replace('_', '-')}", default=setting.default, **how)
+            how = (
+                {"action": BooleanOptionalAction}
+                if setting.type is bool
+                else {"type": setting.type}
+            )
+            options.add_argument(
+                f"--{setting.name.replace('_', '-')}", default=setting.default, **how
+            )
         return options.add_argument
 
     option = job(_quickstart, "export", settings=StepTraining)

@@ -32,11 +32,15 @@ def sum_by(groups: np.ndarray, vectors: np.ndarray, n_groups: int) -> np.ndarray
     """The sums of the rows of ``vectors`` by their group numbers."""
     width = vectors.shape[1]
     cells = (groups[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(cells, vectors.ravel(), n_groups * width).reshape(-1, width).astype(vectors.dtype)
+    return (
+        np.bincount(cells, vectors.ravel(), n_groups * width)
+        .reshape(-1, width)
+        .astype(vectors.dtype)
+    )
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
-    """Probabilities from log odds; where the odds against overflow, the probability is rightly 0."""
+    """Probabilities from log odds; where the odds against overflow, the result is rightly 0."""
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-logits))
 

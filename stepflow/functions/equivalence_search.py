@@ -62,7 +62,9 @@ class _Search:
         gains = self._strengths(y, self.parents[y] | clique) - self.threshold
         rows, x = self._members(y, (gains > 0) & ~self.adjacent[y])
         moves = _Moves(x, y[rows], clique[rows], gains[rows, x % self.width])
-        return moves.take(~(self.undirected[moves.y] & self.adjacent[x] & ~moves.clique).any(axis=1))
+        return moves.take(
+            ~(self.undirected[moves.y] & self.adjacent[x] & ~moves.clique).any(axis=1)
+        )
 
     def deletions(self, nodes: np.ndarray) -> _Moves:
         y, clique = self._cliques_around(nodes)
@@ -74,7 +76,7 @@ class _Search:
         return moves.take((moves.gain > 0) & ~(clique & ~self.adjacent[x]).any(axis=1))
 
     def closes_cycle(self, moves: _Moves) -> np.ndarray:
-        """Whether a path that follows no edge backwards gets from ``y`` to ``x`` past the clique."""
+        """Whether ``y`` gets to ``x`` past the clique without following an edge backwards."""
         reach, goals = self._reach(self._whole_graphs(moves.y)), moves.x % self.width
         closes, seen = np.zeros(len(goals), dtype=bool), moves.clique.copy()
         rows = np.flatnonzero(reach[moves.y, goals])
@@ -83,9 +85,13 @@ class _Search:
         nodes = moves.y[rows := rows[~closes[rows]]]
         while len(rows):
             seen[rows, nodes % self.width] = True
-            steps, onward = self._members(nodes, self.adjacent[nodes] & ~self.parents[nodes] & ~seen[rows])
+            steps, onward = self._members(
+                nodes, self.adjacent[nodes] & ~self.parents[nodes] & ~seen[rows]
+            )
             rows, is_undirected = rows[steps], self.undirected[nodes[steps], onward % self.width]
-            closes[rows[(onward == moves.x[rows]) | reach[onward, goals[rows]] & ~is_undirected]] = True
+            closes[
+                rows[(onward == moves.x[rows]) | reach[onward, goals[rows]] & ~is_undirected]
+            ] = True
             walkers = (rows * len(reach) + onward)[is_undirected & ~closes[rows]]
             rows, nodes = np.divmod(np.unique(walkers), len(reach))
         return closes
@@ -115,7 +121,9 @@ class _Search:
         graphs = words.reshape(len(words), -1, self.width)
         for via in range(self.width):
             graphs |= graphs[:, :, via, None] * (graphs[via // 32] >> via % 32 & 1)
-        flags = np.unpackbits(words.T.copy().view(np.uint8), axis=1, count=self.width, bitorder="little")
+        flags = np.unpackbits(
+            words.T.copy().view(np.uint8), axis=1, count=self.width, bitorder="little"
+        )
         reach = np.zeros_like(self.adjacent)
         reach[nodes] = flags
         return reach
@@ -164,7 +172,9 @@ class _Search:
         for nth in range(turn.max(initial=-1) + 1):
             nodes = members[turn == nth]
             n, at_node = len(nodes), (np.arange(len(nodes)), nodes % self.width, None)
-            part = self.correlations[nodes] - sum(earlier[:n] * earlier[at_node] for earlier in taken_out)
+            part = self.correlations[nodes] - sum(
+                earlier[:n] * earlier[at_node] for earlier in taken_out
+            )
             part /= np.sqrt(variance[at_node])
             covariance[:n] -= part * part[np.arange(n), own[:n], None]
             remaining = variance[:n] - part * part
@@ -174,12 +184,15 @@ class _Search:
         return strengths[np.argsort(order)]
 
     def _members(self, nodes: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the node of every member of ``sets``, which lie in the graphs of ``nodes``."""
+        """The row and node of every member of ``sets``, which lie in the graphs of ``nodes``."""
         rows, places = np.divmod(np.flatnonzero(sets), self.width)
         return rows, nodes[rows] // self.width * self.width + places
 
     def _whole_graphs(self, nodes: np.ndarray) -> np.ndarray:
-        return (np.flatnonzero(np.bincount(nodes // self.width))[:, None] * self.width + np.arange(self.width)).ravel()
+        return (
+            np.flatnonzero(np.bincount(nodes // self.width))[:, None] * self.width
+            + np.arange(self.width)
+        ).ravel()
 
 
 def search_structures(correlations: np.ndarray, n_samples: int) -> np.ndarray:

@@ -42,4 +42,6 @@ def is_finite(name: str) -> Column:
 
 def finite(name: str) -> Column:
     """The numeric column as a double, null where it is NaN or infinite."""
-    return F.expr(f"CASE WHEN abs(double({quoted(name)})) < double('inf') THEN double({quoted(name)}) END")
+    return F.expr(
+        f"CASE WHEN abs(double({quoted(name)})) < double('inf') THEN double({quoted(name)}) END"
+    )

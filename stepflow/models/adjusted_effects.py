@@ -24,7 +24,9 @@ def adjusted_effects(steps: DataFrame, drugs: Sequence[str], scaler: Scaler) ->
     or absent, and for a drug that is in fewer than two steps or in all.
     """
     spark, n_drugs = steps.sparkSession, len(drugs)
-    z_scores = [scaler.scaled_sql(name) if name in steps.columns else "0d" for name in NAMED_FEATURES]
+    z_scores = [
+        scaler.scaled_sql(name) if name in steps.columns else "0d" for name in NAMED_FEATURES
+    ]
 
     def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
         designs = batch["design"].to_numpy()
@@ -52,7 +54,9 @@ def adjusted_effects(steps: DataFrame, drugs: Sequence[str], scaler: Scaler) ->
         for feature, row in zip(NAMED_FEATURES, effects)
         for drug, n_positive, effect in zip(drugs, counts.positives, row)
     ]
-    return literal_table(spark, cells, "feature STRING, drug STRING, n_positive BIGINT, effect DOUBLE")
+    return literal_table(
+        spark, cells, "feature STRING, drug STRING, n_positive BIGINT, effect DOUBLE"
+    )
 
 
 def _distinct_cases(steps: DataFrame, z_scores: list[str], n_drugs: int, n_tasks: int) -> DataFrame:

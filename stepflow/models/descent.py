@@ -77,7 +77,9 @@ class Descent:
         n_rows, n_steps, sums = 0, self.n_steps, {}
         for batch in minibatches(weights, blocks):
             n_rows, n_steps, sums = n_rows + batch.n_rows, n_steps + 1, add_up([sums, batch.sums])
-            unbiased_rate = rate * (1 - _SQUARE_DECAY**n_steps) ** 0.5 / (1 - _MOMENTUM_DECAY**n_steps)
+            unbiased_rate = (
+                rate * (1 - _SQUARE_DECAY**n_steps) ** 0.5 / (1 - _MOMENTUM_DECAY**n_steps)
+            )
             for name, gradient in batch.gradient.items():
                 momentum, square = moments[name]
                 momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
@@ -106,5 +108,6 @@ def weights_table(spark: SparkSession, weights: Weights) -> DataFrame:
 def weights_from_table(table: DataFrame) -> Weights:
     """The weights that ``weights_table`` stored; their size was checked when they were trained."""
     return {
-        row["name"]: np.array(row["cells"]).reshape(row["shape"]) for row in table.toArrow().to_pylist()
+        row["name"]: np.array(row["cells"]).reshape(row["shape"])
+        for row in table.toArrow().to_pylist()
     }

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import KINDS
+from stepflow.functions.arrays import log_odds, to_lists, to_matrix
 from stepflow.functions.numeric import sigmoid
 from stepflow.models import visit_network
-from stepflow.functions.arrays import log_odds, to_lists, to_matrix
 from stepflow.models.descent import Descent, Weights, fading_rate, minibatch_size
 from stepflow.models.passes import Block, Blocks, Sums, add_up
 from stepflow.models.visit_inputs import VISIT_COST, unpack_visits
@@ -52,7 +52,7 @@ class VisitTraining:
 
 @dataclass(frozen=True)
 class Recommender:
-    """The learned ``weights``, and the ``fixed`` code features, effects, limits and interactions."""
+    """Learned ``weights``, and ``fixed`` code features, effects, limits and interactions."""
 
     weights: Weights
     fixed: Weights
@@ -60,7 +60,8 @@ class Recommender:
     def score(self, inputs: DataFrame) -> DataFrame:
         """From ``visit_inputs`` to scored visits: ids, ``med_codes`` and packed ``scores``."""
         summaries = _in_piece_order(inputs.where("at_cut").repartition(*_PIECE)).mapInArrow(
-            self._condense, "patient_id BIGINT, slice_no INT, decay ARRAY<DOUBLE>, state ARRAY<DOUBLE>"
+            self._condense,
+            "patient_id BIGINT, slice_no INT, decay ARRAY<DOUBLE>, state ARRAY<DOUBLE>",
         )
         # A patient has at most one summary per slice, and slices are limited in number.
         carried = summaries.groupBy("patient_id").applyInPandas(
@@ -73,12 +74,15 @@ class Recommender:
             .withColumn("carried", F.expr("if(opens_piece, carried, NULL)"))
         )
         scored = _in_piece_order(started).mapInArrow(
-            self._score, "visit_id BIGINT, patient_id BIGINT, med_codes ARRAY<INT>, logits ARRAY<DOUBLE>"
+            self._score,
+            "visit_id BIGINT, patient_id BIGINT, med_codes ARRAY<INT>, logits ARRAY<DOUBLE>",
         )
         packed = F.expr("transform(logits, (logit, med_code) -> struct(logit, med_code))")
         return scored.withColumn("scores", packed).drop("logits")
 
-    def _branches(self, batch: pa.RecordBatch) -> tuple[Block, list[Branch], np.ndarray, np.ndarray]:
+    def _branches(
+        self, batch: pa.RecordBatch
+    ) -> tuple[Block, list[Branch], np.ndarray, np.ndarray]:
         visits = unpack_visits(batch)
         branches = [Branch(kind, self.weights, self.fixed, visits) for kind in KINDS]
         keep, drive = np.hstack([b.keep for b in branches]), np.hstack([b.drive for b in branches])
@@ -89,10 +93,14 @@ class Recommender:
         decays, states = [0.0], [0.0]
         for batch in _in_runs(batches, _SCORING_RUN):
             visits, _, keep, drive = self._branches(batch)
-            opens, closes = visits["opens"][:, None], batch["closes_piece"].to_numpy(zero_copy_only=False)
+            opens, closes = (
+                visits["opens"][:, None], batch["closes_piece"].to_numpy(zero_copy_only=False)
+            )
             decays = recur(keep * ~opens, keep * opens, decays[-1])
             states = recur(keep * ~opens, drive, states[-1])
-            ends = batch.select(_PIECE).filter(closes).append_column("decay", to_lists(decays[closes]))
+            ends = (
+                batch.select(_PIECE).filter(closes).append_column("decay", to_lists(decays[closes]))
+            )
             yield ends.append_column("state", to_lists(states[closes]))
 
     def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +110,9 @@ class Recommender:
             resumes = batch["carried"].is_valid().to_numpy(zero_copy_only=False)
             drive[resumes] += keep[resumes] * to_matrix(batch["carried"].drop_null(), keep.shape[1])
             states = recur(keep * ~visits["opens"][:, None], drive, states[-1])
-            logits = reviewed_logits(self.weights, self.fixed, branches, np.hsplit(states, len(KINDS)))
+            logits = reviewed_logits(
+                self.weights, self.fixed, branches, np.hsplit(states, len(KINDS))
+            )
             columns = [batch["visit_id"], batch["patient_id"], batch["targets"], to_lists(logits)]
             yield pa.record_batch(columns, ["visit_id", "patient_id", "med_codes", "logits"])
 
@@ -130,7 +140,9 @@ def train_epochs(
     minibatches = partial(visit_network.minibatches, fixed)
     with Blocks(_in_piece_order(inputs.repartition(n_tasks, *_PIECE)), unpack) as blocks:
         base_logits = log_odds(blocks.sum(count_drugs).get("drugs", np.zeros(n_drugs)), n_rows)
-        descent = Descent(visit_network.initial_weights(sizes, fixed, settings.width, base_logits, settings.seed))
+        descent = Descent(
+            visit_network.initial_weights(sizes, fixed, settings.width, base_logits, settings.seed)
+        )
         for epoch in range(settings.n_epochs):
             rate = fading_rate(settings.learning_rate, epoch, settings.n_epochs)
             losses = descent.run_epoch(blocks, minibatches, rate)
@@ -146,7 +158,7 @@ def train_and_select(
     fixed: Weights,
     settings: VisitTraining,
 ) -> tuple[Recommender, int, DataFrame]:
-    """The model of the best epoch by held-out Jaccard, that epoch's number, and all epochs' metrics.
+    """The best epoch by held-out Jaccard, as its model and its number, and all epochs' metrics.
 
     Each epoch is evaluated while the next one trains. If no epoch qualifies, the last is kept.
     """
@@ -160,8 +172,12 @@ def train_and_select(
     with ThreadPoolExecutor(max_workers=3) as pool:
         for epoch, (model, losses) in enumerate(train_epochs(training, sizes, fixed, settings)):
             models.append(model)
-            measuring.append(pool.submit(inheritable_thread_target(spark)(measure), epoch, model, losses))
-    metrics = ", ".join(f"{name} DOUBLE" for name in (*REPORT_METRICS, "mean_loss", "mean_ddi_loss"))
+            measuring.append(
+                pool.submit(inheritable_thread_target(spark)(measure), epoch, model, losses)
+            )
+    metrics = ", ".join(
+        f"{name} DOUBLE" for name in (*REPORT_METRICS, "mean_loss", "mean_ddi_loss")
+    )
     history = literal_table(spark, [row.result() for row in measuring], f"epoch_no INT, {metrics}")
     best = best_epochs(history.withColumn("run_id", F.lit(0))).first().epoch_no or len(models) - 1
     return models[best], best, history
@@ -173,7 +189,9 @@ def _in_piece_order(inputs: DataFrame) -> DataFrame:
 
 
 def _in_runs(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, size) for batch in batches for start in range(0, batch.num_rows, size))
+    return (
+        batch.slice(start, size) for batch in batches for start in range(0, batch.num_rows, size)
+    )
 
 
 def _chain_pieces(pieces: pd.DataFrame) -> pd.DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import STEP_KEY, TIME_CONTEXT
-from stepflow.functions.numeric import sigmoid
 from stepflow.functions.arrays import to_flags, to_lists, to_matrix
+from stepflow.functions.numeric import sigmoid
 from stepflow.models.passes import Block, Blocks, Sums, add_up
 from stepflow.models.regression import OutcomeCounts, design_matrix, fit_logistic, penalty_weights
 from stepflow.operators.features import Scaler
@@ -58,7 +58,9 @@ class StepInputs:
             }
 
         time = self.scaler.scaled("step_time").alias("time")
-        return Blocks(steps.select(self.z_scores().alias("z"), "prev_drug_nos", "drug_nos", time), unpack)
+        return Blocks(
+            steps.select(self.z_scores().alias("z"), "prev_drug_nos", "drug_nos", time), unpack
+        )
 
 
 def fit_drug_models(blocks: Blocks, inputs: StepInputs) -> DataFrame:
@@ -88,8 +90,12 @@ def fit_time_model(blocks: Blocks, inputs: StepInputs) -> DataFrame:
     sums = blocks.sum(lambda task_blocks: add_up(map(normal_equations, task_blocks)))
     coefficients = np.zeros(n_terms)
     if sums:
-        coefficients = np.linalg.solve(sums["gram"] + np.diag(penalty_weights(n_terms)), sums["moment"])
-    return literal_table(blocks.spark, zip(inputs.terms, coefficients.tolist()), "term STRING, coef DOUBLE")
+        coefficients = np.linalg.solve(
+            sums["gram"] + np.diag(penalty_weights(n_terms)), sums["moment"]
+        )
+    return literal_table(
+        blocks.spark, zip(inputs.terms, coefficients.tolist()), "term STRING, coef DOUBLE"
+    )
 
 
 def score_steps(
@@ -97,10 +103,15 @@ def score_steps(
 ) -> DataFrame:
     """A row per step and modelled drug: ``is_true``, ``probability`` and ``time_pred`` in days."""
     time_coefs = dict(collect_model_part(time_model, "the time model"))
-    drug_coefs = {(r.drug, r.term): r.coef for r in collect_model_part(drug_models, "the drug models")}
+    drug_coefs = {
+        (r.drug, r.term): r.coef for r in collect_model_part(drug_models, "the drug models")
+    }
     modelled = sorted({drug for drug, _ in drug_coefs})
     weights = np.array(
-        [[*(drug_coefs[drug, term] for drug in modelled), time_coefs[term]] for term in inputs.terms]
+        [
+            [*(drug_coefs[drug, term] for drug in modelled), time_coefs[term]]
+            for term in inputs.terms
+        ]
     )
     n_numeric, n_drugs = len(inputs.numeric), len(inputs.drugs)
 
@@ -110,7 +121,9 @@ def score_steps(
         return to_lists(design_matrix(block) @ weights)
 
     return (
-        steps.select(*STEP_KEY, "drugs", linear_outputs(inputs.z_scores(), "prev_drug_nos").alias("outputs"))
+        steps.select(
+            *STEP_KEY, "drugs", linear_outputs(inputs.z_scores(), "prev_drug_nos").alias("outputs")
+        )
         .select("*", F.posexplode(F.lit(modelled).cast("array<string>")).alias("model_no", "drug"))
         .select(
             *STEP_KEY,

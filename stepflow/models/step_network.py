@@ -17,9 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import STEP_KEY, TIME_CONTEXT
-from stepflow.functions.columns import quoted
 from stepflow.functions.arrays import log_odds, sigmoid, softplus, to_flags, to_lists, to_matrix
-from stepflow.models.descent import Descent, Minibatch, Weights, dense_layer, fading_rate, minibatch_size
+from stepflow.functions.columns import quoted
+from stepflow.models.descent import (
+    Descent,
+    Minibatch,
+    Weights,
+    dense_layer,
+    fading_rate,
+    minibatch_size,
+)
 from stepflow.models.passes import Block, Blocks, add_up
 from stepflow.operators.features import Scaler
 from stepflow.operators.step_scores import BIAS_WEIGHT, TIME_LOSS_WEIGHT
@@ -62,7 +69,9 @@ class StepNetwork:
         def run(values: pa.Array, previous: pa.Array) -> pa.Array:
             inputs, bias = self._prepare(values, previous)
             outputs = _outputs(self.weights, inputs, _hidden(self.weights, inputs))
-            columns = [to_lists(sigmoid(outputs[:, :-1] + bias)), pa.array(outputs[:, -1], pa.float64())]
+            columns = [
+                to_lists(sigmoid(outputs[:, :-1] + bias)), pa.array(outputs[:, -1], pa.float64())
+            ]
             return pa.StructArray.from_arrays(columns, ["probabilities", "time"])
 
         scored = steps.withColumn("_output", run(self._values(), "prev_drug_nos"))
@@ -100,7 +109,9 @@ def train_step_network(
     """Train on ``steps`` and return the network with each epoch's mean training loss."""
     numeric = [*features, *TIME_CONTEXT]
     scaler = Scaler.fit(steps, [*numeric, "step_time"])
-    network = StepNetwork(numeric, list(drugs), scaler, {"effect_bias": _effect_bias(effects, numeric, drugs)})
+    network = StepNetwork(
+        numeric, list(drugs), scaler, {"effect_bias": _effect_bias(effects, numeric, drugs)}
+    )
 
     n_tasks = task_count(steps.sparkSession, scaler.n_rows, row_cost=10)
     lot = F.xxhash64(F.lit(settings.seed), *STEP_KEY)
@@ -136,13 +147,17 @@ def _effect_bias(effects: DataFrame | None, numeric: list[str], drugs: Sequence[
     if effects is not None:
         rows = collect_model_part(effects.select("feature", "drug", "effect"), "the effect matrix")
         cells = {(row.feature, row.drug): row.effect for row in rows}
-    return BIAS_WEIGHT * np.array([[cells.get((name, drug), 0.0) for drug in drugs] for name in numeric])
+    return BIAS_WEIGHT * np.array(
+        [[cells.get((name, drug), 0.0) for drug in drugs] for name in numeric]
+    )
 
 
 def _initial_weights(network: StepNetwork, blocks: Blocks, settings: StepTraining) -> Weights:
     """Weights with which the biased logits give each drug's frequency, and the time its mean."""
     n_numeric, n_drugs = len(network.numeric), len(network.drugs)
-    counted = blocks.sum(lambda task: add_up({"drugs": block["drugs"].sum(axis=0)} for block in task))
+    counted = blocks.sum(
+        lambda task: add_up({"drugs": block["drugs"].sum(axis=0)} for block in task)
+    )
     means, scales = _moments(network.scaler, network.numeric)
     bias = network.weights["effect_bias"]
     direct = np.zeros((n_numeric + n_drugs + 1, n_drugs + 1))
@@ -173,7 +188,9 @@ def backpropagate(weights: Weights, rows: Block, kept: np.ndarray, time_unit: fl
     logits, error = outputs[:, :-1] + rows["bias"], (outputs[:, -1] - rows["time"]) * time_unit
     loss = (softplus(logits) - drugs * logits).sum() / n_drugs + TIME_LOSS_WEIGHT * error @ error
 
-    to_drugs, to_time = (sigmoid(logits) - drugs) / n_drugs, 2 * TIME_LOSS_WEIGHT * time_unit * error
+    to_drugs, to_time = (
+        (sigmoid(logits) - drugs) / n_drugs, 2 * TIME_LOSS_WEIGHT * time_unit * error
+    )
     to_outputs = np.column_stack([to_drugs, to_time]) / n_rows
     to_hidden = (to_outputs @ weights["heads"].T) * kept * (hidden > 0)
     gradient = {
@@ -185,12 +202,21 @@ def backpropagate(weights: Weights, rows: Block, kept: np.ndarray, time_unit: fl
 
 
 def _minibatches(
-    settings: StepTraining, epoch: int, size: int, time_unit: float, weights: Weights, blocks: Iterator[Block]
+    settings: StepTraining,
+    epoch: int,
+    size: int,
+    time_unit: float,
+    weights: Weights,
+    blocks: Iterator[Block],
 ) -> Iterator[Minibatch]:
     random = np.random.default_rng([settings.seed, epoch])
     for block in blocks:
         order = random.permutation(len(block["time"]))
         for chosen in np.array_split(order, max(1, len(order) // size)):
-            is_kept = random.random((len(chosen), settings.n_hidden), np.float32) >= settings.dropout
+            is_kept = random.random(
+                (len(chosen), settings.n_hidden), np.float32
+            ) >= settings.dropout
             kept = is_kept / np.float32(1 - settings.dropout)
-            yield backpropagate(weights, {name: part[chosen] for name, part in block.items()}, kept, time_unit)
+            yield backpropagate(
+                weights, {name: part[chosen] for name, part in block.items()}, kept, time_unit
+            )

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import CODE_LISTS, KINDS, SOURCE_KINDS, VISIT_ORDER
-from stepflow.functions.codes import code_set, known_codes
 from stepflow.functions.arrays import to_entries
+from stepflow.functions.codes import code_set, known_codes
 from stepflow.models.descent import Weights
 from stepflow.models.passes import Block
 from stepflow.models.visit_network import N_ROLES
@@ -24,7 +24,9 @@ from stepflow.sources.scratch import materialize
 VISIT_COST = 40
 
 
-def visit_inputs(visits: DataFrame, sizes: Mapping[str, int], kind_graphs: DataFrame | None = None) -> DataFrame:
+def visit_inputs(
+    visits: DataFrame, sizes: Mapping[str, int], kind_graphs: DataFrame | None = None
+) -> DataFrame:
     """The stored input rows of ``visits``, cut into the pieces of ``OrderedRows.pieces``.
 
     ``Diag``, ``Proc`` and ``Med`` list tokens, each a code with its role in ``kind_graphs``;
@@ -33,7 +35,9 @@ def visit_inputs(visits: DataFrame, sizes: Mapping[str, int], kind_graphs: DataF
     """
     own_drugs = F.struct("med_codes", "Med_roles")
     in_order = OrderedRows.of(_with_roles(visits, kind_graphs), VISIT_ORDER, VISIT_COST)
-    pieces = in_order.scan(["patient_id"], previous=previous_value(own_drugs)).pieces(["patient_id"])
+    pieces = in_order.scan(["patient_id"], previous=previous_value(own_drugs)).pieces(
+        ["patient_id"]
+    )
     return materialize(
         pieces.select(
             *VISIT_ORDER,
@@ -53,11 +57,18 @@ def unpack_visits(batch: pa.RecordBatch) -> Block:
 
 def _with_roles(visits: DataFrame, kind_graphs: DataFrame | None) -> DataFrame:
     if kind_graphs is None:
-        return visits.withColumns({f"{kind}_roles": F.expr("cast(NULL AS array<int>)") for kind in KINDS})
+        return visits.withColumns(
+            {f"{kind}_roles": F.expr("cast(NULL AS array<int>)") for kind in KINDS}
+        )
     roles = (
         kind_graphs.withColumn("roles", described_nodes()["node_role"])
         .groupBy("visit_id")
-        .agg(*[F.expr(f"first(roles) FILTER (WHERE kind = '{kind}') AS {kind}_roles") for kind in KINDS])
+        .agg(
+            *[
+                F.expr(f"first(roles) FILTER (WHERE kind = '{kind}') AS {kind}_roles")
+                for kind in KINDS
+            ]
+        )
     )
     return materialize(visits.join(never_broadcast(roles), "visit_id", "left"))
 
@@ -106,13 +117,19 @@ def molecule_features(relevance: DataFrame, vocab: DataFrame, sizes: Mapping[str
 
     links = molecules.molecule_links(relevance, sizes["Mole"])
     embeddings = molecules.molecule_embeddings(vocab)
-    mean = F.transform(molecules.vector_sum("embedding", width), lambda x: x / F.greatest(F.count("*"), F.lit(1)))
+    mean = F.transform(
+        molecules.vector_sum("embedding", width), lambda x: x / F.greatest(F.count("*"), F.lit(1))
+    )
     slots = (
         links.select("kind", "code", F.inline("links"))
         .join(embeddings, "mole_code")
         .groupBy("kind", "code", "edge_level")
         .agg(mean)
-        .union(vocab.where(F.col("kind").isin(*SOURCE_KINDS)).select("kind", "code", F.lit(own_slot), "embedding"))
+        .union(
+            vocab.where(F.col("kind").isin(*SOURCE_KINDS)).select(
+                "kind", "code", F.lit(own_slot), "embedding"
+            )
+        )
         .union(
             molecules.pool_drug_embeddings(relevance, vocab, width).selectExpr(
                 "'Med'", "med_code", "posexplode(array(plain_sum, weighted_sum))"

@@ -40,7 +40,9 @@ def initial_weights(
     for kind in KINDS:
         weights |= {
             f"{kind}.embedding": random.uniform(-0.1, 0.1, (sizes[kind], width)),
-            f"{kind}.projection": 0.1 * dense_layer(random, fixed[f"{kind}.features"].shape[1], width),
+            f"{kind}.projection": 0.1 * dense_layer(
+                random, fixed[f"{kind}.features"].shape[1], width
+            ),
             f"{kind}.role_mask": np.ones((N_ROLES, width)),
             f"{kind}.gate": dense_layer(random, width, width),
             f"{kind}.readout": 0.5 * dense_layer(random, 2 * width, sizes["Med"]),
@@ -75,7 +77,9 @@ class Branch:
         self.features[is_blank[self.rows]] += fixed[f"{kind}.fallback"]
         self.projected = np.maximum(self.features @ self._weight("projection"), 0)
         self.vectors = self._weight("embedding")[self.codes] + self.projected
-        self.pooled = sum_by(self.rows, self.vectors * self._weight("role_mask")[self.roles], n_visits)
+        self.pooled = sum_by(
+            self.rows, self.vectors * self._weight("role_mask")[self.roles], n_visits
+        )
         self.keep = sigmoid(self.pooled @ self._weight("gate"))
         self.drive = (1 - self.keep) * self.pooled
 
@@ -123,8 +127,14 @@ def reviewed_logits(
 ) -> np.ndarray:
     """The branches' logits, a weight for repeating a previous drug, and the review's nudge."""
     *sources, previous = branches
-    logits = weights["base"] + weights["repeat"] * _flags(previous) + sum(map(Branch.logits, branches, states))
-    strongest = [strongest_effects(fixed[f"{b.kind}.effects"], b.rows, b.codes, len(logits)) for b in sources]
+    logits = (
+        weights["base"]
+        + weights["repeat"] * _flags(previous)
+        + sum(map(Branch.logits, branches, states))
+    )
+    strongest = [
+        strongest_effects(fixed[f"{b.kind}.effects"], b.rows, b.codes, len(logits)) for b in sources
+    ]
     is_weak, is_strong = judge_effects(*strongest, fixed["limits"])
     return logits + np.where(is_weak, -NUDGE, is_strong * NUDGE).astype(logits.dtype)
 
@@ -137,7 +147,9 @@ def objective(
     p, n_true = sigmoid(logits), truth.sum(axis=1, keepdims=True)
     margin_slope = (n_true * (1 - truth) - (n_drugs - n_true) * truth) / n_drugs
     log_loss = (softplus(logits) - truth * logits).sum(axis=1) / n_drugs
-    base_loss = LOG_LOSS_WEIGHT * log_loss + MARGIN_WEIGHT * (margin_slope * (p - truth)).sum(axis=1)
+    base_loss = (
+        LOG_LOSS_WEIGHT * log_loss + MARGIN_WEIGHT * (margin_slope * (p - truth)).sum(axis=1)
+    )
 
     both_ways = interactions + interactions.T
     penalty_slope = PENALTY_SCALE * p @ both_ways
@@ -149,7 +161,9 @@ def objective(
     rate = n_interacting / np.maximum(n_predicted * (n_predicted - 1) / 2, 1)
     beta = np.exp(np.minimum(INTERACTION_COEFFICIENT * (1 - rate / TARGET_INTERACTION_RATE), 0))
 
-    on_accuracy = LOG_LOSS_WEIGHT * (p - truth) / n_drugs + MARGIN_WEIGHT * margin_slope * p * (1 - p)
+    on_accuracy = (
+        LOG_LOSS_WEIGHT * (p - truth) / n_drugs + MARGIN_WEIGHT * margin_slope * p * (1 - p)
+    )
     gradient = beta[:, None] * on_accuracy + (1 - beta[:, None]) * penalty_slope * p * (1 - p)
     return beta * base_loss + (1 - beta) * penalty, penalty, gradient.astype(logits.dtype)
 
@@ -160,15 +174,21 @@ def minibatches(fixed: Weights, weights: Weights, runs: Iterator[Block]) -> Iter
     for visits in runs:
         opens = visits["opens"]
         branches = [Branch(kind, weights, fixed, visits) for kind in KINDS]
-        states = [recur(b.keep * ~opens[:, None], b.drive, start) for b, start in zip(branches, before)]
+        states = [
+            recur(b.keep * ~opens[:, None], b.drive, start) for b, start in zip(branches, before)
+        ]
         logits = reviewed_logits(weights, fixed, branches, states)
         truth = np.zeros_like(logits)
         truth[visits["targets"]] = 1
         loss, penalty, to_logits = objective(logits, truth, fixed["interactions"])
 
         to_logits /= len(opens)
-        gradient = {"base": to_logits.sum(axis=0), "repeat": (to_logits * _flags(branches[-1])).sum(axis=0)}
+        gradient = {
+            "base": to_logits.sum(axis=0), "repeat": (to_logits * _flags(branches[-1])).sum(axis=0)
+        }
         for branch, start, path in zip(branches, before, states):
             gradient |= branch.gradient(opens, start, path, to_logits)
         before = [path[-1] for path in states]
-        yield Minibatch(len(opens), gradient, {"loss": float(loss.sum()), "ddi_loss": float(penalty.sum())})
+        yield Minibatch(
+            len(opens), gradient, {"loss": float(loss.sum()), "ddi_loss": float(penalty.sum())}
+        )

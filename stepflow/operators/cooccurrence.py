@@ -65,7 +65,7 @@ def _summed(pairings: DataFrame) -> DataFrame:
 
 
 def _by_line(cells: DataFrame, per: str, sizes: Mapping[str, int]) -> DataFrame:
-    """Partition for ``_margin``. Grids compress so well that Spark would give them a single task."""
+    """Partition for ``_margin``. Grids compress so well that Spark would use a single task."""
     return cells.repartition(task_count(cells.sparkSession, grid_cells(sizes)), "kind", per)
 
 
@@ -171,10 +171,12 @@ class EffectLimits(NamedTuple):
 
 
 def effect_limits(effects: DataFrame) -> dict[str, EffectLimits]:
-    """Exact quantiles of each kind's effects, zeros included. ``effects`` is scanned a few times."""
+    """Exact quantiles of each kind's effects, zeros included. This takes a few scans."""
     per_kind = effects.selectExpr(*[f"if(kind = '{k}', effect, NULL) AS {k}" for k in SOURCE_KINDS])
     return {
-        kind: EffectLimits(ranked.n_values, ranked.quantile(LOW_QUANTILE), ranked.quantile(HIGH_QUANTILE))
+        kind: EffectLimits(
+            ranked.n_values, ranked.quantile(LOW_QUANTILE), ranked.quantile(HIGH_QUANTILE)
+        )
         for kind, ranked in exact_quantiles(per_kind, [LOW_QUANTILE, HIGH_QUANTILE]).items()
     }
 
@@ -197,7 +199,9 @@ def look_up_effects(
     """The effect of each of a visit's codes on each of its drugs; null outside the vocabulary."""
     invalid = [kind for kind in source_kinds if kind not in SOURCE_KINDS or target_kind != "Med"]
     if invalid:
-        raise ValueError(f"effects lead from Diag or Proc to Med, not {invalid[0]} to {target_kind}")
+        raise ValueError(
+            f"effects lead from Diag or Proc to Med, not {invalid[0]} to {target_kind}"
+        )
     wanted = (
         visits.withColumn("meds", code_set("med_codes"))
         .select("visit_id", "meds", by_kind(code_set, source_kinds))

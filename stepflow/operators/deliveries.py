@@ -39,7 +39,9 @@ def judge_versions(deliveries: DataFrame, sizes: Mapping[str, int]) -> DataFrame
         .when(F.isnull("visit.admitted_at"), "missing admitted_at")
     )
     for kind, codes in CODE_LISTS.items():
-        unknown = F.expr(f"array_min(visit.{codes}) < 0 OR array_max(visit.{codes}) >= {sizes[kind]}")
+        unknown = F.expr(
+            f"array_min(visit.{codes}) < 0 OR array_max(visit.{codes}) >= {sizes[kind]}"
+        )
         reason = reason.when(unknown, f"unknown {kind} code")
     return _entries(deliveries).select(
         "patient_id", *VERSION_COLUMNS, "visit.*", reason.alias("reason")

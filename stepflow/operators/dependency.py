@@ -87,5 +87,5 @@ def dependent_pairs_per_visit(visits: DataFrame, is_training: Column) -> DataFra
     """Each visit's undirected graph: the ``dependent_pairs`` of which it lists both codes."""
     dependent = materialize(_dependent_keys(visits, is_training).select("a", "b", "r", "gain"))
     dependent = broadcast_if_small(dependent, dependent.count() * len(dependent.columns))
-    matched = own_pairs(visits, "visit_id").join(dependent, ["a", "b"])
+    matched = own_pairs(visits).join(dependent, ["a", "b"])
     return matched.select("visit_id", *_named_ends(), "r", "gain")

@@ -28,7 +28,9 @@ _AVERAGED = {
     "avg_fp": "fp_rate",
     "avg_fn": "fn_rate",
 }
-REPORT_METRICS = ("ddi_rate", "ja", "prauc", "avg_p", "avg_r", "avg_f1", "avg_med", "avg_fp", "avg_fn")
+REPORT_METRICS = (
+    "ddi_rate", "ja", "prauc", "avg_p", "avg_r", "avg_f1", "avg_med", "avg_fp", "avg_fn"
+)
 # Name in the bootstrap report -> report column.
 _RESAMPLED = {
     "ja": "ja",
@@ -41,7 +43,9 @@ _RESAMPLED = {
 }
 
 
-def patient_summaries(scored: DataFrame, interactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def patient_summaries(
+    scored: DataFrame, interactions: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Per patient the mean accuracy metrics and the counts that are pooled."""
     visits = measure_visits(scored).select(
         *by, "visit_id", "patient_id", *_AVERAGED.values(), "predicted"
@@ -80,11 +84,15 @@ def evaluate_variants(
     scored: DataFrame, interactions: DataFrame, variants: dict[str, str]
 ) -> DataFrame:
     """``evaluate`` for several score columns of the same visits at once, one row per variant."""
-    each = [F.struct(F.lit(v).alias("variant"), F.col(c).alias("scores")) for v, c in variants.items()]
+    each = [
+        F.struct(F.lit(v).alias("variant"), F.col(c).alias("scores")) for v, c in variants.items()
+    ]
     stacked = scored.select("visit_id", "patient_id", "med_codes", F.inline(F.array(*each)))
     patients = patient_summaries(stacked, interactions, by=["variant"])
     # A row without a patient keeps every variant in the report even if nothing was scored.
-    every_variant = literal_table(scored.sparkSession, [[name] for name in variants], "variant STRING")
+    every_variant = literal_table(
+        scored.sparkSession, [[name] for name in variants], "variant STRING"
+    )
     return _report(patients.unionByName(every_variant, allowMissingColumns=True), by=["variant"])
 
 
@@ -98,7 +106,7 @@ def bootstrap(
     """Each metric's value over all patients, and its mean and spread over resamples of them.
 
     A resample draws ``share`` of the patients with replacement. Visits are measured once; only the
-    patients' summaries are drawn. A draw is a hash of its number, so reruns and retried tasks agree.
+    patients' summaries are drawn. A draw is a hash of its number, so reruns and retries agree.
     """
     patients = materialize(patient_summaries(scored, interactions))
     n_patients = patients.count()
@@ -107,8 +115,12 @@ def bootstrap(
         f"pmod(id, {n_resamples}) AS resample",
         f"pmod(xxhash64({seed}, id), {max(n_patients, 1)}) AS patient_no",
     )
-    drawn = never_broadcast(draws).join(number_rows(patients, ["patient_id"], "patient_no"), "patient_no")
-    reports = _report(drawn, by=["resample"]).unionByName(_report(patients), allowMissingColumns=True)
+    drawn = never_broadcast(draws).join(
+        number_rows(patients, ["patient_id"], "patient_no"), "patient_no"
+    )
+    reports = _report(drawn, by=["resample"]).unionByName(
+        _report(patients), allowMissingColumns=True
+    )
     summaries = [
         F.struct(
             F.lit(metric).alias("metric"),

@@ -90,7 +90,9 @@ class FeatureCleaner:
     def fit(cls, records: DataFrame, empty_fill: float | None = 0.0) -> "FeatureCleaner":
         """Learn from all ``records``. A numeric feature without any value gets ``empty_fill``."""
         medians, mappings = concurrently(
-            records.sparkSession, lambda: exact_medians(records), lambda: materialize(category_mappings(records))
+            records.sparkSession,
+            lambda: exact_medians(records),
+            lambda: materialize(category_mappings(records)),
         )
         fills = {name: empty_fill if value is None else value for name, value in medians.items()}
         return cls(feature_names(records), fills, mappings)
@@ -139,7 +141,9 @@ class Scaler:
 
     def scaled_sql(self, name: str) -> str:
         """The z-score of a column, for use inside a larger SQL expression."""
-        return f"({quoted(name)} - double('{self.means[name]!r}')) / double('{self.scales[name]!r}')"
+        return (
+            f"({quoted(name)} - double('{self.means[name]!r}')) / double('{self.scales[name]!r}')"
+        )
 
     def scaled(self, name: str) -> Column:
         """The z-score of a column."""

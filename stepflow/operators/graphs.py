@@ -33,7 +33,9 @@ def _with_allowed_edges(edges: DataFrame, visits: DataFrame, how: str) -> DataFr
         .where(has_allowed_direction(F.col("src"), F.col("dst")))
         .distinct()
     )
-    belongs = "edge_visit_id = visit_id AND array_contains(nodes, src) AND array_contains(nodes, dst)"
+    belongs = (
+        "edge_visit_id = visit_id AND array_contains(nodes, src) AND array_contains(nodes, dst)"
+    )
     nodes = visits.select("visit_id", node_keys().alias("nodes"))
     return never_broadcast(nodes).join(proposed, F.expr(belongs), how)
 
@@ -68,7 +70,9 @@ def remove_cycles(graphs: DataFrame) -> DataFrame:
 def audit_cycles(graphs: DataFrame) -> DataFrame:
     """``(visit_id, n_edges, n_cyclic_edges, is_acyclic)`` for each mixed graph."""
     return graphs.select(
-        "visit_id", F.size("edges").alias("n_edges"), cyclic_edge_count("edges").alias("n_cyclic_edges")
+        "visit_id",
+        F.size("edges").alias("n_edges"),
+        cyclic_edge_count("edges").alias("n_cyclic_edges"),
     ).withColumn("is_acyclic", F.col("n_cyclic_edges") == 0)
 
 
@@ -90,7 +94,8 @@ def split_by_kind(graphs: DataFrame) -> DataFrame:
         return F.struct(F.lit(kind).alias("kind"), own.alias("keys"))
 
     inner = F.expr("""filter(edges, edge ->
-        least(edge.src, edge.dst) >= first AND greatest(edge.src, edge.dst) < first + size(keys))""")
+        least(edge.src, edge.dst) >= first
+        AND greatest(edge.src, edge.dst) < first + size(keys))""")
     return (
         graphs.select("*", F.inline(F.array(*map(part, KINDS))))
         .withColumn("first", F.expr("int(array_position(nodes, get(keys, 0))) - 1"))

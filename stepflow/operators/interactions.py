@@ -27,7 +27,11 @@ def partners_within(sets: DataFrame, drugs: str, interactions: DataFrame) -> Dat
 
     An empty set keeps one row. ``is_first`` marks one row of every set.
     """
-    higher = interacting_pairs(interactions).groupBy("med_a").agg(F.collect_list("med_b").alias("partners"))
+    higher = (
+        interacting_pairs(interactions)
+        .groupBy("med_a")
+        .agg(F.collect_list("med_b").alias("partners"))
+    )
     return (
         sets.select("*", F.posexplode_outer(drugs).alias("is_first", "med_a"))
         .join(higher, "med_a", "left")
@@ -60,7 +64,9 @@ def pooled_interaction_rate(sets: DataFrame, drugs: str, interactions: DataFrame
     totals = partners_within(sets.select(drugs), drugs, interactions).agg(
         F.count_if("is_first").alias("n_visits"),
         F.try_divide(F.count("med_a"), F.count_if("is_first")).alias("avg_med"),
-        total(F.expr(f"if(is_first, size({drugs}) * (size({drugs}) - 1L) div 2, 0)")).alias("n_pairs"),
+        total(F.expr(f"if(is_first, size({drugs}) * (size({drugs}) - 1L) div 2, 0)")).alias(
+            "n_pairs"
+        ),
         total(F.size("partners")).alias("n_interacting"),
     )
     return totals.withColumn("ddi_rate", ratio("n_interacting", "n_pairs"))
@@ -85,12 +91,14 @@ def interaction_penalty(
 
 
 def _pairs_by_broadcast(visits: DataFrame, interactions: DataFrame) -> DataFrame:
-    """The partner's probability comes from the visit's own row, usually from the slot of its code."""
+    """The partner's probability is in the visit's own row, usually in the slot of its code."""
     return (
         visits.selectExpr("*", "scored.med_code AS meds", "scored.probability AS probabilities")
         .selectExpr("*", "inline_outer(scored) AS (med_a, p_a)")
         .join(F.broadcast(interactions), "med_a", "left")
-        .withColumn("slot", F.expr("if(get(meds, med_b) = med_b, med_b, array_position(meds, med_b) - 1)"))
+        .withColumn(
+            "slot", F.expr("if(get(meds, med_b) = med_b, med_b, array_position(meds, med_b) - 1)")
+        )
         .withColumn("p_b", F.expr("get(probabilities, int(slot))"))
     )
 

@@ -23,7 +23,10 @@ def with_accuracy_losses(scored: DataFrame) -> DataFrame:
     """
     other_logits = "filter(scores, s -> array_contains(med_codes, s.med_code) IS NOT TRUE).logit"
     split = with_true_logits(scored).selectExpr(
-        "*", f"{other_logits} AS other_logits", "size(scores) AS n_scored", "size(true_logits) AS n_true"
+        "*",
+        f"{other_logits} AS other_logits",
+        "size(scores) AS n_scored",
+        "size(true_logits) AS n_true",
     )
     missed = sum_over("true_logits", lambda logit: sigmoid(-logit))
     spurious = sum_over("other_logits", sigmoid)
@@ -40,18 +43,22 @@ def training_objective(
     target_rate: float = TARGET_INTERACTION_RATE,
     coefficient: float = INTERACTION_COEFFICIENT,
 ) -> DataFrame:
-    """Each visit's loss, which shifts to the interaction penalty as its set exceeds the target rate.
+    """Each visit's loss, which shifts to the interaction penalty above the target rate.
 
     ``beta`` is the weight that remains on the accuracy losses.
     """
     visits = with_accuracy_losses(scored).select(
         "visit_id",
         "log_loss",
-        (LOG_LOSS_WEIGHT * F.col("log_loss") + MARGIN_WEIGHT * F.col("margin_loss")).alias("base_loss"),
+        (LOG_LOSS_WEIGHT * F.col("log_loss") + MARGIN_WEIGHT * F.col("margin_loss")).alias(
+            "base_loss"
+        ),
         "scores",
         predicted_drugs().alias("predicted"),
     )
-    counted = count_interactions(interaction_penalty(visits, interactions), "predicted", interactions)
+    counted = count_interactions(
+        interaction_penalty(visits, interactions), "predicted", interactions
+    )
     rate, beta = F.col("ddi_rate"), F.col("beta")
     fading = F.exp(coefficient * (1.0 - rate / target_rate))
     return (

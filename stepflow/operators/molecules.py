@@ -18,7 +18,9 @@ EDGE_LEVELS = 5
 def edge_level() -> Column:
     """Level i for a weight in (i/6, (i+1)/6] with i from 1 to 5; null for a weaker one."""
     steps = EDGE_LEVELS + 1
-    bands = [f"WHEN weight > {level}d / {steps} THEN {level}" for level in range(EDGE_LEVELS, 0, -1)]
+    bands = [
+        f"WHEN weight > {level}d / {steps} THEN {level}" for level in range(EDGE_LEVELS, 0, -1)
+    ]
     return F.expr(f"CASE {' '.join(bands)} END")
 
 
@@ -69,9 +71,13 @@ def _blocks(visits: DataFrame, relevance: DataFrame, n_molecules: int) -> DataFr
 
 
 def molecule_edges(visits: DataFrame, relevance: DataFrame, n_molecules: int) -> DataFrame:
-    """``(visit_id, kind, code, mole_code, edge_level)``: edges from molecules to a visit's codes."""
-    edges = _blocks(visits, relevance, n_molecules).select("visit_id", "kind", F.inline_outer("edges"))
-    return edges.where("code IS NOT NULL").select("visit_id", "kind", "code", "mole_code", "edge_level")
+    """``(visit_id, kind, code, mole_code, edge_level)``, from molecules to a visit's codes."""
+    edges = _blocks(visits, relevance, n_molecules).select(
+        "visit_id", "kind", F.inline_outer("edges")
+    )
+    return edges.where("code IS NOT NULL").select(
+        "visit_id", "kind", "code", "mole_code", "edge_level"
+    )
 
 
 def molecule_graphs(visits: DataFrame, relevance: DataFrame, n_molecules: int) -> DataFrame:
@@ -91,7 +97,9 @@ def molecule_projection(drug_molecules: DataFrame) -> DataFrame:
     """The non-zero cells of the matrix that averages each drug's valid molecules."""
     numbered = number_rows(drug_molecules.where("is_valid"), ["med_code", "list_no"], "column_no")
     weight = 1.0 / F.count("*").over(Window.partitionBy("med_code"))
-    return numbered.select(F.col("column_no").cast("int"), "med_code", "smiles", weight.alias("weight"))
+    return numbered.select(
+        F.col("column_no").cast("int"), "med_code", "smiles", weight.alias("weight")
+    )
 
 
 def _drug_cells(relevance: DataFrame) -> DataFrame:
@@ -139,7 +147,7 @@ def molecule_embeddings(vocab: DataFrame) -> DataFrame:
 
 
 def pool_drug_embeddings(relevance: DataFrame, vocab: DataFrame, width: int) -> DataFrame:
-    """Per drug the sum of its molecules' embeddings: ``plain_sum``, and by share ``weighted_sum``."""
+    """Per drug its molecules' embeddings added up: ``plain_sum``, and by share ``weighted_sum``."""
     return (
         vocab.where("kind = 'Med'")
         .selectExpr("code AS med_code")
@@ -178,7 +186,10 @@ def pool_visit_embeddings(
     )
     names = {"Diag": "diag_sum", "Proc": "proc_sum", "Med": "prev_med_sum"}
     return per_kind.groupBy("visit_id").agg(
-        *[F.expr(f"first(total) FILTER (WHERE kind = '{k}') AS {name}") for k, name in names.items()]
+        *[
+            F.expr(f"first(total) FILTER (WHERE kind = '{k}') AS {name}")
+            for k, name in names.items()
+        ]
     )
 
 

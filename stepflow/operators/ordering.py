@@ -124,7 +124,9 @@ class OrderedRows:
     def scan(self, per: Sequence[str] = (), **scans: Scan) -> "OrderedRows":
         """Add a column per scan. ``per`` names the leading sort columns that make a group."""
         window = self._window(per)
-        rows = self._scanned.withColumns({name: scan.within(window) for name, scan in scans.items()})
+        rows = self._scanned.withColumns(
+            {name: scan.within(window) for name, scan in scans.items()}
+        )
         if self._is_cut:
             # At most two groups touch each cut, so this has fewer than 2 * _MAX_SLICES rows.
             rows = rows.join(F.broadcast(self._carries(per, scans)), ["_slice", *per], "left")
@@ -180,7 +182,9 @@ class OrderedRows:
             *[scan.summary.alias(name) for name, scan in scans.items()]
         )
         along_slices = Window.partitionBy(*per).orderBy("_slice")
-        carried = [scan.carried(F.col(name), along_slices).alias(name) for name, scan in scans.items()]
+        carried = [
+            scan.carried(F.col(name), along_slices).alias(name) for name, scan in scans.items()
+        ]
         return summaries.select("_slice", *per, F.struct(*carried).alias("_carried"))
 
 

@@ -62,7 +62,11 @@ def _deciding_candidates(candidates: DataFrame) -> DataFrame:
     if n_slots <= n_tokens:
         return candidates
     nth_offer = F.row_number().over(Window.partitionBy("visit_id", "token_code").orderBy("slot"))
-    return candidates.distinct().withColumn("nth_offer", nth_offer).where(F.col("nth_offer") <= n_tokens)
+    return (
+        candidates.distinct()
+        .withColumn("nth_offer", nth_offer)
+        .where(F.col("nth_offer") <= n_tokens)
+    )
 
 
 def decode_greedily(candidates: DataFrame, stop_tokens: Sequence[int] = STOP_TOKENS) -> DataFrame:

@@ -84,7 +84,9 @@ def _settle(
         for rank in wanted:
             if rank == n_below + entry.n - 1:
                 ranked.at_rank[rank] = entry.high
-            elif rank == n_below or (n_below < rank < n_below + entry.n and entry.low == entry.high):
+            elif rank == n_below or (
+                n_below < rank < n_below + entry.n and entry.low == entry.high
+            ):
                 ranked.at_rank[rank] = entry.low
             elif n_below < rank < n_below + entry.n:
                 unsettled[_Span(column, entry.low, entry.high, n_below)].add(rank)

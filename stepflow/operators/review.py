@@ -34,8 +34,10 @@ _SAME_WITHIN = 1e-12
 Effects = TypeVar("Effects", Column, np.ndarray)
 
 
-def strongest_effects(matrix: np.ndarray, rows: np.ndarray, codes: np.ndarray, n_rows: int) -> np.ndarray:
-    """Per visit and drug the largest effect, at least 0, of the codes listed in ascending ``rows``."""
+def strongest_effects(
+    matrix: np.ndarray, rows: np.ndarray, codes: np.ndarray, n_rows: int
+) -> np.ndarray:
+    """Per visit and drug the largest effect, at least 0, of its codes; ``rows`` must ascend."""
     strongest = np.zeros((n_rows, matrix.shape[1]))
     place = np.arange(len(rows)) - np.searchsorted(rows, rows)
     for nth in range(place.max(initial=-1) + 1):
@@ -47,7 +49,7 @@ def strongest_effects(matrix: np.ndarray, rows: np.ndarray, codes: np.ndarray, n
 def judge_effects(
     max_diag: Effects, max_proc: Effects, limits: Sequence[Sequence[float]]
 ) -> tuple[Effects, Effects]:
-    """Whether both effects are weak, and whether one is strong, by each kind's low and high limit."""
+    """Whether both effects are weak, and whether one is strong, by each kind's two limits."""
     (diag_low, diag_high), (proc_low, proc_high) = limits
     return (
         (max_diag < diag_low - _SAME_WITHIN) & (max_proc < proc_low - _SAME_WITHIN),
@@ -77,7 +79,10 @@ class EffectReview:
             .select(
                 "visit_id",
                 "med_code",
-                *[_of_drug(kind, F.col("med_code")).alias(f"max_{kind.lower()}") for kind in SOURCE_KINDS],
+                *[
+                    _of_drug(kind, F.col("med_code")).alias(f"max_{kind.lower()}")
+                    for kind in SOURCE_KINDS
+                ],
                 self._adjustment(F.col("med_code")).alias("adjustment"),
                 "logit",
             )
@@ -102,10 +107,15 @@ class EffectReview:
 
     def _bounds(self) -> list[tuple[float, float]]:
         """A kind without any codes has no limits; limits of 0 then never apply."""
-        return [(self.limits[k].low_limit or 0.0, self.limits[k].high_limit or 0.0) for k in SOURCE_KINDS]
+        return [
+            (self.limits[k].low_limit or 0.0, self.limits[k].high_limit or 0.0)
+            for k in SOURCE_KINDS
+        ]
 
     def _adjustment(self, drug: Column) -> Column:
-        is_weak, is_strong = judge_effects(_of_drug("Diag", drug), _of_drug("Proc", drug), self._bounds())
+        is_weak, is_strong = judge_effects(
+            _of_drug("Diag", drug), _of_drug("Proc", drug), self._bounds()
+        )
         return F.when(is_weak, -NUDGE).when(is_strong, NUDGE).otherwise(0.0)
 
     def _matrices(self) -> dict[str, np.ndarray]:
@@ -127,7 +137,9 @@ class EffectReview:
         def strongest(kind: str) -> Column:
             @F.arrow_udf("array<double>")
             def look_up(codes: pa.Array) -> pa.Array:
-                return to_lists(strongest_effects(matrices.value[kind], *to_entries(codes), len(codes)))
+                return to_lists(
+                    strongest_effects(matrices.value[kind], *to_entries(codes), len(codes))
+                )
 
             return look_up(known_codes(kind, self.sizes[kind]))
 
@@ -136,7 +148,8 @@ class EffectReview:
     def _strongest_by_join(self, visits: DataFrame) -> DataFrame:
         maxima = [
             F.expr(f"""aggregate(collect_list(if(kind = '{kind}', cells, NULL)), array(0d),
-                (so_far, cells) -> zip_with(so_far, cells, (a, b) -> greatest(a, b, 0d))) AS _{kind}""")
+                (so_far, cells) -> zip_with(so_far, cells, (a, b) -> greatest(a, b, 0d))
+            ) AS _{kind}""")
             for kind in SOURCE_KINDS
         ]
         strongest = (

@@ -19,7 +19,9 @@ def feature_relevance(steps: DataFrame, drugs: Sequence[str]) -> DataFrame:
     marks = [f"if({name} > 0, '{name}', NULL)" for name in NAMED_FEATURES if name in steps.columns]
     # The null after a step's drugs stands for "any" and so counts the feature's steps.
     counts = (
-        steps.selectExpr(f"explode(cast(array({', '.join(marks)}) AS array<string>)) AS feature", "drug_nos")
+        steps.selectExpr(
+            f"explode(cast(array({', '.join(marks)}) AS array<string>)) AS feature", "drug_nos"
+        )
         .where("feature IS NOT NULL")
         .selectExpr("feature", "explode(array_append(drug_nos, int(NULL))) AS drug_no")
         .groupBy("feature", "drug_no")
@@ -27,7 +29,11 @@ def feature_relevance(steps: DataFrame, drugs: Sequence[str]) -> DataFrame:
     )
     grid = literal_table(
         steps.sparkSession,
-        [(feature, *drug) for feature in NAMED_FEATURES for drug in [*enumerate(drugs), (None, None)]],
+        [
+            (feature, *drug)
+            for feature in NAMED_FEATURES
+            for drug in [*enumerate(drugs), (None, None)]
+        ],
         "feature STRING, drug_no INT, drug STRING",
     )
     n_steps = F.max(F.expr("if(drug IS NULL, n_with_drug, 0)")).over(Window.partitionBy("feature"))
@@ -36,7 +42,9 @@ def feature_relevance(steps: DataFrame, drugs: Sequence[str]) -> DataFrame:
         grid.unionByName(counts, allowMissingColumns=True)
         .groupBy("feature", "drug_no")
         .agg(F.max("drug").alias("drug"), total("count").alias("n_with_drug"))
-        .select("feature", "drug", group.alias("feature_group"), n_steps.alias("n_steps"), "n_with_drug")
+        .select(
+            "feature", "drug", group.alias("feature_group"), n_steps.alias("n_steps"), "n_with_drug"
+        )
         .where("drug IS NOT NULL")
         .withColumn("relevance", ratio("n_with_drug", "n_steps"))
     )

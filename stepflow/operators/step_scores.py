@@ -1,4 +1,4 @@
-"""A model's step scores: shifting them by feature matrices, and measuring them against the steps."""
+"""A model's step scores: shifting them by feature matrices, and measuring them."""
 
 from collections.abc import Mapping, Sequence
 
@@ -20,7 +20,7 @@ TIME_LOSS_WEIGHT = 0.5
 
 
 def scored_steps(scores: DataFrame, steps: DataFrame) -> DataFrame:
-    """The steps that have a score row, with ``time_pred`` (null unless finite) and ``drug_logits``."""
+    """The steps that were scored, with ``time_pred`` (null unless finite) and ``drug_logits``."""
     once = scores.select(*STEP_KEY, finite("time_pred").alias("time_pred"), "drug_logits")
     return once.dropDuplicates(STEP_KEY).join(never_broadcast(steps), STEP_KEY)
 
@@ -35,14 +35,18 @@ def score_entries(scored: DataFrame) -> DataFrame:
     )
 
 
-def _with_weights(entries: DataFrame, matrix: DataFrame, value: str, features: Sequence[str]) -> DataFrame:
+def _with_weights(
+    entries: DataFrame, matrix: DataFrame, value: str, features: Sequence[str]
+) -> DataFrame:
     """Add ``_weights``: the entry's column of a ``(feature, drug, value)`` matrix, or null."""
     cells = F.map_from_entries(F.collect_list(F.struct("feature", value)))
     in_order = F.transform(
         F.lit(list(features)).cast("array<string>"),
         lambda feature: F.coalesce(F.try_element_at("cells", feature), F.lit(0.0)),
     )
-    columns = matrix.groupBy("drug").agg(cells.alias("cells")).select("drug", in_order.alias("_weights"))
+    columns = (
+        matrix.groupBy("drug").agg(cells.alias("cells")).select("drug", in_order.alias("_weights"))
+    )
     return entries.join(columns, "drug", "left")
 
 
@@ -69,8 +73,14 @@ def with_effect_bias(
         return entries.withColumns({"bias": F.lit(0.0), "standardized_bias": F.lit(0.0)})
     raw = _named_in(entries, NAMED_FEATURES)
     z_scores = {place: scaler.scaled_sql(name) for place, name in raw.items()}
-    biases = {"bias": weight * _weighted_sum(raw), "standardized_bias": weight * _weighted_sum(z_scores)}
-    return _with_weights(entries, effects, "effect", NAMED_FEATURES).withColumns(biases).drop("_weights")
+    biases = {
+        "bias": weight * _weighted_sum(raw), "standardized_bias": weight * _weighted_sum(z_scores)
+    }
+    return (
+        _with_weights(entries, effects, "effect", NAMED_FEATURES)
+        .withColumns(biases)
+        .drop("_weights")
+    )
 
 
 def with_relevance_bias(
@@ -110,7 +120,9 @@ def with_clinical_bias(
             f" but fills {n_expected} of these cells with {n_cells} values"
         )
     bias = weight * _weighted_sum(dict(enumerate(map(quoted, features))))
-    return _with_weights(entries, matrix, "weight", features).withColumn("bias", bias).drop("_weights")
+    return (
+        _with_weights(entries, matrix, "weight", features).withColumn("bias", bias).drop("_weights")
+    )
 
 
 def compare_logits(entries: DataFrame, variants: Mapping[str, Column]) -> DataFrame:
@@ -156,7 +168,9 @@ def metrics_per_drug(entries: DataFrame) -> DataFrame:
         F.expr("sum(if(doubt <= 0, n_true, 0)) AS tp"),
         F.expr("sum(if(doubt <= 0, n - n_true, 0)) AS fp"),
         F.expr("sum(if(doubt > 0, n_true, 0)) AS fn"),
-        ratio(F.expr("sum(n_true * (true_so_far / n_so_far))"), F.sum("n_true")).alias("average_precision"),
+        ratio(F.expr("sum(n_true * (true_so_far / n_so_far))"), F.sum("n_true")).alias(
+            "average_precision"
+        ),
     )
     of_sets = set_metrics()
     return counts.withColumns({name: of_sets[name] for name in ("f1", "jaccard")}).select(
@@ -164,13 +178,18 @@ def metrics_per_drug(entries: DataFrame) -> DataFrame:
     )
 
 
-def joint_loss(scored: DataFrame, time_scaler: Scaler, time_weight: float = TIME_LOSS_WEIGHT) -> DataFrame:
+def joint_loss(
+    scored: DataFrame, time_scaler: Scaler, time_weight: float = TIME_LOSS_WEIGHT
+) -> DataFrame:
     """One row: the mean log loss of the drugs, the mean squared error of scaled time, and both."""
-    usable = "filter(drug_logits, entry -> entry.drug IS NOT NULL AND abs(entry.logit) < double('inf'))"
+    usable = (
+        "filter(drug_logits, entry -> entry.drug IS NOT NULL AND abs(entry.logit) < double('inf'))"
+    )
     per_step = scored.withColumn("usable", F.expr(usable)).select(
         F.array_size("usable").alias("n_logits"),
         sum_over(
-            "usable", lambda entry: log_loss(entry["logit"], F.array_contains("drugs", entry["drug"]))
+            "usable",
+            lambda entry: log_loss(entry["logit"], F.array_contains("drugs", entry["drug"])),
         ).alias("loss_sum"),
         (F.col("time_pred") - time_scaler.scaled("step_time")).alias("error"),
     )

@@ -31,7 +31,8 @@ def validation_report(predictions: DataFrame) -> DataFrame:
         )
         .selectExpr("""struct(
             try_divide(sum(loss), sum(n)) AS model,
-            try_divide(-sum(n_true * ln(frequency) + (n - n_true) * ln(1 - frequency)), sum(n)) AS baseline
+            try_divide(-sum(n_true * ln(frequency) + (n - n_true) * ln(1 - frequency)), sum(n))
+                AS baseline
         )""")
     )
     time_errors = steps.selectExpr(

@@ -91,7 +91,9 @@ def quarantine(records: DataFrame) -> DataFrame:
     return numbered.where("reason IS NOT NULL").select("record_id", "row_index", "reason")
 
 
-def unfold_steps(records: DataFrame, carry: Sequence[str] = (), vocabulary: Sequence[str] = ()) -> DataFrame:
+def unfold_steps(
+    records: DataFrame, carry: Sequence[str] = (), vocabulary: Sequence[str] = ()
+) -> DataFrame:
     """One row per step of each accepted record, with the step before it and the time so far.
 
     Besides ``STEP_COLUMNS`` the rows hold the arrays ``drugs`` and ``prev_drugs``, the same as
@@ -132,7 +134,9 @@ def unfold_steps(records: DataFrame, carry: Sequence[str] = (), vocabulary: Sequ
 def named_drugs(records: DataFrame) -> DataFrame:
     """A row ``(drug)`` for every drug name in a sequence, also that of a rejected record."""
     separators = STEP_SEPARATOR + DRUG_SEPARATOR
-    return records.select(F.explode(pieces(present_text("drug_sequence"), separators)).alias("drug"))
+    return records.select(
+        F.explode(pieces(present_text("drug_sequence"), separators)).alias("drug")
+    )
 
 
 def drug_vocabulary(records: DataFrame) -> DataFrame:

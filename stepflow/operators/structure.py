@@ -31,7 +31,9 @@ def search_graphs(visits: DataFrame, is_training: Column, sizes: Mapping[str, in
     vocabulary, or in none or all of the training visits, stay isolated.
     """
     pairs, n_training = correlated_pairs(visits, is_training)
-    pairs = materialize(pairs.where(_is_known("a", sizes) & _is_known("b", sizes)).select("a", "b", "r"))
+    pairs = materialize(
+        pairs.where(_is_known("a", sizes) & _is_known("b", sizes)).select("a", "b", "r")
+    )
     pairs = broadcast_if_small(pairs, pairs.count() * len(pairs.columns))
 
     n_tasks = task_count(visits.sparkSession, visits.count(), row_cost=_SEARCH_COST)
@@ -39,7 +41,12 @@ def search_graphs(visits: DataFrame, is_training: Column, sizes: Mapping[str, in
     statistics = (
         own_pairs(spread)
         .join(pairs, ["a", "b"])
-        .selectExpr("visit_id", "array_position(nodes, a) - 1 AS a", "array_position(nodes, b) - 1 AS b", "r")
+        .selectExpr(
+            "visit_id",
+            "array_position(nodes, a) - 1 AS a",
+            "array_position(nodes, b) - 1 AS b",
+            "r",
+        )
         .groupBy("visit_id")
         .agg(F.collect_list(F.struct("a", "b", "r")).alias("cells"))
     )
@@ -49,18 +56,24 @@ def search_graphs(visits: DataFrame, is_training: Column, sizes: Mapping[str, in
         return _search_batch(n_nodes.to_numpy(), cells, n_training)
 
     return spread.join(never_broadcast(statistics), "visit_id", "left").select(
-        "visit_id", "nodes", search(F.size("nodes"), F.expr("coalesce(cells, array())")).alias("edges")
+        "visit_id",
+        "nodes",
+        search(F.size("nodes"), F.expr("coalesce(cells, array())")).alias("edges"),
     )
 
 
-def learn_acyclic_graphs(visits: DataFrame, is_training: Column, sizes: Mapping[str, int]) -> DataFrame:
+def learn_acyclic_graphs(
+    visits: DataFrame, is_training: Column, sizes: Mapping[str, int]
+) -> DataFrame:
     """``search_graphs`` made medically plausible and acyclic, and split into a graph per kind.
 
     Edges from a drug to another kind are dropped first. An edge that is then still open in both
     directions is a cycle and goes too.
     """
     nodes = F.col("nodes")
-    allowed = F.filter("edges", lambda edge: has_allowed_direction(nodes[edge["src"]], nodes[edge["dst"]]))
+    allowed = F.filter(
+        "edges", lambda edge: has_allowed_direction(nodes[edge["src"]], nodes[edge["dst"]])
+    )
     graphs = search_graphs(visits, is_training, sizes).withColumn("edges", allowed)
     return split_by_kind(remove_cycles(graphs))
 
@@ -76,7 +89,9 @@ def _search_batch(n_nodes: np.ndarray, cells: pa.Array, n_training: int) -> pa.A
     size_class = np.ceil(2 * np.log2(np.maximum(n_nodes, 8)))
     for visits in (np.flatnonzero(size_class == each) for each in np.unique(size_class)):
         width = max(int(n_nodes[visits].max()), 1)
-        for stack in np.array_split(visits, min(len(visits), ceil(len(visits) * width**2 / _STACK_CELLS))):
+        for stack in np.array_split(
+            visits, min(len(visits), ceil(len(visits) * width**2 / _STACK_CELLS))
+        ):
             of_stack = cells.take(stack)
             graph = of_stack.value_parent_indices().to_numpy()
             a, b, r = (part.to_numpy() for part in of_stack.flatten().flatten())
@@ -87,4 +102,6 @@ def _search_batch(n_nodes: np.ndarray, cells: pa.Array, n_training: int) -> pa.A
     found = np.concatenate(edges).astype(np.int32)
     visit, sources, targets = found[np.argsort(found[:, 0], kind="stable")].T
     offsets = np.searchsorted(visit, np.arange(len(n_nodes) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([sources, targets], ["src", "dst"]))
+    return pa.ListArray.from_arrays(
+        offsets, pa.StructArray.from_arrays([sources, targets], ["src", "dst"])
+    )

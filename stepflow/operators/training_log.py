@@ -59,10 +59,16 @@ def best_epochs(log: DataFrame) -> DataFrame:
 
     Epoch 0 never qualifies, nor does one without a Jaccard above 0.
     """
-    merit = F.when(F.expr("epoch_no > 0 AND ja > 0") & is_finite("ja"), F.expr("struct(ja, -epoch_no)"))
+    merit = F.when(
+        F.expr("epoch_no > 0 AND ja > 0") & is_finite("ja"), F.expr("struct(ja, -epoch_no)")
+    )
     best = F.max_by(F.struct("epoch_no", *_REPORTED), merit)
     nothing = F.struct(F.lit(0).alias("epoch_no"), *[F.lit(0.0).alias(name) for name in _REPORTED])
-    return log.groupBy("run_id").agg(F.coalesce(best, nothing).alias("best")).select("run_id", "best.*")
+    return (
+        log.groupBy("run_id")
+        .agg(F.coalesce(best, nothing).alias("best"))
+        .select("run_id", "best.*")
+    )
 
 
 def jaccard_peaks(log: DataFrame) -> DataFrame:

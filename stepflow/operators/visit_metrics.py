@@ -46,7 +46,7 @@ def _count_at_least(ascending: str, logit: Column) -> Column:
 
 
 def measure_visits(scored: DataFrame) -> DataFrame:
-    """Add ``predicted``, the confusion counts, ``set_metrics``, ``n_true`` and ``average_precision``.
+    """Add ``predicted``, ``n_true``, ``average_precision``, and ``set_metrics`` with their counts.
 
     Spark computes only those of them that are selected afterwards.
     """
@@ -89,7 +89,9 @@ def roc_auc_per_patient(scored: DataFrame) -> DataFrame:
 
     ranked = (
         with_true_logits(scored)
-        .selectExpr("*", "sort_array(scores.logit) AS ascending", "double(size(true_logits)) AS n_true")
+        .selectExpr(
+            "*", "sort_array(scores.logit) AS ascending", "double(size(true_logits)) AS n_true"
+        )
         .withColumn("descending", F.reverse("ascending"))
         .withColumn("rank_sum", sum_over("true_logits", mean_rank))
     )
@@ -124,7 +126,10 @@ def precision_at_k_per_patient(scored: DataFrame, ks: Sequence[int] = TOP_KS) ->
     )
     return _patient_means(
         ranked,
-        {f"p_at_{k}": _hits_among_first("ranking", k) / F.expr(f"least({k}, size(ranking))") for k in ks},
+        {
+            f"p_at_{k}": _hits_among_first("ranking", k) / F.expr(f"least({k}, size(ranking))")
+            for k in ks
+        },
     )
 
 

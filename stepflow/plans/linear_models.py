@@ -25,7 +25,9 @@ def fit_linear_models(
 ) -> Version:
     """Publish the coefficient ``tables`` with the dictionaries and scalers needed to apply them."""
     encoder = StepEncoder.fit(records)
-    columns = [*map(quoted, encoder.features), *TIME_CONTEXT, "step_time", "drug_nos", "prev_drug_nos"]
+    columns = [
+        *map(quoted, encoder.features), *TIME_CONTEXT, "step_time", "drug_nos", "prev_drug_nos"
+    ]
     steps = materialize(encoder.steps(records).select(*columns))
     inputs = StepInputs.fit(steps, encoder.features, encoder.drugs)
     with inputs.blocks(steps) as blocks:

@@ -16,7 +16,9 @@ class NamedFeatureSteps:
     """The steps of some records with just their drugs and named features, computed once."""
 
     def __init__(self, records: DataFrame):
-        records = records.select(*[n for n in records.columns if n in RECORD_COLUMNS + NAMED_FEATURES])
+        records = records.select(
+            *[n for n in records.columns if n in RECORD_COLUMNS + NAMED_FEATURES]
+        )
         self._encoder = StepEncoder.fit(records)
         columns = [*STEP_KEY, "drugs", "drug_nos", "prev_drug_nos", *self._encoder.features]
         self.steps = materialize(self._encoder.steps(records).select(*columns))

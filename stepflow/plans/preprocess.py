@@ -51,13 +51,17 @@ class StepEncoder:
 
     @classmethod
     def load(cls, version: Version) -> "StepEncoder":
-        cleaner = FeatureCleaner(**version.document("feature_fills"), mappings=version.table("category_mappings"))
+        cleaner = FeatureCleaner(
+            **version.document("feature_fills"), mappings=version.table("category_mappings")
+        )
         return cls(cleaner, version.document("drug_vocabulary"))
 
     def save(self, draft: Draft) -> None:
         """Add the dictionaries to an output, all as JSON."""
         draft.write_document("drug_vocabulary", self.drugs)
-        draft.write_document("feature_fills", {"features": self.features, "fills": self.cleaner.fills})
+        draft.write_document(
+            "feature_fills", {"features": self.features, "fills": self.cleaner.fills}
+        )
         draft.write("category_mappings", self.cleaner.mappings, "json")
 
     @property
@@ -85,8 +89,8 @@ def write_preprocessed(records: DataFrame, draft: Draft, keep_step_time: bool =
 
     Tables: ``rejected``, ``steps`` and, keyed like it, ``x``, ``y``, ``time``, ``time_scaled`` and
     ``groups``. Documents: the ``StepEncoder``, ``time_scaler`` and ``column_roles``. A step's own
-    time is what models predict, so it is in ``x`` only with ``keep_step_time``. ``x`` and ``y`` give
-    drugs both as 0/1 flags and as the far shorter lists of their numbers.
+    time is what models predict, so it is in ``x`` only with ``keep_step_time``. ``x`` and ``y``
+    give drugs both as 0/1 flags and as the far shorter lists of their numbers.
     """
     encoder, time_scaler, _ = concurrently(
         draft.spark,
@@ -150,15 +154,19 @@ def preprocess_export_to_csv(export: str, store: Store) -> Version:
             lambda: encoder.save(draft),
         )
         steps = with_drug_flags(steps, len(encoder.drugs)).drop("drug_nos", "prev_drug_nos")
-        tables = _model_files(encoder, keep_step_time=True) | {"steps": steps.drop(*STEP_KEY).columns}
+        tables = _model_files(encoder, keep_step_time=True) | {
+            "steps": steps.drop(*STEP_KEY).columns
+        }
         _write_projections(
-            steps, tables, lambda name, rows: draft.write(name, spell_out_flags(rows, encoder.drugs), "csv")
+            steps,
+            tables,
+            lambda name, rows: draft.write(name, spell_out_flags(rows, encoder.drugs), "csv"),
         )
     return draft
 
 
 def flag_labels(flags: str, drugs: Sequence[str]) -> list[str]:
-    """Column names such as 'prev_3_Avrelodine'; the number keeps names apart that differ in case."""
+    """Column names such as 'prev_3_Aspirin'; the number separates names that differ in case."""
     return [f"{_FLAG_PREFIXES[flags]}_{drug_no}_{drug}" for drug_no, drug in enumerate(drugs)]
 
 
@@ -167,7 +175,10 @@ def spell_out_flags(rows: DataFrame, drugs: Sequence[str]) -> DataFrame:
     columns = []
     for name in rows.columns:
         if name in _FLAG_PREFIXES:
-            columns += [f"{name}[{no}] AS {quoted(label)}" for no, label in enumerate(flag_labels(name, drugs))]
+            columns += [
+                f"{name}[{no}] AS {quoted(label)}"
+                for no, label in enumerate(flag_labels(name, drugs))
+            ]
         else:
             columns.append(quoted(name))
     return rows.selectExpr(*columns)

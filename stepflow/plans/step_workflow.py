@@ -48,7 +48,7 @@ def ensure_preprocessed(export: str, store: Store) -> Version:
 
 
 def build_step_relevance(store: Store) -> Version:
-    """Publish the table ``relevance``, with the diagnostic and the procedure matrix as partitions."""
+    """Publish the table ``relevance``, with a partition for each feature group's matrix."""
     preprocessed = store.open(PREPROCESSED)
 
     def build(draft: Draft) -> None:
@@ -67,7 +67,9 @@ def build_adjusted_effects(store: Store) -> Version:
         inputs = preprocessed.table("x")
         scaler = Scaler.fit(inputs, [name for name in NAMED_FEATURES if name in inputs.columns])
         steps = _side_by_side(preprocessed.table("x"), preprocessed.table("y"))
-        draft.write("effects", adjusted_effects(steps, preprocessed.document("drug_vocabulary"), scaler))
+        draft.write(
+            "effects", adjusted_effects(steps, preprocessed.document("drug_vocabulary"), scaler)
+        )
         draft.write_document("feature_names", NAMED_FEATURES)
 
     return store.read_or_build(ADJUSTED_EFFECTS, {PREPROCESSED: preprocessed.run_id}, build)
@@ -94,7 +96,9 @@ def train_step_model(
             lambda: require_aligned(tables, STEP_KEY),
             lambda: group_split(tables["groups"], "padmno", seed=settings.seed),
         )
-        inputs, targets = tables["x"].drop("step_time", "prev_flags"), tables["y"].drop("target_flags")
+        inputs, targets = (
+            tables["x"].drop("step_time", "prev_flags"), tables["y"].drop("target_flags")
+        )
         steps = materialize(_side_by_side(inputs, targets, tables["time"], groups))
         network, losses = train_step_network(
             steps.where("split = 'train'"),
@@ -103,7 +107,9 @@ def train_step_model(
             effects.table("effects") if effects else None,
             settings,
         )
-        predictions = network.predict(steps).select(*STEP_KEY, "padmno", "split", "probabilities", "time_pred")
+        predictions = network.predict(steps).select(
+            *STEP_KEY, "padmno", "split", "probabilities", "time_pred"
+        )
         concurrently(
             store.spark,
             lambda: draft.write("predictions", predictions),
@@ -111,7 +117,8 @@ def train_step_model(
             lambda: StepEncoder.load(preprocessed).save(draft),
         )
         draft.write_document(
-            "network", {"numeric": network.numeric, "drugs": network.drugs, "scaler": asdict(network.scaler)}
+            "network",
+            {"numeric": network.numeric, "drugs": network.drugs, "scaler": asdict(network.scaler)},
         )
         draft.write_document("epoch_losses", losses)
 
@@ -135,7 +142,9 @@ def predict_records(records: DataFrame, store: Store) -> Version:
     model = store.open(STEP_MODEL)
     predictions = load_step_network(model).predict(StepEncoder.load(model).steps(records))
     with store.replace(NETWORK_PREDICTIONS) as draft:
-        draft.write("predictions", predictions.select(*STEP_KEY, "padmno", "probabilities", "time_pred"))
+        draft.write(
+            "predictions", predictions.select(*STEP_KEY, "padmno", "probabilities", "time_pred")
+        )
     return draft
 
 
@@ -169,8 +178,12 @@ def workflow_summary(store: Store) -> DataFrame:
         "n_steps": (steps, "count(*)"),
         "n_groups": (splits, "count(DISTINCT padmno)"),
         "n_validation_groups": (splits.where("split = 'validation'"), "count(DISTINCT padmno)"),
-        "relevance_sum": (store.open(STEP_RELEVANCE).table("relevance"), "coalesce(sum(relevance), 0d)"),
-        "effect_abs_sum": (store.open(ADJUSTED_EFFECTS).table("effects"), "coalesce(sum(abs(effect)), 0d)"),
+        "relevance_sum": (
+            store.open(STEP_RELEVANCE).table("relevance"), "coalesce(sum(relevance), 0d)"
+        ),
+        "effect_abs_sum": (
+            store.open(ADJUSTED_EFFECTS).table("effects"), "coalesce(sum(abs(effect)), 0d)"
+        ),
     }
     scalars = {name: table.selectExpr(figure).scalar() for name, (table, figure) in figures.items()}
     return validate_step_model(store).withColumns(scalars).selectExpr(

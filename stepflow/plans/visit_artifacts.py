@@ -55,7 +55,9 @@ class VisitArtifacts:
         """In this order: the matrix, the proposed or learned graphs, and both effect matrices."""
         graphs = {LEARNED_GRAPHS: self.learned_graphs} if learn_graphs else {GRAPHS: self.graphs}
         effects = {name: partial(self.effects, kind) for kind, name in EFFECTS.items()}
-        return {name: ensure() for name, ensure in {MATRIX: self.matrix, **graphs, **effects}.items()}
+        return {
+            name: ensure() for name, ensure in {MATRIX: self.matrix, **graphs, **effects}.items()
+        }
 
     def matrix(self) -> Version:
         """The training visits' 0/1 matrix, as the tables ``rows`` and ``labels``."""
@@ -64,7 +66,9 @@ class VisitArtifacts:
             sizes, is_training = self._sizes_and_split
             concurrently(
                 self.store.spark,
-                lambda: draft.write("rows", one_hot_rows(self._read("patient_visits").where(is_training), sizes)),
+                lambda: draft.write(
+                    "rows", one_hot_rows(self._read("patient_visits").where(is_training), sizes)
+                ),
                 lambda: draft.write("labels", one_hot_labels(self._read("code_vocab"), sizes)),
             )
 
@@ -74,7 +78,9 @@ class VisitArtifacts:
         """The table ``graphs``, made from the proposed edges; see ``fetch_graph``."""
 
         def build(draft: Draft) -> None:
-            _write_graphs(draft, acyclic_graphs(self._read("visit_edges"), self._read("patient_visits")))
+            _write_graphs(
+                draft, acyclic_graphs(self._read("visit_edges"), self._read("patient_visits"))
+            )
 
         inputs = {name: self._fingerprint(name) for name in ("patient_visits", "visit_edges")}
         return self._ensure(GRAPHS, inputs, build)
@@ -131,14 +137,16 @@ def _write_graphs(draft: Draft, graphs: DataFrame) -> None:
 
 
 def fetch_graph(graphs: Version, visit_id: int, kind: str) -> DataFrame:
-    """One stored graph. The kind selects a folder and the sorted ids select pages within its files."""
+    """One stored graph. The kind selects a folder, and the sorted ids pages within its files."""
     return graphs.table("graphs").where((F.col("kind") == kind) & (F.col("visit_id") == visit_id))
 
 
 def build_relevance(visits: DataFrame, vocab: DataFrame, store: Store) -> Version:
-    """Publish the table ``relevance``, with the diagnosis and the procedure matrix as partitions."""
+    """Publish the table ``relevance``, with a partition for each kind's matrix."""
     with store.replace(RELEVANCE) as draft:
-        draft.write("relevance", code_drug_relevance(visits, vocabulary_sizes(vocab)), partition_by=["kind"])
+        draft.write(
+            "relevance", code_drug_relevance(visits, vocabulary_sizes(vocab)), partition_by=["kind"]
+        )
     return draft
 
 

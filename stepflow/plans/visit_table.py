@@ -20,11 +20,13 @@ VISIT_TABLE = "visit_table"
 def create_visit_table(
     visits: DataFrame, store: Store, relevance_for: Mapping[str, int] | None = None
 ) -> Version:
-    """Publish the table ``visits`` and, given vocabulary sizes, its ``relevance`` with the counts."""
+    """Publish the table ``visits`` and, given vocabulary sizes, its ``relevance``."""
     with store.replace(VISIT_TABLE) as draft:
         writes = [lambda: draft.write("visits", versions.as_undelivered(visits))]
         if relevance_for:
-            writes.append(lambda: draft.write("relevance", code_drug_relevance(visits, relevance_for)))
+            writes.append(
+                lambda: draft.write("relevance", code_drug_relevance(visits, relevance_for))
+            )
         concurrently(store.spark, *writes)
     return draft
 
@@ -46,12 +48,16 @@ def apply_deliveries(draft: Draft, deliveries: DataFrame, sizes: Mapping[str, in
     changes = versions.newer_versions(stored, versions.winning_versions(judged))
     writes = [
         lambda: draft.upsert("visits", changes, ["visit_id"]),
-        lambda: draft.upsert("rejected", versions.rejected_versions(judged), ["delivery_id", "entry_no"]),
+        lambda: draft.upsert(
+            "rejected", versions.rejected_versions(judged), ["delivery_id", "entry_no"]
+        ),
     ]
     if draft.has_table("relevance"):
         changes = materialize(changes)
         lists = list(CODE_LISTS.values())
         withdrawn = stored.join(changes, "visit_id", "left_semi").select(*lists)
-        relevance = revise_relevance(draft.table("relevance"), withdrawn, changes.select(*lists), sizes)
+        relevance = revise_relevance(
+            draft.table("relevance"), withdrawn, changes.select(*lists), sizes
+        )
         writes.append(lambda: draft.write("relevance", relevance))
     concurrently(draft.spark, *writes)

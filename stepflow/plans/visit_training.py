@@ -6,8 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepflow.models.descent import weights_from_table, weights_table
-from stepflow.models.recommender import Recommender, VisitTraining, recommendations, train_and_select
-from stepflow.models.visit_inputs import blank_features, interaction_matrix, molecule_features, visit_inputs
+from stepflow.models.recommender import (
+    Recommender,
+    VisitTraining,
+    recommendations,
+    train_and_select,
+)
+from stepflow.models.visit_inputs import (
+    blank_features,
+    interaction_matrix,
+    molecule_features,
+    visit_inputs,
+)
 from stepflow.operators.graphs import acyclic_graphs
 from stepflow.operators.review import EffectReview
 from stepflow.plans.visit_artifacts import sizes_and_split
@@ -39,7 +49,9 @@ def train_recommender(
     Besides the model, the output has the table ``epochs`` and the document ``best_epoch``.
     """
     spark = store.spark
-    visits, vocab = read_table(spark, folder, "patient_visits"), read_table(spark, folder, "code_vocab")
+    visits, vocab = (
+        read_table(spark, folder, "patient_visits"), read_table(spark, folder, "code_vocab")
+    )
     interactions = read_table(spark, folder, "drug_interactions")
     sizes, is_training = sizes_and_split(spark, folder)
 
@@ -67,7 +79,9 @@ def train_recommender(
             lambda: draft.write("fixed", weights_table(spark, model.fixed)),
             lambda: draft.write("epochs", epochs),
         )
-        draft.write_document("best_epoch", epochs.where(F.col("epoch_no") == best_epoch).first().asDict())
+        draft.write_document(
+            "best_epoch", epochs.where(F.col("epoch_no") == best_epoch).first().asDict()
+        )
         draft.write_document(
             "setup", {"sizes": sizes, "use_graphs": use_graphs, **asdict(settings)}
         )
@@ -78,7 +92,9 @@ def score_visits(folder: str, store: Store) -> DataFrame:
     """The visits in ``folder`` scored by the stored recommender, ready for ``evaluation``."""
     stored = store.open(RECOMMENDER)
     setup = stored.document("setup")
-    model = Recommender(weights_from_table(stored.table("weights")), weights_from_table(stored.table("fixed")))
+    model = Recommender(
+        weights_from_table(stored.table("weights")), weights_from_table(stored.table("fixed"))
+    )
     return model.score(_prepare_inputs(store.spark, folder, setup["sizes"], setup["use_graphs"]))
 
 
@@ -90,7 +106,11 @@ def recommend(folder: str, store: Store) -> Version:
     return draft
 
 
-def _prepare_inputs(spark: SparkSession, folder: str, sizes: dict[str, int], use_graphs: bool) -> DataFrame:
+def _prepare_inputs(
+    spark: SparkSession, folder: str, sizes: dict[str, int], use_graphs: bool
+) -> DataFrame:
     visits = read_table(spark, folder, "patient_visits")
-    graphs = acyclic_graphs(read_table(spark, folder, "visit_edges"), visits) if use_graphs else None
+    graphs = (
+        acyclic_graphs(read_table(spark, folder, "visit_edges"), visits) if use_graphs else None
+    )
     return visit_inputs(visits, sizes, graphs)

@@ -6,7 +6,12 @@ from stepflow.domain import SOURCE_KINDS
 from stepflow.operators import cooccurrence, dependency
 from stepflow.operators.cooccurrence import CELL_KEY
 from stepflow.operators.splits import is_training_patient
-from stepflow.plans.visit_artifacts import VisitArtifacts, build_relevance, export_wide_relevance, sizes_and_split
+from stepflow.plans.visit_artifacts import (
+    VisitArtifacts,
+    build_relevance,
+    export_wide_relevance,
+    sizes_and_split,
+)
 from stepflow.plans.visit_table import create_visit_table, merge_deliveries
 from stepflow.queries.inputs import fit_review, read_sizes
 from stepflow.sources.store import Store
@@ -39,13 +44,15 @@ def visit_relevance_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def relevance_wide_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the relevance with a column per drug and return the rows as they were written."""
     vocab = read_table(spark, folder, "code_vocab")
-    matrices = export_wide_relevance(_visits(spark, folder), vocab, Store.scratch(spark)).table("matrices")
+    matrices = export_wide_relevance(_visits(spark, folder), vocab, Store.scratch(spark)).table(
+        "matrices"
+    )
     cells = ", ".join(matrices.drop("kind", "row_label").columns)
     return matrices.selectExpr("row_label", f"cast(array({cells}) AS array<double>) AS cells")
 
 
 def visit_effects_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and store every code's effect on every drug, as a risk difference in training visits."""
+    """Build and store every code's effect on every drug, as a risk difference."""
     artifacts = VisitArtifacts(folder, Store.scratch(spark))
     diagnoses, procedures = (artifacts.effects(kind).table("effects") for kind in SOURCE_KINDS)
     return diagnoses.union(procedures)

@@ -17,7 +17,8 @@ def _relevance_of(table: str) -> str:
     )
     SELECT kind, code, med_code, coalesce(codes.n, 0) AS n_code, coalesce(joint.n, 0) AS n_joint,
         n_joint / codes.n AS relevance
-    FROM ({_GRID}) LEFT JOIN codes USING (kind, code) LEFT JOIN joint USING (kind, code, med_code)"""
+    FROM ({_GRID})
+    LEFT JOIN codes USING (kind, code) LEFT JOIN joint USING (kind, code, med_code)"""
 
 
 VISIT_RELEVANCE_BUILD = _relevance_of("patient_visits")
@@ -92,4 +93,5 @@ visit_pairs AS (
 CODE_PAIR_DEPENDENCY = f"{WITH_DEPENDENCIES} SELECT * FROM dependent"
 
 VISIT_DEPENDENT_PAIRS = f"""{WITH_DEPENDENCIES}
-SELECT visit_pairs.*, r, gain FROM visit_pairs JOIN dependent USING (kind_a, code_a, kind_b, code_b)"""
+SELECT visit_pairs.*, r, gain
+FROM visit_pairs JOIN dependent USING (kind_a, code_a, kind_b, code_b)"""

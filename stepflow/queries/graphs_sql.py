@@ -25,5 +25,6 @@ reach AS (
 SELECT patient_visits.visit_id, count(links.src)::INT AS n_edges,
     count(reach.src)::INT AS n_cyclic_edges, count(reach.src) = 0 AS is_acyclic
 FROM patient_visits LEFT JOIN links USING (visit_id)
-LEFT JOIN reach ON reach.visit_id = links.visit_id AND reach.src = links.dst AND reach.dst = links.src
+LEFT JOIN reach
+    ON reach.visit_id = links.visit_id AND reach.src = links.dst AND reach.dst = links.src
 GROUP BY patient_visits.visit_id"""

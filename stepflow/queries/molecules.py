@@ -41,13 +41,17 @@ def drug_molecule_cliques(spark: SparkSession, folder: str) -> DataFrame:
 def drug_embedding_pool(spark: SparkSession, folder: str) -> DataFrame:
     """One vector per drug from its molecules' embeddings, plain and weighted by relevance."""
     vocab = read_table(spark, folder, "code_vocab")
-    pooled = molecules.pool_drug_embeddings(_relevance(spark, folder), vocab, molecules.embedding_width(vocab))
+    pooled = molecules.pool_drug_embeddings(
+        _relevance(spark, folder), vocab, molecules.embedding_width(vocab)
+    )
     return molecules.by_dimension(pooled, "med_code")
 
 
 def visit_input_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each visit's diagnoses, procedures and previous drugs as three pooled vectors."""
-    visits, vocab = read_table(spark, folder, "patient_visits"), read_table(spark, folder, "code_vocab")
+    visits, vocab = (
+        read_table(spark, folder, "patient_visits"), read_table(spark, folder, "code_vocab")
+    )
     width = molecules.embedding_width(vocab)
     pooled = molecules.pool_visit_embeddings(visits, _relevance(spark, folder), vocab, width)
     return molecules.by_dimension(pooled, "visit_id")

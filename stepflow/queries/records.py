@@ -70,7 +70,9 @@ def step_multihot(spark: SparkSession, folder: str) -> DataFrame:
     records = read_records(spark, folder)
     drugs = steps.drug_names(records)
     numbered = steps.unfold_steps(records, vocabulary=drugs)
-    return steps.with_drug_flags(numbered, len(drugs)).select(*STEP_KEY, "target_flags", "prev_flags")
+    return steps.with_drug_flags(numbered, len(drugs)).select(
+        *STEP_KEY, "target_flags", "prev_flags"
+    )
 
 
 def patient_group_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,8 +100,10 @@ SELECT record_id, coalesce({present("padmno")}, 'nan') AS padmno, {cleaned_featu
 FROM treatment_records"""
 
 CATEGORY_MAPPINGS = " UNION ALL ".join(
-    f"""SELECT '{name}' AS feature, category, (row_number() OVER (ORDER BY category) - 1)::INT AS code
-    FROM (SELECT DISTINCT coalesce({present(name)}, 'Unknown') AS category FROM treatment_records)"""
+    f"""SELECT '{name}' AS feature, category,
+        (row_number() OVER (ORDER BY category) - 1)::INT AS code
+    FROM (SELECT DISTINCT coalesce({present(name)}, 'Unknown') AS category
+          FROM treatment_records)"""
     for name in TEXT_FEATURES
 )
 
@@ -132,6 +134,6 @@ findings AS (
 SELECT *, n_rows = n_keys AND n_absent = 0 AND n_extra = 0 AS aligned FROM findings"""
 
 STORED_STEPS = f"""{WITH_STEPS}
-SELECT record_id, step, padmno, drug_combo_raw, drug_list, step_time, prev_combo_raw, prev_drug_list,
-    prev_step_time, cumulative_time_before_step, drug_path_value, step_time_scaled
+SELECT record_id, step, padmno, drug_combo_raw, drug_list, step_time, prev_combo_raw,
+    prev_drug_list, prev_step_time, cumulative_time_before_step, drug_path_value, step_time_scaled
 FROM steps"""

@@ -30,7 +30,7 @@ def step_relevance_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adjusted_effects_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and store each named feature's log-odds effect on each drug, given the earlier drugs."""
+    """Build and store each named feature's log-odds effect on each drug, given earlier drugs."""
     return step_workflow.build_adjusted_effects(_preprocessed_store(spark, folder)).table("effects")
 
 

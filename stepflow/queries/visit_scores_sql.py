@@ -61,7 +61,8 @@ usable AS (
 contests AS (
     SELECT visit_id, avg((sign(yes.logit - no.logit) + 1) / 2) AS area,
         sum(greatest(0, 1 - (yes.p - no.p))) AS margins
-    FROM judged yes JOIN judged no USING (visit_id) WHERE yes.is_true AND NOT no.is_true GROUP BY ALL
+    FROM judged yes JOIN judged no USING (visit_id)
+    WHERE yes.is_true AND NOT no.is_true GROUP BY ALL
 ), margin_losses AS (
     SELECT visit_id, tp + fp + fn + tn AS n_scored, tp + fn AS n_true,
         coalesce(margins, 0) / n_scored AS margin_loss
@@ -90,15 +91,18 @@ contests AS (
         list_sort(list(DISTINCT {{'score': score, 'token': token_code}}), 'DESC') AS candidates
     FROM decoder_scores WHERE isfinite(score) GROUP BY visit_id, slot
 ), decoding AS (
-    SELECT DISTINCT visit_id, 0::BIGINT AS turn, candidates[1:0] AS picks, false AS stopped FROM slots
+    SELECT DISTINCT visit_id, 0::BIGINT AS turn, candidates[1:0] AS picks, false AS stopped
+    FROM slots
     UNION ALL
     SELECT visit_id, turn,
         CASE WHEN best.token NOT IN (131, 132) THEN list_append(picks, best) ELSE picks END,
         coalesce(best.token IN (131, 132), false)
     FROM (
         SELECT slots.visit_id, slots.turn, picks, list_filter(candidates, lambda candidate: NOT
-            list_contains(list_transform(picks, lambda pick: pick.token), candidate.token))[1] AS best
-        FROM decoding JOIN slots ON slots.visit_id = decoding.visit_id AND slots.turn = decoding.turn + 1
+            list_contains(list_transform(picks, lambda pick: pick.token), candidate.token)
+        )[1] AS best
+        FROM decoding
+        JOIN slots ON slots.visit_id = decoding.visit_id AND slots.turn = decoding.turn + 1
         WHERE NOT stopped
     )
 ), decoded AS (
@@ -127,14 +131,17 @@ FROM measured LEFT JOIN contests USING (visit_id) GROUP BY patient_id"""
 
 PATIENT_PRECISION_AT_K = f"""{WITH_SCORES},
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY logit DESC, med_code DESC) AS rank_no
+    SELECT *,
+        row_number() OVER (PARTITION BY visit_id ORDER BY logit DESC, med_code DESC) AS rank_no
     FROM judged
 ), per_visit AS (
     SELECT patient_id, avg(is_true::INT) FILTER (rank_no <= 1) AS at_1,
-        avg(is_true::INT) FILTER (rank_no <= 3) AS at_3, avg(is_true::INT) FILTER (rank_no <= 5) AS at_5
+        avg(is_true::INT) FILTER (rank_no <= 3) AS at_3,
+        avg(is_true::INT) FILTER (rank_no <= 5) AS at_5
     FROM ranked GROUP BY visit_id, patient_id
 )
-SELECT patient_id, count(*) AS n_visits, avg(at_1) AS p_at_1, avg(at_3) AS p_at_3, avg(at_5) AS p_at_5
+SELECT patient_id, count(*) AS n_visits,
+    avg(at_1) AS p_at_1, avg(at_3) AS p_at_3, avg(at_5) AS p_at_5
 FROM per_visit GROUP BY patient_id"""
 
 DECODED_LIST_METRICS = f"""{WITH_SCORES},
@@ -196,4 +203,5 @@ SELECT visit_id, log_loss, 0.95 * log_loss + 0.05 * margin_loss AS base_loss,
     CASE WHEN ddi_rate <= 0.06 THEN 1 ELSE exp(2.5 * (1 - ddi_rate / 0.06)) END AS beta,
     beta * base_loss + (1 - beta) * penalty AS loss
 FROM (SELECT visit_id, avg({LOG_LOSS}) AS log_loss FROM judged GROUP BY visit_id)
-JOIN measured USING (visit_id) JOIN margin_losses USING (visit_id) JOIN penalties USING (visit_id)"""
+JOIN measured USING (visit_id) JOIN margin_losses USING (visit_id)
+JOIN penalties USING (visit_id)"""

@@ -20,7 +20,8 @@ def visit_records_flatten(spark: SparkSession, folder: str) -> DataFrame:
 def visit_code_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every visit's diagnoses, procedures and drugs in one long table, with their names."""
     return visits.named_code_rows(
-        read_table(spark, folder, "patient_visits", spread=True), read_table(spark, folder, "code_vocab")
+        read_table(spark, folder, "patient_visits", spread=True),
+        read_table(spark, folder, "code_vocab"),
     )
 
 
@@ -52,7 +53,7 @@ def visit_matrix_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """The training matrix with a labelled 0/1 column per code, as causal discovery tools take it."""
+    """The training matrix with a labelled 0/1 column per code, for causal discovery tools."""
     return visits.one_hot_wide(visit_matrix_build(spark, folder), read_sizes(spark, folder))
 
 
@@ -60,5 +61,7 @@ def visit_deliveries_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the deliveries into a stored copy of the visits and return that table."""
     store = Store.scratch(spark)
     create_visit_table(read_table(spark, folder, "patient_visits"), store)
-    merged = merge_deliveries(read_table(spark, folder, "record_deliveries"), read_sizes(spark, folder), store)
+    merged = merge_deliveries(
+        read_table(spark, folder, "record_deliveries"), read_sizes(spark, folder), store
+    )
     return merged.table("visits").select(*VISIT_COLUMNS, "origin", "delivery_id")

@@ -30,7 +30,8 @@ visit_codes AS (
         CASE WHEN patient_no < 2 * count(*) OVER () // 3 THEN 'train' ELSE 'held_out' END AS split
     FROM patient_visits GROUP BY patient_id
 ), training_visits AS (
-    SELECT patient_visits.* FROM patient_visits JOIN patients USING (patient_id) WHERE split = 'train'
+    SELECT patient_visits.* FROM patient_visits JOIN patients USING (patient_id)
+    WHERE split = 'train'
 ), previous AS (
     SELECT visit_id, patient_id, lag(visit_id) OVER history AS prev_visit_id,
         {listed("lag(med_codes) OVER history")} AS prev_med_codes
@@ -60,7 +61,8 @@ versions AS (
 )"""
 
 VISIT_RECORDS_FLATTEN = f"""{WITH_DELIVERIES}
-SELECT delivery_id, entry_no, patient_id, visit_id, admitted_at, {listed("diag_codes")} AS diag_codes,
+SELECT delivery_id, entry_no, patient_id, visit_id, admitted_at,
+    {listed("diag_codes")} AS diag_codes,
     {listed("proc_codes")} AS proc_codes, {listed("med_codes")} AS med_codes
 FROM versions WHERE NOT is_null"""
 

@@ -81,7 +81,8 @@ class Version:
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[entry["format"]])
         return [
-            reader.load(f"{self.folder}/{part}", entry["format"]).selectExpr(*map(quoted, schema.names))
+            reader.load(f"{self.folder}/{part}", entry["format"])
+            .selectExpr(*map(quoted, schema.names))
             for part in entry["parts"]
         ]
 
@@ -90,7 +91,11 @@ class Draft(Version):
     """A version being written. What it has written so far can be read back."""
 
     def write(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
     ) -> None:
         """Set a table to ``rows``."""
         writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])

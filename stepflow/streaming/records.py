@@ -14,21 +14,29 @@ INGEST_QUARANTINE = "ingest_quarantine"
 LIVE_VOCABULARY = "live_vocabulary"
 
 
-def ingest_steps(records: DataFrame, store: Store, interval: str | None = None) -> list[StreamingQuery]:
+def ingest_steps(
+    records: DataFrame, store: Store, interval: str | None = None
+) -> list[StreamingQuery]:
     """Append the steps of good records to one table and bad records' reasons to another."""
     return [
-        append_to_table(unfold_steps(records).select(*STEP_COLUMNS), store, INGESTED_STEPS, interval),
+        append_to_table(
+            unfold_steps(records).select(*STEP_COLUMNS), store, INGESTED_STEPS, interval
+        ),
         append_to_table(rejected_records(records), store, INGEST_QUARANTINE, interval),
     ]
 
 
-def track_vocabulary(records: DataFrame, store: Store, interval: str | None = None) -> list[StreamingQuery]:
+def track_vocabulary(
+    records: DataFrame, store: Store, interval: str | None = None
+) -> list[StreamingQuery]:
     """Keep the table ``vocabulary`` current: ``(drug, drug_no, n_positive)``.
 
     The state is one count per drug. Numbers follow the names' order, so they are given anew after
     every batch.
     """
-    counts = drug_mentions(records).groupBy("drug").agg(F.count_if("is_positive").alias("n_positive"))
+    counts = (
+        drug_mentions(records).groupBy("drug").agg(F.count_if("is_positive").alias("n_positive"))
+    )
 
     def renumber(draft: Draft, all_counts: DataFrame) -> None:
         numbered = number_rows(all_counts, ["drug"], "drug_no")

@@ -22,17 +22,25 @@ def read_arrivals(
     return reader.parquet(inbox)
 
 
-def start(writer: DataStreamWriter, store: Store, output: str, interval: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, store: Store, output: str, interval: str | None
+) -> StreamingQuery:
     """Start a stream from the position saved for ``output``.
 
     It looks for new files every ``interval``, such as '1 minute'. Without one it works off the
     files that are there and stops.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{store.root}/{output}/position").trigger(**trigger).start()
+    return (
+        writer.option("checkpointLocation", f"{store.root}/{output}/position")
+        .trigger(**trigger)
+        .start()
+    )
 
 
-def append_to_table(rows: DataFrame, store: Store, output: str, interval: str | None) -> StreamingQuery:
+def append_to_table(
+    rows: DataFrame, store: Store, output: str, interval: str | None
+) -> StreamingQuery:
     """Append a stream to a Parquet table; Spark's own file log makes each row appear once."""
     writer = rows.writeStream.format("parquet").option("path", f"{store.root}/{output}/rows")
     return start(writer, store, output, interval)
@@ -58,7 +66,9 @@ def update_output(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         target = Store(batch.sparkSession, store.root)
-        stamp = [batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
+        stamp = [
+            batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id
+        ]
         current = target.latest(output)
         if current and current.notes.get("batch") == stamp:
             # Spark commits a batch's state only when its rows are consumed.
@@ -72,4 +82,6 @@ def update_output(
         finally:
             batch.unpersist()
 
-    return start(rows.writeStream.outputMode(output_mode).foreachBatch(publish), store, output, interval)
+    return start(
+        rows.writeStream.outputMode(output_mode).foreachBatch(publish), store, output, interval
+    )

@@ -82,7 +82,9 @@ def _measure(visits: DataFrame) -> DataFrame:
     metrics = set_metrics()
     return (
         visits.withColumn("truth", F.array_intersect(code_set("med_codes"), "scored"))
-        .selectExpr("*", "size(array_intersect(predicted, truth)) AS tp", "size(predicted) AS n_predicted")
+        .selectExpr(
+            "*", "size(array_intersect(predicted, truth)) AS tp", "size(predicted) AS n_predicted"
+        )
         .selectExpr("*", "n_predicted - tp AS fp", "size(truth) - tp AS fn")
         .withColumns({name: metrics[name] for name in ("jaccard", "f1")})
         .withColumn("admit_month", F.trunc("admitted_at", "month"))

@@ -27,7 +27,9 @@ def upsert_visits(
     return [update_output(deliveries, store, VISIT_TABLE, merge, "append", interval)]
 
 
-def track_relevance(visits: DataFrame, store: Store, interval: str | None = None) -> list[StreamingQuery]:
+def track_relevance(
+    visits: DataFrame, store: Store, interval: str | None = None
+) -> list[StreamingQuery]:
     """Keep the table ``relevance`` current for the codes and drugs that were listed together.
 
     The state is one count per such pair, so the vocabulary bounds it.
@@ -36,10 +38,14 @@ def track_relevance(visits: DataFrame, store: Store, interval: str | None = None
     def divide(draft: Draft, all_counts: DataFrame) -> None:
         draft.write("relevance", relevance_of_counts(all_counts))
 
-    return [update_output(listing_counts(visits), store, LIVE_RELEVANCE, divide, "complete", interval)]
+    return [
+        update_output(listing_counts(visits), store, LIVE_RELEVANCE, divide, "complete", interval)
+    ]
 
 
-def track_previous_drugs(visits: DataFrame, store: Store, interval: str | None = None) -> list[StreamingQuery]:
+def track_previous_drugs(
+    visits: DataFrame, store: Store, interval: str | None = None
+) -> list[StreamingQuery]:
     """Keep the table ``visits`` with each visit's predecessor right while visits come in any order.
 
     The stored table is the state. Spark's keyed state would hold a patient's whole history in one
@@ -53,7 +59,9 @@ def link_visits(draft: Draft, arrived: DataFrame) -> None:
     """Upsert the arrived visits and the stored ones that now have another predecessor."""
     visits = arrived.withColumn("is_new", F.lit(True))
     if draft.has_table("visits"):
-        stored = draft.table("visits").select(*arrived.columns).join(arrived, "visit_id", "left_anti")
+        stored = (
+            draft.table("visits").select(*arrived.columns).join(arrived, "visit_id", "left_anti")
+        )
         visits = visits.unionByName(_neighbours(stored, arrived).withColumn("is_new", F.lit(False)))
     visits = visits.persist()
     try:

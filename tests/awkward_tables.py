@@ -49,7 +49,9 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -77,11 +79,18 @@ def fixed_tables(seed: int = 0) -> dict[str, list[dict]]:
     drugs = range(-1, SIZES["Med"] + 1)
     return {
         "code_vocab": [
-            dict(kind=kind, code=code, word=f"{kind} {code}", embedding=[pick.gauss() for _ in range(16)])
+            dict(
+                kind=kind,
+                code=code,
+                word=f"{kind} {code}",
+                embedding=[pick.gauss() for _ in range(16)],
+            )
             for kind, size in SIZES.items()
             for code in range(size)
         ],
-        "drug_interactions": [dict(med_a=a, med_b=b) for a in drugs for b in drugs if pick.random() < 0.15],
+        "drug_interactions": [
+            dict(med_a=a, med_b=b) for a in drugs for b in drugs if pick.random() < 0.15
+        ],
         "drug_molecules": [
             dict(med_code=drug, list_no=no, smiles=pick.choice([None, "", "CC"]),
                  is_valid=pick.choice([True, True, False, None]))
@@ -103,7 +112,9 @@ def _with_copies(pick: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _time(pick: random.Random) -> datetime:
-    return datetime(2023, 1, 1) + timedelta(days=45 * pick.randrange(12), microseconds=pick.randrange(2))
+    return datetime(2023, 1, 1) + timedelta(
+        days=45 * pick.randrange(12), microseconds=pick.randrange(2)
+    )
 
 
 def _number(pick: random.Random, usual: float) -> float | None:
@@ -111,19 +122,26 @@ def _number(pick: random.Random, usual: float) -> float | None:
 
 
 def _logit(pick: random.Random) -> float | None:
-    return _number(pick, pick.choice([0.0, -0.0, 1.0, -1.0, 999.0, -999.0, *[pick.gauss(-0.5, 2)] * 6]))
+    return _number(
+        pick, pick.choice([0.0, -0.0, 1.0, -1.0, 999.0, -999.0, *[pick.gauss(-0.5, 2)] * 6])
+    )
 
 
 def _records(pick: random.Random) -> list[dict]:
     histories = list(_ODD_HISTORIES)
     for _ in range(90):
-        combos = ["*".join(pick.choices(_DRUGS, k=pick.randint(1, 3))) for _ in range(pick.randint(1, 4))]
+        combos = [
+            "*".join(pick.choices(_DRUGS, k=pick.randint(1, 3))) for _ in range(pick.randint(1, 4))
+        ]
         histories.append(("-".join(combos), "+".join(str(pick.randrange(40)) for _ in combos)))
     schema = StructType.fromDDL(SCHEMAS["treatment_records"])
     numeric = [column.name for column in schema if column.dataType == DoubleType()]
     records = [
         {name: _number(pick, float(pick.randint(-1, 3))) for name in numeric}
-        | {name: pick.choice(_TEXTS) for name in ("drug_path", "out_diagnosis_code", "sex", "home_district")}
+        | {
+            name: pick.choice(_TEXTS)
+            for name in ("drug_path", "out_diagnosis_code", "sex", "home_district")
+        }
         | dict(
             padmno=pick.choice(["000000000", f"{pick.randrange(60):09}", pick.choice(_TEXTS)]),
             drug_sequence=sequence,
@@ -144,7 +162,9 @@ def _records(pick: random.Random) -> list[dict]:
 def _step_scores(pick: random.Random, records: list[dict]) -> list[dict]:
     def logits() -> list | None:
         drugs = pick.sample([*_DRUGS, "Elsewhere", "OnlyRejected", None], pick.randrange(12))
-        return pick.choice([None, *[[dict(drug=drug, logit=_logit(pick)) for drug in drugs] + [None]] * 9])
+        return pick.choice(
+            [None, *[[dict(drug=drug, logit=_logit(pick)) for drug in drugs] + [None]] * 9]
+        )
 
     return [
         dict(record_id=record["record_id"], step=step, time_pred=_logit(pick), drug_logits=logits())
@@ -169,7 +189,9 @@ def _visits(pick: random.Random) -> list[dict]:
     return [
         dict(
             visit_id=visit_id,
-            patient_id=pick.choice([HOT_PATIENT, FIRST_ID + pick.randrange(30), FIRST_ID + pick.randrange(24, 30)]),
+            patient_id=pick.choice(
+                [HOT_PATIENT, FIRST_ID + pick.randrange(30), FIRST_ID + pick.randrange(24, 30)]
+            ),
             admitted_at=_time(pick),
             **_code_lists(pick, stray_share=0.15),
         )
@@ -181,7 +203,9 @@ def _deliveries(pick: random.Random) -> list[dict]:
     def version() -> dict | None:
         visit = dict(visit_id=FIRST_ID + pick.randrange(115, 145), admitted_at=_time(pick))
         visit |= _code_lists(pick, stray_share=0.04)
-        return pick.choice([None, visit | {"visit_id": None}, visit | {"admitted_at": None}, *[visit] * 12])
+        return pick.choice(
+            [None, visit | {"visit_id": None}, visit | {"admitted_at": None}, *[visit] * 12]
+        )
 
     return [
         dict(
@@ -205,11 +229,24 @@ def _visit_scores(pick: random.Random) -> list[dict]:
 def _edges(pick: random.Random, visits: list[dict]) -> list[dict]:
     edges = []
     for visit in [*visits[5:], visits[0] | {"visit_id": 1}]:
-        own = [(k, code) for k, column in CODE_LISTS.items() for code in visit[column] or [] if code is not None]
+        own = [
+            (k, code)
+            for k, column in CODE_LISTS.items()
+            for code in visit[column] or []
+            if code is not None
+        ]
         for _ in range(pick.choice([0, 3, 12, 40])):
-            (src_kind, src_code), (dst_kind, dst_code) = pick.choices([*own, ("Med", 7), ("diag", 1)], k=2)
+            (src_kind, src_code), (dst_kind, dst_code) = pick.choices(
+                [*own, ("Med", 7), ("diag", 1)], k=2
+            )
             edges.append(
-                dict(visit_id=visit["visit_id"], src_kind=src_kind, src_code=src_code, dst_kind=dst_kind, dst_code=dst_code)
+                dict(
+                    visit_id=visit["visit_id"],
+                    src_kind=src_kind,
+                    src_code=src_code,
+                    dst_kind=dst_kind,
+                    dst_code=dst_code,
+                )
             )
     return edges
 
@@ -228,7 +265,11 @@ def _training_log(pick: random.Random) -> list[dict]:
 
     def batches() -> list | None:
         entries = [
-            dict(n_rows=pick.choice([None, 0, 16, 2**31 - 1]), loss=_number(pick, pick.random()), ddi_loss=_number(pick, 0.5))
+            dict(
+                n_rows=pick.choice([None, 0, 16, 2**31 - 1]),
+                loss=_number(pick, pick.random()),
+                ddi_loss=_number(pick, 0.5),
+            )
             for _ in range(pick.randrange(5))
         ]
         return pick.choice([None, entries, entries * 2, [*entries, None]])

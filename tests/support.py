@@ -56,7 +56,9 @@ def keyed(table: DataFrame | pa.Table, *key: str) -> dict[Any, dict]:
     return by_key
 
 
-def assert_same_rows(actual: Sequence[dict], expected: Sequence[dict], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: Sequence[dict], expected: Sequence[dict], tolerance: float = 1e-9
+) -> None:
     """The same rows in any order; rows must differ in more than their floating-point values."""
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
@@ -67,7 +69,9 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """The same column names, kinds of value and rows as the SQL gives."""
     actual, expected = result.toArrow(), run_sql(statement, folder)
     assert actual.column_names == expected.column_names
-    assert list(map(_leaf_type, actual.schema.types)) == list(map(_leaf_type, expected.schema.types))
+    assert list(map(_leaf_type, actual.schema.types)) == list(
+        map(_leaf_type, expected.schema.types)
+    )
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
@@ -81,7 +85,8 @@ def assert_gradient(loss: Callable[[], float], weights: dict, gradient: dict) ->
             weights[name] = original + shift * direction
             losses.append(loss())
         slope = (losses[0] - losses[1]) / (2 * step)
-        assert slope != 0 and math.isclose(slope, (gradient[name] * direction).sum(), rel_tol=1e-4), name
+        predicted = (gradient[name] * direction).sum()
+        assert slope != 0 and math.isclose(slope, predicted, rel_tol=1e-4), name
 
 
 def _leaf_type(data_type: pa.DataType) -> pa.DataType:
@@ -98,9 +103,13 @@ def _exact_part(value: Any) -> str:
 
 def _is_close(got: Any, wanted: Any, tolerance: float) -> bool:
     if isinstance(got, dict) and isinstance(wanted, dict):
-        return got.keys() == wanted.keys() and all(_is_close(got[k], wanted[k], tolerance) for k in got)
+        return got.keys() == wanted.keys() and all(
+            _is_close(got[k], wanted[k], tolerance) for k in got
+        )
     if isinstance(got, list) and isinstance(wanted, list):
-        return len(got) == len(wanted) and all(_is_close(*pair, tolerance) for pair in zip(got, wanted))
+        return len(got) == len(wanted) and all(
+            _is_close(*pair, tolerance) for pair in zip(got, wanted)
+        )
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)

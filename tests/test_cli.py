@@ -6,7 +6,8 @@ import pytest
 from stepflow.cli import main
 
 # No record ids, only some of the named features, and further features with awkward names.
-EXPORT = "PADMNO,drug.sequence,drug.time,drug.path,severity,surgery_NO,lab.value,home ward\n" + "".join(
+HEADER = "PADMNO,drug.sequence,drug.time,drug.path,severity,surgery_NO,lab.value,home ward\n"
+EXPORT = HEADER + "".join(
     f"{no // 2:03},A*B-{'BC'[no % 2]}-A,{no}+2+{no % 5},x,{no % 3},{no % 2},{no / 7},w{no % 4}\n"
     for no in range(30)
 )
@@ -59,5 +60,7 @@ def test_the_visit_jobs(run, store, awkward, tmp_path):
 
     assert store.open("learned_graphs").table("graphs").count() == 3 * len(visits)
     assert store.open("visit_table").has_table("relevance")
-    for output, table in (("recommendations",) * 2, ("previous_drugs", "visits"), ("visit_numbering", "result")):
+    for output, table in (
+        ("recommendations",) * 2, ("previous_drugs", "visits"), ("visit_numbering", "result")
+    ):
         assert store.open(output).table(table).count() == len(visits)

@@ -29,7 +29,9 @@ def test_every_cell_survives_export_and_import(spark, folder, tmp_path):
 
 @pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize("first_header", ["PADMNO", '"PADMNO"'])
-def test_a_byte_order_mark_and_windows_line_ends_are_accepted(spark, tmp_path, first_header, multi_line):
+def test_a_byte_order_mark_and_windows_line_ends_are_accepted(
+    spark, tmp_path, first_header, multi_line
+):
     text = HEADER.replace("PADMNO", first_header) + "\r\n007,1-2,3,岚\r\n"
     path = export_of(tmp_path, text, text, encoding="utf-8-sig")
     labels = {"padmno": "007", "drug_sequence": "1-2", "drug_time": "3", "drug_path": "岚"}
@@ -48,7 +50,9 @@ def test_a_file_with_another_header_fails_instead_of_shifting_cells(spark, tmp_p
 
 
 def test_lines_are_numbered_across_files_when_there_is_no_record_id(spark, tmp_path, as_if_huge):
-    files = [HEADER + "".join(f'\n{no},A,1,"x\ny"' for no in part) for part in (range(5), range(5, 40))]
+    files = [
+        HEADER + "".join(f'\n{no},A,1,"x\ny"' for no in part) for part in (range(5), range(5, 40))
+    ]
     records = keyed(read_export(spark, export_of(tmp_path, *files)), "record_id")
     assert {no: row["padmno"] for no, row in records.items()} == {no: str(no) for no in range(40)}
 
@@ -62,4 +66,8 @@ def test_further_columns_are_typed_by_their_values(spark, tmp_path):
         ("ward", "string"),
         ("unused", "double"),
     ]
-    assert [tuple(row)[5:] for row in records.collect()] == [(2.0, 1.5, "7", None), (None, None, "B 2", None)]
+    assert (
+        [tuple(row)[5:] for row in records.collect()] == [
+            (2.0, 1.5, "7", None), (None, None, "B 2", None)
+        ]
+    )

@@ -76,7 +76,9 @@ def test_graph_queries_match_the_slow_search(spark, folder):
         }
         nodes = [(kind, code) for kind in codes for code in codes[kind]]
         by_ends = {
-            tuple(nodes.index((edge[f"{end}_kind"], edge[f"{end}_code"])) for end in ("src", "dst")): edge
+            tuple(
+                nodes.index((edge[f"{end}_kind"], edge[f"{end}_code"])) for end in ("src", "dst")
+            ): edge
             for edge in proposed[visit["visit_id"]]
         }
         kept = [by_ends[ends] for ends in remove_cycles_slowly(sorted(by_ends))]

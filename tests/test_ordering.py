@@ -18,7 +18,11 @@ from tests.support import assert_same_rows, rows_of, settings
 def test_scans_match_a_sequential_pass(spark, rows_per_slice):
     pick = random.Random(1)
     rows = [
-        (pick.choice(["hot", "hot", 'q"\\', "𠮷", "ﾒ", str(row)]), row, pick.choice([None, *range(9)]))
+        (
+            pick.choice(["hot", "hot", 'q"\\', "𠮷", "ﾒ", str(row)]),
+            row,
+            pick.choice([None, *range(9)]),
+        )
         for row in pick.sample(range(-100, 100), 150)
     ]
     expected = []
@@ -54,7 +58,9 @@ def test_scans_match_a_sequential_pass(spark, rows_per_slice):
 
 
 def test_a_dominant_group_is_cut_into_slices_of_similar_size(spark):
-    rows = spark.range(60_000).selectExpr("if(id < 40000, 7, id) AS patient", "xxhash64(id) AS time")
+    rows = spark.range(60_000).selectExpr(
+        "if(id < 40000, 7, id) AS patient", "xxhash64(id) AS time"
+    )
     with settings(spark, {sizing.MAX_TASK_ROWS: 3000}):
         pieces = OrderedRows.of(rows, ["patient", "time"]).pieces(["patient"])
     sizes = [row["count"] for row in pieces.groupBy("slice_no").count().collect()]

@@ -47,7 +47,9 @@ def test_quantiles_interpolate_and_pass_over_nulls(spark):
 
 
 def test_integers_too_large_for_doubles_keep_every_digit(spark):
-    values = sorted([-(2**63), 2**63 - 1, *range(2**62, 2**62 + 5000), *range(-(2**62), 50 - 2**62)])
+    values = sorted(
+        [-(2**63), 2**63 - 1, *range(2**62, 2**62 + 5000), *range(-(2**62), 50 - 2**62)]
+    )
     ranks = (0, 17, 2500, 5051)
     found = order_statistics(spark.createDataFrame(pa.table({"id": values})), lambda n: ranks)
     assert found["id"].at_rank == {rank: values[rank] for rank in ranks}

@@ -17,12 +17,22 @@ from stepflow.queries.molecules_sql import WITH_MOLECULES
 from stepflow.queries.visits_sql import WITH_VISITS
 from stepflow.sources.tables import literal_table, read_table
 from tests.awkward_tables import HOT_PATIENT, SIZES
-from tests.support import AS_IF_HUGE, assert_gradient, assert_same_rows, keyed, rows_of, run_sql, settings
+from tests.support import (
+    AS_IF_HUGE,
+    assert_gradient,
+    assert_same_rows,
+    keyed,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 
 @pytest.fixture(scope="module")
 def tables(spark, awkward) -> dict:
-    names = ("patient_visits", "visit_edges", "code_vocab", "molecule_relevance", "drug_interactions")
+    names = (
+        "patient_visits", "visit_edges", "code_vocab", "molecule_relevance", "drug_interactions"
+    )
     return {name: read_table(spark, awkward, name) for name in names}
 
 
@@ -34,11 +44,17 @@ def review(tables) -> EffectReview:
 @pytest.fixture(scope="module")
 def model(tables, review) -> Recommender:
     """An untrained model with weights large enough for every layer to matter."""
-    fixed = review.as_arrays() | visit_inputs.molecule_features(tables["molecule_relevance"], tables["code_vocab"], SIZES)
-    fixed["interactions"] = visit_inputs.interaction_matrix(tables["drug_interactions"], SIZES["Med"])
+    fixed = review.as_arrays() | visit_inputs.molecule_features(
+        tables["molecule_relevance"], tables["code_vocab"], SIZES
+    )
+    fixed["interactions"] = visit_inputs.interaction_matrix(
+        tables["drug_interactions"], SIZES["Med"]
+    )
     random = np.random.default_rng(0)
     shapes = visit_network.initial_weights(SIZES, fixed, 4, np.zeros(SIZES["Med"]), seed=0)
-    return Recommender({name: random.normal(0, 0.3, value.shape) for name, value in shapes.items()}, fixed)
+    return Recommender(
+        {name: random.normal(0, 0.3, value.shape) for name, value in shapes.items()}, fixed
+    )
 
 
 def inputs_of(tables: dict, visits=None):
@@ -52,7 +68,9 @@ def logits_of(model: Recommender, inputs) -> dict[int, list[float]]:
 
 def test_the_recurrence_equals_a_loop():
     random = np.random.default_rng(0)
-    keep, drive = random.random((37, 3)) * (random.random((37, 1)) < 0.9), random.normal(size=(37, 3))
+    keep, drive = (
+        random.random((37, 3)) * (random.random((37, 1)) < 0.9), random.normal(size=(37, 3))
+    )
     states = [np.full(3, 2.0)]
     for row_keep, row_drive in zip(keep, drive):
         states.append(row_keep * states[-1] + row_drive)
@@ -71,15 +89,21 @@ def test_the_gradient_is_that_of_the_loss(tables, model):
 
 def test_the_loss_is_the_reported_training_objective(spark, tables, model):
     random = np.random.default_rng(0)
-    logits, truth = random.normal(-1, 2, (60, SIZES["Med"])), random.integers(2, size=(60, SIZES["Med"]))
+    logits, truth = (
+        random.normal(-1, 2, (60, SIZES["Med"])), random.integers(2, size=(60, SIZES["Med"]))
+    )
     rows = [
         (no, np.flatnonzero(truth[no]), [(logit, drug) for drug, logit in enumerate(logits[no])])
         for no in range(60)
     ]
     scored = literal_table(
-        spark, rows, "visit_id INT, med_codes ARRAY<INT>, scores ARRAY<STRUCT<logit DOUBLE, med_code INT>>"
+        spark,
+        rows,
+        "visit_id INT, med_codes ARRAY<INT>, scores ARRAY<STRUCT<logit DOUBLE, med_code INT>>",
+    )
+    reported = (
+        training_objective(scored, tables["drug_interactions"]).orderBy("visit_id").toPandas()
     )
-    reported = training_objective(scored, tables["drug_interactions"]).orderBy("visit_id").toPandas()
     assert reported["beta"].min() < reported["beta"].max() == 1
     loss = visit_network.objective(logits, truth, model.fixed["interactions"])[0]
     assert loss == pytest.approx(reported["loss"].to_numpy())
@@ -87,7 +111,9 @@ def test_the_loss_is_the_reported_training_objective(spark, tables, model):
 
 def test_the_model_nudges_scores_as_the_review_does(tables, model, review):
     silent = Recommender({name: 0 * value for name, value in model.weights.items()}, model.fixed)
-    zeros = F.expr(f"transform(array_repeat(0d, {SIZES['Med']}), (logit, med_code) -> struct(logit, med_code))")
+    zeros = F.expr(
+        f"transform(array_repeat(0d, {SIZES['Med']}), (logit, med_code) -> struct(logit, med_code))"
+    )
     reviewed = review.with_reviewed_scores(tables["patient_visits"].withColumn("scores", zeros))
     expected = dict(reviewed.select("visit_id", "reviewed_scores.logit").collect())
     assert {nudge for row in expected.values() for nudge in row} == {-0.01, 0.0, 0.01}
@@ -98,12 +124,16 @@ def test_tokens_hold_the_roles_of_the_causal_graphs(tables):
     roles = node_roles(acyclic_graphs(tables["visit_edges"], tables["patient_visits"]))
     expected = roles.where(f"kind = 'Diag' AND code BETWEEN 0 AND {SIZES['Diag'] - 1}")
     tokens = inputs_of(tables).select("visit_id", F.explode("Diag").alias("token"))
-    assert_same_rows(rows_of(tokens), rows_of(expected.selectExpr("visit_id", "code * 4 + node_role AS token")))
+    assert_same_rows(
+        rows_of(tokens), rows_of(expected.selectExpr("visit_id", "code * 4 + node_role AS token"))
+    )
 
 
 def test_code_features_are_the_means_over_each_visits_molecule_edges(tables, model, awkward):
     (batch,) = inputs_of(tables).toArrow().combine_chunks().to_batches()
-    branch = visit_network.Branch("Diag", model.weights, model.fixed, visit_inputs.unpack_visits(batch))
+    branch = visit_network.Branch(
+        "Diag", model.weights, model.fixed, visit_inputs.unpack_visits(batch)
+    )
     visit_ids = batch["visit_id"].to_numpy()[branch.rows]
     found = dict(zip(zip(visit_ids, branch.codes), branch.features.reshape(len(visit_ids), -1, 16)))
 
@@ -132,48 +162,80 @@ def test_a_history_cut_into_pieces_scores_as_in_one_piece(spark, tables, model):
 
 def test_a_visits_drugs_reach_only_the_patients_later_visits(tables, model):
     visits = tables["patient_visits"]
-    history = [row.visit_id for row in visits.where(F.col("patient_id") == HOT_PATIENT).orderBy(*VISIT_ORDER).collect()]
+    history = [
+        row.visit_id
+        for row in visits.where(F.col("patient_id") == HOT_PATIENT).orderBy(*VISIT_ORDER).collect()
+    ]
     other_drugs = F.expr(f"if(visit_id = {history[-4]}, array(0, 1, 2, 3, 4, 5, 6, 7), med_codes)")
     before = logits_of(model, inputs_of(tables))
     after = logits_of(model, inputs_of(tables, visits.withColumn("med_codes", other_drugs)))
-    assert {visit for visit in before if before[visit] != pytest.approx(after[visit], abs=1e-12)} == set(history[-3:])
+    assert (
+        {
+            visit for visit in before if before[visit] != pytest.approx(after[visit], abs=1e-12)
+        } == set(history[-3:])
+    )
 
 
 @pytest.mark.parametrize("use_graphs", [False, True])
-def test_the_best_epoch_is_stored_and_beats_ranking_by_frequency(spark, medium_tables, store, use_graphs):
+def test_the_best_epoch_is_stored_and_beats_ranking_by_frequency(
+    spark, medium_tables, store, use_graphs
+):
     run = visit_training.train_recommender(medium_tables, store, use_graphs=use_graphs)
     scored = run.model.score(run.held_out)
     held_out = recommendations(scored).toPandas()
-    training = run_sql(f"{WITH_VISITS} FROM visit_codes SEMI JOIN training_visits USING (visit_id) WHERE kind = 'Med'", medium_tables)
+    training = run_sql(
+        f"""{WITH_VISITS}
+        FROM visit_codes SEMI JOIN training_visits USING (visit_id) WHERE kind = 'Med'""",
+        medium_tables,
+    )
     frequency = np.bincount(training["code"], minlength=len(held_out["probabilities"][0]))
 
     def average_precision(scores, truth) -> float:
         scores = np.asarray(scores)
-        shares = [(scores[truth] >= scores[drug]).sum() / (scores >= scores[drug]).sum() for drug in truth]
+        shares = [
+            (scores[truth] >= scores[drug]).sum() / (scores >= scores[drug]).sum() for drug in truth
+        ]
         return np.mean(shares or [0])
 
-    learned = np.mean(list(map(average_precision, held_out["probabilities"], held_out["med_codes"])))
-    assert learned > 1.3 * np.mean([average_precision(frequency, truth) for truth in held_out["med_codes"]])
+    learned = np.mean(
+        list(map(average_precision, held_out["probabilities"], held_out["med_codes"]))
+    )
+    assert learned > 1.3 * np.mean(
+        [average_precision(frequency, truth) for truth in held_out["med_codes"]]
+    )
 
     epochs = keyed(run.version.table("epochs"), "epoch_no")
     best = run.version.document("best_epoch")
     assert len(epochs) == VisitTraining().n_epochs
     assert best == max((epochs[no] for no in range(1, len(epochs))), key=lambda epoch: epoch["ja"])
 
-    reloaded = visit_training.score_visits(medium_tables, store).join(run.held_out, "visit_id", "left_semi")
+    reloaded = visit_training.score_visits(medium_tables, store).join(
+        run.held_out, "visit_id", "left_semi"
+    )
     report = evaluate(reloaded, read_table(spark, medium_tables, "drug_interactions")).first()
-    assert [report[name] for name in REPORT_METRICS] == pytest.approx([best[name] for name in REPORT_METRICS], abs=1e-4)
+    assert [report[name] for name in REPORT_METRICS] == pytest.approx(
+        [best[name] for name in REPORT_METRICS], abs=1e-4
+    )
 
 
 @pytest.mark.parametrize(
     ("query", "which_visits"),
-    [(recommender.visit_model_train, "split = 'held_out'"), (recommender.visit_network_scoring, "true")],
+    [
+        (recommender.visit_model_train, "split = 'held_out'"),
+        (recommender.visit_network_scoring, "true"),
+    ],
 )
 def test_every_visit_gets_a_consistent_recommendation(spark, folder, query, which_visits):
-    visits = f"{WITH_VISITS} FROM patient_visits JOIN patients USING (patient_id) WHERE {which_visits}"
+    visits = (
+        f"{WITH_VISITS} FROM patient_visits JOIN patients USING (patient_id) WHERE {which_visits}"
+    )
     n_drugs = len(run_sql("FROM code_vocab WHERE kind = 'Med'", folder))
     found = keyed(query(spark, folder), "visit_id", "patient_id")
     assert found.keys() == keyed(run_sql(visits, folder), "visit_id", "patient_id").keys()
     for row in found.values():
-        assert len(row["probabilities"]) == n_drugs and all(0 <= p <= 1 for p in row["probabilities"])
-        assert row["recommended"] == [drug for drug, p in enumerate(row["probabilities"]) if p >= 0.5]
+        assert len(row["probabilities"]) == n_drugs and all(
+            0 <= p <= 1 for p in row["probabilities"]
+        )
+        assert (
+            row["recommended"] == [drug for drug, p in enumerate(row["probabilities"]) if p >= 0.5]
+        )

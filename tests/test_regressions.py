@@ -36,11 +36,14 @@ class DenseSteps:
 
     def __init__(self, folder: str):
         self.drugs = sorted(run_sql(DRUG_VOCABULARY, folder)["drug"].to_pylist())
-        joined = f"{WITH_STEPS} FROM steps JOIN cleaned USING (record_id) JOIN flags USING (record_id, step)"
+        joined = f"""{WITH_STEPS}
+            FROM steps JOIN cleaned USING (record_id) JOIN flags USING (record_id, step)"""
         self.steps = run_sql(joined, folder).to_pandas().set_index(STEP_KEY, drop=False)
         shape = len(self.steps), len(self.drugs)
         self.previous = np.array(self.steps["prev_flags"].tolist()).reshape(shape)
-        self.given = dict(zip(self.drugs, np.array(self.steps["target_flags"].tolist()).reshape(shape).T))
+        self.given = dict(
+            zip(self.drugs, np.array(self.steps["target_flags"].tolist()).reshape(shape).T)
+        )
         self.learnable = [drug for drug, y in self.given.items() if 2 <= y.sum() < len(y)]
         values = self.steps[[*ALL_FEATURES, *TIME_CONTEXT]].astype(float)
         self.z = (values - values.mean()) / values.std(ddof=0).where(values.nunique() > 1, np.inf)
@@ -61,7 +64,12 @@ class DenseSteps:
 
     def effect_rows(self) -> list[dict]:
         return [
-            {"feature": feature, "drug": drug, "n_positive": int(y.sum()), "effect": self.effects.at[feature, drug]}
+            {
+                "feature": feature,
+                "drug": drug,
+                "n_positive": int(y.sum()),
+                "effect": self.effects.at[feature, drug],
+            }
             for feature in NAMED_FEATURES
             for drug, y in self.given.items()
         ]
@@ -71,7 +79,10 @@ class DenseSteps:
         of_step = pd.MultiIndex.from_frame(entries[STEP_KEY])
         effects = self.effects.T.reindex(entries["drug"], fill_value=0.0).to_numpy()
         for name, values in (("bias", self.steps), ("standardized_bias", self.z)):
-            entries[name] = 0.1 * (values[list(NAMED_FEATURES)].reindex(of_step).to_numpy() * effects).sum(axis=1)
+            entries[name] = (
+                0.1 * (values[list(NAMED_FEATURES)].reindex(of_step).to_numpy() * effects)
+                .sum(axis=1)
+            )
         return entries
 
 
@@ -82,7 +93,9 @@ def test_the_dense_fit_agrees_with_mllib(spark):
     random = np.random.default_rng(0)
     x = random.normal(size=(200, 2))
     y = (x[:, 0] + random.normal(size=200) > 0.5).astype(float)
-    rows = spark.createDataFrame([(Vectors.dense(row), float(label)) for row, label in zip(x, y)], ["features", "label"])
+    rows = spark.createDataFrame(
+        [(Vectors.dense(row), float(label)) for row, label in zip(x, y)], ["features", "label"]
+    )
     model = LogisticRegression(regParam=1 / len(y), standardization=False, tol=1e-12).fit(rows)
     assert logistic(x, y) == pytest.approx([*model.coefficients, model.intercept], abs=1e-5)
 
@@ -101,10 +114,13 @@ def test_effects_are_the_same_in_groups_of_drugs_and_over_many_tasks(spark, awkw
 def test_a_named_feature_that_the_records_lack_gets_zeros(spark, awkward):
     named = NamedFeatureSteps(read_records(spark, awkward).drop("severity"))
     expected = [
-        row | {"effect": 0.0} if row["feature"] == "severity" else row for row in dense_steps(awkward).effect_rows()
+        row | {"effect": 0.0} if row["feature"] == "severity" else row
+        for row in dense_steps(awkward).effect_rows()
     ]
     assert_same_rows(rows_of(named.effects()), expected, 1e-7)
-    relevance = rows_of(named.relevance().where("feature = 'severity'").select("n_steps", "relevance"))
+    relevance = rows_of(
+        named.relevance().where("feature = 'severity'").select("n_steps", "relevance")
+    )
     assert relevance == [{"n_steps": 0, "relevance": 0.0}] * len(dense_steps(awkward).drugs)
 
 
@@ -121,8 +137,12 @@ def test_top_effects(spark, folder):
 
 def test_effect_bias(spark, folder):
     entries = dense_steps(folder).biased_entries(folder)
-    expected = entries.assign(adjusted_logit=entries["logit"] + entries["bias"]).drop(columns=["logit", "is_true"])
-    assert_same_rows(rows_of(step_scores.step_effect_bias(spark, folder)), expected.to_dict("records"), 1e-6)
+    expected = entries.assign(adjusted_logit=entries["logit"] + entries["bias"]).drop(
+        columns=["logit", "is_true"]
+    )
+    assert_same_rows(
+        rows_of(step_scores.step_effect_bias(spark, folder)), expected.to_dict("records"), 1e-6
+    )
 
 
 def test_bias_comparison(spark, folder):
@@ -136,14 +156,21 @@ def test_bias_comparison(spark, folder):
     }
     expected = []
     for variant, z in variants.items():
-        sets = entries.assign(both=(z >= 0) & entries["is_true"], either=(z >= 0) | entries["is_true"], predicted=z >= 0)
+        sets = entries.assign(
+            both=(z >= 0) & entries["is_true"],
+            either=(z >= 0) | entries["is_true"],
+            predicted=z >= 0,
+        )
         steps = sets.groupby(STEP_KEY)[["both", "either", "predicted"]].sum()
         means = {
             "log_loss": (np.logaddexp(0, z) - entries["is_true"] * z).mean(),
             "jaccard": (steps["both"] / steps["either"].clip(lower=1)).mean(),
             "avg_predicted": steps["predicted"].mean(),
         }
-        expected.append({"variant": variant, "n_steps": len(steps)} | (means if len(steps) else dict.fromkeys(means)))
+        expected.append(
+            {"variant": variant, "n_steps": len(steps)}
+            | (means if len(steps) else dict.fromkeys(means))
+        )
     assert_same_rows(rows_of(step_scores.step_bias_comparison(spark, folder)), expected, 1e-6)
 
 
@@ -165,10 +192,21 @@ def test_time_model(spark, folder):
 
 def test_scoring_with_the_stored_models(spark, folder):
     dense = dense_steps(folder)
-    days = dense.design @ dense.time_model * dense.steps["step_time"].std(ddof=0) + dense.steps["step_time"].mean()
+    days = (
+        dense.design @ dense.time_model * dense.steps["step_time"].std(ddof=0)
+        + dense.steps["step_time"].mean()
+    )
     expected = [
-        dict(zip(STEP_KEY, key), drug=drug, is_true=bool(y), probability=1 / (1 + np.exp(-z)), time_pred=time)
+        dict(
+            zip(STEP_KEY, key),
+            drug=drug,
+            is_true=bool(y),
+            probability=1 / (1 + np.exp(-z)),
+            time_pred=time,
+        )
         for drug, model in dense.drug_models.items()
-        for key, y, z, time in zip(dense.steps.index.tolist(), dense.given[drug], dense.design @ model, days)
+        for key, y, z, time in zip(
+            dense.steps.index.tolist(), dense.given[drug], dense.design @ model, days
+        )
     ]
     assert_same_rows(rows_of(step_models.step_batch_scoring(spark, folder)), expected, 1e-6)

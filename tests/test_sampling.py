@@ -15,7 +15,10 @@ from tests.support import assert_same_rows, keyed, rows_of, run_sql
 
 
 def held_out(rows, seed: int = 42) -> set[str]:
-    return {row.padmno for row in group_split(rows, "padmno", seed=seed).where("split = 'validation'").collect()}
+    return {
+        row.padmno
+        for row in group_split(rows, "padmno", seed=seed).where("split = 'validation'").collect()
+    }
 
 
 def test_a_fifth_of_the_patients_is_held_out_with_all_their_steps(spark, folder):
@@ -50,7 +53,8 @@ def test_bootstrap_reports_the_full_values_and_the_number_of_draws(spark, folder
 
 def test_bootstrap_spread_is_that_of_drawing_patients_with_replacement(spark, medium_tables):
     scores, visits, pairs = (
-        read_table(spark, medium_tables, name) for name in ("visit_scores", "patient_visits", "drug_interactions")
+        read_table(spark, medium_tables, name)
+        for name in ("visit_scores", "patient_visits", "drug_interactions")
     )
     found = keyed(bootstrap(scored_visits(scores, visits), pairs, n_resamples=400), "metric")
 

@@ -41,28 +41,44 @@ def test_every_record_is_either_accepted_or_rejected(records, store):
     assert screened.table("accepted").exceptAll(records).isEmpty()
 
 
-def test_preprocessing_stores_every_file_and_replaces_an_earlier_run(records, export, awkward, store):
+def test_preprocessing_stores_every_file_and_replaces_an_earlier_run(
+    records, export, awkward, store
+):
     preprocess.preprocess_records(records.where("drug_sequence = 'A*A*a'"), store)
     preprocess.preprocess_export(export, store)
     stored = store.open(PREPROCESSED)
 
     steps = stored.table("steps")
-    assert_matches_sql(steps.select(*STEP_COLUMNS, "step_time_scaled"), records_sql.STORED_STEPS, awkward)
+    assert_matches_sql(
+        steps.select(*STEP_COLUMNS, "step_time_scaled"), records_sql.STORED_STEPS, awkward
+    )
     assert_matches_sql(stored.table("rejected"), records_sql.RECORD_QUARANTINE, awkward)
     assert_matches_sql(stored.table("category_mappings"), records_sql.CATEGORY_MAPPINGS, awkward)
-    flags = stored.table("y").join(stored.table("x"), STEP_KEY).select(*STEP_KEY, "target_flags", "prev_flags")
+    flags = (
+        stored.table("y")
+        .join(stored.table("x"), STEP_KEY)
+        .select(*STEP_KEY, "target_flags", "prev_flags")
+    )
     assert_matches_sql(flags, records_sql.STEP_MULTIHOT, awkward)
-    for name, column in (("time", "step_time"), ("time_scaled", "step_time_scaled"), ("groups", "padmno")):
+    for name, column in (
+        ("time", "step_time"), ("time_scaled", "step_time_scaled"), ("groups", "padmno")
+    ):
         assert_same_rows(rows_of(stored.table(name)), rows_of(steps.select(*STEP_KEY, column)))
 
     roles = stored.document("column_roles")
-    cleaned = f"{records_sql.WITH_STEPS} SELECT step, cleaned.* FROM steps JOIN cleaned USING (record_id)"
-    assert_matches_sql(stored.table("x").select("step", "record_id", *roles["clinical"]), cleaned, awkward)
+    cleaned = (
+        f"{records_sql.WITH_STEPS} SELECT step, cleaned.* FROM steps JOIN cleaned USING (record_id)"
+    )
+    assert_matches_sql(
+        stored.table("x").select("step", "record_id", *roles["clinical"]), cleaned, awkward
+    )
     assert not {"step_time", roles["id"], roles["reserved_path"]} & set(stored.table("x").columns)
     drugs = sorted(run_sql(records_sql.DRUG_VOCABULARY, awkward)["drug"].to_pylist())
     assert stored.document("drug_vocabulary") == roles["targets"]["elements"] == drugs
     days = Scaler(**stored.document("time_scaler")).unscaled("step_time", steps["step_time_scaled"])
-    assert all(a == pytest.approx(b, abs=1e-9) for a, b in steps.select(days, "step_time").collect())
+    assert all(
+        a == pytest.approx(b, abs=1e-9) for a, b in steps.select(days, "step_time").collect()
+    )
 
 
 def test_the_flat_files_can_be_read_without_spark(export, awkward, store):
@@ -72,10 +88,14 @@ def test_the_flat_files_can_be_read_without_spark(export, awkward, store):
     for part in Path(stored.path, "y").glob("*.csv"):
         with part.open(encoding="utf-8", newline="") as lines:
             for line in csv.DictReader(lines):
-                found[int(line["record_id"]), int(line["step"])] = [int(line[label]) for label in labels]
+                found[int(line["record_id"]), int(line["step"])] = (
+                    [int(line[label]) for label in labels]
+                )
     expected = keyed(run_sql(records_sql.STEP_MULTIHOT, awkward), *STEP_KEY)
     assert found == {key: row["target_flags"] for key, row in expected.items()}
-    assert {stored.table(name).count() for name in ("steps", "x", "time", "groups")} == {len(expected)}
+    assert {stored.table(name).count() for name in ("steps", "x", "time", "groups")} == {
+        len(expected)
+    }
     assert stored.table("x").where("gene_score IS NOT NULL").isEmpty()
 
 
@@ -107,7 +127,9 @@ def test_the_workflow_resumes_and_rebuilds_only_what_is_stale(export, awkward, s
     steps = run_sql(records_sql.STORED_STEPS, awkward)
     n_groups = len(steps["padmno"].unique())
     assert summary.n_records == len(run_sql("FROM treatment_records", awkward))
-    assert (summary.n_steps, summary.n_groups, summary.n_validation_groups) == (len(steps), n_groups, ceil(n_groups / 5))
+    assert (summary.n_steps, summary.n_groups, summary.n_validation_groups) == (
+        len(steps), n_groups, ceil(n_groups / 5)
+    )
     relevance = run_sql(step_models_sql.STEP_RELEVANCE_BUILD, awkward)["relevance"].to_numpy()
     assert summary.relevance_sum == pytest.approx(relevance.sum())
 
@@ -130,10 +152,18 @@ def test_overlapping_exports_give_the_table_of_all_records_once(records, awkward
     repeated = step_table.load_export(second, 2, store)
 
     steps = step_table.read_steps(repeated)
-    assert_matches_sql(steps.select(*STEP_COLUMNS, "step_time_scaled"), records_sql.STORED_STEPS, awkward)
+    assert_matches_sql(
+        steps.select(*STEP_COLUMNS, "step_time_scaled"), records_sql.STORED_STEPS, awkward
+    )
     assert_matches_sql(repeated.table("vocabulary"), records_sql.DRUG_VOCABULARY, awkward)
-    assert_matches_sql(repeated.table("rejected"), f"SELECT record_id, reason FROM ({records_sql.RECORD_QUARANTINE})", awkward)
-    assert {(row["first_export"], row["last_export"]) for row in contents(loaded)} == {(1, 1), (1, 2), (2, 2)}
+    assert_matches_sql(
+        repeated.table("rejected"),
+        f"SELECT record_id, reason FROM ({records_sql.RECORD_QUARANTINE})",
+        awkward,
+    )
+    assert {(row["first_export"], row["last_export"]) for row in contents(loaded)} == {
+        (1, 1), (1, 2), (2, 2)
+    }
     assert_same_rows(contents(repeated), contents(loaded))
 
 
@@ -144,7 +174,9 @@ def test_without_effects_the_bias_is_zero(spark):
 
 
 def test_the_clinical_matrix_must_have_exactly_one_cell_per_feature_and_drug(spark):
-    entries = literal_table(spark, [("A", 2.0, 3.0), ("Z", 2.0, 3.0)], "drug STRING, age DOUBLE, `b.m.i` DOUBLE")
+    entries = literal_table(
+        spark, [("A", 2.0, 3.0), ("Z", 2.0, 3.0)], "drug STRING, age DOUBLE, `b.m.i` DOUBLE"
+    )
     cells = [("age", "A", 1.0), ("b.m.i", "A", 10.0), ("age", "B", 0.0), ("b.m.i", "B", 0.0)]
 
     def biases(cells: list) -> dict:

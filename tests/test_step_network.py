@@ -36,7 +36,9 @@ def test_the_gradient_is_that_of_the_joint_loss(time_unit):
     }
     kept = random.integers(2, size=(9, 6)) * 2.0
     gradient = backpropagate(weights, rows, kept, time_unit).gradient
-    assert_gradient(lambda: backpropagate(weights, rows, kept, time_unit).sums["loss"] / 9, weights, gradient)
+    assert_gradient(
+        lambda: backpropagate(weights, rows, kept, time_unit).sums["loss"] / 9, weights, gradient
+    )
 
 
 def test_held_out_errors_beat_constant_predictions(trained, medium_tables):
@@ -53,12 +55,18 @@ def test_held_out_errors_beat_constant_predictions(trained, medium_tables):
     def time_error(predicted: np.ndarray) -> float:
         return ((predicted - days)[is_held_out] ** 2).mean()
 
-    log_loss_ratio = log_loss(np.stack(steps["probabilities"])) / log_loss(given[~is_held_out].mean(axis=0))
-    time_error_ratio = time_error(steps["time_pred"].to_numpy()) / time_error(days[~is_held_out].mean())
+    log_loss_ratio = log_loss(np.stack(steps["probabilities"])) / log_loss(
+        given[~is_held_out].mean(axis=0)
+    )
+    time_error_ratio = time_error(steps["time_pred"].to_numpy()) / time_error(
+        days[~is_held_out].mean()
+    )
     assert log_loss_ratio < 0.85 and time_error_ratio < 0.9
 
     report = step_workflow.validate_step_model(trained).first()
-    assert (report.log_loss_ratio, report.time_error_ratio) == pytest.approx((log_loss_ratio, time_error_ratio))
+    assert (report.log_loss_ratio, report.time_error_ratio) == pytest.approx(
+        (log_loss_ratio, time_error_ratio)
+    )
     losses = model.document("epoch_losses")
     assert len(losses) == StepTraining().n_epochs and losses == sorted(losses, reverse=True)
 
@@ -100,7 +108,9 @@ def test_training_checks_what_it_reads(spark, awkward, store):
         step_workflow.train_step_model(store)
 
     in_days = StepTraining(n_epochs=1, use_scaled_time=False)
-    network = step_workflow.load_step_network(step_workflow.train_step_model(store, in_days, use_effect_bias=False))
+    network = step_workflow.load_step_network(
+        step_workflow.train_step_model(store, in_days, use_effect_bias=False)
+    )
     assert "step_time" not in network.numeric and not network.weights["effect_bias"].any()
 
     with store.update(PREPROCESSED) as draft:

@@ -69,7 +69,9 @@ def test_many_changes_stay_right_in_few_parts_and_spare_the_large_one(spark, sto
 def test_an_output_is_rebuilt_only_for_other_inputs(store):
     built = []
     for inputs in ({"share": "2/3"}, {"share": "2/3"}, {"share": "1/2"}):
-        store.read_or_build("out", inputs, lambda draft: built.append(draft.notes["inputs"]["share"]))
+        store.read_or_build(
+            "out", inputs, lambda draft: built.append(draft.notes["inputs"]["share"])
+        )
     assert built == ["2/3", "1/2"]
 
 

@@ -59,7 +59,8 @@ def test_steps_and_rejected_records_are_appended_once(feed, awkward, store):
 
 def test_the_vocabulary_is_renumbered_and_counted(feed, awkward, store):
     feed("vocabulary")
-    expected = f"""SELECT drug, drug_no, count(step) AS n_positive FROM ({records_sql.DRUG_VOCABULARY})
+    expected = f"""SELECT drug, drug_no, count(step) AS n_positive
+        FROM ({records_sql.DRUG_VOCABULARY})
         LEFT JOIN ({records_sql.STEP_DRUG_TARGETS}) USING (drug, drug_no) GROUP BY ALL"""
     assert_matches_sql(store.open(records.LIVE_VOCABULARY).table("vocabulary"), expected, awkward)
 
@@ -77,8 +78,12 @@ def test_deliveries_stream_into_an_existing_visit_table(spark, feed, awkward, st
 def test_relevance_is_current_for_all_pairs(feed, awkward, store):
     feed("relevance")
     relevance = store.open(visits.LIVE_RELEVANCE).table("relevance")
-    known = relevance.where("med_code BETWEEN 0 AND 7 AND code BETWEEN 0 AND if(kind = 'Diag', 8, 4)")
-    assert_matches_sql(known, f"FROM ({effects_sql.VISIT_RELEVANCE_BUILD}) WHERE n_joint > 0", awkward)
+    known = relevance.where(
+        "med_code BETWEEN 0 AND 7 AND code BETWEEN 0 AND if(kind = 'Diag', 8, 4)"
+    )
+    assert_matches_sql(
+        known, f"FROM ({effects_sql.VISIT_RELEVANCE_BUILD}) WHERE n_joint > 0", awkward
+    )
 
 
 def test_a_late_visit_corrects_the_one_after_it(feed, awkward, store, as_if_huge):
@@ -90,7 +95,9 @@ def test_a_late_visit_corrects_the_one_after_it(feed, awkward, store, as_if_huge
 
 def test_each_alert_is_raised_exactly_once(feed, awkward, store):
     feed("alerts")
-    interacting = {frozenset(row.values()) for row in rows_of(run_sql("FROM drug_interactions", awkward))}
+    interacting = {
+        frozenset(row.values()) for row in rows_of(run_sql("FROM drug_interactions", awkward))
+    }
     expected = [
         {"visit_id": row["visit_id"], "med_a": a, "med_b": b}
         for row in rows_of(run_sql(visit_scores_sql.PREDICTED_SETS, awkward))
@@ -104,12 +111,13 @@ def test_each_alert_is_raised_exactly_once(feed, awkward, store):
 def test_the_monthly_report_covers_scores_from_all_batches(feed, awkward, store):
     feed("monthly-quality")
     expected = f"""
-        SELECT admit_month, sum(visits)::BIGINT AS n_visits, count(*) AS n_patients, avg(jaccard) AS ja,
-            avg(f1) AS avg_f1, sum(drugs) / sum(visits) AS avg_med
+        SELECT admit_month, sum(visits)::BIGINT AS n_visits, count(*) AS n_patients,
+            avg(jaccard) AS ja, avg(f1) AS avg_f1, sum(drugs) / sum(visits) AS avg_med
         FROM (
             SELECT date_trunc('month', admitted_at)::DATE AS admit_month, count(*) AS visits,
                 avg(jaccard) AS jaccard, avg(f1) AS f1, sum(tp + fp) AS drugs
-            FROM ({visit_scores_sql.VISIT_SET_METRICS}) JOIN patient_visits USING (visit_id, patient_id)
+            FROM ({visit_scores_sql.VISIT_SET_METRICS})
+            JOIN patient_visits USING (visit_id, patient_id)
             GROUP BY admit_month, patient_id
         ) GROUP BY admit_month"""
     assert_matches_sql(store.open(scores.MONTHLY_EVALUATION).table("report"), expected, awkward)

@@ -18,7 +18,9 @@ from tests.support import keyed, rows_of
 
 
 def colliders(dag: frozenset) -> set:
-    return {(a, b, c) for a, c in dag for b, d in dag if c == d and a < b and not {(a, b), (b, a)} & dag}
+    return {
+        (a, b, c) for a, c in dag for b, d in dag if c == d and a < b and not {(a, b), (b, a)} & dag
+    }
 
 
 def equivalent_dags(dag: frozenset, n_nodes: int) -> set[frozenset]:
@@ -48,7 +50,9 @@ def search_slowly(correlation: np.ndarray, n: int) -> list[tuple[int, int]]:
     current = frozenset()
     for neighbours in (with_one_more, lambda dag: [dag - {edge} for edge in dag]):
         while True:
-            options = [other for dag in equivalent_dags(current, len(nodes)) for other in neighbours(dag)]
+            options = [
+                other for dag in equivalent_dags(current, len(nodes)) for other in neighbours(dag)
+            ]
             best = max(options, key=bic, default=current)
             if bic(best) <= bic(current):
                 break
@@ -68,7 +72,9 @@ def test_search_matches_its_definition():
     random, n_nodes, n = np.random.default_rng(0), 5, 400
     correlations = []
     for _ in range(60):
-        links = np.triu(random.normal(size=(n_nodes, n_nodes)) * (random.random((n_nodes, n_nodes)) < 0.6), 1)
+        links = np.triu(
+            random.normal(size=(n_nodes, n_nodes)) * (random.random((n_nodes, n_nodes)) < 0.6), 1
+        )
         samples = random.normal(size=(n, n_nodes)) @ np.linalg.inv(np.eye(n_nodes) - links)
         correlations.append(np.corrcoef(samples.T[random.permutation(n_nodes)]))
     for correlation, flags in zip(correlations, search_structures(np.array(correlations), n)):
@@ -85,17 +91,26 @@ def test_each_visit_is_searched_on_its_columns_of_the_training_matrix(spark, awk
     listed = {
         visit["visit_id"]: list(
             dict.fromkeys(
-                (kind, code) for kind, column in CODE_LISTS.items() for code in visit[column] or [] if code is not None
+                (kind, code)
+                for kind, column in CODE_LISTS.items()
+                for code in visit[column] or []
+                if code is not None
             )
         )
         for visit in rows_of(visits)
     }
-    training = [listed[visit["visit_id"]] for visit in rows_of(visits) if visit["patient_id"] <= last_training]
+    training = [
+        listed[visit["visit_id"]]
+        for visit in rows_of(visits)
+        if visit["patient_id"] <= last_training
+    ]
 
     found = keyed(search_graphs(visits, F.col("patient_id") <= last_training, SIZES), "visit_id")
     assert found.keys() == listed.keys()
     for visit_id, nodes in listed.items():
-        matrix = np.array([[node in row and 0 <= node[1] < SIZES[node[0]] for node in nodes] for row in training])
+        matrix = np.array(
+            [[node in row and 0 <= node[1] < SIZES[node[0]] for node in nodes] for row in training]
+        )
         spread = matrix.std(axis=0)
         z_scores = (matrix - matrix.mean(axis=0)) / np.where(spread > 0, spread, 1)
         correlation = z_scores.T @ z_scores / len(training)
@@ -110,16 +125,24 @@ def test_two_independent_causes_of_one_diagnosis_are_recovered(spark):
     first, second, unrelated = random.random((3, 1500)) < 0.4
     result = random.random(1500) < 0.1 + 0.4 * first + 0.4 * second
     present = np.column_stack([first, second, result, unrelated])
-    rows = [(no, no, None, np.flatnonzero(row).tolist(), None, None) for no, row in enumerate(present)]
+    rows = [
+        (no, no, None, np.flatnonzero(row).tolist(), None, None) for no, row in enumerate(present)
+    ]
     visits = literal_table(spark, rows, SCHEMAS["patient_visits"])
 
     learned = learn_acyclic_graphs(visits, F.lit(True), SIZES).where("size(nodes) = 4")
-    assert rows_of(learned.select("edge_src", "edge_dst").distinct()) == [{"edge_src": [0, 1], "edge_dst": [2, 2]}]
+    assert (
+        rows_of(learned.select("edge_src", "edge_dst").distinct()) == [
+            {"edge_src": [0, 1], "edge_dst": [2, 2]}
+        ]
+    )
 
 
 def test_stored_graphs_are_acyclic_and_three_per_visit(spark, folder):
     learned = keyed(visit_structure_search(spark, folder), "visit_id", "kind")
-    visit_ids = [visit["visit_id"] for visit in rows_of(read_table(spark, folder, "patient_visits"))]
+    visit_ids = [
+        visit["visit_id"] for visit in rows_of(read_table(spark, folder, "patient_visits"))
+    ]
     assert Counter(visit_id for visit_id, _ in learned) == dict.fromkeys(visit_ids, 3)
     for graph in learned.values():
         assert count_edges_on_cycles(graph["edge_src"], graph["edge_dst"]) == 0

@@ -44,7 +44,9 @@ def test_the_matrix_spelled_out_has_a_one_under_each_listed_code(spark, awkward,
     for row in rows_of(wide):
         for label in labels:
             kind, code = label.split("_")
-            assert row[label] == (int(code) in (visits[row["visit_id"]][f"{kind.lower()}_codes"] or []))
+            assert row[label] == (
+                int(code) in (visits[row["visit_id"]][f"{kind.lower()}_codes"] or [])
+            )
 
 
 def test_the_wide_effects_hold_every_cell_under_its_labels(spark, awkward):
@@ -79,7 +81,9 @@ def test_deliveries_merged_out_of_order_and_twice_give_the_same_tables(spark, aw
     rejected = f"""{visits_sql.WITH_DELIVERIES}
         SELECT delivery_id, entry_no FROM versions WHERE visit_id IS NULL OR admitted_at IS NULL
         UNION SELECT delivery_id, entry_no FROM unknown_codes"""
-    assert_matches_sql(merged.table("rejected").select("delivery_id", "entry_no"), rejected, awkward)
+    assert_matches_sql(
+        merged.table("rejected").select("delivery_id", "entry_no"), rejected, awkward
+    )
     assert {row.reason for row in merged.table("rejected").collect()} >= {
         "null entry",
         "missing visit_id",
