@@ -23,21 +23,24 @@ def has_allowed_direction(src: Column, dst: Column) -> Column:
     return ~is_of_kind(src, "Med") | is_of_kind(dst, "Med")
 
 
-def _with_allowed_edges(edges: DataFrame, visits: DataFrame, how: str) -> DataFrame:
+def _nodes(visits: DataFrame) -> DataFrame:
+    return visits.select("visit_id", node_keys().alias("nodes"))
+
+
+def _allowed_keys(edges: DataFrame, visits: DataFrame) -> DataFrame:
+    """An inner join, which Spark can split if one visit is proposed a flood of different edges."""
     proposed = (
         edges.select(
-            F.col("visit_id").alias("edge_visit_id"),
+            "visit_id",
             node_key("src_kind", "src_code").alias("src"),
             node_key("dst_kind", "dst_code").alias("dst"),
         )
         .where(has_allowed_direction(F.col("src"), F.col("dst")))
         .distinct()
     )
-    belongs = (
-        "edge_visit_id = visit_id AND array_contains(nodes, src) AND array_contains(nodes, dst)"
+    return proposed.join(never_broadcast(_nodes(visits)), "visit_id").where(
+        "array_contains(nodes, src) AND array_contains(nodes, dst)"
     )
-    nodes = visits.select("visit_id", node_keys().alias("nodes"))
-    return never_broadcast(nodes).join(proposed, F.expr(belongs), how)
 
 
 def _named_ends(edges: DataFrame) -> DataFrame:
@@ -47,18 +50,22 @@ def _named_ends(edges: DataFrame) -> DataFrame:
 
 def allowed_edges(edges: DataFrame, visits: DataFrame) -> DataFrame:
     """The distinct edges that join two codes of their own visit in an allowed direction."""
-    return _named_ends(_with_allowed_edges(edges, visits, "inner"))
+    return _named_ends(_allowed_keys(edges, visits))
 
 
 def proposed_graphs(edges: DataFrame, visits: DataFrame) -> DataFrame:
     """Every visit's mixed graph of ``allowed_edges``."""
-    by_position = F.expr("""if(src IS NULL, NULL, named_struct(
-        'src', int(array_position(nodes, src)) - 1, 'dst', int(array_position(nodes, dst)) - 1))""")
+    by_position = F.expr("""named_struct(
+        'src', int(array_position(nodes, src)) - 1, 'dst', int(array_position(nodes, dst)) - 1)""")
     return (
-        _with_allowed_edges(edges, visits, "left")
-        .select("visit_id", "nodes", by_position.alias("edge"))
+        _allowed_keys(edges, visits)
+        .select("visit_id", by_position.alias("edge"))
+        .unionByName(_nodes(visits), allowMissingColumns=True)
         .groupBy("visit_id")
-        .agg(F.first("nodes").alias("nodes"), F.sort_array(F.collect_list("edge")).alias("edges"))
+        .agg(
+            F.first("nodes", ignorenulls=True).alias("nodes"),
+            F.sort_array(F.collect_list("edge")).alias("edges"),
+        )
     )
 
 
