@@ -133,7 +133,8 @@ def _recommend(args: Namespace, store: Store) -> None:
 
 def _stream(args: Namespace, store: Store) -> None:
     """keep an output current from arriving files"""
-    for stream in start_stream(args.name, args.inbox, args.tables, store, args.interval):
+    streams = start_stream(args.name, args.inbox, args.tables, store, args.interval, args.max_files)
+    for stream in streams:
         stream.awaitTermination()
 
 
@@ -190,6 +191,7 @@ def _parser() -> ArgumentParser:
     option = job(_stream, "inbox", "tables")
     option("name", choices=STREAMS)
     option("--interval", help="such as '1 minute'; without it, stop when all files are done")
+    option("--max-files", type=int, help="the most files to take into one batch")
     option = job(_query, "tables")
     option("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     return parser

@@ -82,16 +82,16 @@ class _Search:
         rows = np.flatnonzero(reach[moves.y, goals])
         closes[rows] = ~seen[rows].any(axis=1)
         # Only the undirected start of a path can run into the clique, so only that is walked.
-        nodes = moves.y[rows := rows[~closes[rows]]]
+        rows = rows[~closes[rows]]
+        nodes = moves.y[rows]
         while len(rows):
             seen[rows, nodes % self.width] = True
             steps, onward = self._members(
                 nodes, self.adjacent[nodes] & ~self.parents[nodes] & ~seen[rows]
             )
             rows, is_undirected = rows[steps], self.undirected[nodes[steps], onward % self.width]
-            closes[
-                rows[(onward == moves.x[rows]) | reach[onward, goals[rows]] & ~is_undirected]
-            ] = True
+            arrives = (onward == moves.x[rows]) | (reach[onward, goals[rows]] & ~is_undirected)
+            closes[rows[arrives]] = True
             walkers = (rows * len(reach) + onward)[is_undirected & ~closes[rows]]
             rows, nodes = np.divmod(np.unique(walkers), len(reach))
         return closes
@@ -115,7 +115,10 @@ class _Search:
         return moves.take(leading[np.unique(graphs[leading], return_index=True)[1]])
 
     def _reach(self, nodes: np.ndarray) -> np.ndarray:
-        """Where each of these nodes gets without following an edge backwards."""
+        """Where each of these nodes gets without following an edge backwards.
+
+        This is Warshall's closure, on flags packed 32 to a word.
+        """
         packed = np.packbits(self.adjacent[nodes] & ~self.parents[nodes], axis=1, bitorder="little")
         words = np.pad(packed, [(0, 0), (0, -packed.shape[1] % 4)]).view("<u4").T.copy()
         graphs = words.reshape(len(words), -1, self.width)
@@ -189,10 +192,8 @@ class _Search:
         return rows, nodes[rows] // self.width * self.width + places
 
     def _whole_graphs(self, nodes: np.ndarray) -> np.ndarray:
-        return (
-            np.flatnonzero(np.bincount(nodes // self.width))[:, None] * self.width
-            + np.arange(self.width)
-        ).ravel()
+        graphs = np.flatnonzero(np.bincount(nodes // self.width))
+        return (graphs[:, None] * self.width + np.arange(self.width)).ravel()
 
 
 def search_structures(correlations: np.ndarray, n_samples: int) -> np.ndarray:

@@ -30,9 +30,8 @@ def pieces(text: Column, separators: str) -> Column:
 def whole_days(piece: Column) -> Column:
     """A decimal number cut toward zero; null for other text and for a billion days or more."""
     days = piece.try_cast("double")
-    return F.when(piece.rlike(_DECIMAL_NUMBER) & (F.abs(days) < _IMPLAUSIBLE_DAYS), days).cast(
-        "long"
-    )
+    is_readable = piece.rlike(_DECIMAL_NUMBER) & (F.abs(days) < _IMPLAUSIBLE_DAYS)
+    return F.when(is_readable, days).cast("long")
 
 
 def totals_before(values: str) -> Column:

@@ -93,14 +93,12 @@ class Recommender:
         decays, states = [0.0], [0.0]
         for batch in _in_runs(batches, _SCORING_RUN):
             visits, _, keep, drive = self._branches(batch)
-            opens, closes = (
-                visits["opens"][:, None], batch["closes_piece"].to_numpy(zero_copy_only=False)
-            )
+            opens = visits["opens"][:, None]
+            closes = batch["closes_piece"].to_numpy(zero_copy_only=False)
             decays = recur(keep * ~opens, keep * opens, decays[-1])
             states = recur(keep * ~opens, drive, states[-1])
-            ends = (
-                batch.select(_PIECE).filter(closes).append_column("decay", to_lists(decays[closes]))
-            )
+            ends = batch.select(_PIECE).filter(closes)
+            ends = ends.append_column("decay", to_lists(decays[closes]))
             yield ends.append_column("state", to_lists(states[closes]))
 
     def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -78,6 +78,12 @@ class StepNetwork:
         days = self.scaler.unscaled("step_time", F.col("_output.time"))
         return scored.select("*", "_output.probabilities", days.alias("time_pred")).drop("_output")
 
+    def blocks(self, steps: DataFrame) -> Blocks:
+        """The steps, as they are partitioned and ordered, as training data."""
+        time = self.scaler.scaled("step_time").alias("time")
+        rows = steps.select(self._values().alias("values"), "prev_drug_nos", "drug_nos", time)
+        return Blocks(rows, self._unpack)
+
     def _values(self) -> Column:
         return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in self.numeric)})")
 
@@ -115,20 +121,11 @@ def train_step_network(
 
     n_tasks = task_count(steps.sparkSession, scaler.n_rows, row_cost=10)
     lot = F.xxhash64(F.lit(settings.seed), *STEP_KEY)
-    examples = (
-        steps.repartition(n_tasks, lot)
-        .sortWithinPartitions(lot)
-        .select(
-            network._values().alias("values"),
-            "prev_drug_nos",
-            "drug_nos",
-            scaler.scaled("step_time").alias("time"),
-        )
-    )
+    shuffled = steps.repartition(n_tasks, lot).sortWithinPartitions(lot)
     time_unit = 1.0 if settings.use_scaled_time else scaler.scales["step_time"]
     size = minibatch_size(scaler.n_rows, n_tasks)
     losses = []
-    with Blocks(examples, network._unpack) as blocks:
+    with network.blocks(shuffled) as blocks:
         descent = Descent(_initial_weights(network, blocks, settings))
         for epoch in range(settings.n_epochs):
             minibatches = partial(_minibatches, settings, epoch, size, time_unit)
@@ -188,9 +185,8 @@ def backpropagate(weights: Weights, rows: Block, kept: np.ndarray, time_unit: fl
     logits, error = outputs[:, :-1] + rows["bias"], (outputs[:, -1] - rows["time"]) * time_unit
     loss = (softplus(logits) - drugs * logits).sum() / n_drugs + TIME_LOSS_WEIGHT * error @ error
 
-    to_drugs, to_time = (
-        (sigmoid(logits) - drugs) / n_drugs, 2 * TIME_LOSS_WEIGHT * time_unit * error
-    )
+    to_drugs = (sigmoid(logits) - drugs) / n_drugs
+    to_time = 2 * TIME_LOSS_WEIGHT * time_unit * error
     to_outputs = np.column_stack([to_drugs, to_time]) / n_rows
     to_hidden = (to_outputs @ weights["heads"].T) * kept * (hidden > 0)
     gradient = {
@@ -213,10 +209,7 @@ def _minibatches(
     for block in blocks:
         order = random.permutation(len(block["time"]))
         for chosen in np.array_split(order, max(1, len(order) // size)):
-            is_kept = random.random(
-                (len(chosen), settings.n_hidden), np.float32
-            ) >= settings.dropout
-            kept = is_kept / np.float32(1 - settings.dropout)
-            yield backpropagate(
-                weights, {name: part[chosen] for name, part in block.items()}, kept, time_unit
-            )
+            lots = random.random((len(chosen), settings.n_hidden), np.float32)
+            kept = (lots >= settings.dropout) / np.float32(1 - settings.dropout)
+            rows = {name: part[chosen] for name, part in block.items()}
+            yield backpropagate(weights, rows, kept, time_unit)

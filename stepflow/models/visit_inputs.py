@@ -35,11 +35,9 @@ def visit_inputs(
     """
     own_drugs = F.struct("med_codes", "Med_roles")
     in_order = OrderedRows.of(_with_roles(visits, kind_graphs), VISIT_ORDER, VISIT_COST)
-    pieces = in_order.scan(["patient_id"], previous=previous_value(own_drugs)).pieces(
-        ["patient_id"]
-    )
+    linked = in_order.scan(["patient_id"], previous=previous_value(own_drugs))
     return materialize(
-        pieces.select(
+        linked.pieces(["patient_id"]).select(
             *VISIT_ORDER,
             *PIECE_COLUMNS,
             *[_tokens(CODE_LISTS[k], f"{k}_roles", sizes[k]).alias(k) for k in SOURCE_KINDS],
@@ -60,16 +58,9 @@ def _with_roles(visits: DataFrame, kind_graphs: DataFrame | None) -> DataFrame:
         return visits.withColumns(
             {f"{kind}_roles": F.expr("cast(NULL AS array<int>)") for kind in KINDS}
         )
-    roles = (
-        kind_graphs.withColumn("roles", described_nodes()["node_role"])
-        .groupBy("visit_id")
-        .agg(
-            *[
-                F.expr(f"first(roles) FILTER (WHERE kind = '{kind}') AS {kind}_roles")
-                for kind in KINDS
-            ]
-        )
-    )
+    per_kind = [F.expr(f"first(roles) FILTER (WHERE kind = '{k}') AS {k}_roles") for k in KINDS]
+    roles = kind_graphs.withColumn("roles", described_nodes()["node_role"])
+    roles = roles.groupBy("visit_id").agg(*per_kind)
     return materialize(visits.join(never_broadcast(roles), "visit_id", "left"))
 
 
@@ -120,22 +111,18 @@ def molecule_features(relevance: DataFrame, vocab: DataFrame, sizes: Mapping[str
     mean = F.transform(
         molecules.vector_sum("embedding", width), lambda x: x / F.greatest(F.count("*"), F.lit(1))
     )
-    slots = (
+    level_slots = (
         links.select("kind", "code", F.inline("links"))
         .join(embeddings, "mole_code")
         .groupBy("kind", "code", "edge_level")
         .agg(mean)
-        .union(
-            vocab.where(F.col("kind").isin(*SOURCE_KINDS)).select(
-                "kind", "code", F.lit(own_slot), "embedding"
-            )
-        )
-        .union(
-            molecules.pool_drug_embeddings(relevance, vocab, width).selectExpr(
-                "'Med'", "med_code", "posexplode(array(plain_sum, weighted_sum))"
-            )
-        )
     )
+    sources = vocab.where(F.col("kind").isin(*SOURCE_KINDS))
+    own_slots = sources.select("kind", "code", F.lit(own_slot), "embedding")
+    drug_slots = molecules.pool_drug_embeddings(relevance, vocab, width).selectExpr(
+        "'Med'", "med_code", "posexplode(array(plain_sum, weighted_sum))"
+    )
+    slots = level_slots.union(own_slots).union(drug_slots)
     filled, linked, (all_molecules,) = concurrently(
         spark,
         lambda: collect_model_part(slots, "the code features"),

@@ -26,7 +26,7 @@ from stepflow.operators.losses import (
     MARGIN_WEIGHT,
     TARGET_INTERACTION_RATE,
 )
-from stepflow.operators.review import NUDGE, judge_effects, strongest_effects
+from stepflow.operators.review import NUDGE, classify_effects, strongest_effects
 
 N_ROLES = 4
 
@@ -135,7 +135,7 @@ def reviewed_logits(
     strongest = [
         strongest_effects(fixed[f"{b.kind}.effects"], b.rows, b.codes, len(logits)) for b in sources
     ]
-    is_weak, is_strong = judge_effects(*strongest, fixed["limits"])
+    is_weak, is_strong = classify_effects(*strongest, fixed["limits"])
     return logits + np.where(is_weak, -NUDGE, is_strong * NUDGE).astype(logits.dtype)
 
 

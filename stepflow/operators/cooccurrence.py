@@ -26,18 +26,16 @@ def _and_any(codes: Column | str) -> Column:
     return F.explode(F.array_append(codes, F.expr("int(NULL)")))
 
 
-def _pairings(
-    visits: DataFrame, codes_of: Callable[[str], Column], kinds: Sequence[str], weight: Column
-) -> DataFrame:
-    lists = visits.select(
-        weight.cast("long").alias("n"), codes_of("med_codes").alias("meds"), "*"
-    ).select("n", "meds", by_kind(codes_of, kinds))
-    return lists.select("n", "meds", "kind", _and_any("codes").alias("code")).select(
-        "kind", "code", _and_any("meds").alias("med_code"), "n"
+def _pairings(visits: DataFrame, codes_of: Callable[[str], Column], weight: str = "1") -> DataFrame:
+    return (
+        visits.withColumns({"n": F.expr(f"bigint({weight})"), "meds": codes_of("med_codes")})
+        .select("n", "meds", by_kind(codes_of, SOURCE_KINDS))
+        .select("n", "meds", "kind", _and_any("codes").alias("code"))
+        .select("kind", "code", _and_any("meds").alias("med_code"), "n")
     )
 
 
-def _zero_grid(spark: SparkSession, sizes: Mapping[str, int], kinds: Sequence[str]) -> DataFrame:
+def _zero_grid(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
     """A count of 0 for every cell of the matrices and their margins."""
     width = sizes["Med"] + 1
     grids = [
@@ -47,17 +45,17 @@ def _zero_grid(spark: SparkSession, sizes: Mapping[str, int], kinds: Sequence[st
             f"nullif(int(pmod(id, {width})), {sizes['Med']}) AS med_code",
             "0L AS n",
         )
-        for kind in kinds
+        for kind in SOURCE_KINDS
     ]
     return reduce(DataFrame.union, grids)
 
 
-def _grid_counts(pairings: DataFrame, sizes: Mapping[str, int], kinds: Sequence[str]) -> DataFrame:
-    n_codes = " ".join(f"WHEN '{kind}' THEN {sizes[kind]}" for kind in kinds)
-    known = pairings.where(f"code IS NULL OR (code >= 0 AND code < CASE kind {n_codes} END)").where(
-        f"med_code IS NULL OR (med_code >= 0 AND med_code < {sizes['Med']})"
-    )
-    return _summed(known.union(_zero_grid(pairings.sparkSession, sizes, kinds)))
+def _grid_counts(pairings: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    n_codes = " ".join(f"WHEN '{kind}' THEN {sizes[kind]}" for kind in SOURCE_KINDS)
+    known = pairings.where(f"""
+        (code IS NULL OR (code >= 0 AND code < CASE kind {n_codes} END))
+        AND (med_code IS NULL OR (med_code >= 0 AND med_code < {sizes["Med"]}))""")
+    return _summed(known.union(_zero_grid(pairings.sparkSession, sizes)))
 
 
 def _summed(pairings: DataFrame) -> DataFrame:
@@ -76,7 +74,7 @@ def _margin(count: str, any_of: str, per: str) -> Column:
 
 def listing_counts(visits: DataFrame) -> DataFrame:
     """``(kind, code, med_code, n)`` for the pairs that occur, with margins; works on a stream."""
-    return _summed(_pairings(visits, code_list, SOURCE_KINDS, F.lit(1)))
+    return _summed(_pairings(visits, code_list))
 
 
 def relevance_of_counts(counts: DataFrame) -> DataFrame:
@@ -92,14 +90,14 @@ def _with_relevance(cells: DataFrame) -> DataFrame:
 
 
 def code_drug_relevance(
-    visits: DataFrame, sizes: Mapping[str, int], weight: Column | None = None
+    visits: DataFrame, sizes: Mapping[str, int], weight: str = "1"
 ) -> DataFrame:
     """For every diagnosis or procedure and every drug, the drug's listings per listing of the code.
 
-    Repeats within a list count each time. Relevance is null for a code that never occurs.
+    Repeats within a list count each time, and a visit counts as often as the expression ``weight``
+    says. Relevance is null for a code that never occurs.
     """
-    pairings = _pairings(visits, code_list, SOURCE_KINDS, F.lit(1) if weight is None else weight)
-    counts = _grid_counts(pairings, sizes, SOURCE_KINDS)
+    counts = _grid_counts(_pairings(visits, code_list, weight), sizes)
     return relevance_of_counts(counts.transform(_by_line, "code", sizes))
 
 
@@ -108,7 +106,7 @@ def revise_relevance(
 ) -> DataFrame:
     """Relevance after taking back the counts of some visits and adding those of others."""
     signed = withdrawn.withColumn("sign", F.lit(-1)).unionByName(added.withColumn("sign", F.lit(1)))
-    change = code_drug_relevance(signed, sizes, weight=F.col("sign"))
+    change = code_drug_relevance(signed, sizes, weight="sign")
     counts = (
         relevance.unionByName(change)
         .groupBy(*CELL_KEY)
@@ -117,15 +115,13 @@ def revise_relevance(
     return _with_relevance(counts)
 
 
-def risk_differences(
-    visits: DataFrame, sizes: Mapping[str, int], kinds: Sequence[str] = SOURCE_KINDS
-) -> DataFrame:
+def risk_differences(visits: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """For every code and drug: the drug's share of visits with the code less its share without.
 
     This is what a binomial regression of the drug on the code's presence estimates, for all pairs
     in one aggregation. The effect is 0 for a code that is in no visit or in all.
     """
-    counts = _grid_counts(_pairings(visits, code_set, kinds, F.lit(1)), sizes, kinds)
+    counts = _grid_counts(_pairings(visits, code_set), sizes)
     cells = (
         counts.transform(_by_line, "code", sizes)
         .withColumn("n_code", _margin("n", "med_code", per="code"))

@@ -31,7 +31,7 @@ def flatten_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def judge_versions(deliveries: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+def validate_versions(deliveries: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Every delivered version of a visit, with the ``reason`` to reject it or null."""
     reason = (
         F.when(F.isnull("visit"), "null entry")

@@ -61,12 +61,11 @@ def count_interactions(sets: DataFrame, drugs: str, interactions: DataFrame) ->
 
 def pooled_interaction_rate(sets: DataFrame, drugs: str, interactions: DataFrame) -> DataFrame:
     """One row: ``n_visits``, ``avg_med``, ``n_pairs``, ``n_interacting`` and ``ddi_rate``."""
+    pairs_of_set = F.expr(f"if(is_first, size({drugs}) * (size({drugs}) - 1L) div 2, 0)")
     totals = partners_within(sets.select(drugs), drugs, interactions).agg(
         F.count_if("is_first").alias("n_visits"),
         F.try_divide(F.count("med_a"), F.count_if("is_first")).alias("avg_med"),
-        total(F.expr(f"if(is_first, size({drugs}) * (size({drugs}) - 1L) div 2, 0)")).alias(
-            "n_pairs"
-        ),
+        total(pairs_of_set).alias("n_pairs"),
         total(F.size("partners")).alias("n_interacting"),
     )
     return totals.withColumn("ddi_rate", ratio("n_interacting", "n_pairs"))

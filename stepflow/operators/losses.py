@@ -47,12 +47,11 @@ def training_objective(
 
     ``beta`` is the weight that remains on the accuracy losses.
     """
+    base_loss = LOG_LOSS_WEIGHT * F.col("log_loss") + MARGIN_WEIGHT * F.col("margin_loss")
     visits = with_accuracy_losses(scored).select(
         "visit_id",
         "log_loss",
-        (LOG_LOSS_WEIGHT * F.col("log_loss") + MARGIN_WEIGHT * F.col("margin_loss")).alias(
-            "base_loss"
-        ),
+        base_loss.alias("base_loss"),
         "scores",
         predicted_drugs().alias("predicted"),
     )

@@ -72,11 +72,12 @@ def _blocks(visits: DataFrame, relevance: DataFrame, n_molecules: int) -> DataFr
 
 def molecule_edges(visits: DataFrame, relevance: DataFrame, n_molecules: int) -> DataFrame:
     """``(visit_id, kind, code, mole_code, edge_level)``, from molecules to a visit's codes."""
-    edges = _blocks(visits, relevance, n_molecules).select(
-        "visit_id", "kind", F.inline_outer("edges")
-    )
-    return edges.where("code IS NOT NULL").select(
-        "visit_id", "kind", "code", "mole_code", "edge_level"
+    # With a plain ``inline``, Spark would build the edges once more just to test for none.
+    return (
+        _blocks(visits, relevance, n_molecules)
+        .select("visit_id", "kind", F.inline_outer("edges"))
+        .where("code IS NOT NULL")
+        .select("visit_id", "kind", "code", "mole_code", "edge_level")
     )
 
 
@@ -196,6 +197,5 @@ def pool_visit_embeddings(
 def by_dimension(vectors: DataFrame, key: str) -> DataFrame:
     """Vector columns as one row per ``key`` and ``dim``."""
     elements = F.arrays_zip(*[name for name in vectors.columns if name != key])
-    return vectors.select(key, F.posexplode(elements).alias("dim", "element")).select(
-        key, "dim", "element.*"
-    )
+    numbered = vectors.select(key, F.posexplode(elements).alias("dim", "element"))
+    return numbered.select(key, "dim", "element.*")

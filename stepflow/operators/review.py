@@ -46,7 +46,7 @@ def strongest_effects(
     return strongest
 
 
-def judge_effects(
+def classify_effects(
     max_diag: Effects, max_proc: Effects, limits: Sequence[Sequence[float]]
 ) -> tuple[Effects, Effects]:
     """Whether both effects are weak, and whether one is strong, by each kind's two limits."""
@@ -113,7 +113,7 @@ class EffectReview:
         ]
 
     def _adjustment(self, drug: Column) -> Column:
-        is_weak, is_strong = judge_effects(
+        is_weak, is_strong = classify_effects(
             _of_drug("Diag", drug), _of_drug("Proc", drug), self._bounds()
         )
         return F.when(is_weak, -NUDGE).when(is_strong, NUDGE).otherwise(0.0)

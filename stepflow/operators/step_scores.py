@@ -163,14 +163,13 @@ def metrics_per_drug(entries: DataFrame) -> DataFrame:
     ranked = OrderedRows.of(ties, ["drug", "doubt"]).scan(
         ["drug"], n_so_far=running_sum("n"), true_so_far=running_sum("n_true")
     )
+    precisions = F.expr("sum(n_true * (true_so_far / n_so_far))")
     counts = ranked.rows.groupBy("drug").agg(
         F.expr("sum(n) AS n_scored"),
         F.expr("sum(if(doubt <= 0, n_true, 0)) AS tp"),
         F.expr("sum(if(doubt <= 0, n - n_true, 0)) AS fp"),
         F.expr("sum(if(doubt > 0, n_true, 0)) AS fn"),
-        ratio(F.expr("sum(n_true * (true_so_far / n_so_far))"), F.sum("n_true")).alias(
-            "average_precision"
-        ),
+        ratio(precisions, F.sum("n_true")).alias("average_precision"),
     )
     of_sets = set_metrics()
     return counts.withColumns({name: of_sets[name] for name in ("f1", "jaccard")}).select(

@@ -86,8 +86,8 @@ def accepted_records(records: DataFrame) -> DataFrame:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """The rejected records with ``row_index``, their position from 0 among all records."""
-    judged = parse_sequences(records).select("record_id", "reason")
-    numbered = number_rows(judged, ["record_id"], "row_index")
+    validated = parse_sequences(records).select("record_id", "reason")
+    numbered = number_rows(validated, ["record_id"], "row_index")
     return numbered.where("reason IS NOT NULL").select("record_id", "row_index", "reason")
 
 

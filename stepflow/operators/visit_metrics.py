@@ -26,7 +26,8 @@ def with_true_logits(scored: DataFrame) -> DataFrame:
 
 def set_metrics() -> dict[str, Column]:
     """The metrics that follow from ``CONFUSION_COUNTS``; each is 0 without a denominator."""
-    f1_present, f1_absent = F.expr("try_divide(2 * tp, 2 * tp + fp + fn)"), F.expr(
+    f1_present = F.expr("try_divide(2 * tp, 2 * tp + fp + fn)")
+    f1_absent = F.expr(
         "try_divide(2 * tn, 2 * tn + fp + fn)"
     )
     return {

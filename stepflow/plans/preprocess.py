@@ -27,7 +27,7 @@ PREPROCESSED_CSV = "preprocessed_csv"
 SCREENED = "screened"
 
 _FLAG_PREFIXES = {"target_flags": "target", "prev_flags": "prev"}
-# Stored steps name their drugs in ``drug_list`` and ``prev_drug_list``, so these would be doubles.
+# Stored steps name their drugs in ``drug_list`` and ``prev_drug_list``, so they need no arrays.
 _NAME_ARRAYS = ("drugs", "prev_drugs")
 
 
@@ -154,9 +154,8 @@ def preprocess_export_to_csv(export: str, store: Store) -> Version:
             lambda: encoder.save(draft),
         )
         steps = with_drug_flags(steps, len(encoder.drugs)).drop("drug_nos", "prev_drug_nos")
-        tables = _model_files(encoder, keep_step_time=True) | {
-            "steps": steps.drop(*STEP_KEY).columns
-        }
+        tables = _model_files(encoder, keep_step_time=True)
+        tables["steps"] = steps.drop(*STEP_KEY).columns
         _write_projections(
             steps,
             tables,
@@ -172,22 +171,19 @@ def flag_labels(flags: str, drugs: Sequence[str]) -> list[str]:
 
 def spell_out_flags(rows: DataFrame, drugs: Sequence[str]) -> DataFrame:
     """Replace ``target_flags`` and ``prev_flags`` by one 0/1 column per drug."""
-    columns = []
+    columns = {}
     for name in rows.columns:
         if name in _FLAG_PREFIXES:
-            columns += [
-                f"{name}[{no}] AS {quoted(label)}"
-                for no, label in enumerate(flag_labels(name, drugs))
-            ]
+            columns |= {label: f"{name}[{no}]" for no, label in enumerate(flag_labels(name, drugs))}
         else:
-            columns.append(quoted(name))
-    return rows.selectExpr(*columns)
+            columns[name] = quoted(name)
+    return rows.selectExpr(*columns.values()).toDF(*columns)
 
 
 def gather_flags(rows: DataFrame, flags: str, drugs: Sequence[str]) -> DataFrame:
     """Undo ``spell_out_flags`` for one of the two arrays."""
     labels = flag_labels(flags, drugs)
-    gathered = F.expr(f"cast(array({', '.join(map(quoted, labels))}) AS array<int>)")
+    gathered = F.array(*map(quoted, labels)).cast("array<int>")
     return rows.withColumn(flags, gathered).drop(*labels)
 
 

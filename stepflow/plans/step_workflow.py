@@ -75,6 +75,18 @@ def build_adjusted_effects(store: Store) -> Version:
     return store.read_or_build(ADJUSTED_EFFECTS, {PREPROCESSED: preprocessed.run_id}, build)
 
 
+def _split_steps(preprocessed: Version, seed: int) -> DataFrame:
+    """Inputs, targets, times and groups as one table with a ``split``; they must line up."""
+    tables = {name: preprocessed.table(name) for name in ("x", "y", "time", "groups")}
+    _, groups = concurrently(
+        preprocessed.spark,
+        lambda: require_aligned(tables, STEP_KEY),
+        lambda: group_split(tables["groups"], "padmno", seed=seed),
+    )
+    steps = _side_by_side(tables["x"].drop("step_time"), tables["y"], tables["time"], groups)
+    return materialize(steps.drop("prev_flags", "target_flags"))
+
+
 def train_step_model(
     store: Store, settings: StepTraining = StepTraining(), use_effect_bias: bool = True
 ) -> Version:
@@ -90,16 +102,7 @@ def train_step_model(
         raise ValueError("the stored effects come from an earlier preprocessing; build them again")
 
     def build(draft: Draft) -> None:
-        tables = {name: preprocessed.table(name) for name in ("x", "y", "time", "groups")}
-        _, groups = concurrently(
-            store.spark,
-            lambda: require_aligned(tables, STEP_KEY),
-            lambda: group_split(tables["groups"], "padmno", seed=settings.seed),
-        )
-        inputs, targets = (
-            tables["x"].drop("step_time", "prev_flags"), tables["y"].drop("target_flags")
-        )
-        steps = materialize(_side_by_side(inputs, targets, tables["time"], groups))
+        steps = _split_steps(preprocessed, settings.seed)
         network, losses = train_step_network(
             steps.where("split = 'train'"),
             preprocessed.document("column_roles")["clinical"],
@@ -172,21 +175,20 @@ def workflow_summary(store: Store) -> DataFrame:
     """One row of counts, matrix sums and validation ratios from a finished workflow's outputs."""
     preprocessed = store.open(PREPROCESSED)
     steps, splits = preprocessed.table("steps"), store.open(STEP_MODEL).table("predictions")
+    relevance = store.open(STEP_RELEVANCE).table("relevance")
+    effects = store.open(ADJUSTED_EFFECTS).table("effects")
     figures = {
         "n_accepted": (steps, "count_if(step = 0)"),
         "n_rejected": (preprocessed.table("rejected"), "count(*)"),
         "n_steps": (steps, "count(*)"),
         "n_groups": (splits, "count(DISTINCT padmno)"),
         "n_validation_groups": (splits.where("split = 'validation'"), "count(DISTINCT padmno)"),
-        "relevance_sum": (
-            store.open(STEP_RELEVANCE).table("relevance"), "coalesce(sum(relevance), 0d)"
-        ),
-        "effect_abs_sum": (
-            store.open(ADJUSTED_EFFECTS).table("effects"), "coalesce(sum(abs(effect)), 0d)"
-        ),
+        "relevance_sum": (relevance, "coalesce(sum(relevance), 0d)"),
+        "effect_abs_sum": (effects, "coalesce(sum(abs(effect)), 0d)"),
     }
     scalars = {name: table.selectExpr(figure).scalar() for name, (table, figure) in figures.items()}
-    return validate_step_model(store).withColumns(scalars).selectExpr(
+    report = validate_step_model(store).withColumns(scalars)
+    return report.selectExpr(
         "n_accepted + n_rejected AS n_records",
         "n_rejected",
         "n_steps",

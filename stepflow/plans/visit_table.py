@@ -43,13 +43,13 @@ def apply_deliveries(draft: Draft, deliveries: DataFrame, sizes: Mapping[str, in
 
     Only visits that change are written, and only they are counted for the relevance.
     """
-    judged = versions.judge_versions(deliveries, sizes)
+    validated = versions.validate_versions(deliveries, sizes)
     stored = draft.table("visits") if draft.has_table("visits") else None
-    changes = versions.newer_versions(stored, versions.winning_versions(judged))
+    changes = versions.newer_versions(stored, versions.winning_versions(validated))
     writes = [
         lambda: draft.upsert("visits", changes, ["visit_id"]),
         lambda: draft.upsert(
-            "rejected", versions.rejected_versions(judged), ["delivery_id", "entry_no"]
+            "rejected", versions.rejected_versions(validated), ["delivery_id", "entry_no"]
         ),
     ]
     if draft.has_table("relevance"):

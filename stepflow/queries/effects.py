@@ -44,9 +44,8 @@ def visit_relevance_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def relevance_wide_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the relevance with a column per drug and return the rows as they were written."""
     vocab = read_table(spark, folder, "code_vocab")
-    matrices = export_wide_relevance(_visits(spark, folder), vocab, Store.scratch(spark)).table(
-        "matrices"
-    )
+    exported = export_wide_relevance(_visits(spark, folder), vocab, Store.scratch(spark))
+    matrices = exported.table("matrices")
     cells = ", ".join(matrices.drop("kind", "row_label").columns)
     return matrices.selectExpr("row_label", f"cast(array({cells}) AS array<double>) AS cells")
 

@@ -67,10 +67,9 @@ def decoded_list_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def interaction_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Interaction rate and set size of prescriptions, thresholded scores and decoded lists."""
+    visits = read_table(spark, folder, "patient_visits", spread=True)
     sets = {
-        "prescribed": read_table(spark, folder, "patient_visits", spread=True).select(
-            code_set("med_codes")
-        ),
+        "prescribed": visits.select(code_set("med_codes")),
         "predicted": _packed(spark, folder).select(predictions.predicted_drugs()),
         "decoded": greedy_decode(spark, folder).select("decoded"),
     }

@@ -13,8 +13,8 @@ def _pairs_of(sets: str) -> str:
     GROUP BY a.visit_id"""
 
 
-def _metrics_of(judged: str) -> str:
-    """Per visit of a table like ``judged``, its set metrics, average precision and pairs."""
+def _metrics_of(labelled: str) -> str:
+    """Per visit of a table like ``labelled``, its set metrics, average precision and pairs."""
     return f"""
     SELECT *, tp / greatest(tp + fp, 1) AS set_precision, tp / greatest(tp + fn, 1) AS set_recall,
         2 * tp / greatest(2 * tp + fp + fn, 1) AS f1, tp / greatest(tp + fp + fn, 1) AS jaccard,
@@ -28,12 +28,12 @@ def _metrics_of(judged: str) -> str:
             (count(*) FILTER (NOT is_true AND logit < 0))::INT AS tn,
             coalesce(avg(true_share) FILTER (is_true), 0) AS average_precision
         FROM (SELECT *, avg(is_true::INT) OVER (PARTITION BY visit_id ORDER BY logit DESC)
-                  AS true_share FROM {judged})
+                  AS true_share FROM {labelled})
         GROUP BY ALL
-    ) LEFT JOIN ({_pairs_of(f"SELECT * FROM {judged} WHERE logit >= 0")}) USING (visit_id)"""
+    ) LEFT JOIN ({_pairs_of(f"SELECT * FROM {labelled} WHERE logit >= 0")}) USING (visit_id)"""
 
 
-def _report_of(judged: str) -> str:
+def _report_of(labelled: str) -> str:
     return f"""
     SELECT count(*) AS n_patients, coalesce(sum(visits), 0)::BIGINT AS n_visits,
         coalesce(sum(n_interacting) / sum(n_pairs), 0) AS ddi_rate, avg(ja) AS ja,
@@ -44,7 +44,7 @@ def _report_of(judged: str) -> str:
             avg(jaccard) AS ja, avg(average_precision) AS prauc, avg(set_precision) AS p,
             avg(set_recall) AS r, avg(f1) AS f1, sum(tp + fp) AS drugs, avg(fp_rate) AS fp_rate,
             avg(fn_rate) AS fn_rate
-        FROM ({_metrics_of(judged)}) GROUP BY patient_id
+        FROM ({_metrics_of(labelled)}) GROUP BY patient_id
     )"""
 
 
@@ -52,16 +52,16 @@ WITH_SCORES = f"""{WITH_EFFECTS},
 usable AS (
     SELECT DISTINCT visit_id, med_code, logit, 1 / (1 + exp(-logit)) AS p
     FROM visit_scores WHERE isfinite(logit)
-), judged AS (
+), labelled AS (
     SELECT usable.*, patient_id, coalesce(list_contains(med_codes, med_code), false) AS is_true
     FROM usable JOIN patient_visits USING (visit_id)
 ), interacting AS (
     SELECT med_a, med_b FROM drug_interactions UNION SELECT med_b, med_a FROM drug_interactions
-), measured AS ({_metrics_of("judged")}),
+), measured AS ({_metrics_of("labelled")}),
 contests AS (
     SELECT visit_id, avg((sign(yes.logit - no.logit) + 1) / 2) AS area,
         sum(greatest(0, 1 - (yes.p - no.p))) AS margins
-    FROM judged yes JOIN judged no USING (visit_id)
+    FROM labelled yes JOIN labelled no USING (visit_id)
     WHERE yes.is_true AND NOT no.is_true GROUP BY ALL
 ), margin_losses AS (
     SELECT visit_id, tp + fp + fn + tn AS n_scored, tp + fn AS n_true,
@@ -76,7 +76,7 @@ contests AS (
     SELECT visit_id, patient_id, med_code, logit, is_true,
         greatest(max(effect) FILTER (kind = 'Diag'), 0) AS max_diag,
         greatest(max(effect) FILTER (kind = 'Proc'), 0) AS max_proc
-    FROM judged LEFT JOIN (SELECT * FROM visit_codes WHERE kind != 'Med') USING (visit_id)
+    FROM labelled LEFT JOIN (SELECT * FROM visit_codes WHERE kind != 'Med') USING (visit_id)
     LEFT JOIN effects USING (kind, code, med_code) GROUP BY ALL
 ), reviewed AS (
     SELECT *, CASE
@@ -133,7 +133,7 @@ PATIENT_PRECISION_AT_K = f"""{WITH_SCORES},
 ranked AS (
     SELECT *,
         row_number() OVER (PARTITION BY visit_id ORDER BY logit DESC, med_code DESC) AS rank_no
-    FROM judged
+    FROM labelled
 ), per_visit AS (
     SELECT patient_id, avg(is_true::INT) FILTER (rank_no <= 1) AS at_1,
         avg(is_true::INT) FILTER (rank_no <= 3) AS at_3,
@@ -180,7 +180,7 @@ LEFT JOIN drug_sets USING (origin)
 LEFT JOIN set_pairs ON set_pairs.visit_id = origin || drug_sets.visit_id
 GROUP BY origin"""
 
-EVALUATION_REPORT = f"{WITH_SCORES} {_report_of('judged')}"
+EVALUATION_REPORT = f"{WITH_SCORES} {_report_of('labelled')}"
 
 VISIT_EFFECT_REVIEW = f"""{WITH_SCORES}
 SELECT visit_id, med_code, max_diag, max_proc, adjustment, logit + adjustment AS reviewed_logit
@@ -202,6 +202,6 @@ SELECT visit_id, log_loss, 0.95 * log_loss + 0.05 * margin_loss AS base_loss,
     coalesce(n_interacting / n_pairs, 0) AS ddi_rate,
     CASE WHEN ddi_rate <= 0.06 THEN 1 ELSE exp(2.5 * (1 - ddi_rate / 0.06)) END AS beta,
     beta * base_loss + (1 - beta) * penalty AS loss
-FROM (SELECT visit_id, avg({LOG_LOSS}) AS log_loss FROM judged GROUP BY visit_id)
+FROM (SELECT visit_id, avg({LOG_LOSS}) AS log_loss FROM labelled GROUP BY visit_id)
 JOIN measured USING (visit_id) JOIN margin_losses USING (visit_id)
 JOIN penalties USING (visit_id)"""

@@ -20,9 +20,15 @@ STREAMS = {
 
 
 def start_stream(
-    name: str, inbox: str, folder: str, store: Store, interval: str | None = None
+    name: str,
+    inbox: str,
+    folder: str,
+    store: Store,
+    interval: str | None = None,
+    max_files_per_batch: int | None = None,
 ) -> list[StreamingQuery]:
     """Start a job on the files under ``inbox``, with its fixed tables read from ``folder``."""
     job, arriving, fixed = STREAMS[name]
+    arrivals = read_arrivals(store.spark, inbox, arriving, max_files_per_batch)
     fixed_tables = [read_table(store.spark, folder, table) for table in fixed]
-    return job(read_arrivals(store.spark, inbox, arriving), *fixed_tables, store, interval)
+    return job(arrivals, *fixed_tables, store, interval)

@@ -66,9 +66,8 @@ def update_output(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         target = Store(batch.sparkSession, store.root)
-        stamp = [
-            batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id
-        ]
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stamp = [stream_id, batch_id]
         current = target.latest(output)
         if current and current.notes.get("batch") == stamp:
             # Spark commits a batch's state only when its rows are consumed.

@@ -52,10 +52,10 @@ def track_previous_drugs(
     value, which a dominant patient outgrows.
     """
     arrivals = visits.select(*VISIT_ORDER, "med_codes")
-    return [update_output(arrivals, store, PREVIOUS_DRUGS, link_visits, "append", interval)]
+    return [update_output(arrivals, store, PREVIOUS_DRUGS, _link_visits, "append", interval)]
 
 
-def link_visits(draft: Draft, arrived: DataFrame) -> None:
+def _link_visits(draft: Draft, arrived: DataFrame) -> None:
     """Upsert the arrived visits and the stored ones that now have another predecessor."""
     visits = arrived.withColumn("is_new", F.lit(True))
     if draft.has_table("visits"):

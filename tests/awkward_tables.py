@@ -17,7 +17,9 @@ HOT_PATIENT = 5_000_000_000
 NAN, INF = float("nan"), float("inf")
 FIRST_ID = 10_000_000_000
 
-_DRUGS = ["A", "a", "B b", "B  b", "Zé", "Zé", "ﾒ", "𠮷", "x.y`z", 'q"u,o\\te', "p|q", "NA"]
+_DRUGS = [
+    "A", "a", "B b", "B  b", "Zé", "Zé", "ﾒ", "𠮷", "x.y`z", 'q"u,o\\te', "p|q", "NA", "${env:HOME}"
+]
 _TEXTS = [None, "", "NA", " NA", "na", "Unknown", "𠮷区", "ﾒ", "a,b", 'say "x"', "two\nlines", "007",
           "cr\r\nlf", "lone\rcr", "back\\slash\\", " padded ", "#tag", '"', "\\\"", "L" * 9000]
 _ODD_HISTORIES = [

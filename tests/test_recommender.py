@@ -68,9 +68,8 @@ def logits_of(model: Recommender, inputs) -> dict[int, list[float]]:
 
 def test_the_recurrence_equals_a_loop():
     random = np.random.default_rng(0)
-    keep, drive = (
-        random.random((37, 3)) * (random.random((37, 1)) < 0.9), random.normal(size=(37, 3))
-    )
+    keep = random.random((37, 3)) * (random.random((37, 1)) < 0.9)
+    drive = random.normal(size=(37, 3))
     states = [np.full(3, 2.0)]
     for row_keep, row_drive in zip(keep, drive):
         states.append(row_keep * states[-1] + row_drive)
@@ -89,9 +88,8 @@ def test_the_gradient_is_that_of_the_loss(tables, model):
 
 def test_the_loss_is_the_reported_training_objective(spark, tables, model):
     random = np.random.default_rng(0)
-    logits, truth = (
-        random.normal(-1, 2, (60, SIZES["Med"])), random.integers(2, size=(60, SIZES["Med"]))
-    )
+    logits = random.normal(-1, 2, (60, SIZES["Med"]))
+    truth = random.integers(2, size=(60, SIZES["Med"]))
     rows = [
         (no, np.flatnonzero(truth[no]), [(logit, drug) for drug, logit in enumerate(logits[no])])
         for no in range(60)
