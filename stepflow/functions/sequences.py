@@ -55,6 +55,7 @@ def drug_numbers(drugs: Column, vocabulary: Sequence[str]) -> Column:
 
 
 def multi_hot(numbers: str, width: int) -> Column:
-    """``width`` 0/1 flags, set at the given positions."""
-    return F.expr(f"""aggregate({numbers}, array_repeat(0, {width}), (flags, number) ->
-        concat(slice(flags, 1, number), array(1), slice(flags, number + 2, {width})))""")
+    """``width`` 0/1 flags, set at ascending positions; built from a run of zeros before each 1."""
+    return F.expr(f"""slice(flatten(transform(array_append({numbers}, {width}), (number, nth) ->
+        array_append(array_repeat(0, number - coalesce(get({numbers}, nth - 1) + 1, 0)), 1)
+    )), 1, {width})""")

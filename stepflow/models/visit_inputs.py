@@ -35,9 +35,9 @@ def visit_inputs(
     """
     own_drugs = F.struct("med_codes", "Med_roles")
     in_order = OrderedRows.of(_with_roles(visits, kind_graphs), VISIT_ORDER, VISIT_COST)
-    linked = in_order.scan(["patient_id"], previous=previous_value(own_drugs))
+    linked = in_order.scan_groups(previous=previous_value(own_drugs))
     return materialize(
-        linked.pieces(["patient_id"]).select(
+        linked.pieces().select(
             *VISIT_ORDER,
             *PIECE_COLUMNS,
             *[_tokens(CODE_LISTS[k], f"{k}_roles", sizes[k]).alias(k) for k in SOURCE_KINDS],

@@ -49,7 +49,7 @@ def category_mappings(records: DataFrame) -> DataFrame:
         return literal_table(records.sparkSession, [], "feature STRING, category STRING, code INT")
     cells = [F.struct(F.lit(n).alias("feature"), _category(n).alias("category")) for n in features]
     listed = records.select(F.inline(F.array(*cells)))
-    return number_distinct(listed, "category", "code", per=["feature"])
+    return number_distinct(listed, "category", "code", per="feature")
 
 
 def exact_medians(records: DataFrame) -> dict[str, float | None]:

@@ -9,11 +9,13 @@ The cuts are fixed before the work starts, so a task that is rerun after an exec
 the same rows. They steer only the balance of the tasks, never the result.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stepflow.sizing import task_count
 from stepflow.sources.scratch import materialize
@@ -104,37 +106,29 @@ class OrderedRows:
     """Rows cut into slices along a sort order. All scans of them share one shuffle."""
 
     _order: Sequence[str]
-    _cuts: Column
-    _is_cut: bool
+    _groups_at_cuts: list
     _source: DataFrame
     _scanned: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], row_cost: int = 1) -> "OrderedRows":
-        """Order ``rows`` ascending by non-null columns; ``row_cost`` is that of ``task_count``.
+        """Order ``rows`` ascending by non-null columns, of which the first tells the group.
 
         The sort columns are read several times, so materialize ``rows`` first if those are dear.
+        ``row_cost`` is that of ``task_count``.
         """
-        cuts, n_slices = _sample_cuts(rows, order, row_cost)
-        sliced = rows.withColumn("_key", F.struct(*order)).withColumn(
-            "_slice", _cuts_up_to_key(cuts, n_slices)
-        )
-        return cls(order, cuts, n_slices > 1, sliced, sliced)
+        keyed = rows.withColumn("_key", F.struct(*order))
+        cuts = _sample_cuts(keyed, row_cost)
+        sliced = _with_slice(keyed, cuts)
+        return cls(order, sorted({cut[order[0]] for cut in cuts}), sliced, sliced)
 
-    def scan(self, per: Sequence[str] = (), **scans: Scan) -> "OrderedRows":
-        """Add a column per scan. ``per`` names the leading sort columns that make a group."""
-        window = self._window(per)
-        rows = self._scanned.withColumns(
-            {name: scan.within(window) for name, scan in scans.items()}
-        )
-        if self._is_cut:
-            # At most two groups touch each cut, so this has fewer than 2 * _MAX_SLICES rows.
-            rows = rows.join(F.broadcast(self._carries(per, scans)), ["_slice", *per], "left")
-            carried = {name: F.col(f"_carried.{name}") for name in scans}
-        else:
-            carried = {name: F.lit(None).cast(rows.schema[name].dataType) for name in scans}
-        final = {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
-        return replace(self, _scanned=rows.withColumns(final).drop("_carried"))
+    def scan(self, **scans: Scan) -> "OrderedRows":
+        """Add a column per scan over all rows."""
+        return self._scan(self._source, [], scans)
+
+    def scan_groups(self, **scans: Scan) -> "OrderedRows":
+        """Add a column per scan that starts afresh with every group."""
+        return self._scan(self._source.where(self._at_cut()), self._order[:1], scans)
 
     def expand(self, generator: Column) -> "OrderedRows":
         """Add the columns of a generator such as ``explode``, keeping the slices."""
@@ -148,72 +142,86 @@ class OrderedRows:
     def rows(self) -> DataFrame:
         return self._scanned.drop("_key", "_slice")
 
-    def pieces(self, per: Sequence[str]) -> DataFrame:
+    def pieces(self) -> DataFrame:
         """The rows with their place in a piece, the part of a group that lies in one slice.
 
-        This is for scans too involved for a window. ``per`` and ``slice_no`` identify a piece,
+        This is for scans too involved for a window. The group and ``slice_no`` identify a piece,
         ``opens_piece`` and ``closes_piece`` mark its ends, and only a group whose pieces have
         ``at_cut`` set can have more than one.
         """
+        window = self._window(self._order[:1])
+        places = {
+            "slice_no": F.col("_slice"),
+            "opens_piece": F.isnull(F.lag("_slice").over(window)),
+            "closes_piece": F.isnull(F.lead("_slice").over(window)),
+            "at_cut": self._at_cut(),
+        }
+        return self._scanned.withColumns(places).drop("_key", "_slice")
+
+    def _scan(
+        self, crossing: DataFrame, per: Sequence[str], scans: dict[str, Scan]
+    ) -> "OrderedRows":
         window = self._window(per)
-        return self._scanned.withColumns(
-            {
-                "slice_no": F.col("_slice"),
-                "opens_piece": F.isnull(F.lag("_slice").over(window)),
-                "closes_piece": F.isnull(F.lead("_slice").over(window)),
-                "at_cut": self._at_cut(per),
-            }
-        ).drop("_key", "_slice")
+        rows = self._scanned.withColumns(
+            {name: scan.within(window) for name, scan in scans.items()}
+        )
+        if self._groups_at_cuts:
+            # A slice touches at most two groups at cuts, so this has at most 2 * _MAX_SLICES rows.
+            rows = rows.join(F.broadcast(_carries(crossing, per, scans)), ["_slice", *per], "left")
+            carried = {name: F.col(f"_carried.{name}") for name in scans}
+        else:
+            carried = {name: F.lit(None).cast(rows.schema[name].dataType) for name in scans}
+        final = {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
+        return replace(self, _scanned=rows.withColumns(final).drop("_carried"))
 
     def _window(self, per: Sequence[str]) -> WindowSpec:
         return Window.partitionBy("_slice", *per).orderBy(*self._order[len(per) :])
 
-    def _at_cut(self, per: Sequence[str]) -> Column:
-        """Whether the row's group is the one in which its slice begins or ends."""
-        begins, ends = (
-            F.struct(*per) == F.struct(*[cut[column] for column in per])
-            for cut in (F.get(self._cuts, F.col("_slice") - 1), F.get(self._cuts, "_slice"))
-        )
-        return begins | ends
+    def _at_cut(self) -> Column:
+        return F.col(self._order[0]).isin(self._groups_at_cuts)
 
-    def _carries(self, per: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-        rows = self._source.where(self._at_cut(per)) if per else self._source
-        summaries = rows.groupBy("_slice", *per).agg(
-            *[scan.summary.alias(name) for name, scan in scans.items()]
-        )
-        along_slices = Window.partitionBy(*per).orderBy("_slice")
-        carried = [
-            scan.carried(F.col(name), along_slices).alias(name) for name, scan in scans.items()
-        ]
-        return summaries.select("_slice", *per, F.struct(*carried).alias("_carried"))
-
-
-def _sample_cuts(rows: DataFrame, order: Sequence[str], row_cost: int) -> tuple[Column, int]:
-    """A literal array of ascending sort keys, and an upper bound on the slices they make."""
-    keys = rows.select(F.struct(*order).alias("key"))
-    cut_type = f"array<{keys.schema['key'].dataType.simpleString()}>"
-    n_rows = keys.count()
-    n_tasks = task_count(rows.sparkSession, n_rows, row_cost)
-    n_slices = 1 if n_tasks == 1 else min(n_tasks * _SLICES_PER_TASK, _MAX_SLICES)
-    encoded = "[]"
-    if n_slices > 1:
-        sampled = keys.sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows), seed=0)
-        evenly_spaced = F.expr(f"""array_compact(transform(
-            sequence(1L, {n_slices - 1}L), i -> get(keys, int(i * size(keys) div {n_slices}))))""")
-        cuts = sampled.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        encoded = cuts.select(F.to_json(evenly_spaced, _EXACT_TIMES)).first()[0]
-    return F.sort_array(F.from_json(F.lit(encoded), cut_type, _EXACT_TIMES)), n_slices
-
-
-def _cuts_up_to_key(cuts: Column, n_slices: int) -> Column:
-    """How many cuts lie at or before the row's key, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(n_slices.bit_length()))])
+
+def _carries(rows: DataFrame, per: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    """What reaches each slice from the earlier ones. The window sees one row per slice."""
+    summaries = [scan.summary.alias(name) for name, scan in scans.items()]
+    along_slices = Window.partitionBy(*per).orderBy("_slice")
+    carried = [scan.carried(F.col(name), along_slices).alias(name) for name, scan in scans.items()]
+    return (
+        rows.groupBy("_slice", *per)
+        .agg(*summaries)
+        .select("_slice", *per, F.struct(*carried).alias("_carried"))
+    )
+
+
+def _sample_cuts(keyed: DataFrame, row_cost: int) -> list[dict]:
+    """Evenly spaced sort keys, as JSON values, from a sample of a few keys per slice."""
+    n_rows = keyed.count()
+    n_tasks = task_count(keyed.sparkSession, n_rows, row_cost)
+    if n_tasks == 1:
+        return []
+    n_slices = min(n_tasks * _SLICES_PER_TASK, _MAX_SLICES)
+    sampled = keyed.select("_key").sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows), seed=0)
+    evenly_spaced = F.expr(f"""array_compact(transform(
+        sequence(1L, {n_slices - 1}L), i -> get(keys, int(i * size(keys) div {n_slices}))))""")
+    keys = sampled.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    return json.loads(keys.select(F.to_json(evenly_spaced, _EXACT_TIMES)).first()[0])
+
+
+def _with_slice(keyed: DataFrame, cuts: list[dict]) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before the row's key, by binary search."""
+    cut_type = ArrayType(keyed.schema["_key"].dataType)
+    keys = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type, _EXACT_TIMES))
 
     def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(cuts, further) <= F.col("_key"), further).otherwise(passed)
+        further, is_passed = passed + stride, F.lit(True)
+        # Inside a lambda, comparing field by field is several times faster than comparing structs.
+        for name in reversed(cut_type.elementType.names):
+            cut, own = F.try_element_at(keys[name], further), F.col(name)
+            is_passed = F.when(cut == own, is_passed).otherwise(cut < own)
+        return F.when(is_passed, further).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    strides = [1 << bit for bit in reversed(range((len(cuts) or 1).bit_length()))]
+    return keyed.withColumn("_slice", F.aggregate(F.lit(strides), F.lit(0), advance))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -221,8 +229,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return OrderedRows.of(rows, order).scan(**{name: position()}).rows
 
 
-def number_distinct(rows: DataFrame, value: str, name: str, per: Sequence[str] = ()) -> DataFrame:
-    """A dictionary: the distinct values of each group with their ascending position from 0."""
-    distinct = materialize(rows.select(*per, value).distinct())
-    numbered = OrderedRows.of(distinct, [*per, value]).scan(per, **{name: position()}).rows
-    return numbered.select(*per, value, F.col(name).cast("int"))
+def number_distinct(rows: DataFrame, value: str, name: str, per: str | None = None) -> DataFrame:
+    """A dictionary: the distinct values, ``per`` group, with their ascending position from 0."""
+    order = [per, value] if per else [value]
+    ordered = OrderedRows.of(materialize(rows.select(*order).distinct()), order)
+    scan = ordered.scan_groups if per else ordered.scan
+    return scan(**{name: position()}).rows.select(*order, F.col(name).cast("int"))

@@ -160,8 +160,8 @@ def metrics_per_drug(entries: DataFrame) -> DataFrame:
             F.count("*").alias("n"), F.count_if("is_true").alias("n_true")
         )
     )
-    ranked = OrderedRows.of(ties, ["drug", "doubt"]).scan(
-        ["drug"], n_so_far=running_sum("n"), true_so_far=running_sum("n_true")
+    ranked = OrderedRows.of(ties, ["drug", "doubt"]).scan_groups(
+        n_so_far=running_sum("n"), true_so_far=running_sum("n_true")
     )
     precisions = F.expr("sum(n_true * (true_so_far / n_so_far))")
     counts = ranked.rows.groupBy("drug").agg(

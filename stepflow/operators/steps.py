@@ -80,8 +80,8 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def accepted_records(records: DataFrame) -> DataFrame:
     """The records that can be unfolded, unchanged."""
     if_accepted = F.expr("explode(if(reason IS NULL, array(true), NULL)) AS _accepted")
-    columns = map(quoted, records.columns)
-    return parse_sequences(records).select(*columns, if_accepted).drop("_accepted")
+    parsed = parse_sequences(records.withColumn("_record", F.struct("*")))
+    return parsed.select("_record", if_accepted).select("_record.*")
 
 
 def quarantine(records: DataFrame) -> DataFrame:
@@ -100,8 +100,12 @@ def unfold_steps(
     sets of ``vocabulary`` numbers in ``drug_nos`` and ``prev_drug_nos``, and the record's ``carry``
     columns. Every record starts afresh, also if its patient has earlier records.
     """
+    # Under these names, a feature called ``reason`` or ``times`` isn't lost to the parsing.
+    carried = {f"_carried_{place}": quoted(name) for place, name in enumerate(carry)}
     unfolded = (
-        parse_sequences(records)
+        parse_sequences(
+            records.withColumns({alias: F.col(name) for alias, name in carried.items()})
+        )
         .withColumns(
             {
                 "padmno": patient_number(),
@@ -127,7 +131,7 @@ def unfold_steps(
         "if(step = 0, array(), drugs[step - 1]) AS prev_drugs",
         "numbers[step] AS drug_nos",
         "if(step = 0, array(), numbers[step - 1]) AS prev_drug_nos",
-        *map(quoted, carry),
+        *[f"{alias} AS {name}" for alias, name in carried.items()],
     )
 
 

@@ -18,8 +18,6 @@ from stepflow.operators.ordering import (
     running_sum,
 )
 
-_PATIENT = ["patient_id"]
-
 
 def vocabulary_sizes(vocab: DataFrame) -> dict[str, int]:
     """The number of codes of each kind; a kind's codes run from 0 to that number less one."""
@@ -46,7 +44,7 @@ def named_code_rows(visits: DataFrame, vocab: DataFrame) -> DataFrame:
 def number_visits(visits: DataFrame) -> DataFrame:
     """Add the positions from 0 overall (``visit_no``) and within the patient (``visit_seq``)."""
     ordered = OrderedRows.of(visits, VISIT_ORDER)
-    return ordered.scan(visit_no=position()).scan(_PATIENT, visit_seq=position()).rows
+    return ordered.scan(visit_no=position()).scan_groups(visit_seq=position()).rows
 
 
 def with_previous_visit(visits: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -55,8 +53,8 @@ def with_previous_visit(visits: DataFrame, also: Sequence[str] = ()) -> DataFram
     Each column named in ``also`` gets such a ``prev_`` column too.
     """
     this_visit = F.struct("visit_id", "med_codes", *also)
-    ordered = OrderedRows.of(visits, VISIT_ORDER).scan(
-        _PATIENT, _previous=previous_value(this_visit)
+    ordered = OrderedRows.of(visits, VISIT_ORDER).scan_groups(
+        _previous=previous_value(this_visit)
     )
     previous = {f"prev_{name}": F.col(f"_previous.{name}") for name in ("visit_id", *also)}
     previous["prev_med_codes"] = code_list("_previous.med_codes")
@@ -71,14 +69,13 @@ def summarize_history(visits: DataFrame) -> DataFrame:
     }
     history = (
         OrderedRows.of(visits, VISIT_ORDER)
-        .scan(
-            _PATIENT,
+        .scan_groups(
             first_visit_id=first_value("visit_id"),
             n_visits=running_sum(F.lit(1)),
             **listed,
         )
         .expand(F.posexplode_outer("med_codes").alias("entry_no", "med_code"))
-        .scan(_PATIENT, meds_so_far=running_set("med_code"))
+        .scan_groups(meds_so_far=running_set("med_code"))
     )
     return history.rows.where("coalesce(entry_no, 0) = 0").select(
         "visit_id", "patient_id", "first_visit_id", "n_visits", *listed, "meds_so_far"

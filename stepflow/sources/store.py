@@ -82,7 +82,7 @@ class Version:
         reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[entry["format"]])
         return [
             reader.load(f"{self.folder}/{part}", entry["format"])
-            .selectExpr(*map(quoted, schema.names))
+            .select(*map(quoted, schema.names))
             for part in entry["parts"]
         ]
 

@@ -46,8 +46,7 @@ def test_scans_match_a_sequential_pass(spark, rows_per_slice):
     with settings(spark, {sizing.MAX_TASK_ROWS: rows_per_slice}):
         table = literal_table(spark, rows, "group STRING, time INT, value INT")
         ordered = OrderedRows.of(table, ["group", "time"]).scan(overall=ordering.position())
-    scanned = ordered.scan(
-        ["group"],
+    scanned = ordered.scan_groups(
         place=ordering.position(),
         total=ordering.running_sum("time"),
         first=ordering.first_value("time"),
@@ -62,7 +61,7 @@ def test_a_dominant_group_is_cut_into_slices_of_similar_size(spark):
         "if(id < 40000, 7, id) AS patient", "xxhash64(id) AS time"
     )
     with settings(spark, {sizing.MAX_TASK_ROWS: 3000}):
-        pieces = OrderedRows.of(rows, ["patient", "time"]).pieces(["patient"])
+        pieces = OrderedRows.of(rows, ["patient", "time"]).pieces()
     sizes = [row["count"] for row in pieces.groupBy("slice_no").count().collect()]
     assert len(sizes) >= 20
     assert max(sizes) < 2 * 60_000 / len(sizes)
@@ -73,7 +72,7 @@ def test_a_dominant_group_is_cut_into_slices_of_similar_size(spark):
 def test_times_that_differ_by_microseconds_are_cut_too(spark, as_if_huge):
     times = [(datetime(2024, 1, 1) + timedelta(microseconds=i),) for i in range(80)]
     table = literal_table(spark, times, "at TIMESTAMP_NTZ").withColumn("patient", F.lit(1))
-    pieces = OrderedRows.of(table, ["patient", "at"]).pieces(["patient"])
+    pieces = OrderedRows.of(table, ["patient", "at"]).pieces()
     assert pieces.select("slice_no").distinct().count() >= spark.sparkContext.defaultParallelism
 
 
