@@ -9,13 +9,14 @@ by numpy. Nodes are numbered through the batch, and a set of nodes is a row of f
 within one graph.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 # Below this residual variance a node is determined by the given ones and has nothing to add.
 _DETERMINED = 1e-9
+_SCORED_AT_ONCE = 1024
 
 
 class _Moves(NamedTuple):
@@ -30,6 +31,10 @@ class _Moves(NamedTuple):
         return _Moves(*(part[which] for part in self))
 
 
+def _joined(*parts: _Moves) -> _Moves:
+    return _Moves(*map(np.concatenate, zip(*parts)))
+
+
 class _Search:
     """Equivalence classes as partially directed graphs; a node counts as adjacent to itself."""
 
@@ -39,9 +44,9 @@ class _Search:
         self.adjacent = np.tile(np.eye(self.width, dtype=bool), (self.n_graphs, 1))
         self.parents, self.undirected = np.zeros_like(self.adjacent), np.zeros_like(self.adjacent)
 
-    def climb(self, propose: Callable, is_blocked: Callable, apply: Callable) -> None:
+    def climb(self, score: Callable, is_blocked: Callable, apply: Callable) -> None:
         """Make each graph's best move until none is left, scoring anew only what a move touched."""
-        moves = propose(np.arange(len(self.adjacent)))
+        moves = _joined(*self._propose(score, np.arange(len(self.adjacent))))
         while len((best := self._best(moves.take(~is_blocked(moves)))).y):
             nodes = self._whole_graphs(best.y)
             parents, undirected = self.parents[nodes], self.undirected[nodes]
@@ -55,10 +60,9 @@ class _Search:
             is_stale[nodes[self._members(nodes, changes)[0]]] = is_stale[ends] = True
             is_stale[self._members(ends, self.undirected[ends])[1]] = True
             kept = moves.take(np.isin(moves.y, nodes[~is_stale[nodes]], kind="table"))
-            moves = _Moves(*map(np.concatenate, zip(kept, propose(np.flatnonzero(is_stale)))))
+            moves = _joined(kept, *self._propose(score, np.flatnonzero(is_stale)))
 
-    def insertions(self, nodes: np.ndarray) -> _Moves:
-        y, clique = self._cliques_around(nodes)
+    def insertions(self, y: np.ndarray, clique: np.ndarray) -> _Moves:
         gains = self._strengths(y, self.parents[y] | clique) - self.threshold
         rows, x = self._members(y, (gains > 0) & ~self.adjacent[y])
         moves = _Moves(x, y[rows], clique[rows], gains[rows, x % self.width])
@@ -66,8 +70,7 @@ class _Search:
             ~(self.undirected[moves.y] & self.adjacent[x] & ~moves.clique).any(axis=1)
         )
 
-    def deletions(self, nodes: np.ndarray) -> _Moves:
-        y, clique = self._cliques_around(nodes)
+    def deletions(self, y: np.ndarray, clique: np.ndarray) -> _Moves:
         rows, x = self._members(y, self.parents[y] | self.undirected[y] & ~clique)
         y, clique, at_x = y[rows], clique[rows], (np.arange(len(x)), x % self.width)
         given = self.parents[y] | clique
@@ -107,6 +110,13 @@ class _Search:
             self.parents[colliders, places] |= self.undirected[colliders, places]
         self.parents[y, x % self.width] = self.parents[x, y % self.width] = False
 
+    def _propose(self, score: Callable, nodes: np.ndarray) -> Iterator[_Moves]:
+        """The improving moves into ``nodes``, scored in parts so that memory stays bounded."""
+        y, clique = self._cliques_around(nodes)
+        for start in range(0, len(y), _SCORED_AT_ONCE):
+            part = slice(start, start + _SCORED_AT_ONCE)
+            yield score(y[part], clique[part])
+
     def _best(self, moves: _Moves) -> _Moves:
         """Per graph the first of its best moves."""
         graphs, top = moves.y // self.width, np.zeros(self.n_graphs)

@@ -11,7 +11,7 @@ from stepflow.domain import RECORD_COLUMNS
 from stepflow.functions.columns import quoted
 from stepflow.functions.missing import finite, present_text
 from stepflow.operators.ordering import number_distinct
-from stepflow.operators.quantiles import exact_quantiles
+from stepflow.operators.quantiles import exact_quantiles, order_statistics
 from stepflow.operators.steps import patient_number
 from stepflow.session import concurrently
 from stepflow.sources.scratch import materialize
@@ -52,30 +52,35 @@ def category_mappings(records: DataFrame) -> DataFrame:
     return number_distinct(listed, "category", "code", per="feature")
 
 
+def _present_numbers(records: DataFrame) -> DataFrame:
+    return records.select(*[finite(name).alias(name) for name in numeric_features(records)])
+
+
 def exact_medians(records: DataFrame) -> dict[str, float | None]:
     """The median of each numeric feature's present values; None if it has none."""
-    present = records.select(*[finite(name).alias(name) for name in numeric_features(records)])
-    return {name: ranked.quantile(0.5) for name, ranked in exact_quantiles(present, [0.5]).items()}
+    columns = exact_quantiles(_present_numbers(records), [0.5])
+    return {name: ranked.quantile(0.5) for name, ranked in columns.items()}
 
 
 def approximate_medians(records: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """``(feature, n_values, n_missing, fill_value)`` from one pass with mergeable sketches.
+    """``(feature, n_values, n_missing, fill_value)``, in fewer passes than the exact medians take.
 
-    ``fill_value`` is a value of the column whose rank is within ``rank_error`` of the middle.
+    ``fill_value`` is a value of the column whose rank is within ``rank_error`` of the middle, or 0.
+    Spark's sketches would do in one pass, but merge those of all partitions in a single task.
     """
-    features = numeric_features(records)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(quoted(name)).alias("n_values"),
-            F.count_if(F.isnull(quoted(name))).alias("n_missing"),
-            F.percentile_approx(quoted(name), 0.5, int(2 / rank_error)).alias("fill_value"),
+    n_records = records.count()
+    columns = order_statistics(_present_numbers(records), lambda n: [n // 2], rank_error)
+    rows = [
+        (
+            name,
+            found.n_values,
+            n_records - found.n_values,
+            found.at_rank.get(found.n_values // 2, 0.0),
         )
-        for name in features
+        for name, found in columns.items()
     ]
-    present = records.select(*[finite(name).alias(name) for name in features])
-    summary = present.agg(F.array(*summaries).alias("features"))
-    return summary.select(F.inline("features")).fillna({"fill_value": 0.0})
+    schema = "feature STRING, n_values BIGINT, n_missing BIGINT, fill_value DOUBLE"
+    return literal_table(records.sparkSession, rows, schema)
 
 
 @dataclass(frozen=True)

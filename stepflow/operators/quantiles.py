@@ -27,6 +27,8 @@ class Ranked:
     """A column's number of non-null values, and its values at some ranks counted from 0."""
 
     n_values: int
+    slack: int
+    """How many ranks a value may be off; 0 if the values are exact."""
     at_rank: dict[int, float] = field(default_factory=dict)
 
     def quantile(self, q: float) -> float | None:
@@ -48,18 +50,22 @@ class _Span(NamedTuple):
     n_below: int
 
 
-def order_statistics(rows: DataFrame, ranks: Callable[[int], Iterable[int]]) -> dict[str, Ranked]:
+def order_statistics(
+    rows: DataFrame, ranks: Callable[[int], Iterable[int]], rank_error: float = 0.0
+) -> dict[str, Ranked]:
     """For every column of ``rows`` its values at the ranks that ``ranks(n_values)`` names.
 
-    The columns are all finite doubles or all integers; nulls are passed over.
+    The columns are all finite doubles or all integers; nulls are passed over. The search stops at
+    the first value that is within ``rank_error``, a share of all values, of the wanted rank.
     """
     if not rows.columns:
         return {}
     coarse = _histograms(rows, [quoted(column) for column in rows.columns], _MAGNITUDE_BIN)
     found, unsettled = {}, {}
     for column, bins in zip(rows.columns, coarse):
-        found[column] = ranked = Ranked(sum(entry.n for entry in bins))
-        wanted = {rank for rank in ranks(ranked.n_values) if 0 <= rank < ranked.n_values}
+        n_values = sum(entry.n for entry in bins)
+        found[column] = ranked = Ranked(n_values, slack=floor(rank_error * n_values))
+        wanted = {rank for rank in ranks(n_values) if 0 <= rank < n_values}
         unsettled |= _settle(ranked, column, wanted, bins, n_below=0)
     while unsettled:
         searches, unsettled = unsettled, {}
@@ -81,14 +87,13 @@ def _settle(
     """Record the ranks that a bin's extremes answer and return the bins holding the others."""
     unsettled = defaultdict(set)
     for entry in bins:
-        for rank in wanted:
-            if rank == n_below + entry.n - 1:
+        last = n_below + entry.n - 1
+        for rank in (rank for rank in wanted if n_below <= rank <= last):
+            if last - rank <= ranked.slack or entry.low == entry.high:
                 ranked.at_rank[rank] = entry.high
-            elif rank == n_below or (
-                n_below < rank < n_below + entry.n and entry.low == entry.high
-            ):
+            elif rank - n_below <= ranked.slack:
                 ranked.at_rank[rank] = entry.low
-            elif n_below < rank < n_below + entry.n:
+            else:
                 unsettled[_Span(column, entry.low, entry.high, n_below)].add(rank)
         n_below += entry.n
     return unsettled

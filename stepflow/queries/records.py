@@ -47,8 +47,8 @@ def category_mappings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_medians_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill values for the numeric features from a single pass, for very large exports."""
-    return features.approximate_medians(read_records(spark, folder))
+    """Fill values near the numeric features' medians, for very large exports."""
+    return features.approximate_medians(read_table(spark, folder, "treatment_records"))
 
 
 def feature_standardize(spark: SparkSession, folder: str) -> DataFrame:

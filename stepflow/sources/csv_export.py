@@ -11,6 +11,8 @@ from stepflow.sources.schemas import SCHEMAS
 from stepflow.sources.scratch import materialize
 from stepflow.sources.store import CSV_OPTIONS
 
+MULTI_LINE_CELLS = "spark.stepflow.multiLineCells"
+
 # The headers that every export must have, and the columns they become.
 REQUIRED_HEADERS = {
     "PADMNO": "padmno",
@@ -26,7 +28,7 @@ def write_export(records: DataFrame, path: str) -> None:
     records.withColumnsRenamed(headers).write.options(**CSV_OPTIONS).csv(path)
 
 
-def read_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, as treatment records.
 
     Missing markers become null in every column. Columns of the declared schema get their declared
@@ -34,9 +36,9 @@ def read_export(spark: SparkSession, path: str, multi_line: bool = True) -> Data
     An export without ``record_id`` gets each line's position from 0, files taken in name order.
 
     Cells may hold line breaks, which makes each file one task. For few, huge files without such
-    cells, ``multi_line=False`` lets Spark split them.
+    cells, set ``MULTI_LINE_CELLS`` to false so that Spark can split them.
     """
-    options = CSV_OPTIONS | {"multiLine": multi_line}
+    options = CSV_OPTIONS | {"multiLine": spark.conf.get(MULTI_LINE_CELLS, "true")}
     headers = spark.read.options(**options).csv(path).columns
     absent = [header for header in REQUIRED_HEADERS if header not in headers]
     if absent:

@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from stepflow.queries.records_sql import ALL_FEATURES, present
-from stepflow.sources.csv_export import read_export, write_export
+from stepflow.sources.csv_export import MULTI_LINE_CELLS, read_export, write_export
 from stepflow.sources.tables import read_table
-from tests.support import assert_matches_sql, keyed, rows_of
+from tests.support import assert_matches_sql, keyed, rows_of, settings
 
 HEADER = "PADMNO,drug.sequence,drug.time,drug.path"
 
@@ -35,7 +35,8 @@ def test_a_byte_order_mark_and_windows_line_ends_are_accepted(
     text = HEADER.replace("PADMNO", first_header) + "\r\n007,1-2,3,岚\r\n"
     path = export_of(tmp_path, text, text, encoding="utf-8-sig")
     labels = {"padmno": "007", "drug_sequence": "1-2", "drug_time": "3", "drug_path": "岚"}
-    assert rows_of(read_export(spark, path, multi_line).drop("record_id")) == [labels] * 2
+    with settings(spark, {MULTI_LINE_CELLS: multi_line}):
+        assert rows_of(read_export(spark, path).drop("record_id")) == [labels] * 2
 
 
 def test_all_absent_columns_are_named(spark, tmp_path):

@@ -55,6 +55,14 @@ def test_integers_too_large_for_doubles_keep_every_digit(spark):
     assert found["id"].at_rank == {rank: values[rank] for rank in ranks}
 
 
+def test_a_rank_error_lets_the_search_stop_at_a_nearby_value(spark):
+    found = (
+        order_statistics(spark.range(10**6), lambda n: [123_456, n // 2], rank_error=0.001)["id"]
+    )
+    misses = [abs(value - rank) for rank, value in found.at_rank.items()]
+    assert len(misses) == 2 and 0 < max(misses) <= 1000
+
+
 def test_approximate_medians_are_values_near_the_middle(spark, folder):
     table = run_sql("FROM treatment_records", folder)
     medians = keyed(records.feature_medians_approx(spark, folder), "feature")
