@@ -1,16 +1,19 @@
 """Cycles within one visit's graph.
 
-A graph is one row: two equally long arrays with the ends of its edges as node positions, sorted by
-source and then target. Following edges is sequential, so this runs in Python, in Arrow batches.
+A graph is one row: an array of edges between node positions, sorted by source and then target.
+Following edges is sequential, so this runs in Python, in Arrow batches.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise, starmap
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EDGE_LIST = "ARRAY<STRUCT<src INT, dst INT>>"
+
 
 def edges_left_by_cycle_removal(sources: Sequence[int], targets: Sequence[int]) -> list[int]:
     """The numbers of the edges that stay when each cycle met depth first is removed whole.
@@ -54,23 +57,32 @@ def count_edges_on_cycles(sources: Sequence[int], targets: Sequence[int]) -> int
     return sum(reachable[target] >> source & 1 for source, target in zip(sources, targets))
 
 
-def without_cycles(edges: str) -> Column:
+def _ends_per_graph(graphs: pa.Array) -> Iterator[tuple[list[int], list[int]]]:
+    sources, targets = (ends.to_numpy().tolist() for ends in graphs.flatten().flatten())
+    for start, stop in pairwise(accumulate(graphs.value_lengths().to_numpy().tolist(), initial=0)):
+        yield sources[start:stop], targets[start:stop]
+
+
+def without_cycles(edges: Column | str) -> Column:
     """A sorted array of ``(src, dst)`` edges less those that cycle removal takes away."""
 
-    @F.arrow_udf("array<int>")
-    def kept_edges(sources: pa.Array, targets: pa.Array) -> pa.Array:
-        kept = map(edges_left_by_cycle_removal, sources.to_pylist(), targets.to_pylist())
-        return pa.array(kept, pa.list_(pa.int32()))
+    @F.arrow_udf(EDGE_LIST)
+    def remove(graphs: pa.Array) -> pa.Array:
+        kept, offsets, first = [], [0], 0
+        for sources, targets in _ends_per_graph(graphs):
+            kept += [first + edge for edge in edges_left_by_cycle_removal(sources, targets)]
+            offsets.append(len(kept))
+            first += len(sources)
+        return pa.ListArray.from_arrays(offsets, graphs.flatten().take(pa.array(kept, pa.int64())))
 
-    return F.transform(kept_edges(f"{edges}.src", f"{edges}.dst"), lambda edge: F.get(edges, edge))
+    return remove(edges)
 
 
-def cyclic_edge_count(edges: str) -> Column:
+def cyclic_edge_count(edges: Column | str) -> Column:
     """How many of an array's ``(src, dst)`` edges lie on a directed cycle."""
 
     @F.arrow_udf("int")
-    def count(sources: pa.Array, targets: pa.Array) -> pa.Array:
-        counts = map(count_edges_on_cycles, sources.to_pylist(), targets.to_pylist())
-        return pa.array(counts, pa.int32())
+    def count(graphs: pa.Array) -> pa.Array:
+        return pa.array(starmap(count_edges_on_cycles, _ends_per_graph(graphs)), pa.int32())
 
-    return count(f"{edges}.src", f"{edges}.dst")
+    return count(edges)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stepflow.domain import KINDS
 from stepflow.functions.codes import node_code, node_keys, node_kind
+from stepflow.functions.cycles import EDGE_LIST
 from stepflow.functions.equivalence_search import search_structures
 from stepflow.operators.dependency import correlated_pairs, own_pairs
 from stepflow.operators.graphs import has_allowed_direction, remove_cycles, split_by_kind
@@ -51,7 +52,7 @@ def search_graphs(visits: DataFrame, is_training: Column, sizes: Mapping[str, in
         .agg(F.collect_list(F.struct("a", "b", "r")).alias("cells"))
     )
 
-    @F.arrow_udf("array<struct<src INT, dst INT>>")
+    @F.arrow_udf(EDGE_LIST)
     def search(n_nodes: pa.Array, cells: pa.Array) -> pa.Array:
         return _search_batch(n_nodes.to_numpy(), cells, n_training)
 

@@ -85,7 +85,7 @@ def roc_auc_per_patient(scored: DataFrame) -> DataFrame:
     """
 
     def mean_rank(logit: Column) -> Column:
-        last = F.size("ascending") + 1 - F.array_position("descending", logit)
+        last = F.size("descending") + 1 - F.array_position("descending", logit)
         return (F.array_position("ascending", logit) + last) / 2
 
     ranked = (
