@@ -10,6 +10,7 @@ the same rows. They steer only the balance of the tasks, never the result.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -106,7 +107,8 @@ class OrderedRows:
     """Rows cut into slices along a sort order. All scans of them share one shuffle."""
 
     _order: Sequence[str]
-    _groups_at_cuts: list
+    _is_cut: bool
+    _large_groups: list
     _source: DataFrame
     _scanned: DataFrame
 
@@ -119,16 +121,21 @@ class OrderedRows:
         """
         keyed = rows.withColumn("_key", F.struct(*order))
         cuts = _sample_cuts(keyed, row_cost)
+        # Only a group that spans a whole slice is cut. Any other cut moves to its group's end.
+        group, n_cuts = order[0], Counter(cut[order[0]] for cut in cuts)
+        cuts = [cut if n_cuts[cut[group]] > 1 else {group: cut[group]} for cut in cuts]
+        large_groups = [key for key, count in n_cuts.items() if count > 1]
         sliced = _with_slice(keyed, cuts)
-        return cls(order, sorted({cut[order[0]] for cut in cuts}), sliced, sliced)
+        return cls(order, bool(cuts), large_groups, sliced, sliced)
 
     def scan(self, **scans: Scan) -> "OrderedRows":
         """Add a column per scan over all rows."""
-        return self._scan(self._source, [], scans)
+        return self._scan([], scans, crossing=self._source if self._is_cut else None)
 
     def scan_groups(self, **scans: Scan) -> "OrderedRows":
         """Add a column per scan that starts afresh with every group."""
-        return self._scan(self._source.where(self._at_cut()), self._order[:1], scans)
+        crossing = self._source.where(self._at_cut()) if self._large_groups else None
+        return self._scan(self._order[:1], scans, crossing)
 
     def expand(self, generator: Column) -> "OrderedRows":
         """Add the columns of a generator such as ``explode``, keeping the slices."""
@@ -159,14 +166,14 @@ class OrderedRows:
         return self._scanned.withColumns(places).drop("_key", "_slice")
 
     def _scan(
-        self, crossing: DataFrame, per: Sequence[str], scans: dict[str, Scan]
+        self, per: Sequence[str], scans: dict[str, Scan], crossing: DataFrame | None
     ) -> "OrderedRows":
         window = self._window(per)
         rows = self._scanned.withColumns(
             {name: scan.within(window) for name, scan in scans.items()}
         )
-        if self._groups_at_cuts:
-            # A slice touches at most two groups at cuts, so this has at most 2 * _MAX_SLICES rows.
+        if crossing is not None:
+            # A slice touches at most two large groups, so this has at most 2 * _MAX_SLICES rows.
             rows = rows.join(F.broadcast(_carries(crossing, per, scans)), ["_slice", *per], "left")
             carried = {name: F.col(f"_carried.{name}") for name in scans}
         else:
@@ -178,7 +185,7 @@ class OrderedRows:
         return Window.partitionBy("_slice", *per).orderBy(*self._order[len(per) :])
 
     def _at_cut(self) -> Column:
-        return F.col(self._order[0]).isin(self._groups_at_cuts)
+        return F.col(self._order[0]).isin(self._large_groups)
 
 
 def _carries(rows: DataFrame, per: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
@@ -208,7 +215,10 @@ def _sample_cuts(keyed: DataFrame, row_cost: int) -> list[dict]:
 
 
 def _with_slice(keyed: DataFrame, cuts: list[dict]) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row's key, by binary search."""
+    """Add ``_slice``, the number of cuts at or before the row's key, by binary search.
+
+    A field that a cut lacks counts as greater than any value.
+    """
     cut_type = ArrayType(keyed.schema["_key"].dataType)
     keys = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type, _EXACT_TIMES))
 
