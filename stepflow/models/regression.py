@@ -18,6 +18,7 @@ from stepflow.functions.arrays import log_odds, sigmoid, softplus
 from stepflow.models.passes import Block, Blocks, Sums, add_up
 from stepflow.sizing import MAX_MODEL_CELLS, limit, require_model_size
 
+# The most passes a fit may take, and the fewest steps a drug needs to get a model.
 MAX_ITERATIONS = 1000
 MIN_POSITIVES = 2
 # Newton's error squares with each step, so a last step this short leaves less than 1e-8.

@@ -18,6 +18,7 @@ from stepflow.operators.quantiles import exact_quantiles
 from stepflow.sizing import broadcast_if_small, task_count
 
 CELL_KEY = ["kind", "code", "med_code"]
+# The quantiles of a matrix below which an effect is weak and above which it is strong.
 LOW_QUANTILE = 0.90
 HIGH_QUANTILE = 0.97
 

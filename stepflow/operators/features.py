@@ -17,6 +17,7 @@ from stepflow.session import concurrently
 from stepflow.sources.scratch import materialize
 from stepflow.sources.tables import literal_table
 
+# The category of a missing value, and the code of one that the dictionary hasn't seen.
 UNKNOWN_CATEGORY = "Unknown"
 UNSEEN_CATEGORY_CODE = -1
 

@@ -15,6 +15,7 @@ from stepflow.functions.cycles import cyclic_edge_count, without_cycles
 from stepflow.sizing import never_broadcast
 
 EDGE_COLUMNS = ("visit_id", "src_kind", "src_code", "dst_kind", "dst_code")
+# A node's role: only outgoing edges, none, both kinds, only incoming ones.
 CAUSE, ISOLATED, MIDDLE, EFFECT = range(4)
 
 

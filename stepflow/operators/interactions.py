@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stepflow.functions.numeric import ratio, sigmoid, total
 from stepflow.sizing import can_broadcast
 
+# The weight of the interaction penalty.
 PENALTY_SCALE = 0.0005
 
 

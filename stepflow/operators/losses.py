@@ -8,6 +8,7 @@ from stepflow.operators.interactions import count_interactions, interaction_pena
 from stepflow.operators.predictions import predicted_drugs
 from stepflow.operators.visit_metrics import with_true_logits
 
+# The mix of the accuracy losses, the tolerated interaction rate, and how fast they fade above it.
 LOG_LOSS_WEIGHT = 0.95
 MARGIN_WEIGHT = 0.05
 TARGET_INTERACTION_RATE = 0.06

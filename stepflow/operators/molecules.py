@@ -12,6 +12,7 @@ from stepflow.operators.ordering import number_rows
 from stepflow.operators.visits import with_previous_visit
 from stepflow.sources.scratch import materialize
 
+# The number of relevance levels that type the edges from molecules to codes.
 EDGE_LEVELS = 5
 
 

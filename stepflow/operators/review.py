@@ -27,6 +27,7 @@ from stepflow.operators.cooccurrence import (
 from stepflow.sizing import can_broadcast, require_model_size
 from stepflow.sources.scratch import materialize
 
+# How far the review moves a logit.
 NUDGE = 0.01
 # Effects this close to a limit count as equal to it, whatever the last bits of a division say.
 _SAME_WITHIN = 1e-12

@@ -15,6 +15,7 @@ from stepflow.operators.ordering import number_rows
 from stepflow.operators.quantiles import order_statistics
 from stepflow.sources.scratch import materialize
 
+# The visit data's share of training patients; the step data's held-out share and its seed.
 TRAIN_SHARE = Fraction(2, 3)
 VALIDATION_SHARE = Fraction(1, 5)
 SPLIT_SEED = 42

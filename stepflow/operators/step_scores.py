@@ -15,6 +15,7 @@ from stepflow.operators.visit_metrics import set_metrics
 from stepflow.sizing import never_broadcast
 from stepflow.sources.scratch import materialize
 
+# The weight of a bias on the logits, and that of the time error in the joint loss.
 BIAS_WEIGHT = 0.1
 TIME_LOSS_WEIGHT = 0.5
 

@@ -21,6 +21,7 @@ from stepflow.operators.graphs import has_allowed_direction, remove_cycles, spli
 from stepflow.sizing import broadcast_if_small, never_broadcast, task_count
 from stepflow.sources.scratch import materialize
 
+# The cost of a visit for ``task_count``, and the matrix cells searched together in a task.
 _SEARCH_COST = 200
 _STACK_CELLS = 500_000
 

@@ -237,3 +237,14 @@ def test_every_visit_gets_a_consistent_recommendation(spark, folder, query, whic
         assert (
             row["recommended"] == [drug for drug, p in enumerate(row["probabilities"]) if p >= 0.5]
         )
+
+
+def test_the_bootstrap_of_a_trained_model_centres_on_its_held_out_report(
+    spark, small_tables, store
+):
+    best = visit_training.train_recommender(small_tables, store).version.document("best_epoch")
+    for metric, row in keyed(
+        recommender.visit_model_bootstrap(spark, small_tables), "metric"
+    ).items():
+        assert row["full_value"] == pytest.approx(best["avg_med" if metric == "med" else metric])
+        assert abs(row["round_mean"] - row["full_value"]) <= 2 * row["round_std"]

@@ -9,7 +9,7 @@ from stepflow.plans import step_workflow
 from stepflow.plans.preprocess import PREPROCESSED, preprocess_records
 from stepflow.queries.inputs import read_records
 from stepflow.queries.records_sql import WITH_STEPS
-from stepflow.queries.step_models import step_model_train
+from stepflow.queries.step_models import step_model_train, step_model_validation
 from stepflow.sources.store import Store
 from tests.support import assert_gradient, assert_same_rows, keyed, rows_of, run_sql
 
@@ -71,6 +71,11 @@ def test_held_out_errors_beat_constant_predictions(trained, medium_tables):
     assert len(losses) == StepTraining().n_epochs and losses == sorted(losses, reverse=True)
 
 
+def test_training_again_gives_the_same_validation(spark, trained, medium_tables):
+    first = step_workflow.validate_step_model(trained)
+    assert_same_rows(rows_of(step_model_validation(spark, medium_tables)), rows_of(first), 1e-3)
+
+
 def test_the_stored_network_repeats_its_predictions_from_raw_records(spark, trained, medium_tables):
     again = step_workflow.predict_records(read_records(spark, medium_tables), trained)
     stored = trained.open(step_workflow.STEP_MODEL).table("predictions").drop("split")
