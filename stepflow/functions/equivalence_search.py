@@ -63,6 +63,7 @@ class _Search:
             moves = _joined(kept, *self._propose(score, np.flatnonzero(is_stale)))
 
     def insertions(self, y: np.ndarray, clique: np.ndarray) -> _Moves:
+        """Improving new edges; the clique must hold all undirected neighbours next to ``x``."""
         gains = self._strengths(y, self.parents[y] | clique) - self.threshold
         rows, x = self._members(y, (gains > 0) & ~self.adjacent[y])
         moves = _Moves(x, y[rows], clique[rows], gains[rows, x % self.width])
@@ -71,6 +72,7 @@ class _Search:
         )
 
     def deletions(self, y: np.ndarray, clique: np.ndarray) -> _Moves:
+        """Edges that no longer pay for themselves; the whole clique must be adjacent to ``x``."""
         rows, x = self._members(y, self.parents[y] | self.undirected[y] & ~clique)
         y, clique, at_x = y[rows], clique[rows], (np.arange(len(x)), x % self.width)
         given = self.parents[y] | clique
@@ -100,10 +102,12 @@ class _Search:
         return closes
 
     def insert(self, moves: _Moves) -> None:
+        """Direct ``x``, and the members of the clique that collide with it, into ``y``."""
         self.parents[moves.y] |= moves.clique & ~self.adjacent[moves.x]
         self.parents[moves.y, moves.x % self.width] = True
 
     def delete(self, moves: _Moves) -> None:
+        """Make the common neighbours outside the clique colliders of ``x`` and ``y``."""
         x, y, clique, _ = moves
         rows, colliders = self._members(y, self.undirected[y] & self.adjacent[x] & ~clique)
         for places in (x[rows] % self.width, y[rows] % self.width):

@@ -81,8 +81,7 @@ class Version:
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[entry["format"]])
         return [
-            reader.load(f"{self.folder}/{part}", entry["format"])
-            .select(*map(quoted, schema.names))
+            reader.load(f"{self.folder}/{part}", entry["format"]).select(*map(quoted, schema.names))
             for part in entry["parts"]
         ]
 
