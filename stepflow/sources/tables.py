@@ -20,14 +20,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan an input table with its declared schema.
+    """Scan an input table with its declared schema; ``spread`` is that of ``read_parquet``."""
+    return read_parquet(spark, table_path(folder, name), SCHEMAS[name], spread)
+
+
+def read_parquet(
+    spark: SparkSession, path: str, schema: str | None = None, spread: bool = False
+) -> DataFrame:
+    """Scan a Parquet file or folder, with the files' own schema unless one is given.
 
     Pass ``spread`` when each row takes much work, such as parsing or pairing codes. A table of a
     few small files, which would keep only a few cores busy, is then dealt out to all of them.
     Large tables are never shuffled for this.
     """
-    path = table_path(folder, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         n_files, n_bytes = extent(spark, path)
