@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as Spark's readers report it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def extent(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or under ``path`` and their total bytes."""
     file_system, location = _locate(spark, path)
