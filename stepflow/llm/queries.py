@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stepflow.llm.jaccard_join import JaccardJoin
 from stepflow.llm.mixing import Mixture, repeating_weights
+from stepflow.llm.nearest_neighbours import VectorIndex
 from stepflow.llm.packing import cut_into_pieces, pack
 from stepflow.llm.quality import QualityRules
 from stepflow.llm.secret_scan import BASE_RULES, find_secrets
@@ -74,6 +75,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return Mixture(repeating_weights(5, 2, 1)).plan(documents)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others of largest inner product."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: allow or block, by the longest fitting rule or else by the learned URL model."""
     pages = read_corpus_table(spark, folder, "pages").select("page_id", "url")

@@ -20,7 +20,7 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Anything outside Latin, Greek, Cyrillic, punctuation, kana, common Han and Hangul. The two
 # libraries may class recently added characters differently.
 _UNSETTLED_CHARACTER = re.compile(
-    "[^\x00-ԯḀ-⁯　-ヿ一-龥가-힣]"
+    "[^\x00-\u052f\u1e00-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]"
 )
 # Beyond this, one unbroken run of characters could exhaust the stack of the fast encoder.
 _LONGEST_FAST_TEXT = 200_000
@@ -44,14 +44,11 @@ class TextEncoder:
         self._added = [token["content"] for token in parsed["added_tokens"]]
         self._general: Tokenizer | None = None
         self._fast: tiktoken.Encoding | None = None
+        self.vocabulary_size = self._general_encoder().get_vocab_size()
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_general": None, "_fast": None}
 
-    @property
-    def vocabulary_size(self) -> int:
-        return self._general_encoder().get_vocab_size()
-
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; a null text has none."""
         if not text:
