@@ -23,16 +23,25 @@ AS_IF_HUGE = {
 }
 
 
+def in_tasks(n_rows: int, n_tasks: int) -> dict[str, int]:
+    """Settings under which work on ``n_rows`` rows is cut into about ``n_tasks`` tasks."""
+    return {sizing.MIN_TASK_ROWS: 10**12, sizing.MAX_TASK_ROWS: math.ceil(n_rows / n_tasks)}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
     """Session settings that hold within the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -86,7 +95,7 @@ def assert_gradient(loss: Callable[[], float], weights: dict, gradient: dict) ->
             losses.append(loss())
         slope = (losses[0] - losses[1]) / (2 * step)
         predicted = (gradient[name] * direction).sum()
-        assert slope != 0 and math.isclose(slope, predicted, rel_tol=1e-4), name
+        assert (slope or not original.size) and math.isclose(slope, predicted, rel_tol=1e-4), name
 
 
 def _leaf_type(data_type: pa.DataType) -> pa.DataType:
