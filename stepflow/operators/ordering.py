@@ -106,6 +106,7 @@ def previous_value(value: Column | str) -> Scan:
 class OrderedRows:
     """Rows cut into slices along a sort order. All scans of them share one shuffle."""
 
+    n_tasks: int
     _order: Sequence[str]
     _is_cut: bool
     _large_groups: list
@@ -120,13 +121,16 @@ class OrderedRows:
         ``row_cost`` is that of ``task_count``.
         """
         keyed = rows.withColumn("_key", F.struct(*order))
-        cuts = _sample_cuts(keyed, row_cost)
+        n_rows = keyed.count()
+        n_tasks = task_count(rows.sparkSession, n_rows, row_cost)
+        cuts = _sample_cuts(keyed, n_rows, n_tasks)
         # Only a group that spans a whole slice is cut. Any other cut moves to its group's end.
         group, n_cuts = order[0], Counter(cut[order[0]] for cut in cuts)
         cuts = [cut if n_cuts[cut[group]] > 1 else {group: cut[group]} for cut in cuts]
         large_groups = [key for key, count in n_cuts.items() if count > 1]
         sliced = _with_slice(keyed, cuts)
-        return cls(order, bool(cuts), large_groups, sliced, sliced)
+        dealt = sliced.repartition(min(n_tasks, _MAX_SLICES), "_slice")
+        return cls(n_tasks, order, bool(cuts), large_groups, sliced, dealt)
 
     def scan(self, **scans: Scan) -> "OrderedRows":
         """Add a column per scan over all rows."""
@@ -200,10 +204,8 @@ def _carries(rows: DataFrame, per: Sequence[str], scans: dict[str, Scan]) -> Dat
     )
 
 
-def _sample_cuts(keyed: DataFrame, row_cost: int) -> list[dict]:
+def _sample_cuts(keyed: DataFrame, n_rows: int, n_tasks: int) -> list[dict]:
     """Evenly spaced sort keys, as JSON values, from a sample of a few keys per slice."""
-    n_rows = keyed.count()
-    n_tasks = task_count(keyed.sparkSession, n_rows, row_cost)
     if n_tasks == 1:
         return []
     n_slices = min(n_tasks * _SLICES_PER_TASK, _MAX_SLICES)
