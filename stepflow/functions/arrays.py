@@ -1,9 +1,16 @@
 """Moving between Arrow batches and numpy inside tasks."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
 
+def in_runs(batches: Iterable[pa.RecordBatch], n_rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The batches in runs short enough to keep intermediate arrays small."""
+    return (batch.slice(at, n_rows) for batch in batches for at in range(0, len(batch), n_rows))
+
+
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """A column of equally long lists as a matrix with a row per list."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
@@ -28,17 +35,6 @@ def to_flags(numbers: pa.Array, width: int) -> np.ndarray:
     return flags
 
 
-def sum_by(groups: np.ndarray, vectors: np.ndarray, n_groups: int) -> np.ndarray:
-    """The sums of the rows of ``vectors`` by their group numbers."""
-    width = vectors.shape[1]
-    cells = (groups[:, None] * width + np.arange(width)).ravel()
-    return (
-        np.bincount(cells, vectors.ravel(), n_groups * width)
-        .reshape(-1, width)
-        .astype(vectors.dtype)
-    )
-
-
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log odds; where the odds against overflow, the result is rightly 0."""
     with np.errstate(over="ignore"):

@@ -1,102 +1,81 @@
-"""Data-parallel training of small networks by local gradient descent with averaging.
+"""Training one model on exact gradients that are summed over all tasks.
 
-In an epoch every task takes Adam steps through its own share of the data, and the weights that the
-tasks arrive at are averaged by their number of rows (McMahan et al., 2017). An epoch is thus one
-Spark job whose traffic depends on the size of the model and not of the data.
+A pass is one Spark job: every task adds up the gradient of its rows, and a single quasi-Newton step
+(L-BFGS; Nocedal, 1980) follows from the total. No step sees how the rows were dealt out, so the
+model is the same on any cluster, and the number of passes doesn't grow with the data.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
-from functools import partial
+from collections import deque
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from stepflow.models.passes import Block, Blocks, Sums, add_up
-from stepflow.sizing import require_model_size
+from stepflow.models.passes import Sums
 from stepflow.sources.tables import literal_table
 
 Weights = dict[str, np.ndarray]
 
+_MEMORY = 10
+# Inputs are correlated, so a first step by each weight's own curvature would go much too far.
+_FIRST_STEP = 0.1
 
-@dataclass(frozen=True)
-class Minibatch:
-    """What a model found on some rows: the gradient of their mean loss, and sums to report."""
 
-    n_rows: int
-    gradient: Weights
-    sums: dict[str, float]
+def descend(
+    measure: Callable[[Weights], Sums], start: Weights, precision: dict[str, float], n_passes: int
+) -> Iterator[tuple[Weights, dict[str, float]]]:
+    """After every ``n_passes`` passes, without end: the weights and the mean losses under them.
 
+    ``measure`` sums over all rows: ``n_rows``, any losses, and under each weight's name the
+    gradient stacked on an estimate of the curvature. A Gaussian prior of the given ``precision``
+    holds each array of weights near its ``start``.
+    """
+    ends = np.cumsum([value.size for value in start.values()])[:-1]
+    origin = np.concatenate([value.ravel() for value in start.values()])
+    prior = np.concatenate([np.full(value.size, precision[name]) for name, value in start.items()])
 
-# Yields a task's minibatches. The weights are updated in place after each one.
-Minibatches = Callable[[Weights, Iterator[Block]], Iterable[Minibatch]]
+    def weights_at(point: np.ndarray) -> Weights:
+        return {n: part.reshape(start[n].shape) for n, part in zip(start, np.split(point, ends))}
 
-_MOMENTUM_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-8
-_STEPS_PER_EPOCH = 64
-
-
-def minibatch_size(n_rows: int, n_tasks: int) -> int:
-    """Small enough for a useful number of steps per epoch, large enough to keep numpy busy."""
-    return int(np.clip(n_rows // (n_tasks * _STEPS_PER_EPOCH), 16, 512))
-
-
-def dense_layer(random: np.random.Generator, *shape: int) -> np.ndarray:
-    """Random weights that keep the variance of their input; the last two axes are in and out."""
-    return random.normal(0, max(shape[-2], 1) ** -0.5, shape)
-
-
-@dataclass
-class Descent:
-    """A model's weights together with Adam's running moments."""
-
-    weights: Weights
-    moments: Weights = field(default_factory=dict)
-    n_steps: float = 0.0
-
-    def run_epoch(self, blocks: Blocks, minibatches: Minibatches, rate: float) -> dict[str, float]:
-        """Pass over all blocks once and return the per-row means of the reported sums."""
-        require_model_size(blocks.spark, sum(w.size for w in self.weights.values()), "the network")
-        totals = blocks.sum(partial(self._descend, minibatches, rate))
-        n_rows = totals.pop("n_rows", 0)
+    def look(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, float]]:
+        sums = measure(weights_at(point))
+        n_rows = sums.pop("n_rows", 0)
         if not n_rows:
-            return {}
-        self.n_steps = totals.pop("n_steps") / n_rows
-
-        def means(part: str) -> dict:
-            return {name: total / n_rows for (of, name), total in totals.items() if of == part}
-
-        self.weights, self.moments = means("weights"), means("moments")
-        return {name: float(mean) for name, mean in means("sums").items()}
-
-    def _descend(self, minibatches: Minibatches, rate: float, blocks: Iterator[Block]) -> Sums:
-        weights = {name: value.astype(np.float32) for name, value in self.weights.items()}
-        moments = {
-            name: self.moments.get(name, np.zeros((2, *value.shape))).astype(np.float32)
-            for name, value in weights.items()
-        }
-        n_rows, n_steps, sums = 0, self.n_steps, {}
-        for batch in minibatches(weights, blocks):
-            n_rows, n_steps, sums = n_rows + batch.n_rows, n_steps + 1, add_up([sums, batch.sums])
-            unbiased_rate = (
-                rate * (1 - _SQUARE_DECAY**n_steps) ** 0.5 / (1 - _MOMENTUM_DECAY**n_steps)
-            )
-            for name, gradient in batch.gradient.items():
-                momentum, square = moments[name]
-                momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
-                square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-                weights[name] -= unbiased_rate * momentum / (np.sqrt(square) + _EPSILON)
-        return {
-            "n_rows": n_rows,
-            "n_steps": n_rows * n_steps,
-            **{("weights", name): n_rows * value for name, value in weights.items()},
-            **{("moments", name): n_rows * value for name, value in moments.items()},
-            **{("sums", name): value for name, value in sums.items()},
-        }
-
-
-def fading_rate(rate: float, epoch: int, n_epochs: int) -> float:
-    """A learning rate that falls linearly over the epochs."""
-    return rate * (n_epochs - epoch) / n_epochs
+            return np.zeros_like(point), prior, {}
+        gradient, curvature = np.hstack([sums.pop(name).reshape(2, -1) for name in start])
+        losses = {name: float(total / n_rows) for name, total in sums.items()}
+        return gradient + prior * (point - origin), curvature + prior, losses
+
+    point, history, stride = origin, deque(maxlen=_MEMORY), 1.0
+    gradient, curvature, losses = look(point)
+    while True:
+        for _ in range(n_passes if gradient.any() else 0):
+            step = -stride * _solve(history, curvature, gradient)
+            reached = look(point + step)
+            # The slopes at both ends judge a step, as a loss may jump where a prediction flips.
+            before, after = gradient @ step, reached[0] @ step
+            if after > before:
+                history.append((step, reached[0] - gradient))
+            if before + 2 * after < 0:
+                point, (gradient, curvature, losses), stride = point + step, reached, 1.0
+            else:
+                stride /= 2
+        yield weights_at(point), losses
+
+
+def _solve(history: deque, curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """The gradient times the inverse Hessian that recent steps and changes of gradient imply."""
+    if not history:
+        return _FIRST_STEP * gradient / curvature
+    direction, shares = gradient.copy(), []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction -= shares[-1] * change
+    step, change = history[-1]
+    direction *= (step @ change) / (change @ (change / curvature)) / curvature
+    for (step, change), share in zip(history, reversed(shares)):
+        direction += (share - change @ direction / (step @ change)) * step
+    return direction
 
 
 def weights_table(spark: SparkSession, weights: Weights) -> DataFrame:

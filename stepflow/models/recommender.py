@@ -1,41 +1,39 @@
 """Training the visit recommender and scoring visits with it.
 
-A patient's visits go to tasks in pieces of bounded length. Scoring is exact for any history: a
-first pass condenses each piece of a patient who has several to its effect on the state, these are
-chained, and the second pass starts every piece from the state that reaches it. In training, a
-later piece starts from an empty state.
+Each row of ``visit_inputs`` carries its own history, so neither needs a patient's visits together.
 """
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import KINDS
-from stepflow.functions.arrays import log_odds, to_lists, to_matrix
+from stepflow.functions.arrays import in_runs, log_odds, to_lists
 from stepflow.functions.numeric import sigmoid
 from stepflow.models import visit_network
-from stepflow.models.descent import Descent, Weights, fading_rate, minibatch_size
+from stepflow.models.descent import Weights, descend
 from stepflow.models.passes import Block, Blocks, Sums, add_up
 from stepflow.models.visit_inputs import VISIT_COST, unpack_visits
-from stepflow.models.visit_network import Branch, recur, reviewed_logits
+from stepflow.models.visit_network import InteractionGoal, VisitNetwork
 from stepflow.operators.evaluation import REPORT_METRICS, evaluate
 from stepflow.operators.predictions import predicted_drugs
 from stepflow.operators.training_log import best_epochs
-from stepflow.sizing import task_count
+from stepflow.sizing import require_model_size, task_count
 from stepflow.sources.tables import literal_table
 
-_PIECE = ["patient_id", "slice_no"]
 # Runs this short keep the intermediate arrays within the processor's cache.
-_SCORING_RUN = 256
+_RUN = 256
+# These weights overfit soonest, and get this many times the penalty.
+_PENALTY_FACTORS = {"Med.votes": 10, "hidden": 10, "heads": 10}
 
 log = logging.getLogger(__name__)
 
@@ -44,10 +42,17 @@ log = logging.getLogger(__name__)
 class VisitTraining:
     """Settings of a training run."""
 
-    n_epochs: int = 6
-    learning_rate: float = 0.01
-    width: int = 64
+    n_epochs: int = 4
+    passes_per_epoch: int = 3
+    """Each pass reads all training visits and updates the weights once."""
+    width: int = 32
+    penalty: float = 0.02
+    """How firmly the weights are held near their start, measured against the summed loss."""
+    target_interaction_rate: float = InteractionGoal.target_rate
+    interaction_coefficient: float = InteractionGoal.coefficient
     seed: int = 0
+    run_id: int = 0
+    """Tells this run's epochs from those of others in a common log."""
 
 
 @dataclass(frozen=True)
@@ -59,59 +64,17 @@ class Recommender:
 
     def score(self, inputs: DataFrame) -> DataFrame:
         """From ``visit_inputs`` to scored visits: ids, ``med_codes`` and packed ``scores``."""
-        summaries = _in_piece_order(inputs.where("at_cut").repartition(*_PIECE)).mapInArrow(
-            self._condense,
-            "patient_id BIGINT, slice_no INT, decay ARRAY<DOUBLE>, state ARRAY<DOUBLE>",
-        )
-        # A patient has at most one summary per slice, and slices are limited in number.
-        carried = summaries.groupBy("patient_id").applyInPandas(
-            _chain_pieces, "patient_id BIGINT, slice_no INT, carried ARRAY<DOUBLE>"
-        )
-        n_tasks = task_count(inputs.sparkSession, inputs.count(), VISIT_COST)
-        started = (
-            inputs.repartition(n_tasks, *_PIECE)
-            .join(carried, _PIECE, "left")
-            .withColumn("carried", F.expr("if(opens_piece, carried, NULL)"))
-        )
-        scored = _in_piece_order(started).mapInArrow(
+        scored = inputs.mapInArrow(
             self._score,
             "visit_id BIGINT, patient_id BIGINT, med_codes ARRAY<INT>, logits ARRAY<DOUBLE>",
         )
         packed = F.expr("transform(logits, (logit, med_code) -> struct(logit, med_code))")
         return scored.withColumn("scores", packed).drop("logits")
 
-    def _branches(
-        self, batch: pa.RecordBatch
-    ) -> tuple[Block, list[Branch], np.ndarray, np.ndarray]:
-        visits = unpack_visits(batch)
-        branches = [Branch(kind, self.weights, self.fixed, visits) for kind in KINDS]
-        keep, drive = np.hstack([b.keep for b in branches]), np.hstack([b.drive for b in branches])
-        return visits, branches, keep, drive
-
-    def _condense(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A piece turns the state before it into ``decay`` times that plus ``state``."""
-        decays, states = [0.0], [0.0]
-        for batch in _in_runs(batches, _SCORING_RUN):
-            visits, _, keep, drive = self._branches(batch)
-            opens = visits["opens"][:, None]
-            closes = batch["closes_piece"].to_numpy(zero_copy_only=False)
-            decays = recur(keep * ~opens, keep * opens, decays[-1])
-            states = recur(keep * ~opens, drive, states[-1])
-            ends = batch.select(_PIECE).filter(closes)
-            ends = ends.append_column("decay", to_lists(decays[closes]))
-            yield ends.append_column("state", to_lists(states[closes]))
-
     def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = [0.0]
-        for batch in _in_runs(batches, _SCORING_RUN):
-            visits, branches, keep, drive = self._branches(batch)
-            resumes = batch["carried"].is_valid().to_numpy(zero_copy_only=False)
-            drive[resumes] += keep[resumes] * to_matrix(batch["carried"].drop_null(), keep.shape[1])
-            states = recur(keep * ~visits["opens"][:, None], drive, states[-1])
-            logits = reviewed_logits(
-                self.weights, self.fixed, branches, np.hsplit(states, len(KINDS))
-            )
-            columns = [batch["visit_id"], batch["patient_id"], batch["targets"], to_lists(logits)]
+        for run in in_runs(batches, _RUN):
+            logits = VisitNetwork(self.weights, self.fixed, unpack_visits(run)).logits
+            columns = [run["visit_id"], run["patient_id"], run["targets"], to_lists(logits)]
             yield pa.record_batch(columns, ["visit_id", "patient_id", "med_codes", "logits"])
 
 
@@ -124,28 +87,30 @@ def recommendations(scored: DataFrame) -> DataFrame:
 def train_epochs(
     inputs: DataFrame, sizes: Mapping[str, int], fixed: Weights, settings: VisitTraining
 ) -> Iterator[tuple[Recommender, dict[str, float]]]:
-    """After each epoch over ``inputs``, the model with its mean ``loss`` and ``ddi_loss``."""
-    n_rows, n_drugs = inputs.count(), sizes["Med"]
-    n_tasks = task_count(inputs.sparkSession, n_rows, VISIT_COST)
-    size = minibatch_size(n_rows, n_tasks)
+    """After each epoch: the model, ``n_rows``, and the visits' mean losses and Jaccard, ``ja``."""
+    spark, n_rows, n_drugs = inputs.sparkSession, inputs.count(), sizes["Med"]
+    goal = InteractionGoal(settings.target_interaction_rate, settings.interaction_coefficient)
+    rows = inputs.select(*KINDS, "targets", "history")
 
     def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
-        return map(unpack_visits, _in_runs([batch], size))
+        return map(unpack_visits, in_runs([batch], _RUN))
 
     def count_drugs(runs: Iterator[Block]) -> Sums:
         return add_up({"drugs": np.bincount(run["targets"][1], minlength=n_drugs)} for run in runs)
 
-    minibatches = partial(visit_network.minibatches, fixed)
-    with Blocks(_in_piece_order(inputs.repartition(n_tasks, *_PIECE)), unpack) as blocks:
-        base_logits = log_odds(blocks.sum(count_drugs).get("drugs", np.zeros(n_drugs)), n_rows)
-        descent = Descent(
-            visit_network.initial_weights(sizes, fixed, settings.width, base_logits, settings.seed)
-        )
-        for epoch in range(settings.n_epochs):
-            rate = fading_rate(settings.learning_rate, epoch, settings.n_epochs)
-            losses = descent.run_epoch(blocks, minibatches, rate)
-            log.info("epoch %d: %s", epoch, losses)
-            yield Recommender(descent.weights, fixed), losses
+    with Blocks(rows.repartition(task_count(spark, n_rows, VISIT_COST)), unpack) as blocks:
+
+        def measure(weights: Weights) -> Sums:
+            return blocks.sum(partial(visit_network.backpropagate, weights, fixed, goal))
+
+        base = log_odds(blocks.sum(count_drugs).get("drugs", np.zeros(n_drugs)), n_rows)
+        start = visit_network.initial_weights(sizes, fixed, settings.width, base, settings.seed)
+        require_model_size(spark, sum(w.size for w in start.values()), "the network")
+        precision = {name: settings.penalty * _PENALTY_FACTORS.get(name, 1) for name in start}
+        epochs = descend(measure, start, precision, settings.passes_per_epoch)
+        for epoch, (weights, means) in enumerate(islice(epochs, settings.n_epochs)):
+            log.info("epoch %d: %s", epoch, means)
+            yield Recommender(weights, fixed), means | {"n_rows": n_rows}
 
 
 def train_and_select(
@@ -156,45 +121,31 @@ def train_and_select(
     fixed: Weights,
     settings: VisitTraining,
 ) -> tuple[Recommender, int, DataFrame]:
-    """The best epoch by held-out Jaccard, as its model and its number, and all epochs' metrics.
+    """The best epoch by held-out Jaccard, as its model and its number, and the log of all epochs.
 
-    Each epoch is evaluated while the next one trains. If no epoch qualifies, the last is kept.
+    The log has the columns that the reports of ``training_log`` read. Each epoch is evaluated
+    while the next one trains. If no epoch qualifies, the last is kept.
     """
     spark = training.sparkSession
 
-    def measure(epoch: int, model: Recommender, losses: dict[str, float]) -> tuple:
+    def measure(epoch: int, model: Recommender, means: dict[str, float]) -> tuple:
         report = evaluate(model.score(held_out), interactions).select(*REPORT_METRICS).first()
-        return epoch, *report, losses.get("loss"), losses.get("ddi_loss")
+        whole_batch = tuple(map(means.get, ("n_rows", "loss", "ddi_loss")))
+        return settings.run_id, epoch, *report, means.get("ja"), *whole_batch[1:], [whole_batch]
 
     models, measuring = [], []
     with ThreadPoolExecutor(max_workers=3) as pool:
-        for epoch, (model, losses) in enumerate(train_epochs(training, sizes, fixed, settings)):
+        for epoch, (model, means) in enumerate(train_epochs(training, sizes, fixed, settings)):
             models.append(model)
             measuring.append(
-                pool.submit(inheritable_thread_target(spark)(measure), epoch, model, losses)
+                pool.submit(inheritable_thread_target(spark)(measure), epoch, model, means)
             )
-    metrics = ", ".join(
-        f"{name} DOUBLE" for name in (*REPORT_METRICS, "mean_loss", "mean_ddi_loss")
+    metrics = (*REPORT_METRICS, "train_ja", "mean_loss", "mean_ddi_loss")
+    history = literal_table(
+        spark,
+        [row.result() for row in measuring],
+        f"run_id BIGINT, epoch_no INT, {', '.join(f'{name} DOUBLE' for name in metrics)},"
+        " batches ARRAY<STRUCT<n_rows BIGINT, loss DOUBLE, ddi_loss DOUBLE>>",
     )
-    history = literal_table(spark, [row.result() for row in measuring], f"epoch_no INT, {metrics}")
-    best = best_epochs(history.withColumn("run_id", F.lit(0))).first().epoch_no or len(models) - 1
+    best = best_epochs(history).first().epoch_no or len(models) - 1
     return models[best], best, history
-
-
-def _in_piece_order(inputs: DataFrame) -> DataFrame:
-    """Each piece's visits together and in order of time, and the pieces in a scrambled order."""
-    return inputs.sortWithinPartitions(F.xxhash64(*_PIECE), *_PIECE, "admitted_at", "visit_id")
-
-
-def _in_runs(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    return (
-        batch.slice(start, size) for batch in batches for start in range(0, batch.num_rows, size)
-    )
-
-
-def _chain_pieces(pieces: pd.DataFrame) -> pd.DataFrame:
-    pieces = pieces.sort_values("slice_no")
-    reaching = [np.zeros_like(pieces["state"].iloc[0])]
-    for decay, state in zip(pieces["decay"], pieces["state"]):
-        reaching.append(decay * reaching[-1] + state)
-    return pieces[_PIECE].assign(carried=reaching[:-1])

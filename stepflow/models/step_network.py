@@ -2,38 +2,38 @@
 
 Clinical features, time context and the previous step's drugs pass through a shared hidden layer,
 and also directly, to one logit per drug and a time. The logits also get a fixed bias from the
-adjusted effects of the record's features. The goal is the mean log loss plus half the mean squared
-error of the time.
+adjusted effects of the record's features. For the features it covers, that bias takes the place of
+the direct path, which would otherwise learn to undo it. The goal is the mean log loss plus half
+the mean squared error of the time.
 """
 
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepflow.domain import STEP_KEY, TIME_CONTEXT
-from stepflow.functions.arrays import log_odds, sigmoid, softplus, to_flags, to_lists, to_matrix
-from stepflow.functions.columns import quoted
-from stepflow.models.descent import (
-    Descent,
-    Minibatch,
-    Weights,
-    dense_layer,
-    fading_rate,
-    minibatch_size,
+from stepflow.domain import TIME_CONTEXT
+from stepflow.functions.arrays import (
+    in_runs,
+    log_odds,
+    sigmoid,
+    softplus,
+    to_flags,
+    to_lists,
+    to_matrix,
 )
-from stepflow.models.passes import Block, Blocks, add_up
+from stepflow.functions.columns import quoted
+from stepflow.models.descent import Weights, descend
+from stepflow.models.layers import Layers, initial_layers
+from stepflow.models.passes import Block, Blocks, Sums, add_up
 from stepflow.operators.features import Scaler
 from stepflow.operators.step_scores import BIAS_WEIGHT, TIME_LOSS_WEIGHT
-from stepflow.sizing import collect_model_part, task_count
-
-# Inputs are clipped to this many standard deviations, so that rare values can't derail a step.
-_INPUT_RANGE = 6.0
+from stepflow.sizing import collect_model_part, require_model_size, task_count
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +43,11 @@ class StepTraining:
     """Settings of a training run."""
 
     n_epochs: int = 5
-    learning_rate: float = 0.02
-    n_hidden: int = 64
-    dropout: float = 0.2
+    passes_per_epoch: int = 3
+    """Each pass reads all training steps and updates the weights once."""
+    n_hidden: int = 32
+    penalty: float = 0.3
+    """How firmly the weights are held near their start, measured against the summed loss."""
     use_scaled_time: bool = True
     """Measure the time error in standard deviations instead of days."""
     seed: int = 42
@@ -68,7 +70,7 @@ class StepNetwork:
         @F.arrow_udf("probabilities ARRAY<DOUBLE>, time DOUBLE")
         def run(values: pa.Array, previous: pa.Array) -> pa.Array:
             inputs, bias = self._prepare(values, previous)
-            outputs = _outputs(self.weights, inputs, _hidden(self.weights, inputs))
+            outputs = Layers(self.weights, inputs).outputs
             columns = [
                 to_lists(sigmoid(outputs[:, :-1] + bias)), pa.array(outputs[:, -1], pa.float64())
             ]
@@ -79,30 +81,29 @@ class StepNetwork:
         return scored.select("*", "_output.probabilities", days.alias("time_pred")).drop("_output")
 
     def blocks(self, steps: DataFrame) -> Blocks:
-        """The steps, as they are partitioned and ordered, as training data."""
+        """The steps as training data, dealt out evenly."""
         time = self.scaler.scaled("step_time").alias("time")
         rows = steps.select(self._values().alias("values"), "prev_drug_nos", "drug_nos", time)
-        return Blocks(rows, self._unpack)
+        n_tasks = task_count(steps.sparkSession, self.scaler.n_rows, row_cost=10)
+        return Blocks(rows.repartition(n_tasks), self._unpack)
 
     def _values(self) -> Column:
         return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in self.numeric)})")
 
     def _prepare(self, values: pa.Array, previous: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The network's inputs, with a constant 1 last, and the effect bias of the logits."""
+        """The network's inputs and the effect bias of the logits."""
         raw = to_matrix(values, len(self.numeric))
         means, scales = _moments(self.scaler, self.numeric)
-        z_scores = np.clip((raw - means) / scales, -_INPUT_RANGE, _INPUT_RANGE)
-        inputs = np.column_stack([z_scores, to_flags(previous, len(self.drugs)), np.ones(len(raw))])
+        # Strictly rising but slow far out, so a rare value keeps its rank without dominating.
+        tamed = np.arcsinh((raw - means) / scales)
+        inputs = np.column_stack([tamed, to_flags(previous, len(self.drugs))])
         return inputs, raw @ self.weights["effect_bias"]
 
     def _unpack(self, batch: pa.RecordBatch) -> Iterator[Block]:
-        inputs, bias = self._prepare(batch["values"], batch["prev_drug_nos"])
-        yield {
-            "inputs": inputs.astype(np.float32),
-            "bias": bias.astype(np.float32),
-            "drugs": to_flags(batch["drug_nos"], len(self.drugs)).astype(np.int8),
-            "time": batch["time"].to_numpy().astype(np.float32),
-        }
+        for run in in_runs([batch]):
+            inputs, bias = self._prepare(run["values"], run["prev_drug_nos"])
+            drugs = to_flags(run["drug_nos"], len(self.drugs))
+            yield {"inputs": inputs, "bias": bias, "drugs": drugs, "time": run["time"].to_numpy()}
 
 
 def train_step_network(
@@ -113,103 +114,64 @@ def train_step_network(
     settings: StepTraining = StepTraining(),
 ) -> tuple[StepNetwork, list[float | None]]:
     """Train on ``steps`` and return the network with each epoch's mean training loss."""
-    numeric = [*features, *TIME_CONTEXT]
+    cells = _effect_cells(effects)
+    biased = {feature for (feature, _), effect in cells.items() if effect} & set(features)
+    numeric = sorted([*features, *TIME_CONTEXT], key=lambda name: name not in biased)
+    bias = BIAS_WEIGHT * np.array([[cells.get((n, drug), 0.0) for drug in drugs] for n in numeric])
     scaler = Scaler.fit(steps, [*numeric, "step_time"])
-    network = StepNetwork(
-        numeric, list(drugs), scaler, {"effect_bias": _effect_bias(effects, numeric, drugs)}
-    )
-
-    n_tasks = task_count(steps.sparkSession, scaler.n_rows, row_cost=10)
-    lot = F.xxhash64(F.lit(settings.seed), *STEP_KEY)
-    shuffled = steps.repartition(n_tasks, lot).sortWithinPartitions(lot)
+    network = StepNetwork(numeric, list(drugs), scaler, {"effect_bias": bias})
     time_unit = 1.0 if settings.use_scaled_time else scaler.scales["step_time"]
-    size = minibatch_size(scaler.n_rows, n_tasks)
+
     losses = []
-    with network.blocks(shuffled) as blocks:
-        descent = Descent(_initial_weights(network, blocks, settings))
-        for epoch in range(settings.n_epochs):
-            minibatches = partial(_minibatches, settings, epoch, size, time_unit)
-            rate = fading_rate(settings.learning_rate, epoch, settings.n_epochs)
-            losses.append(descent.run_epoch(blocks, minibatches, rate).get("loss"))
-            log.info("epoch %d: mean training loss %s", epoch, losses[-1])
-    return replace(network, weights=network.weights | descent.weights), losses
+    with network.blocks(steps) as blocks:
+
+        def measure(weights: Weights) -> Sums:
+            return blocks.sum(
+                lambda task: add_up(backpropagate(weights, rows, time_unit) for rows in task)
+            )
+
+        weights = _initial_weights(network, blocks, len(biased), settings)
+        require_model_size(blocks.spark, sum(w.size for w in weights.values()), "the network")
+        precision = dict.fromkeys(weights, settings.penalty)
+        epochs = descend(measure, weights, precision, settings.passes_per_epoch)
+        for weights, means in islice(epochs, settings.n_epochs):
+            losses.append(means.get("loss"))
+            log.info("epoch %d: mean training loss %s", len(losses) - 1, losses[-1])
+    return replace(network, weights=network.weights | weights), losses
 
 
 def _moments(scaler: Scaler, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array([scaler.means[n] for n in names]), np.array([scaler.scales[n] for n in names])
 
 
-def _effect_bias(effects: DataFrame | None, numeric: list[str], drugs: Sequence[str]) -> np.ndarray:
-    cells = {}
-    if effects is not None:
-        rows = collect_model_part(effects.select("feature", "drug", "effect"), "the effect matrix")
-        cells = {(row.feature, row.drug): row.effect for row in rows}
-    return BIAS_WEIGHT * np.array(
-        [[cells.get((name, drug), 0.0) for drug in drugs] for name in numeric]
-    )
+def _effect_cells(effects: DataFrame | None) -> dict[tuple[str, str], float]:
+    if effects is None:
+        return {}
+    rows = collect_model_part(effects.select("feature", "drug", "effect"), "the effect matrix")
+    return {(row.feature, row.drug): row.effect for row in rows}
 
 
-def _initial_weights(network: StepNetwork, blocks: Blocks, settings: StepTraining) -> Weights:
-    """Weights with which the biased logits give each drug's frequency, and the time its mean."""
-    n_numeric, n_drugs = len(network.numeric), len(network.drugs)
+def _initial_weights(
+    network: StepNetwork, blocks: Blocks, n_biased: int, settings: StepTraining
+) -> Weights:
+    """Weights that give an average record each drug's frequency, and the time its mean."""
     counted = blocks.sum(
         lambda task: add_up({"drugs": block["drugs"].sum(axis=0)} for block in task)
     )
-    means, scales = _moments(network.scaler, network.numeric)
-    bias = network.weights["effect_bias"]
-    direct = np.zeros((n_numeric + n_drugs + 1, n_drugs + 1))
-    direct[:n_numeric, :-1] = -scales[:, None] * bias
-    direct[-1, :-1] = log_odds(counted.get("drugs", 0), network.scaler.n_rows) - means @ bias
-    return {
-        "hidden": dense_layer(np.random.default_rng(settings.seed), len(direct), settings.n_hidden),
-        "heads": np.zeros((settings.n_hidden, n_drugs + 1)),
-        "direct": direct,
-    }
-
-
-def _hidden(weights: Weights, inputs: np.ndarray) -> np.ndarray:
-    return np.maximum(inputs @ weights["hidden"], 0)
-
-
-def _outputs(weights: Weights, inputs: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """A column per drug logit, and the scaled time last."""
-    return hidden @ weights["heads"] + inputs @ weights["direct"]
-
-
-def backpropagate(weights: Weights, rows: Block, kept: np.ndarray, time_unit: float) -> Minibatch:
-    """The joint loss of some rows and its gradient; ``kept`` scales hidden units for dropout."""
-    inputs, drugs = rows["inputs"], rows["drugs"]
-    n_rows, n_drugs = len(drugs), max(drugs.shape[1], 1)
-    hidden = _hidden(weights, inputs) * kept
-    outputs = _outputs(weights, inputs, hidden)
-    logits, error = outputs[:, :-1] + rows["bias"], (outputs[:, -1] - rows["time"]) * time_unit
-    loss = (softplus(logits) - drugs * logits).sum() / n_drugs + TIME_LOSS_WEIGHT * error @ error
-
-    to_drugs = (sigmoid(logits) - drugs) / n_drugs
-    to_time = 2 * TIME_LOSS_WEIGHT * time_unit * error
-    to_outputs = np.column_stack([to_drugs, to_time]) / n_rows
-    to_hidden = (to_outputs @ weights["heads"].T) * kept * (hidden > 0)
-    gradient = {
-        "hidden": inputs.T @ to_hidden,
-        "heads": hidden.T @ to_outputs,
-        "direct": inputs.T @ to_outputs,
-    }
-    return Minibatch(n_rows, gradient, {"loss": float(loss)})
-
-
-def _minibatches(
-    settings: StepTraining,
-    epoch: int,
-    size: int,
-    time_unit: float,
-    weights: Weights,
-    blocks: Iterator[Block],
-) -> Iterator[Minibatch]:
-    random = np.random.default_rng([settings.seed, epoch])
-    for block in blocks:
-        order = random.permutation(len(block["time"]))
-        for chosen in np.array_split(order, max(1, len(order) // size)):
-            lots = random.random((len(chosen), settings.n_hidden), np.float32)
-            kept = (lots >= settings.dropout) / np.float32(1 - settings.dropout)
-            rows = {name: part[chosen] for name, part in block.items()}
-            yield backpropagate(weights, rows, kept, time_unit)
+    mean_bias = _moments(network.scaler, network.numeric)[0] @ network.weights["effect_bias"]
+    base = np.append(log_odds(counted.get("drugs", 0), network.scaler.n_rows) - mean_bias, 0)
+    n_inputs = len(network.numeric) + len(network.drugs)
+    return initial_layers(n_inputs, n_inputs - n_biased, settings.n_hidden, base, settings.seed)
+
+
+def backpropagate(weights: Weights, rows: Block, time_unit: float) -> Sums:
+    """The summed joint loss of some rows, with each weight's gradient and curvature."""
+    drugs, layers = rows["drugs"], Layers(weights, rows["inputs"])
+    n_drugs, time_weight = max(drugs.shape[1], 1), TIME_LOSS_WEIGHT * time_unit**2
+    logits, error = layers.outputs[:, :-1] + rows["bias"], layers.outputs[:, -1] - rows["time"]
+    loss = (softplus(logits) - drugs * logits).sum() / n_drugs + time_weight * error @ error
+
+    p = sigmoid(logits)
+    slope = np.column_stack([(p - drugs) / n_drugs, 2 * time_weight * error])
+    curvature = np.column_stack([p * (1 - p) / n_drugs, np.full(len(p), 2 * time_weight)])
+    return {"n_rows": len(drugs), "loss": loss, **layers.backward(slope, curvature)}

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import CODE_LISTS, KINDS, SOURCE_KINDS, VISIT_ORDER
-from stepflow.functions.arrays import to_entries
+from stepflow.functions.arrays import to_entries, to_matrix
 from stepflow.functions.codes import code_set, known_codes
 from stepflow.models.descent import Weights
 from stepflow.models.passes import Block
+from stepflow.models.visit_history import with_history
 from stepflow.models.visit_network import N_ROLES
 from stepflow.operators import molecules
 from stepflow.operators.graphs import ISOLATED, described_nodes
@@ -27,30 +28,32 @@ VISIT_COST = 40
 def visit_inputs(
     visits: DataFrame, sizes: Mapping[str, int], kind_graphs: DataFrame | None = None
 ) -> DataFrame:
-    """The stored input rows of ``visits``, cut into the pieces of ``OrderedRows.pieces``.
+    """The stored input rows of ``visits``, each with all that the network needs to score it.
 
     ``Diag``, ``Proc`` and ``Med`` list tokens, each a code with its role in ``kind_graphs``;
-    without graphs every code is isolated. ``Med`` comes from the previous visit, while the visit's
-    own drugs are only in ``targets``.
+    without graphs every code is isolated. ``Med`` comes from the previous visit and ``history``
+    from all earlier ones, while the visit's own drugs are only in ``targets``.
     """
     own_drugs = F.struct("med_codes", "Med_roles")
     in_order = OrderedRows.of(_with_roles(visits, kind_graphs), VISIT_ORDER, VISIT_COST)
     linked = in_order.scan_groups(previous=previous_value(own_drugs))
-    return materialize(
-        linked.pieces().select(
-            *VISIT_ORDER,
-            *PIECE_COLUMNS,
-            *[_tokens(CODE_LISTS[k], f"{k}_roles", sizes[k]).alias(k) for k in SOURCE_KINDS],
-            _tokens("previous.med_codes", "previous.Med_roles", sizes["Med"]).alias("Med"),
-            known_codes("Med", sizes["Med"]).alias("targets"),
-        )
+    pieces = linked.pieces().select(
+        *VISIT_ORDER,
+        *PIECE_COLUMNS,
+        *[_tokens(CODE_LISTS[k], f"{k}_roles", sizes[k]).alias(k) for k in SOURCE_KINDS],
+        _tokens("previous.med_codes", "previous.Med_roles", sizes["Med"]).alias("Med"),
+        known_codes("Med", sizes["Med"]).alias("targets"),
     )
+    previous_drugs = F.expr(f"transform(Med, token -> token div {N_ROLES})")
+    pieces = materialize(pieces).withColumn("previous_drugs", previous_drugs)
+    inputs = with_history(pieces, sizes["Med"], in_order.n_tasks)
+    return materialize(inputs.drop("previous_drugs", *PIECE_COLUMNS))
 
 
 def unpack_visits(batch: pa.RecordBatch) -> Block:
     """Rows of ``visit_inputs`` as the arrays that ``visit_network`` takes."""
     lists = {name: to_entries(batch[name]) for name in (*KINDS, "targets")}
-    return lists | {"opens": batch["opens_piece"].to_numpy(zero_copy_only=False)}
+    return lists | {"history": to_matrix(batch["history"], len(batch["history"][0]))}
 
 
 def _with_roles(visits: DataFrame, kind_graphs: DataFrame | None) -> DataFrame:

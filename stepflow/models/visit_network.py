@@ -1,24 +1,21 @@
-"""The layers and the loss of the visit recommender, for a run of consecutive visits.
+"""The layers and the loss of the visit recommender.
 
-Diagnoses, procedures and the previous visit's drugs each pass through a branch of their own:
-
-1. A code's vector is its learned embedding plus a projection of its molecule neighbourhood.
-2. It is masked by the code's causal role, and the visit's codes are summed.
-3. A gated recurrence carries a state along the patient's visits.
-
-The sums and states of the three branches give a logit per drug. The gates look at the current
-visit only (minimal GRU; Feng et al., 2024). The recurrence is therefore linear in the state, which
-is what lets ``recommender`` cut a very long history into pieces and still score it exactly.
+Each diagnosis, procedure and drug of the previous visit has a learned vote for every drug. Beside
+these votes, a hidden layer reads the patient's fading history of drugs, the pooled molecule
+neighbourhoods of the visit's codes, and the shares of their causal roles. The history holds no
+learned weight, so it is computed once, and then every visit can be scored on its own.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 
-from stepflow.domain import KINDS
-from stepflow.functions.arrays import sigmoid, softplus, sum_by
-from stepflow.models.descent import Minibatch, Weights, dense_layer
-from stepflow.models.passes import Block
+from stepflow.domain import KINDS, SOURCE_KINDS
+from stepflow.functions.arrays import sigmoid, softplus
+from stepflow.models.descent import Weights
+from stepflow.models.layers import Layers, initial_layers
+from stepflow.models.passes import Block, Sums
 from stepflow.operators.interactions import PENALTY_SCALE
 from stepflow.operators.losses import (
     INTERACTION_COEFFICIENT,
@@ -31,116 +28,78 @@ from stepflow.operators.review import NUDGE, classify_effects, strongest_effects
 N_ROLES = 4
 
 
+@dataclass(frozen=True)
+class InteractionGoal:
+    """Above the ``target_rate`` of interactions, a visit's loss turns to avoiding them."""
+
+    target_rate: float = TARGET_INTERACTION_RATE
+    coefficient: float = INTERACTION_COEFFICIENT
+
+
 def initial_weights(
     sizes: Mapping[str, int], fixed: Weights, width: int, base_logits: np.ndarray, seed: int
 ) -> Weights:
-    """Small random layers under an output that starts at ``base_logits``."""
-    random = np.random.default_rng(seed)
-    weights = {"base": base_logits, "repeat": np.ones(sizes["Med"])}
-    for kind in KINDS:
-        weights |= {
-            f"{kind}.embedding": random.uniform(-0.1, 0.1, (sizes[kind], width)),
-            f"{kind}.projection": 0.1 * dense_layer(
-                random, fixed[f"{kind}.features"].shape[1], width
-            ),
-            f"{kind}.role_mask": np.ones((N_ROLES, width)),
-            f"{kind}.gate": dense_layer(random, width, width),
-            f"{kind}.readout": 0.5 * dense_layer(random, 2 * width, sizes["Med"]),
-        }
-    return weights
-
-
-def recur(keep: np.ndarray, drive: np.ndarray, before: np.ndarray | float) -> np.ndarray:
-    """``state[t] = keep[t] * state[t - 1] + drive[t]`` for all rows, by doubling the reach."""
-    keep, states = keep.copy(), drive.copy()
-    states[0] += keep[0] * before
-    reach = 1
-    while keep[reach:].any():
-        states[reach:] += keep[reach:] * states[:-reach]
-        keep[reach:] *= keep[:-reach].copy()
-        reach *= 2
-    return states
-
-
-class Branch:
-    """One kind's layers, applied to a run of visits."""
-
-    def __init__(self, kind: str, weights: Weights, fixed: Weights, visits: Block):
-        self.kind, self.weights = kind, weights
-        self.n_codes = len(self._weight("embedding"))
+    """Weights under which every visit gets ``base_logits``."""
+    n_drugs = sizes["Med"]
+    n_inputs = n_drugs + sum(fixed[f"{kind}.features"].shape[1] + N_ROLES for kind in KINDS)
+    votes = {f"{kind}.votes": np.zeros((sizes[kind], n_drugs)) for kind in KINDS}
+    layers = initial_layers(n_inputs, 0, width, base_logits, seed)
+    return layers | votes | {"repeat": np.zeros((2, n_drugs))}
+
+
+class Codes:
+    """One kind's codes in some visits, as flags over only those codes that occur."""
+
+    def __init__(self, kind: str, fixed: Weights, visits: Block):
         self.rows, tokens = visits[kind]
-        self.codes, self.roles = np.divmod(tokens, N_ROLES)
-        n_visits = len(visits["opens"])
-
-        is_blank = np.bincount(self.rows, fixed[f"{kind}.is_linked"][self.codes], n_visits) == 0
-        self.features = fixed[f"{kind}.features"][self.codes].astype(weights["base"].dtype)
-        self.features[is_blank[self.rows]] += fixed[f"{kind}.fallback"]
-        self.projected = np.maximum(self.features @ self._weight("projection"), 0)
-        self.vectors = self._weight("embedding")[self.codes] + self.projected
-        self.pooled = sum_by(
-            self.rows, self.vectors * self._weight("role_mask")[self.roles], n_visits
-        )
-        self.keep = sigmoid(self.pooled @ self._weight("gate"))
-        self.drive = (1 - self.keep) * self.pooled
-
-    def logits(self, states: np.ndarray) -> np.ndarray:
-        """This branch's part of the drug logits."""
-        return self._active(states) @ self._weight("readout")
-
-    def gradient(
-        self, opens: np.ndarray, before: np.ndarray, states: np.ndarray, to_logits: np.ndarray
-    ) -> Weights:
-        """Backpropagate through the run; the state ``before`` it counts as a constant."""
-        active = self._active(states)
-        to_pooled, to_states = np.hsplit((to_logits @ self._weight("readout").T) * (active > 0), 2)
-        passed_on = np.roll(self.keep * ~opens[:, None], -1, axis=0)
-        to_states = recur(passed_on[::-1], to_states[::-1], 0)[::-1]
-        earlier = np.vstack([before, states[:-1]]) * ~opens[:, None]
-        to_gate = to_states * (earlier - self.pooled) * self.keep * (1 - self.keep)
-        to_pooled = to_pooled + to_states * (1 - self.keep) + to_gate @ self._weight("gate").T
-        to_masked = to_pooled[self.rows]
-        to_vectors = to_masked * self._weight("role_mask")[self.roles]
-        parts = {
-            "readout": active.T @ to_logits,
-            "gate": self.pooled.T @ to_gate,
-            "role_mask": sum_by(self.roles, to_masked * self.vectors, N_ROLES),
-            "projection": self.features.T @ (to_vectors * (self.projected > 0)),
-            "embedding": sum_by(self.codes, to_vectors, self.n_codes),
-        }
-        return {f"{self.kind}.{name}": part for name, part in parts.items()}
-
-    def _active(self, states: np.ndarray) -> np.ndarray:
-        return np.maximum(np.hstack([self.pooled, states]), 0)
-
-    def _weight(self, name: str) -> np.ndarray:
-        return self.weights[f"{self.kind}.{name}"]
-
-
-def _flags(branch: Branch) -> np.ndarray:
-    flags = np.zeros((len(branch.pooled), branch.n_codes), branch.pooled.dtype)
-    flags[branch.rows, branch.codes] = 1
-    return flags
-
-
-def reviewed_logits(
-    weights: Weights, fixed: Weights, branches: list[Branch], states: list[np.ndarray]
-) -> np.ndarray:
-    """The branches' logits, a weight for repeating a previous drug, and the review's nudge."""
-    *sources, previous = branches
-    logits = (
-        weights["base"]
-        + weights["repeat"] * _flags(previous)
-        + sum(map(Branch.logits, branches, states))
-    )
-    strongest = [
-        strongest_effects(fixed[f"{b.kind}.effects"], b.rows, b.codes, len(logits)) for b in sources
-    ]
-    is_weak, is_strong = classify_effects(*strongest, fixed["limits"])
-    return logits + np.where(is_weak, -NUDGE, is_strong * NUDGE).astype(logits.dtype)
+        self.codes, roles = np.divmod(tokens, N_ROLES)
+        self.used, columns = np.unique(self.codes, return_inverse=True)
+        self.flags = np.zeros((len(visits["history"]), len(self.used)))
+        self.flags[self.rows, columns] = 1
+
+        n_codes = self.flags.sum(axis=1, keepdims=True)
+        is_blank = self.flags @ fixed[f"{kind}.is_linked"][self.used, None] == 0
+        pooled = self.flags @ fixed[f"{kind}.features"][self.used]
+        pooled += is_blank * n_codes * fixed[f"{kind}.fallback"]
+        by_role = np.bincount(self.rows * N_ROLES + roles, minlength=len(n_codes) * N_ROLES)
+        self.summary = np.hstack([pooled, by_role.reshape(-1, N_ROLES)]) / np.maximum(n_codes, 1)
+
+
+class VisitNetwork:
+    """The network applied to some visits; ``logits`` include the nudge of the effect review."""
+
+    def __init__(self, weights: Weights, fixed: Weights, visits: Block):
+        history = visits["history"]
+        self._codes = {kind: Codes(kind, fixed, visits) for kind in KINDS}
+        summaries = (codes.summary for codes in self._codes.values())
+        self._layers = Layers(weights, np.hstack([history, *summaries]))
+        self._given = np.stack([np.zeros_like(history), history])
+        self._given[0][:, self._codes["Med"].used] = self._codes["Med"].flags
+
+        votes = sum(c.flags @ weights[f"{kind}.votes"][c.used] for kind, c in self._codes.items())
+        repeats = (weights["repeat"][:, None] * self._given).sum(axis=0)
+        strongest = [
+            strongest_effects(fixed[f"{kind}.effects"], codes.rows, codes.codes, len(history))
+            for kind, codes in self._codes.items()
+            if kind in SOURCE_KINDS
+        ]
+        is_weak, is_strong = classify_effects(*strongest, fixed["limits"])
+        nudge = np.where(is_weak, -NUDGE, is_strong * NUDGE)
+        self.logits = self._layers.outputs + votes + repeats + nudge
+
+    def backward(self, slope: np.ndarray, curvature: np.ndarray, sums: Sums) -> None:
+        """Add each weight's gradient and curvature to ``sums``; of the votes only rows in use."""
+        both = np.stack([slope, curvature])
+        for name, part in self._layers.backward(slope, curvature).items():
+            sums[name] += part
+        for kind, codes in self._codes.items():
+            sums[f"{kind}.votes"][:, codes.used] += codes.flags.T @ both
+        sums["repeat"][0] += (self._given * slope).sum(axis=1)
+        sums["repeat"][1] += (self._given**2 * curvature).sum(axis=1)
 
 
 def objective(
-    logits: np.ndarray, truth: np.ndarray, interactions: np.ndarray
+    logits: np.ndarray, truth: np.ndarray, interactions: np.ndarray, goal: InteractionGoal
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per visit the loss of ``losses.training_objective``, the penalty, and the loss's gradient."""
     n_drugs = max(logits.shape[1], 1)
@@ -159,36 +118,32 @@ def objective(
     n_predicted = predicted.sum(axis=1, dtype=float)
     n_interacting = (predicted @ np.triu(np.sign(both_ways), 1) * predicted).sum(axis=1)
     rate = n_interacting / np.maximum(n_predicted * (n_predicted - 1) / 2, 1)
-    beta = np.exp(np.minimum(INTERACTION_COEFFICIENT * (1 - rate / TARGET_INTERACTION_RATE), 0))
+    beta = np.exp(np.minimum(goal.coefficient * (1 - rate / goal.target_rate), 0))
 
     on_accuracy = (
         LOG_LOSS_WEIGHT * (p - truth) / n_drugs + MARGIN_WEIGHT * margin_slope * p * (1 - p)
     )
     gradient = beta[:, None] * on_accuracy + (1 - beta[:, None]) * penalty_slope * p * (1 - p)
-    return beta * base_loss + (1 - beta) * penalty, penalty, gradient.astype(logits.dtype)
+    return beta * base_loss + (1 - beta) * penalty, penalty, gradient
 
 
-def minibatches(fixed: Weights, weights: Weights, runs: Iterator[Block]) -> Iterator[Minibatch]:
-    """A minibatch per run of visits. A history that continues in the next run keeps its state."""
-    before = [np.zeros_like(weights[f"{kind}.gate"][0]) for kind in KINDS]
+def backpropagate(
+    weights: Weights, fixed: Weights, goal: InteractionGoal, runs: Iterable[Block]
+) -> Sums:
+    """The summed losses and Jaccard of visits, with each weight's gradient and curvature."""
+    sums = {name: np.zeros((2, *value.shape)) for name, value in weights.items()}
+    sums |= {"n_rows": 0, "loss": 0.0, "ddi_loss": 0.0, "ja": 0.0}
     for visits in runs:
-        opens = visits["opens"]
-        branches = [Branch(kind, weights, fixed, visits) for kind in KINDS]
-        states = [
-            recur(b.keep * ~opens[:, None], b.drive, start) for b, start in zip(branches, before)
-        ]
-        logits = reviewed_logits(weights, fixed, branches, states)
-        truth = np.zeros_like(logits)
+        network = VisitNetwork(weights, fixed, visits)
+        truth = np.zeros_like(network.logits)
         truth[visits["targets"]] = 1
-        loss, penalty, to_logits = objective(logits, truth, fixed["interactions"])
-
-        to_logits /= len(opens)
-        gradient = {
-            "base": to_logits.sum(axis=0), "repeat": (to_logits * _flags(branches[-1])).sum(axis=0)
-        }
-        for branch, start, path in zip(branches, before, states):
-            gradient |= branch.gradient(opens, start, path, to_logits)
-        before = [path[-1] for path in states]
-        yield Minibatch(
-            len(opens), gradient, {"loss": float(loss.sum()), "ddi_loss": float(penalty.sum())}
-        )
+        loss, penalty, slope = objective(network.logits, truth, fixed["interactions"], goal)
+        p = sigmoid(network.logits)
+        network.backward(slope, p * (1 - p) / max(truth.shape[1], 1), sums)
+        sums["n_rows"] += len(truth)
+        sums["loss"] += loss.sum()
+        sums["ddi_loss"] += penalty.sum()
+        predicted = network.logits >= 0
+        n_either = np.maximum(predicted, truth).sum(axis=1)
+        sums["ja"] += ((predicted * truth).sum(axis=1) / np.maximum(n_either, 1)).sum()
+    return sums

@@ -1,6 +1,7 @@
 """Training the visit recommender from a folder of tables, storing it, and recommending with it."""
 
 from dataclasses import asdict, dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from stepflow.models.visit_inputs import (
     molecule_features,
     visit_inputs,
 )
+from stepflow.operators.evaluation import bootstrap
 from stepflow.operators.graphs import acyclic_graphs
 from stepflow.operators.review import EffectReview
+from stepflow.operators.splits import is_training_patient
 from stepflow.plans.visit_artifacts import sizes_and_split
 from stepflow.session import concurrently
 from stepflow.sources.store import Store, Version
@@ -27,6 +30,7 @@ from stepflow.sources.tables import read_table
 
 RECOMMENDER = "recommender"
 RECOMMENDATIONS = "recommendations"
+RECOMMENDER_TEST = "recommender_test"
 RECOMMENDATION_COLUMNS = ("visit_id", "patient_id", "probabilities", "recommended")
 
 
@@ -41,10 +45,15 @@ class TrainingRun:
 
 
 def train_recommender(
-    folder: str, store: Store, settings: VisitTraining = VisitTraining(), use_graphs: bool = False
+    folder: str,
+    store: Store,
+    settings: VisitTraining = VisitTraining(),
+    use_graphs: bool = False,
+    test_share: Fraction = Fraction(0),
 ) -> TrainingRun:
     """Train on the first two thirds of the patients and publish the best epoch by the others.
 
+    The last ``test_share`` of those others play no part and are left for ``assess_recommender``.
     With ``use_graphs`` the model also sees each code's molecules and its causal role in the visit.
     Besides the model, the output has the table ``epochs`` and the document ``best_epoch``.
     """
@@ -68,33 +77,50 @@ def train_recommender(
         lambda: _prepare_inputs(spark, folder, sizes, use_graphs),
     )
     fixed, held_out = review | features | {"interactions": pairs}, inputs.where(~is_training)
+    if test_share:
+        held_out = held_out.where(is_training_patient(held_out, 1 - test_share))
+    training = inputs.where(is_training)
     model, best_epoch, epochs = train_and_select(
-        inputs.where(is_training), held_out, interactions, sizes, fixed, settings
+        training, held_out, interactions, sizes, fixed, settings
     )
     with store.replace(RECOMMENDER) as draft:
-        concurrently(
+        (last_patient,), *_ = concurrently(
             spark,
+            lambda: training.union(held_out).agg(F.max("patient_id")).first(),
             lambda: draft.write("weights", weights_table(spark, model.weights)),
             lambda: draft.write("fixed", weights_table(spark, model.fixed)),
             lambda: draft.write("epochs", epochs),
         )
-        draft.write_document(
-            "best_epoch", epochs.where(F.col("epoch_no") == best_epoch).first().asDict()
-        )
-        draft.write_document(
-            "setup", {"sizes": sizes, "use_graphs": use_graphs, **asdict(settings)}
-        )
+        best = epochs.where(F.col("epoch_no") == best_epoch).first()
+        draft.write_document("best_epoch", best.asDict(recursive=True))
+        setup = {"sizes": sizes, "use_graphs": use_graphs, "last_patient_used": last_patient}
+        draft.write_document("setup", setup | asdict(settings))
     return TrainingRun(draft, model, inputs, held_out)
 
 
-def score_visits(folder: str, store: Store) -> DataFrame:
-    """The visits in ``folder`` scored by the stored recommender, ready for ``evaluation``."""
+def score_visits(folder: str, store: Store, unseen_only: bool = False) -> DataFrame:
+    """The visits in ``folder`` scored by the stored recommender, ready for ``evaluation``.
+
+    With ``unseen_only``, those of the patients after the last who trained or chose the model.
+    """
     stored = store.open(RECOMMENDER)
     setup = stored.document("setup")
     model = Recommender(
         weights_from_table(stored.table("weights")), weights_from_table(stored.table("fixed"))
     )
-    return model.score(_prepare_inputs(store.spark, folder, setup["sizes"], setup["use_graphs"]))
+    inputs = _prepare_inputs(store.spark, folder, setup["sizes"], setup["use_graphs"])
+    if unseen_only and setup["last_patient_used"] is not None:
+        inputs = inputs.where(F.col("patient_id") > setup["last_patient_used"])
+    return model.score(inputs)
+
+
+def assess_recommender(folder: str, store: Store) -> Version:
+    """Publish the ``report`` of a bootstrap test of the stored recommender on unseen patients."""
+    scored = score_visits(folder, store, unseen_only=True)
+    interactions = read_table(store.spark, folder, "drug_interactions")
+    with store.replace(RECOMMENDER_TEST) as draft:
+        draft.write("report", bootstrap(scored, interactions))
+    return draft
 
 
 def recommend(folder: str, store: Store) -> Version:

@@ -1,12 +1,16 @@
 """Queries that train the visit recommender and apply it."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stepflow.models.recommender import recommendations
-from stepflow.operators.evaluation import bootstrap
-from stepflow.plans.visit_training import RECOMMENDATION_COLUMNS, train_recommender
+from stepflow.plans.visit_training import (
+    RECOMMENDATION_COLUMNS,
+    assess_recommender,
+    train_recommender,
+)
 from stepflow.sources.store import Store
-from stepflow.sources.tables import read_table
 
 
 def visit_model_train(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +26,7 @@ def visit_network_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_model_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the recommender and test it on resamples of the held-out patients."""
-    run = train_recommender(folder, Store.scratch(spark))
-    return bootstrap(run.model.score(run.held_out), read_table(spark, folder, "drug_interactions"))
+    """Train the recommender, and test it on resamples of patients who played no part in that."""
+    store = Store.scratch(spark)
+    train_recommender(folder, store, test_share=Fraction(1, 2))
+    return assess_recommender(folder, store).table("report")

@@ -1,15 +1,21 @@
 """The visit recommender: gradient, loss, exact scoring of long histories, and held-out accuracy."""
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stepflow.domain import VISIT_ORDER
-from stepflow.models import visit_inputs, visit_network
-from stepflow.models.recommender import Recommender, VisitTraining, recommendations
+from stepflow.models import visit_history, visit_inputs, visit_network
+from stepflow.models.passes import add_up
+from stepflow.models.recommender import Recommender, VisitTraining, recommendations, train_epochs
+from stepflow.models.visit_network import InteractionGoal
+from stepflow.operators import training_log
 from stepflow.operators.evaluation import REPORT_METRICS, evaluate
 from stepflow.operators.graphs import acyclic_graphs, node_roles
 from stepflow.operators.losses import training_objective
+from stepflow.operators.ordering import OrderedRows
 from stepflow.operators.review import EffectReview
 from stepflow.plans import visit_training
 from stepflow.queries import recommender
@@ -21,6 +27,7 @@ from tests.support import (
     AS_IF_HUGE,
     assert_gradient,
     assert_same_rows,
+    in_tasks,
     keyed,
     rows_of,
     run_sql,
@@ -73,7 +80,7 @@ def test_the_recurrence_equals_a_loop():
     states = [np.full(3, 2.0)]
     for row_keep, row_drive in zip(keep, drive):
         states.append(row_keep * states[-1] + row_drive)
-    assert visit_network.recur(keep, drive, states[0]) == pytest.approx(np.array(states[1:]))
+    assert visit_history.recur(keep, drive, states[0]) == pytest.approx(np.array(states[1:]))
 
 
 def test_the_gradient_is_that_of_the_loss(tables, model):
@@ -81,9 +88,10 @@ def test_the_gradient_is_that_of_the_loss(tables, model):
     visits = visit_inputs.unpack_visits(batch)
 
     def run():
-        return next(visit_network.minibatches(model.fixed, model.weights, iter([visits])))
+        return visit_network.backpropagate(model.weights, model.fixed, InteractionGoal(), [visits])
 
-    assert_gradient(lambda: run().sums["loss"] / batch.num_rows, model.weights, run().gradient)
+    gradient = {name: sums[0] for name, sums in run().items() if name in model.weights}
+    assert_gradient(lambda: run()["loss"], model.weights, gradient)
 
 
 def test_the_loss_is_the_reported_training_objective(spark, tables, model):
@@ -103,8 +111,12 @@ def test_the_loss_is_the_reported_training_objective(spark, tables, model):
         training_objective(scored, tables["drug_interactions"]).orderBy("visit_id").toPandas()
     )
     assert reported["beta"].min() < reported["beta"].max() == 1
-    loss = visit_network.objective(logits, truth, model.fixed["interactions"])[0]
+    loss, lenient_loss = (
+        visit_network.objective(logits, truth, model.fixed["interactions"], goal)[0]
+        for goal in (InteractionGoal(), InteractionGoal(target_rate=1))
+    )
     assert loss == pytest.approx(reported["loss"].to_numpy())
+    assert ((lenient_loss == loss) == (reported["beta"] == 1)).all()
 
 
 def test_the_model_nudges_scores_as_the_review_does(tables, model, review):
@@ -129,11 +141,9 @@ def test_tokens_hold_the_roles_of_the_causal_graphs(tables):
 
 def test_code_features_are_the_means_over_each_visits_molecule_edges(tables, model, awkward):
     (batch,) = inputs_of(tables).toArrow().combine_chunks().to_batches()
-    branch = visit_network.Branch(
-        "Diag", model.weights, model.fixed, visit_inputs.unpack_visits(batch)
-    )
-    visit_ids = batch["visit_id"].to_numpy()[branch.rows]
-    found = dict(zip(zip(visit_ids, branch.codes), branch.features.reshape(len(visit_ids), -1, 16)))
+    codes = visit_network.Codes("Diag", model.fixed, visit_inputs.unpack_visits(batch))
+    pooled = codes.summary[:, : -visit_network.N_ROLES] * codes.flags.sum(axis=1, keepdims=True)
+    found = dict(zip(batch["visit_id"].to_pylist(), pooled.reshape(len(batch), -1, 16)))
 
     edges = f"""{WITH_MOLECULES}
         SELECT visit_id, code, edge_level, list(embedding) AS embeddings
@@ -142,22 +152,36 @@ def test_code_features_are_the_means_over_each_visits_molecule_edges(tables, mod
         WHERE kind = 'Diag' GROUP BY ALL"""
     levels = rows_of(run_sql(edges, awkward))
     assert {0, 5} <= {level["edge_level"] for level in levels}
-    for level in levels:
-        slot = found[level["visit_id"], level["code"]][level["edge_level"]]
-        assert slot == pytest.approx(np.mean(level["embeddings"], axis=0))
+    expected = add_up(
+        {(level["visit_id"], level["edge_level"]): np.mean(level["embeddings"], axis=0)}
+        for level in levels
+    )
+    for (visit_id, edge_level), summed in expected.items():
+        assert found[visit_id][edge_level] == pytest.approx(summed)
 
 
 def test_a_history_cut_into_pieces_scores_as_in_one_piece(spark, tables, model):
     whole = logits_of(model, inputs_of(tables))
     with settings(spark, AS_IF_HUGE):
-        pieces = inputs_of(tables)
+        pieces = OrderedRows.of(tables["patient_visits"], VISIT_ORDER).pieces()
         assert pieces.where(f"patient_id = {HOT_PATIENT} AND opens_piece").count() > 1
-        in_pieces = logits_of(model, pieces)
+        in_pieces = logits_of(model, inputs_of(tables))
     assert in_pieces.keys() == whole.keys()
     for visit_id, logits in whole.items():
         assert in_pieces[visit_id] == pytest.approx(logits, abs=1e-12)
 
 
+def test_the_model_is_the_same_for_any_number_of_tasks(spark, tables, model):
+    found, training = [], VisitTraining(n_epochs=2)
+    for n_tasks in (1, 4, 32):
+        with settings(spark, in_tasks(tables["patient_visits"].count(), n_tasks)):
+            inputs = inputs_of(tables)
+            *_, (trained, _) = train_epochs(inputs, SIZES, model.fixed, training)
+            found.append(np.array([row for _, row in sorted(logits_of(trained, inputs).items())]))
+    assert found[0].std(axis=0).min() > 0.1
+    assert max(np.abs(logits - found[0]).max() for logits in found) < 1e-6
+
+
 def test_a_visits_drugs_reach_only_the_patients_later_visits(tables, model):
     visits = tables["patient_visits"]
     history = [
@@ -206,6 +230,11 @@ def test_the_best_epoch_is_stored_and_beats_ranking_by_frequency(
     best = run.version.document("best_epoch")
     assert len(epochs) == VisitTraining().n_epochs
     assert best == max((epochs[no] for no in range(1, len(epochs))), key=lambda epoch: epoch["ja"])
+    log = run.version.table("epochs")
+    assert training_log.best_epochs(log).first().epoch_no == best["epoch_no"]
+    assert training_log.jaccard_peaks(log).first().train_peak > best["ja"]
+    losses = keyed(training_log.mean_losses(log), "epoch_no")
+    assert losses[best["epoch_no"]]["mean_loss"] == pytest.approx(best["mean_loss"])
 
     reloaded = visit_training.score_visits(medium_tables, store).join(
         run.held_out, "visit_id", "left_semi"
@@ -239,12 +268,19 @@ def test_every_visit_gets_a_consistent_recommendation(spark, folder, query, whic
         )
 
 
-def test_the_bootstrap_of_a_trained_model_centres_on_its_held_out_report(
+def test_the_bootstrap_centres_on_the_report_of_patients_who_played_no_part(
     spark, small_tables, store
 ):
-    best = visit_training.train_recommender(small_tables, store).version.document("best_epoch")
+    run = visit_training.train_recommender(small_tables, store, test_share=Fraction(1, 2))
+    held_out = run_sql(f"{WITH_VISITS} FROM patients WHERE split = 'held_out'", small_tables)
+    patients = sorted(held_out["patient_id"].to_pylist())
+    choosing, unseen = patients[: len(patients) // 2], patients[len(patients) // 2 :]
+    assert {row.patient_id for row in run.held_out.collect()} == set(choosing)
+
+    scored = run.model.score(run.inputs.where(F.col("patient_id").isin(unseen)))
+    report = evaluate(scored, read_table(spark, small_tables, "drug_interactions")).first()
     for metric, row in keyed(
         recommender.visit_model_bootstrap(spark, small_tables), "metric"
     ).items():
-        assert row["full_value"] == pytest.approx(best["avg_med" if metric == "med" else metric])
+        assert row["full_value"] == pytest.approx(report["avg_med" if metric == "med" else metric])
         assert abs(row["round_mean"] - row["full_value"]) <= 2 * row["round_std"]

@@ -2,16 +2,25 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stepflow.domain import NAMED_FEATURES, STEP_KEY
-from stepflow.models.step_network import StepTraining, backpropagate
+from stepflow.models.step_network import StepTraining, backpropagate, train_step_network
 from stepflow.plans import step_workflow
 from stepflow.plans.preprocess import PREPROCESSED, preprocess_records
 from stepflow.queries.inputs import read_records
 from stepflow.queries.records_sql import WITH_STEPS
 from stepflow.queries.step_models import step_model_train, step_model_validation
 from stepflow.sources.store import Store
-from tests.support import assert_gradient, assert_same_rows, keyed, rows_of, run_sql
+from tests.support import (
+    assert_gradient,
+    assert_same_rows,
+    in_tasks,
+    keyed,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +35,7 @@ def trained(spark, medium_tables, tmp_path_factory) -> Store:
 @pytest.mark.parametrize("time_unit", [1.0, 3.0])
 def test_the_gradient_is_that_of_the_joint_loss(time_unit):
     random = np.random.default_rng(0)
-    shapes = {"hidden": (5, 6), "heads": (6, 4), "direct": (5, 4)}
+    shapes = {"hidden": (5, 6), "heads": (6, 4), "direct": (3, 4), "base": (4,)}
     weights = {name: random.normal(size=shape) for name, shape in shapes.items()}
     rows = {
         "inputs": random.normal(size=(9, 5)),
@@ -34,11 +43,9 @@ def test_the_gradient_is_that_of_the_joint_loss(time_unit):
         "drugs": random.integers(2, size=(9, 3)),
         "time": random.normal(size=9),
     }
-    kept = random.integers(2, size=(9, 6)) * 2.0
-    gradient = backpropagate(weights, rows, kept, time_unit).gradient
-    assert_gradient(
-        lambda: backpropagate(weights, rows, kept, time_unit).sums["loss"] / 9, weights, gradient
-    )
+    sums = backpropagate(weights, rows, time_unit)
+    gradient = {name: sums[name][0] for name in weights}
+    assert_gradient(lambda: backpropagate(weights, rows, time_unit)["loss"], weights, gradient)
 
 
 def test_held_out_errors_beat_constant_predictions(trained, medium_tables):
@@ -98,6 +105,46 @@ def test_logits_include_a_tenth_of_features_times_effects(trained):
     assert biased - logits() == pytest.approx(expected.to_numpy(), abs=1e-4)
 
 
+def retrained_logits(trained: Store, with_effects: bool) -> np.ndarray:
+    """The logits of all steps, in order, and their times last, after training on all of them."""
+    preprocessed = trained.open(PREPROCESSED)
+    effects = trained.open(step_workflow.ADJUSTED_EFFECTS).table("effects")
+    network, _ = train_step_network(
+        preprocessed.table("steps"),
+        preprocessed.document("column_roles")["clinical"],
+        preprocessed.document("drug_vocabulary"),
+        effects if with_effects else None,
+        StepTraining(n_epochs=3),
+    )
+    found = network.predict(preprocessed.table("x")).toPandas().sort_values(STEP_KEY)
+    p = np.stack(found["probabilities"])
+    return np.column_stack([np.log(p / (1 - p)), found["time_pred"]])
+
+
+def test_the_model_is_the_same_for_any_number_of_tasks(spark, trained):
+    n_steps, found = trained.open(PREPROCESSED).table("steps").count(), []
+    for n_tasks in (1, 4, 32):
+        with settings(spark, in_tasks(n_steps, n_tasks)):
+            found.append(retrained_logits(trained, with_effects=True))
+    assert max(np.abs(logits - found[0]).max() for logits in found) < 1e-6
+
+
+def test_training_does_not_undo_the_effect_bias(trained):
+    network = step_workflow.load_step_network(trained.open(step_workflow.STEP_MODEL))
+    steps = trained.open(PREPROCESSED).table("x").toPandas().sort_values(STEP_KEY)
+    bias = steps[network.numeric].to_numpy() @ network.weights["effect_bias"]
+    shift = (retrained_logits(trained, True) - retrained_logits(trained, False))[:, :-1]
+    assert np.abs(shift).mean() > 0.05
+    assert np.corrcoef((bias - bias.mean(axis=0)).ravel(), shift.ravel())[0, 1] > 0.3
+
+
+def test_far_out_values_are_not_capped(trained):
+    network = step_workflow.load_step_network(trained.open(step_workflow.STEP_MODEL))
+    far_out = F.explode(F.array(*(network.scaler.unscaled("bmi", F.lit(z)) for z in (7, 70))))
+    steps = trained.open(PREPROCESSED).table("x").limit(1).withColumn("bmi", far_out)
+    assert len({row.time_pred for row in network.predict(steps).collect()}) == 2
+
+
 def test_every_step_gets_a_usable_prediction(spark, folder):
     expected = keyed(run_sql(f"{WITH_STEPS} FROM flags", folder), *STEP_KEY)
     found = keyed(step_model_train(spark, folder), *STEP_KEY)
