@@ -58,7 +58,8 @@ def correlated_pairs(visits: DataFrame, is_training: Column) -> tuple[DataFrame,
     return correlated, n
 
 
-def _dependent_keys(visits: DataFrame, is_training: Column) -> DataFrame:
+def dependent_keys(visits: DataFrame, is_training: Column) -> DataFrame:
+    """The rows of ``correlated_pairs`` with a ``gain`` that is positive or, as null, unbounded."""
     correlated, n = correlated_pairs(visits, is_training)
     gain = F.expr(f"-{n}d / 2 * log1p(-r * r) - ln({n}) / 2")
     return correlated.withColumn("gain", gain).where("gain > 0 OR gain IS NULL")
@@ -78,14 +79,14 @@ def dependent_pairs(visits: DataFrame, is_training: Column) -> DataFrame:
     ``gain`` is the improvement over no link, which is unbounded, and given as null, where ``r`` is
     1 or -1. Candidates come from all visits, but only training visits are counted.
     """
-    return _dependent_keys(visits, is_training).select(
+    return dependent_keys(visits, is_training).select(
         *_named_ends(), "n_a", "n_b", "n_both", "r", "gain"
     )
 
 
 def dependent_pairs_per_visit(visits: DataFrame, is_training: Column) -> DataFrame:
     """Each visit's undirected graph: the ``dependent_pairs`` of which it lists both codes."""
-    dependent = materialize(_dependent_keys(visits, is_training).select("a", "b", "r", "gain"))
+    dependent = materialize(dependent_keys(visits, is_training).select("a", "b", "r", "gain"))
     dependent = broadcast_if_small(dependent, dependent.count() * len(dependent.columns))
     matched = own_pairs(visits).join(dependent, ["a", "b"])
     return matched.select("visit_id", *_named_ends(), "r", "gain")

@@ -24,7 +24,8 @@ def has_allowed_direction(src: Column, dst: Column) -> Column:
     return ~is_of_kind(src, "Med") | is_of_kind(dst, "Med")
 
 
-def _nodes(visits: DataFrame) -> DataFrame:
+def visit_nodes(visits: DataFrame) -> DataFrame:
+    """``(visit_id, nodes)``: the node keys of each visit's codes."""
     return visits.select("visit_id", node_keys().alias("nodes"))
 
 
@@ -39,7 +40,7 @@ def _allowed_keys(edges: DataFrame, visits: DataFrame) -> DataFrame:
         .where(has_allowed_direction(F.col("src"), F.col("dst")))
         .distinct()
     )
-    return proposed.join(never_broadcast(_nodes(visits)), "visit_id").where(
+    return proposed.join(never_broadcast(visit_nodes(visits)), "visit_id").where(
         "array_contains(nodes, src) AND array_contains(nodes, dst)"
     )
 
@@ -56,12 +57,16 @@ def allowed_edges(edges: DataFrame, visits: DataFrame) -> DataFrame:
 
 def proposed_graphs(edges: DataFrame, visits: DataFrame) -> DataFrame:
     """Every visit's mixed graph of ``allowed_edges``."""
+    return gather_graphs(_allowed_keys(edges, visits), visits)
+
+
+def gather_graphs(edges: DataFrame, visits: DataFrame) -> DataFrame:
+    """Every visit's mixed graph, from distinct ``visit_id``, ``nodes``, ``src``, ``dst``."""
     by_position = F.expr("""named_struct(
         'src', int(array_position(nodes, src)) - 1, 'dst', int(array_position(nodes, dst)) - 1)""")
     return (
-        _allowed_keys(edges, visits)
-        .select("visit_id", by_position.alias("edge"))
-        .unionByName(_nodes(visits), allowMissingColumns=True)
+        edges.select("visit_id", by_position.alias("edge"))
+        .unionByName(visit_nodes(visits), allowMissingColumns=True)
         .groupBy("visit_id")
         .agg(
             F.first("nodes", ignorenulls=True).alias("nodes"),

@@ -1,109 +1,51 @@
-"""Learning each visit's causal graph from the training visits.
+"""Learning each visit's causal graph from the training visits, by joins and aggregations.
 
-The training matrix is reduced once to the correlations of listed pairs. A join hands every visit
-those among its own codes, and the search then runs on those small matrices, a batch at a time.
+Codes are ranked: diagnoses before procedures before drugs, and within a kind the more frequent
+first. Each code of a visit greedily takes as its cause the higher-ranked code of that visit whose
+link improves the Gaussian BIC most, if any does. Among the graphs that follow the ranking and
+give a code one cause at most, this one has the best score, and it can't have a cycle.
 """
 
 from collections.abc import Mapping
-from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import KINDS
-from stepflow.functions.codes import node_code, node_keys, node_kind
-from stepflow.functions.cycles import EDGE_LIST
-from stepflow.functions.equivalence_search import search_structures
-from stepflow.operators.dependency import correlated_pairs, own_pairs
-from stepflow.operators.graphs import has_allowed_direction, remove_cycles, split_by_kind
-from stepflow.sizing import broadcast_if_small, never_broadcast, task_count
+from stepflow.functions.codes import node_code, node_kind
+from stepflow.operators.dependency import dependent_keys, own_pairs
+from stepflow.operators.graphs import gather_graphs, split_by_kind, visit_nodes
+from stepflow.sizing import broadcast_if_small, never_broadcast
 from stepflow.sources.scratch import materialize
 
-# The cost of a visit for ``task_count``, and the matrix cells searched together in a task.
-_SEARCH_COST = 200
-_STACK_CELLS = 500_000
-
 
 def search_graphs(visits: DataFrame, is_training: Column, sizes: Mapping[str, int]) -> DataFrame:
-    """Every visit's mixed graph (see ``graphs``) as greedy equivalence search finds it.
+    """Every visit's mixed graph (see ``graphs``); equal gains go to the smaller node key.
 
-    An edge whose direction the data leaves open stands in both directions. Codes outside the
-    vocabulary, or in none or all of the training visits, stay isolated.
+    Codes outside the vocabulary, or in none or all of the training visits, stay isolated.
     """
-    pairs, n_training = correlated_pairs(visits, is_training)
-    pairs = materialize(
-        pairs.where(_is_known("a", sizes) & _is_known("b", sizes)).select("a", "b", "r")
-    )
-    pairs = broadcast_if_small(pairs, pairs.count() * len(pairs.columns))
-
-    n_tasks = task_count(visits.sparkSession, visits.count(), row_cost=_SEARCH_COST)
-    spread = visits.repartition(n_tasks, "visit_id").withColumn("nodes", node_keys())
-    statistics = (
-        own_pairs(spread)
-        .join(pairs, ["a", "b"])
-        .selectExpr(
-            "visit_id",
-            "array_position(nodes, a) - 1 AS a",
-            "array_position(nodes, b) - 1 AS b",
-            "r",
-        )
-        .groupBy("visit_id")
-        .agg(F.collect_list(F.struct("a", "b", "r")).alias("cells"))
+    is_reversed = (node_kind("a") == node_kind("b")) & (F.col("n_b") > F.col("n_a"))
+    links = materialize(
+        dependent_keys(visits, is_training)
+        .where(_is_known("a", sizes) & _is_known("b", sizes))
+        .select("a", "b", F.abs("r").alias("strength"), is_reversed.alias("is_reversed"))
     )
-
-    @F.arrow_udf(EDGE_LIST)
-    def search(n_nodes: pa.Array, cells: pa.Array) -> pa.Array:
-        return _search_batch(n_nodes.to_numpy(), cells, n_training)
-
-    return spread.join(never_broadcast(statistics), "visit_id", "left").select(
-        "visit_id",
-        "nodes",
-        search(F.size("nodes"), F.expr("coalesce(cells, array())")).alias("edges"),
+    edges = (
+        own_pairs(visits)
+        .join(broadcast_if_small(links, links.count() * len(links.columns)), ["a", "b"])
+        .groupBy("visit_id", F.expr("if(is_reversed, a, b)").alias("dst"))
+        .agg(F.expr("min(struct(-strength, if(is_reversed, b, a) AS src)).src AS src"))
     )
+    return gather_graphs(edges.join(never_broadcast(visit_nodes(visits)), "visit_id"), visits)
 
 
 def learn_acyclic_graphs(
     visits: DataFrame, is_training: Column, sizes: Mapping[str, int]
 ) -> DataFrame:
-    """``search_graphs`` made medically plausible and acyclic, and split into a graph per kind.
-
-    Edges from a drug to another kind are dropped first. An edge that is then still open in both
-    directions is a cycle and goes too.
-    """
-    nodes = F.col("nodes")
-    allowed = F.filter(
-        "edges", lambda edge: has_allowed_direction(nodes[edge["src"]], nodes[edge["dst"]])
-    )
-    graphs = search_graphs(visits, is_training, sizes).withColumn("edges", allowed)
-    return split_by_kind(remove_cycles(graphs))
+    """``search_graphs`` split into a graph per kind."""
+    return split_by_kind(search_graphs(visits, is_training, sizes))
 
 
 def _is_known(key: str, sizes: Mapping[str, int]) -> Column:
     size_of = F.create_map(*[F.lit(part) for kind in KINDS for part in (kind, sizes[kind])])
     return node_code(key).between(0, size_of[node_kind(key)] - 1)
-
-
-def _search_batch(n_nodes: np.ndarray, cells: pa.Array, n_training: int) -> pa.Array:
-    """Search visits of similar size together, padded with nodes that correlate with nothing."""
-    edges = [np.empty((0, 3), dtype=int)]
-    size_class = np.ceil(2 * np.log2(np.maximum(n_nodes, 8)))
-    for visits in (np.flatnonzero(size_class == each) for each in np.unique(size_class)):
-        width = max(int(n_nodes[visits].max()), 1)
-        for stack in np.array_split(
-            visits, min(len(visits), ceil(len(visits) * width**2 / _STACK_CELLS))
-        ):
-            of_stack = cells.take(stack)
-            graph = of_stack.value_parent_indices().to_numpy()
-            a, b, r = (part.to_numpy() for part in of_stack.flatten().flatten())
-            correlations = np.tile(np.eye(width), (len(stack), 1, 1))
-            correlations[graph, a, b] = correlations[graph, b, a] = r
-            graph, sources, targets = np.nonzero(search_structures(correlations, n_training))
-            edges.append(np.column_stack([stack[graph], sources, targets]))
-    found = np.concatenate(edges).astype(np.int32)
-    visit, sources, targets = found[np.argsort(found[:, 0], kind="stable")].T
-    offsets = np.searchsorted(visit, np.arange(len(n_nodes) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(
-        offsets, pa.StructArray.from_arrays([sources, targets], ["src", "dst"])
-    )

@@ -34,7 +34,7 @@ def visit_graphs_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_structure_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn and store three acyclic graphs per visit by greedy equivalence search."""
+    """Learn and store three acyclic graphs per visit, each code choosing its best cause."""
     return VisitArtifacts(folder, Store.scratch(spark)).learned_graphs().table("graphs")
 
 

@@ -1,141 +1,57 @@
-"""Greedy equivalence search against its definition over explicit sets of equivalent DAGs."""
+"""The structure search against scoring every choice of causes on the training matrix."""
 
 from collections import Counter
-from itertools import permutations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from stepflow.domain import CODE_LISTS
+from stepflow.domain import CODE_LISTS, KINDS
 from stepflow.functions.cycles import count_edges_on_cycles
-from stepflow.functions.equivalence_search import search_structures
 from stepflow.operators.structure import learn_acyclic_graphs, search_graphs
 from stepflow.queries.graphs import visit_structure_search
 from stepflow.sources.schemas import SCHEMAS
 from stepflow.sources.tables import literal_table, read_table
-from tests.awkward_tables import FIRST_ID, SIZES
+from tests.awkward_tables import SIZES
 from tests.support import keyed, rows_of
 
 
-def colliders(dag: frozenset) -> set:
-    return {
-        (a, b, c) for a, c in dag for b, d in dag if c == d and a < b and not {(a, b), (b, a)} & dag
-    }
+def nodes_of(visit: dict) -> list[tuple[str, int]]:
+    listed = ((kind, code) for kind in KINDS for code in visit[CODE_LISTS[kind]] or [])
+    return [node for node in dict.fromkeys(listed) if node[1] is not None]
 
 
-def equivalent_dags(dag: frozenset, n_nodes: int) -> set[frozenset]:
-    oriented = {
-        frozenset((a, b) if rank[a] < rank[b] else (b, a) for a, b in dag)
-        for rank in permutations(range(n_nodes))
-    }
-    return {other for other in oriented if colliders(other) == colliders(dag)}
+def test_each_code_gets_the_cause_that_improves_the_score_most(spark, awkward, as_if_huge):
+    visits = read_table(spark, awkward, "patient_visits")
+    nodes = {row["visit_id"]: nodes_of(row) for row in rows_of(visits)}
+    last_trained = sorted(nodes)[-10]
+    training = [own for visit_id, own in nodes.items() if visit_id <= last_trained]
 
+    def gain(cause: tuple, effect: tuple) -> float:
+        columns = [np.array([node in own for own in training]) for node in (cause, effect)]
+        ranks = [(KINDS.index(k), -x.sum(), code) for (k, code), x in zip((cause, effect), columns)]
+        is_known = all(0 <= code < SIZES[kind] for kind, code in (cause, effect))
+        if ranks[0] >= ranks[1] or not is_known or not all(x.std() for x in columns):
+            return 0
+        unexplained = max(1 - np.corrcoef(columns)[0, 1] ** 2, 1e-12)
+        return max(-len(training) * np.log(unexplained) - np.log(len(training)), 0)
 
-def search_slowly(correlation: np.ndarray, n: int) -> list[tuple[int, int]]:
-    nodes = range(len(correlation))
+    graphs = rows_of(search_graphs(visits, F.col("visit_id") <= last_trained, SIZES))
+    assert len(graphs) == len(nodes) and any(graph["edges"] for graph in graphs)
+    for graph in graphs:
+        own = nodes[graph["visit_id"]]
+        for place, effect in enumerate(own):
+            best = max(gain(cause, effect) for cause in own)
+            found = [gain(own[e["src"]], effect) for e in graph["edges"] if e["dst"] == place]
+            assert found == pytest.approx([best] if best else [])
 
-    def bic(dag: frozenset) -> float:
-        score = -np.log(n) / 2 * len(dag)
-        for node in nodes:
-            parents = [a for a, b in dag if b == node]
-            link = correlation[parents, node]
-            explained = link @ np.linalg.solve(correlation[np.ix_(parents, parents)], link)
-            score -= n / 2 * np.log(1 - explained)
-        return score
 
-    def with_one_more(dag: frozenset) -> list[frozenset]:
-        larger = [dag | {edge} for edge in permutations(nodes, 2) if edge not in dag]
-        return [other for other in larger if not count_edges_on_cycles(*zip(*other))]
-
-    current = frozenset()
-    for neighbours in (with_one_more, lambda dag: [dag - {edge} for edge in dag]):
-        while True:
-            options = [
-                other for dag in equivalent_dags(current, len(nodes)) for other in neighbours(dag)
-            ]
-            best = max(options, key=bic, default=current)
-            if bic(best) <= bic(current):
-                break
-            current = best
-    return sorted(frozenset().union(*equivalent_dags(current, len(nodes))))
-
-
-def edge_list(flags: np.ndarray) -> list[tuple[int, int]]:
-    return list(map(tuple, np.argwhere(flags).tolist()))
-
-
-def search_structure(correlation: np.ndarray, n: int) -> list[tuple[int, int]]:
-    return edge_list(search_structures(correlation[None], n)[0]) if correlation.size else []
-
-
-def test_search_matches_its_definition():
-    random, n_nodes, n = np.random.default_rng(0), 5, 400
-    correlations = []
-    for _ in range(60):
-        links = np.triu(
-            random.normal(size=(n_nodes, n_nodes)) * (random.random((n_nodes, n_nodes)) < 0.6), 1
-        )
-        samples = random.normal(size=(n, n_nodes)) @ np.linalg.inv(np.eye(n_nodes) - links)
-        correlations.append(np.corrcoef(samples.T[random.permutation(n_nodes)]))
-    for correlation, flags in zip(correlations, search_structures(np.array(correlations), n)):
-        assert edge_list(flags) == search_slowly(correlation, n)
-
-
-def test_codes_that_always_occur_together_are_linked_once():
-    edges = search_structure(np.ones((30, 30)), 1000)
-    assert len({frozenset(edge) for edge in edges}) == 29
-
-
-def test_each_visit_is_searched_on_its_columns_of_the_training_matrix(spark, awkward, as_if_huge):
-    visits, last_training = read_table(spark, awkward, "patient_visits"), FIRST_ID + 20
-    listed = {
-        visit["visit_id"]: list(
-            dict.fromkeys(
-                (kind, code)
-                for kind, column in CODE_LISTS.items()
-                for code in visit[column] or []
-                if code is not None
-            )
-        )
-        for visit in rows_of(visits)
-    }
-    training = [
-        listed[visit["visit_id"]]
-        for visit in rows_of(visits)
-        if visit["patient_id"] <= last_training
-    ]
-
-    found = keyed(search_graphs(visits, F.col("patient_id") <= last_training, SIZES), "visit_id")
-    assert found.keys() == listed.keys()
-    for visit_id, nodes in listed.items():
-        matrix = np.array(
-            [[node in row and 0 <= node[1] < SIZES[node[0]] for node in nodes] for row in training]
-        )
-        spread = matrix.std(axis=0)
-        z_scores = (matrix - matrix.mean(axis=0)) / np.where(spread > 0, spread, 1)
-        correlation = z_scores.T @ z_scores / len(training)
-        np.fill_diagonal(correlation, 1)
-        edges = [(edge["src"], edge["dst"]) for edge in found[visit_id]["edges"]]
-        assert edges == search_structure(correlation, len(training))
-    assert any(graph["edges"] for graph in found.values())
-
-
-def test_two_independent_causes_of_one_diagnosis_are_recovered(spark):
-    random = np.random.default_rng(0)
-    first, second, unrelated = random.random((3, 1500)) < 0.4
-    result = random.random(1500) < 0.1 + 0.4 * first + 0.4 * second
-    present = np.column_stack([first, second, result, unrelated])
-    rows = [
-        (no, no, None, np.flatnonzero(row).tolist(), None, None) for no, row in enumerate(present)
-    ]
+def test_a_chain_of_diagnoses_is_recovered_without_its_shortcut(spark):
+    # Diagnosis 0 leads to 1 in half of its visits, and 1 to 2 in half of its own.
+    rows = [(no, no, None, [2, 1, 0][(0, 1, 2, 2, 3, 3)[no % 6] :], [], []) for no in range(600)]
     visits = literal_table(spark, rows, SCHEMAS["patient_visits"])
-
-    learned = learn_acyclic_graphs(visits, F.lit(True), SIZES).where("size(nodes) = 4")
-    assert (
-        rows_of(learned.select("edge_src", "edge_dst").distinct()) == [
-            {"edge_src": [0, 1], "edge_dst": [2, 2]}
-        ]
-    )
+    graph = keyed(learn_acyclic_graphs(visits, F.lit(True), SIZES), "visit_id", "kind")[0, "Diag"]
+    assert (graph["nodes"], graph["edge_src"], graph["edge_dst"]) == ([2, 1, 0], [1, 2], [0, 1])
 
 
 def test_stored_graphs_are_acyclic_and_three_per_visit(spark, folder):
