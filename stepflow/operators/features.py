@@ -12,7 +12,7 @@ from stepflow.functions.columns import quoted
 from stepflow.functions.missing import finite, present_text
 from stepflow.operators.ordering import number_distinct
 from stepflow.operators.quantiles import exact_quantiles, order_statistics
-from stepflow.operators.steps import patient_number
+from stepflow.operators.steps import PARSED, patient_number
 from stepflow.session import concurrently
 from stepflow.sources.scratch import materialize
 from stepflow.sources.tables import literal_table
@@ -24,7 +24,7 @@ UNSEEN_CATEGORY_CODE = -1
 
 def feature_names(records: DataFrame) -> list[str]:
     """All columns that neither identify a record nor hold its labels."""
-    return [name for name in records.columns if name not in RECORD_COLUMNS]
+    return [name for name in records.columns if name not in (*RECORD_COLUMNS, PARSED)]
 
 
 def numeric_features(records: DataFrame) -> list[str]:
@@ -103,8 +103,15 @@ class FeatureCleaner:
         fills = {name: empty_fill if value is None else value for name, value in medians.items()}
         return cls(feature_names(records), fills, mappings)
 
+    @property
+    def categories(self) -> list[str]:
+        return [name for name in self.features if name not in self.fills]
+
     def clean(self, records: DataFrame) -> DataFrame:
         """Fill missing numbers and replace categories by their codes, column for column."""
+        changed = [name for name in text_features(records) if name in self.fills]
+        if changed:
+            raise ValueError(f"features learned as numbers hold text here: {', '.join(changed)}")
         cleaned = {"padmno": patient_number()}
         rows = records
         for place, name in enumerate(self.features):

@@ -24,6 +24,7 @@ from stepflow.functions.sequences import (
 )
 from stepflow.operators.ordering import number_distinct, number_rows
 from stepflow.sizing import collect_model_part
+from stepflow.sources.scratch import materialize
 
 # The columns of the step table that describe the step itself.
 STEP_COLUMNS = (
@@ -40,6 +41,10 @@ STEP_COLUMNS = (
     "drug_path_value",
 )
 
+# The column in which ``parse_once`` keeps its result.
+PARSED = "_parsed"
+_PARSED_FIELDS = ("combos", "times", "drugs", "reason")
+
 _REJECTION_REASON = """CASE
     WHEN exists(times, days -> days IS NULL) THEN 'bad time token'
     WHEN size(combos) = 0 OR size(times) = 0 THEN 'empty sequence/time'
@@ -58,6 +63,8 @@ def parse_sequences(records: DataFrame) -> DataFrame:
 
     ``reason`` says why the combos and times can't be paired and is null for a good record.
     """
+    if PARSED in records.columns:
+        return records.withColumns({name: F.col(PARSED)[name] for name in _PARSED_FIELDS})
     return (
         records.withColumns(
             {
@@ -70,6 +77,12 @@ def parse_sequences(records: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(records: DataFrame) -> DataFrame:
+    """Store the records with their parsed sequences, which all functions here then reuse."""
+    parsed = parse_sequences(records.withColumn("_record", F.struct("*")))
+    return materialize(parsed.select("_record.*", F.struct(*_PARSED_FIELDS).alias(PARSED)))
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """``(record_id, reason)`` of the records that can't be unfolded."""
     # A filter on the reason would be pushed below the parsing and repeat it for each condition.
@@ -137,10 +150,11 @@ def unfold_steps(
 
 def named_drugs(records: DataFrame) -> DataFrame:
     """A row ``(drug)`` for every drug name in a sequence, also that of a rejected record."""
-    separators = STEP_SEPARATOR + DRUG_SEPARATOR
-    return records.select(
-        F.explode(pieces(present_text("drug_sequence"), separators)).alias("drug")
-    )
+    if PARSED in records.columns:
+        names = F.flatten(F.col(PARSED)["drugs"])
+    else:
+        names = pieces(present_text("drug_sequence"), STEP_SEPARATOR + DRUG_SEPARATOR)
+    return records.select(F.explode(names).alias("drug"))
 
 
 def drug_vocabulary(records: DataFrame) -> DataFrame:

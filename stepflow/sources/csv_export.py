@@ -1,9 +1,12 @@
 """The hospital's CSV export of treatment records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from stepflow.domain import RECORD_COLUMNS
 from stepflow.functions.columns import quoted
 from stepflow.functions.missing import finite, present_text
 from stepflow.operators.ordering import number_rows
@@ -13,6 +16,8 @@ from stepflow.sources.store import CSV_OPTIONS
 
 MULTI_LINE_CELLS = "spark.stepflow.multiLineCells"
 
+_MALFORMED = "_malformed_line"
+
 # The headers that every export must have, and the columns they become.
 REQUIRED_HEADERS = {
     "PADMNO": "padmno",
@@ -28,12 +33,17 @@ def write_export(records: DataFrame, path: str) -> None:
     records.withColumnsRenamed(headers).write.options(**CSV_OPTIONS).csv(path)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header, as treatment records.
+def read_export(
+    spark: SparkSession, path: str, categories: Collection[str] = (), first_id: int = 0
+) -> DataFrame:
+    """Parse a CSV file, or a folder of files with one header, into a scratch table of records.
+
+    Missing markers become null in every column. A feature is numeric if all its values are
+    numbers, and otherwise text, as are ``categories`` and the features declared so. An export
+    without ``record_id`` has its lines numbered from ``first_id``, files taken in name order.
 
-    Missing markers become null in every column. Columns of the declared schema get their declared
-    type. Any further column is a feature too: numeric if all its values are numbers, else text.
-    An export without ``record_id`` gets each line's position from 0, files taken in name order.
+    No cell is dropped: a line with too few or too many cells, or an id or time that can't be read,
+    is an error that says how many there are and quotes one.
 
     Cells may hold line breaks, which makes each file one task. For few, huge files without such
     cells, set ``MULTI_LINE_CELLS`` to false so that Spark can split them.
@@ -52,34 +62,48 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         REQUIRED_HEADERS.get(header) or (header.lower() if header.lower() in declared else header)
         for header in headers
     ]
-    as_text = StructType([StructField(header, StringType()) for header in headers])
-    lines = spark.read.options(**options, enforceSchema=False).schema(as_text).csv(path)
-    cells = lines.toDF(*names).withColumns({name: present_text(name) for name in names})
-
-    types = declared | _infer_types(cells, [name for name in names if name not in declared])
-    typed = cells.withColumns({n: _parsed(n, types[n]) for n in names if types[n] != "string"})
-    records = typed.withColumns({name: finite(name) for name in names if types[name] == "double"})
-    return records if "record_id" in names else _number_lines(records)
+    as_text = StructType([StructField(name, StringType()) for name in (*headers, _MALFORMED)])
+    reader = spark.read.options(**options, enforceSchema=False).schema(as_text)
+    lines = reader.csv(path, columnNameOfCorruptRecord=_MALFORMED).toDF(*names, _MALFORMED)
+    cells = lines.withColumns({name: present_text(name) for name in names})
+
+    # Each cell is stored both as text and parsed, until it is known which of the two a column is.
+    types = {name: declared.get(name, "double") for name in names if name not in categories}
+    parsed = {name: f"_parsed_{no}" for no, name in enumerate(types) if types[name] != "string"}
+    casts = {alias: F.col(quoted(name)).try_cast(types[name]) for name, alias in parsed.items()}
+    stored = cells.withColumns(casts)
+    stored = materialize(stored if "record_id" in names else _number_lines(stored, first_id))
+
+    unreadable = _unreadable_cells(stored, parsed)
+    faults = [
+        f"{n} {'malformed lines' if name == _MALFORMED else f'unreadable {name}'}, such as {cell!r}"
+        for name, (n, cell) in unreadable.items()
+        if name in (_MALFORMED, *RECORD_COLUMNS)
+    ]
+    if faults:
+        raise ValueError(f"the export at {path} has {'; '.join(faults)}")
 
+    def column(name: str) -> Column:
+        if name not in parsed or name in unreadable:
+            return F.col(quoted(name))
+        return (finite if types[name] == "double" else F.col)(parsed[name]).alias(name)
 
-def _parsed(name: str, data_type: str) -> Column:
-    return F.expr(f"try_cast({quoted(name)} AS {data_type})")
+    return stored.select(*map(column, names if "record_id" in names else ["record_id", *names]))
 
 
-def _infer_types(cells: DataFrame, names: list[str]) -> dict[str, str]:
-    if not names:
-        return {}
-    all_numbers = cells.agg(
-        *[F.count(_parsed(name, "double")) == F.count(quoted(name)) for name in names]
-    ).first()
-    return {name: "double" if numeric else "string" for name, numeric in zip(names, all_numbers)}
+def _unreadable_cells(stored: DataFrame, parsed: dict[str, str]) -> dict[str, Row]:
+    """The number and the start of one example, for each column that has any."""
+    cells = {name: F.when(F.isnull(alias), F.col(quoted(name))) for name, alias in parsed.items()}
+    cells[_MALFORMED] = F.col(_MALFORMED)
+    summaries = [F.struct(F.count(cell), F.min(cell.substr(1, 200))) for cell in cells.values()]
+    return {name: found for name, found in zip(cells, stored.agg(*summaries).first()) if found[0]}
 
 
-def _number_lines(records: DataFrame) -> DataFrame:
+def _number_lines(records: DataFrame, first_id: int) -> DataFrame:
     place = {
         "_file": F.input_file_name(),
         "_offset": F.input_file_block_start(),
         "_line": F.monotonically_increasing_id(),
     }
     numbered = number_rows(materialize(records.withColumns(place)), list(place), "record_id")
-    return numbered.select("record_id", *map(quoted, records.columns))
+    return numbered.withColumn("record_id", F.col("record_id") + first_id).drop(*place)

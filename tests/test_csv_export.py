@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from stepflow.operators.features import FeatureCleaner
 from stepflow.queries.records_sql import ALL_FEATURES, present
 from stepflow.sources.csv_export import MULTI_LINE_CELLS, read_export, write_export
 from stepflow.sources.tables import read_table
@@ -58,17 +59,34 @@ def test_lines_are_numbered_across_files_when_there_is_no_record_id(spark, tmp_p
     assert {no: row["padmno"] for no, row in records.items()} == {no: str(no) for no in range(40)}
 
 
-def test_further_columns_are_typed_by_their_values(spark, tmp_path):
+def test_features_are_typed_by_their_values(spark, tmp_path):
     text = f"{HEADER},surgery_NO,lab.value,ward,unused\n1,A,3,,2,1.5,7,NA\n2,A,3,,many,inf,B 2,\n"
     records = read_export(spark, export_of(tmp_path, text)).orderBy("record_id")
     assert records.dtypes[5:] == [
-        ("surgery_no", "double"),
+        ("surgery_no", "string"),
         ("lab.value", "double"),
         ("ward", "string"),
         ("unused", "double"),
     ]
-    assert (
-        [tuple(row)[5:] for row in records.collect()] == [
-            (2.0, 1.5, "7", None), (None, None, "B 2", None)
-        ]
-    )
+    cells = [tuple(row)[5:] for row in records.collect()]
+    assert cells == [("2", 1.5, "7", None), ("many", None, "B 2", None)]
+
+
+def test_text_in_a_named_feature_is_encoded_or_refused_by_name(spark, tmp_path):
+    header = f"{HEADER},severity"
+    export_of(tmp_path, f"{header}\n1,A,3,,mild\n2,A,3,,2\n", f"{header}\n3,A,3,,2\n")
+    as_text, as_numbers = (str(tmp_path / f"part-{number}.csv") for number in (0, 1))
+    cleaner = FeatureCleaner.fit(read_export(spark, as_text))
+    codes = cleaner.clean(read_export(spark, as_text)).select("padmno", "severity")
+    assert dict(codes.collect()) == {"1": 1, "2": 0}
+    assert cleaner.clean(read_export(spark, as_numbers, cleaner.categories)).first().severity == 0
+    with pytest.raises(ValueError, match="hold text here: severity"):
+        FeatureCleaner.fit(read_export(spark, as_numbers)).clean(read_export(spark, as_text))
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_malformed_lines_and_ids_are_reported(spark, tmp_path, multi_line):
+    text = f"{HEADER},record_id\n1,A,3,x,1\n2,A,3,x,2,extra\n3,A\n4,A,3,x,four\n"
+    report = "1 unreadable record_id, such as 'four'; 2 malformed lines, such as '2,A,3,x,2,extra'"
+    with settings(spark, {MULTI_LINE_CELLS: multi_line}), pytest.raises(ValueError, match=report):
+        read_export(spark, export_of(tmp_path, text))
