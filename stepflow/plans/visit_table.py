@@ -11,7 +11,7 @@ from stepflow.domain import CODE_LISTS
 from stepflow.operators import deliveries as versions
 from stepflow.operators.cooccurrence import code_drug_relevance, revise_relevance
 from stepflow.session import concurrently
-from stepflow.sources.scratch import materialize
+from stepflow.sources.pruning import covering_ranges
 from stepflow.sources.store import Draft, Store, Version
 
 VISIT_TABLE = "visit_table"
@@ -22,7 +22,8 @@ def create_visit_table(
 ) -> Version:
     """Publish the table ``visits`` and, given vocabulary sizes, its ``relevance``."""
     with store.replace(VISIT_TABLE) as draft:
-        writes = [lambda: draft.write("visits", versions.as_undelivered(visits))]
+        by_id = versions.as_undelivered(visits).sortWithinPartitions("visit_id")
+        writes = [lambda: draft.write("visits", by_id)]
         if relevance_for:
             writes.append(
                 lambda: draft.write("relevance", code_drug_relevance(visits, relevance_for))
@@ -41,10 +42,13 @@ def merge_deliveries(deliveries: DataFrame, sizes: Mapping[str, int], store: Sto
 def apply_deliveries(draft: Draft, deliveries: DataFrame, sizes: Mapping[str, int]) -> None:
     """Upsert the newest valid version of each delivered visit and add the others to ``rejected``.
 
-    Only visits that change are written, and only they are counted for the relevance.
+    Only the stored ranges of ids that the deliveries touch are read. Only visits that change are
+    written, and only they are counted for the relevance.
     """
     validated = versions.validate_versions(deliveries, sizes)
-    stored = draft.table("visits") if draft.has_table("visits") else None
+    stored = None
+    if draft.has_table("visits"):
+        stored = draft.table("visits").where(covering_ranges(validated, "visit_id"))
     changes = versions.newer_versions(stored, versions.winning_versions(validated))
     writes = [
         lambda: draft.upsert("visits", changes, ["visit_id"]),
@@ -52,12 +56,15 @@ def apply_deliveries(draft: Draft, deliveries: DataFrame, sizes: Mapping[str, in
             "rejected", versions.rejected_versions(validated), ["delivery_id", "entry_no"]
         ),
     ]
-    if draft.has_table("relevance"):
-        changes = materialize(changes)
-        lists = list(CODE_LISTS.values())
-        withdrawn = stored.join(changes, "visit_id", "left_semi").select(*lists)
-        relevance = revise_relevance(
-            draft.table("relevance"), withdrawn, changes.select(*lists), sizes
-        )
-        writes.append(lambda: draft.write("relevance", relevance))
-    concurrently(draft.spark, *writes)
+    try:
+        if draft.has_table("relevance"):
+            changes.persist()
+            lists = list(CODE_LISTS.values())
+            withdrawn = stored.join(changes, "visit_id", "left_semi").select(*lists)
+            relevance = revise_relevance(
+                draft.table("relevance"), withdrawn, changes.select(*lists), sizes
+            )
+            writes.append(lambda: draft.write("relevance", relevance))
+        concurrently(draft.spark, *writes)
+    finally:
+        changes.unpersist()

@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def session_builder(name: str = "stepflow") -> SparkSession.Builder:
     """A builder with settings that suit these jobs; the library is correct without them."""
@@ -16,6 +18,8 @@ def session_builder(name: str = "stepflow") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.streaming.stateStore.providerClass", _DISK_BACKED_STATE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

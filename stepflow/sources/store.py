@@ -111,7 +111,10 @@ class Draft(Version):
         self._extend(name, rows, key=None)
 
     def upsert(self, name: str, rows: DataFrame, key: list[str]) -> None:
-        """Add ``rows``, one per key, to a table in place of stored rows with the same key."""
+        """Add ``rows``, one per key, to a table in place of stored rows with the same key.
+
+        Files are sorted by the key, so a filter on its first column reads little of them.
+        """
         self._extend(name, rows, key)
 
     def write_document(self, name: str, content: Any) -> None:
@@ -130,7 +133,7 @@ class Draft(Version):
             sizes = [files.extent(self.spark, f"{self.folder}/{part}")[1] for part in parts]
             first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -1)
             rows, parts = _combine([*self._read_parts(name)[first:], rows], key), parts[:first]
-        self.write(name, rows)
+        self.write(name, rows.sortWithinPartitions(*key) if key else rows)
         entry = self.manifest["tables"][name]
         entry.update(key=key, parts=parts + entry["parts"])
 
@@ -192,6 +195,19 @@ class Store:
         files.create_json(self.spark, self._manifest_path(output, number), draft.manifest)
         log.info("published %s at %s", output, draft.path)
 
+    def expired_paths(self, output: str, n_kept: int) -> list[str]:
+        """The folders that only versions before the newest ``n_kept`` use, and that may go."""
+        if n_kept < 1:
+            raise ValueError("the newest version must be kept")
+        numbers = range(1, self._last_number(output) + 1)
+        versions = [self._version(output, number) for number in numbers]
+        in_use = set()
+        for kept in versions[-n_kept:]:
+            parts = [part for table in kept.manifest["tables"].values() for part in table["parts"]]
+            paths = [*parts, *kept.manifest["documents"].values()]
+            in_use.update(path.split("/")[0] for path in paths)
+        return [version.path for version in versions[:-n_kept] if version.run_id not in in_use]
+
     def _draft(self, output: str, contents: dict[str, Any]) -> Draft:
         return Draft(self.spark, f"{self.root}/{output}", {"run_id": uuid4().hex} | contents)
 

@@ -8,6 +8,7 @@ from stepflow.functions.codes import code_set
 from stepflow.functions.missing import is_finite
 from stepflow.operators.interactions import partners_within
 from stepflow.operators.visit_metrics import set_metrics
+from stepflow.sources.pruning import covering_ranges
 from stepflow.sources.store import Draft, Store
 from stepflow.streaming.runner import update_output
 
@@ -65,8 +66,9 @@ def monitor_monthly_quality(
     )
 
     def revise(draft: Draft, touched: DataFrame) -> None:
-        measured = _measure(touched.join(visits, "visit_id"))
-        draft.upsert("visit_metrics", measured, ["visit_id"])
+        nearby = visits.where(covering_ranges(touched, "visit_id"))
+        measured = _measure(touched.join(nearby, "visit_id"))
+        draft.upsert("visit_metrics", measured, ["admit_month", "visit_id"])
         # The calendar bounds the number of months.
         months = draft.last_change("visit_metrics").select("admit_month").distinct().collect()
         is_touched = F.col("admit_month").isin([month for (month,) in months])

@@ -8,6 +8,8 @@ from stepflow.domain import VISIT_ORDER
 from stepflow.operators.cooccurrence import listing_counts, relevance_of_counts
 from stepflow.operators.visits import vocabulary_sizes, with_previous_visit
 from stepflow.plans.visit_table import VISIT_TABLE, apply_deliveries
+from stepflow.sizing import broadcast_if_small
+from stepflow.sources.pruning import covering_ranges
 from stepflow.sources.store import Draft, Store
 from stepflow.streaming.runner import update_output
 
@@ -59,14 +61,13 @@ def _link_visits(draft: Draft, arrived: DataFrame) -> None:
     """Upsert the arrived visits and the stored ones that now have another predecessor."""
     visits = arrived.withColumn("is_new", F.lit(True))
     if draft.has_table("visits"):
-        stored = (
-            draft.table("visits").select(*arrived.columns).join(arrived, "visit_id", "left_anti")
-        )
+        touched = draft.table("visits").where(covering_ranges(arrived, "patient_id"))
+        stored = touched.select(*arrived.columns).join(arrived, "visit_id", "left_anti")
         visits = visits.unionByName(_neighbours(stored, arrived).withColumn("is_new", F.lit(False)))
     visits = visits.persist()
     try:
         linked = with_previous_visit(visits, also=["is_new"]).where("is_new OR prev_is_new")
-        draft.upsert("visits", linked.drop("is_new", "prev_is_new"), ["visit_id"])
+        draft.upsert("visits", linked.drop("is_new", "prev_is_new"), ["patient_id", "visit_id"])
     finally:
         visits.unpersist()
 
@@ -83,7 +84,7 @@ def _neighbours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     # As a single key this is shuffled anew, which leaves Spark free to split a skewed join.
     group = F.struct("patient_id", F.when(place > F.col("earliest"), F.col("visit_id")))
     return (
-        stored.join(earliest, "patient_id")
+        stored.join(broadcast_if_small(earliest, 3 * arrived.count()), "patient_id")
         .groupBy(group)
         .agg(F.max_by(F.struct(*stored.columns), place).alias("visit"))
         .select("visit.*")

@@ -66,6 +66,17 @@ def test_many_changes_stay_right_in_few_parts_and_spare_the_large_one(spark, sto
     assert len(parts) <= 4 and parts[0].startswith(first.run_id)
 
 
+def test_only_folders_that_no_kept_version_reads_are_expired(spark, store):
+    with store.replace("out") as replaced:
+        replaced.write("rows", pairs(spark, {0: "gone"}))
+    with store.replace("out") as base:
+        base.write("rows", pairs(spark, {1: "a"}))
+    with store.update("out") as draft:
+        draft.upsert("rows", pairs(spark, {2: "b"}), ["key"])
+    assert store.expired_paths("out", 1) == [replaced.path]
+    assert store.expired_paths("out", 3) == []
+
+
 def test_an_output_is_rebuilt_only_for_other_inputs(store):
     built = []
     for inputs in ({"share": "2/3"}, {"share": "2/3"}, {"share": "1/2"}):

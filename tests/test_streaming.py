@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stepflow.operators.deliveries import VISIT_COLUMNS
 from stepflow.operators.steps import STEP_COLUMNS
@@ -121,3 +122,39 @@ def test_the_monthly_report_covers_scores_from_all_batches(feed, awkward, store)
             GROUP BY admit_month, patient_id
         ) GROUP BY admit_month"""
     assert_matches_sql(store.open(scores.MONTHLY_EVALUATION).table("report"), expected, awkward)
+
+
+@pytest.mark.parametrize("job", ["visits", "previous-drugs", "monthly-quality"])
+def test_a_small_batch_reads_only_the_files_it_touches(spark, small_tables, store, tmp_path, job):
+    """Files of far-away ids are damaged on purpose, so that reading their rows would fail."""
+    near = read_table(spark, small_tables, "patient_visits")
+    far = near.withColumns({key: F.col(key) + 10**15 for key in ("visit_id", "patient_id")})
+    inbox, tables = tmp_path / "inbox", tmp_path / "tables"
+    near.union(far).write.parquet(f"{tables}/patient_visits.parquet")
+    read_table(spark, small_tables, "code_vocab").write.parquet(f"{tables}/code_vocab.parquet")
+
+    def deliver(rows) -> None:
+        rows.write.mode("append").parquet(str(inbox))
+        for stream in start_stream(job, str(inbox), str(tables), store):
+            stream.awaitTermination()
+
+    if job == "visits":
+        create_visit_table(near.union(far), store)
+    elif job == "previous-drugs":
+        deliver(far)
+    stored = (tables / "patient_visits.parquet") if job == "monthly-quality" else Path(store.root)
+    untouched = [
+        path
+        for path in stored.rglob("part-*.parquet")
+        if (pq.read_table(path)["visit_id"].to_numpy() > 10**15).any()
+    ]
+    assert untouched
+    for path in untouched:
+        content = path.read_bytes()
+        footer = len(content) - 8 - pq.read_metadata(path).serialized_size
+        path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+
+    deliver(read_table(spark, small_tables, STREAMS[job][1]).limit(20))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        spark.read.parquet(str(untouched[0])).collect()
