@@ -23,7 +23,6 @@ from stepflow.plans import (
 from stepflow.queries.catalog import all_queries
 from stepflow.session import session_builder
 from stepflow.sources.csv_export import read_export
-from stepflow.sources.scratch import materialize
 from stepflow.sources.store import Store
 from stepflow.sources.tables import read_table
 from stepflow.streaming.catalog import STREAMS, start_stream
@@ -32,12 +31,15 @@ _PATHS = {
     "export": "CSV file or folder of treatment records",
     "tables": "folder with the input tables, each as <name>.parquet",
     "inbox": "folder in which Parquet files arrive",
+    "to": "folder that gets a subfolder for each table",
     "store": "folder for the outputs",
 }
 
 
-def _records(args: Namespace, store: Store) -> DataFrame:
-    return materialize(read_export(store.spark, args.export))
+def _records_for(model: str, args: Namespace, store: Store) -> DataFrame:
+    """The export, with the features that a stored model knows as categories read as text."""
+    cleaner = preprocess.StepEncoder.load(store.open(model)).cleaner
+    return read_export(store.spark, args.export, cleaner.categories)
 
 
 def _table(args: Namespace, store: Store, name: str) -> DataFrame:
@@ -63,6 +65,11 @@ def _preprocess(args: Namespace, store: Store) -> None:
         preprocess.preprocess_export(args.export, store, args.keep_step_time)
 
 
+def _export_csv(args: Namespace, store: Store) -> None:
+    """write the preprocessed tables as CSV for spreadsheets"""
+    preprocess.export_preprocessed(store, args.to)
+
+
 def _step_relevance(args: Namespace, store: Store) -> None:
     """relate the named features of the preprocessed steps to their drugs"""
     step_workflow.build_step_relevance(store)
@@ -81,22 +88,22 @@ def _step_train(args: Namespace, store: Store) -> None:
 
 def _step_predict(args: Namespace, store: Store) -> None:
     """apply the trained step network to the records of another export"""
-    step_workflow.predict_records(_records(args, store), store)
+    step_workflow.predict_records(_records_for(step_workflow.STEP_MODEL, args, store), store)
 
 
 def _linear_fit(args: Namespace, store: Store) -> None:
     """fit a logistic model per drug and a ridge model of the step time"""
-    linear_models.fit_linear_models(_records(args, store), store)
+    linear_models.fit_linear_models(read_export(store.spark, args.export), store)
 
 
 def _linear_score(args: Namespace, store: Store) -> None:
     """apply the stored linear models to the records of an export"""
-    linear_models.score_records(_records(args, store), store)
+    linear_models.score_records(_records_for(linear_models.LINEAR_MODELS, args, store), store)
 
 
 def _load_export(args: Namespace, store: Store) -> None:
     """merge an export into the growing step table"""
-    step_table.load_export(_records(args, store), args.number, store)
+    step_table.load_csv_export(args.export, args.number, store)
 
 
 def _visit_artifacts(args: Namespace, store: Store) -> None:
@@ -122,8 +129,15 @@ def _merge_deliveries(args: Namespace, store: Store) -> None:
 def _visit_train(args: Namespace, store: Store) -> None:
     """train the visit recommender and keep its best epoch"""
     settings = _settings(args, VisitTraining)
-    run = visit_training.train_recommender(args.tables, store, settings, args.graphs)
-    run.version.table("epochs").orderBy("epoch_no").show(settings.n_epochs)
+    run = visit_training.train_recommender(
+        args.tables, store, settings, args.graphs, args.test_share
+    )
+    run.version.table("epochs").drop("batches").orderBy("epoch_no").show(settings.n_epochs)
+
+
+def _visit_test(args: Namespace, store: Store) -> None:
+    """test the stored recommender on patients who neither trained nor chose it"""
+    visit_training.assess_recommender(args.tables, store).table("report").show()
 
 
 def _recommend(args: Namespace, store: Store) -> None:
@@ -145,6 +159,12 @@ def _query(args: Namespace, store: Store) -> None:
     draft.table("result").show()
 
 
+def _expired(args: Namespace, store: Store) -> None:
+    """list the folders that only old versions of an output use, for removal"""
+    for path in store.expired_paths(args.output, args.keep):
+        print(path)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stepflow", description="Jobs on treatment steps and visits.")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -170,6 +190,7 @@ def _parser() -> ArgumentParser:
     option = job(_preprocess, "export")
     option("--csv", action="store_true", help="write the smaller set of flat CSV files")
     option("--keep-step-time", action="store_true", help="leave a step's own time among its inputs")
+    job(_export_csv, "to")
     job(_step_relevance)
     job(_step_effects)
     option = job(_step_train, settings=StepTraining)
@@ -187,6 +208,8 @@ def _parser() -> ArgumentParser:
     job(_merge_deliveries, "tables")
     option = job(_visit_train, "tables", settings=VisitTraining)
     option("--graphs", action="store_true", help="also use molecule graphs and causal roles")
+    option("--test-share", type=Fraction, default=0, help="of held-out patients, for visit-test")
+    job(_visit_test, "tables")
     job(_recommend, "tables")
     option = job(_stream, "inbox", "tables")
     option("name", choices=STREAMS)
@@ -194,6 +217,9 @@ def _parser() -> ArgumentParser:
     option("--max-files", type=int, help="the most files to take into one batch")
     option = job(_query, "tables")
     option("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    option = job(_expired)
+    option("output", help="the name of an output in the store")
+    option("--keep", type=int, default=2, help="how many of the newest versions stay readable")
     return parser
 
 

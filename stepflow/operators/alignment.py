@@ -1,11 +1,15 @@
 """Checking that tables which describe the same steps hold the same keys."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stepflow.functions.columns import quoted
+from stepflow.sources.scratch import materialize
+
 
 def alignment_report(
     expected: DataFrame, artifacts: Mapping[str, DataFrame], key: list[str]
@@ -40,9 +44,26 @@ def alignment_report(
     )
 
 
-def require_aligned(artifacts: Mapping[str, DataFrame], key: list[str]) -> None:
-    """Fail unless all artifacts hold exactly the keys of the first, once each."""
-    first = next(iter(artifacts.values()))
-    faults = alignment_report(first, artifacts, key).where("NOT aligned").drop("aligned").collect()
-    if faults:
+def join_aligned(artifacts: Mapping[str, DataFrame], key: list[str]) -> DataFrame:
+    """The artifacts side by side in a scratch table, checked and joined in one shuffle.
+
+    Fails unless all of them hold exactly the keys of the first, once each.
+    """
+    wrapped = [
+        rows.select(*key, F.struct(*map(quoted, rows.drop(*key).columns)).alias(name))
+        for name, rows in artifacts.items()
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+    lists = {name: F.collect_list(name) for name in artifacts}
+    is_aligned = reduce(and_, (F.size(rows) == 1 for rows in lists.values()))
+    joined = materialize(
+        stacked.repartition(*key)
+        .groupBy(*key)
+        .agg(is_aligned.alias("_is_aligned"), *(F.get(v, 0).alias(n) for n, v in lists.items()))
+        .select(*key, "_is_aligned", *(f"{name}.*" for name in artifacts))
+    )
+    if joined.where("NOT _is_aligned").count():
+        report = alignment_report(next(iter(artifacts.values())), artifacts, key)
+        faults = report.where("NOT aligned").drop("aligned").collect()
         raise ValueError(f"tables don't line up: {[fault.asDict() for fault in faults]}")
+    return joined.drop("_is_aligned")

@@ -13,6 +13,7 @@ from stepflow.operators.features import FeatureCleaner, Scaler
 from stepflow.operators.steps import (
     accepted_records,
     drug_names,
+    parse_once,
     quarantine,
     unfold_steps,
     with_drug_flags,
@@ -20,12 +21,14 @@ from stepflow.operators.steps import (
 from stepflow.session import concurrently
 from stepflow.sources.csv_export import read_export
 from stepflow.sources.scratch import materialize
-from stepflow.sources.store import Draft, Store, Version
+from stepflow.sources.store import CSV_OPTIONS, Draft, Store, Version
 
 PREPROCESSED = "preprocessed"
 PREPROCESSED_CSV = "preprocessed_csv"
 SCREENED = "screened"
 
+_EXPORTED_TABLES = ("steps", "x", "y", "time", "time_scaled", "groups", "rejected")
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _FLAG_PREFIXES = {"target_flags": "target", "prev_flags": "prev"}
 # Stored steps name their drugs in ``drug_list`` and ``prev_drug_list``, so they need no arrays.
 _NAME_ARRAYS = ("drugs", "prev_drugs")
@@ -92,6 +95,7 @@ def write_preprocessed(records: DataFrame, draft: Draft, keep_step_time: bool =
     time is what models predict, so it is in ``x`` only with ``keep_step_time``. ``x`` and ``y``
     give drugs both as 0/1 flags and as the far shorter lists of their numbers.
     """
+    records = parse_once(records)
     encoder, time_scaler, _ = concurrently(
         draft.spark,
         lambda: StepEncoder.fit(records),
@@ -117,7 +121,7 @@ def write_preprocessed(records: DataFrame, draft: Draft, keep_step_time: bool =
             "previous_drugs": {"column": "prev_flags", "elements": encoder.drugs},
             "targets": {"column": "target_flags", "elements": encoder.drugs},
             "clinical": encoder.features,
-            "encoded_categories": [n for n in encoder.features if n not in encoder.cleaner.fills],
+            "encoded_categories": encoder.cleaner.categories,
             "reserved_path": "drug_path_value",
         },
     )
@@ -132,7 +136,7 @@ def preprocess_records(records: DataFrame, store: Store, keep_step_time: bool =
 
 def preprocess_export(export: str, store: Store, keep_step_time: bool = False) -> Version:
     """``preprocess_records`` on a CSV export, which is parsed only once."""
-    return preprocess_records(materialize(read_export(store.spark, export)), store, keep_step_time)
+    return preprocess_records(read_export(store.spark, export), store, keep_step_time)
 
 
 def preprocess_export_to_csv(export: str, store: Store) -> Version:
@@ -141,7 +145,7 @@ def preprocess_export_to_csv(export: str, store: Store) -> Version:
     It has no path column, scaled time or column roles, keeps a step's time in ``x``, and leaves a
     feature without any value empty.
     """
-    records = materialize(read_export(store.spark, export))
+    records = parse_once(read_export(store.spark, export))
     with store.replace(PREPROCESSED_CSV) as draft:
         encoder, _ = concurrently(
             store.spark,
@@ -164,6 +168,31 @@ def preprocess_export_to_csv(export: str, store: Store) -> Version:
     return draft
 
 
+def export_preprocessed(store: Store, folder: str) -> None:
+    """Write the stored preprocessing for spreadsheets, as CSV under ``<folder>/<table>``.
+
+    Each file starts with a byte order mark, and flags become the columns ``target_<drug>`` and
+    ``prev_<drug>``. Nothing is overwritten, so the tables' folders must not exist yet.
+    """
+    stored = store.open(PREPROCESSED)
+    drugs = stored.document("drug_vocabulary")
+
+    def write(name: str) -> None:
+        rows = stored.table(name)
+        rows = with_drug_flags(rows, len(drugs)) if name == "steps" else rows
+        flat = spell_out_flags(rows.drop("drug_nos", "prev_drug_nos"), drugs)
+        plain = {
+            label: f"{prefix}_{drug}"
+            for flags, prefix in _FLAG_PREFIXES.items()
+            for label, drug in zip(flag_labels(flags, drugs), drugs)
+        }
+        first, *others = (plain.get(column, column) for column in flat.columns)
+        headed = flat.toDF(_BYTE_ORDER_MARK + first, *others)
+        headed.write.options(**CSV_OPTIONS).csv(f"{folder}/{name}")
+
+    concurrently(store.spark, *(partial(write, name) for name in _EXPORTED_TABLES))
+
+
 def flag_labels(flags: str, drugs: Sequence[str]) -> list[str]:
     """Column names such as 'prev_3_Aspirin'; the number separates names that differ in case."""
     return [f"{_FLAG_PREFIXES[flags]}_{drug_no}_{drug}" for drug_no, drug in enumerate(drugs)]

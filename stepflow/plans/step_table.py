@@ -1,31 +1,48 @@
-"""A step table that grows by exports, which may overlap."""
+"""A step table that grows by exports, which may overlap.
+
+A record is stored as one row with its steps or the reason for its rejection. A corrected record
+therefore replaces all that was known of it, and is never among the steps and rejected at once.
+"""
 
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepflow.domain import STEP_KEY
 from stepflow.operators.features import Scaler
 from stepflow.operators.ordering import number_distinct
 from stepflow.operators.steps import STEP_COLUMNS, named_drugs, rejected_records, unfold_steps
 from stepflow.session import concurrently
 from stepflow.sizing import never_broadcast
+from stepflow.sources.csv_export import read_export
+from stepflow.sources.pruning import covering_ranges
 from stepflow.sources.store import Draft, Store, Version
 
 STEP_TABLE = "step_table"
 
+# Lines without an id get negative ones, in a range of their own for each export.
+_FIRST_LINE_ID = -(1 << 62)
+_LINES_PER_EXPORT = 1 << 36
+
+
+def load_csv_export(path: str, export_no: int, store: Store) -> Version:
+    """``load_export`` from CSV. Without ``record_id``, a line is known by export and position."""
+    if not 0 <= export_no < -_FIRST_LINE_ID // _LINES_PER_EXPORT:
+        raise ValueError(f"the export number {export_no} is out of range")
+    first_id = _FIRST_LINE_ID + export_no * _LINES_PER_EXPORT
+    return load_export(read_export(store.spark, path, first_id=first_id), export_no, store)
+
 
 def load_export(records: DataFrame, export_no: int, store: Store) -> Version:
-    """Merge an export's ``steps``, ``rejected`` records and ``vocabulary`` into the stored ones.
+    """Merge an export's records and ``vocabulary`` into the stored ones.
 
-    Only the export's own rows are written. Loading an export again changes nothing.
+    Of each record the version of the highest export stands, in whatever order they are loaded.
+    Only the export's own records are written. Loading an export again changes nothing.
     """
     with store.update(STEP_TABLE) as draft:
         concurrently(
             store.spark,
-            lambda: _merge_steps(draft, records, export_no),
-            lambda: draft.upsert("rejected", rejected_records(records), ["record_id"]),
+            lambda: _merge_records(draft, records, export_no),
             lambda: _merge_vocabulary(draft, records),
         )
     return draft
@@ -37,18 +54,45 @@ def read_steps(version: Version) -> DataFrame:
     The scaled time comes from the stored scaler, so a new export needn't rewrite older steps.
     """
     scaler = Scaler(**version.document("time_scaler"))
-    return version.table("steps").withColumn("step_time_scaled", scaler.scaled("step_time"))
-
-
-def _merge_steps(draft: Draft, records: DataFrame, export_no: int) -> None:
-    steps = unfold_steps(records).select(*STEP_COLUMNS)
-    first = last = F.lit(export_no)
-    if draft.has_table("steps"):
-        held = draft.table("steps").select(*STEP_KEY, "first_export", "last_export")
-        steps = steps.join(never_broadcast(held), STEP_KEY, "left")
-        first, last = F.least("first_export", first), F.greatest("last_export", last)
-    draft.upsert("steps", steps.withColumns({"first_export": first, "last_export": last}), STEP_KEY)
-    draft.write_document("time_scaler", asdict(Scaler.fit(draft.table("steps"), ["step_time"])))
+    return _steps(version).withColumn("step_time_scaled", scaler.scaled("step_time"))
+
+
+def read_quarantine(version: Version) -> DataFrame:
+    """``(record_id, reason)`` of the records whose standing version can't be unfolded."""
+    return version.table("records").where("reason IS NOT NULL").select("record_id", "reason")
+
+
+def _steps(version: Version) -> DataFrame:
+    steps = version.table("records").select("*", F.inline("steps"))
+    return steps.selectExpr(*STEP_COLUMNS, "first_exports[step] AS first_export", "last_export")
+
+
+def _merge_records(draft: Draft, records: DataFrame, export_no: int) -> None:
+    steps = unfold_steps(records).select("record_id", F.struct(*STEP_COLUMNS[1:]).alias("step"))
+    merged = (
+        steps.unionByName(rejected_records(records), allowMissingColumns=True)
+        .groupBy("record_id")
+        .agg(F.sort_array(F.collect_set("step")).alias("steps"), F.min("reason").alias("reason"))
+        .withColumn("first_exports", F.array_repeat(F.lit(export_no), F.size("steps")))
+        .withColumn("last_export", F.lit(export_no))
+    )
+    if draft.has_table("records"):
+        held = draft.table("records").where(covering_ranges(records, "record_id"))
+        merged = _standing_versions(merged, held)
+    draft.upsert("records", merged, ["record_id"])
+    draft.write_document("time_scaler", asdict(Scaler.fit(_steps(draft), ["step_time"])))
+
+
+def _standing_versions(arrived: DataFrame, held: DataFrame) -> DataFrame:
+    both = arrived.selectExpr("record_id", "struct(*) AS arrived").join(
+        never_broadcast(held.selectExpr("record_id", "struct(*) AS held")), "record_id", "left"
+    )
+    standing = F.expr("if(held.last_export > arrived.last_export, held, arrived)")
+    earliest = F.expr("""zip_with(
+        arrived.first_exports, coalesce(held.first_exports, array()), (a, b) -> least(a, b))""")
+    first_exports = F.slice(earliest, 1, F.size(standing["steps"]))
+    record = standing.withField("first_exports", first_exports)
+    return both.select(record.alias("record")).select("record.*")
 
 
 def _merge_vocabulary(draft: Draft, records: DataFrame) -> None:

@@ -14,7 +14,7 @@ from stepflow.domain import NAMED_FEATURES, STEP_KEY
 from stepflow.models.adjusted_effects import adjusted_effects
 from stepflow.models.descent import weights_from_table, weights_table
 from stepflow.models.step_network import StepNetwork, StepTraining, train_step_network
-from stepflow.operators.alignment import require_aligned
+from stepflow.operators.alignment import join_aligned
 from stepflow.operators.features import Scaler
 from stepflow.operators.splits import group_split
 from stepflow.operators.step_relevance import feature_relevance
@@ -23,7 +23,6 @@ from stepflow.plans.preprocess import PREPROCESSED, StepEncoder, write_preproces
 from stepflow.session import concurrently
 from stepflow.sizing import never_broadcast
 from stepflow.sources.csv_export import read_export
-from stepflow.sources.scratch import materialize
 from stepflow.sources.store import Draft, Store, Version
 from stepflow.sources.tables import fingerprint
 
@@ -43,7 +42,7 @@ def ensure_preprocessed(export: str, store: Store) -> Version:
     return store.read_or_build(
         PREPROCESSED,
         {"export": fingerprint(store.spark, export)},
-        lambda draft: write_preprocessed(materialize(read_export(store.spark, export)), draft),
+        lambda draft: write_preprocessed(read_export(store.spark, export), draft),
     )
 
 
@@ -52,7 +51,7 @@ def build_step_relevance(store: Store) -> Version:
     preprocessed = store.open(PREPROCESSED)
 
     def build(draft: Draft) -> None:
-        steps = _side_by_side(preprocessed.table("x"), preprocessed.table("y"))
+        steps = preprocessed.table("steps")
         relevance = feature_relevance(steps, preprocessed.document("drug_vocabulary"))
         draft.write("relevance", relevance, partition_by=["feature_group"])
 
@@ -64,9 +63,8 @@ def build_adjusted_effects(store: Store) -> Version:
     preprocessed = store.open(PREPROCESSED)
 
     def build(draft: Draft) -> None:
-        inputs = preprocessed.table("x")
-        scaler = Scaler.fit(inputs, [name for name in NAMED_FEATURES if name in inputs.columns])
-        steps = _side_by_side(preprocessed.table("x"), preprocessed.table("y"))
+        steps = preprocessed.table("steps")
+        scaler = Scaler.fit(steps, [name for name in NAMED_FEATURES if name in steps.columns])
         draft.write(
             "effects", adjusted_effects(steps, preprocessed.document("drug_vocabulary"), scaler)
         )
@@ -78,13 +76,9 @@ def build_adjusted_effects(store: Store) -> Version:
 def _split_steps(preprocessed: Version, seed: int) -> DataFrame:
     """Inputs, targets, times and groups as one table with a ``split``; they must line up."""
     tables = {name: preprocessed.table(name) for name in ("x", "y", "time", "groups")}
-    _, groups = concurrently(
-        preprocessed.spark,
-        lambda: require_aligned(tables, STEP_KEY),
-        lambda: group_split(tables["groups"], "padmno", seed=seed),
-    )
-    steps = _side_by_side(tables["x"].drop("step_time"), tables["y"], tables["time"], groups)
-    return materialize(steps.drop("prev_flags", "target_flags"))
+    tables["x"] = tables["x"].drop("step_time", "prev_flags")
+    tables["y"] = tables["y"].drop("target_flags")
+    return group_split(join_aligned(tables, STEP_KEY), "padmno", seed=seed)
 
 
 def train_step_model(

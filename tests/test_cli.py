@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stepflow.cli import main
+from stepflow.plans.step_table import read_steps
 
 # No record ids, only some of the named features, and further features with awkward names.
 HEADER = "PADMNO,drug.sequence,drug.time,drug.path,severity,surgery_NO,lab.value,home ward\n"
@@ -26,13 +27,19 @@ def test_the_step_jobs(run, store, tmp_path, capsys):
     assert "n_steps             | 90" in capsys.readouterr().out
     run("preprocess", "--export", export, "--keep-step-time")
     run("preprocess", "--export", export, "--csv")
+    run("export-csv", "--to", tmp_path / "sheets")
     run("step-relevance")
     run("step-effects")
     run("step-train", "--n-epochs", 2, "--no-effect-bias", "--no-use-scaled-time")
     for job in ("step-predict", "linear-fit", "linear-score"):
         run(job, "--export", export)
     run("load-export", "--export", export, "--number", 1)
+    capsys.readouterr()
+    run("expired", "step_model", "--keep", 1)
 
+    assert len(capsys.readouterr().out.split()) == 1
+    targets = next((tmp_path / "sheets" / "y").glob("*.csv")).read_bytes()
+    assert targets.startswith("record_id,step,target_A,target_B,target_C\n".encode("utf-8-sig"))
     assert store.open("preprocessed").document("column_roles")["clinical"] == [
         "severity",
         "surgery_no",
@@ -42,7 +49,7 @@ def test_the_step_jobs(run, store, tmp_path, capsys):
     assert len(store.open("step_model").document("epoch_losses")) == 2
     assert store.open("network_predictions").table("predictions").count() == 90
     assert store.open("linear_predictions").table("predictions").count() == 90 * 3
-    assert store.open("step_table").table("steps").count() == 90
+    assert read_steps(store.open("step_table")).count() == 90
 
 
 def test_the_visit_jobs(run, store, awkward, tmp_path):
@@ -53,7 +60,8 @@ def test_the_visit_jobs(run, store, awkward, tmp_path):
     run("visit-relevance", "--tables", awkward)
     run("visit-relevance", "--tables", awkward, "--wide")
     run("merge-deliveries", "--tables", awkward)
-    run("visit-train", "--tables", awkward, "--n-epochs", 1, "--graphs")
+    run("visit-train", "--tables", awkward, "--n-epochs", 1, "--graphs", "--test-share", "1/2")
+    run("visit-test", "--tables", awkward)
     run("recommend", "--tables", awkward)
     run("stream", "previous-drugs", "--inbox", tmp_path / "inbox", "--tables", awkward)
     run("query", "visit_numbering", "--tables", awkward)

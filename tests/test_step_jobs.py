@@ -157,7 +157,7 @@ def test_overlapping_exports_give_the_table_of_all_records_once(records, awkward
     )
     assert_matches_sql(repeated.table("vocabulary"), records_sql.DRUG_VOCABULARY, awkward)
     assert_matches_sql(
-        repeated.table("rejected"),
+        step_table.read_quarantine(repeated),
         f"SELECT record_id, reason FROM ({records_sql.RECORD_QUARANTINE})",
         awkward,
     )
@@ -167,6 +167,46 @@ def test_overlapping_exports_give_the_table_of_all_records_once(records, awkward
     assert_same_rows(contents(repeated), contents(loaded))
 
 
+def load_lines(store, folder: Path, number: int, lines: str, has_ids: bool = True) -> tuple:
+    """Load made-up lines as an export, and return the steps and the rejected ids."""
+    path = folder / f"export-{number}.csv"
+    path.write_text("record_id," * has_ids + "PADMNO,drug.sequence,drug.time,drug.path\n" + lines)
+    loaded = step_table.load_csv_export(str(path), number, store)
+    shown = ("padmno", "step", "drug_list", "first_export", "last_export")
+    steps = sorted(map(tuple, step_table.read_steps(loaded).select(*shown).collect()))
+    return steps, [row.record_id for row in step_table.read_quarantine(loaded).collect()]
+
+
+def test_exports_without_ids_never_overwrite_each_other(store, tmp_path):
+    load_lines(store, tmp_path, 1, "P1,A-B,1+2,\nP2,C,3,\n", has_ids=False)
+    for _ in range(2):
+        steps, _ = load_lines(store, tmp_path, 2, "P3,D,4,\n", has_ids=False)
+        assert [step[:3] for step in steps] == [
+            ("P1", 0, "A"), ("P1", 1, "B"), ("P2", 0, "C"), ("P3", 0, "D")
+        ]
+
+
+def test_a_correction_replaces_the_whole_record_in_steps_and_quarantine(store, tmp_path):
+    original = "1,P1,A-B-C,1+2+3,\n2,P2,A-B,1,\n3,P3,C,1,\n4,P4,A,1,\n"
+    corrected = "1,P1,A,1,\n2,P2,B,1,\n3,P3,C,,\n4,P4,A-D,1+1,\n"
+    steps = [("P1", 0, "A", 1, 2), ("P2", 0, "B", 2, 2), ("P4", 0, "A", 1, 2), ("P4", 1, "D", 2, 2)]
+    assert load_lines(store, tmp_path, 1, original)[1] == [2]
+    assert load_lines(store, tmp_path, 2, corrected) == (steps, [3])
+    assert load_lines(store, tmp_path, 1, original) == (steps, [3])
+
+
+def test_exported_headers_name_every_drug_even_if_only_case_tells_them_apart(
+    records, store, tmp_path
+):
+    drugs = preprocess.preprocess_records(records, store).document("drug_vocabulary")
+    preprocess.export_preprocessed(store, str(tmp_path / "sheets"))
+    with next((tmp_path / "sheets" / "steps").glob("*.csv")).open(encoding="utf-8-sig") as sheet:
+        headers = next(csv.reader(sheet))
+    assert len({drug.lower() for drug in drugs}) < len(drugs)
+    expected = {"record_id", "step_time_scaled", "drug_path_value"}
+    assert expected | {f"target_{drug}" for drug in drugs} <= set(headers)
+
+
 def test_without_effects_the_bias_is_zero(spark):
     entries = literal_table(spark, [("A", 2.0)], "drug STRING, severity DOUBLE")
     biased = step_scores.with_effect_bias(entries, None, Scaler.fit(entries, ["severity"])).first()
