@@ -12,7 +12,8 @@ from stepflow.functions.numeric import log_loss, ratio, sum_over, total
 from stepflow.operators.features import Scaler
 from stepflow.operators.ordering import OrderedRows, running_sum
 from stepflow.operators.visit_metrics import set_metrics
-from stepflow.sizing import never_broadcast
+from stepflow.sizing import broadcast_if_small, never_broadcast
+from stepflow.sources.scratch import materialize
 from stepflow.sources.scratch import materialize
 
 # The weight of a bias on the logits, and that of the time error in the joint loss.
@@ -45,10 +46,11 @@ def _with_weights(
         F.lit(list(features)).cast("array<string>"),
         lambda feature: F.coalesce(F.try_element_at("cells", feature), F.lit(0.0)),
     )
-    columns = (
+    columns = materialize(
         matrix.groupBy("drug").agg(cells.alias("cells")).select("drug", in_order.alias("_weights"))
     )
-    return entries.join(columns, "drug", "left")
+    n_cells = columns.count() * (len(features) + 1)
+    return entries.join(broadcast_if_small(columns, n_cells), "drug", "left")
 
 
 def _weighted_sum(values: Mapping[int, str]) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stepflow.domain import CODE_LISTS, KINDS, VISIT_ORDER
 from stepflow.functions.codes import by_kind, code_list, known_codes
+from stepflow.functions.sequences import multi_hot
 from stepflow.operators.ordering import (
     OrderedRows,
     first_value,
@@ -18,6 +19,8 @@ from stepflow.operators.ordering import (
     running_sum,
 )
 
+MAX_WIDE_COLUMNS = 16_000
+
 
 def vocabulary_sizes(vocab: DataFrame) -> dict[str, int]:
     """The number of codes of each kind; a kind's codes run from 0 to that number less one."""
@@ -109,5 +112,8 @@ def one_hot_labels(vocab: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
 def one_hot_wide(matrix: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """``one_hot_rows`` spelled out as one labelled 0/1 column per code, for outside tools."""
     labels = [f"{kind}_{code}" for kind in KINDS for code in range(sizes[kind])]
-    cells = [f"tinyint(array_contains(ones, {no})) AS {label}" for no, label in enumerate(labels)]
-    return matrix.selectExpr("visit_id", "row_no", *cells)
+    if len(labels) > MAX_WIDE_COLUMNS:
+        raise ValueError(f"{len(labels)} codes are too many for a column each; use the sparse rows")
+    cells = [f"tinyint(flags[{no}]) AS {label}" for no, label in enumerate(labels)]
+    flagged = matrix.withColumn("flags", multi_hot("ones", len(labels)))
+    return flagged.selectExpr("visit_id", "row_no", *cells)

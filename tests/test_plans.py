@@ -6,10 +6,10 @@ import pytest
 
 from stepflow import sizing
 from stepflow.operators.splits import is_training_patient
-from stepflow.operators.steps import drug_names, unfold_steps
+from stepflow.operators.steps import drug_names, named_drugs, parse_once, quarantine, unfold_steps
 from stepflow.queries.catalog import all_queries
 from stepflow.sources.tables import read_table
-from tests.support import settings
+from tests.support import in_tasks, settings
 
 
 @pytest.fixture
@@ -33,6 +33,18 @@ def test_unfolding_needs_no_shuffle_and_reads_only_the_labels(spark, small_table
     assert "ReadSchema: struct<drug_sequence:string,drug_time:string>" in plan
 
 
+def test_stored_parsing_is_not_repeated(spark, small_tables, plan_of):
+    records = parse_once(read_table(spark, small_tables, "treatment_records"))
+    for use in (unfold_steps, quarantine, named_drugs):
+        assert not re.search("drug_sequence|drug_time", plan_of(use(records)))
+
+
+def test_score_entries_are_not_shuffled_by_drug(spark, small_tables, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(all_queries()["step_relevance_bias"](spark, small_tables))
+    assert ["drug"] not in shuffle_keys(plan)
+
+
 def test_the_training_split_reaches_the_files(spark, small_tables, plan_of):
     visits = read_table(spark, small_tables, "patient_visits")
     assert "LessThanOrEqual(patient_id" in plan_of(visits.where(is_training_patient(visits)))
@@ -46,6 +58,12 @@ def test_visits_are_shuffled_once_and_by_slice(spark, awkward, as_if_huge, plan_
         assert len(shuffle_keys(plan_of(all_queries()[name](spark, awkward)))) == 1
 
 
+def test_the_size_of_a_task_decides_how_many_there_are(spark, small_tables):
+    visits = read_table(spark, small_tables, "patient_visits")
+    with settings(spark, in_tasks(visits.count(), 12)):
+        assert all_queries()["visit_numbering"](spark, small_tables).rdd.getNumPartitions() == 12
+
+
 @pytest.mark.parametrize("name", ["evaluation_report", "visit_training_objective"])
 def test_scores_and_visits_are_shuffled_once_each(spark, small_tables, plan_of, name):
     plan = plan_of(all_queries()[name](spark, small_tables))
