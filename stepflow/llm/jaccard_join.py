@@ -25,7 +25,7 @@ from stepflow.llm.expressions import unused_name
 from stepflow.llm.joins import salted_lookup, shuffle_partitions
 from stepflow.llm.shingles import describe_sets, shared_tokens
 from stepflow.llm.token_groups import TokenGroup
-from stepflow.sizing import never_broadcast
+from stepflow.sizing import broadcast_if_small, never_broadcast
 from stepflow.sources.scratch import materialize
 
 _TOKENS_PER_BATCH = 1_000_000
@@ -71,13 +71,20 @@ class JaccardJoin:
 
         A null id comes last. Rows that agree in id and text count as one, even without words.
         """
-        fingerprint = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-        own = F.struct("doc_id", "text_hash")
-        linked = self._classify(documents.select("doc_id", "text"))
-        key = unused_name(documents, "fingerprint")
-        firsts = linked.where(F.coalesce("first", own) == own).select(own.alias(key)).distinct()
-        kept = documents.withColumn(key, fingerprint).join(firsts, key, "left_semi")
-        return kept.dropDuplicates([key]).drop(key)
+        key, own = unused_name(documents, "fingerprint"), F.struct("doc_id", "text_hash")
+        exceptions = materialize(
+            self._classify(documents.select("doc_id", "text"))
+            .groupBy(own.alias(key), (F.coalesce("first", own) == own).alias("is_first"))
+            .count()
+            .where("NOT is_first OR count > 1")
+        )
+        n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count_if("is_first")).first()
+        keyed = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+        kept = keyed.join(broadcast_if_small(exceptions, 4 * n_exceptions), key, "left_anti")
+        if n_repeated:
+            repeated = broadcast_if_small(exceptions.where("is_first"), 4 * n_repeated)
+            kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+        return kept.drop(key)
 
     def _classify(self, texts: DataFrame) -> DataFrame:
         """Every row with ``n_links`` and its component's ``first`` row, if it has any link."""
