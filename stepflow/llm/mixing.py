@@ -123,7 +123,8 @@ class Mixture:
         def middle(epoch: Column) -> Column:
             return epoch * F.col("source_size") + F.col("words_before") + F.col("size") / 2
 
-        epochs = F.filter(F.lit(list(range(self.max_epochs))), lambda e: middle(e) < F.col("target"))
+        possible = F.lit(list(range(self.max_epochs)))
+        epochs = F.filter(possible, lambda epoch: middle(epoch) < F.col("target"))
         copies = lined_up.select("*", F.explode_outer(epochs).alias("epoch"))
         block = F.least(F.floor(middle(F.col("epoch")) / self.block_words), F.col("quota") - 1)
         # Rows that aren't taken get scattered numbers that no block has, lest they meet in a task.
@@ -163,7 +164,7 @@ class Mixture:
         """The ``shard`` of every ``source_no`` and ``block``."""
         n_shards = max(1, ceil(sum(quotas) / self.shard_blocks))
         draws = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
-        permuted = F.pmod(F.col("draw").cast("decimal(19)") * F.col("stride") + F.col("shift"), "quota")
+        permuted = F.expr("pmod(cast(draw AS decimal(19)) * stride + shift, quota)")
         return (
             split_quotas(sources.sparkSession, quotas, n_shards, self.seed)
             .select("shard", "source_no", draws.alias("draw"))

@@ -207,7 +207,8 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 def _with_width(vectors: DataFrame, width: int) -> DataFrame:
     zero = F.lit(0).cast(vectors.schema["embedding"].dataType.elementType)
     padded = F.concat("embedding", F.array_repeat(zero, width - F.size("embedding")))
-    return vectors.select(F.col("vec_id").cast("long"), F.slice(padded, 1, width).alias("embedding"))
+    fitted = F.slice(padded, 1, width).alias("embedding")
+    return vectors.select(F.col("vec_id").cast("long"), fitted)
 
 
 def _sample(vectors: DataFrame, n_rows: int, size: int, width: int) -> Vectors:

@@ -32,7 +32,7 @@ class UrlRule:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Add the ``host`` and ``path`` of ``url``, and the longest fitting ``rule`` with its ``verdict``.
+    """Add ``host`` and ``path`` of ``url``, and the longest fitting ``rule`` and its ``verdict``.
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends before ``?`` or
     ``#``. Both are empty for a null URL or one without ``://``. Of equally long rules the earlier
@@ -63,8 +63,8 @@ def judge_urls(
     of all URLs that the rules decide. All rows, repeated ones too, keep their other columns.
     """
     ruled = apply_rules(pages, rules)
-    address = F.concat("host", "path")
-    labelled = ruled.select(address.alias("address"), (F.col("verdict") == "allow").alias("accepted"))
+    address, is_allowed = F.concat("host", "path"), F.col("verdict") == "allow"
+    labelled = ruled.select(address.alias("address"), is_allowed.alias("accepted"))
     scores = (model or UrlModel.fit(labelled)).score(labelled)
 
     key = unused_name(ruled, "address_key")

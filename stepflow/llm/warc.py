@@ -57,7 +57,7 @@ def archive_pages(pages: DataFrame, captured_at: str, records_per_file: int = 10
         "",
         response,
     )
-    numbered = pages.select(F.monotonically_increasing_id().alias("position"), record.alias("record"))
+    numbered = pages.select(F.monotonically_increasing_id(), record).toDF("position", "record")
     return numbered.withColumn("archive", F.expr(f"position div {records_per_file}"))
 
 

@@ -64,7 +64,8 @@ def test_junk_goes_and_prose_stays(spark, rules):
     text = prose(random, 150)
     good = [(prose(random, n), "en") for n in (50, 60, 80, 5000)]
     good += [(prose(random, 90, "de"), None), (text, "rare"), (f"{text} 555-0100 12.5%", "en")]
-    bad = [(text.upper(), "en"), (text.replace(" ", "### "), None), (text.replace(" ", " | "), "de")]
+    bad = [(text.upper(), "en"), (text.replace(" ", "### "), None)]
+    bad += [(text.replace(" ", " | "), "de")]
     bad += [(" ".join(map(str, range(200))), "en"), (prose(random, 400, "de"), "en"), (None, "en")]
     documents = documents_of(spark, [(n, *row) for n, row in enumerate(good + bad)], "kept")
     assert_same_rows(rows_of(rules.keep(documents)), rows_of(documents)[: len(good)])
