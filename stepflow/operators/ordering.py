@@ -129,7 +129,7 @@ class OrderedRows:
         cuts = [cut if n_cuts[cut[group]] > 1 else {group: cut[group]} for cut in cuts]
         large_groups = [key for key, count in n_cuts.items() if count > 1]
         sliced = _with_slice(keyed, cuts)
-        dealt = sliced.repartition(min(n_tasks, _MAX_SLICES), "_slice")
+        dealt = sliced.repartition(min(n_tasks, _MAX_SLICES), "_slice") if cuts else sliced
         return cls(n_tasks, order, bool(cuts), large_groups, sliced, dealt)
 
     def scan(self, **scans: Scan) -> "OrderedRows":
