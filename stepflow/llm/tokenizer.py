@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +23,10 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _UNSETTLED_CHARACTER = re.compile(
     "[^\x00-\u052f\u1e00-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]"
 )
-# Beyond this, one unbroken run of characters could exhaust the stack of the fast encoder.
-_LONGEST_FAST_TEXT = 200_000
+# Byte-level tokens never span the end of a word, so a long text is encoded in stretches that end
+# with one. An unbroken run of twice this length could exhaust the stack of the fast encoder.
+_STRETCH = 100_000
+_WORD_END = re.compile(r"(?<=\S)[ \n]")
 
 
 class TextEncoder:
@@ -42,6 +45,10 @@ class TextEncoder:
         parsed = json.loads(self._definition)
         self._ranks = _merge_ranks(parsed)
         self._added = [token["content"] for token in parsed["added_tokens"]]
+        self._can_cut = self._ranks is not None and not any(
+            token["rstrip"] or _WORD_END.search(token["content"])
+            for token in parsed["added_tokens"]
+        )
         self._general: Tokenizer | None = None
         self._fast: tiktoken.Encoding | None = None
         self.vocabulary_size = self._general_encoder().get_vocab_size()
@@ -51,18 +58,26 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; a null text has none."""
-        if not text:
-            return np.empty(0, ID_TYPE)
-        if self._is_ordinary(text):
-            ids = self._fast_encoder().encode_to_numpy(text, disallowed_special=())
-        else:
-            ids = self._general_encoder().encode(text, add_special_tokens=False).ids
-        return np.asarray(ids, ID_TYPE)
+        stretches = [self._encode_stretch(stretch) for stretch in self._stretches(text or "")]
+        return np.concatenate(stretches, dtype=ID_TYPE)
+
+    def _stretches(self, text: str) -> Iterator[str]:
+        start = 0
+        while self._can_cut and (word_end := _WORD_END.search(text, start + _STRETCH)):
+            yield text[start : word_end.start()]
+            start = word_end.start()
+        yield text[start:]
+
+    def _encode_stretch(self, text: str) -> np.ndarray:
+        if text and self._is_ordinary(text):
+            return self._fast_encoder().encode_to_numpy(text, disallowed_special=())
+        ids = self._general_encoder().encode(text, add_special_tokens=False).ids if text else []
+        return np.array(ids, ID_TYPE)
 
     def _is_ordinary(self, text: str) -> bool:
         return (
             self._ranks is not None
-            and len(text) <= _LONGEST_FAST_TEXT
+            and len(text) <= 2 * _STRETCH
             and (text.isascii() or not _UNSETTLED_CHARACTER.search(text))
             and not any(token in text for token in self._added)
         )

@@ -46,6 +46,13 @@ def test_every_character_is_split_off_as_the_tokenizers_library_does(encoder, to
     assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_long_text_gets_the_same_ids_in_stretches(encoder, tokenizer, monkeypatch):
+    monkeypatch.setattr("stepflow.llm.tokenizer._STRETCH", 7)
+    parts = ["a", "'s", "12", ".", " ", " ", "\n", "\t", "\x85", "\x1c", "😀", "<|endoftext|>"]
+    text = "".join(Random(0).choices(parts, k=20_000))
+    assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_special_tokens_and_other_kinds_of_vocabulary(encoder):
     text = "Stop <|endoftext|> here"
     assert 50256 in encoder.encode(text)
