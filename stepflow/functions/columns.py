@@ -1,6 +1,16 @@
-"""Addressing columns whose names come from a file header."""
+"""Addressing columns whose names come from a file header or a caller."""
+
+from pyspark.sql import DataFrame
 
 
 def quoted(name: str) -> str:
     """The name as an identifier, safe with dots, spaces and backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to differ from every column."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from stepflow.domain import SOURCE_KINDS
 from stepflow.functions.codes import by_kind, code_list, code_set
+from stepflow.operators.joins import lookup
 from stepflow.operators.quantiles import exact_quantiles
-from stepflow.sizing import broadcast_if_small, task_count
+from stepflow.sizing import task_count
 
 CELL_KEY = ["kind", "code", "med_code"]
 # The quantiles of a matrix below which an effect is weak and above which it is strong.
@@ -206,5 +207,6 @@ def look_up_effects(
         .select("visit_id", "kind", "code", F.explode("meds").alias("med_code"))
     )
     table = effects.select(*CELL_KEY, "effect")
-    table = broadcast_if_small(table, grid_cells(sizes) * len(table.columns))
-    return wanted.join(table, CELL_KEY, "left").select("visit_id", *CELL_KEY, "effect")
+    n_cells = grid_cells(sizes) * len(table.columns)
+    found = lookup(wanted, table, CELL_KEY, F.col("visit_id"), n_cells)
+    return found.select("visit_id", *CELL_KEY, "effect")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.functions.codes import node_code, node_keys, node_kind
-from stepflow.sizing import broadcast_if_small
+from stepflow.operators.joins import lookup
 from stepflow.sources.scratch import materialize
 
 
@@ -86,7 +86,12 @@ def dependent_pairs(visits: DataFrame, is_training: Column) -> DataFrame:
 
 def dependent_pairs_per_visit(visits: DataFrame, is_training: Column) -> DataFrame:
     """Each visit's undirected graph: the ``dependent_pairs`` of which it lists both codes."""
-    dependent = materialize(dependent_keys(visits, is_training).select("a", "b", "r", "gain"))
-    dependent = broadcast_if_small(dependent, dependent.count() * len(dependent.columns))
-    matched = own_pairs(visits).join(dependent, ["a", "b"])
-    return matched.select("visit_id", *_named_ends(), "r", "gain")
+    dependent = dependent_keys(visits, is_training).select("a", "b", "r", "gain")
+    return listed_pairs(visits, dependent).select("visit_id", *_named_ends(), "r", "gain")
+
+
+def listed_pairs(visits: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each correlated pair with the ``visit_id`` of every visit that lists both its codes."""
+    pairs, own = materialize(pairs), own_pairs(visits).select("visit_id", "a", "b")
+    found = lookup(own, pairs, ["a", "b"], F.col("visit_id"), pairs.count() * len(pairs.columns))
+    return found.where(F.isnotnull("r"))

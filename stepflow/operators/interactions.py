@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.functions.numeric import ratio, sigmoid, total
+from stepflow.operators.joins import salted_lookup
 from stepflow.sizing import can_broadcast
 
 # The weight of the interaction penalty.
@@ -105,8 +106,6 @@ def _pairs_by_broadcast(visits: DataFrame, interactions: DataFrame) -> DataFrame
 
 def _pairs_by_shuffle(visits: DataFrame, interactions: DataFrame) -> DataFrame:
     partners = visits.selectExpr("visit_id", "inline_outer(scored) AS (med_b, p_b)")
-    return (
-        visits.selectExpr("*", "inline_outer(scored) AS (med_a, p_a)")
-        .join(interactions, "med_a", "left")
-        .join(partners, ["visit_id", "med_b"], "left")
-    )
+    drugs = visits.selectExpr("*", "inline_outer(scored) AS (med_a, p_a)")
+    paired = salted_lookup(drugs, interactions, ["med_a"], F.col("visit_id"))
+    return paired.join(partners, ["visit_id", "med_b"], "left")

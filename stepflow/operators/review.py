@@ -24,6 +24,7 @@ from stepflow.operators.cooccurrence import (
     matrix_rows,
     risk_differences,
 )
+from stepflow.operators.joins import salted_lookup
 from stepflow.sizing import can_broadcast, require_model_size
 from stepflow.sources.scratch import materialize
 
@@ -153,14 +154,11 @@ class EffectReview:
             ) AS _{kind}""")
             for kind in SOURCE_KINDS
         ]
-        strongest = (
-            visits.select("visit_id", by_kind(code_set, SOURCE_KINDS))
-            .select("visit_id", "kind", F.explode("codes").alias("code"))
-            .join(matrix_rows(self.effects, "effect"), ["kind", "code"])
-            .groupBy("visit_id")
-            .agg(*maxima)
-        )
-        return visits.join(strongest, "visit_id", "left")
+        lists = visits.select("visit_id", by_kind(code_set, SOURCE_KINDS))
+        codes = lists.select("visit_id", "kind", F.explode("codes").alias("code"))
+        rows = matrix_rows(self.effects, "effect")
+        found = salted_lookup(codes, rows, ["kind", "code"], F.col("visit_id"))
+        return visits.join(found.groupBy("visit_id").agg(*maxima), "visit_id", "left")
 
 
 def _of_drug(kind: str, drug: Column) -> Column:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from stepflow.domain import KINDS
 from stepflow.functions.codes import node_code, node_kind
-from stepflow.operators.dependency import dependent_keys, own_pairs
+from stepflow.operators.dependency import dependent_keys, listed_pairs
 from stepflow.operators.graphs import gather_graphs, split_by_kind, visit_nodes
-from stepflow.sizing import broadcast_if_small, never_broadcast
-from stepflow.sources.scratch import materialize
+from stepflow.sizing import never_broadcast
 
 
 def search_graphs(visits: DataFrame, is_training: Column, sizes: Mapping[str, int]) -> DataFrame:
@@ -25,16 +24,15 @@ def search_graphs(visits: DataFrame, is_training: Column, sizes: Mapping[str, in
     Codes outside the vocabulary, or in none or all of the training visits, stay isolated.
     """
     is_reversed = (node_kind("a") == node_kind("b")) & (F.col("n_b") > F.col("n_a"))
-    links = materialize(
+    links = (
         dependent_keys(visits, is_training)
         .where(_is_known("a", sizes) & _is_known("b", sizes))
-        .select("a", "b", F.abs("r").alias("strength"), is_reversed.alias("is_reversed"))
+        .select("a", "b", "r", is_reversed.alias("is_reversed"))
     )
     edges = (
-        own_pairs(visits)
-        .join(broadcast_if_small(links, links.count() * len(links.columns)), ["a", "b"])
+        listed_pairs(visits, links)
         .groupBy("visit_id", F.expr("if(is_reversed, a, b)").alias("dst"))
-        .agg(F.expr("min(struct(-strength, if(is_reversed, b, a) AS src)).src AS src"))
+        .agg(F.expr("min(struct(-abs(r), if(is_reversed, b, a) AS src)).src AS src"))
     )
     return gather_graphs(edges.join(never_broadcast(visit_nodes(visits)), "visit_id"), visits)
 

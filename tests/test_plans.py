@@ -84,7 +84,9 @@ def test_scores_and_visits_are_shuffled_once_each(spark, small_tables, plan_of,
 def test_a_lookup_table_beyond_the_limit_is_not_broadcast(
     spark, awkward, as_if_huge, plan_of, name
 ):
-    assert not re.search("Broadcast|Cartesian|Python", plan_of(all_queries()[name](spark, awkward)))
+    plan = plan_of(all_queries()[name](spark, awkward))
+    assert not re.search("Broadcast|Cartesian|Python", plan)
+    assert any("_salt" in keys for keys in shuffle_keys(plan))
 
 
 def test_a_vocabulary_beyond_the_limit_is_refused_rather_than_cut(spark, awkward):
