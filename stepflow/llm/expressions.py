@@ -61,11 +61,3 @@ def constant_table(spark: SparkSession, rows: Iterable[dict], schema: str) -> Da
     """A small table of values at hand, built from a literal so that no Python worker starts."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"ARRAY<STRUCT<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, with as many underscores in front as it takes to differ from every column."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name

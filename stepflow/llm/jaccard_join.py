@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stepflow.functions.columns import unused_name
 from stepflow.llm.components import connected_components
-from stepflow.llm.expressions import unused_name
-from stepflow.llm.joins import salted_lookup, shuffle_partitions
 from stepflow.llm.shingles import describe_sets, shared_tokens
 from stepflow.llm.token_groups import TokenGroup
+from stepflow.operators.joins import salted_lookup, shuffle_partitions
 from stepflow.sizing import broadcast_if_small, never_broadcast
 from stepflow.sources.scratch import materialize
 

@@ -16,8 +16,8 @@ from random import Random
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from stepflow.functions.columns import quoted
-from stepflow.llm.expressions import constant_table, unit_hash, unused_name, word_count
+from stepflow.functions.columns import quoted, unused_name
+from stepflow.llm.expressions import constant_table, unit_hash, word_count
 from stepflow.llm.splitting_tree import split_quotas
 from stepflow.sizing import collect_model_part, never_broadcast
 from stepflow.sources.scratch import materialize

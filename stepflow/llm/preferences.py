@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stepflow.llm.joins import lookup, salted_lookup
 from stepflow.llm.tokenizer import TextEncoder
+from stepflow.operators.joins import lookup, salted_lookup
 from stepflow.operators.ordering import OrderedRows, position
 from stepflow.sources.scratch import materialize
 

@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepflow.functions.columns import unused_name
 from stepflow.llm.batches import Words, run_starts, text_slices
-from stepflow.llm.expressions import let, unused_name
+from stepflow.llm.expressions import let
 from stepflow.llm.text_profile import plain_forms, text_profile
 from stepflow.sizing import collect_model_part
 from stepflow.sources.scratch import materialize

@@ -13,7 +13,8 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepflow.llm.expressions import let, running, unused_name
+from stepflow.functions.columns import unused_name
+from stepflow.llm.expressions import let, running
 from stepflow.llm.trigram_query import TrigramQuery, query_trigrams, trigram_query
 from stepflow.sizing import broadcast_if_small
 from stepflow.sources.scratch import materialize

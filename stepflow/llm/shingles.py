@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.llm.batches import Words, run_lengths, run_starts, text_slices, window_hashes
-from stepflow.llm.joins import shuffle_partitions
+from stepflow.operators.joins import shuffle_partitions
 
 # A posting says that a set holds a token. Its level is 0 until the token is known to be shared,
 # and then grows with the logarithm of the number of sets that hold it.
