@@ -1,9 +1,9 @@
-"""Adding up per-task results, and averaging locally trained weights."""
+"""Adding up per-task results, and descending along their sum."""
 
 import numpy as np
 import pytest
 
-from stepflow.models.descent import Descent, Minibatch, weights_from_table, weights_table
+from stepflow.models.descent import descend, weights_from_table, weights_table
 from stepflow.models.passes import Blocks, add_up
 
 
@@ -23,17 +23,23 @@ def test_sums_pass_through_the_tree_and_survive_the_loss_of_the_cache(spark):
         assert blocks.sum(by_parity) == {0: 210, 1: 225}
 
 
-def test_tasks_weigh_by_their_rows_in_the_averaged_model(spark):
-    def toward_own_mean(weights, blocks):
-        for block in blocks:
-            for _ in range(400):
-                miss = weights["mean"] - block["ids"].mean()
-                yield Minibatch(len(block["ids"]), {"mean": miss}, {"id": block["ids"].sum()})
+def test_descent_reaches_the_penalized_optimum_of_all_tasks_rows(spark):
+    def line_fit(weights, block) -> dict:
+        inputs = np.vander(block["ids"], 2)
+        miss = inputs @ weights["line"] - block["ids"] ** 2
+        slopes = np.stack([inputs.T @ miss, (inputs**2).sum(axis=0)])
+        return {"n_rows": len(miss), "loss": miss @ miss / 2, "line": slopes}
 
-    descent = Descent({"mean": np.zeros(1)})
-    with numbers(spark, n_rows=3, n_tasks=2) as blocks:
-        assert descent.run_epoch(blocks, toward_own_mean, rate=0.02) == {"id": 1}
-    assert descent.weights["mean"] == pytest.approx([1], abs=0.01)
+    with numbers(spark, n_rows=7, n_tasks=3) as blocks:
+
+        def measure(weights) -> dict:
+            return blocks.sum(lambda task: add_up(line_fit(weights, block) for block in task))
+
+        weights, means = next(descend(measure, {"line": np.zeros(2)}, {"line": 0.5}, n_passes=12))
+    inputs, squares = np.vander(np.arange(7), 2), np.arange(7) ** 2
+    best = np.linalg.solve(inputs.T @ inputs + 0.5 * np.eye(2), inputs.T @ squares)
+    assert weights["line"] == pytest.approx(best)
+    assert means == {"loss": pytest.approx(np.mean((inputs @ best - squares) ** 2) / 2)}
 
 
 def test_weights_of_any_shape_come_back_from_their_table(spark):
