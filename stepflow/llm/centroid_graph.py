@@ -36,8 +36,8 @@ class CentroidGraph:
 
     def lists_of(
         self, points: np.ndarray, max_replicas: int, closure: float
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The point, the list and whether that is its nearest, for every posting.
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The point and the list of every posting, each point's nearest list first.
 
         A point on a boundary also joins the lists within ``closure`` times its least distance,
         except those whose centroid is nearer to one already chosen than to the point.
@@ -50,7 +50,7 @@ class CentroidGraph:
                 apart = np.linalg.norm(centroid - self.centroids[lists[:, earlier]], axis=1)
                 joins[:, later] &= ~joins[:, earlier] | (apart >= distances[:, later])
         rows, ranks = np.nonzero(joins)
-        return rows, lists[rows, ranks], ranks == 0
+        return rows, lists[rows, ranks]
 
     def search(
         self, query: np.ndarray, ratio: float, list_sizes: np.ndarray, min_rows: int

@@ -12,7 +12,7 @@ from stepflow.llm.batches import rank_in_runs, run_starts
 
 PARTIAL_RESULTS = "query_id BIGINT, vec_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
-_CELLS_PER_STEP = 1_000_000
+_CELLS_PER_STEP = 32_768
 
 
 class Vectors(NamedTuple):
@@ -24,6 +24,20 @@ class Vectors(NamedTuple):
         lists = pa.table(rows)["embedding"].combine_chunks()
         return cls(rows["vec_id"].to_numpy(), to_matrix(lists, width).astype(np.float64))
 
+    @classmethod
+    def unpack(cls, rows: pa.Table, width: int) -> "Vectors":
+        """From rows of ``vec_id`` and the ``cells`` that ``packed_cells`` made."""
+        cells = b"".join(rows["cells"].to_numpy())
+        matrix = np.frombuffer(cells, f"f{len(cells) // (len(rows) * width)}").reshape(-1, width)
+        return cls(rows["vec_id"].to_numpy(), matrix.astype(np.float64))
+
+
+def packed_cells(embeddings: pa.Array, width: int) -> pa.Array:
+    """Each vector as the bytes of its floats, which Spark moves far faster than an array."""
+    matrix = to_matrix(embeddings, width)
+    floats = matrix.astype(np.promote_types(matrix.dtype, np.float32))
+    return pa.array([row.tobytes() for row in floats], pa.binary())
+
 
 class Matches(NamedTuple):
     query_ids: np.ndarray
@@ -55,8 +69,8 @@ class Matches(NamedTuple):
 def best_in_block(queries: Vectors, block: Vectors, k: int) -> Matches:
     """Each query's ``k`` largest inner products with the vectors of other ids.
 
-    A matrix product picks the contenders. Their scores are then summed component by component,
-    so a pair scores the same in every block and equal vectors tie exactly.
+    A matrix product picks the contenders. Their scores are then summed in one fixed order, so
+    a pair scores the same in every block and equal vectors tie exactly.
     """
     width = block.matrix.shape[1]
     is_other = queries.ids[:, None] != block.ids
@@ -69,8 +83,7 @@ def best_in_block(queries: Vectors, block: Vectors, k: int) -> Matches:
     scores, step = np.empty(len(rows)), max(1, _CELLS_PER_STEP // width)
     for start in range(0, len(rows), step):
         part = slice(start, start + step)
-        products = queries.matrix[rows[part]] * block.matrix[columns[part]]
-        scores[part] = np.cumsum(products, axis=1, out=products)[:, -1]
+        scores[part] = (queries.matrix[rows[part]] * block.matrix[columns[part]]).sum(axis=1)
     return Matches(queries.ids[rows], block.ids[columns], scores).best(k)
 
 

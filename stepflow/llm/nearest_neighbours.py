@@ -15,9 +15,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from stepflow.functions.arrays import in_runs
+from stepflow.llm.batches import run_starts
 from stepflow.llm.centroid_graph import CentroidGraph, unit_rows
 from stepflow.llm.expressions import unit_hash
 from stepflow.llm.inner_products import (
@@ -25,10 +27,12 @@ from stepflow.llm.inner_products import (
     Vectors,
     best_in_block,
     merge_partial_results,
+    packed_cells,
 )
 from stepflow.sources.scratch import materialize
 from stepflow.sources.tables import literal_table
 
+_LISTED = "vec_id BIGINT, cells BINARY, lists ARRAY<BIGINT>"
 _SAMPLE_PER_LIST = 16
 _ROWS_PER_STEP = 4096
 _QUERIES_PER_STEP = 128
@@ -78,20 +82,19 @@ class VectorIndex:
         vectors = _with_width(usable, width)
 
         n_wanted = ceil(n_rows / options.list_size) * _SAMPLE_PER_LIST
-        sample = _sample(vectors, n_rows, min(n_wanted, options.max_sample_cells // width), width)
+        n_sampled = min(n_wanted, options.max_sample_cells // width)
+        sample = _sample(vectors, n_rows, n_sampled, width, options.seed)
         points = _lift(sample.matrix if n_rows else np.zeros((1, width)), radius)
         graph = CentroidGraph.fit(points, ceil(len(points) / _SAMPLE_PER_LIST), options.seed)
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _in_steps(batches, _ROWS_PER_STEP):
+            for batch in in_runs(batches, _ROWS_PER_STEP):
                 lifted = _lift(Vectors.of(batch, width).matrix, radius)
-                rows, lists, is_own = graph.lists_of(lifted, options.max_replicas, options.closure)
-                posted = batch.take(rows).append_column("list_no", pa.array(lists, pa.int32()))
-                yield posted.append_column("is_own", pa.array(is_own))
+                rows, lists = graph.lists_of(lifted, options.max_replicas, options.closure)
+                yield _with_lists(batch, width, np.split(lists, run_starts(rows)[1:]))
 
-        schema = f"{vectors.schema.toDDL()}, list_no INT, is_own BOOLEAN"
-        postings = materialize(vectors.mapInArrow(post, schema))
-        own_sizes, sizes = _per_list(postings, graph, F.count_if("is_own"), F.count("*"))
+        postings = _by_list(materialize(vectors.mapInArrow(post, _LISTED)))
+        own_sizes, sizes = _per_list(postings, graph, F.expr("count_if(place = 0)"), F.count("*"))
         return cls(vectors, postings, graph, own_sizes, sizes, width, options)
 
     def search(self, queries: DataFrame, k: int, ratio: float | None = None) -> DataFrame:
@@ -106,19 +109,18 @@ class VectorIndex:
         graph, own_sizes, width = self.graph, self.own_sizes, self.width
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _in_steps(batches, _QUERIES_PER_STEP):
+            for batch in in_runs(batches, _QUERIES_PER_STEP):
                 points = _aim(Vectors.of(batch, width).matrix)
                 lists = [graph.search(point, ratio, own_sizes, k + 1) for point in points]
-                repeated = batch.take(np.repeat(np.arange(len(batch)), list(map(len, lists))))
-                yield repeated.append_column("list_no", pa.array(np.concatenate(lists), pa.int32()))
+                yield _with_lists(batch, width, lists)
 
         def compare(asking: pa.Table, block: pa.Table) -> pa.Table:
             if not len(asking) or not len(block):
                 return pa.table({})
-            found = best_in_block(Vectors.of(asking, width), Vectors.of(block, width), k)
+            found = best_in_block(Vectors.unpack(asking, width), Vectors.unpack(block, width), k)
             return pa.table(found.per_query())
 
-        probes = materialize(queries.mapInArrow(probe, f"{queries.schema.toDDL()}, list_no INT"))
+        probes = _by_list(materialize(queries.mapInArrow(probe, _LISTED)))
         asking, blocks = self._pair_blocks(probes)
         partial = asking.cogroup(blocks).applyInArrow(compare, PARTIAL_RESULTS)
         return merge_partial_results(partial, k)
@@ -134,7 +136,9 @@ class VectorIndex:
         return materialize(_with_width(usable_vectors(queries), self.width))
 
     def _calibrate(self, queries: DataFrame, k: int) -> tuple[float, float]:
-        sample = _sample(queries, queries.count(), self.options.calibration_queries, self.width)
+        # Drawn apart from the centroids' sample, whose members lie unusually near to a centroid.
+        size, seed = self.options.calibration_queries, self.options.seed + 1
+        sample = _sample(queries, queries.count(), size, self.width, seed)
         # At most calibration_queries * k rows, each with at most max_replicas lists.
         wanted = (
             self.postings.join(F.broadcast(self._search_exactly(sample, k)), "vec_id")
@@ -161,12 +165,12 @@ class VectorIndex:
         width = self.width
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _in_steps(batches, _ROWS_PER_STEP):
+            for batch in in_runs(batches, _ROWS_PER_STEP):
                 yield best_in_block(queries, Vectors.of(batch, width), k).per_query()
 
         return merge_partial_results(self.vectors.mapInArrow(compare, PARTIAL_RESULTS), k)
 
-    def _pair_blocks(self, probes: DataFrame) -> tuple:
+    def _pair_blocks(self, probes: DataFrame) -> tuple[GroupedData, GroupedData]:
         """Both sides grouped so that each block of a list meets each block of its queries."""
         (n_probes,) = _per_list(probes, self.graph, F.count("*"))
         n_blocks = np.maximum(-(-np.stack([n_probes, self.sizes]) // self.options.block_rows), 1)
@@ -174,15 +178,15 @@ class VectorIndex:
         layout = literal_table(
             probes.sparkSession,
             zip(probed.tolist(), *n_blocks[:, probed].tolist()),
-            "list_no INT, n_query_blocks INT, n_list_blocks INT",
+            "list_no BIGINT, n_query_blocks INT, n_list_blocks INT",
         )
 
-        def in_blocks(rows: DataFrame, own: str, other: str):
+        def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
             return (
                 rows.join(F.broadcast(layout), "list_no")
                 .withColumn(own, F.pmod(F.hash("vec_id"), F.col(f"n_{own}s")))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
-                .select("list_no", "query_block", "list_block", "vec_id", "embedding")
+                .select("list_no", "query_block", "list_block", "vec_id", "cells")
                 .groupBy("list_no", "query_block", "list_block")
             )
 
@@ -211,9 +215,9 @@ def _with_width(vectors: DataFrame, width: int) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), fitted)
 
 
-def _sample(vectors: DataFrame, n_rows: int, size: int, width: int) -> Vectors:
+def _sample(vectors: DataFrame, n_rows: int, size: int, width: int, seed: int) -> Vectors:
     """The ``size`` rows with the smallest hashes; a filter first spares sorting all the others."""
-    luck = unit_hash(F.col("vec_id"))
+    luck = unit_hash(F.lit(seed), F.col("vec_id"))
     likely = vectors.where(luck * n_rows < 1.5 * size + 100)
     return Vectors.of(likely.orderBy(luck).limit(max(size, 1)).toArrow(), width)
 
@@ -229,8 +233,14 @@ def _aim(matrix: np.ndarray) -> np.ndarray:
     return np.column_stack([unit_rows(matrix), np.zeros(len(matrix))])
 
 
-def _in_steps(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, n_rows) for batch in batches for at in range(0, len(batch), n_rows))
+def _with_lists(batch: pa.RecordBatch, width: int, lists: list[np.ndarray]) -> pa.RecordBatch:
+    cells = packed_cells(batch["embedding"], width)
+    return pa.record_batch({"vec_id": batch["vec_id"], "cells": cells, "lists": lists})
+
+
+def _by_list(listed: DataFrame) -> DataFrame:
+    """A vector is stored once with its lists, nearest first, and copied only on its way to them."""
+    return listed.select("vec_id", "cells", F.posexplode("lists").alias("place", "list_no"))
 
 
 def _per_list(rows: DataFrame, graph: CentroidGraph, *counts: Column) -> np.ndarray:

@@ -39,7 +39,8 @@ def clustered(random: np.random.Generator, n_rows: int) -> np.ndarray:
 def test_lists_are_balanced_and_the_graph_finds_the_nearest():
     points = unit_rows(np.random.default_rng(0).normal(size=(12_000, 8)))
     graph = CentroidGraph.fit(points[:6000], 300, seed=0)
-    rows, lists, is_own = graph.lists_of(points, max_replicas=8, closure=1.15)
+    rows, lists = graph.lists_of(points, max_replicas=8, closure=1.15)
+    is_own = np.diff(rows, prepend=-1) > 0
     sizes = np.bincount(lists[is_own])
     assert sizes.max() < 2.5 * sizes.mean() and 1.2 * len(points) < len(rows) < 4 * len(points)
     walks = [graph.search(point, 1.0, sizes, 1) for point in points[-200:]]
