@@ -42,8 +42,8 @@ log = logging.getLogger(__name__)
 class VisitTraining:
     """Settings of a training run."""
 
-    n_epochs: int = 4
-    passes_per_epoch: int = 3
+    n_epochs: int = 5
+    passes_per_epoch: int = 2
     """Each pass reads all training visits and updates the weights once."""
     width: int = 32
     penalty: float = 0.02

@@ -26,6 +26,9 @@ from stepflow.operators.losses import (
 from stepflow.operators.review import NUDGE, classify_effects, strongest_effects
 
 N_ROLES = 4
+# The inputs of these weights rise and fall together, so their joint curvature is many times that
+# of each alone. Saying so speeds up the descent and doesn't move its goal.
+_CURVATURE_FACTORS = {"hidden": 32, "heads": 32, "Med.votes": 8}
 
 
 @dataclass(frozen=True)
@@ -146,4 +149,6 @@ def backpropagate(
         predicted = network.logits >= 0
         n_either = np.maximum(predicted, truth).sum(axis=1)
         sums["ja"] += ((predicted * truth).sum(axis=1) / np.maximum(n_either, 1)).sum()
+    for name, factor in _CURVATURE_FACTORS.items():
+        sums[name][1] *= factor
     return sums
