@@ -95,14 +95,21 @@ def write_preprocessed(records: DataFrame, draft: Draft, keep_step_time: bool =
     time is what models predict, so it is in ``x`` only with ``keep_step_time``. ``x`` and ``y``
     give drugs both as 0/1 flags and as the far shorter lists of their numbers.
     """
-    records = parse_once(records)
-    encoder, time_scaler, _ = concurrently(
-        draft.spark,
-        lambda: StepEncoder.fit(records),
-        lambda: Scaler.fit(unfold_steps(records), ["step_time"]),
-        lambda: draft.write("rejected", quarantine(records)),
+
+    def read_sequences() -> tuple:
+        parsed = parse_once(records)
+        return parsed, *concurrently(
+            draft.spark,
+            lambda: drug_names(parsed),
+            lambda: Scaler.fit(unfold_steps(parsed), ["step_time"]),
+            lambda: draft.write("rejected", quarantine(parsed)),
+        )
+
+    cleaner, (parsed, drugs, time_scaler, _) = concurrently(
+        draft.spark, lambda: FeatureCleaner.fit(records), read_sequences
     )
-    steps = encoder.steps(records).drop(*_NAME_ARRAYS)
+    encoder = StepEncoder(cleaner, drugs)
+    steps = encoder.steps(parsed).drop(*_NAME_ARRAYS)
     steps = steps.withColumn("step_time_scaled", time_scaler.scaled("step_time"))
     concurrently(draft.spark, lambda: draft.write("steps", steps), lambda: encoder.save(draft))
 
