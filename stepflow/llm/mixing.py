@@ -57,9 +57,10 @@ class Mixture:
 
     ``weights`` maps names to weights (0 for one that it lacks), or is a function of the sorted
     names. A null source is a source of its own and a null text has no words. Documents are taken
-    whole and at most ``max_epochs`` times, and each source ends within half a document of its
-    target. Repeated rows and null ids are documents like any other. The same rows and seed give
-    the same mix however they are partitioned.
+    whole and at most ``max_epochs`` times. Each source closes with the document that brings it
+    nearest to its target, and so misses that by half a document at worst. Repeated rows and null
+    ids are documents like any other. The same rows and seed give the same mix however they are
+    partitioned.
     """
 
     weights: Weights
@@ -118,15 +119,12 @@ class Mixture:
         described = self._describe(collect_model_part(totals, "the list of sources"))
         sources = F.broadcast(constant_table(spark, described, _SOURCES))
         lined_up = _line_up(sized.join(sources, F.col("source").eqNullSafe(F.col("name"))))
-
-        # A copy counts as lying where its middle does, in the source's run of epochs.
-        def middle(epoch: Column) -> Column:
-            return epoch * F.col("source_size") + F.col("words_before") + F.col("size") / 2
-
-        possible = F.lit(list(range(self.max_epochs)))
-        epochs = F.filter(possible, lambda epoch: middle(epoch) < F.col("target"))
-        copies = lined_up.select("*", F.explode_outer(epochs).alias("epoch"))
-        block = F.least(F.floor(middle(F.col("epoch")) / self.block_words), F.col("quota") - 1)
+        counted = _count_copies(materialize(lined_up), self.max_epochs)
+        epochs = F.when(F.col("n_copies") > 0, F.sequence(F.lit(0), F.col("n_copies") - 1))
+        copies = counted.select("*", F.explode_outer(epochs).alias("epoch"))
+        # A copy belongs to the block in which its middle lies, and a closing one to the last.
+        middle = _start(F.col("epoch")) + F.col("size") / 2
+        block = F.least(F.floor(middle / self.block_words), F.col("quota") - 1)
         # Rows that aren't taken get scattered numbers that no block has, lest they meet in a task.
         no_block = -1 - F.shiftrightunsigned(F.xxhash64("stretch", "place"), 1)
         copies = copies.withColumn("block", F.when(F.isnull("epoch"), no_block).otherwise(block))
@@ -198,3 +196,31 @@ def _line_up(rows: DataFrame) -> DataFrame:
     return rows.join(earlier, ["source_no", "stretch"]).withColumns(
         {"words_before": F.col("base") + own, "place": F.row_number().over(inside)}
     )
+
+
+def _start(epoch: Column) -> Column:
+    """Where a row's copy begins in its source's run of epochs."""
+    return epoch * F.col("source_size") + F.col("words_before")
+
+
+def _count_copies(rows: DataFrame, max_epochs: int) -> DataFrame:
+    """Add ``n_copies``: those within the target, and the one per source that best fills the rest.
+
+    Both broadcast tables have a row per source, and the number of sources has been checked.
+    """
+    size, target = F.col("size"), F.col("target")
+    within = F.filter(
+        F.lit(list(range(max_epochs))),
+        lambda epoch: (_start(epoch) < target) & (_start(epoch) + size <= target),
+    )
+    rows = rows.withColumn("n_copies", F.size(within))
+    gaps = rows.groupBy("source_no").agg(F.expr("max(target) - sum(n_copies * size) AS gap"))
+    closing = (
+        rows.join(F.broadcast(gaps), "source_no")
+        .where("n_copies * source_size < target AND abs(size - gap) < gap")
+        .groupBy("source_no")
+        .agg(F.expr("min(struct(abs(size - gap), stretch, place)) AS closing"))
+    )
+    closes = F.expr("int(closing.stretch <=> stretch AND closing.place <=> place)")
+    joined = rows.join(F.broadcast(closing), "source_no", "left")
+    return joined.withColumn("n_copies", F.col("n_copies") + closes).drop("closing")

@@ -78,6 +78,9 @@ def test_the_plan_meets_the_targets_however_the_rows_are_partitioned(spark, rows
     share = (sum(sizes.values()) - 3 * sizes["B"]) / 6
     expected = {"B": 3 * sizes["B"], "a": 2 * share, "é": share, "｡": 0, "😀": 2 * share}
     assert {row["source"]: row["target"] for row in plan} == pytest.approx(expected | {None: share})
+    for source in ("é", "😀", None):
+        taken = sum(row["taken"] for row in plan if row["source"] == source)
+        assert taken == pytest.approx(expected.get(source, share), abs=3)
     assert len({shard for row in plan for shard in row["shards"]}) > 5
     assert_same_rows(rows_of(MIXTURE.plan(documents.repartition(7))), plan)
 
