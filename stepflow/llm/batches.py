@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -21,7 +21,10 @@ def text_slices(texts: pa.Array, n_bytes: int = _SLICE_BYTES) -> Iterator[slice]
     """Cut a column into runs of whole texts of about ``n_bytes``, to bound working memory."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     starts = run_starts((np.cumsum(sizes) - sizes) // n_bytes)
-    return (slice(*ends) for ends in pairwise([*starts.tolist(), len(texts)]))
+    for start, end in pairwise([*starts.tolist(), len(texts)]):
+        yield slice(start, end)
+        # Workers outlive their tasks, and what Arrow keeps for reuse is of no use to numpy.
+        pa.default_memory_pool().release_unused()
 
 
 def run_starts(*keys: np.ndarray) -> np.ndarray:

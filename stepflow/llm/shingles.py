@@ -132,8 +132,7 @@ def _postings_of(shingled: ShingleSets) -> tuple[Postings, np.ndarray]:
 def _shared_postings(postings: Postings) -> Postings:
     """The postings, by owner, of the tokens that are hot or have two owners, with their levels."""
     order = np.argsort(postings["token"])
-    counts = run_lengths(run_starts(postings["token"][order]), len(order))
-    may_be_shared = np.repeat(counts > 1, counts) | (postings["level"][order] > 0)
+    may_be_shared = _is_repeated(postings["token"][order]) | (postings["level"][order] > 0)
     postings = _distinct(_take(postings, order[may_be_shared]), "token", "owner")
     starts = run_starts(postings["token"])
     counts = run_lengths(starts, len(postings["token"]))
@@ -156,6 +155,12 @@ def _with_tokens(sets: pa.Table, postings: Postings, min_percent: int) -> pa.Tab
     return kept.append_column("tokens", pa.array(rarest_first, pa.list_(pa.int64())))
 
 
+def _is_repeated(ascending: np.ndarray) -> np.ndarray:
+    is_repeated = np.zeros(len(ascending), bool)
+    is_repeated[1:] = ascending[1:] == ascending[:-1]
+    return is_repeated | np.roll(is_repeated, -1)
+
+
 def _level(counts: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(counts)).astype(np.uint8)
 
@@ -187,5 +192,6 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Postings:
     fields = {name: bytearray() for name in _POSTING_TYPES}
     for batch in batches:
         for name, joined in fields.items():
-            joined.extend(b"".join(batch[name].to_pylist()))
+            for cell in batch[name]:
+                joined.extend(cell.as_buffer())
     return {name: np.frombuffer(fields[name], dtype) for name, dtype in _POSTING_TYPES.items()}
