@@ -1,6 +1,6 @@
 """Exact top-k inner products between blocks of vectors, and merging such partial results."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -67,18 +67,32 @@ class Matches(NamedTuple):
 
 
 def best_in_block(queries: Vectors, block: Vectors, k: int) -> Matches:
-    """Each query's ``k`` largest inner products with the vectors of other ids.
+    """Each query's ``k`` largest inner products with the vectors of other ids."""
+    return _best_of_products(queries, block, queries.matrix @ block.matrix.T, k)
 
-    A matrix product picks the contenders. Their scores are then summed in one fixed order, so
-    a pair scores the same in every block and equal vectors tie exactly.
+
+def best_in_lists(
+    queries: Vectors, block: Vectors, lists: Iterable[tuple[np.ndarray, np.ndarray]], k: int
+) -> Matches:
+    """The same within ``lists``: the positions of some queries and of the vectors they read."""
+    rough = np.full((len(queries.ids), len(block.ids)), -np.inf)
+    for rows, columns in lists:
+        rough[rows[:, None], columns] = queries.matrix[rows] @ block.matrix[columns].T
+    return _best_of_products(queries, block, rough, k)
+
+
+def _best_of_products(queries: Vectors, block: Vectors, rough: np.ndarray, k: int) -> Matches:
+    """``rough`` comes from matrix products, with minus infinity for the pairs not compared.
+
+    It only picks the contenders. Their scores are then summed in one fixed order, so a pair scores
+    the same in every block and equal vectors tie exactly.
     """
     width = block.matrix.shape[1]
-    is_other = queries.ids[:, None] != block.ids
-    rough = np.where(is_other, queries.matrix @ block.matrix.T, -np.inf)
+    rough[queries.ids[:, None] == block.ids] = -np.inf
     last = max(len(block.ids) - k, 0)
     largest_sum = np.abs(queries.matrix).sum(axis=1) * np.abs(block.matrix).max()
     bar = np.partition(rough, last, axis=1)[:, last] - 4 * width * np.finfo(float).eps * largest_sum
-    rows, columns = np.nonzero(is_other & ~(rough < bar[:, None]))
+    rows, columns = np.nonzero((rough != -np.inf) & ~(rough < bar[:, None]))
 
     scores, step = np.empty(len(rows)), max(1, _CELLS_PER_STEP // width)
     for start in range(0, len(rows), step):

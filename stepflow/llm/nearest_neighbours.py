@@ -15,7 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepflow.functions.arrays import in_runs
@@ -26,16 +26,18 @@ from stepflow.llm.inner_products import (
     PARTIAL_RESULTS,
     Vectors,
     best_in_block,
+    best_in_lists,
     merge_partial_results,
     packed_cells,
 )
+from stepflow.llm.shelves import SHELVES, by_list, pair_blocks, shelves_of
+from stepflow.operators.joins import lookup
 from stepflow.sources.scratch import materialize
-from stepflow.sources.tables import literal_table
 
-_LISTED = "vec_id BIGINT, cells BINARY, lists ARRAY<BIGINT>"
+_SHELVED = f"vec_id BIGINT, cells BINARY, shelves {SHELVES}"
 _SAMPLE_PER_LIST = 16
 _ROWS_PER_STEP = 4096
-_QUERIES_PER_STEP = 128
+_QUERIES_PER_STEP = 256
 
 
 @dataclass(frozen=True)
@@ -43,15 +45,15 @@ class IndexOptions:
     """How the index is built and searched.
 
     The centroids are fitted on a sample of at most ``max_sample_cells`` components, which also
-    bounds their number; beyond that, lists grow. Every vector is indexed, and a list longer than
-    ``block_rows`` is cut into blocks that are all read.
+    bounds their number; beyond that, lists grow. Every vector is indexed, and a shelf of lists with
+    more than ``block_rows`` vectors is cut into blocks that are all read.
     """
 
     list_size: int = 64
     max_sample_cells: int = 8_000_000
     max_replicas: int = 8
     closure: float = 1.15
-    block_rows: int = 1024
+    block_rows: int = 8192
     target_recall: float = 0.96
     calibration_queries: int = 256
     seed: int = 0
@@ -63,10 +65,10 @@ class VectorIndex:
 
     vectors: DataFrame
     postings: DataFrame
+    """Each vector once, with its ``lists``, nearest first; it is copied only on its way to them."""
     graph: CentroidGraph
     own_sizes: np.ndarray
     """Per list, the number of vectors whose nearest centroid it has."""
-    sizes: np.ndarray
     width: int
     options: IndexOptions
 
@@ -91,11 +93,12 @@ class VectorIndex:
             for batch in in_runs(batches, _ROWS_PER_STEP):
                 lifted = _lift(Vectors.of(batch, width).matrix, radius)
                 rows, lists = graph.lists_of(lifted, options.max_replicas, options.closure)
-                yield _with_lists(batch, width, np.split(lists, run_starts(rows)[1:]))
+                own_lists = np.split(lists, run_starts(rows)[1:])
+                yield _shelved(batch, width, own_lists).append_column("lists", pa.array(own_lists))
 
-        postings = _by_list(materialize(vectors.mapInArrow(post, _LISTED)))
-        own_sizes, sizes = _per_list(postings, graph, F.expr("count_if(place = 0)"), F.count("*"))
-        return cls(vectors, postings, graph, own_sizes, sizes, width, options)
+        postings = materialize(vectors.mapInArrow(post, f"{_SHELVED}, lists ARRAY<BIGINT>"))
+        own_sizes = _own_sizes(postings, len(graph.centroids))
+        return cls(vectors, postings, graph, own_sizes, width, options)
 
     def search(self, queries: DataFrame, k: int, ratio: float | None = None) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's best ``k`` found.
@@ -112,16 +115,20 @@ class VectorIndex:
             for batch in in_runs(batches, _QUERIES_PER_STEP):
                 points = _aim(Vectors.of(batch, width).matrix)
                 lists = [graph.search(point, ratio, own_sizes, k + 1) for point in points]
-                yield _with_lists(batch, width, lists)
+                yield _shelved(batch, width, lists)
 
         def compare(asking: pa.Table, block: pa.Table) -> pa.Table:
             if not len(asking) or not len(block):
                 return pa.table({})
-            found = best_in_block(Vectors.unpack(asking, width), Vectors.unpack(block, width), k)
-            return pa.table(found.per_query())
-
-        probes = _by_list(materialize(queries.mapInArrow(probe, _LISTED)))
-        asking, blocks = self._pair_blocks(probes)
+            stored, found = Vectors.unpack(block, width), []
+            for start in range(0, len(asking), _QUERIES_PER_STEP):
+                some = asking.slice(start, _QUERIES_PER_STEP)
+                best = best_in_lists(Vectors.unpack(some, width), stored, by_list(some, block), k)
+                found.append(best.per_query())
+            return pa.Table.from_batches(found)
+
+        probes = materialize(queries.mapInArrow(probe, _SHELVED))
+        asking, blocks = pair_blocks(probes, self._contenders(k), self.options.block_rows)
         partial = asking.cogroup(blocks).applyInArrow(compare, PARTIAL_RESULTS)
         return merge_partial_results(partial, k)
 
@@ -140,23 +147,19 @@ class VectorIndex:
         size, seed = self.options.calibration_queries, self.options.seed + 1
         sample = _sample(queries, queries.count(), size, self.width, seed)
         # At most calibration_queries * k rows, each with at most max_replicas lists.
-        wanted = (
-            self.postings.join(F.broadcast(self._search_exactly(sample, k)), "vec_id")
-            .groupBy("query_id", "vec_id")
-            .agg(F.collect_list("list_no"))
-            .collect()
-        )
+        nearest = self.postings.join(F.broadcast(self._search_exactly(sample, k)), "vec_id")
+        wanted = nearest.select("query_id", "lists").collect()
         if not wanted:
             return 1.0, 1.0
         points = dict(zip(sample.ids.tolist(), _aim(sample.matrix)))
-        needed = [self.graph.ratio_needed(points[query], lists) for query, _, lists in wanted]
+        needed = [self.graph.ratio_needed(points[query], lists) for query, lists in wanted]
         ratio = max(1.0, float(np.quantile(needed, self.options.target_recall))) + 1e-6
         while True:
             read = {
                 query: set(self.graph.search(point, ratio, self.own_sizes, k + 1).tolist())
                 for query, point in points.items()
             }
-            recall = np.mean([not read[query].isdisjoint(lists) for query, _, lists in wanted])
+            recall = np.mean([not read[query].isdisjoint(lists) for query, lists in wanted])
             if recall >= self.options.target_recall:
                 return ratio, float(recall)
             ratio += 0.1 * (ratio - 1) + 1e-3
@@ -170,30 +173,19 @@ class VectorIndex:
 
         return merge_partial_results(self.vectors.mapInArrow(compare, PARTIAL_RESULTS), k)
 
-    def _pair_blocks(self, probes: DataFrame) -> tuple[GroupedData, GroupedData]:
-        """Both sides grouped so that each block of a list meets each block of its queries."""
-        (n_probes,) = _per_list(probes, self.graph, F.count("*"))
-        n_blocks = np.maximum(-(-np.stack([n_probes, self.sizes]) // self.options.block_rows), 1)
-        probed = np.flatnonzero(n_probes)
-        layout = literal_table(
-            probes.sparkSession,
-            zip(probed.tolist(), *n_blocks[:, probed].tolist()),
-            "list_no BIGINT, n_query_blocks INT, n_list_blocks INT",
-        )
-
-        def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
-            return (
-                rows.join(F.broadcast(layout), "list_no")
-                .withColumn(own, F.pmod(F.hash("vec_id"), F.col(f"n_{own}s")))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
-                .select("list_no", "query_block", "list_block", "vec_id", "cells")
-                .groupBy("list_no", "query_block", "list_block")
-            )
-
-        return (
-            in_blocks(probes, "query_block", "list_block"),
-            in_blocks(self.postings, "list_block", "query_block"),
-        )
+    def _contenders(self, k: int) -> DataFrame:
+        """The indexed vectors, of each set of exact copies only the ``k + 1`` smallest ids.
+
+        Ties go to the smaller id, so no further copy can be among any query's best ``k``. Without
+        them a flood of copies costs its queries no more than an ordinary list.
+        """
+        keyed = self.postings.withColumn("content", F.unhex(F.md5("cells")))
+        # Spark applies this limit in every task before the shuffle, so no task gets all copies.
+        copy_no = F.row_number().over(Window.partitionBy("content").orderBy("vec_id"))
+        numbered = keyed.select("content", "vec_id", copy_no).toDF("content", "last_id", "copy_no")
+        limits = materialize(numbered.where(F.col("copy_no") == k + 1).drop("copy_no"))
+        limited = lookup(keyed, limits, ["content"], F.col("vec_id"), 3 * limits.count())
+        return limited.where("last_id IS NULL OR vec_id <= last_id")
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -233,19 +225,13 @@ def _aim(matrix: np.ndarray) -> np.ndarray:
     return np.column_stack([unit_rows(matrix), np.zeros(len(matrix))])
 
 
-def _with_lists(batch: pa.RecordBatch, width: int, lists: list[np.ndarray]) -> pa.RecordBatch:
-    cells = packed_cells(batch["embedding"], width)
-    return pa.record_batch({"vec_id": batch["vec_id"], "cells": cells, "lists": lists})
-
-
-def _by_list(listed: DataFrame) -> DataFrame:
-    """A vector is stored once with its lists, nearest first, and copied only on its way to them."""
-    return listed.select("vec_id", "cells", F.posexplode("lists").alias("place", "list_no"))
+def _shelved(batch: pa.RecordBatch, width: int, lists: list[np.ndarray]) -> pa.RecordBatch:
+    cells, shelves = packed_cells(batch["embedding"], width), shelves_of(lists)
+    return pa.record_batch({"vec_id": batch["vec_id"], "cells": cells, "shelves": shelves})
 
 
-def _per_list(rows: DataFrame, graph: CentroidGraph, *counts: Column) -> np.ndarray:
-    """One array per aggregate, indexed by list."""
-    found = np.zeros((len(counts), len(graph.centroids)), np.int64)
-    for list_no, *values in rows.groupBy("list_no").agg(*counts).collect():
-        found[:, list_no] = values
-    return found
+def _own_sizes(postings: DataFrame, n_lists: int) -> np.ndarray:
+    sizes = np.zeros(n_lists, np.int64)
+    for list_no, size in postings.groupBy(F.col("lists")[0]).count().collect():
+        sizes[list_no] = size
+    return sizes

@@ -1,12 +1,14 @@
 """The vector index against exact search."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stepflow.llm.centroid_graph import CentroidGraph, unit_rows
 from stepflow.llm.nearest_neighbours import IndexOptions, VectorIndex
 from stepflow.llm.queries import nearest_embeddings
+from stepflow.llm.shelves import by_list, shelves_of
 from stepflow.sources.tables import literal_table
 from tests.llm.corpus import stored_rows
 from tests.support import assert_same_rows, rows_of
@@ -73,6 +75,25 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, as_if_hug
     assert_same_rows(rows_of(found), [dict(zip(found.columns, row)) for row in expected])
 
 
+def test_a_row_goes_once_to_each_shelf_and_meets_only_its_own_lists():
+    shelves = shelves_of([np.array([130, 0, 63, 2]), np.array([64])]).to_pylist()
+    assert [[tuple(entry.values()) for entry in own] for own in shelves] == [
+        [(0, 0b101 - 2**63), (2, 0b100)],
+        [(1, 0b1)],
+    ]
+    queries = pa.table({"list_bits": [0b011, 0b001 - 2**63]})
+    vectors = pa.table({"list_bits": [0b100, 0b101, -(2**63)]})
+    meetings = [(rows.tolist(), columns.tolist()) for rows, columns in by_list(queries, vectors)]
+    assert meetings == [([0, 1], [1]), ([1], [2])]
+
+
+def test_among_many_copies_every_query_finds_the_smallest_other_ids(spark, as_if_huge):
+    vectors = table_of(spark, [(n, [3.0, 4.0] if n % 2 else [1.0, n / 100]) for n in range(90)])
+    found = VectorIndex.build(vectors).search(vectors, k=3).orderBy("query_id", "rank").collect()
+    expected = [[other for other in (1, 3, 5, 7) if other != n][:3] for n in range(90)]
+    assert np.reshape([row.vec_id for row in found], (90, 3)).tolist() == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     vectors = table_of(spark, rows)
