@@ -2,7 +2,9 @@
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +14,10 @@ from stepflow.sources.files import qualified
 
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION = b"WARC/1."
-_GZIP_MAGIC = b"\x1f\x8b\x08"
+_GZIP_MAGIC = re.compile(b"\x1f\x8b\x08")
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _TARGET_URI = re.compile(rb"\r\nwarc-target-uri:[ \t]*([^\r\n]*)", re.IGNORECASE)
-_INFLATE_BYTES = 1 << 16
+_STRETCH_BYTES = 1 << 16
 _BATCH_BYTES = 8 << 20
 _RECORD_TYPES = {
     "archive": pa.string(),
@@ -78,7 +80,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``archive`` (the path below ``folder``), ``offset``, the bytes of the ``record``, its
     ``url`` and ``is_well_formed``. The offset is that of the record's gzip member plus its place
     inside. Bytes that are no record come as a row too, up to the next record, so nothing is
-    skipped. A task holds one file at a time, which must be below 2 GB.
+    skipped. A task holds a file as it is stored, which must be below 2 GB, and inflates only as
+    much at a time as the next record needs.
     """
     n_leading = len(qualified(spark, folder).rstrip("/")) + 1
 
@@ -86,7 +89,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         rows, n_bytes = [], 0
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for offset, record, is_well_formed in split_records(content.as_py()):
+                for offset, record, is_well_formed in split_records(content.as_buffer()):
                     rows.append((path[n_leading:], offset, record, _url(record), is_well_formed))
                     n_bytes += len(record)
                     if n_bytes >= _BATCH_BYTES:
@@ -99,28 +102,43 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(parse, _RECORDS)
 
 
-def split_records(stored: bytes) -> Iterator[tuple[int, bytes, bool]]:
+def split_records(stored: bytes | pa.Buffer) -> Iterator[tuple[int, bytes, bool]]:
     """The offset and bytes of each record of a file, and whether its framing is right."""
-    for base, content in _members(stored):
-        start = 0
-        while start < len(content):
-            end = _record_end(content, start)
-            is_well_formed = end is not None
-            if not is_well_formed:
-                following = content.find(_VERSION, start + 1)
-                end = following if following >= 0 else len(content)
-            yield base + start, content[start:end], is_well_formed
-            start = end
-
-
-def _record_end(content: bytes, start: int) -> int | None:
-    if not content.startswith(_VERSION, start):
-        return None
-    block = content.find(_BLANK_LINE, start) + len(_BLANK_LINE)
-    length = _CONTENT_LENGTH.search(content, start, block)
-    if not length or not content.startswith(_BLANK_LINE, block + int(length[1])):
-        return None
-    return block + int(length[1]) + len(_BLANK_LINE)
+    for offset, stretches in groupby(_stretches(memoryview(stored).cast("B")), itemgetter(0)):
+        for record, is_well_formed in cut_records(stretch for _, stretch in stretches):
+            yield offset, record, is_well_formed
+            offset += len(record)
+
+
+def cut_records(stretches: Iterable[bytes]) -> Iterator[tuple[bytes, bool]]:
+    """The records of content that arrives in stretches, wherever those happen to end."""
+    pending, n_needed = bytearray(), 0
+    for stretch in chain(stretches, [None]):
+        is_complete = stretch is None
+        pending += stretch or b""
+        if is_complete or len(pending) >= n_needed:
+            while pending and (first := _first_record(pending, is_complete)):
+                end, is_well_formed = first
+                yield bytes(pending[:end]), is_well_formed
+                del pending[:end]
+            # Waiting for twice as much keeps the search through a long record linear.
+            n_needed = 2 * len(pending)
+
+
+def _first_record(content: bytearray, is_complete: bool) -> tuple[int, bool] | None:
+    """Its end and whether it is well formed, or None if that depends on bytes yet to come."""
+    if content.startswith(_VERSION):
+        header_end = content.find(_BLANK_LINE)
+        length = _CONTENT_LENGTH.search(content, 0, header_end + len(_BLANK_LINE))
+        end = header_end + int(length[1]) + 2 * len(_BLANK_LINE) if length else 0
+        if length and content.startswith(_BLANK_LINE, end - len(_BLANK_LINE)):
+            return end, True
+        if not is_complete and (header_end < 0 or end > len(content)):
+            return None
+    following = content.find(_VERSION, 1)
+    if following >= 0:
+        return following, False
+    return (len(content), False) if is_complete else None
 
 
 def _url(record: bytes) -> str | None:
@@ -128,22 +146,25 @@ def _url(record: bytes) -> str | None:
     return found[1].decode(errors="replace") if found else None
 
 
-def _members(stored: bytes) -> Iterator[tuple[int, bytes]]:
-    """The offset and content of each gzip member. What can't be inflated is passed on as it is."""
-    if stored.startswith(_VERSION):
-        yield 0, stored
+def _stretches(stored: memoryview) -> Iterator[tuple[int, bytes]]:
+    """The content in short stretches, each with the offset of its gzip member.
+
+    What can't be inflated is passed on as it is.
+    """
+    if stored[: len(_VERSION)] == _VERSION:
+        for start in range(0, len(stored), _STRETCH_BYTES):
+            yield 0, bytes(stored[start : start + _STRETCH_BYTES])
         return
     start = 0
     while start < len(stored):
-        inflater, parts, end = zlib.decompressobj(zlib.MAX_WBITS | 16), [], start
+        inflater, end = zlib.decompressobj(zlib.MAX_WBITS | 16), start
         try:
             while not inflater.eof and end < len(stored):
-                parts.append(inflater.decompress(stored[end : end + _INFLATE_BYTES]))
-                end = min(end + _INFLATE_BYTES, len(stored)) - len(inflater.unused_data)
+                yield start, inflater.decompress(stored[end : end + _STRETCH_BYTES])
+                end = min(end + _STRETCH_BYTES, len(stored)) - len(inflater.unused_data)
         except zlib.error:
-            following = stored.find(_GZIP_MAGIC, max(end, start + 1))
-            following = following if following >= 0 else len(stored)
-            parts.append(stored[end:following])
+            magic = _GZIP_MAGIC.search(stored, max(end, start + 1))
+            following = magic.start() if magic else len(stored)
+            yield start, bytes(stored[end:following])
             end = following
-        yield start, b"".join(parts)
         start = end

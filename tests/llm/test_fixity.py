@@ -1,6 +1,7 @@
 """WARC files and their audit. The pages are made up, and the damage is done on purpose."""
 
 import gzip
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stepflow.llm.fixity import FixityTrees
 from stepflow.llm.tables import SCHEMAS
-from stepflow.llm.warc import archive_pages, read_warc, split_records, write_warc
+from stepflow.llm.warc import archive_pages, cut_records, read_warc, split_records, write_warc
 from stepflow.sources.tables import literal_table
 from tests.support import rows_of
 
@@ -63,6 +64,28 @@ def test_every_byte_of_a_damaged_file_is_in_exactly_one_row(parts):
     assert [offset for offset, _, _ in found] == offsets(records)[:-1]
 
 
+@given(
+    st.lists(st.sampled_from([*RECORDS[:3], RECORDS[0][:30], RECORDS[0][:70]]) | st.binary()),
+    st.integers(1, 300),
+)
+def test_records_are_the_same_however_their_bytes_arrive(parts, step):
+    content = b"".join(parts)
+    stretches = [content[start : start + step] for start in range(0, len(content), step)]
+    assert list(cut_records(stretches)) == list(cut_records([content]))
+
+
+def test_a_file_gzipped_whole_is_never_inflated_whole():
+    content = b"".join(record_of(n, b"%d " % n**3 * 100) for n in range(40_000))
+    stored = gzip.compress(content, compresslevel=1)
+    tracemalloc.start()
+    try:
+        n_intact = sum(is_well_formed for _, _, is_well_formed in split_records(stored))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_intact == 40_000 and peak < len(content) / 3
+
+
 @pytest.mark.parametrize("at", [0, 30, len(MEMBERS[5]) - 6])
 def test_a_broken_gzip_member_spoils_no_other(at):
     found = list(split_records(flipped(MEMBERS, 5, at)))
