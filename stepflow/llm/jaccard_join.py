@@ -9,10 +9,11 @@
    and only groups that pass are opened.
 5. An opened pair of groups yields a spanning forest and link counts, never the pairs themselves.
 
-No step loses a link. Shingles and sets are compared by their 64-bit hashes.
+No step loses a link. Counting links takes every qualifying pair of groups; deduplication skips
+those that are known to be connected. Shingles and sets are compared by their 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +23,17 @@ from pyspark.sql import functions as F
 
 from stepflow.functions.columns import unused_name
 from stepflow.llm.components import connected_components
+from stepflow.llm.group_pairs import (
+    NO_FAMILY,
+    candidate_pairs,
+    neighbouring_pairs,
+    pairs_across_families,
+    with_members,
+)
 from stepflow.llm.shingles import describe_sets, shared_tokens
 from stepflow.llm.token_groups import TokenGroup
-from stepflow.operators.joins import salted_lookup, shuffle_partitions
-from stepflow.sizing import broadcast_if_small, never_broadcast
+from stepflow.operators.joins import salted_lookup
+from stepflow.sizing import broadcast_if_small
 from stepflow.sources.scratch import materialize
 
 _TOKENS_PER_BATCH = 1_000_000
@@ -39,13 +47,15 @@ class JaccardJoin:
     words than ``width`` is one shingle. A null text, or one without words, links with nothing.
 
     A group holds at most ``group_members`` sets and, unless it is one long document,
-    ``group_tokens`` tokens. These two steer the size of tasks, never the result.
+    ``group_tokens`` tokens. More than ``flood_groups`` groups of alike sets are a flood, which
+    ``deduplicate`` connects in a pass of its own. These three steer the work, never the result.
     """
 
     width: int = 5
     min_percent: int = 80
     group_members: int = 512
     group_tokens: int = 250_000
+    flood_groups: int = 64
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.min_percent <= 100:
@@ -58,7 +68,7 @@ class JaccardJoin:
         don't count. ``n_links`` is the number of other rows it links with. A repeated row is a
         copy like any other. Only ``doc_id`` and ``text`` are read.
         """
-        linked = self._classify(documents.select("doc_id", "text"))
+        linked = self._classify(documents.select("doc_id", "text"), self._all_links)
         return linked.select(
             "doc_id",
             "n_shingles",
@@ -73,7 +83,7 @@ class JaccardJoin:
         """
         key, own = unused_name(documents, "fingerprint"), F.struct("doc_id", "text_hash")
         exceptions = materialize(
-            self._classify(documents.select("doc_id", "text"))
+            self._classify(documents.select("doc_id", "text"), self._connecting_links)
             .groupBy(own.alias(key), (F.coalesce("first", own) == own).alias("is_first"))
             .count()
             .where("NOT is_first OR count > 1")
@@ -86,8 +96,8 @@ class JaccardJoin:
             kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
         return kept.drop(key)
 
-    def _classify(self, texts: DataFrame) -> DataFrame:
-        """Every row with ``n_links`` and its component's ``first`` row, if it has any link."""
+    def _classify(self, texts: DataFrame, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Every row with the ``n_links`` found and, if any, its component's ``first`` row."""
         hashed = texts.withColumn("text_hash", F.xxhash64("text"))
         rows = materialize(describe_sets(hashed, self.width))
         precedence = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "text_hash")
@@ -100,11 +110,29 @@ class JaccardJoin:
                 F.min(precedence).alias("first"),
             )
         )
-        groups = self._group(materialize(shared_tokens(texts, sets, self.width, self.min_percent)))
-        forest = materialize(self._open(_candidate_groups(materialize(groups))))
+        shared = materialize(shared_tokens(texts, sets, self.width, self.min_percent))
+        forest = materialize(link(shared.withColumn("family", F.lit(NO_FAMILY).cast("long"))))
         classes = _describe_classes(sets, forest)
         return salted_lookup(rows, classes, ["set_id"], F.struct("doc_id", "text_hash"))
 
+    def _all_links(self, sets: DataFrame) -> DataFrame:
+        groups = self._group(sets)
+        return self._open(with_members(candidate_pairs(groups), groups))
+
+    def _connecting_links(self, sets: DataFrame) -> DataFrame:
+        """Links that give the same components as all links do, but not their number.
+
+        Opening a flood's groups in a chain connects most of it. These sets are regrouped as a
+        family, inside which nothing is left to find, and the rest still meets every candidate.
+        """
+        groups = self._group(sets)
+        if not groups.groupBy("key").count().where(F.col("count") > self.flood_groups).count():
+            return self._open(with_members(candidate_pairs(groups), groups))
+        chain = materialize(self._open(with_members(neighbouring_pairs(groups), groups)))
+        groups = self._group(materialize(_with_families(sets, chain, self.group_members)))
+        remaining = materialize(pairs_across_families(groups))
+        return chain.union(self._open(with_members(remaining, groups, salted=True)))
+
     def _group(self, sets: DataFrame) -> DataFrame:
         """Sets with the same extreme token are likely to be similar, and form the groups.
 
@@ -113,43 +141,45 @@ class JaccardJoin:
         """
         n_common = F.ceil(F.col("n_shingles") * self.min_percent / 100).cast("int")
         keyed = sets.withColumn("key", F.array_max(F.slice("tokens", -n_common, n_common)))
-        order = ("key", "n_shingles", "set_id")
+        order = ("family", "key", "n_shingles", "set_id")
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             groups, n_tokens = [], 0
-            for members in self._runs(batches):
-                groups.append(TokenGroup.of(members, self.min_percent))
-                n_tokens += len(groups[-1].tokens)
+            for label, members in self._runs(batches):
+                group = TokenGroup.of(members, self.min_percent)
+                groups.append((*label, group))
+                n_tokens += len(group.tokens)
                 if n_tokens >= _TOKENS_PER_BATCH:
-                    yield pa.record_batch({"members": TokenGroup.to_column(groups)})
+                    yield _to_batch(groups)
                     groups, n_tokens = [], 0
             if groups:
-                yield pa.record_batch({"members": TokenGroup.to_column(groups)})
+                yield _to_batch(groups)
 
-        return (
+        return materialize(
             keyed.repartitionByRange(*order)
             .sortWithinPartitions(*order)
-            .mapInArrow(build, f"members {TokenGroup.SCHEMA}")
+            .mapInArrow(build, f"family BIGINT, key BIGINT, members {TokenGroup.SCHEMA}")
             .withColumn("group_id", F.col("members.set_ids")[0])
         )
 
-    def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        """Cut sorted sets wherever the key changes or a group is full."""
-        members, n_tokens, group_key = [], 0, None
+    def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
+        """Cut sorted sets wherever their label, the family and key, changes or a group is full."""
+        members, n_tokens, group_label = [], 0, None
         for batch in batches:
             scalars = (batch[name].to_pylist() for name in ("set_id", "n_shingles", "copies"))
-            for key, cell, *member in zip(batch["key"].to_pylist(), batch["tokens"], *scalars):
+            labels = zip(batch["family"].to_pylist(), batch["key"].to_pylist())
+            for label, cell, *member in zip(labels, batch["tokens"], *scalars):
                 tokens = cell.values.to_numpy()
                 is_full = (
                     len(members) == self.group_members or n_tokens + len(tokens) > self.group_tokens
                 )
-                if members and (is_full or key != group_key):
-                    yield members
+                if members and (is_full or label != group_label):
+                    yield group_label, members
                     members, n_tokens = [], 0
                 members.append((*member, tokens))
-                n_tokens, group_key = n_tokens + len(tokens), key
+                n_tokens, group_label = n_tokens + len(tokens), label
         if members:
-            yield members
+            yield group_label, members
 
     def _open(self, pairs: DataFrame) -> DataFrame:
         """For each linked set of each pair of groups: a set it reaches and its links there."""
@@ -164,17 +194,19 @@ class JaccardJoin:
         return pairs.mapInArrow(open_pairs, "set_id BIGINT, reaches BIGINT, n_links BIGINT")
 
 
-def _candidate_groups(groups: DataFrame) -> DataFrame:
-    """The ``query`` and ``target`` groups, each pair once, where a probe hits the union."""
-    matrix = groups.select(F.col("group_id").alias("target_id"), F.explode("members.tokens"))
-    probes = groups.select(F.col("group_id").alias("query_id"), F.explode("members.probes"))
-    hits = probes.join(never_broadcast(matrix), "col").where("query_id <= target_id")
-    pairs = hits.select("query_id", "target_id").distinct()
-    for side in ("query", "target"):
-        members = groups.select(F.col("group_id").alias(f"{side}_id"), F.col("members").alias(side))
-        pairs = pairs.join(never_broadcast(members), f"{side}_id")
-    n_tasks = shuffle_partitions(groups.sparkSession)
-    return pairs.repartition(n_tasks, "query_id", "target_id").select("query", "target")
+def _to_batch(labelled: list[tuple[int, int, TokenGroup]]) -> pa.RecordBatch:
+    families, keys, groups = zip(*labelled)
+    members = TokenGroup.to_column(groups)
+    return pa.record_batch({"family": families, "key": keys, "members": members})
+
+
+def _with_families(sets: DataFrame, forest: DataFrame, min_size: int) -> DataFrame:
+    """Name each set's ``family`` after its tree in ``forest``, if that exceeds ``min_size``."""
+    roots = connected_components(forest.select("set_id", "reaches")).toDF("set_id", "root")
+    large = roots.groupBy("root").count().where(F.col("count") >= min_size)
+    names = materialize(large.select("root", F.col("root").alias("family")))
+    families = salted_lookup(roots, names, ["root"], F.col("set_id")).drop("root").union(names)
+    return sets.drop("family").join(families, "set_id", "left").fillna({"family": NO_FAMILY})
 
 
 def _forest(query: TokenGroup, target: TokenGroup, min_percent: int) -> np.ndarray:

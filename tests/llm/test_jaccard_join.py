@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from stepflow.llm.components import connected_components
+from stepflow.llm.group_pairs import NO_FAMILY, neighbouring_pairs, pairs_across_families
 from stepflow.llm.jaccard_join import JaccardJoin
 from stepflow.llm.queries import near_duplicate_components
 from stepflow.sources.tables import literal_table
@@ -95,6 +96,28 @@ def test_the_first_row_of_each_component_stays_with_its_columns(spark):
     assert_same_rows(rows_of(kept), [rows_of(documents)[n] for n in (1, 4, 5, 6, 7, 8)])
 
 
+def test_connecting_floods_first_keeps_the_rows_that_all_pairs_keep(spark, rows):
+    numbered = list(enumerate(text for _, text in rows))
+    join = JaccardJoin(3, 80, group_members=5, flood_groups=2)
+    kept = join.deduplicate(documents_of(spark, numbered, "family", "key"))
+    firsts = {row["component_id"] for row in join_all_pairs(numbered, 3, 80)}
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == sorted(firsts)
+
+
+def test_the_pairs_of_a_flood_grow_with_its_groups_and_not_with_their_square(spark):
+    members = {"sizes": [9], "tokens": [1, 2], "probes": [1]}
+    flood = [(n, 7, 1, members) for n in range(50)]
+    groups = literal_table(
+        spark,
+        [*flood, (50, NO_FAMILY, 2, members)],
+        "group_id BIGINT, family BIGINT, key BIGINT,"
+        " members STRUCT<sizes ARRAY<BIGINT>, tokens ARRAY<BIGINT>, probes ARRAY<BIGINT>>",
+    )
+    chain = [*((n, n + 1) for n in range(49)), (49, 49)]
+    assert sorted(neighbouring_pairs(groups).collect()) == chain
+    assert sorted(pairs_across_families(groups).collect()) == [(n, 50) for n in range(51)]
+
+
 def test_no_documents_give_no_components(spark):
     assert not rows_of(JaccardJoin().components(documents_of(spark, [])))
 
