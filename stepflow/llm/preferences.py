@@ -1,7 +1,8 @@
 """Formatting chosen and rejected conversations as a shared prompt with two masked completions."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ _PAIRS = (
     " rejected STRING, rejected_ids ARRAY<INT>, rejected_mask ARRAY<BOOLEAN>"
 )
 _PAIRS_PER_BATCH = 256
+_REMEMBERED_TEXTS = 32
+
+Encode = Callable[[str], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -39,9 +43,14 @@ class ChatTemplate:
     marker_ids: tuple[int, int] | None = None
     trained_roles: tuple[str, ...] = ("assistant",)
 
-    def render(self, turns: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
-        """The text, the token ids and the loss mask of turns with a ``role`` and a ``text``."""
-        encode, size = self.encoder.encode, self.encoder.vocabulary_size
+    def render(
+        self, turns: list[dict], encode: Encode | None = None
+    ) -> tuple[str, np.ndarray, np.ndarray]:
+        """The text, the token ids and the loss mask of turns with a ``role`` and a ``text``.
+
+        ``encode`` may be a cached form of the encoder's own method.
+        """
+        encode, size = encode or self.encoder.encode, self.encoder.vocabulary_size
         opening_id, closing_id = self.marker_ids or (size, size + 1)
         texts, runs, is_trained = [], [[]], [False]
         for turn in turns:
@@ -83,17 +92,20 @@ def format_preferences(
         parts = parts.unionByName(_long_parts(flagged.where("is_long"), turns_per_row))
     schema = to_arrow_schema(StructType.fromDDL(_PAIRS))
 
-    def render_pair(row: dict) -> tuple:
+    def render_pair(row: dict, encode: Encode) -> tuple:
         shared = row["n_shared"]
-        prompt, prompt_ids, _ = template.render(row["chosen"][:shared])
-        endings = (cell for side in _SIDES for cell in template.render(row[side][shared:]))
+        prompt, prompt_ids, _ = template.render(row["chosen"][:shared], encode)
+        endings = (cell for side in _SIDES for cell in template.render(row[side][shared:], encode))
         return row["pair"]["conv_id"], row["part"], shared, prompt, prompt_ids, *endings
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Roles and line breaks come in every turn, and many turns come on both sides of a pair.
+        encode = lru_cache(_REMEMBERED_TEXTS)(template.encoder.encode)
         for batch in batches:
             for start in range(0, len(batch), _PAIRS_PER_BATCH):
                 rows = batch.slice(start, _PAIRS_PER_BATCH).to_pylist()
-                yield pa.record_batch(list(zip(*map(render_pair, rows))), schema)
+                rendered = (render_pair(row, encode) for row in rows)
+                yield pa.record_batch(list(zip(*rendered)), schema)
 
     return parts.mapInArrow(render, _PAIRS)
 
