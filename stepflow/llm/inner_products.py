@@ -1,6 +1,6 @@
 """Exact top-k inner products between blocks of vectors, and merging such partial results."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,9 @@ class Vectors(NamedTuple):
         matrix = np.frombuffer(cells, f"f{len(cells) // (len(rows) * width)}").reshape(-1, width)
         return cls(rows["vec_id"].to_numpy(), matrix.astype(np.float64))
 
+    def take(self, chosen: np.ndarray) -> "Vectors":
+        return Vectors(self.ids[chosen], self.matrix[chosen])
+
 
 def packed_cells(embeddings: pa.Array, width: int) -> pa.Array:
     """Each vector as the bytes of its floats, which Spark moves far faster than an array."""
@@ -44,6 +47,10 @@ class Matches(NamedTuple):
     vec_ids: np.ndarray
     scores: np.ndarray
 
+    @classmethod
+    def none(cls) -> "Matches":
+        return cls(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
     def take(self, chosen: np.ndarray) -> "Matches":
         return Matches(*(column[chosen] for column in self))
 
@@ -66,33 +73,24 @@ class Matches(NamedTuple):
         return pa.record_batch(columns, ["query_id", "rank", "vec_id", "score"])
 
 
-def best_in_block(queries: Vectors, block: Vectors, k: int) -> Matches:
-    """Each query's ``k`` largest inner products with the vectors of other ids."""
-    return _best_of_products(queries, block, queries.matrix @ block.matrix.T, k)
-
-
-def best_in_lists(
-    queries: Vectors, block: Vectors, lists: Iterable[tuple[np.ndarray, np.ndarray]], k: int
+def best_in_block(
+    queries: Vectors, block: Vectors, k: int, is_read: np.ndarray | bool = True
 ) -> Matches:
-    """The same within ``lists``: the positions of some queries and of the vectors they read."""
-    rough = np.full((len(queries.ids), len(block.ids)), -np.inf)
-    for rows, columns in lists:
-        rough[rows[:, None], columns] = queries.matrix[rows] @ block.matrix[columns].T
-    return _best_of_products(queries, block, rough, k)
-
-
-def _best_of_products(queries: Vectors, block: Vectors, rough: np.ndarray, k: int) -> Matches:
-    """``rough`` comes from matrix products, with minus infinity for the pairs not compared.
+    """Each query's ``k`` largest inner products with the vectors of other ids.
 
-    It only picks the contenders. Their scores are then summed in one fixed order, so a pair scores
-    the same in every block and equal vectors tie exactly.
+    ``is_read`` may say, per query and vector, which pairs count. A matrix product picks the
+    contenders. Their scores are then summed in one fixed order, so a pair scores the same in every
+    block and equal vectors tie exactly.
     """
+    if not len(block.ids):
+        return Matches.none()
     width = block.matrix.shape[1]
-    rough[queries.ids[:, None] == block.ids] = -np.inf
+    counts = is_read & (queries.ids[:, None] != block.ids)
+    rough = np.where(counts, queries.matrix @ block.matrix.T, -np.inf)
     last = max(len(block.ids) - k, 0)
     largest_sum = np.abs(queries.matrix).sum(axis=1) * np.abs(block.matrix).max()
     bar = np.partition(rough, last, axis=1)[:, last] - 4 * width * np.finfo(float).eps * largest_sum
-    rows, columns = np.nonzero((rough != -np.inf) & ~(rough < bar[:, None]))
+    rows, columns = np.nonzero(counts & ~(rough < bar[:, None]))
 
     scores, step = np.empty(len(rows)), max(1, _CELLS_PER_STEP // width)
     for start in range(0, len(rows), step):
@@ -105,7 +103,7 @@ def merge_partial_results(partial: DataFrame, k: int) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, holding one batch at a time."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        unfinished = Matches.none()
         for batch in batches:
             query_ids = batch["query_id"].take(batch["vec_ids"].value_parent_indices())
             columns = (query_ids, batch["vec_ids"].flatten(), batch["scores"].flatten())

@@ -26,18 +26,17 @@ from stepflow.llm.inner_products import (
     PARTIAL_RESULTS,
     Vectors,
     best_in_block,
-    best_in_lists,
     merge_partial_results,
     packed_cells,
 )
-from stepflow.llm.shelves import SHELVES, by_list, pair_blocks, shelves_of
+from stepflow.llm.shelves import SHELVES, pair_blocks, read_by, shelves_of
 from stepflow.operators.joins import lookup
 from stepflow.sources.scratch import materialize
 
 _SHELVED = f"vec_id BIGINT, cells BINARY, shelves {SHELVES}"
 _SAMPLE_PER_LIST = 16
 _ROWS_PER_STEP = 4096
-_QUERIES_PER_STEP = 256
+_QUERIES_PER_STEP = 64
 
 
 @dataclass(frozen=True)
@@ -123,7 +122,8 @@ class VectorIndex:
             stored, found = Vectors.unpack(block, width), []
             for start in range(0, len(asking), _QUERIES_PER_STEP):
                 some = asking.slice(start, _QUERIES_PER_STEP)
-                best = best_in_lists(Vectors.unpack(some, width), stored, by_list(some, block), k)
+                wanted, is_read = read_by(some, block)
+                best = best_in_block(Vectors.unpack(some, width), stored.take(wanted), k, is_read)
                 found.append(best.per_query())
             return pa.Table.from_batches(found)
 

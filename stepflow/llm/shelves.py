@@ -4,8 +4,6 @@ Lists with near numbers have near centroids, so the lists of a vector or a query
 It travels once to each of them, with a bit for every list it has there.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -62,9 +60,8 @@ def pair_blocks(
     return in_blocks("query_block", "vector_block"), in_blocks("vector_block", "query_block")
 
 
-def by_list(queries: pa.Table, vectors: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each list of a shelf that both sides have, the positions of its queries and vectors."""
+def read_by(queries: pa.Table, vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of a shelf's vectors that any of the queries reads, and which reads which."""
     asking, stored = queries["list_bits"].to_numpy(), vectors["list_bits"].to_numpy()
-    in_both = np.bitwise_or.reduce(asking) & np.bitwise_or.reduce(stored)
-    for bit in _BITS[(_BITS & in_both) != 0]:
-        yield np.flatnonzero(asking & bit), np.flatnonzero(stored & bit)
+    wanted = np.flatnonzero(stored & np.bitwise_or.reduce(asking))
+    return wanted, (asking[:, None] & stored[wanted]) != 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stepflow.llm.centroid_graph import CentroidGraph, unit_rows
 from stepflow.llm.nearest_neighbours import IndexOptions, VectorIndex
 from stepflow.llm.queries import nearest_embeddings
-from stepflow.llm.shelves import by_list, shelves_of
+from stepflow.llm.shelves import read_by, shelves_of
 from stepflow.sources.tables import literal_table
 from tests.llm.corpus import stored_rows
 from tests.support import assert_same_rows, rows_of
@@ -83,8 +83,8 @@ def test_a_row_goes_once_to_each_shelf_and_meets_only_its_own_lists():
     ]
     queries = pa.table({"list_bits": [0b011, 0b001 - 2**63]})
     vectors = pa.table({"list_bits": [0b100, 0b101, -(2**63)]})
-    meetings = [(rows.tolist(), columns.tolist()) for rows, columns in by_list(queries, vectors)]
-    assert meetings == [([0, 1], [1]), ([1], [2])]
+    wanted, is_read = read_by(queries, vectors)
+    assert wanted.tolist() == [1, 2] and is_read.tolist() == [[True, False], [True, True]]
 
 
 def test_among_many_copies_every_query_finds_the_smallest_other_ids(spark, as_if_huge):
