@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepflow.llm.filter_audit import FilterAudit, text_counts
+from stepflow.llm.fixed_point import quantized, scaled_deviation
 from stepflow.llm.jaccard_join import JaccardJoin
+from stepflow.llm.main_text import extract_main_text
 from stepflow.llm.mixing import Mixture, repeating_weights
 from stepflow.llm.nearest_neighbours import VectorIndex
 from stepflow.llm.packing import cut_into_pieces, pack
@@ -12,7 +15,9 @@ from stepflow.llm.secret_scan import BASE_RULES, find_secrets
 from stepflow.llm.tables import read_corpus_table, tokenizer_file
 from stepflow.llm.tokenizer import TextEncoder
 from stepflow.llm.url_filter import UrlRule, judge_urls
+from stepflow.llm.whitening import Whitening, is_finite_vector
 from stepflow.llm.wordpiece import PieceAutomaton, count_tokens
+from stepflow.sources.scratch import materialize
 
 URL_RULES = (
     UrlRule("allow", "org", "/"),
@@ -85,3 +90,46 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: allow or block, by the longest fitting rule or else by the learned URL model."""
     pages = read_corpus_table(spark, folder, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).drop("url")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, cut to steps of 1/256: four whitened components, fitted with copies as one."""
+    vector = F.col("embedding")
+    embeddings = read_corpus_table(spark, folder, "embeddings").where(is_finite_vector(vector))
+    rounded = embeddings.select("vec_id", quantized(vector, 256).alias("embedding"))
+    distinct = materialize(rounded.select(vector).distinct())
+    whitening = Whitening.fit(distinct, n_components=4)
+    rows = whitening.apply(rounded).withColumn(
+        "deviation", scaled_deviation(vector, distinct, whitening.n_rows)
+    )
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("no", "value")).select(
+        "vec_id",
+        (F.col("no") + 1).alias("component"),
+        F.lit(whitening.n_rows).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(explained, "no").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: the text of its article, without markup and without all that surrounds it."""
+    pages = read_corpus_table(spark, folder, "pages", spread=True)
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: what five common cleaning filters remove at each step of each of their orders."""
+    text = F.col("text")
+    counts = text_counts(text)
+    failures = {
+        "A": counts["n_words"] < 200,
+        "B": 100 * counts["n_distinct_words"] < 50 * counts["n_words"],
+        "C": 100 * counts["n_capitals"] > 2 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    documents = read_corpus_table(spark, folder, "documents")
+    labels = read_corpus_table(spark, folder, "labels")
+    return FilterAudit(failures, copy_filter="E").report(documents, labels, F.col("source"))

@@ -8,6 +8,7 @@ from stepflow.sources.tables import read_parquet, table_path
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
+    "labels": "doc_id BIGINT, quality BIGINT, toxic BIGINT",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
     # Vectors come in single or double precision, so their type is read from the files.
