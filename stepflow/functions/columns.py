@@ -1,6 +1,10 @@
-"""Addressing columns whose names come from a file header or a caller."""
+"""Addressing columns, and stating texts, that come from a file or a caller."""
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
@@ -14,3 +18,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array that is a single literal, however many thousands of texts it holds."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stepflow.functions.columns import text_array
+
 STEP_SEPARATOR = "-"
 DRUG_SEPARATOR = "*"
 TIME_SEPARATOR = "+"
@@ -20,9 +22,12 @@ _PREFIX_BLOCK = 64
 
 
 def pieces(text: Column, separators: str) -> Column:
-    """The non-empty pieces between separators, stripped of Unicode white space; none for null."""
+    """The non-empty pieces between separators; none for null.
+
+    Unicode white space and the separator controls U+001C to U+001F are stripped from their ends.
+    """
     cut = re.escape(separators)
-    edge = rf"[^{cut}\p{{IsWhite_Space}}]"
+    edge = rf"[^{cut}\p{{IsWhite_Space}}\x1C-\x1F]"
     piece = rf"{edge}(?:[^{cut}]*{edge})?"
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(piece), 0)
 
@@ -49,7 +54,7 @@ def totals_before(values: str) -> Column:
 
 def drug_numbers(drugs: Column, vocabulary: Sequence[str]) -> Column:
     """The ascending, distinct vocabulary numbers of an array of drugs; unknown drugs have none."""
-    names = F.lit(list(vocabulary)).cast("array<string>")
+    names = text_array(vocabulary)
     numbers = F.transform(drugs, lambda drug: F.array_position(names, drug).cast("int") - 1)
     return F.sort_array(F.array_remove(F.array_distinct(numbers), -1))
 

@@ -15,7 +15,7 @@ def present(column: str) -> str:
 
 
 def _split(text: str, separator: str) -> str:
-    space = r"[\t-\r\x{85}\p{Z}]+"
+    space = r"[\t-\r\x1C-\x1F\x{85}\p{Z}]+"
     stripped = f"regexp_replace(piece, '^{space}|{space}$', '', 'g')"
     return f"""list_filter(
         list_transform(string_split(coalesce({text}, ''), '{separator}'), lambda piece: {stripped}),
@@ -137,3 +137,15 @@ STORED_STEPS = f"""{WITH_STEPS}
 SELECT record_id, step, padmno, drug_combo_raw, drug_list, step_time, prev_combo_raw,
     prev_drug_list, prev_step_time, cumulative_time_before_step, drug_path_value, step_time_scaled
 FROM steps"""
+
+
+def _set_headers(prefix: str, drugs: str) -> str:
+    return f"list_transform(list_sort(list_distinct({drugs})), lambda drug: '{prefix}_' || drug)"
+
+
+EXPORTED_STEPS = f"""{WITH_STEPS}
+SELECT record_id, step, padmno, drug_path_value, step_time, step_time_scaled,
+    {_set_headers("target", "drugs")} AS target_columns,
+    {_set_headers("prev", "prev_drugs")} AS prev_columns,
+    (SELECT count(*) FROM vocabulary)::INT AS n_target_columns
+FROM steps"""
