@@ -1,6 +1,8 @@
 """Small files on whatever file system a path names, reached through Spark's Hadoop client."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -31,15 +33,84 @@ def extent(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder that Spark's readers would see; none if it isn't there."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The files and folders below ``folder`` that Spark's readers pass over, with their bytes."""
+    root = qualified(spark, folder).rstrip("/")
+    found, parents = {}, root
+
+    def matches(pattern: str) -> Any:
+        file_system, location = _locate(spark, pattern)
+        return file_system.globStatus(location) or []
+
+    while matches(parents):
+        for entry in (status.getPath() for status in matches(f"{parents}/[_.]*")):
+            # A name with "=" is read as a partition value even after an underscore.
+            if entry.getName().startswith(".") or "=" not in entry.getName():
+                found[entry.toString()[len(root) + 1 :]] = extent(spark, entry.toString())[1]
+        parents += "/[^_.]*"
+    return found
+
+
+def fresh_path(parent: str, label: str) -> str:
+    """A path under ``parent`` that nothing has used yet."""
+    return f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+
+
 def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a fresh name that is removed again when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+    path = fresh_path(parent, label)
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a folder with a fresh name that is removed again when the block ends."""
+    path = fresh_path(parent, label)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def put_in_place(spark: SparkSession, staged: str, path: str) -> None:
+    """Make a finished file the content of ``path``, in one step where the file system can."""
+    (_, source), (file_system, target) = _locate(spark, staged), _locate(spark, path)
+    file_system.mkdirs(target.getParent())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(file_system.makeQualified(source), file_system.makeQualified(target), how)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Set the content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Set the content of a file to one JSON document."""
+    write_bytes(spark, path, json.dumps(document, ensure_ascii=False, indent=1).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load one JSON document."""
     file_system, location = _locate(spark, path)
@@ -54,10 +125,6 @@ def create_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a new JSON document that appears whole or not at all, and never replaces one."""
     file_system, location = _locate(spark, path)
     pending = location.suffix(f".{uuid4().hex}.pending")
-    stream = file_system.create(pending, False)
-    try:
-        stream.write(json.dumps(document, ensure_ascii=False, indent=1).encode())
-    finally:
-        stream.close()
+    write_json(spark, pending.toString(), document)
     if file_system.exists(location) or not file_system.rename(pending, location):
         raise FileExistsError(path)

@@ -1,10 +1,14 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepflow.sources.files import make_session_folder
+from stepflow.sources.files import fresh_path, make_session_folder, temporary_folder
+
+_SCOPE = "stepflow.scratchScope"
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -23,6 +27,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return make_session_folder(spark, _checkpoint_root(spark), "stepflow")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the tables materialized in the block last only that long, as an endless stream must."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with temporary_folder(spark, _checkpoint_root(spark), "stepflow") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read from there.
 
@@ -30,6 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     size when it chooses between a broadcast and a shuffled join.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    path = fresh_path(scope, "rows") if scope else f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
