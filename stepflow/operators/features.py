@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql.types import NumericType
 from stepflow.domain import RECORD_COLUMNS
 from stepflow.functions.columns import quoted
 from stepflow.functions.missing import finite, present_text
+from stepflow.operators.joins import lookup
 from stepflow.operators.ordering import number_distinct
 from stepflow.operators.quantiles import exact_quantiles, order_statistics
 from stepflow.operators.steps import PARSED, patient_number
@@ -84,6 +87,13 @@ def approximate_medians(records: DataFrame, rank_error: float = 0.0005) -> DataF
     return literal_table(records.sparkSession, rows, schema)
 
 
+class DictionarySize(NamedTuple):
+    """The entries of one feature's dictionary, and the room they take in cells of eight bytes."""
+
+    n_categories: int = 0
+    n_cells: int = 0
+
+
 @dataclass(frozen=True)
 class FeatureCleaner:
     """Fill values and category codes, learned from some records and applicable to any."""
@@ -107,23 +117,58 @@ class FeatureCleaner:
     def categories(self) -> list[str]:
         return [name for name in self.features if name not in self.fills]
 
+    @cached_property
+    def dictionary_sizes(self) -> dict[str, DictionarySize]:
+        counted = self.mappings.groupBy("feature").agg(
+            F.count("*"), F.expr("sum(3 + octet_length(category) div 8)")
+        )
+        sizes = {name: DictionarySize(*size) for name, *size in counted.collect()}
+        return {name: sizes.get(name, DictionarySize()) for name in self.categories}
+
+    def unseen(self) -> dict[str, Column]:
+        """For each text feature of cleaned records, whether its dictionary lacked the value."""
+        return {name: F.col(quoted(name)) == UNSEEN_CATEGORY_CODE for name in self.categories}
+
     def clean(self, records: DataFrame) -> DataFrame:
         """Fill missing numbers and replace categories by their codes, column for column."""
-        changed = [name for name in text_features(records) if name in self.fills]
-        if changed:
-            raise ValueError(f"features learned as numbers hold text here: {', '.join(changed)}")
-        cleaned = {"padmno": patient_number()}
-        rows = records
-        for place, name in enumerate(self.features):
-            if name in self.fills:
-                cleaned[name] = F.coalesce(finite(name), F.lit(self.fills[name]))
-                continue
-            codes = self.mappings.where(F.col("feature") == name).selectExpr(
-                f"category AS _category_{place}", f"code AS _code_{place}"
+        rows, values = self._encode(records)
+        cleaned = rows.withColumns(values | {"padmno": patient_number()})
+        return cleaned.select(*map(quoted, records.columns))
+
+    def cells(self, records: DataFrame) -> DataFrame:
+        """``clean`` as a row per record and ``feature``, with a code's ``category`` beside it."""
+        rows, values = self._encode(records)
+        cells = [
+            F.struct(
+                F.lit(name),
+                F.lit(name in self.fills),
+                value.cast("double"),
+                F.lit(None).cast("string") if name in self.fills else _category(name),
             )
-            rows = rows.join(codes, _category(name) == F.col(f"_category_{place}"), "left")
-            cleaned[name] = F.coalesce(f"_code_{place}", F.lit(UNSEEN_CATEGORY_CODE))
-        return rows.withColumns(cleaned).select(*map(quoted, records.columns))
+            for name, value in values.items()
+        ]
+        layout = "array<struct<feature string, is_numeric boolean, value double, category string>>"
+        return rows.select("record_id", F.inline(F.array(*cells).cast(layout)))
+
+    def _encode(self, records: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """The records joined to the dictionaries, and each feature's cleaned value there.
+
+        Each dictionary is broadcast if it is small enough itself, and else joined with a salt, so
+        the records are never shuffled by a category alone, which may hold most of them.
+        """
+        if absent := [name for name in self.features if name not in records.columns]:
+            raise ValueError(f"these records lack the features {', '.join(absent)}")
+        if changed := [name for name in text_features(records) if name in self.fills]:
+            raise ValueError(f"features learned as numbers hold text here: {', '.join(changed)}")
+        keys = {name: f"_category_{place}" for place, name in enumerate(self.categories)}
+        rows = keyed = records.withColumns({key: _category(name) for name, key in keys.items()})
+        values = {name: F.coalesce(finite(name), F.lit(fill)) for name, fill in self.fills.items()}
+        for name, key in keys.items():
+            own = self.mappings.where(F.col("feature") == name).select("category", "code")
+            codes, n_cells = own.toDF(key, f"{key}_code"), self.dictionary_sizes[name].n_cells
+            rows = lookup(rows, codes, [key], F.col("record_id"), n_cells, askers=keyed)
+            values[name] = F.coalesce(f"{key}_code", F.lit(UNSEEN_CATEGORY_CODE))
+        return rows, {name: values[name] for name in self.features}
 
 
 @dataclass(frozen=True)

@@ -15,24 +15,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column,
+    askers: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that has few rows per key.
 
     The rows of a key are dealt over all partitions by the hash of ``spread_by``. The table's rows
-    are copied only to the partitions that ask for them, so a rare key costs one copy. ``rows`` is
-    read twice, the second time only for its keys.
+    are copied only to the partitions that ask for them, so a rare key costs one copy. For that the
+    keys of ``rows`` are read a second time, from ``askers`` if the same rows are cheaper there.
     """
     salt, n_salts = unused_name(rows, "_salt"), 4 * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
-    answers = salted.select(*keys, salt).distinct().join(table, list(keys))
-    return salted.join(answers, [*keys, salt], "left").drop(salt)
+    lot = F.pmod(F.xxhash64(spread_by), F.lit(n_salts))
+    asked = (rows if askers is None else askers).select(*keys, lot.alias(salt)).distinct()
+    answers = asked.join(table, list(keys))
+    return rows.withColumn(salt, lot).join(answers, [*keys, salt], "left").drop(salt)
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column, n_cells: int
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column,
+    n_cells: int,
+    askers: DataFrame | None = None,
 ) -> DataFrame:
     """``salted_lookup``, or a broadcast join if the table's ``n_cells`` are few enough."""
     if can_broadcast(rows.sparkSession, n_cells):
         return rows.join(F.broadcast(table), list(keys), "left")
-    return salted_lookup(rows, table, keys, spread_by)
+    return salted_lookup(rows, table, keys, spread_by, askers)

@@ -241,6 +241,24 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return OrderedRows.of(rows, order).scan(**{name: position()}).rows
 
 
+def number_among(chosen: DataFrame, rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add to some of ``rows`` their position from 0 among all, by a unique integer ``key``.
+
+    The other rows are not shuffled. Each task reduces their keys to a count and a bit mask per
+    range of 64; the counts place a range, and its mask places a key within it.
+    """
+    key_range, offset = F.shiftright(F.col(key).cast("long"), 6), f"int({key} & 63)"
+    ranges = materialize(
+        rows.groupBy(key_range.alias("_range")).agg(
+            F.count("*").alias("_n"), F.expr(f"bit_or(shiftleft(1L, {offset})) AS _mask")
+        )
+    )
+    totals = OrderedRows.of(ranges, ["_range"]).scan(_so_far=running_sum("_n")).rows
+    place = F.expr(f"_so_far - _n + bit_count(_mask & ~shiftleft(-1L, {offset}))")
+    placed = chosen.withColumn("_range", key_range).join(totals, "_range")
+    return placed.withColumn(name, place).drop(*totals.columns)
+
+
 def number_distinct(rows: DataFrame, value: str, name: str, per: str | None = None) -> DataFrame:
     """A dictionary: the distinct values, ``per`` group, with their ascending position from 0."""
     order = [per, value] if per else [value]

@@ -14,7 +14,6 @@ from stepflow.operators.ordering import OrderedRows, running_sum
 from stepflow.operators.visit_metrics import set_metrics
 from stepflow.sizing import broadcast_if_small, never_broadcast
 from stepflow.sources.scratch import materialize
-from stepflow.sources.scratch import materialize
 
 # The weight of a bias on the logits, and that of the time error in the joint loss.
 BIAS_WEIGHT = 0.1

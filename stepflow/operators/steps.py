@@ -22,7 +22,7 @@ from stepflow.functions.sequences import (
     totals_before,
     whole_days,
 )
-from stepflow.operators.ordering import number_distinct, number_rows
+from stepflow.operators.ordering import number_among, number_distinct
 from stepflow.sizing import collect_model_part
 from stepflow.sources.scratch import materialize
 
@@ -77,10 +77,15 @@ def parse_sequences(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_once(records: DataFrame) -> DataFrame:
-    """Store the records with their parsed sequences, which all functions here then reuse."""
+def with_parsed(records: DataFrame) -> DataFrame:
+    """Add the results of ``parse_sequences`` as one column, which all functions here then reuse."""
     parsed = parse_sequences(records.withColumn("_record", F.struct("*")))
-    return materialize(parsed.select("_record.*", F.struct(*_PARSED_FIELDS).alias(PARSED)))
+    return parsed.select("_record.*", F.struct(*_PARSED_FIELDS).alias(PARSED))
+
+
+def parse_once(records: DataFrame) -> DataFrame:
+    """The records stored ``with_parsed``, unless they already are."""
+    return records if PARSED in records.columns else materialize(with_parsed(records))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -99,9 +104,8 @@ def accepted_records(records: DataFrame) -> DataFrame:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """The rejected records with ``row_index``, their position from 0 among all records."""
-    validated = parse_sequences(records).select("record_id", "reason")
-    numbered = number_rows(validated, ["record_id"], "row_index")
-    return numbered.where("reason IS NOT NULL").select("record_id", "row_index", "reason")
+    numbered = number_among(rejected_records(records), records, "record_id", "row_index")
+    return numbered.select("record_id", "row_index", "reason")
 
 
 def unfold_steps(
@@ -148,6 +152,25 @@ def unfold_steps(
     )
 
 
+def upcoming_steps(
+    records: DataFrame, carry: Sequence[str] = (), vocabulary: Sequence[str] = ()
+) -> DataFrame:
+    """For each accepted record, what is known beforehand of the step that would follow its last.
+
+    These are the key, the time context, the previous drugs and ``carry``, as in ``unfold_steps``.
+    """
+    if_accepted = F.expr("explode(if(reason IS NULL, array(size(times)), NULL)) AS step")
+    parsed = parse_sequences(records.withColumn("_record", F.struct("*"))).select("*", if_accepted)
+    return parsed.select(
+        *STEP_KEY,
+        F.expr("times[step - 1] AS prev_step_time"),
+        F.expr("aggregate(times, 0L, (sum, days) -> sum + days) AS cumulative_time_before_step"),
+        F.expr("drugs[step - 1] AS prev_drugs"),
+        drug_numbers(F.expr("drugs[step - 1]"), vocabulary).alias("prev_drug_nos"),
+        *(F.col("_record")[name].alias(name) for name in carry),
+    )
+
+
 def named_drugs(records: DataFrame) -> DataFrame:
     """A row ``(drug)`` for every drug name in a sequence, also that of a rejected record."""
     if PARSED in records.columns:

@@ -80,3 +80,11 @@ def test_a_dictionary_numbers_distinct_values_in_code_point_order(spark):
     words = literal_table(spark, [[word] for word in ["b", "𠮷", "B", "ﾒ", "b"]], "word STRING")
     numbered = ordering.number_distinct(words, "word", "code")
     assert dict(numbered.collect()) == {"B": 0, "b": 1, "ﾒ": 2, "𠮷": 3}
+
+
+def test_some_rows_get_their_place_among_all(spark, as_if_huge):
+    keys = sorted({-(2**63), 2**63 - 1, *range(-130, 130), *range(0, 10**5, 997)})
+    rows = spark.createDataFrame(zip(keys), "key BIGINT").repartition(3)
+    found = ordering.number_among(rows.where("key % 5 != 1"), rows, "key", "place")
+    expected = {key: place for place, key in enumerate(keys) if key < 0 or key % 5 != 1}
+    assert dict(found.collect()) == expected
