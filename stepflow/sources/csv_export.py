@@ -10,13 +10,20 @@ from stepflow.domain import RECORD_COLUMNS
 from stepflow.functions.columns import quoted
 from stepflow.functions.missing import finite, present_text
 from stepflow.operators.ordering import number_rows
+from stepflow.operators.steps import PARSED, with_parsed
 from stepflow.sources.schemas import SCHEMAS
 from stepflow.sources.scratch import materialize
 from stepflow.sources.store import CSV_OPTIONS
 
 MULTI_LINE_CELLS = "spark.stepflow.multiLineCells"
 
+# The declaration of an export about whose features nothing is known.
+NO_FEATURES = """record_id BIGINT, discharged_at TIMESTAMP_NTZ,
+    padmno STRING, drug_sequence STRING, drug_time STRING, drug_path STRING"""
+
 _MALFORMED = "_malformed_line"
+# Spark's own cast would also read '10F', '7d', '0x1p3' and padded cells as numbers.
+_NUMBER = r"\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|inf|Inf|Infinity)\z"
 
 # The headers that every export must have, and the columns they become.
 REQUIRED_HEADERS = {
@@ -34,13 +41,20 @@ def write_export(records: DataFrame, path: str) -> None:
 
 
 def read_export(
-    spark: SparkSession, path: str, categories: Collection[str] = (), first_id: int = 0
+    spark: SparkSession,
+    path: str,
+    categories: Collection[str] = (),
+    first_id: int = 0,
+    declared: str = SCHEMAS["treatment_records"],
+    with_sequences: bool = False,
 ) -> DataFrame:
     """Parse a CSV file, or a folder of files with one header, into a scratch table of records.
 
-    Missing markers become null in every column. A feature is numeric if all its values are
-    numbers, and otherwise text, as are ``categories`` and the features declared so. An export
-    without ``record_id`` has its lines numbered from ``first_id``, files taken in name order.
+    Missing markers become null in every column. A feature is numeric if each of its cells is
+    missing, infinite or a decimal number: ASCII digits with an optional sign, point and exponent.
+    One other cell makes all of it text, as are ``categories`` and the features ``declared`` so. An
+    export without ``record_id`` has its lines numbered from ``first_id``, files in name order.
+    ``with_sequences`` also does the work of ``parse_once``, in the same scratch table.
 
     No cell is dropped: a line with too few or too many cells, or an id or time that can't be read,
     is an error that says how many there are and quotes one.
@@ -54,12 +68,9 @@ def read_export(
     if absent:
         raise ValueError(f"the export at {path} lacks required columns: {', '.join(absent)}")
 
-    declared = {
-        column.name: column.dataType.simpleString()
-        for column in StructType.fromDDL(SCHEMAS["treatment_records"])
-    }
+    known = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(declared)}
     names = [
-        REQUIRED_HEADERS.get(header) or (header.lower() if header.lower() in declared else header)
+        REQUIRED_HEADERS.get(header) or (header.lower() if header.lower() in known else header)
         for header in headers
     ]
     as_text = StructType([StructField(name, StringType()) for name in (*headers, _MALFORMED)])
@@ -68,10 +79,10 @@ def read_export(
     cells = lines.withColumns({name: present_text(name) for name in names})
 
     # Each cell is stored both as text and parsed, until it is known which of the two a column is.
-    types = {name: declared.get(name, "double") for name in names if name not in categories}
+    types = {name: known.get(name, "double") for name in names if name not in categories}
     parsed = {name: f"_parsed_{no}" for no, name in enumerate(types) if types[name] != "string"}
-    casts = {alias: F.col(quoted(name)).try_cast(types[name]) for name, alias in parsed.items()}
-    stored = cells.withColumns(casts)
+    stored = cells.withColumns({alias: _typed(name, types[name]) for name, alias in parsed.items()})
+    stored = with_parsed(stored) if with_sequences else stored
     stored = materialize(stored if "record_id" in names else _number_lines(stored, first_id))
 
     unreadable = _unreadable_cells(stored, parsed)
@@ -88,7 +99,15 @@ def read_export(
             return F.col(quoted(name))
         return (finite if types[name] == "double" else F.col)(parsed[name]).alias(name)
 
-    return stored.select(*map(column, names if "record_id" in names else ["record_id", *names]))
+    kept = names if "record_id" in names else ["record_id", *names]
+    return stored.select(*map(column, [*kept, PARSED] if with_sequences else kept))
+
+
+def _typed(name: str, data_type: str) -> Column:
+    """The cell as a value of that type, or null if it is none."""
+    cell = F.col(quoted(name))
+    readable = F.when(cell.rlike(_NUMBER), cell) if data_type == "double" else cell
+    return readable.try_cast(data_type)
 
 
 def _unreadable_cells(stored: DataFrame, parsed: dict[str, str]) -> dict[str, Row]:

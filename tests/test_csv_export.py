@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from stepflow.operators.features import FeatureCleaner
+from stepflow.operators.steps import parse_sequences
 from stepflow.queries.records_sql import ALL_FEATURES, present
 from stepflow.sources.csv_export import MULTI_LINE_CELLS, read_export, write_export
 from stepflow.sources.tables import read_table
@@ -90,3 +91,9 @@ def test_malformed_lines_and_ids_are_reported(spark, tmp_path, multi_line):
     report = "1 unreadable record_id, such as 'four'; 2 malformed lines, such as '2,A,3,x,2,extra'"
     with settings(spark, {MULTI_LINE_CELLS: multi_line}), pytest.raises(ValueError, match=report):
         read_export(spark, export_of(tmp_path, text))
+
+
+def test_separator_controls_are_stripped_like_white_space(spark, tmp_path):
+    text = f"{HEADER}\n1,A\x1c-\x1dB\x1fb\x1e*\x1f C,3\x1e+\x1c4+\x1d,\n"
+    parsed = parse_sequences(read_export(spark, export_of(tmp_path, text))).first()
+    assert (parsed.drugs, parsed.times, parsed.reason) == ([["A"], ["B\x1fb", "C"]], [3, 4], None)
