@@ -8,24 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.functions.columns import quoted
+from stepflow.sources.buckets import Buckets
 from stepflow.sources.scratch import materialize
 
 
 def alignment_report(
-    expected: DataFrame, artifacts: Mapping[str, DataFrame], key: list[str]
+    expected: DataFrame,
+    artifacts: Mapping[str, DataFrame],
+    key: list[str],
+    deal_into: Mapping[str, Buckets] | None = None,
 ) -> DataFrame:
     """Per artifact its rows, its distinct keys, and the keys it lacks or has beyond ``expected``.
 
-    All artifacts are compared in a single shuffle of their keys.
+    All artifacts are compared in a single shuffle of their keys, or in none if they lie in the same
+    buckets. If all but a few do, ``deal_into`` names those and the buckets to bring them to.
     """
+    counted = {name: rows.select(*key, F.expr("1L AS count")) for name, rows in artifacts.items()}
+    for name, buckets in (deal_into or {}).items():
+        counted[name] = buckets.deal(artifacts[name].groupBy(*key).count())
     tagged = [
-        rows.select(*key, F.lit(source).alias("source"))
-        for source, rows in enumerate([expected, *artifacts.values()])
+        rows.withColumn("source", F.lit(source))
+        for source, rows in enumerate([expected.selectExpr(*key, "1L AS count"), *counted.values()])
     ]
     per_key = (
         reduce(DataFrame.union, tagged)
         .groupBy(*key)
-        .agg(*[F.expr(f"count_if(source = {i}) AS n_{i}") for i in range(len(tagged))])
+        .agg(*[F.expr(f"sum(if(source = {i}, count, 0)) AS n_{i}") for i in range(len(tagged))])
     )
     findings = [
         F.struct(
@@ -44,10 +52,10 @@ def alignment_report(
     )
 
 
-def join_aligned(artifacts: Mapping[str, DataFrame], key: list[str]) -> DataFrame:
-    """The artifacts side by side in a scratch table, checked and joined in one shuffle.
+def side_by_side(artifacts: Mapping[str, DataFrame], key: list[str]) -> DataFrame:
+    """The artifacts in one row per key, with ``_is_aligned`` if each has that key exactly once.
 
-    Fails unless all of them hold exactly the keys of the first, once each.
+    This takes one shuffle, or none if they lie in the same buckets.
     """
     wrapped = [
         rows.select(*key, F.struct(*map(quoted, rows.drop(*key).columns)).alias(name))
@@ -56,12 +64,16 @@ def join_aligned(artifacts: Mapping[str, DataFrame], key: list[str]) -> DataFram
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
     lists = {name: F.collect_list(name) for name in artifacts}
     is_aligned = reduce(and_, (F.size(rows) == 1 for rows in lists.values()))
-    joined = materialize(
-        stacked.repartition(*key)
-        .groupBy(*key)
+    return (
+        stacked.groupBy(*key)
         .agg(is_aligned.alias("_is_aligned"), *(F.get(v, 0).alias(n) for n, v in lists.items()))
         .select(*key, "_is_aligned", *(f"{name}.*" for name in artifacts))
     )
+
+
+def join_aligned(artifacts: Mapping[str, DataFrame], key: list[str]) -> DataFrame:
+    """``side_by_side`` in a scratch table; fails unless all hold the same keys, once each."""
+    joined = materialize(side_by_side(artifacts, key))
     if joined.where("NOT _is_aligned").count():
         report = alignment_report(next(iter(artifacts.values())), artifacts, key)
         faults = report.where("NOT aligned").drop("aligned").collect()

@@ -19,17 +19,19 @@ from stepflow.operators.steps import (
     with_drug_flags,
 )
 from stepflow.session import concurrently
+from stepflow.sources.buckets import Buckets
 from stepflow.sources.csv_export import read_export
 from stepflow.sources.scratch import materialize
-from stepflow.sources.store import CSV_OPTIONS, Draft, Store, Version
+from stepflow.sources.store import Draft, Store, Version
 
 PREPROCESSED = "preprocessed"
 PREPROCESSED_CSV = "preprocessed_csv"
 SCREENED = "screened"
 
-_EXPORTED_TABLES = ("steps", "x", "y", "time", "time_scaled", "groups", "rejected")
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_FLAG_PREFIXES = {"target_flags": "target", "prev_flags": "prev"}
+FLAG_PREFIXES = {"target_flags": "target", "prev_flags": "prev"}
+
+# Unfolding and writing a step costs about as much as sorting this many rows.
+_STEP_COST = 2
 # Stored steps name their drugs in ``drug_list`` and ``prev_drug_list``, so they need no arrays.
 _NAME_ARRAYS = ("drugs", "prev_drugs")
 
@@ -94,6 +96,9 @@ def write_preprocessed(records: DataFrame, draft: Draft, keep_step_time: bool =
     ``groups``. Documents: the ``StepEncoder``, ``time_scaler`` and ``column_roles``. A step's own
     time is what models predict, so it is in ``x`` only with ``keep_step_time``. ``x`` and ``y``
     give drugs both as 0/1 flags and as the far shorter lists of their numbers.
+
+    The records are dealt into buckets before they are unfolded. All tables of steps keep those
+    buckets, so checking and joining them later needs no shuffle.
     """
 
     def read_sequences() -> tuple:
@@ -109,15 +114,18 @@ def write_preprocessed(records: DataFrame, draft: Draft, keep_step_time: bool =
         draft.spark, lambda: FeatureCleaner.fit(records), read_sequences
     )
     encoder = StepEncoder(cleaner, drugs)
-    steps = encoder.steps(parsed).drop(*_NAME_ARRAYS)
+    buckets = Buckets.for_rows(draft.spark, "record_id", time_scaler.n_rows, _STEP_COST)
+    write = partial(draft.write_buckets, buckets=buckets)
+    dealt = buckets.deal(cleaner.clean(parsed))
+    steps = unfold_steps(dealt, encoder.features, drugs).drop(*_NAME_ARRAYS)
     steps = steps.withColumn("step_time_scaled", time_scaler.scaled("step_time"))
-    concurrently(draft.spark, lambda: draft.write("steps", steps), lambda: encoder.save(draft))
+    concurrently(draft.spark, lambda: write("steps", steps), lambda: encoder.save(draft))
 
     model_files = _model_files(encoder, keep_step_time) | {"time_scaled": ["step_time_scaled"]}
     model_files["x"].append("prev_drug_nos")
     model_files["y"].append("drug_nos")
     flagged = with_drug_flags(draft.table("steps"), len(encoder.drugs))
-    _write_projections(flagged, model_files, draft.write)
+    _write_projections(flagged, model_files, write)
     draft.write_document("time_scaler", asdict(time_scaler))
     draft.write_document(
         "column_roles",
@@ -143,7 +151,8 @@ def preprocess_records(records: DataFrame, store: Store, keep_step_time: bool =
 
 def preprocess_export(export: str, store: Store, keep_step_time: bool = False) -> Version:
     """``preprocess_records`` on a CSV export, which is parsed only once."""
-    return preprocess_records(read_export(store.spark, export), store, keep_step_time)
+    records = read_export(store.spark, export, with_sequences=True)
+    return preprocess_records(records, store, keep_step_time)
 
 
 def preprocess_export_to_csv(export: str, store: Store) -> Version:
@@ -152,7 +161,7 @@ def preprocess_export_to_csv(export: str, store: Store) -> Version:
     It has no path column, scaled time or column roles, keeps a step's time in ``x``, and leaves a
     feature without any value empty.
     """
-    records = parse_once(read_export(store.spark, export))
+    records = read_export(store.spark, export, with_sequences=True)
     with store.replace(PREPROCESSED_CSV) as draft:
         encoder, _ = concurrently(
             store.spark,
@@ -175,41 +184,16 @@ def preprocess_export_to_csv(export: str, store: Store) -> Version:
     return draft
 
 
-def export_preprocessed(store: Store, folder: str) -> None:
-    """Write the stored preprocessing for spreadsheets, as CSV under ``<folder>/<table>``.
-
-    Each file starts with a byte order mark, and flags become the columns ``target_<drug>`` and
-    ``prev_<drug>``. Nothing is overwritten, so the tables' folders must not exist yet.
-    """
-    stored = store.open(PREPROCESSED)
-    drugs = stored.document("drug_vocabulary")
-
-    def write(name: str) -> None:
-        rows = stored.table(name)
-        rows = with_drug_flags(rows, len(drugs)) if name == "steps" else rows
-        flat = spell_out_flags(rows.drop("drug_nos", "prev_drug_nos"), drugs)
-        plain = {
-            label: f"{prefix}_{drug}"
-            for flags, prefix in _FLAG_PREFIXES.items()
-            for label, drug in zip(flag_labels(flags, drugs), drugs)
-        }
-        first, *others = (plain.get(column, column) for column in flat.columns)
-        headed = flat.toDF(_BYTE_ORDER_MARK + first, *others)
-        headed.write.options(**CSV_OPTIONS).csv(f"{folder}/{name}")
-
-    concurrently(store.spark, *(partial(write, name) for name in _EXPORTED_TABLES))
-
-
 def flag_labels(flags: str, drugs: Sequence[str]) -> list[str]:
     """Column names such as 'prev_3_Aspirin'; the number separates names that differ in case."""
-    return [f"{_FLAG_PREFIXES[flags]}_{drug_no}_{drug}" for drug_no, drug in enumerate(drugs)]
+    return [f"{FLAG_PREFIXES[flags]}_{drug_no}_{drug}" for drug_no, drug in enumerate(drugs)]
 
 
 def spell_out_flags(rows: DataFrame, drugs: Sequence[str]) -> DataFrame:
     """Replace ``target_flags`` and ``prev_flags`` by one 0/1 column per drug."""
     columns = {}
     for name in rows.columns:
-        if name in _FLAG_PREFIXES:
+        if name in FLAG_PREFIXES:
             columns |= {label: f"{name}[{no}]" for no, label in enumerate(flag_labels(name, drugs))}
         else:
             columns[name] = quoted(name)

@@ -39,11 +39,11 @@ def _side_by_side(*tables: DataFrame) -> DataFrame:
 
 def ensure_preprocessed(export: str, store: Store) -> Version:
     """Preprocess a CSV export unless the store already holds the result for these files."""
-    return store.read_or_build(
-        PREPROCESSED,
-        {"export": fingerprint(store.spark, export)},
-        lambda draft: write_preprocessed(read_export(store.spark, export), draft),
-    )
+
+    def build(draft: Draft) -> None:
+        write_preprocessed(read_export(store.spark, export, with_sequences=True), draft)
+
+    return store.read_or_build(PREPROCESSED, {"export": fingerprint(store.spark, export)}, build)
 
 
 def build_step_relevance(store: Store) -> Version:
@@ -75,7 +75,7 @@ def build_adjusted_effects(store: Store) -> Version:
 
 def _split_steps(preprocessed: Version, seed: int) -> DataFrame:
     """Inputs, targets, times and groups as one table with a ``split``; they must line up."""
-    tables = {name: preprocessed.table(name) for name in ("x", "y", "time", "groups")}
+    tables = {name: preprocessed.bucketed_table(name) for name in ("x", "y", "time", "groups")}
     tables["x"] = tables["x"].drop("step_time", "prev_flags")
     tables["y"] = tables["y"].drop("target_flags")
     return group_split(join_aligned(tables, STEP_KEY), "padmno", seed=seed)

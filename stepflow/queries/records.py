@@ -89,8 +89,8 @@ def step_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def step_alignment_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the stored inputs, targets and times, and a model's scores, cover just the steps."""
-    records = read_records(spark, folder)
-    stored = preprocess_records(records, Store.scratch(spark))
-    artifacts = {name: stored.table(name) for name in ("x", "y", "time")}
+    stored = preprocess_records(read_records(spark, folder), Store.scratch(spark))
+    artifacts = {name: stored.bucketed_table(name) for name in ("x", "y", "time")}
     artifacts["scores"] = read_table(spark, folder, "step_scores")
-    return alignment_report(steps.unfold_steps(records), artifacts, STEP_KEY)
+    unbucketed = {"scores": stored.buckets("steps")}
+    return alignment_report(stored.bucketed_table("steps"), artifacts, STEP_KEY, unbucketed)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from stepflow.functions.columns import quoted
 from stepflow.sources import files
+from stepflow.sources.buckets import Buckets
 from stepflow.sources.scratch import scratch_folder
 
 # UTF-8 CSV with a header and doubled quotes, in which every cell survives as it is.
@@ -69,6 +70,16 @@ class Version:
         """A table with all its appends and upserts applied."""
         return _combine(self._read_parts(name), self.manifest["tables"][name]["key"])
 
+    def buckets(self, name: str) -> Buckets:
+        """The layout of a table that was written with ``write_buckets``."""
+        return Buckets(*self.manifest["tables"][name]["buckets"])
+
+    def bucketed_table(self, name: str) -> DataFrame:
+        """Such a table, scanned so that it meets others of the same layout without a shuffle."""
+        entry = self.manifest["tables"][name]
+        (part,), schema = entry["parts"], StructType.fromJson(entry["schema"])
+        return self.buckets(name).read(self.spark, f"{self.folder}/{part}", schema)
+
     def last_change(self, name: str) -> DataFrame:
         """A table's newest part: the rows last added to it, at times merged with earlier ones."""
         return self._read_parts(name)[-1]
@@ -99,12 +110,12 @@ class Draft(Version):
         """Set a table to ``rows``."""
         writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
         writer.partitionBy(*partition_by).save(f"{self.path}/{name}")
-        self.manifest["tables"][name] = {
-            "format": file_format,
-            "schema": rows.schema.jsonValue(),
-            "parts": [f"{self.run_id}/{name}"],
-            "key": None,
-        }
+        self._enter(name, rows, format=file_format)
+
+    def write_buckets(self, name: str, rows: DataFrame, buckets: Buckets) -> None:
+        """Set a table to ``rows``, stored in buckets."""
+        buckets.write(rows, f"{self.path}/{name}")
+        self._enter(name, rows, format="parquet", buckets=list(buckets))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table."""
@@ -122,6 +133,10 @@ class Draft(Version):
         files.create_json(self.spark, f"{self.path}/{name}.json", content)
         self.manifest["documents"][name] = f"{self.run_id}/{name}.json"
 
+    def _enter(self, name: str, rows: DataFrame, **layout: Any) -> None:
+        entry = {"schema": rows.schema.jsonValue(), "parts": [f"{self.run_id}/{name}"], "key": None}
+        self.manifest["tables"][name] = layout | entry
+
     def _extend(self, name: str, rows: DataFrame, key: list[str] | None) -> None:
         """Write ``rows`` as a further part of a table, leaving the stored parts as they are.
 

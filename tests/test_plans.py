@@ -5,9 +5,14 @@ import re
 import pytest
 
 from stepflow import sizing
+from stepflow.domain import STEP_KEY
+from stepflow.operators.alignment import join_aligned, side_by_side
+from stepflow.operators.features import FeatureCleaner
 from stepflow.operators.splits import is_training_patient
 from stepflow.operators.steps import drug_names, named_drugs, parse_once, quarantine, unfold_steps
+from stepflow.plans.preprocess import preprocess_records
 from stepflow.queries.catalog import all_queries
+from stepflow.sources.csv_export import read_export, write_export
 from stepflow.sources.tables import read_table
 from tests.support import in_tasks, settings
 
@@ -39,6 +44,48 @@ def test_stored_parsing_is_not_repeated(spark, small_tables, plan_of):
         assert not re.search("drug_sequence|drug_time", plan_of(use(records)))
 
 
+def test_an_export_and_its_sequences_share_one_scratch_table(spark, awkward, tmp_path):
+    write_export(read_table(spark, awkward, "treatment_records"), f"{tmp_path}/export")
+    records = read_export(spark, f"{tmp_path}/export", with_sequences=True)
+    assert parse_once(records) is records
+
+
+def test_only_ranges_of_ids_are_shuffled_to_number_rejected_records(spark, medium_tables):
+    records = read_table(spark, medium_tables, "treatment_records")
+    ranges = set(quarantine(records).inputFiles()) - set(records.inputFiles())
+    assert spark.read.parquet(*ranges).count() < records.count() / 10
+
+
+def test_records_are_never_shuffled_by_a_category_alone(spark, small_tables, plan_of):
+    records = read_table(spark, small_tables, "treatment_records")
+    records = records.withColumn("home_district", records["record_id"].cast("string"))
+    cleaner = FeatureCleaner.fit(records)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": -1, sizing.MAX_BROADCAST_CELLS: 100}
+    with settings(spark, limits):
+        plan = plan_of(cleaner.clean(records))
+    assert plan.count(") BroadcastHashJoin") == 1
+    exchanges = re.findall(r"\) Exchange\n(.*\n.*)", plan)
+    of_records = [shuffle_keys(exchange)[0] for exchange in exchanges if "record_id#" in exchange]
+    assert [keys[-1] for keys in of_records] == ["_salt"] * 2
+
+
+def test_the_model_files_meet_without_a_shuffle(spark, small_tables, store, plan_of):
+    with settings(spark, {sizing.MAX_TASK_ROWS: 200}):
+        stored = preprocess_records(read_table(spark, small_tables, "treatment_records"), store)
+    tables = {name: stored.bucketed_table(name) for name in ("x", "y", "time", "groups")}
+    plan = plan_of(side_by_side(tables, STEP_KEY))
+    assert "Exchange" not in plan and plan.count("Bucketed: true") == 4
+    assert len(stored.table("x").inputFiles()) == stored.buckets("x").n_buckets > 1
+    assert join_aligned(tables, STEP_KEY).count() == stored.table("steps").count()
+    assert not spark.catalog.listTables()
+
+
+def test_the_alignment_check_shuffles_the_outside_scores_only(spark, small_tables, plan_of):
+    with settings(spark, {sizing.MAX_TASK_ROWS: 200}):
+        plan = plan_of(all_queries()["step_alignment_check"](spark, small_tables))
+    assert shuffle_keys(plan) == [STEP_KEY, ["record_id"]] and plan.count("Bucketed: true") == 4
+
+
 def test_score_entries_are_not_shuffled_by_drug(spark, small_tables, plan_of):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = plan_of(all_queries()["step_relevance_bias"](spark, small_tables))
