@@ -12,7 +12,7 @@ from stepflow.models.step_network import StepTraining
 from stepflow.operators import step_scores
 from stepflow.operators.features import UNSEEN_CATEGORY_CODE, Scaler
 from stepflow.operators.steps import STEP_COLUMNS
-from stepflow.plans import preprocess, step_table, step_workflow
+from stepflow.plans import csv_handover, preprocess, step_table, step_workflow
 from stepflow.plans.preprocess import PREPROCESSED, StepEncoder
 from stepflow.queries import records_sql, step_models_sql
 from stepflow.queries.inputs import read_records
@@ -199,8 +199,9 @@ def test_exported_headers_name_every_drug_even_if_only_case_tells_them_apart(
     records, store, tmp_path
 ):
     drugs = preprocess.preprocess_records(records, store).document("drug_vocabulary")
-    preprocess.export_preprocessed(store, str(tmp_path / "sheets"))
-    with next((tmp_path / "sheets" / "steps").glob("*.csv")).open(encoding="utf-8-sig") as sheet:
+    csv_handover.export_preprocessed(store, str(tmp_path / "sheets"))
+    steps = tmp_path / "sheets" / csv_handover.CSV_TABLES["steps"]
+    with next(steps.glob("*.csv")).open(encoding="utf-8-sig") as sheet:
         headers = next(csv.reader(sheet))
     assert len({drug.lower() for drug in drugs}) < len(drugs)
     expected = {"record_id", "step_time_scaled", "drug_path_value"}
