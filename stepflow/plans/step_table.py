@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.operators.features import Scaler
+from stepflow.operators.moments import Moments
 from stepflow.operators.ordering import number_distinct
 from stepflow.operators.steps import STEP_COLUMNS, named_drugs, rejected_records, unfold_steps
 from stepflow.session import concurrently
 from stepflow.sizing import never_broadcast
 from stepflow.sources.csv_export import read_export
 from stepflow.sources.pruning import covering_ranges
+from stepflow.sources.scratch import materialize
 from stepflow.sources.store import Draft, Store, Version
 
 STEP_TABLE = "step_table"
@@ -37,7 +39,9 @@ def load_export(records: DataFrame, export_no: int, store: Store) -> Version:
     """Merge an export's records and ``vocabulary`` into the stored ones.
 
     Of each record the version of the highest export stands, in whatever order they are loaded.
-    Only the export's own records are written. Loading an export again changes nothing.
+    Only the export's own records are written, and only the stored ranges of their ids are read:
+    the time scaler follows from stored moments, less those of the replaced versions and plus those
+    of the new ones. Loading an export again changes nothing.
     """
     with store.update(STEP_TABLE) as draft:
         concurrently(
@@ -76,14 +80,25 @@ def _merge_records(draft: Draft, records: DataFrame, export_no: int) -> None:
         .withColumn("first_exports", F.array_repeat(F.lit(export_no), F.size("steps")))
         .withColumn("last_export", F.lit(export_no))
     )
+    moments = Moments()
     if draft.has_table("records"):
         held = draft.table("records").where(covering_ranges(records, "record_id"))
-        merged = _standing_versions(merged, held)
-    draft.upsert("records", merged, ["record_id"])
-    draft.write_document("time_scaler", asdict(Scaler.fit(_steps(draft), ["step_time"])))
+        merged = materialize(_standing_versions(merged, held))
+        moments = Moments(**draft.document("time_moments")) - _moments(merged, "replaced_times")
+    else:
+        merged = materialize(merged)
+    moments += _moments(merged, "steps.step_time")
+    draft.upsert("records", merged.drop("replaced_times"), ["record_id"])
+    draft.write_document("time_moments", asdict(moments))
+    draft.write_document("time_scaler", asdict(moments.scaler("step_time")))
+
+
+def _moments(records: DataFrame, times: str) -> Moments:
+    return Moments.of(records.select(F.explode(times).alias("days")), "days")
 
 
 def _standing_versions(arrived: DataFrame, held: DataFrame) -> DataFrame:
+    """Of each arrived record the version that stands, with the times stored for it until now."""
     both = arrived.selectExpr("record_id", "struct(*) AS arrived").join(
         never_broadcast(held.selectExpr("record_id", "struct(*) AS held")), "record_id", "left"
     )
@@ -92,7 +107,9 @@ def _standing_versions(arrived: DataFrame, held: DataFrame) -> DataFrame:
         arrived.first_exports, coalesce(held.first_exports, array()), (a, b) -> least(a, b))""")
     first_exports = F.slice(earliest, 1, F.size(standing["steps"]))
     record = standing.withField("first_exports", first_exports)
-    return both.select(record.alias("record")).select("record.*")
+    return both.withColumn("record", record).selectExpr(
+        "record.*", "held.steps.step_time AS replaced_times"
+    )
 
 
 def _merge_vocabulary(draft: Draft, records: DataFrame) -> None:
