@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import NAMED_FEATURES
-from stepflow.functions.arrays import to_entries, to_flags
+from stepflow.functions.arrays import to_entries
 from stepflow.models.passes import Block, Blocks
 from stepflow.models.regression import OutcomeCounts, fit_logistic
+from stepflow.models.sparse_rows import SparseRows, bounded_runs
 from stepflow.operators.features import Scaler
 from stepflow.sizing import task_count
 from stepflow.sources.tables import literal_table
 
 
 def adjusted_effects(steps: DataFrame, drugs: Sequence[str], scaler: Scaler) -> DataFrame:
-    """``(feature, drug, n_positive, effect)`` from one logistic model per feature and drug.
+    """``(feature, drug, n_positive, effect, is_converged)``, from a logistic model for each pair.
 
     ``steps`` has cleaned features and drug numbers, and ``scaler`` is fitted on its named features.
     The effect is the coefficient of the feature's z-score. It is 0 for a feature that is constant
@@ -31,32 +32,32 @@ def adjusted_effects(steps: DataFrame, drugs: Sequence[str], scaler: Scaler) ->
     def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
         designs = batch["design"].to_numpy()
         for design in np.unique(designs):
-            rows = batch.filter(designs == design)
-            counts = np.zeros((rows.num_rows, n_drugs + 1))
-            counts[to_entries(rows["outcomes"])] = rows["counts"].flatten()
-            yield {
-                "design": int(design),
-                "flags": to_flags(rows["prev_drug_nos"], n_drugs),
-                "values": rows["z"].to_numpy(),
-                "trials": counts[:, -1],
-                "successes": counts[:, :-1],
-            }
+            for run in bounded_runs(batch.filter(designs == design), n_drugs + 2):
+                rows, outcomes = to_entries(run["outcomes"])
+                counts, is_drug = run["counts"].flatten().to_numpy(), outcomes < n_drugs
+                yield {
+                    "design": int(design),
+                    "inputs": SparseRows.of(run["prev_drug_nos"], n_drugs, run["z"].to_numpy()),
+                    "trials": counts[~is_drug].astype(float),
+                    "successes": (rows[is_drug], outcomes[is_drug], counts[is_drug]),
+                }
 
     n_tasks = task_count(spark, scaler.n_rows, row_cost=len(NAMED_FEATURES))
     cases = _distinct_cases(steps, z_scores, n_drugs, n_tasks).sortWithinPartitions("design")
     effects = np.zeros((len(NAMED_FEATURES), n_drugs))
+    is_converged = np.ones(effects.shape, bool)
     with Blocks(cases, unpack) as blocks:
         counts = OutcomeCounts(blocks, n_drugs)
-        coefficients = fit_logistic(blocks, counts, len(NAMED_FEATURES), n_terms=n_drugs + 2)
-    effects[:, counts.learnable()] = coefficients[:, :, n_drugs]
+        for group in fit_logistic(blocks, counts, len(NAMED_FEATURES), n_terms=n_drugs + 2):
+            effects[:, group.outcomes] = group.coefficients[:, :, n_drugs]
+            is_converged[:, group.outcomes] = group.is_converged
     cells = [
-        (feature, drug, int(n_positive), float(effect))
-        for feature, row in zip(NAMED_FEATURES, effects)
-        for drug, n_positive, effect in zip(drugs, counts.positives, row)
+        (feature, *cell)
+        for feature, *of_feature in zip(NAMED_FEATURES, effects.tolist(), is_converged.tolist())
+        for cell in zip(drugs, counts.positives.tolist(), *of_feature)
     ]
-    return literal_table(
-        spark, cells, "feature STRING, drug STRING, n_positive BIGINT, effect DOUBLE"
-    )
+    schema = "feature STRING, drug STRING, n_positive BIGINT, effect DOUBLE, is_converged BOOLEAN"
+    return literal_table(spark, cells, schema)
 
 
 def _distinct_cases(steps: DataFrame, z_scores: list[str], n_drugs: int, n_tasks: int) -> DataFrame:

@@ -1,54 +1,52 @@
 """Many L2-regularised logistic regressions at once, by Newton's method.
 
-One pass over the data gives the gradient and Hessian of every model that hasn't converged, so
-hundreds of models cost about as many passes as one would. Only these sums leave the tasks.
-
-A block belongs to one ``design`` (a choice of inputs) and holds, per row, 0/1 ``flags``, numeric
-``values``, the number of ``trials`` the row stands for and the ``successes`` of each outcome. A
-model's terms are the flags, then the values, then an intercept that is not penalised.
+Every pass over the data serves all models that haven't converged, so hundreds of models cost about
+as many passes as one would, and only sums leave the tasks. With few terms, one pass gives the whole
+Hessians. With many, they are never formed: each step is found by conjugate gradients, from a few
+passes that multiply by them. Both ways reach the same optimum.
+
+A block belongs to one ``design`` (a choice of inputs) and holds its ``inputs`` as ``SparseRows``,
+the number of ``trials`` each row stands for, and the rows, outcomes and counts of its
+``successes``. A model's intercept is not penalised.
 """
 
 import logging
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
 from stepflow.functions.arrays import log_odds, sigmoid, softplus
 from stepflow.models.passes import Block, Blocks, Sums, add_up
+from stepflow.models.sparse_rows import conjugate_gradients, penalty_weights, preconditioner
 from stepflow.sizing import MAX_MODEL_CELLS, limit, require_model_size
 
-# The most passes a fit may take, and the fewest steps a drug needs to get a model.
+# The most Newton steps a fit may take, and the fewest treatment steps a drug needs to get a model.
 MAX_ITERATIONS = 1000
 MIN_POSITIVES = 2
-# Newton's error squares with each step, so a last step this short leaves less than 1e-8.
+# Newton's error squares with each step, so a last step this short leaves about 1e-8.
 _CONVERGED_STEP = 3e-5
 _LONGEST_STEP = 2.5
+_PASSES_PER_FREE_STEP = 5
 
 log = logging.getLogger(__name__)
 
 
-def design_matrix(block: Block) -> np.ndarray:
-    """A block's inputs with a column per term."""
-    return np.column_stack([block["flags"], block["values"], np.ones(len(block["flags"]))])
-
-
-def penalty_weights(n_terms: int) -> np.ndarray:
-    """1 for every term but the intercept."""
-    return np.append(np.ones(n_terms - 1), 0.0)
-
-
 class OutcomeCounts:
     """How often each outcome occurs, overall and together with the flag of the same number."""
 
     def __init__(self, blocks: Blocks, n_outcomes: int):
         def count(block: Block) -> Sums:
-            trials, flags, successes = block["trials"], block["flags"], block["successes"]
+            inputs, trials = block["inputs"], block["trials"]
+            rows, outcomes, successes = block["successes"]
+            flagged = inputs.rows * n_outcomes + inputs.flags
+            is_flagged = np.isin(rows * n_outcomes + outcomes, flagged)
             counts = [
                 np.full(n_outcomes, trials.sum()),
-                successes.sum(axis=0),
-                trials @ flags,
-                (successes * flags).sum(axis=0),
+                np.bincount(outcomes, successes, n_outcomes),
+                np.bincount(inputs.flags, trials[inputs.rows], n_outcomes),
+                np.bincount(outcomes, successes * is_flagged, n_outcomes),
             ]
             return {block["design"]: np.array(counts, dtype=np.int64)}
 
@@ -71,81 +69,146 @@ class OutcomeCounts:
         return start
 
 
-def fit_logistic(blocks: Blocks, counts: OutcomeCounts, n_designs: int, n_terms: int) -> np.ndarray:
-    """Coefficients by design, learnable outcome and term.
+@dataclass(frozen=True)
+class FittedGroup:
+    """The models of some ``outcomes``, indexed by design and outcome."""
+
+    outcomes: np.ndarray
+    coefficients: np.ndarray
+    is_converged: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Look:
+    """By design and outcome: the loss at a point, and the Newton step from it if that is solved."""
 
-    Each model minimises its summed log loss plus half the sum of its squared coefficients. If all
-    Hessians together would be too large for a task, the outcomes are fitted a group at a time.
+    loss: np.ndarray
+    newton: np.ndarray
+    is_solved: np.ndarray
+
+
+def fit_logistic(
+    blocks: Blocks, counts: OutcomeCounts, n_designs: int, n_terms: int
+) -> Iterator[FittedGroup]:
+    """The models of all learnable outcomes, in groups that a task can hold.
+
+    Each model minimises its summed log loss plus half the sum of its squared coefficients. Of the
+    two ways to find a Newton step, the one that takes fewer passes is used.
     """
-    outcomes = counts.learnable()
-    require_model_size(blocks.spark, n_terms**2, "the Hessian of one drug's model")
-    group_size = max(1, limit(blocks.spark, MAX_MODEL_CELLS) // (n_designs * n_terms**2))
-    coefficients = np.tile(counts.starting_point(outcomes, n_terms), (n_designs, 1, 1))
+    outcomes, room = counts.learnable(), limit(blocks.spark, MAX_MODEL_CELLS)
+    require_model_size(blocks.spark, 2 * n_designs * n_terms, "the model of one drug")
+    look, group_size = _look_by_products, room // (2 * n_designs * n_terms)
+    if n_hessians := room // (n_designs * n_terms**2):
+        n_free_passes = _PASSES_PER_FREE_STEP * ceil(len(outcomes) / group_size)
+        if ceil(len(outcomes) / n_hessians) <= n_free_passes:
+            look, group_size = _look_with_hessians, n_hessians
     for first in range(0, len(outcomes), group_size):
-        group = slice(first, first + group_size)
-        coefficients[:, group] = _minimize(blocks, outcomes[group], coefficients[:, group])
-    return coefficients
+        group = outcomes[first : first + group_size]
+        start = np.tile(counts.starting_point(group, n_terms), (n_designs, 1, 1))
+        yield _minimize(look, blocks, group, start)
 
 
-def _minimize(blocks: Blocks, outcomes: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _minimize(
+    look: Callable[..., _Look], blocks: Blocks, outcomes: np.ndarray, start: np.ndarray
+) -> FittedGroup:
     """Newton steps of bounded length; a model whose objective rose tries half its step instead."""
     penalty = penalty_weights(start.shape[-1])
-    best, step = start.copy(), np.zeros_like(start)
+    best, step = start, np.zeros_like(start)
     best_objective = np.full(start.shape[:2], np.inf)
     is_open = np.ones(start.shape[:2], dtype=bool)
     for iteration in range(MAX_ITERATIONS):
-        log.info("Newton pass %d with %d open models", iteration, is_open.sum())
+        log.info("Newton step %d with %d open models", iteration, is_open.sum())
         trial = best + step
-        sums = blocks.sum(partial(_task_sums, outcomes, trial, is_open))
-        for design in np.flatnonzero(is_open.any(axis=1)):
-            models = np.flatnonzero(is_open[design])
-            at = trial[design, models]
-            objective = sums[design, "loss"] + 0.5 * (at * at) @ penalty
-            gradient = sums[design, "gradient"] + at * penalty
-            upper = sums[design, "hessian"]
-            hessian = upper + np.triu(upper, 1).transpose(0, 2, 1) + np.diag(penalty)
-            newton = -np.linalg.solve(hessian, gradient[..., None])[..., 0]
-            length = np.abs(newton).max(axis=1, keepdims=True)
-
-            improved = objective <= best_objective[design, models] * (1 + 1e-11)
-            step[design, models[~improved]] /= 2
-            moved = design, models[improved]
-            best[moved], best_objective[moved] = at[improved], objective[improved]
-            step[moved] = (newton / np.maximum(1, length / _LONGEST_STEP))[improved]
-            is_open[moved] = length[improved, 0] > _CONVERGED_STEP
+        seen = look(blocks, outcomes, trial, is_open)
+        objective = seen.loss + 0.5 * (trial * trial) @ penalty
+        length = np.abs(seen.newton).max(axis=-1)
+
+        improved = is_open & (objective <= best_objective * (1 + 1e-11))
+        step[is_open & ~improved] /= 2
+        best[improved], best_objective[improved] = trial[improved], objective[improved]
+        step[improved] = (seen.newton / np.maximum(1, length / _LONGEST_STEP)[..., None])[improved]
+        is_open = is_open & ~(improved & seen.is_solved & (length <= _CONVERGED_STEP))
         if not is_open.any():
             break
     else:
-        log.warning("%d models did not converge in %d passes", is_open.sum(), MAX_ITERATIONS)
-    return best + step
-
-
-def _task_sums(
-    outcomes: np.ndarray, coefficients: np.ndarray, is_open: np.ndarray, blocks: Iterator[Block]
+        log.warning("%d models did not converge in %d steps", is_open.sum(), MAX_ITERATIONS)
+    return FittedGroup(outcomes, best + step, ~is_open)
+
+
+def _look_with_hessians(
+    blocks: Blocks, outcomes: np.ndarray, point: np.ndarray, is_open: np.ndarray
+) -> _Look:
+    def of_block(block: Block, models: tuple) -> Sums:
+        x = block["inputs"].dense()
+        loss, errors, variance = _misfit(block, outcomes[models[1]], point[models] @ x.T)
+        upper = np.zeros((len(loss), x.shape[1], x.shape[1]))
+        for term in range(x.shape[1]):
+            # A flag is set in few rows, and only those add to its row of the Hessian.
+            rows = np.flatnonzero(x[:, term]) if term < block["inputs"].n_flags else slice(None)
+            upper[:, term, term:] = variance[:, rows] @ (x[rows, term:] * x[rows, term, None])
+        return {"loss": loss, "gradient": errors @ x, "upper": upper}
+
+    sums, penalty = _sum_per_model(blocks, is_open, of_block), penalty_weights(point.shape[-1])
+    gradient, upper = (sums["gradient"] + point * penalty)[is_open], sums["upper"][is_open]
+    hessians = upper + np.triu(upper, 1).transpose(0, 2, 1) + np.diag(penalty)
+    newton = np.zeros_like(point)
+    newton[is_open] = -np.linalg.solve(hessians, gradient[..., None])[..., 0]
+    return _Look(sums["loss"], newton, is_open)
+
+
+def _look_by_products(
+    blocks: Blocks, outcomes: np.ndarray, point: np.ndarray, is_open: np.ndarray
+) -> _Look:
+    penalty = penalty_weights(point.shape[-1])
+
+    def of_block(block: Block, models: tuple) -> Sums:
+        x = block["inputs"]
+        loss, errors, variance = _misfit(block, outcomes[models[1]], x.outputs(point[models]))
+        return {"loss": loss, "gradient": x.weighted_sums(errors)} | x.gram_outline(variance)
+
+    def multiply(directions: np.ndarray, is_unsolved: np.ndarray) -> np.ndarray:
+        def product(block: Block, models: tuple) -> Sums:
+            x = block["inputs"]
+            p = sigmoid(x.outputs(point[models]))
+            changes = block["trials"] * p * (1 - p) * x.outputs(directions[models])
+            return {"product": x.weighted_sums(changes)}
+
+        return _sum_per_model(blocks, is_unsolved, product)["product"] + directions * penalty
+
+    sums = _sum_per_model(blocks, is_open, of_block)
+    descent = -(sums["gradient"] + point * penalty) * is_open[..., None]
+    precondition = preconditioner(sums["diagonal"], sums["corner"])
+    # Far from the optimum a rough step does as well as an exact one.
+    tolerance = np.abs(precondition(descent)).max(axis=-1).clip(1e-3, 0.1)
+    return _Look(sums["loss"], *conjugate_gradients(multiply, precondition, descent, tolerance))
+
+
+def _sum_per_model(
+    blocks: Blocks, is_open: np.ndarray, of_block: Callable[[Block, tuple], Sums]
 ) -> Sums:
-    def of_block(block: Block) -> Sums:
-        design = block["design"]
-        models = is_open[design]
-        sums = _newton_sums(block, outcomes[models], coefficients[design, models])
-        return {(design, name): value for name, value in sums.items()}
-
-    return add_up(of_block(block) for block in blocks if is_open[block["design"]].any())
-
-
-def _newton_sums(block: Block, outcomes: np.ndarray, coefficients: np.ndarray) -> Sums:
-    """Loss, gradient and the upper triangle of the Hessian of several models on one block."""
-    x, trials, successes = design_matrix(block), block["trials"], block["successes"][:, outcomes]
-    logits = x @ coefficients.T
+    """One pass of ``of_block`` over the open models of each block's design; the others get 0."""
+
+    def of_task(task_blocks: Iterator[Block]) -> Iterator[Sums]:
+        for block in task_blocks:
+            if is_open[design := block["design"]].any():
+                sums = of_block(block, (design, is_open[design]))
+                yield {(name, design): value for name, value in sums.items()}
+
+    totals = {}
+    for (name, design), value in blocks.sum(lambda task: add_up(of_task(task))).items():
+        if name not in totals:
+            totals[name] = np.zeros(is_open.shape + value.shape[1:])
+        totals[name][design, is_open[design]] = value
+    return totals
+
+
+def _misfit(block: Block, outcomes: np.ndarray, logits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each model's loss, and its first and second derivative by the logit of each row."""
+    rows, of_entry, counts = block["successes"]
+    is_wanted = np.isin(of_entry, outcomes)
+    successes = np.zeros_like(logits)
+    successes[np.searchsorted(outcomes, of_entry[is_wanted]), rows[is_wanted]] = counts[is_wanted]
     probabilities = sigmoid(logits)
-    expected = trials[:, None] * probabilities
-    variance = expected * (1 - probabilities)
-    hessian = np.zeros((len(outcomes), x.shape[1], x.shape[1]))
-    for term in range(x.shape[1]):
-        # A flag is set in few rows, and only those add to its row of the Hessian.
-        rows = np.flatnonzero(x[:, term]) if term < block["flags"].shape[1] else slice(None)
-        hessian[:, term, term:] = variance[rows].T @ (x[rows, term:] * x[rows, term, None])
-    return {
-        "loss": trials @ softplus(logits) - np.einsum("rm,rm->m", successes, logits),
-        "gradient": (expected - successes).T @ x,
-        "hessian": hessian,
-    }
+    expected = block["trials"] * probabilities
+    loss = softplus(logits) @ block["trials"] - np.vecdot(successes, logits)
+    return loss, expected - successes, expected * (1 - probabilities)

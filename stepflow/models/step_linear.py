@@ -1,26 +1,41 @@
 """Linear models of a step: one logistic model per drug, and a ridge model of its duration.
 
 The inputs are the standardised clinical features and time context, and the previous step's drugs.
-A step's own time and drugs are never inputs.
+A step's own time and drugs are never inputs. The drugs' models have as many coefficients as the
+square of the vocabulary, so they are fitted, stored and applied a group of drugs at a time.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import STEP_KEY, TIME_CONTEXT
-from stepflow.functions.arrays import to_flags, to_lists, to_matrix
+from stepflow.functions.arrays import to_entries, to_lists, to_matrix
+from stepflow.functions.columns import text_array
 from stepflow.functions.numeric import sigmoid
 from stepflow.models.passes import Block, Blocks, Sums, add_up
-from stepflow.models.regression import OutcomeCounts, design_matrix, fit_logistic, penalty_weights
+from stepflow.models.regression import FittedGroup, OutcomeCounts, fit_logistic
+from stepflow.models.sparse_rows import (
+    SparseRows,
+    bounded_runs,
+    conjugate_gradients,
+    penalty_weights,
+    preconditioner,
+)
 from stepflow.operators.features import Scaler
-from stepflow.sizing import collect_model_part, require_model_size
+from stepflow.sizing import MAX_MODEL_CELLS, collect_model_part, limit
+from stepflow.sources.scratch import materialize
 from stepflow.sources.tables import literal_table
 
+_DRUG_MODELS = "drug STRING, term STRING, coef DOUBLE, is_converged BOOLEAN"
+_RIDGE_TOLERANCE = 1e-11
+
 
 @dataclass(frozen=True)
 class StepInputs:
@@ -41,94 +56,133 @@ class StepInputs:
         return [*(f"prev:{drug}" for drug in self.drugs), *self.numeric, "intercept"]
 
     def z_scores(self) -> Column:
-        return F.expr(f"array({', '.join(map(self.scaler.scaled_sql, self.numeric))})")
+        return F.expr(f"array({', '.join(map(self.scaler.scaled_sql, self.numeric))}) AS z")
+
+    def rows_of(self, batch: pa.RecordBatch) -> SparseRows:
+        """The inputs of a batch with the columns ``z_scores`` and ``prev_drug_nos``."""
+        values = to_matrix(batch["z"], len(self.numeric))
+        return SparseRows.of(batch["prev_drug_nos"], len(self.drugs), values)
 
     def blocks(self, steps: DataFrame) -> Blocks:
         """The steps as training data for ``fit_drug_models`` and ``fit_time_model``."""
-        n_numeric, n_drugs = len(self.numeric), len(self.drugs)
+        n_terms = len(self.terms)
 
         def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
-            yield {
-                "design": 0,
-                "flags": to_flags(batch["prev_drug_nos"], n_drugs),
-                "values": to_matrix(batch["z"], n_numeric),
-                "trials": np.ones(batch.num_rows),
-                "successes": to_flags(batch["drug_nos"], n_drugs),
-                "time": batch["time"].to_numpy(),
-            }
+            for run in bounded_runs(batch, n_terms):
+                rows, drugs = to_entries(run["drug_nos"])
+                yield {
+                    "design": 0,
+                    "inputs": self.rows_of(run),
+                    "trials": np.ones(run.num_rows),
+                    "successes": (rows, drugs, np.ones(len(rows))),
+                    "time": run["time"].to_numpy(),
+                }
 
         time = self.scaler.scaled("step_time").alias("time")
-        return Blocks(
-            steps.select(self.z_scores().alias("z"), "prev_drug_nos", "drug_nos", time), unpack
-        )
+        return Blocks(steps.select(self.z_scores(), "prev_drug_nos", "drug_nos", time), unpack)
 
 
 def fit_drug_models(blocks: Blocks, inputs: StepInputs) -> DataFrame:
-    """``(drug, term, coef)`` for every drug that is in at least two steps but not in all."""
+    """``(drug, term, coef, is_converged)`` for each drug in at least two steps but not in all."""
+
+    def as_table(group: FittedGroup) -> DataFrame:
+        models = {
+            "drug": [inputs.drugs[drug_no] for drug_no in group.outcomes],
+            "coef": to_lists(group.coefficients[0]),
+            "is_converged": group.is_converged[0],
+        }
+        cells = F.inline(F.arrays_zip(text_array(inputs.terms), "coef")).alias("term", "coef")
+        stored = materialize(blocks.spark.createDataFrame(pa.table(models)))
+        return stored.select("drug", cells, "is_converged")
+
     counts = OutcomeCounts(blocks, len(inputs.drugs))
-    (coefficients,) = fit_logistic(blocks, counts, n_designs=1, n_terms=len(inputs.terms))
-    cells = [
-        (inputs.drugs[drug_no], term, float(coef))
-        for drug_no, model in zip(counts.learnable(), coefficients)
-        for term, coef in zip(inputs.terms, model)
-    ]
-    return literal_table(blocks.spark, cells, "drug STRING, term STRING, coef DOUBLE")
+    groups = map(as_table, fit_logistic(blocks, counts, n_designs=1, n_terms=len(inputs.terms)))
+    return reduce(DataFrame.union, groups, literal_table(blocks.spark, [], _DRUG_MODELS))
 
 
 def fit_time_model(blocks: Blocks, inputs: StepInputs) -> DataFrame:
-    """``(term, coef)`` minimising the squared errors of scaled time plus the squared coefficients.
+    """``(term, coef, is_converged)`` of the ridge regression of scaled time, with penalty 1.
 
-    The normal equations come from a single pass.
+    The normal equations come from a single pass if a task can hold them. Otherwise they are solved
+    by conjugate gradients, with a pass for each product.
     """
-
-    def normal_equations(block: Block) -> Sums:
-        x = design_matrix(block)
-        return {"gram": x.T @ x, "moment": x.T @ block["time"]}
-
-    n_terms = len(inputs.terms)
-    require_model_size(blocks.spark, n_terms**2, "the Gram matrix of the time model")
-    sums = blocks.sum(lambda task_blocks: add_up(map(normal_equations, task_blocks)))
-    coefficients = np.zeros(n_terms)
-    if sums:
-        coefficients = np.linalg.solve(
-            sums["gram"] + np.diag(penalty_weights(n_terms)), sums["moment"]
+    penalty = penalty_weights(len(inputs.terms))
+    is_direct = len(penalty) ** 2 <= limit(blocks.spark, MAX_MODEL_CELLS)
+
+    def equations(block: Block) -> Sums:
+        x = block["inputs"]
+        sums = {"moment": x.weighted_sums(block["time"][None])}
+        if is_direct:
+            dense = x.dense()
+            return sums | {"gram": dense.T @ dense}
+        return sums | x.gram_outline(block["trials"][None])
+
+    def multiply(direction: np.ndarray, _is_open: np.ndarray) -> np.ndarray:
+        def product(block: Block) -> Sums:
+            return {"product": block["inputs"].weighted_sums(block["inputs"].outputs(direction))}
+
+        return blocks.sum(lambda task: add_up(map(product, task)))["product"] + direction * penalty
+
+    coefficients, is_converged = np.zeros(len(penalty)), True
+    sums = blocks.sum(lambda task_blocks: add_up(map(equations, task_blocks)))
+    if sums and is_direct:
+        coefficients = np.linalg.solve(sums["gram"] + np.diag(penalty), sums["moment"][0])
+    elif sums:
+        precondition = preconditioner(sums["diagonal"], sums["corner"])
+        (coefficients,), (is_converged,) = conjugate_gradients(
+            multiply, precondition, sums["moment"], _RIDGE_TOLERANCE
         )
-    return literal_table(
-        blocks.spark, zip(inputs.terms, coefficients.tolist()), "term STRING, coef DOUBLE"
-    )
+    cells = [(*cell, bool(is_converged)) for cell in zip(inputs.terms, coefficients.tolist())]
+    return literal_table(blocks.spark, cells, "term STRING, coef DOUBLE, is_converged BOOLEAN")
 
 
 def score_steps(
-    steps: DataFrame, inputs: StepInputs, drug_models: DataFrame, time_model: DataFrame
+    steps: DataFrame,
+    inputs: StepInputs,
+    drug_models: DataFrame,
+    time_model: DataFrame,
+    carry: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """A row per step and modelled drug: ``is_true``, ``probability`` and ``time_pred`` in days."""
-    time_coefs = dict(collect_model_part(time_model, "the time model"))
-    drug_coefs = {
-        (r.drug, r.term): r.coef for r in collect_model_part(drug_models, "the drug models")
-    }
-    modelled = sorted({drug for drug, _ in drug_coefs})
-    weights = np.array(
-        [
-            [*(drug_coefs[drug, term] for drug in modelled), time_coefs[term]]
-            for term in inputs.terms
-        ]
-    )
-    n_numeric, n_drugs = len(inputs.numeric), len(inputs.drugs)
+    """Per step and modelled ``drug``: its ``probability``, ``time_pred`` in days, and ``carry``."""
+    terms = pa.array(inputs.terms)
+    time_coefs = dict(collect_model_part(time_model.select("term", "coef"), "the time model"))
+    named = collect_model_part(drug_models.select("drug").distinct(), "the drug vocabulary")
+    modelled = sorted(drug for (drug,) in named)
+    group_size = max(1, limit(steps.sparkSession, MAX_MODEL_CELLS) // len(terms))
+    rows = steps.select(*STEP_KEY, *carry, inputs.z_scores(), "prev_drug_nos")
+    if len(modelled) > group_size:
+        rows = materialize(rows)
+
+    def score_group(drugs: list[str]) -> DataFrame:
+        in_group = F.col("drug").between(drugs[0], drugs[-1]) if drugs else F.lit(False)
+        cells = drug_models.where(in_group).select("drug", "term", "coef").toArrow()
+        models = np.zeros((len(drugs) + 1, len(terms)))
+        model_nos = pc.index_in(cells["drug"], pa.array(drugs, pa.string())).to_numpy()
+        models[model_nos, pc.index_in(cells["term"], terms).to_numpy()] = cells["coef"]
+        models[-1] = [time_coefs[term] for term in inputs.terms]
+        return _apply_models(rows, inputs, drugs, models)
+
+    firsts = range(0, len(modelled) or 1, group_size)
+    return reduce(DataFrame.union, (score_group(modelled[at : at + group_size]) for at in firsts))
+
+
+def _apply_models(
+    rows: DataFrame, inputs: StepInputs, drugs: list[str], models: np.ndarray
+) -> DataFrame:
+    """``models`` has a row for each of ``drugs``, and a last one for the time."""
+    kept = rows.drop("z", "prev_drug_nos").schema
 
-    @F.arrow_udf("array<double>")
-    def linear_outputs(z_scores: pa.Array, previous: pa.Array) -> pa.Array:
-        block = {"flags": to_flags(previous, n_drugs), "values": to_matrix(z_scores, n_numeric)}
-        return to_lists(design_matrix(block) @ weights)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in (run for batch in batches for run in bounded_runs(batch, len(models))):
+            outputs = inputs.rows_of(run).outputs(models)
+            yield run.select(kept.names).append_column("outputs", to_lists(outputs.T))
 
     return (
-        steps.select(
-            *STEP_KEY, "drugs", linear_outputs(inputs.z_scores(), "prev_drug_nos").alias("outputs")
-        )
-        .select("*", F.posexplode(F.lit(modelled).cast("array<string>")).alias("model_no", "drug"))
+        rows.mapInArrow(apply, f"{kept.toNullable().toDDL()}, outputs ARRAY<DOUBLE>")
+        .select("*", F.posexplode(text_array(drugs)).alias("model_no", "drug"))
         .select(
-            *STEP_KEY,
+            *kept.names,
             "drug",
-            F.expr("array_contains(drugs, drug) AS is_true"),
             sigmoid(F.get("outputs", "model_no")).alias("probability"),
             inputs.scaler.unscaled("step_time", F.element_at("outputs", -1)).alias("time_pred"),
         )

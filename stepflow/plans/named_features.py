@@ -31,4 +31,4 @@ class NamedFeatureSteps:
         return feature_relevance(self.steps, self._encoder.drugs)
 
     def effects(self) -> DataFrame:
-        return adjusted_effects(self.steps, self._encoder.drugs, self.scaler)
+        return adjusted_effects(self.steps, self._encoder.drugs, self.scaler).drop("is_converged")
