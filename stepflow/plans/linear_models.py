@@ -1,21 +1,26 @@
-"""Fitting the linear step models, storing them, and scoring records with what was stored."""
+"""Fitting the linear step models, storing them, and applying what was stored to other records."""
 
-from dataclasses import asdict
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stepflow.domain import TIME_CONTEXT
-from stepflow.functions.columns import quoted
+from stepflow.domain import STEP_KEY, TIME_CONTEXT
+from stepflow.functions.columns import quoted, unused_name
 from stepflow.models.step_linear import StepInputs, fit_drug_models, fit_time_model, score_steps
 from stepflow.operators.features import Scaler
+from stepflow.operators.steps import parse_once, quarantine, upcoming_steps
 from stepflow.plans.preprocess import StepEncoder
 from stepflow.session import concurrently
+from stepflow.sources.csv_export import read_export
 from stepflow.sources.scratch import materialize
 from stepflow.sources.store import Store, Version
 
 LINEAR_MODELS = "linear_models"
 LINEAR_PREDICTIONS = "linear_predictions"
+NEXT_STEPS = "next_steps"
 
 _FITS = {"drug_models": fit_drug_models, "time_model": fit_time_model}
 
@@ -39,18 +44,86 @@ def fit_linear_models(
     return draft
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """What ``fit_linear_models`` published. Applying it learns nothing from the new records."""
+
+    version: Version
+    encoder: StepEncoder
+    inputs: StepInputs
+
+    @classmethod
+    def load(cls, store: Store) -> "StoredModels":
+        version = store.open(LINEAR_MODELS)
+        encoder, layout = StepEncoder.load(version), version.document("inputs")
+        inputs = StepInputs(layout["numeric"], encoder.drugs, Scaler(**layout["scaler"]))
+        return cls(version, encoder, inputs)
+
+    def n_unseen(self) -> Column:
+        """How many of an encoded step's categories and distinct previous drugs are new."""
+        categories = (is_unseen.cast("int") for is_unseen in self.encoder.cleaner.unseen().values())
+        return sum(categories, F.size(F.array_distinct("prev_drugs")) - F.size("prev_drug_nos"))
+
+    def score(self, steps: DataFrame, carry: Sequence[Column | str]) -> DataFrame:
+        """``score_steps`` with unseen categories at their feature's mean, so they add nothing."""
+        means = self.inputs.scaler.means
+        neutral = {
+            name: F.when(is_unseen, means[name]).otherwise(F.col(quoted(name)))
+            for name, is_unseen in self.encoder.cleaner.unseen().items()
+        }
+        coefficients = map(self.version.table, _FITS)
+        return score_steps(steps.withColumns(neutral), self.inputs, *coefficients, carry)
+
+
 def score_records(records: DataFrame, store: Store) -> Version:
     """Publish ``predictions`` for every step of ``records`` from the stored linear models.
 
-    The records needn't be those the models were fitted on: an unknown drug sets no flag, and an
-    unknown category gets a code of its own.
+    The records needn't be those the models were fitted on: an unknown drug or category has no say.
     """
-    models = store.open(LINEAR_MODELS)
-    encoder, layout = StepEncoder.load(models), models.document("inputs")
-    inputs = StepInputs(layout["numeric"], encoder.drugs, Scaler(**layout["scaler"]))
-    predictions = score_steps(
-        encoder.steps(records), inputs, models.table("drug_models"), models.table("time_model")
+    models = StoredModels.load(store)
+    predictions = models.score(models.encoder.steps(records), ["drugs"]).selectExpr(
+        *STEP_KEY, "drug", "array_contains(drugs, drug) AS is_true", "probability", "time_pred"
     )
     with store.replace(LINEAR_PREDICTIONS) as draft:
         draft.write("predictions", predictions)
     return draft
+
+
+def recommend_next_steps(records: DataFrame, store: Store, threshold: float = 0.5) -> Version:
+    """Publish what the stored models expect of the step after each record's last.
+
+    ``recommendations`` has a row per accepted record and modelled drug: the coming ``step`` with
+    its days as ``time_pred``, the drug's ``probability``, and whether that reaches ``threshold``.
+    Categories and previous drugs that the models have never seen have no say, and ``n_unseen``
+    counts them, so that a reader knows when to trust a row less. Records whose history can't be
+    read go to ``rejected`` with the reason. No record has any influence on another.
+    """
+    models, records = StoredModels.load(store), parse_once(records)
+    encoder = models.encoder
+    steps = upcoming_steps(encoder.cleaner.clean(records), encoder.features, encoder.drugs)
+    counted = unused_name(steps, "n_unseen")
+    steps = steps.withColumn(counted, models.n_unseen())
+    recommendations = models.score(steps, [F.col(counted).alias("n_unseen")]).select(
+        "record_id",
+        "drug",
+        "step",
+        "n_unseen",
+        "probability",
+        (F.col("probability") >= threshold).alias("recommended"),
+        "time_pred",
+    )
+    with store.replace(NEXT_STEPS) as draft:
+        draft.notes[LINEAR_MODELS] = models.version.run_id
+        concurrently(
+            store.spark,
+            lambda: draft.write("recommendations", recommendations),
+            lambda: draft.write("rejected", quarantine(records)),
+        )
+    return draft
+
+
+def recommend_for_export(export: str, store: Store, threshold: float = 0.5) -> Version:
+    """``recommend_next_steps`` for a CSV export, with the models' categories read as text."""
+    categories = StoredModels.load(store).encoder.cleaner.categories
+    records = read_export(store.spark, export, categories, with_sequences=True)
+    return recommend_next_steps(records, store, threshold)

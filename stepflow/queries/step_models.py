@@ -1,10 +1,11 @@
 """Queries that learn from the step table: relevance, adjusted effects and models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stepflow.operators.step_relevance import strongest_effects
 from stepflow.plans import step_workflow
-from stepflow.plans.linear_models import fit_linear_models, score_records
+from stepflow.plans.linear_models import fit_linear_models, recommend_next_steps, score_records
 from stepflow.plans.named_features import NamedFeatureSteps
 from stepflow.plans.preprocess import preprocess_records
 from stepflow.queries.inputs import read_records
@@ -31,7 +32,8 @@ def step_relevance_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjusted_effects_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store each named feature's log-odds effect on each drug, given earlier drugs."""
-    return step_workflow.build_adjusted_effects(_preprocessed_store(spark, folder)).table("effects")
+    stored = step_workflow.build_adjusted_effects(_preprocessed_store(spark, folder))
+    return stored.table("effects").drop("is_converged")
 
 
 def top_adjusted_effects(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,13 +54,13 @@ def step_model_validation(spark: SparkSession, folder: str) -> DataFrame:
 def drug_logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store one logistic model per drug; return the coefficients."""
     stored = fit_linear_models(read_records(spark, folder), Store.scratch(spark), ("drug_models",))
-    return stored.table("drug_models")
+    return stored.table("drug_models").drop("is_converged")
 
 
 def step_time_ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store the ridge model of a step's scaled time; return the coefficients."""
     stored = fit_linear_models(read_records(spark, folder), Store.scratch(spark), ("time_model",))
-    return stored.table("time_model")
+    return stored.table("time_model").drop("is_converged")
 
 
 def step_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +68,11 @@ def step_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     records, store = read_records(spark, folder), Store.scratch(spark)
     fit_linear_models(records, store)
     return score_records(records, store).table("predictions")
+
+
+def next_step_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on the stays that ended before 2024; recommend the next step of every other record."""
+    records, store = read_records(spark, folder), Store.scratch(spark)
+    is_earlier = F.expr("(discharged_at < TIMESTAMP_NTZ '2024-01-01') IS TRUE")
+    fit_linear_models(records.where(is_earlier), store)
+    return recommend_next_steps(records.where(~is_earlier), store).table("recommendations")
