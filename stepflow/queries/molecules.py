@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stepflow.operators import molecules
+from stepflow.plans.molecule_matrices import MATRICES_TABLE, build_molecule_relevance
 from stepflow.queries.inputs import read_sizes
+from stepflow.sources.store import Store
 from stepflow.sources.tables import read_table
 
 
@@ -11,6 +13,11 @@ def _relevance(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "molecule_relevance")
 
 
+def molecule_relevance_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Derive and store each code's molecule weights from prescriptions and drug compositions."""
+    return build_molecule_relevance(folder, Store.scratch(spark)).table(MATRICES_TABLE)
+
+
 def visit_molecule_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Edges from molecules to each visit's diagnoses and procedures, typed by relevance."""
     visits, sizes = read_table(spark, folder, "patient_visits"), read_sizes(spark, folder)

@@ -69,3 +69,20 @@ SELECT visit_id, dim, coalesce(sum(element) FILTER (kind = 'Diag'), 0) AS diag_s
     coalesce(sum(element) FILTER (kind = 'Med'), 0) AS prev_med_sum
 FROM (SELECT visit_id, unnest(range(16))::INT AS dim FROM patient_visits)
 LEFT JOIN elements USING (visit_id, dim) GROUP BY ALL"""
+
+MOLECULE_RELEVANCE_BUILD = f"""{WITH_VISITS},
+holdings AS (
+    SELECT DISTINCT med_code, code AS mole_code
+    FROM drug_molecules JOIN code_vocab ON kind = 'Mole' AND word = smiles
+    WHERE is_valid AND med_code IN (SELECT code FROM code_vocab WHERE kind = 'Med')
+), received AS (
+    SELECT DISTINCT visit_id, mole_code
+    FROM visit_codes JOIN holdings ON kind = 'Med' AND code = med_code
+), listed_codes AS (
+    SELECT visit_id, kind, code, count(*) OVER (PARTITION BY kind, code) AS n_code
+    FROM visit_codes SEMI JOIN code_vocab USING (kind, code) WHERE kind != 'Med'
+)
+SELECT kind, code, mole_code, n_code, count(*) AS n_both, count(*) / n_code AS weight
+FROM listed_codes JOIN received USING (visit_id) GROUP BY kind, code, mole_code, n_code
+UNION ALL
+SELECT 'Med', med_code, mole_code, NULL, NULL, 1 FROM holdings"""
