@@ -4,11 +4,12 @@ Each row of ``visit_inputs`` carries its own history, so neither needs a patient
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from stepflow.functions.arrays import in_runs, log_odds, to_lists
 from stepflow.functions.numeric import sigmoid
 from stepflow.models import visit_network
 from stepflow.models.descent import Weights, descend
+from stepflow.models.minibatch import batch_number, descend_in_batches
 from stepflow.models.passes import Block, Blocks, Sums, add_up
 from stepflow.models.visit_inputs import VISIT_COST, unpack_visits
 from stepflow.models.visit_network import InteractionGoal, VisitNetwork
@@ -44,7 +46,12 @@ class VisitTraining:
 
     n_epochs: int = 5
     passes_per_epoch: int = 2
-    """Each pass reads all training visits and updates the weights once."""
+    """Without a batch size, each pass reads all training visits and makes one quasi-Newton step."""
+    batch_size: int = 0
+    """If set, an epoch instead takes a step of ``learning_rate`` per batch of about that many."""
+    min_batches: int = 4
+    """So that an epoch on few visits gets somewhere too, they are cut into smaller batches."""
+    learning_rate: float = 0.2
     width: int = 32
     penalty: float = 0.02
     """How firmly the weights are held near their start, measured against the summed loss."""
@@ -54,6 +61,12 @@ class VisitTraining:
     run_id: int = 0
     """Tells this run's epochs from those of others in a common log."""
 
+    def __post_init__(self) -> None:
+        if min(self.n_epochs, self.min_batches) < 1 or not 0 <= self.batch_size <= 1 << 30:
+            raise ValueError("n_epochs, min_batches or batch_size is out of range")
+        if min(self.learning_rate, self.target_interaction_rate) <= 0:
+            raise ValueError("learning_rate and target_interaction_rate must be positive")
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -62,20 +75,18 @@ class Recommender:
     weights: Weights
     fixed: Weights
 
-    def score(self, inputs: DataFrame) -> DataFrame:
-        """From ``visit_inputs`` to scored visits: ids, ``med_codes`` and packed ``scores``."""
-        scored = inputs.mapInArrow(
-            self._score,
-            "visit_id BIGINT, patient_id BIGINT, med_codes ARRAY<INT>, logits ARRAY<DOUBLE>",
-        )
-        packed = F.expr("transform(logits, (logit, med_code) -> struct(logit, med_code))")
-        return scored.withColumn("scores", packed).drop("logits")
+    def score(self, inputs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """From ``visit_inputs`` to scored visits: ids, ``carry``, ``med_codes`` and ``scores``."""
+        kept = inputs.select("visit_id", "patient_id", *carry, "targets").schema.toNullable()
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in in_runs(batches, _RUN):
+                logits = VisitNetwork(self.weights, self.fixed, unpack_visits(run)).logits
+                yield run.select(kept.names).append_column("logits", to_lists(logits))
 
-    def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in in_runs(batches, _RUN):
-            logits = VisitNetwork(self.weights, self.fixed, unpack_visits(run)).logits
-            columns = [run["visit_id"], run["patient_id"], run["targets"], to_lists(logits)]
-            yield pa.record_batch(columns, ["visit_id", "patient_id", "med_codes", "logits"])
+        scored = inputs.mapInArrow(apply, f"{kept.toDDL()}, logits ARRAY<DOUBLE>")
+        packed = F.expr("transform(logits, (logit, med_code) -> struct(logit, med_code)) AS scores")
+        return scored.select(*kept.names, packed).withColumnRenamed("targets", "med_codes")
 
 
 def recommendations(scored: DataFrame) -> DataFrame:
@@ -86,11 +97,16 @@ def recommendations(scored: DataFrame) -> DataFrame:
 
 def train_epochs(
     inputs: DataFrame, sizes: Mapping[str, int], fixed: Weights, settings: VisitTraining
-) -> Iterator[tuple[Recommender, dict[str, float]]]:
-    """After each epoch: the model, ``n_rows``, and the visits' mean losses and Jaccard, ``ja``."""
+) -> Iterator[tuple[Recommender, dict]]:
+    """After each epoch: the model, and the training visits' figures as ``_epoch_means``."""
     spark, n_rows, n_drugs = inputs.sparkSession, inputs.count(), sizes["Med"]
     goal = InteractionGoal(settings.target_interaction_rate, settings.interaction_coefficient)
-    rows = inputs.select(*KINDS, "targets", "history")
+    n_batches = 1
+    if settings.batch_size:
+        n_batches = max(settings.min_batches, ceil(n_rows / settings.batch_size))
+    batch_no = batch_number("visit_id", n_batches, settings.seed).alias("batch_no")
+    rows = inputs.select(*KINDS, "targets", "history", batch_no)
+    rows = rows.repartition(task_count(spark, n_rows, ceil(VISIT_COST / n_batches)))
 
     def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
         return map(unpack_visits, in_runs([batch], _RUN))
@@ -98,19 +114,39 @@ def train_epochs(
     def count_drugs(runs: Iterator[Block]) -> Sums:
         return add_up({"drugs": np.bincount(run["targets"][1], minlength=n_drugs)} for run in runs)
 
-    with Blocks(rows.repartition(task_count(spark, n_rows, VISIT_COST)), unpack) as blocks:
+    # With its rows in order, the cache skips the stretches that hold nothing of a batch.
+    with Blocks(rows.sortWithinPartitions("batch_no") if n_batches > 1 else rows, unpack) as blocks:
 
-        def measure(weights: Weights) -> Sums:
-            return blocks.sum(partial(visit_network.backpropagate, weights, fixed, goal))
+        def measure(weights: Weights, batch: int | None = None) -> Sums:
+            only = None if batch is None else F.col("batch_no") == batch
+            return blocks.sum(partial(visit_network.backpropagate, weights, fixed, goal), only)
 
         base = log_odds(blocks.sum(count_drugs).get("drugs", np.zeros(n_drugs)), n_rows)
         start = visit_network.initial_weights(sizes, fixed, settings.width, base, settings.seed)
         require_model_size(spark, sum(w.size for w in start.values()), "the network")
         precision = {name: settings.penalty * _PENALTY_FACTORS.get(name, 1) for name in start}
-        epochs = descend(measure, start, precision, settings.passes_per_epoch)
-        for epoch, (weights, means) in enumerate(islice(epochs, settings.n_epochs)):
-            log.info("epoch %d: %s", epoch, means)
-            yield Recommender(weights, fixed), means | {"n_rows": n_rows}
+        if settings.batch_size:
+            decay = {name: value / max(n_rows, 1) for name, value in precision.items()}
+            rate, seed = settings.learning_rate, settings.seed
+            epochs = descend_in_batches(measure, start, decay, n_batches, rate, seed)
+        else:
+            whole = descend(measure, start, precision, settings.passes_per_epoch)
+            epochs = ((weights, [means | {"n_rows": n_rows}]) for weights, means in whole)
+        for epoch, (weights, batches) in enumerate(islice(epochs, settings.n_epochs)):
+            means = _epoch_means(batches)
+            log.info("run %d, epoch %d: mean loss %s", settings.run_id, epoch, means["loss"])
+            yield Recommender(weights, fixed), means
+
+
+def _epoch_means(batches: list[dict]) -> dict:
+    """The visits' mean ``loss``, ``ddi_loss`` and ``ja``, and the ``batches`` for a log."""
+    filled = [batch for batch in batches if batch["n_rows"]]
+    n_rows = sum(batch["n_rows"] for batch in filled)
+    means = {
+        name: sum(batch[name] * batch["n_rows"] / n_rows for batch in filled) if filled else None
+        for name in ("loss", "ddi_loss", "ja")
+    }
+    return means | {"batches": [(b["n_rows"], b["loss"], b["ddi_loss"]) for b in filled]}
 
 
 def train_and_select(
@@ -128,10 +164,10 @@ def train_and_select(
     """
     spark = training.sparkSession
 
-    def measure(epoch: int, model: Recommender, means: dict[str, float]) -> tuple:
+    def measure(epoch: int, model: Recommender, means: dict) -> tuple:
         report = evaluate(model.score(held_out), interactions).select(*REPORT_METRICS).first()
-        whole_batch = tuple(map(means.get, ("n_rows", "loss", "ddi_loss")))
-        return settings.run_id, epoch, *report, means.get("ja"), *whole_batch[1:], [whole_batch]
+        on_training = map(means.get, ("ja", "loss", "ddi_loss", "batches"))
+        return settings.run_id, epoch, *report, *on_training
 
     models, measuring = [], []
     with ThreadPoolExecutor(max_workers=3) as pool:

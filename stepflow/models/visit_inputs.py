@@ -1,6 +1,6 @@
 """What the visit recommender reads: a row per visit, and fixed features per code."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from stepflow.models.visit_history import with_history
 from stepflow.models.visit_network import N_ROLES
 from stepflow.operators import molecules
 from stepflow.operators.graphs import ISOLATED, described_nodes
-from stepflow.operators.ordering import PIECE_COLUMNS, OrderedRows, previous_value
+from stepflow.operators.ordering import PIECE_COLUMNS, OrderedRows, position, previous_value
 from stepflow.session import concurrently
 from stepflow.sizing import collect_model_part, never_broadcast, require_model_size
 from stepflow.sources.scratch import materialize
@@ -26,19 +26,25 @@ VISIT_COST = 40
 
 
 def visit_inputs(
-    visits: DataFrame, sizes: Mapping[str, int], kind_graphs: DataFrame | None = None
+    visits: DataFrame,
+    sizes: Mapping[str, int],
+    kind_graphs: DataFrame | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The stored input rows of ``visits``, each with all that the network needs to score it.
 
     ``Diag``, ``Proc`` and ``Med`` list tokens, each a code with its role in ``kind_graphs``;
     without graphs every code is isolated. ``Med`` comes from the previous visit and ``history``
-    from all earlier ones, while the visit's own drugs are only in ``targets``.
+    from all ``n_earlier`` ones, while the visit's own drugs are only in ``targets``. The columns
+    ``carry`` come along unchanged.
     """
     own_drugs = F.struct("med_codes", "Med_roles")
     in_order = OrderedRows.of(_with_roles(visits, kind_graphs), VISIT_ORDER, VISIT_COST)
-    linked = in_order.scan_groups(previous=previous_value(own_drugs))
+    linked = in_order.scan_groups(previous=previous_value(own_drugs), n_earlier=position())
     pieces = linked.pieces().select(
         *VISIT_ORDER,
+        *carry,
+        "n_earlier",
         *PIECE_COLUMNS,
         *[_tokens(CODE_LISTS[k], f"{k}_roles", sizes[k]).alias(k) for k in SOURCE_KINDS],
         _tokens("previous.med_codes", "previous.Med_roles", sizes["Med"]).alias("Med"),

@@ -6,8 +6,9 @@ plain sums, which Spark combines before the shuffle, so a dominant patient makes
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.functions.numeric import ratio, total
@@ -32,7 +33,7 @@ REPORT_METRICS = (
     "ddi_rate", "ja", "prauc", "avg_p", "avg_r", "avg_f1", "avg_med", "avg_fp", "avg_fn"
 )
 # Name in the bootstrap report -> report column.
-_RESAMPLED = {
+RESAMPLED_METRICS = {
     "ja": "ja",
     "ddi_rate": "ddi_rate",
     "avg_f1": "avg_f1",
@@ -61,15 +62,21 @@ def patient_summaries(
     )
 
 
-def _report(patients: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _report(patients: DataFrame, by: Sequence[str] = (), times: str = "1") -> DataFrame:
+    """A patient counts as often as the expression ``times`` says, in pooled metrics too."""
+
+    def summed(name: str) -> Column:
+        return total(F.expr(f"{times} * {name}"))
+
+    n_patients = summed("int(patient_id IS NOT NULL)")
     return (
         patients.groupBy(*by)
         .agg(
-            F.count("patient_id").alias("n_patients"),
-            total("n_visits").alias("n_visits"),
-            ratio(F.sum("n_interacting"), F.sum("n_pairs")).alias("ddi_rate"),
-            F.try_divide(F.sum("n_drugs"), F.sum("n_visits")).alias("avg_med"),
-            *[F.avg(name).alias(name) for name in _AVERAGED],
+            n_patients.alias("n_patients"),
+            summed("n_visits").alias("n_visits"),
+            ratio(summed("n_interacting"), summed("n_pairs")).alias("ddi_rate"),
+            F.try_divide(summed("n_drugs"), summed("n_visits")).alias("avg_med"),
+            *[F.try_divide(summed(name), n_patients).alias(name) for name in _AVERAGED],
         )
         .select(*by, "n_patients", "n_visits", *REPORT_METRICS)
     )
@@ -80,6 +87,11 @@ def evaluate(scored: DataFrame, interactions: DataFrame) -> DataFrame:
     return _report(patient_summaries(scored, interactions))
 
 
+def evaluate_groups(scored: DataFrame, interactions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``evaluate`` for each group of visits that agree in the columns ``by``."""
+    return _report(patient_summaries(scored, interactions, by), by)
+
+
 def evaluate_variants(
     scored: DataFrame, interactions: DataFrame, variants: dict[str, str]
 ) -> DataFrame:
@@ -96,6 +108,65 @@ def evaluate_variants(
     return _report(patients.unionByName(every_variant, allowMissingColumns=True), by=["variant"])
 
 
+@dataclass(frozen=True)
+class Resamples:
+    """Samples of the patients, drawn with replacement, as counts instead of copies.
+
+    Visits are measured once. Each patient's summary gets ``draws``, the times that each resample
+    drew them, which then weigh the patient in a single aggregation.
+    """
+
+    patients: DataFrame
+    n_draws: int
+    """The size of each resample."""
+
+    @classmethod
+    def of(
+        cls,
+        scored: DataFrame,
+        interactions: DataFrame,
+        n_resamples: int = 10,
+        share: float = 0.8,
+        seed: int = 0,
+    ) -> "Resamples":
+        """Each resample draws exactly ``share`` times as many patients as there are, rounded.
+
+        A draw is a hash of its number, so reruns, retries and clusters of any size agree.
+        """
+        summaries = materialize(patient_summaries(scored, interactions))
+        n_patients = summaries.count()
+        n_draws = round(share * n_patients)
+        drawn = (
+            scored.sparkSession.range(n_resamples * n_draws)
+            .groupBy(F.expr(f"pmod(xxhash64({seed}, id), {max(n_patients, 1)}) AS patient_no"))
+            .agg(F.expr(f"collect_list(int(id % {n_resamples})) AS draws"))
+        )
+        numbered = number_rows(summaries, ["patient_id"], "patient_no")
+        patients = numbered.join(never_broadcast(drawn), "patient_no", "left")
+        counts = F.expr(f"""transform(sequence(0, {n_resamples - 1}), resample ->
+            coalesce(size(draws) - size(array_remove(draws, resample)), 0))""")
+        return cls(patients.withColumn("draws", counts), n_draws)
+
+    def report(self) -> DataFrame:
+        """Each metric's value over all patients, and its mean and spread over the resamples."""
+        # Resample 0 holds every patient once. A row without a patient keeps it if there are none.
+        nobody = literal_table(self.patients.sparkSession, [[[]]], "draws ARRAY<INT>")
+        patients = self.patients.unionByName(nobody, allowMissingColumns=True)
+        weights = F.posexplode(F.array_prepend("draws", 1)).alias("resample", "times")
+        reports = _report(patients.select("*", weights), ["resample"], times="times")
+        summaries = [
+            F.struct(
+                F.lit(metric).alias("metric"),
+                F.expr(f"{self.n_draws}L AS n_draws"),
+                F.expr(f"max({column}) FILTER (WHERE resample = 0) AS full_value"),
+                F.expr(f"avg({column}) FILTER (WHERE resample > 0) AS round_mean"),
+                F.expr(f"stddev_pop({column}) FILTER (WHERE resample > 0) AS round_std"),
+            )
+            for metric, column in RESAMPLED_METRICS.items()
+        ]
+        return reports.agg(F.array(*summaries).alias("metrics")).select(F.inline("metrics"))
+
+
 def bootstrap(
     scored: DataFrame,
     interactions: DataFrame,
@@ -103,32 +174,5 @@ def bootstrap(
     share: float = 0.8,
     seed: int = 0,
 ) -> DataFrame:
-    """Each metric's value over all patients, and its mean and spread over resamples of them.
-
-    A resample draws ``share`` of the patients with replacement. Visits are measured once; only the
-    patients' summaries are drawn. A draw is a hash of its number, so reruns and retries agree.
-    """
-    patients = materialize(patient_summaries(scored, interactions))
-    n_patients = patients.count()
-    n_draws = round(share * n_patients)
-    draws = scored.sparkSession.range(n_resamples * n_draws).selectExpr(
-        f"pmod(id, {n_resamples}) AS resample",
-        f"pmod(xxhash64({seed}, id), {max(n_patients, 1)}) AS patient_no",
-    )
-    drawn = never_broadcast(draws).join(
-        number_rows(patients, ["patient_id"], "patient_no"), "patient_no"
-    )
-    reports = _report(drawn, by=["resample"]).unionByName(
-        _report(patients), allowMissingColumns=True
-    )
-    summaries = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.expr(f"{n_draws}L AS n_draws"),
-            F.expr(f"max({column}) FILTER (WHERE resample IS NULL) AS full_value"),
-            F.expr(f"avg({column}) FILTER (WHERE resample IS NOT NULL) AS round_mean"),
-            F.expr(f"stddev_pop({column}) FILTER (WHERE resample IS NOT NULL) AS round_std"),
-        )
-        for metric, column in _RESAMPLED.items()
-    ]
-    return reports.agg(F.array(*summaries).alias("metrics")).select(F.inline("metrics"))
+    """The ``report`` of ``Resamples``."""
+    return Resamples.of(scored, interactions, n_resamples, share, seed).report()

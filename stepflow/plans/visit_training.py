@@ -1,12 +1,14 @@
-"""Training the visit recommender from a folder of tables, storing it, and recommending with it."""
+"""Training the visit recommender from a folder of tables, storing it, testing and applying it."""
 
 from dataclasses import asdict, dataclass
 from fractions import Fraction
+from functools import cached_property, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepflow.models.descent import weights_from_table, weights_table
+from stepflow.models.descent import Weights, weights_from_table, weights_table
 from stepflow.models.recommender import (
     Recommender,
     VisitTraining,
@@ -19,13 +21,14 @@ from stepflow.models.visit_inputs import (
     molecule_features,
     visit_inputs,
 )
-from stepflow.operators.evaluation import bootstrap
+from stepflow.operators.evaluation import Resamples
 from stepflow.operators.graphs import acyclic_graphs
 from stepflow.operators.review import EffectReview
 from stepflow.operators.splits import is_training_patient
+from stepflow.plans.molecule_matrices import read_molecule_relevance
 from stepflow.plans.visit_artifacts import sizes_and_split
 from stepflow.session import concurrently
-from stepflow.sources.store import Store, Version
+from stepflow.sources.store import Draft, Store, Version
 from stepflow.sources.tables import read_table
 
 RECOMMENDER = "recommender"
@@ -34,6 +37,95 @@ RECOMMENDER_TEST = "recommender_test"
 RECOMMENDATION_COLUMNS = ("visit_id", "patient_id", "probabilities", "recommended")
 
 
+@dataclass(frozen=True)
+class StoredRecommender:
+    """A model with its ``setup``: its settings, vocabulary sizes and the patients it has seen."""
+
+    model: Recommender
+    setup: dict
+
+    @classmethod
+    def load(cls, version: Version) -> "StoredRecommender":
+        weights, fixed = (weights_from_table(version.table(name)) for name in ("weights", "fixed"))
+        return cls(Recommender(weights, fixed), version.document("setup"))
+
+    def save(self, draft: Draft) -> None:
+        concurrently(
+            draft.spark,
+            lambda: draft.write("weights", weights_table(draft.spark, self.model.weights)),
+            lambda: draft.write("fixed", weights_table(draft.spark, self.model.fixed)),
+        )
+        draft.write_document("setup", self.setup)
+
+    def is_unseen_patient(self) -> Column:
+        """True outside the ranges of ids that trained the model or chose its epoch."""
+        outside = (~F.col("patient_id").between(*ends) for ends in self.setup["patients_used"])
+        return reduce(and_, outside, F.lit(True))
+
+    def score(self, visits: DataFrame, folder: str) -> DataFrame:
+        """Score whole patients' visits; a model that reads graphs finds the edges in ``folder``."""
+        sizes, use_graphs = self.setup["sizes"], self.setup["use_graphs"]
+        return self.model.score(_prepare_inputs(visits, folder, sizes, use_graphs))
+
+
+@dataclass(frozen=True)
+class TrainingData:
+    """All that training needs of a folder and that no setting changes, so runs can share it."""
+
+    inputs: DataFrame
+    training: DataFrame
+    held_out: DataFrame
+    """The visits of the patients who choose the epoch."""
+    interactions: DataFrame
+    sizes: dict[str, int]
+    fixed: Weights
+    use_graphs: bool
+
+    @classmethod
+    def prepare(
+        cls, folder: str, store: Store, use_graphs: bool, test_share: Fraction
+    ) -> "TrainingData":
+        """The first two thirds of the patients train; the first ``test_share`` of the rest wait.
+
+        With ``use_graphs`` the model also sees each code's molecules and its causal role.
+        """
+        spark = store.spark
+        visits = read_table(spark, folder, "patient_visits")
+        vocab = read_table(spark, folder, "code_vocab")
+        interactions = read_table(spark, folder, "drug_interactions")
+        sizes, is_training = sizes_and_split(spark, folder)
+
+        def code_features() -> dict:
+            if not use_graphs:
+                return blank_features(sizes)
+            return molecule_features(read_molecule_relevance(folder, store), vocab, sizes)
+
+        spread_visits = read_table(spark, folder, "patient_visits", spread=True)
+        review, features, pairs, inputs = concurrently(
+            spark,
+            lambda: EffectReview.fit(spread_visits.where(is_training), sizes).as_arrays(),
+            code_features,
+            lambda: interaction_matrix(interactions, sizes["Med"]),
+            lambda: _prepare_inputs(visits, folder, sizes, use_graphs),
+        )
+        fixed = review | features | {"interactions": pairs}
+        training, held_out = inputs.where(is_training), inputs.where(~is_training)
+        if test_share:
+            held_out = held_out.where(~is_training_patient(held_out, test_share))
+        return cls(inputs, training, held_out, interactions, sizes, fixed, use_graphs)
+
+    def describe(self, model: Recommender, settings: VisitTraining) -> StoredRecommender:
+        """A model that was trained on this data, ready to be stored."""
+        setup = {"sizes": self.sizes, "use_graphs": self.use_graphs, "patients_used": self._ranges}
+        return StoredRecommender(model, setup | asdict(settings))
+
+    @cached_property
+    def _ranges(self) -> list[list[int]]:
+        ends = F.min("patient_id"), F.max("patient_id")
+        both = self.training.agg(*ends).union(self.held_out.agg(*ends))
+        return sorted(map(list, both.dropna().collect()))
+
+
 @dataclass(frozen=True)
 class TrainingRun:
     """A published recommender, with the prepared inputs of the visits it was made from."""
@@ -51,91 +143,69 @@ def train_recommender(
     use_graphs: bool = False,
     test_share: Fraction = Fraction(0),
 ) -> TrainingRun:
-    """Train on the first two thirds of the patients and publish the best epoch by the others.
+    """Train on ``TrainingData.prepare`` and publish the best epoch by the held-out patients.
 
-    The last ``test_share`` of those others play no part and are left for ``assess_recommender``.
-    With ``use_graphs`` the model also sees each code's molecules and its causal role in the visit.
-    Besides the model, the output has the table ``epochs`` and the document ``best_epoch``.
+    The patients of ``test_share`` play no part and are left for ``assess_recommender``. Besides the
+    model, the output has the table ``epochs`` and the document ``best_epoch``.
     """
-    spark = store.spark
-    visits = read_table(spark, folder, "patient_visits")
-    vocab = read_table(spark, folder, "code_vocab")
-    interactions = read_table(spark, folder, "drug_interactions")
-    sizes, is_training = sizes_and_split(spark, folder)
-
-    def code_features() -> dict:
-        if not use_graphs:
-            return blank_features(sizes)
-        return molecule_features(read_table(spark, folder, "molecule_relevance"), vocab, sizes)
-
-    training_visits = read_table(spark, folder, "patient_visits", spread=True).where(is_training)
-    review, features, pairs, inputs = concurrently(
-        spark,
-        lambda: EffectReview.fit(training_visits, sizes).as_arrays(),
-        code_features,
-        lambda: interaction_matrix(interactions, sizes["Med"]),
-        lambda: _prepare_inputs(spark, folder, sizes, use_graphs),
-    )
-    fixed, held_out = review | features | {"interactions": pairs}, inputs.where(~is_training)
-    if test_share:
-        held_out = held_out.where(is_training_patient(held_out, 1 - test_share))
-    training = inputs.where(is_training)
+    data = TrainingData.prepare(folder, store, use_graphs, test_share)
     model, best_epoch, epochs = train_and_select(
-        training, held_out, interactions, sizes, fixed, settings
+        data.training, data.held_out, data.interactions, data.sizes, data.fixed, settings
     )
     with store.replace(RECOMMENDER) as draft:
-        (last_patient,), *_ = concurrently(
-            spark,
-            lambda: training.union(held_out).agg(F.max("patient_id")).first(),
-            lambda: draft.write("weights", weights_table(spark, model.weights)),
-            lambda: draft.write("fixed", weights_table(spark, model.fixed)),
+        concurrently(
+            store.spark,
+            lambda: data.describe(model, settings).save(draft),
             lambda: draft.write("epochs", epochs),
         )
         best = epochs.where(F.col("epoch_no") == best_epoch).first()
         draft.write_document("best_epoch", best.asDict(recursive=True))
-        setup = {"sizes": sizes, "use_graphs": use_graphs, "last_patient_used": last_patient}
-        draft.write_document("setup", setup | asdict(settings))
-    return TrainingRun(draft, model, inputs, held_out)
+    return TrainingRun(draft, model, data.inputs, data.held_out)
 
 
-def score_visits(folder: str, store: Store, unseen_only: bool = False) -> DataFrame:
-    """The visits in ``folder`` scored by the stored recommender, ready for ``evaluation``.
+def score_visits(
+    folder: str, store: Store, unseen_only: bool = False, model: str = RECOMMENDER
+) -> DataFrame:
+    """The visits in ``folder`` scored by the stored output ``model``, ready for ``evaluation``.
 
-    With ``unseen_only``, those of the patients after the last who trained or chose the model.
+    With ``unseen_only``, only those of patients who neither trained nor chose it are read.
     """
-    stored = store.open(RECOMMENDER)
-    setup = stored.document("setup")
-    model = Recommender(
-        weights_from_table(stored.table("weights")), weights_from_table(stored.table("fixed"))
-    )
-    inputs = _prepare_inputs(store.spark, folder, setup["sizes"], setup["use_graphs"])
-    if unseen_only and setup["last_patient_used"] is not None:
-        inputs = inputs.where(F.col("patient_id") > setup["last_patient_used"])
-    return model.score(inputs)
+    stored = StoredRecommender.load(store.open(model))
+    visits = read_table(store.spark, folder, "patient_visits")
+    return stored.score(visits.where(stored.is_unseen_patient()) if unseen_only else visits, folder)
+
 
+def assess_recommender(folder: str, store: Store, model: str = RECOMMENDER) -> Version:
+    """Test a stored model on resamples of the patients in ``folder`` that it has never seen.
 
-def assess_recommender(folder: str, store: Store) -> Version:
-    """Publish the ``report`` of a bootstrap test of the stored recommender on unseen patients."""
-    scored = score_visits(folder, store, unseen_only=True)
+    Publishes the ``report`` with each metric's mean and spread, and all that it follows from: the
+    scored ``visits``, and the ``draws`` of each patient in each resample.
+    """
     interactions = read_table(store.spark, folder, "drug_interactions")
     with store.replace(RECOMMENDER_TEST) as draft:
-        draft.write("report", bootstrap(scored, interactions))
+        draft.notes[model] = store.open(model).run_id
+        draft.write("visits", score_visits(folder, store, unseen_only=True, model=model))
+        resamples = Resamples.of(draft.table("visits"), interactions)
+        concurrently(
+            store.spark,
+            lambda: draft.write("draws", resamples.patients.select("patient_id", "draws")),
+            lambda: draft.write("report", resamples.report()),
+        )
     return draft
 
 
-def recommend(folder: str, store: Store) -> Version:
-    """Publish the stored recommender's ``recommendations`` for every visit in ``folder``."""
+def recommend(folder: str, store: Store, model: str = RECOMMENDER) -> Version:
+    """Publish a stored model's ``recommendations`` for every visit in ``folder``."""
     with store.replace(RECOMMENDATIONS) as draft:
-        recommended = recommendations(score_visits(folder, store))
+        recommended = recommendations(score_visits(folder, store, model=model))
         draft.write("recommendations", recommended.select(*RECOMMENDATION_COLUMNS))
     return draft
 
 
 def _prepare_inputs(
-    spark: SparkSession, folder: str, sizes: dict[str, int], use_graphs: bool
+    visits: DataFrame, folder: str, sizes: dict[str, int], use_graphs: bool
 ) -> DataFrame:
-    visits = read_table(spark, folder, "patient_visits")
-    graphs = (
-        acyclic_graphs(read_table(spark, folder, "visit_edges"), visits) if use_graphs else None
-    )
-    return visit_inputs(visits, sizes, graphs)
+    if not use_graphs:
+        return visit_inputs(visits, sizes)
+    edges = read_table(visits.sparkSession, folder, "visit_edges")
+    return visit_inputs(visits, sizes, acyclic_graphs(edges, visits))

@@ -1,10 +1,15 @@
 """Queries that train the visit recommender and apply it."""
 
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stepflow.models.recommender import recommendations
+from stepflow.models.recommender import VisitTraining, recommendations
+from stepflow.operators.evaluation import RESAMPLED_METRICS
+from stepflow.operators.joins import lookup
+from stepflow.plans.visit_runs import compare_runs, train_runs
 from stepflow.plans.visit_training import (
     RECOMMENDATION_COLUMNS,
     assess_recommender,
@@ -30,3 +35,27 @@ def visit_model_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.scratch(spark)
     train_recommender(folder, store, test_share=Fraction(1, 2))
     return assess_recommender(folder, store).table("report")
+
+
+def visit_model_test(spark: SparkSession, folder: str) -> DataFrame:
+    """That test in full: each test visit's probabilities, its patient's draws, and the outcome."""
+    store = Store.scratch(spark)
+    train_recommender(folder, store, test_share=Fraction(1, 2))
+    tested = assess_recommender(folder, store)
+    report = {row.metric: row for row in tested.table("report").collect()}
+    outcome = [
+        F.lit([report[metric][figure] for metric in RESAMPLED_METRICS])
+        .cast("array<double>")
+        .alias(f"{figure}s")
+        for figure in ("round_mean", "round_std")
+    ]
+    visits, draws = recommendations(tested.table("visits")), tested.table("draws")
+    drawn = lookup(visits, draws, ["patient_id"], F.col("visit_id"), n_cells=11 * draws.count())
+    return drawn.select("visit_id", "patient_id", "probabilities", "draws", *outcome)
+
+
+def visit_training_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Train with the usual and a stricter interaction goal, and compare them epoch by epoch."""
+    usual = VisitTraining(run_id=1, n_epochs=6, batch_size=100_000)
+    strict = replace(usual, run_id=2, target_interaction_rate=0.03, interaction_coefficient=5.0)
+    return compare_runs(train_runs(folder, Store.scratch(spark), [usual, strict]))

@@ -274,7 +274,7 @@ def test_the_bootstrap_centres_on_the_report_of_patients_who_played_no_part(
     run = visit_training.train_recommender(small_tables, store, test_share=Fraction(1, 2))
     held_out = run_sql(f"{WITH_VISITS} FROM patients WHERE split = 'held_out'", small_tables)
     patients = sorted(held_out["patient_id"].to_pylist())
-    choosing, unseen = patients[: len(patients) // 2], patients[len(patients) // 2 :]
+    unseen, choosing = patients[: len(patients) // 2], patients[len(patients) // 2 :]
     assert {row.patient_id for row in run.held_out.collect()} == set(choosing)
 
     scored = run.model.score(run.inputs.where(F.col("patient_id").isin(unseen)))
