@@ -39,11 +39,11 @@ def merge_deliveries(deliveries: DataFrame, sizes: Mapping[str, int], store: Sto
     return draft
 
 
-def apply_deliveries(draft: Draft, deliveries: DataFrame, sizes: Mapping[str, int]) -> None:
+def apply_deliveries(draft: Draft, deliveries: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Upsert the newest valid version of each delivered visit and add the others to ``rejected``.
 
     Only the stored ranges of ids that the deliveries touch are read. Only visits that change are
-    written, and only they are counted for the relevance.
+    written, only they are counted for the relevance, and their new versions are returned.
     """
     validated = versions.validate_versions(deliveries, sizes)
     stored = None
@@ -68,3 +68,4 @@ def apply_deliveries(draft: Draft, deliveries: DataFrame, sizes: Mapping[str, in
         concurrently(draft.spark, *writes)
     finally:
         changes.unpersist()
+    return changes

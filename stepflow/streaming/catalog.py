@@ -12,6 +12,7 @@ STREAMS = {
     "steps": (records.ingest_steps, "treatment_records", ()),
     "vocabulary": (records.track_vocabulary, "treatment_records", ()),
     "visits": (visits.upsert_visits, "record_deliveries", ("code_vocab",)),
+    "recommendations": (visits.track_recommendations, "record_deliveries", ("patient_visits",)),
     "relevance": (visits.track_relevance, "patient_visits", ()),
     "previous-drugs": (visits.track_previous_drugs, "patient_visits", ()),
     "alerts": (scores.raise_interaction_alerts, "visit_scores", ("drug_interactions",)),

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stepflow.domain import VISIT_ORDER
 from stepflow.operators.cooccurrence import listing_counts, relevance_of_counts
 from stepflow.operators.visits import vocabulary_sizes, with_previous_visit
+from stepflow.plans import live_recommendations as live
 from stepflow.plans.visit_table import VISIT_TABLE, apply_deliveries
+from stepflow.plans.visit_training import StoredRecommender
 from stepflow.sizing import broadcast_if_small
 from stepflow.sources.pruning import covering_ranges
 from stepflow.sources.store import Draft, Store
@@ -29,6 +31,23 @@ def upsert_visits(
     return [update_output(deliveries, store, VISIT_TABLE, merge, "append", interval)]
 
 
+def track_recommendations(
+    deliveries: DataFrame, visits: DataFrame, store: Store, interval: str | None = None
+) -> list[StreamingQuery]:
+    """Keep the stored recommender's ``recommendations`` current for ``visits`` and all deliveries.
+
+    ``visits`` are read and scored at the first start only. Nothing is ever trained.
+    """
+    output = live.LIVE_RECOMMENDATIONS
+    started = store.latest(output) or live.start_recommendations(visits, store)
+    model = StoredRecommender.load(started)
+
+    def refresh(draft: Draft, batch: DataFrame) -> None:
+        live.refresh_recommendations(draft, batch, model)
+
+    return [update_output(deliveries, store, output, refresh, "append", interval)]
+
+
 def track_relevance(
     visits: DataFrame, store: Store, interval: str | None = None
 ) -> list[StreamingQuery]:

@@ -1,14 +1,19 @@
 import os
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from stepflow.session import session_builder
-from stepflow.sources.store import Store
+from stepflow.sources.store import Draft, Store
+from stepflow.streaming.catalog import STREAMS, start_stream
 from tests.awkward_tables import awkward_tables, fixed_tables, write_tables
 from tests.support import AS_IF_HUGE, settings
 
+N_BATCHES = 4
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -74,3 +79,31 @@ def folder(request) -> str:
     if request.param == "awkward":
         request.getfixturevalue("as_if_huge")
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def feed(awkward, store, tmp_path, monkeypatch):
+    """Deliver a job's table in parts. The second part's batch crashes just after publishing."""
+
+    publish = Store.publish
+
+    def publish_and_crash(self: Store, output: str, number: int, draft: Draft) -> None:
+        publish(self, output, number, draft)
+        raise OSError("lost before the position was saved")
+
+    def run(job: str) -> None:
+        for stream in start_stream(job, str(tmp_path / "inbox"), awkward, store):
+            stream.awaitTermination()
+
+    def deliver(job: str, crash: bool = True) -> None:
+        table = pq.read_table(f"{awkward}/{STREAMS[job][1]}.parquet")
+        (tmp_path / "inbox").mkdir()
+        for batch in range(N_BATCHES):
+            pq.write_table(table[batch::N_BATCHES], tmp_path / "inbox" / f"{batch}.parquet")
+            if crash and batch == 1:
+                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                    patch.setattr(Store, "publish", publish_and_crash)
+                    run(job)
+            run(job)
+
+    return deliver

@@ -5,50 +5,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stepflow.operators.deliveries import VISIT_COLUMNS
 from stepflow.operators.steps import STEP_COLUMNS
 from stepflow.plans.visit_table import VISIT_TABLE, create_visit_table
 from stepflow.queries import effects_sql, records_sql, visit_scores_sql, visits_sql
-from stepflow.sources.store import Draft, Store
 from stepflow.sources.tables import read_table
 from stepflow.streaming import records, scores, visits
 from stepflow.streaming.catalog import STREAMS, start_stream
 from stepflow.streaming.runner import read_appended
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
-N_BATCHES = 4
-
-
-@pytest.fixture
-def feed(awkward, store, tmp_path, monkeypatch):
-    """Deliver a job's table in parts. The second part's batch crashes just after publishing."""
-
-    publish = Store.publish
-
-    def publish_and_crash(self: Store, output: str, number: int, draft: Draft) -> None:
-        publish(self, output, number, draft)
-        raise OSError("lost before the position was saved")
-
-    def run(job: str) -> None:
-        for stream in start_stream(job, str(tmp_path / "inbox"), awkward, store):
-            stream.awaitTermination()
-
-    def deliver(job: str, crash: bool = True) -> None:
-        table = pq.read_table(f"{awkward}/{STREAMS[job][1]}.parquet")
-        Path(tmp_path / "inbox").mkdir()
-        for batch in range(N_BATCHES):
-            pq.write_table(table[batch::N_BATCHES], tmp_path / "inbox" / f"{batch}.parquet")
-            if crash and batch == 1:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                    patch.setattr(Store, "publish", publish_and_crash)
-                    run(job)
-            run(job)
-
-    return deliver
-
 
 def test_steps_and_rejected_records_are_appended_once(feed, awkward, store):
     feed("steps", crash=False)
