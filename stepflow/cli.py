@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,15 @@ from stepflow.models.recommender import VisitTraining
 from stepflow.models.step_network import StepTraining
 from stepflow.operators.visits import vocabulary_sizes
 from stepflow.plans import (
+    csv_handover,
+    feature_inference,
     linear_models,
+    molecule_matrices,
     preprocess,
     step_table,
     step_workflow,
     visit_artifacts,
+    visit_runs,
     visit_table,
     visit_training,
 )
@@ -34,6 +38,7 @@ _PATHS = {
     "to": "folder that gets a subfolder for each table",
     "store": "folder for the outputs",
 }
+_GOAL = dict(type=float, nargs=2, action="append", default=[], metavar=("RATE", "COEFFICIENT"))
 
 
 def _records_for(model: str, args: Namespace, store: Store) -> DataFrame:
@@ -66,8 +71,15 @@ def _preprocess(args: Namespace, store: Store) -> None:
 
 
 def _export_csv(args: Namespace, store: Store) -> None:
-    """write the preprocessed tables as CSV for spreadsheets"""
-    preprocess.export_preprocessed(store, args.to)
+    """write the preprocessed tables as CSV at fixed paths, in place of earlier ones"""
+    csv_handover.export_preprocessed(store, args.to)
+
+
+def _infer_features(args: Namespace, store: Store) -> None:
+    """find which columns of any export are numbers and which text, then fill and encode them"""
+    stored = feature_inference.clean_undeclared_export(args.export, store)
+    for feature, description in stored.document("features").items():
+        print(feature, description)
 
 
 def _step_relevance(args: Namespace, store: Store) -> None:
@@ -101,6 +113,11 @@ def _linear_score(args: Namespace, store: Store) -> None:
     linear_models.score_records(_records_for(linear_models.LINEAR_MODELS, args, store), store)
 
 
+def _next_step(args: Namespace, store: Store) -> None:
+    """recommend the coming step of each record of an export with the stored linear models"""
+    linear_models.recommend_for_export(args.export, store, args.threshold)
+
+
 def _load_export(args: Namespace, store: Store) -> None:
     """merge an export into the growing step table"""
     step_table.load_csv_export(args.export, args.number, store)
@@ -118,6 +135,12 @@ def _visit_relevance(args: Namespace, store: Store) -> None:
     build(_table(args, store, "patient_visits"), _table(args, store, "code_vocab"), store)
 
 
+def _molecule_relevance(args: Namespace, store: Store) -> None:
+    """derive each code's molecule weights from prescriptions and drug compositions"""
+    stored = molecule_matrices.build_molecule_relevance(args.tables, store)
+    stored.table("unmatched").groupBy("reason").count().show()
+
+
 def _merge_deliveries(args: Namespace, store: Store) -> None:
     """merge the deliveries into the stored visit table and refresh its relevance"""
     sizes = vocabulary_sizes(_table(args, store, "code_vocab"))
@@ -135,14 +158,26 @@ def _visit_train(args: Namespace, store: Store) -> None:
     run.version.table("epochs").drop("batches").orderBy("epoch_no").show(settings.n_epochs)
 
 
+def _visit_runs(args: Namespace, store: Store) -> None:
+    """train the visit recommender once per interaction goal, into a common log"""
+    shared = _settings(args, VisitTraining)
+    runs = [
+        replace(shared, run_id=run_id, target_interaction_rate=rate, interaction_coefficient=factor)
+        for run_id, (rate, factor) in enumerate(args.goal, start=shared.run_id)
+    ]
+    log = visit_runs.train_runs(args.tables, store, runs or [shared], args.graphs, args.test_share)
+    visit_runs.compare_runs(log).where("is_best").orderBy("run_id").show()
+    print(f"for the reports on this log, pass --tables {log.path}")
+
+
 def _visit_test(args: Namespace, store: Store) -> None:
     """test the stored recommender on patients who neither trained nor chose it"""
-    visit_training.assess_recommender(args.tables, store).table("report").show()
+    visit_training.assess_recommender(args.tables, store, args.model).table("report").show()
 
 
 def _recommend(args: Namespace, store: Store) -> None:
     """recommend drugs for every visit with the stored recommender"""
-    visit_training.recommend(args.tables, store)
+    visit_training.recommend(args.tables, store, args.model)
 
 
 def _stream(args: Namespace, store: Store) -> None:
@@ -191,6 +226,7 @@ def _parser() -> ArgumentParser:
     option("--csv", action="store_true", help="write the smaller set of flat CSV files")
     option("--keep-step-time", action="store_true", help="leave a step's own time among its inputs")
     job(_export_csv, "to")
+    job(_infer_features, "export")
     job(_step_relevance)
     job(_step_effects)
     option = job(_step_train, settings=StepTraining)
@@ -198,6 +234,8 @@ def _parser() -> ArgumentParser:
     job(_step_predict, "export")
     job(_linear_fit, "export")
     job(_linear_score, "export")
+    option = job(_next_step, "export")
+    option("--threshold", type=float, default=0.5, help="the probability that recommends a drug")
     option = job(_load_export, "export")
     option("--number", type=int, required=True, help="the export's number in the series")
     option = job(_visit_artifacts, "tables")
@@ -205,12 +243,16 @@ def _parser() -> ArgumentParser:
     option("--learn-graphs", action="store_true", help="search for edges instead of reading them")
     option = job(_visit_relevance, "tables")
     option("--wide", action="store_true", help="write a column per drug")
+    job(_molecule_relevance, "tables")
     job(_merge_deliveries, "tables")
-    option = job(_visit_train, "tables", settings=VisitTraining)
-    option("--graphs", action="store_true", help="also use molecule graphs and causal roles")
-    option("--test-share", type=Fraction, default=0, help="of held-out patients, for visit-test")
-    job(_visit_test, "tables")
-    job(_recommend, "tables")
+    one = job(_visit_train, "tables", settings=VisitTraining)
+    several = job(_visit_runs, "tables", settings=VisitTraining)
+    several("--goal", **_GOAL, help="once for each run; their ids count up from --run-id")
+    for option in (one, several):
+        option("--graphs", action="store_true", help="also use molecule graphs and causal roles")
+        option("--test-share", type=Fraction, default=0, help="of held-out patients, to test on")
+    for option in (job(_visit_test, "tables"), job(_recommend, "tables")):
+        option("--model", default=visit_training.RECOMMENDER, help="such as recommender_run_2")
     option = job(_stream, "inbox", "tables")
     option("name", choices=STREAMS)
     option("--interval", help="such as '1 minute'; without it, stop when all files are done")

@@ -31,14 +31,14 @@ def test_the_step_jobs(run, store, tmp_path, capsys):
     run("step-relevance")
     run("step-effects")
     run("step-train", "--n-epochs", 2, "--no-effect-bias", "--no-use-scaled-time")
-    for job in ("step-predict", "linear-fit", "linear-score"):
+    for job in ("step-predict", "linear-fit", "linear-score", "next-step", "infer-features"):
         run(job, "--export", export)
     run("load-export", "--export", export, "--number", 1)
     capsys.readouterr()
     run("expired", "step_model", "--keep", 1)
 
     assert len(capsys.readouterr().out.split()) == 1
-    targets = next((tmp_path / "sheets" / "y").glob("*.csv")).read_bytes()
+    targets = next((tmp_path / "sheets" / "Y_multilabel_drugs").glob("*.csv")).read_bytes()
     assert targets.startswith("record_id,step,target_A,target_B,target_C\n".encode("utf-8-sig"))
     assert store.open("preprocessed").document("column_roles")["clinical"] == [
         "severity",
@@ -49,6 +49,8 @@ def test_the_step_jobs(run, store, tmp_path, capsys):
     assert len(store.open("step_model").document("epoch_losses")) == 2
     assert store.open("network_predictions").table("predictions").count() == 90
     assert store.open("linear_predictions").table("predictions").count() == 90 * 3
+    assert store.open("next_steps").table("recommendations").count() == 30 * 3
+    assert store.open("inferred_features").table("cells").count() == 30 * 4
     assert read_steps(store.open("step_table")).count() == 90
 
 
@@ -63,10 +65,15 @@ def test_the_visit_jobs(run, store, awkward, tmp_path):
     run("visit-train", "--tables", awkward, "--n-epochs", 1, "--graphs", "--test-share", "1/2")
     run("visit-test", "--tables", awkward)
     run("recommend", "--tables", awkward)
+    goals = ("--goal", 0.1, 2, "--goal", 0.2, 3)
+    run("visit-runs", "--tables", awkward, "--n-epochs", 1, "--batch-size", 50, *goals)
+    run("recommend", "--tables", awkward, "--model", "recommender_run_1")
+    run("molecule-relevance", "--tables", awkward)
     run("stream", "previous-drugs", "--inbox", tmp_path / "inbox", "--tables", awkward)
     run("query", "visit_numbering", "--tables", awkward)
 
     assert store.open("learned_graphs").table("graphs").count() == 3 * len(visits)
+    assert store.open("recommender_run_1").document("setup")["target_interaction_rate"] == 0.2
     assert store.open("visit_table").has_table("relevance")
     for output, table in (
         ("recommendations",) * 2, ("previous_drugs", "visits"), ("visit_numbering", "result")
