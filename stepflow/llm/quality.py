@@ -1,8 +1,9 @@
 """Quality rules by distribution divergence.
 
 A document's character classes and common words are compared, by Jensen-Shannon distance, with
-those of typical documents of its language. The references come from the corpus itself, so no word
-lists or labels are needed, only that most documents of a language are prose.
+those of typical documents of its language and, the rarer that language is, with those of the whole
+corpus. The references come from the corpus itself, so no word lists or labels are needed, only that
+most documents of a language are prose.
 """
 
 import json
@@ -18,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepflow.functions.columns import unused_name
-from stepflow.llm.batches import Words, run_starts, text_slices
+from stepflow.llm.batches import Words, text_slices
 from stepflow.llm.expressions import let
-from stepflow.llm.text_profile import plain_forms, text_profile
+from stepflow.llm.text_profile import plain_forms, text_profile, word_uses
 from stepflow.sizing import collect_model_part
 from stepflow.sources.scratch import materialize
 
-_HISTOGRAMS = ("char_counts", "word_counts")
+# Each histogram that is compared within a language, and its counterpart across languages.
+_POOLED = {"char_counts": "char_counts", "word_counts": "rank_counts"}
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -38,8 +40,9 @@ class QualityRules:
     passage is unusual in one respect only.
 
     Two guards keep chance from deciding. The divergence that sampling alone would cause at a
-    document's length is deducted. And a language has a reference only if some word occurs in
-    ``min_documents`` of its documents; without one, the base rules alone apply.
+    document's length is deducted. And few documents make a poor reference, so a language of ``n``
+    decides only the share ``1 - min_documents / n`` of a distance. The rest, or all of it for an
+    even rarer or unknown language, is measured against the pooled documents of all languages.
     """
 
     min_words: int = 50
@@ -51,6 +54,9 @@ class QualityRules:
     common_words: dict[str, list[str]] = field(default_factory=dict)
     shares: dict[str, dict[str, list[float]]] = field(default_factory=dict)
     """The reference distributions, by histogram and language."""
+    pooled: dict[str, list[float]] = field(default_factory=dict)
+    n_documents: dict[str, int] = field(default_factory=dict)
+    """How many documents stand behind each language's reference."""
 
     def fit(self, documents: DataFrame) -> "QualityRules":
         """Learn the references from the ``text`` and ``lang`` of all documents.
@@ -58,21 +64,21 @@ class QualityRules:
         Every document has the same weight. The mean histograms are taken twice, the second time
         without the documents that diverge from the first, so junk doesn't shape the reference.
         """
-        rules = replace(self, common_words=self._find_common_words(documents), shares={})
+        unfitted = replace(self, shares={}, pooled={}, n_documents={})
+        rules = replace(unfitted, common_words=self._find_common_words(documents))
         profiles = materialize(documents.select(rules._profile().alias("profile")))
         for _ in range(2):
-            typical = profiles.where(rules._verdict(F.col("profile"))["kept"]).select("profile.*")
-            means = _mean_shares(typical)
-            shares = {name: rules.shares.get(name, {}) | means[name] for name in _HISTOGRAMS}
-            rules = replace(rules, shares=shares)
+            typical = profiles.where(rules._verdict(F.col("profile"))["kept"])
+            rules = rules._with_references(typical.select("profile.*"))
         return rules
 
     def assess(self, documents: DataFrame) -> DataFrame:
         """Add the counts of ``text_profile``, ``base_failed``, ``kept`` and the two distances.
 
         Rows are judged one by one, without a shuffle. A null or empty text fails the base rules,
-        and a null ``lang`` is guessed from the common words. A distance is null where there is
-        nothing to compare. The results replace any columns of their names.
+        and a null ``lang`` is guessed from the common words. A distance is null only for a text
+        without words, or if no document passed the base rules. Repeats stay, an empty table stays
+        empty, and the results replace any columns of their names.
         """
         name = unused_name(documents, "profile")
         counts = {count: F.col(name)[count] for count in _COUNTS}
@@ -84,14 +90,25 @@ class QualityRules:
         return documents.where(let(self._profile(), lambda profile: self._verdict(profile)["kept"]))
 
     def _profile(self) -> Column:
-        return text_profile(F.col("text"), F.col("lang"), self.common_words)
+        return text_profile(F.col("text"), F.col("lang"), self.common_words, self.n_common_words)
+
+    def _with_references(self, profiles: DataFrame) -> "QualityRules":
+        shares, pooled, n_documents = {name: {} for name in _POOLED}, {}, {}
+        means = collect_model_part(_mean_shares(profiles), "the language references")
+        for histogram, lang, _, share, n in sorted(means, key=lambda row: row.bin):
+            if lang is None:
+                pooled.setdefault(histogram, []).append(share)
+            else:
+                shares[histogram].setdefault(lang, []).append(share)
+                n_documents[lang] = n
+        return replace(self, shares=shares, pooled=pooled or self.pooled, n_documents=n_documents)
 
     def _verdict(self, profile: Column) -> dict[str, Column]:
         n_words = profile["n_words"]
         base_failed = (n_words < self.min_words) | (
             100 * profile["n_repeat_words"] > self.max_repeat_percent * n_words
         )
-        chars, words = (self._distance(profile, histogram) for histogram in _HISTOGRAMS)
+        chars, words = (self._distance(profile, histogram) for histogram in _POOLED)
         diverges = (F.greatest(chars, words) > self.max_distance) | (
             F.least(chars, words) > self.max_joint_distance
         )
@@ -103,9 +120,16 @@ class QualityRules:
         }
 
     def _distance(self, profile: Column, histogram: str) -> Column:
-        by_language = json.dumps(self.shares.get(histogram, {}))
-        references = F.from_json(F.lit(by_language), "MAP<STRING, ARRAY<DOUBLE>>")
-        return excess_distance(profile[histogram], references[profile["reference"]])
+        def constant(value: object, data_type: str) -> Column:
+            return F.from_json(F.lit(json.dumps(value)), f"MAP<STRING, {data_type}>")
+
+        lang, counterpart = profile["reference"], _POOLED[histogram]
+        own = constant(self.shares.get(histogram, {}), "ARRAY<DOUBLE>")[lang]
+        pooled = constant(self.pooled, "ARRAY<DOUBLE>")[counterpart]
+        n_documents = constant(self.n_documents, "BIGINT")[lang]
+        trust = F.greatest(1 - self.min_documents / n_documents, F.lit(0))
+        within = F.coalesce(excess_distance(profile[histogram], own), F.lit(0))
+        return trust * within + (1 - trust) * excess_distance(profile[counterpart], pooled)
 
     def _find_common_words(self, documents: DataFrame) -> dict[str, list[str]]:
         """Per language, the words of letters that occur in the most documents."""
@@ -157,30 +181,26 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             for part in text_slices(texts):
                 words = Words.of(texts[part])
                 forms = plain_forms(words).dictionary_encode()
-                numbers = forms.indices.to_numpy()[words.codes].astype(np.int64)
-                uses = np.sort((numbers << 32) + words.texts)
-                counts = np.bincount(uses[run_starts(uses)] >> 32)
+                counts = np.bincount(word_uses(words, forms)[1], minlength=len(forms.dictionary))
                 counted = pa.record_batch(
                     {"lang": pa.repeat(lang, len(counts)), "word": forms.dictionary, "n": counts}
                 )
-                yield counted.filter(pc.match_substring_regex(forms.dictionary, r"^[\pL\pM]+$"))
+                yield counted.filter(counts > 0)
 
 
-def _mean_shares(profiles: DataFrame) -> dict[str, dict[str, list[float]]]:
-    """The mean of the documents' relative histograms, rounded so that reruns agree."""
+def _mean_shares(profiles: DataFrame) -> DataFrame:
+    """The mean relative histograms, rounded so that reruns agree; a null language pools all."""
 
-    def relative(counts: Column) -> Column:
-        return let(_total(counts), lambda n: F.transform(counts, lambda count: count / n))
+    def entry(histogram: str, lang: Column) -> Column:
+        shares = let(_total(F.col(histogram)), lambda n: F.transform(histogram, lambda c: c / n))
+        return F.struct(F.lit(histogram).alias("histogram"), lang.alias("lang"), shares.alias("of"))
 
-    both = F.create_map(*(c for name in _HISTOGRAMS for c in (F.lit(name), relative(F.col(name)))))
-    means = (
-        profiles.where(F.isnotnull("reference") & (F.col("n_words") > 0))
-        .select("reference", F.explode(both).alias("histogram", "shares"))
-        .select("histogram", "reference", F.posexplode("shares").alias("bin", "share"))
-        .groupBy("histogram", "reference", "bin")
-        .agg(F.round(F.avg("share"), 9))
+    own = (F.when(F.isnotnull("reference"), entry(name, F.col("reference"))) for name in _POOLED)
+    pooled = (entry(name, F.lit(None).cast("string")) for name in _POOLED.values())
+    return (
+        profiles.where("n_words > 0")
+        .select(F.inline(F.array(*own, *pooled)))
+        .select("histogram", "lang", F.posexplode("of").alias("bin", "share"))
+        .groupBy("histogram", "lang", "bin")
+        .agg(F.round(F.avg("share"), 9), F.count("*"))
     )
-    shares = {name: {} for name in _HISTOGRAMS}
-    for histogram, lang, _, share in sorted(collect_model_part(means, "the language references")):
-        shares[histogram].setdefault(lang, []).append(share)
-    return shares

@@ -1,4 +1,4 @@
-"""What the quality rules measure in a text: repetition, symbols and two histograms."""
+"""What the quality rules measure in a text: repetition, symbols and three histograms."""
 
 import unicodedata
 from collections.abc import Mapping, Sequence
@@ -9,13 +9,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stepflow.llm.batches import Words, scramble, text_slices, window_hashes
+from stepflow.llm.batches import (
+    Words,
+    rank_in_runs,
+    run_lengths,
+    run_starts,
+    scramble,
+    text_slices,
+    window_hashes,
+)
 
 CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "symbol")
 
 _PROFILE = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT,"
     " n_repeat_words BIGINT, reference STRING, char_counts ARRAY<BIGINT>, word_counts ARRAY<BIGINT>"
+    ", rank_counts ARRAY<BIGINT>"
 )
 _WHITE_SPACE = " \t\n\v\f\r"
 # The characters that n_symbols counts.
@@ -25,7 +34,9 @@ _PUNCTUATION = ".,;:!?'\"()-¡¿«»–—‘’“”„…、。，！？"
 _REPEAT_WIDTH = 3
 
 
-def text_profile(text: Column, lang: Column, common_words: Mapping[str, Sequence[str]]) -> Column:
+def text_profile(
+    text: Column, lang: Column, common_words: Mapping[str, Sequence[str]], n_ranks: int
+) -> Column:
     """A struct of the measures of a whole text; a null text measures like an empty one.
 
     - ``n_words`` and ``word_chars``, the code points in words.
@@ -36,12 +47,14 @@ def text_profile(text: Column, lang: Column, common_words: Mapping[str, Sequence
     - ``word_counts``: how often each of the ``common_words`` of the language ``reference`` occurs,
       and last all other words. That language is ``lang``; for a null ``lang``, the one whose
       common words occur most; and null if ``lang`` has no common words.
+    - ``rank_counts``: the same for the text's own ``n_ranks`` most frequent words of letters. Their
+      shares fall off alike in all languages.
     """
 
     @F.arrow_udf(_PROFILE)
     def profile(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        parts = [_profile(texts[part], langs[part], common_words) for part in text_slices(texts)]
-        return pa.concat_arrays(parts)
+        parts = ((texts[part], langs[part]) for part in text_slices(texts))
+        return pa.concat_arrays([_profile(*part, common_words, n_ranks) for part in parts])
 
     return profile(text, lang)
 
@@ -51,11 +64,22 @@ def plain_forms(words: Words) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(words.distinct), _PUNCTUATION)
 
 
+def word_uses(words: Words, forms: pa.DictionaryArray) -> tuple[np.ndarray, ...]:
+    """Per text and word of letters in it: the text, the word among ``forms``, and its count."""
+    is_letters = pc.match_substring_regex(forms.dictionary, r"^[\pL\pM]+$")
+    numbers = forms.indices.to_numpy()[words.codes]
+    uses = (words.texts.astype(np.int64) << 32) + numbers
+    uses = np.sort(uses[is_letters.to_numpy(zero_copy_only=False)[numbers]])
+    starts = run_starts(uses)
+    return *np.divmod(uses[starts], 1 << 32), run_lengths(starts, len(uses))
+
+
 def _profile(
-    texts: pa.Array, langs: pa.Array, common_words: Mapping[str, Sequence[str]]
+    texts: pa.Array, langs: pa.Array, common_words: Mapping[str, Sequence[str]], n_ranks: int
 ) -> pa.StructArray:
     words, strings = Words.of(texts), texts.fill_null("").to_pylist()
-    reference, word_counts = _word_histograms(words, langs.to_pylist(), common_words)
+    forms = plain_forms(words)
+    reference, word_counts = _word_histograms(words, forms, langs.to_pylist(), common_words)
     classes = _character_histograms(strings)
     columns = {
         "n_words": words.counts,
@@ -66,6 +90,7 @@ def _profile(
         "reference": pa.array(reference, pa.string()),
         "char_counts": list(np.add.reduceat(classes, range(len(CHARACTER_CLASSES)), axis=1)),
         "word_counts": pa.array(word_counts, pa.list_(pa.int64())),
+        "rank_counts": list(_rank_histograms(words, forms, n_ranks)),
     }
     return pa.record_batch(columns).to_struct_array()
 
@@ -117,13 +142,23 @@ def _repeated_words(words: Words) -> np.ndarray:
     return np.bincount(words.texts[is_covered], minlength=len(words.counts))
 
 
+def _rank_histograms(words: Words, forms: pa.Array, n_ranks: int) -> np.ndarray:
+    texts, _, counts = word_uses(words, forms.dictionary_encode())
+    falling = (texts << 32) - np.sort((texts << 32) - counts)
+    ranks = rank_in_runs(texts)
+    histograms, is_top = np.zeros((len(words.counts), n_ranks + 1), np.int64), ranks < n_ranks
+    histograms[texts[is_top], ranks[is_top]] = falling[is_top]
+    histograms[:, -1] = words.counts - histograms.sum(axis=1)
+    return histograms
+
+
 def _word_histograms(
-    words: Words, langs: list[str | None], common_words: Mapping[str, Sequence[str]]
+    words: Words, forms: pa.Array, langs: list, common_words: Mapping[str, Sequence[str]]
 ) -> tuple[list[str | None], list[np.ndarray | None]]:
     listed = sorted({word for own in common_words.values() for word in own})
     position = {word: number for number, word in enumerate(listed)}
     columns = {lang: np.array([position[w] for w in own]) for lang, own in common_words.items()}
-    found = pc.index_in(plain_forms(words), pa.array(listed, pa.string()))
+    found = pc.index_in(forms, pa.array(listed, pa.string()))
     numbers = found.fill_null(len(listed)).to_numpy()[words.codes]
 
     references, histograms = [], []

@@ -1,7 +1,7 @@
 """The quality rules: their counts against plain loops, their verdicts against labels."""
 
 from collections import Counter
-from math import log, sqrt
+from math import log, log2, sqrt
 from random import Random
 
 import pytest
@@ -71,6 +71,40 @@ def test_junk_goes_and_prose_stays(spark, rules):
     assert_same_rows(rows_of(rules.keep(documents)), rows_of(documents)[: len(good)])
 
 
+@pytest.mark.parametrize("usual_tag", ["en", None])
+def test_junk_goes_and_prose_stays_however_rare_its_tag(spark, usual_tag):
+    random, tags = Random(3), [usual_tag and tag for tag in ("pt", "EN", "")]
+    good = [(prose(random, 200), usual_tag) for _ in range(60)]
+    good += [(prose(random, n, "de"), tag) for tag in tags for n in (50, 300, 4000)]
+    junk = [
+        " ".join(f"#{n}$%" for n in range(300)),
+        prose(random, 300).upper(),
+        " ".join("".join(random.choices("aeinorstl", k=6)) for _ in range(900)),
+    ]
+    rows = good + [(text, tag) for text in junk for tag in tags]
+    documents = documents_of(spark, [(n, *row) for n, row in enumerate(rows)])
+    found = keyed(QualityRules().fit(documents).assess(documents), "doc_id")
+    assert [found[n]["kept"] for n in range(len(rows))] == [True] * len(good) + [False] * 9
+    assert all(row["word_distance"] is not None for row in found.values())
+
+
+def test_the_word_distance_blends_two_plain_divergences(spark, rules):
+    def distance(counts: list[int], n: int, reference: list[float]) -> float:
+        pairs = zip([count / n for count in [*counts, n - sum(counts)]], reference, strict=True)
+        bits = sum(s * log2(2 * s / sum(pair)) / 2 for pair in pairs for s in pair if s)
+        return sqrt(max(bits - len(counts) / (8 * n * log(2)), 0))
+
+    text = f"{prose(Random(4), 900)} {prose(Random(5), 600, 'de')}"
+    uses = Counter(word.lower().strip(".") for word in text.split())
+    common = [uses[word] for word in rules.common_words["en"]]
+    own = distance(common, 1500, rules.shares["word_counts"]["en"])
+    pooled = distance([n for _, n in uses.most_common(16)], 1500, rules.pooled["rank_counts"])
+    found = rows_of(rules.assess(documents_of(spark, [(0, text, "en"), (1, text, "rare")])))
+    assert rules.n_documents["en"] == 40
+    expected = [0.75 * own + 0.25 * pooled, pooled]
+    assert [row["word_distance"] for row in found] == pytest.approx(expected)
+
+
 def test_the_distance_is_jensen_shannon_less_chance(spark):
     cases = [([1000, 0], [0.0, 1.0]), ([3, 1], [0.75, 0.25]), ([2, 1], [0.5, 0.5]), ([0], [1.0])]
     found = spark.range(1).select(*(excess_distance(F.lit(c), F.lit(r)) for c, r in cases)).first()
@@ -84,7 +118,7 @@ def test_a_corpus_without_words_has_no_references(spark, rows):
     assert [(row["kept"], row["char_distance"]) for row in found] == [(False, None)] * len(rows)
 
 
-def test_the_query_agrees_with_labels_that_it_never_saw(spark, medium_tables):
+def test_the_query_agrees_with_the_labels(spark, medium_tables):
     found = keyed(quality_verdicts(spark, medium_tables), "doc_id")
     for doc_id, text in stored_rows(medium_tables, "documents", "doc_id", "text"):
         assert found[doc_id] == found[doc_id] | count_directly(text)
