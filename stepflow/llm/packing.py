@@ -1,8 +1,8 @@
 """Packing documents into training sequences by hierarchical best fit.
 
 Pieces are dealt into cells of bounded size, and each cell is packed by best fit, longest first.
-Nearly full bins leave as sequences. Underfull ones become the items of the next round, in which
-several cells share one parent, until the root of that tree has been packed. Only lengths take
+Nearly full bins leave as sequences. Underfull ones become the items of the next round, in fewer
+cells, until the root of that tree has been packed or no two of them fit together. Only lengths take
 part; the token ids stay in a table until the places are known.
 """
 
@@ -29,7 +29,7 @@ _PIECE_TYPES = {
     "ids": pa.binary(),
 }
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_ROUND = "item BIGINT, bin BIGINT, offset BIGINT, cell INT, load BIGINT, is_residual BOOLEAN"
+_ROUND = "item BIGINT, bin BIGINT, offset BIGINT, load BIGINT, is_residual BOOLEAN"
 
 
 def cut_into_pieces(
@@ -72,11 +72,12 @@ def pack(
 
     Offsets are gapless from 0 and no sequence exceeds ``capacity``. A null length counts as 0; a
     negative one or one above ``capacity`` is an error. Repeated rows are placed one by one. All
-    columns are kept, except that the two results replace columns of their names.
+    columns are kept, except that the two results replace columns of their names. An empty table
+    stays empty.
 
-    A cell holds about ``cell_items`` items and ``fan_in`` cells share a parent. A bin filled to
-    ``nearly_full`` is final. So that a parent is no larger than a cell, each cell hands up its
-    ``cell_items / fan_in`` emptiest bins, and any further ones are final too.
+    A bin filled to ``nearly_full`` is final. Every other one is handed up if it could still merge.
+    A round has a parent for every ``fan_in`` cells, or more if it takes more to keep them at about
+    ``cell_items`` items.
     """
     if fan_in < 2 or cell_items < fan_in:
         raise ValueError("fan_in must be at least 2 and at most cell_items")
@@ -86,22 +87,22 @@ def pack(
     )
     n_items = stored.count()
     n_cells = max(1, ceil(n_items / cell_items))
-    items = stored.select(
-        F.col(item).alias("item"),
-        F.coalesce("length", F.lit(0)).cast("long").alias("length"),
-        F.pmod(F.xxhash64(item), F.lit(n_cells)).cast("int").alias("cell"),
-    )
+    items = stored.select(item, F.coalesce("length", F.lit(0)).cast("long")).toDF("item", "length")
 
     def pack_cell(cell: pa.Table) -> pa.Table:
-        return _pack_cell(cell, capacity, ceil(nearly_full * capacity), cell_items // fan_in)
+        return _pack_cell(cell, capacity, ceil(nearly_full * capacity))
 
     rounds = []
     while True:
-        cells = items.repartitionById(n_cells, "cell").groupBy("cell")
+        cell_no = F.pmod(F.xxhash64(F.lit(len(rounds)), "item"), F.lit(n_cells)).cast("int")
+        cells = items.withColumn("cell", cell_no).repartitionById(n_cells, "cell").groupBy("cell")
         rounds.append(materialize(cells.applyInArrow(pack_cell, _ROUND)))
         if n_cells == 1:
             break
-        items, n_cells = _residual_bins(rounds[-1], fan_in), ceil(n_cells / fan_in)
+        items, n_bins = _mergeable_bins(rounds[-1], capacity)
+        if n_bins < 2:
+            break
+        n_cells = max(ceil(n_cells / fan_in), ceil(n_bins / cell_items))
 
     places = _final_places(rounds).toDF(item, "sequence_id", "offset")
     return stored.join(broadcast_if_small(places, 3 * n_items), item).drop(item)
@@ -146,7 +147,7 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def _pack_cell(cell: pa.Table, capacity: int, full_load: int, max_residuals: int) -> pa.Table:
+def _pack_cell(cell: pa.Table, capacity: int, full_load: int) -> pa.Table:
     """One round in one cell. A bin takes the name of its first item, whose row speaks for it."""
     cell = cell.sort_by([("length", "descending"), ("item", "ascending")])
     items, lengths = cell["item"].to_numpy(), cell["length"].to_numpy()
@@ -154,28 +155,24 @@ def _pack_cell(cell: pa.Table, capacity: int, full_load: int, max_residuals: int
         raise ValueError(f"lengths must lie between 0 and the capacity of {capacity}")
     bins, offsets = best_fit(lengths.tolist(), capacity)
     loads = np.bincount(bins, lengths, len(items)).astype(np.int64)
-    firsts = np.unique(bins)
-    underfull = firsts[loads[firsts] < full_load]
-    is_residual = np.zeros(len(items), bool)
-    is_residual[underfull[np.argsort(loads[underfull], kind="stable")[:max_residuals]]] = True
     return pa.table(
         {
             "item": items,
             "bin": items[bins],
             "offset": pa.array(offsets, pa.int64()),
-            "cell": cell["cell"],
             "load": loads,
-            "is_residual": is_residual,
+            "is_residual": (bins == np.arange(len(items))) & (loads < full_load),
         }
     )
 
 
-def _residual_bins(packed: DataFrame, fan_in: int) -> DataFrame:
-    return packed.where("is_residual").select(
-        "item",
-        F.col("load").alias("length"),
-        F.floor(F.col("cell") / fan_in).cast("int").alias("cell"),
-    )
+def _mergeable_bins(packed: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """The underfull bins that have room for the emptiest one, as items, and their number."""
+    residual = packed.where("is_residual").select("item", F.col("load").alias("length"))
+    n_by_load = dict(residual.groupBy("length").count().collect())
+    most = capacity - min(n_by_load, default=0)
+    n_bins = sum(n for load, n in n_by_load.items() if load <= most)
+    return residual.where(F.col("length") <= most), n_bins
 
 
 def _final_places(rounds: list[DataFrame]) -> DataFrame:

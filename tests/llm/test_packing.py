@@ -94,6 +94,26 @@ def test_underfull_bins_of_many_cells_are_merged(spark):
     assert sorted(row["item"] for row in placed) == list(range(100))
 
 
+def test_no_bin_that_could_merge_is_held_back_however_many_are_underfull(spark):
+    random = Random(0)
+    lengths = [random.randint(330, 700) for _ in range(2000)]
+    placed = rows_of(pack(lengths_table(spark, lengths), 1000, cell_items=8, fan_in=8))
+    loads = sorted(sequence_loads(placed, 1000))
+    assert loads[0] + loads[1] > 1000 and sum(loads) == sum(lengths)
+
+
+def test_a_tree_of_cells_packs_nearly_as_well_as_best_fit_over_all_items(spark):
+    lengths = Random(1).choices(range(1, 800), k=2000)
+    placed = rows_of(pack(lengths_table(spark, lengths), 1000, cell_items=250, fan_in=2))
+    loads, all_at_once = sequence_loads(placed, 1000), []
+    for length in sorted(lengths, reverse=True):
+        fitting = [load for load in all_at_once if load + length <= 1000]
+        if fitting:
+            all_at_once.remove(max(fitting))
+        all_at_once.append(max(fitting, default=0) + length)
+    assert len(loads) <= 1.02 * len(all_at_once)
+
+
 def test_bins_that_can_never_merge_all_become_sequences(spark):
     lengths = [6] * 60 + [None, 0]
     placed = rows_of(pack(lengths_table(spark, lengths), 10, cell_items=16, fan_in=4))
