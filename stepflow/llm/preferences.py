@@ -13,16 +13,19 @@ from pyspark.sql.types import StructType
 
 from stepflow.llm.tokenizer import TextEncoder
 from stepflow.operators.joins import lookup, salted_lookup
-from stepflow.operators.ordering import OrderedRows, position
+from stepflow.operators.ordering import OrderedRows, running_sum
 from stepflow.sources.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
 _PAIRS = (
-    "conv_id BIGINT, part BIGINT, n_prompt_turns INT, prompt STRING, prompt_ids ARRAY<INT>,"
+    "conv_id BIGINT, part BIGINT, n_parts BIGINT, status STRING,"
+    " n_prompt_turns INT, prompt STRING, prompt_ids ARRAY<INT>,"
     " chosen STRING, chosen_ids ARRAY<INT>, chosen_mask ARRAY<BOOLEAN>,"
     " rejected STRING, rejected_ids ARRAY<INT>, rejected_mask ARRAY<BOOLEAN>"
 )
-_PAIRS_PER_BATCH = 256
+_PAIRS_PER_BATCH = 64
+# What a turn takes beyond its role and text.
+_TURN_BYTES = 32
 _REMEMBERED_TEXTS = 32
 
 Encode = Callable[[str], np.ndarray]
@@ -64,7 +67,7 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, turns_per_row: int = 256
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, part_bytes: int = 1 << 18
 ) -> DataFrame:
     """Pair two tables of ``conv_id``, ``turn``, ``role`` and ``text`` by conversation.
 
@@ -72,31 +75,39 @@ def format_preferences(
     ``n_prompt_turns`` counts it. What follows on each side becomes ``chosen`` and ``rejected``,
     each with its ``_ids`` and its loss ``_mask``.
 
-    A pair is one row with ``part`` 0. One of more than ``turns_per_row`` turns goes on in parts
-    1, 2 and so on, and each column joined in that order gives the whole; so no task holds it all.
+    ``status`` is ``ok`` for a pair to learn from, else ``equal`` (two empty completions),
+    ``one_sided`` (one empty completion) or ``untrainable`` (a completion without a trained turn).
+
+    Every row is ``part`` (from 0) of its pair's ``n_parts``, and each rendered column joined in
+    that order gives the whole. A part has the turns that begin within a stretch of ``part_bytes``,
+    so a row holds no more than that and one turn of a side. Most trainers want ``n_parts = 1``.
 
     Turns are ordered by ``turn``, nulls last, and turns of one number by a hash of their content.
     Repeated rows are repeated turns. A null role is ``unknown``, a null text is empty, and null
-    ids form one conversation. Equal conversations have two empty completions, and one that only
-    one table has gets an empty prompt. Other columns are ignored.
+    ids form one conversation. Empty tables give no rows. Other columns are ignored.
     """
+    size = F.octet_length("message.role") + F.octet_length("message.text") + _TURN_BYTES
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
-    longest = F.greatest(*(F.count_if(F.col("side") == side) for side in _SIDES))
+    # A turn counts as one part at most, so that no part is left without any.
+    turns = turns.withColumn("size", F.least(size, F.lit(part_bytes)))
+    longest = F.greatest(*(F.sum(F.when(F.col("side") == side, F.col("size"))) for side in _SIDES))
     long_pairs = materialize(
-        turns.groupBy("pair").agg((longest > turns_per_row).alias("is_long")).where("is_long")
+        turns.groupBy("pair").agg((longest > part_bytes).alias("is_long")).where("is_long")
     )
-    n_long = long_pairs.count()
+    n_long, roles = long_pairs.count(), template.trained_roles
     flagged = lookup(turns, long_pairs, ["pair"], F.col("order"), 3 * n_long)
     parts = _gather(flagged.where(F.isnull("is_long")), F.lit(0))
+    parts = parts.select("*", *_outline(roles, least=F.lit, greatest=F.lit))
     if n_long:
-        parts = parts.unionByName(_long_parts(flagged.where("is_long"), turns_per_row))
+        parts = parts.unionByName(_long_parts(flagged.where("is_long"), part_bytes, roles))
     schema = to_arrow_schema(StructType.fromDDL(_PAIRS))
 
     def render_pair(row: dict, encode: Encode) -> tuple:
         shared = row["n_shared"]
         prompt, prompt_ids, _ = template.render(row["chosen"][:shared], encode)
         endings = (cell for side in _SIDES for cell in template.render(row[side][shared:], encode))
-        return row["pair"]["conv_id"], row["part"], shared, prompt, prompt_ids, *endings
+        place = row["pair"]["conv_id"], row["part"], row["n_parts"], row["status"]
+        return *place, shared, prompt, prompt_ids, *endings
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Roles and line breaks come in every turn, and many turns come on both sides of a pair.
@@ -107,7 +118,7 @@ def format_preferences(
                 rendered = (render_pair(row, encode) for row in rows)
                 yield pa.record_batch(list(zip(*rendered)), schema)
 
-    return parts.mapInArrow(render, _PAIRS)
+    return parts.drop("fork").mapInArrow(render, _PAIRS)
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
@@ -139,8 +150,36 @@ def _gather(turns: DataFrame, part: Column) -> DataFrame:
     return gathered.withColumn("n_shared", n_shared)
 
 
-def _long_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Number the turns across tasks. After the first part that differs, nothing is shared."""
+def _outline(trained_roles: tuple[str, ...], least: Callable, greatest: Callable) -> list[Column]:
+    """A pair's ``n_parts``, its ``status`` and the part where it ``fork``s.
+
+    ``least`` and ``greatest`` combine a value of each of its parts.
+    """
+
+    def place(n_turns: Column, condition: Column) -> Column:
+        return F.when(condition, F.struct("part", n_turns.cast("long").alias("n_turns")))
+
+    def end_of_trained(side: str) -> Column:
+        ends = F.transform(side, lambda turn, n: F.when(turn["role"].isin(*trained_roles), n + 1))
+        return F.array_max(ends)
+
+    def follows_fork(n_turns: Column) -> Column:
+        return F.coalesce(greatest(place(n_turns, n_turns > 0)) > fork, F.lit(False))
+
+    n_shared = F.col("n_shared")
+    fork = least(place(n_shared, n_shared < F.greatest(*map(F.size, _SIDES))))
+    status = (
+        F.when(F.isnull(fork), "equal")
+        .when(~F.least(*(follows_fork(F.size(side)) for side in _SIDES)), "one_sided")
+        .when(~F.least(*(follows_fork(end_of_trained(side)) for side in _SIDES)), "untrainable")
+        .otherwise("ok")
+    )
+    n_parts = greatest(F.col("part")) + 1
+    return [n_parts.alias("n_parts"), status.alias("status"), fork["part"].alias("fork")]
+
+
+def _long_parts(turns: DataFrame, part_bytes: int, trained_roles: tuple[str, ...]) -> DataFrame:
+    """Sum the turns' sizes across tasks. After the first part that differs, nothing is shared."""
     stored = materialize(
         turns.select(
             "*",
@@ -150,10 +189,8 @@ def _long_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
         )
     )
     order = ["thread", "is_unnumbered", "number", "content", "row_no"]
-    numbered = OrderedRows.of(stored, order, row_cost=100).scan_groups(position=position()).rows
-    parts = materialize(_gather(numbered, F.floor(F.col("position") / turns_per_row)))
-    differing = parts.where(F.col("n_shared") < turns_per_row)
-    forks = differing.groupBy("pair").agg(F.min("part").alias("fork"))
+    summed = OrderedRows.of(stored, order, row_cost=100).scan_groups(end=running_sum("size")).rows
+    parts = materialize(_gather(summed, F.expr(f"(`end` - size) div {part_bytes}")))
+    outlines = parts.groupBy("pair").agg(*_outline(trained_roles, least=F.min, greatest=F.max))
     n_shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("n_shared"))
-    placed = salted_lookup(parts, forks, ["pair"], F.col("part"))
-    return placed.withColumn("n_shared", n_shared).drop("fork")
+    return salted_lookup(parts, outlines, ["pair"], F.col("part")).withColumn("n_shared", n_shared)

@@ -22,8 +22,11 @@ PAIRS = {
     7: ([(None, None), ("assistant", "<|im_end|>😀" * 3000)], [(None, ""), ("assistant", None)]),
     8: (LONG, [*LONG[:21], BAD, *LONG[22:], ASK]),
     9: (LONG[:8], LONG[:11]),
+    10: ([*LONG, ASK], [*LONG, BAD]),
+    11: (LONG, LONG),
     None: (LONG[:6], [*LONG[:5], BAD]),
 }
+NOT_OK = {3: "equal", 11: "equal", 10: "untrainable"} | dict.fromkeys([4, 5, 9], "one_sided")
 
 
 def table_of(spark, rows):
@@ -33,12 +36,28 @@ def table_of(spark, rows):
 
 def joined_parts(rows: list[dict]) -> dict:
     whole = defaultdict(dict)
-    for row in sorted(rows, key=lambda row: row.pop("part")):
-        own = whole[row.pop("conv_id")]
+    places = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row["part"]):
+        conv_id, status = row.pop("conv_id"), row.pop("status")
+        places[conv_id].append((row.pop("part"), row.pop("n_parts")))
+        own = whole[conv_id]
         own.update({name: own[name] + cell if name in own else cell for name, cell in row.items()})
+        assert own.setdefault("status", status) == status
+    assert all(own == [(n, len(own)) for n in range(len(own))] for own in places.values())
     return whole
 
 
+def render_directly(turns: list[dict], tokenizer) -> tuple[str, list[int], list[bool]]:
+    text, ids, mask = "", [], []
+    for turn in turns:
+        head = [50257, *tokenizer.encode(turn["role"] + "\n").ids]
+        body = [*tokenizer.encode(turn["text"]).ids, 50258]
+        text += "<|im_start|>{role}\n{text}<|im_end|>\n".format(**turn)
+        ids += [*head, *body, 198]
+        mask += [False] * len(head) + [turn["role"] == "assistant"] * len(body) + [False]
+    return text, ids, mask
+
+
 @pytest.fixture(scope="module")
 def template(encoder) -> ChatTemplate:
     return ChatTemplate(encoder)
@@ -56,15 +75,16 @@ def test_a_text_cannot_forge_a_marker(template):
     assert (ids >= 50257).sum() == 2
 
 
-@pytest.mark.parametrize("turns_per_row", [256, 4])
-def test_the_common_prefix_is_the_prompt(spark, template, as_if_huge, turns_per_row):
+@pytest.mark.parametrize("part_bytes", [1 << 18, 180])
+def test_the_common_prefix_is_the_prompt(spark, template, tokenizer, as_if_huge, part_bytes):
     chosen, rejected = (
         [(n, (side + 1) * at, *turn) for n in PAIRS for at, turn in enumerate(PAIRS[n][side])]
         for side in (0, 1)
     )
     tables = table_of(spark, chosen), table_of(spark, rejected[::-1])
-    rows = rows_of(format_preferences(*tables, template, turns_per_row))
-    assert max(row["part"] for row in rows) == 40 // turns_per_row
+    rows = rows_of(format_preferences(*tables, template, part_bytes))
+    n_bytes = sum(32 + len(role) + len(text) for role, text in PAIRS[8][1][:-1])
+    assert max(row["part"] for row in rows) == n_bytes // part_bytes
     found = joined_parts(rows)
     assert found.keys() == PAIRS.keys()
     for conv_id, sides in PAIRS.items():
@@ -73,11 +93,11 @@ def test_the_common_prefix_is_the_prompt(spark, template, as_if_huge, turns_per_
             for turns in sides
         )
         n_shared = max(n for n in range(min(len(good), len(bad)) + 1) if good[:n] == bad[:n])
-        expected = {"n_prompt_turns": n_shared}
+        expected = {"n_prompt_turns": n_shared, "status": NOT_OK.get(conv_id, "ok")}
         parts = {"prompt": good[:n_shared], "chosen": good[n_shared:], "rejected": bad[n_shared:]}
         for name, turns in parts.items():
-            text, ids, mask = template.render(turns)
-            expected |= {name: text, f"{name}_ids": ids.tolist(), f"{name}_mask": mask.tolist()}
+            text, ids, mask = render_directly(turns, tokenizer)
+            expected |= {name: text, f"{name}_ids": ids, f"{name}_mask": mask}
         del expected["prompt_mask"]
         assert found[conv_id] == expected
 
@@ -85,7 +105,7 @@ def test_the_common_prefix_is_the_prompt(spark, template, as_if_huge, turns_per_
 def test_tied_repeated_and_unnumbered_turns_line_up_on_both_sides(spark, template):
     shared = [(1, 0, *turn) for turn in LONG[:5] * 3]
     chosen, rejected = [(1, None, *GOOD), *shared], [*shared[::-1], (1, None, *BAD)]
-    pairs = format_preferences(table_of(spark, chosen), table_of(spark, rejected), template, 4)
+    pairs = format_preferences(table_of(spark, chosen), table_of(spark, rejected), template, 180)
     found = joined_parts(rows_of(pairs))[1]
     assert found["n_prompt_turns"] == 15
     assert found["rejected"] == "<|im_start|>assistant\nNo<|im_end|>\n"
