@@ -9,8 +9,8 @@
    and only groups that pass are opened.
 5. An opened pair of groups yields a spanning forest and link counts, never the pairs themselves.
 
-No step loses a link. Counting links takes every qualifying pair of groups; deduplication skips
-those that are known to be connected. Shingles and sets are compared by their 64-bit hashes.
+No step loses a link. Counting links takes every qualifying pair of groups; without counts, those
+known to be connected are skipped. Shingles and sets are compared by their 64-bit hashes.
 """
 
 from collections.abc import Callable, Iterator
@@ -47,8 +47,8 @@ class JaccardJoin:
     words than ``width`` is one shingle. A null text, or one without words, links with nothing.
 
     A group holds at most ``group_members`` sets and, unless it is one long document,
-    ``group_tokens`` tokens. More than ``flood_groups`` groups of alike sets are a flood, which
-    ``deduplicate`` connects in a pass of its own. These three steer the work, never the result.
+    ``group_tokens`` tokens. More than ``flood_groups`` groups of alike sets are a flood, which is
+    connected in a pass of its own unless links are counted. These steer the work, not the result.
     """
 
     width: int = 5
@@ -61,19 +61,21 @@ class JaccardJoin:
         if self.width < 1 or not 0 < self.min_percent <= 100:
             raise ValueError("width must be positive and min_percent between 1 and 100")
 
-    def components(self, documents: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every row.
+    def components(self, documents: DataFrame, count_links: bool = False) -> DataFrame:
+        """``doc_id``, ``n_shingles`` and ``component_id`` for every row; none for an empty table.
 
         ``component_id`` is the smallest id that links reach, the row's own included; null ids
-        don't count. ``n_links`` is the number of other rows it links with. A repeated row is a
-        copy like any other. Only ``doc_id`` and ``text`` are read.
+        don't count. A repeated row is a copy like any other. Only ``doc_id`` and ``text`` are read.
+
+        ``count_links`` adds ``n_links``, the number of other rows that a row links with. That takes
+        work in the square of a family of near copies, where the components take linear work.
         """
-        linked = self._classify(documents.select("doc_id", "text"), self._all_links)
-        return linked.select(
+        link = self._all_links if count_links else self._connecting_links
+        return self._classify(documents.select("doc_id", "text"), link).select(
             "doc_id",
             "n_shingles",
             F.coalesce("first.doc_id", "doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
         )
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:

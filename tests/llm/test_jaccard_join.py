@@ -74,7 +74,8 @@ def rows() -> list[tuple]:
     "join", [JaccardJoin(), JaccardJoin(3, 60, group_members=5, group_tokens=400)], ids=str
 )
 def test_components_and_links_are_those_of_all_pairs(spark, rows, join):
-    found = join.components(documents_of(spark, rows, "set_id", "n_shingles", "first"))
+    documents = documents_of(spark, rows, "set_id", "n_shingles", "first")
+    found = join.components(documents, count_links=True)
     assert_same_rows(rows_of(found), join_all_pairs(rows, join.width, join.min_percent))
 
 
@@ -82,7 +83,7 @@ def test_a_similarity_exactly_at_the_threshold_links(spark, as_if_huge):
     words = [f"w{n}" for n in range(100)]
     texts = [words, words[:85], words[16:]]
     documents = documents_of(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
-    found = JaccardJoin(1, 85).components(documents)
+    found = JaccardJoin(1, 85).components(documents, count_links=True)
     assert sorted(map(tuple, found.collect())) == [(0, 100, 0, 1), (1, 85, 0, 1), (2, 84, 2, 0)]
 
 
@@ -118,6 +119,22 @@ def test_the_pairs_of_a_flood_grow_with_its_groups_and_not_with_their_square(spa
     assert sorted(pairs_across_families(groups).collect()) == [(n, 50) for n in range(51)]
 
 
+def test_four_times_the_near_copies_open_about_four_times_the_pairs(spark, monkeypatch):
+    open_pairs, opened, text = JaccardJoin._open, [], prose(Random(4), 100)
+
+    def count_and_open(join: JaccardJoin, pairs):
+        opened[-1] += pairs.count()
+        return open_pairs(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_open", count_and_open)
+    for n_copies in (100, 400):
+        opened.append(0)
+        flood = documents_of(spark, [(n, f"{text} {n}") for n in range(n_copies)])
+        found = JaccardJoin(group_members=5, flood_groups=2).components(flood)
+        assert {row["component_id"] for row in rows_of(found)} == {0}
+    assert opened[1] < 4.5 * opened[0]
+
+
 def test_no_documents_give_no_components(spark):
     assert not rows_of(JaccardJoin().components(documents_of(spark, [])))
 
@@ -132,4 +149,6 @@ def test_a_long_path_and_a_hub_collapse_to_their_smallest_nodes(spark, as_if_hug
 
 def test_the_query_equals_all_pairs(spark, small_tables):
     expected = join_all_pairs(stored_rows(small_tables, "documents", "doc_id", "text"), 4, 85)
+    for row in expected:
+        del row["n_links"]
     assert_same_rows(rows_of(near_duplicate_components(spark, small_tables)), expected)
