@@ -1,6 +1,6 @@
 """Exact top-k inner products between blocks of vectors, and merging such partial results."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,7 @@ from stepflow.llm.batches import rank_in_runs, run_starts
 PARTIAL_RESULTS = "query_id BIGINT, vec_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
 _CELLS_PER_STEP = 32_768
+_CELLS_PER_PRODUCT = 1 << 20
 
 
 class Vectors(NamedTuple):
@@ -73,30 +74,57 @@ class Matches(NamedTuple):
         return pa.record_batch(columns, ["query_id", "rank", "vec_id", "score"])
 
 
-def best_in_block(
-    queries: Vectors, block: Vectors, k: int, is_read: np.ndarray | bool = True
+def best_in_block(queries: Vectors, block: Vectors, k: int) -> Matches:
+    """Each query's ``k`` largest inner products with the vectors of other ids."""
+    everything = np.arange(len(queries.ids)), np.arange(len(block.ids))
+    return best_in_lists(queries, block, k, [everything])
+
+
+def best_in_lists(
+    queries: Vectors, block: Vectors, k: int, lists: Iterable[tuple[np.ndarray, np.ndarray]]
 ) -> Matches:
-    """Each query's ``k`` largest inner products with the vectors of other ids.
+    """The same over ``lists`` only, each given as the positions of its queries and its vectors.
 
-    ``is_read`` may say, per query and vector, which pairs count. A matrix product picks the
-    contenders. Their scores are then summed in one fixed order, so a pair scores the same in every
-    block and equal vectors tie exactly.
+    A matrix product per list picks the contenders that reach a query's bar, which rises as better
+    ones are found. Their scores are then summed in one fixed order, so a pair scores the same in
+    every list and equal vectors tie exactly.
     """
-    if not len(block.ids):
-        return Matches.none()
     width = block.matrix.shape[1]
-    counts = is_read & (queries.ids[:, None] != block.ids)
-    rough = np.where(counts, queries.matrix @ block.matrix.T, -np.inf)
-    last = max(len(block.ids) - k, 0)
-    largest_sum = np.abs(queries.matrix).sum(axis=1) * np.abs(block.matrix).max()
-    bar = np.partition(rough, last, axis=1)[:, last] - 4 * width * np.finfo(float).eps * largest_sum
-    rows, columns = np.nonzero(counts & ~(rough < bar[:, None]))
-
-    scores, step = np.empty(len(rows)), max(1, _CELLS_PER_STEP // width)
+    largest_sum = np.abs(queries.matrix).sum(axis=1) * np.abs(block.matrix).max(initial=0)
+    slack, bars = 4 * width * np.finfo(float).eps * largest_sum, np.full(len(queries.ids), -np.inf)
+    # Until the end, these matches name a query by its position.
+    best, contenders, n_contenders = Matches.none(), [], 0
+    for readers, members in _in_bounded_products(lists):
+        rough = queries.matrix[readers] @ block.matrix[members].T
+        if len(members) > k and (is_new := bars[readers] == -np.inf).any():
+            bars[readers[is_new]] = np.partition(rough[is_new], -k - 1, axis=1)[:, -k - 1]
+        falls_short = rough < (bars[readers] - slack[readers])[:, None]
+        rows, columns = np.divmod(np.flatnonzero(~falls_short), len(members))
+        contenders.append(np.stack([readers[rows], members[columns]]))
+        n_contenders += len(rows)
+        if n_contenders > 2 * k * len(bars):
+            best, contenders, n_contenders = _admit(best, contenders, queries, block, k), [], 0
+            last = best.take(rank_in_runs(best.query_ids) == k - 1)
+            bars[last.query_ids] = last.scores
+    best = _admit(best, contenders, queries, block, k)
+    return best._replace(query_ids=queries.ids[best.query_ids])
+
+
+def _in_bounded_products(lists: Iterable[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for readers, members in lists:
+        if len(members):
+            step = max(1, _CELLS_PER_PRODUCT // len(members))
+            yield from ((readers[at : at + step], members) for at in range(0, len(readers), step))
+
+
+def _admit(best: Matches, contenders: list, queries: Vectors, block: Vectors, k: int) -> Matches:
+    pairs = np.hstack([np.empty((2, 0), np.int64), *contenders])
+    rows, columns = pairs[:, queries.ids[pairs[0]] != block.ids[pairs[1]]]
+    scores, step = np.empty(len(rows)), max(1, _CELLS_PER_STEP // block.matrix.shape[1])
     for start in range(0, len(rows), step):
         part = slice(start, start + step)
         scores[part] = (queries.matrix[rows[part]] * block.matrix[columns[part]]).sum(axis=1)
-    return Matches(queries.ids[rows], block.ids[columns], scores).best(k)
+    return Matches(*map(np.concatenate, zip(best, (rows, block.ids[columns], scores)))).best(k)
 
 
 def merge_partial_results(partial: DataFrame, k: int) -> DataFrame:

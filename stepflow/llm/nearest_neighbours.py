@@ -26,10 +26,11 @@ from stepflow.llm.inner_products import (
     PARTIAL_RESULTS,
     Vectors,
     best_in_block,
+    best_in_lists,
     merge_partial_results,
     packed_cells,
 )
-from stepflow.llm.shelves import SHELVES, pair_blocks, read_by, shelves_of
+from stepflow.llm.shelves import SHELVES, lists_read, pair_blocks, shelves_of
 from stepflow.operators.joins import lookup
 from stepflow.sources.scratch import materialize
 
@@ -119,16 +120,11 @@ class VectorIndex:
         def compare(asking: pa.Table, block: pa.Table) -> pa.Table:
             if not len(asking) or not len(block):
                 return pa.table({})
-            stored, found = Vectors.unpack(block, width), []
-            for start in range(0, len(asking), _QUERIES_PER_STEP):
-                some = asking.slice(start, _QUERIES_PER_STEP)
-                wanted, is_read = read_by(some, block)
-                best = best_in_block(Vectors.unpack(some, width), stored.take(wanted), k, is_read)
-                found.append(best.per_query())
-            return pa.Table.from_batches(found)
-
-        probes = materialize(queries.mapInArrow(probe, _SHELVED))
-        asking, blocks = pair_blocks(probes, self._contenders(k), self.options.block_rows)
+            sides = (Vectors.unpack(rows, width) for rows in (asking, block))
+            return pa.table(best_in_lists(*sides, k, lists_read(asking, block)).per_query())
+
+        probes, contenders = materialize(queries.mapInArrow(probe, _SHELVED)), self._contenders(k)
+        asking, blocks = pair_blocks(probes, contenders, len(own_sizes), self.options.block_rows)
         partial = asking.cogroup(blocks).applyInArrow(compare, PARTIAL_RESULTS)
         return merge_partial_results(partial, k)
 

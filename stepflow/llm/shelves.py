@@ -4,12 +4,16 @@ Lists with near numbers have near centroids, so the lists of a vector or a query
 It travels once to each of them, with a bit for every list it has there.
 """
 
+from collections.abc import Iterator
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stepflow.llm.batches import run_starts
+from stepflow.operators.joins import shuffle_partitions
 from stepflow.sources.scratch import materialize
 
 LISTS_PER_SHELF = 64
@@ -31,18 +35,21 @@ def shelves_of(lists: list[np.ndarray]) -> pa.Array:
 
 
 def pair_blocks(
-    queries: DataFrame, vectors: DataFrame, block_rows: int
+    queries: DataFrame, vectors: DataFrame, n_lists: int, block_rows: int
 ) -> tuple[GroupedData, GroupedData]:
     """Rows of ``vec_id``, ``cells`` and ``shelves``, grouped for a cogroup by shelf.
 
     Both sides of a shelf are cut into blocks of about ``block_rows``, and each block of its vectors
-    meets each block of its queries. A shelf that no query asks for is not shuffled.
+    meets each block of its queries. Where shelves are too few to give every partition work, the
+    blocks are smaller. A shelf that no query asks for is not shuffled.
     """
+    n_tasks = shuffle_partitions(queries.sparkSession)
+    least_blocks = isqrt(n_tasks // -(-n_lists // LISTS_PER_SHELF))
+    n_blocks = F.greatest(F.ceil(F.count("*") / block_rows), F.lit(least_blocks))
     sides = {"query_block": queries, "vector_block": vectors}
     shelved = {name: rows.select("*", F.inline("shelves")) for name, rows in sides.items()}
     n_asking, n_stored = (
-        rows.groupBy("shelf").agg(F.ceil(F.count("*") / block_rows).alias(f"n_{name}s"))
-        for name, rows in shelved.items()
+        rows.groupBy("shelf").agg(n_blocks.alias(f"n_{name}s")) for name, rows in shelved.items()
     )
     # A row per shelf, so far fewer than the centroids that every task holds.
     layout = F.broadcast(materialize(n_asking.join(n_stored, "shelf")))
@@ -54,14 +61,16 @@ def pair_blocks(
             .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"n_{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
             .select("shelf", *sides, "vec_id", "cells", "list_bits")
+            .repartition(n_tasks, "shelf", *sides)
             .groupBy("shelf", *sides)
         )
 
     return in_blocks("query_block", "vector_block"), in_blocks("vector_block", "query_block")
 
 
-def read_by(queries: pa.Table, vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of a shelf's vectors that any of the queries reads, and which reads which."""
+def lists_read(queries: pa.Table, vectors: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each list that has both, the positions of the queries that read it and of its vectors."""
     asking, stored = queries["list_bits"].to_numpy(), vectors["list_bits"].to_numpy()
-    wanted = np.flatnonzero(stored & np.bitwise_or.reduce(asking))
-    return wanted, (asking[:, None] & stored[wanted]) != 0
+    in_use = np.bitwise_or.reduce(asking) & np.bitwise_or.reduce(stored)
+    for bit in _BITS[_BITS & in_use != 0]:
+        yield np.flatnonzero(asking & bit), np.flatnonzero(stored & bit)

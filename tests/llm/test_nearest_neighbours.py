@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stepflow.llm.centroid_graph import CentroidGraph, unit_rows
 from stepflow.llm.nearest_neighbours import IndexOptions, VectorIndex
 from stepflow.llm.queries import nearest_embeddings
-from stepflow.llm.shelves import read_by, shelves_of
+from stepflow.llm.shelves import lists_read, shelves_of
 from stepflow.sources.tables import literal_table
 from tests.llm.corpus import stored_rows
 from tests.support import assert_same_rows, rows_of
@@ -83,8 +83,26 @@ def test_a_row_goes_once_to_each_shelf_and_meets_only_its_own_lists():
     ]
     queries = pa.table({"list_bits": [0b011, 0b001 - 2**63]})
     vectors = pa.table({"list_bits": [0b100, 0b101, -(2**63)]})
-    wanted, is_read = read_by(queries, vectors)
-    assert wanted.tolist() == [1, 2] and is_read.tolist() == [[True, False], [True, True]]
+    met = [(readers.tolist(), own.tolist()) for readers, own in lists_read(queries, vectors)]
+    assert met == [([0, 1], [1]), ([1], [2])]
+
+
+def test_on_clusters_the_share_of_products_computed_falls_as_the_table_grows(spark, monkeypatch):
+    n_products, shares = spark.sparkContext.accumulator(0), []
+
+    def counted_lists(queries, vectors):
+        for readers, members in lists_read(queries, vectors):
+            n_products.add(len(readers) * len(members))
+            yield readers, members
+
+    monkeypatch.setattr("stepflow.llm.nearest_neighbours.lists_read", counted_lists)
+    for n_rows in (1000, 8000):
+        matrix, n_products.value = clustered(np.random.default_rng(2), n_rows), 0
+        vectors, query_ids = table_of(spark, enumerate(matrix)), range(0, n_rows, 50)
+        found = rows_of(VectorIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=10))
+        assert recall_of(found, matrix, query_ids, 10) >= 0.9
+        shares.append(n_products.value / n_rows / len(query_ids))
+    assert 0 < shares[1] < shares[0] / 3
 
 
 def test_among_many_copies_every_query_finds_the_smallest_other_ids(spark, as_if_huge):
