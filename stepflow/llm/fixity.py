@@ -7,15 +7,19 @@ tables, which each site can build and keep for itself.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stepflow.llm.warc import read_warc
 from stepflow.sizing import broadcast_if_small
+from stepflow.sources.files import hidden_entries
 from stepflow.sources.scratch import materialize
+from stepflow.sources.tables import literal_table
+
+_COPY = ["archive", "replica", "repair_from"]
 
 
 @dataclass(frozen=True)
@@ -28,11 +32,20 @@ class FixityTrees:
 
     replicas: Sequence[str]
     levels: list[DataFrame]
+    unread: Sequence[tuple[str, str, int]] = ()
+    """The replica, name and size of what holds data but is hidden from Spark's readers."""
 
     @classmethod
     def of_folders(cls, spark: SparkSession, folders: Mapping[str, str]) -> "FixityTrees":
         """Hash the files under the folder of each replica."""
-        return cls.build({name: read_warc(spark, folder) for name, folder in folders.items()})
+        trees = cls.build({name: read_warc(spark, folder) for name, folder in folders.items()})
+        unread = [
+            (name, path, size)
+            for name, folder in folders.items()
+            for path, size in hidden_entries(spark, folder).items()
+            if size
+        ]
+        return replace(trees, unread=unread)
 
     @classmethod
     def build(
@@ -40,18 +53,28 @@ class FixityTrees:
     ) -> "FixityTrees":
         """Hash each replica's rows of ``archive``, ``offset``, ``record`` and ``url``.
 
-        A null archive is the empty name, a null offset is 0 and a null record is empty. Repeated
-        rows count once, and different rows at one offset are hashed together.
+        The ``member`` and ``member_sha256`` of ``read_warc`` are covered too, if they are there. A
+        null archive is the empty name, a null offset is 0 and a null record is empty. Repeated rows
+        count once, different rows at one offset are hashed together, and no rows give no trees.
         """
         if range_bytes < 1 or fan_out < 2:
             raise ValueError("range_bytes must be positive and fan_out at least 2")
         hashed = reduce(DataFrame.union, (_hash_records(*named) for named in records.items()))
         leaves = hashed.groupBy("replica", "archive", "node").agg(
-            F.array_join(F.sort_array(F.collect_set("digest")), "+").alias("digest"),
-            F.max("length").alias("length"),
-            F.min("url").alias("url"),
+            F.struct(
+                F.col("node").alias("offset"),
+                F.array_join(F.sort_array(F.collect_set("sha256")), "+").alias("sha256"),
+                F.max("length").alias("length"),
+                F.min("url").alias("url"),
+                F.min("member").alias("member"),
+            ).alias("record"),
+            F.sort_array(F.collect_set("member_sha256")).alias("stored"),
         )
-        levels = [materialize(leaves.withColumn("parent", F.expr(f"node div {range_bytes}")))]
+        placed = {
+            "digest": F.concat_ws("/", "record.sha256", "stored"),
+            "parent": F.expr(f"node div {range_bytes}"),
+        }
+        levels = [materialize(leaves.withColumns(placed).drop("stored"))]
         last_node = levels[0].agg(F.max(F.abs("parent"))).first()[0] or 0
         levels.append(materialize(_parents(levels[0], fan_out)))
         while last_node:
@@ -67,10 +90,15 @@ class FixityTrees:
     def audit(self, trusted: str | None = None) -> DataFrame:
         """A row per replica and record that departs from the ``trusted`` replica or the majority.
 
-        ``finding`` is ``corrupt``, ``missing``, ``extra``, or ``disputed`` for all replicas where
-        there is no majority. With it come ``archive``, ``offset``, ``replica``, the record's
-        ``url`` and ``length``, both digests, and a replica to ``repair_from``. Damage that changes
-        a length moves the later records of its file, and those are reported too.
+        - ``corrupt``, ``missing`` or ``extra``: what it says, of the record at ``offset``.
+        - ``shifted``: intact, but at ``found_offset``, as after damage that changed a length.
+        - ``container``: all records of a gzip member are intact, but its stored bytes are not the
+          same, as with a cut-off end or a wrong checksum. This names the member's last record.
+        - ``disputed``, for all replicas, where there is no majority.
+        - ``unread``: a file or folder that could not be compared because its name hides it.
+
+        With that ``finding`` come ``archive``, ``replica``, the record's ``url``, ``length`` and
+        gzip ``member``, both digests, and a replica to ``repair_from``.
         """
         if trusted is not None and trusted not in self.replicas:
             raise ValueError(f"{trusted!r} is none of the replicas")
@@ -80,16 +108,23 @@ class FixityTrees:
             # A file name is reckoned at 32 cells.
             branches = broadcast_if_small(branches, 33 * branches.count())
             nodes = below.join(branches, ["archive", "parent"], "left_semi")
-        version = F.struct("replica", F.struct("digest", "length", "url"))
+        version = F.struct("replica", F.struct("digest", "record"))
         versions = F.map_from_entries(F.collect_list(version)).alias("versions")
-        return self._findings(self._disagreeing(nodes, versions), trusted)
+        departures = materialize(self._departures(self._disagreeing(nodes, versions), trusted))
+        unread = literal_table(
+            departures.sparkSession,
+            [(*entry, "unread") for entry in self.unread],
+            "replica STRING, archive STRING, length BIGINT, finding STRING",
+        )
+        return _findings(departures).unionByName(unread, allowMissingColumns=True)
 
     def _disagreeing(self, nodes: DataFrame, *details: Column) -> DataFrame:
         differs = (F.count("*") < len(self.replicas)) | (F.min("digest") != F.max("digest"))
         compared = nodes.groupBy("archive", "node").agg(differs.alias("differs"), *details)
         return compared.where("differs").drop("differs")
 
-    def _findings(self, records: DataFrame, trusted: str | None) -> DataFrame:
+    def _departures(self, records: DataFrame, trusted: str | None) -> DataFrame:
+        """Per offset and replica that departs there, the record ``found`` and that ``expected``."""
         names, versions = F.lit(list(self.replicas)), F.col("versions")
 
         def agree(one: Column, other: Column) -> Column:
@@ -100,39 +135,73 @@ class FixityTrees:
 
         authority = F.get(F.filter(names, is_in_majority), 0) if trusted is None else F.lit(trusted)
         replica, source = F.col("replica"), F.col("repair_from")
-        found, expected = versions[replica], versions[source]
-        finding = (
-            F.when(source.isNull(), "disputed")
-            .when(found.isNull(), "missing")
-            .when(expected.isNull(), "extra")
-            .otherwise("corrupt")
-        )
         return (
             records.select("*", authority.alias("repair_from"), F.explode(names).alias("replica"))
             .where(source.isNull() | ~agree(replica, source))
-            .select(
-                "archive",
-                F.col("node").alias("offset"),
-                "replica",
-                finding.alias("finding"),
-                F.coalesce(expected["url"], found["url"]).alias("url"),
-                F.coalesce(expected["length"], found["length"]).alias("length"),
-                found["digest"].alias("found_sha256"),
-                expected["digest"].alias("expected_sha256"),
-                "repair_from",
-            )
+            .select(*_COPY, versions[replica]["record"], versions[source]["record"], "node")
+            .toDF(*_COPY, "found", "expected", "offset")
         )
 
 
+def _findings(departures: DataFrame) -> DataFrame:
+    disputed = departures.where("repair_from IS NULL").withColumn("finding", F.lit("disputed"))
+    settled = departures.where("repair_from IS NOT NULL")
+    is_intact = F.expr("found.sha256 <=> expected.sha256")
+    member = F.coalesce("found.member", "expected.member")
+    damaged = settled.where(~is_intact).withColumn("member", member)
+    containers = (
+        settled.where(is_intact)
+        .withColumns({"member": member, "finding": F.lit("container")})
+        .join(damaged, ["archive", "replica", "member"], "left_anti")
+    )
+    kinds = (disputed, containers, _match_records(damaged))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds).selectExpr(
+        "archive",
+        "offset",
+        "replica",
+        "finding",
+        "found.offset AS found_offset",
+        "coalesce(expected.url, found.url) AS url",
+        "coalesce(expected.length, found.length) AS length",
+        "coalesce(found.member, expected.member) AS member",
+        "found.sha256 AS found_sha256",
+        "expected.sha256 AS expected_sha256",
+        "repair_from",
+    )
+
+
+def _match_records(departures: DataFrame) -> DataFrame:
+    """Pair expected and found records of a file one to one: by content, and the rest by offset."""
+    sides, in_file = ("found", "expected"), ["archive", "replica"]
+    records = departures.unpivot(_COPY, sides, "side", "record").where("record IS NOT NULL")
+    equals = Window.partitionBy(*in_file, "record.sha256", "side").orderBy("record.offset")
+    numbered = records.withColumn("nth", F.row_number().over(equals)).withColumns(
+        {side: F.when(F.col("side") == side, F.col("record")) for side in sides}
+    )
+    paired = [F.min(name).alias(name) for name in (*sides, "repair_from")]
+    is_shifted = F.expr("found IS NOT NULL AND expected IS NOT NULL AS is_shifted")
+    finding = F.expr("""CASE WHEN is_shifted THEN 'shifted' WHEN found IS NULL THEN 'missing'
+        WHEN expected IS NULL THEN 'extra' ELSE 'corrupt' END""")
+    return (
+        numbered.groupBy(*in_file, "record.sha256", "nth")
+        .agg(*paired)
+        .groupBy(*in_file, F.expr("coalesce(expected.offset, found.offset) AS offset"), is_shifted)
+        .agg(*paired)
+        .withColumn("finding", finding)
+    )
+
+
 def _hash_records(replica: str, records: DataFrame) -> DataFrame:
-    record = F.coalesce("record", F.lit(b""))
+    record, has_members = F.coalesce("record", F.lit(b"")), "member_sha256" in records.columns
     return records.select(
         F.lit(replica).alias("replica"),
         F.coalesce("archive", F.lit("")).alias("archive"),
         F.coalesce("offset", F.lit(0)).cast("long").alias("node"),
-        F.sha2(record, 256).alias("digest"),
+        F.sha2(record, 256).alias("sha256"),
         F.length(record).cast("long").alias("length"),
         "url",
+        F.expr("member" if has_members else "0L AS member"),
+        F.expr("member_sha256" if has_members else "string(NULL) AS member_sha256"),
     )
 
 

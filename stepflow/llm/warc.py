@@ -3,8 +3,10 @@
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby
-from operator import itemgetter
+from contextlib import suppress
+from hashlib import sha256
+from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +25,25 @@ _RECORD_TYPES = {
     "archive": pa.string(),
     "offset": pa.int64(),
     "record": pa.binary(),
-    "url": pa.string(),
     "is_well_formed": pa.bool_(),
+    "member": pa.int64(),
+    "member_sha256": pa.string(),
+    "url": pa.string(),
 }
-_RECORDS = "archive STRING, offset BIGINT, record BINARY, url STRING, is_well_formed BOOLEAN"
+_RECORDS = (
+    "archive STRING, offset BIGINT, record BINARY, is_well_formed BOOLEAN,"
+    " member BIGINT, member_sha256 STRING, url STRING"
+)
+
+
+class Record(NamedTuple):
+    """A record, or bytes that are none, and the gzip member that it was stored in."""
+
+    offset: int
+    content: bytes
+    is_well_formed: bool
+    member: int
+    member_sha256: str | None = None
 
 
 def archive_pages(pages: DataFrame, captured_at: str, records_per_file: int = 1000) -> DataFrame:
@@ -75,13 +92,16 @@ def write_warc(records: DataFrame, folder: str, by: Sequence[str] = ("archive",)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all files under ``folder``: plain, gzipped whole, or gzipped by record.
+    """The records of the files under ``folder``: plain, gzipped whole, or gzipped by record.
 
     Returns ``archive`` (the path below ``folder``), ``offset``, the bytes of the ``record``, its
-    ``url`` and ``is_well_formed``. The offset is that of the record's gzip member plus its place
-    inside. Bytes that are no record come as a row too, up to the next record, so nothing is
-    skipped. A task holds a file as it is stored, which must be below 2 GB, and inflates only as
-    much at a time as the next record needs.
+    ``url`` and ``is_well_formed``. The offset is that of its gzip ``member`` plus its place
+    inside. Bytes that are no record come as a row too, up to the next record. A member's last row
+    has the digest of its stored bytes, ``member_sha256``, and is not well formed if the member is
+    cut off or fails its checksum. So every stored byte bears on some row.
+
+    Spark passes over names that begin with a dot or an underscore; ``hidden_entries`` lists them. A
+    task holds a file as it is stored, which must be below 2 GB, and inflates it in stretches.
     """
     n_leading = len(qualified(spark, folder).rstrip("/")) + 1
 
@@ -89,9 +109,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         rows, n_bytes = [], 0
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for offset, record, is_well_formed in split_records(content.as_buffer()):
-                    rows.append((path[n_leading:], offset, record, _url(record), is_well_formed))
-                    n_bytes += len(record)
+                for record in split_records(content.as_buffer()):
+                    rows.append((path[n_leading:], *record, _url(record.content)))
+                    n_bytes += len(record.content)
                     if n_bytes >= _BATCH_BYTES:
                         yield pa.record_batch(list(zip(*rows)), pa.schema(_RECORD_TYPES))
                         rows, n_bytes = [], 0
@@ -102,12 +122,21 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(parse, _RECORDS)
 
 
-def split_records(stored: bytes | pa.Buffer) -> Iterator[tuple[int, bytes, bool]]:
-    """The offset and bytes of each record of a file, and whether its framing is right."""
-    for offset, stretches in groupby(_stretches(memoryview(stored).cast("B")), itemgetter(0)):
-        for record, is_well_formed in cut_records(stretch for _, stretch in stretches):
-            yield offset, record, is_well_formed
-            offset += len(record)
+def split_records(stored: bytes | pa.Buffer) -> Iterator[Record]:
+    """The rows of ``read_warc`` for one file."""
+    view, start = memoryview(stored).cast("B"), 0
+    while start < len(view):
+        member, offset = _Member(view, start), start
+        last = None
+        for content, is_well_formed in cut_records(member.stretches()):
+            if last:
+                yield last
+            last, offset = Record(offset, content, is_well_formed, start), offset + len(content)
+        last = last or Record(start, b"", False, start)
+        yield last._replace(
+            is_well_formed=last.is_well_formed and not member.is_broken, member_sha256=member.digest
+        )
+        start = member.end
 
 
 def cut_records(stretches: Iterable[bytes]) -> Iterator[tuple[bytes, bool]]:
@@ -146,25 +175,40 @@ def _url(record: bytes) -> str | None:
     return found[1].decode(errors="replace") if found else None
 
 
-def _stretches(stored: memoryview) -> Iterator[tuple[int, bytes]]:
-    """The content in short stretches, each with the offset of its gzip member.
-
-    What can't be inflated is passed on as it is.
-    """
-    if stored[: len(_VERSION)] == _VERSION:
-        for start in range(0, len(stored), _STRETCH_BYTES):
-            yield 0, bytes(stored[start : start + _STRETCH_BYTES])
-        return
-    start = 0
-    while start < len(stored):
-        inflater, end = zlib.decompressobj(zlib.MAX_WBITS | 16), start
-        try:
-            while not inflater.eof and end < len(stored):
-                yield start, inflater.decompress(stored[end : end + _STRETCH_BYTES])
-                end = min(end + _STRETCH_BYTES, len(stored)) - len(inflater.unused_data)
-        except zlib.error:
-            magic = _GZIP_MAGIC.search(stored, max(end, start + 1))
-            following = magic.start() if magic else len(stored)
-            yield start, bytes(stored[end:following])
-            end = following
-        start = end
+class _Member:
+    """A gzip member, or the bytes up to the next one. Its attributes hold once it has been read."""
+
+    def __init__(self, stored: memoryview, start: int):
+        self._stored, self._start = stored, start
+        self.end, self.is_broken, self.digest = len(stored), False, None
+
+    def stretches(self) -> Iterator[bytes]:
+        """As much content as can be inflated or, if none can, the bytes as they are."""
+        stored, start, has_content = self._stored, self._start, False
+        if stored[: len(_VERSION)] != _VERSION:
+            for stretch in self._inflate():
+                has_content |= bool(stretch)
+                yield stretch
+            if has_content or not self.is_broken:
+                self.digest = sha256(stored[start : self.end]).hexdigest()
+                return
+        self.is_broken = False
+        for at in range(start, self.end, _STRETCH_BYTES):
+            yield bytes(stored[at : min(at + _STRETCH_BYTES, self.end)])
+
+    def _inflate(self) -> Iterator[bytes]:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        for at in range(self._start, self.end, _STRETCH_BYTES):
+            stretch, before = self._stored[at : at + _STRETCH_BYTES], inflater.copy()
+            try:
+                yield inflater.decompress(stretch)
+            except zlib.error:
+                # An error discards the output of its whole stretch, so go again byte by byte.
+                with suppress(zlib.error):
+                    yield from (before.decompress(stretch[n : n + 1]) for n in range(len(stretch)))
+                break
+            if inflater.eof:
+                self.end = at + len(stretch) - len(inflater.unused_data)
+                return
+        following = _GZIP_MAGIC.search(self._stored, max(at, self._start + 1))
+        self.end, self.is_broken = following.start() if following else self.end, True

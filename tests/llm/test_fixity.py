@@ -2,9 +2,12 @@
 
 import gzip
 import tracemalloc
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from itertools import accumulate
+from os.path import commonprefix
 from pathlib import Path
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -59,9 +62,9 @@ def test_pages_survive_writing_and_reading(spark, tmp_path):
 @given(st.lists(st.sampled_from(RECORDS[:3]) | st.binary() | st.just(RECORDS[0][:70])))
 def test_every_byte_of_a_damaged_file_is_in_exactly_one_row(parts):
     found = list(split_records(b"".join([RECORDS[0], *parts])))
-    records = [record for _, record, _ in found]
+    records = [record.content for record in found]
     assert b"".join(records) == b"".join([RECORDS[0], *parts])
-    assert [offset for offset, _, _ in found] == offsets(records)[:-1]
+    assert [record.offset for record in found] == offsets(records)[:-1]
 
 
 @given(
@@ -79,7 +82,7 @@ def test_a_file_gzipped_whole_is_never_inflated_whole():
     stored = gzip.compress(content, compresslevel=1)
     tracemalloc.start()
     try:
-        n_intact = sum(is_well_formed for _, _, is_well_formed in split_records(stored))
+        n_intact = sum(record.is_well_formed for record in split_records(stored))
         _, peak = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()
@@ -89,8 +92,9 @@ def test_a_file_gzipped_whole_is_never_inflated_whole():
 @pytest.mark.parametrize("at", [0, 30, len(MEMBERS[5]) - 6])
 def test_a_broken_gzip_member_spoils_no_other(at):
     found = list(split_records(flipped(MEMBERS, 5, at)))
-    assert [offset for offset, _, _ in found] == offsets(MEMBERS)[:-1]
-    assert [n for n, (_, record, _) in enumerate(found) if record != RECORDS[n]] == [5]
+    assert [record.offset for record in found] == offsets(MEMBERS)[:-1]
+    intact = [record.content for record in found if record.is_well_formed]
+    assert intact == RECORDS[:5] + RECORDS[6:]
 
 
 def test_the_audit_names_each_damaged_record_and_its_replica(spark, tmp_path, as_if_huge):
@@ -109,8 +113,10 @@ def test_the_audit_names_each_damaged_record_and_its_replica(spark, tmp_path, as
     trees = FixityTrees.build(records, range_bytes=1000, fan_out=4)
 
     assert len(trees.levels) == 4
-    assert trees.roots.where("archive = 'same.warc'").select("digest").distinct().count() == 1
+    roots = dict(trees.roots.where("archive = 'same.warc'").select("replica", "digest").collect())
+    assert roots["a"] != roots["b"] == roots["c"]
     assert findings_of(trees.audit()) == {
+        ("same.warc", offsets(RECORDS)[59], "a", "container"),
         ("x.warc", len(plain), "a", "extra"),
         ("x.warc", offsets(RECORDS)[41], "b", "corrupt"),
         ("z.warc", 0, "b", "missing"),
@@ -119,12 +125,71 @@ def test_the_audit_names_each_damaged_record_and_its_replica(spark, tmp_path, as
     }
 
 
+def audit_of(spark, folder: Path, files: dict[str, tuple[bytes, bytes]]) -> dict[str, list[dict]]:
+    """The findings by file, if two replicas hold each file's first version and one its second."""
+    for replica, version in {"a": 0, "b": 1, "c": 0}.items():
+        for name, versions in files.items():
+            Path(folder, replica, name).parent.mkdir(parents=True, exist_ok=True)
+            Path(folder, replica, name).write_bytes(versions[version])
+    trees = FixityTrees.of_folders(spark, {replica: str(folder / replica) for replica in "abc"})
+    findings = defaultdict(list)
+    for row in rows_of(trees.audit()):
+        assert row["replica"] == "b" or row["finding"] == "unread"
+        findings[row["archive"]].append(row)
+    return findings
+
+
+def test_broken_containers_hidden_files_and_shifts_are_told_apart(spark, tmp_path):
+    plain, zipped = b"".join(RECORDS), b"".join(MEMBERS)
+    whole, cut = gzip.compress(plain), offsets(RECORDS)[10] + 99
+    files = {
+        "cut.warc.gz": (zipped, zipped[:-8]),
+        "checksum.warc.gz": (whole, flipped([whole], 0, len(whole) - 6)),
+        "deep/_hidden.warc": (plain, plain[:5000]),
+        "lost byte.warc": (plain, plain[:cut] + plain[cut + 1 :]),
+        "lost record.warc": (plain, b"".join(RECORDS[:20] + RECORDS[21:])),
+        "lost twin.warc": (RECORDS[0] * 3, RECORDS[0] * 2),
+        "_SUCCESS": (b"", b""),
+    }
+    found = audit_of(spark, tmp_path, files)
+    assert {name: Counter(row["finding"] for row in rows) for name, rows in found.items()} == {
+        "cut.warc.gz": {"container": 1},
+        "checksum.warc.gz": {"container": 1},
+        "deep/_hidden.warc": {"unread": 3},
+        "lost byte.warc": {"corrupt": 1, "shifted": 49},
+        "lost record.warc": {"missing": 1, "shifted": 39},
+        "lost twin.warc": {"missing": 1},
+    }
+    shifts = Counter(row["offset"] - row["found_offset"] for row in found["lost byte.warc"])
+    assert shifts == {0: 1, 1: 49}
+
+
+def test_any_changed_lost_or_added_byte_is_found_where_a_bytewise_comparison_finds_it(
+    spark, tmp_path
+):
+    random, files, starts = Random(0), {}, {}
+    for number in range(300):
+        parts = (RECORDS, MEMBERS)[number % 2][:4]
+        intact, kind = b"".join(parts), number % 3
+        at = random.randrange(len(intact))
+        instead = [bytes([intact[at] ^ 1 << random.randrange(8)]), b"", b"?" + intact[at : at + 1]]
+        files[str(number)] = intact, intact[:at] + instead[kind] + intact[at + 1 :]
+        starts[str(number)] = offsets(parts)[:-1]
+    found = audit_of(spark, tmp_path, files | {"intact": (MEMBERS[0], MEMBERS[0])})
+    assert found.keys() == files.keys()
+    for name, versions in files.items():
+        hit = starts[name][bisect_right(starts[name], len(commonprefix(versions))) - 1]
+        damage = [row for row in found[name] if row["finding"] != "shifted"]
+        assert min(row["member" if int(name) % 2 else "offset"] for row in damage) == hit
+        assert {row["offset"] for row in damage if row["finding"] != "extra"} <= {hit}
+
+
 def test_two_replicas_need_a_trusted_one_and_odd_rows_compare_too(spark):
     schema = "archive STRING, offset BIGINT, record BINARY, url STRING, digest INT"
     shared = [(None, None, None, None, 1), ("f", 9, b"", "u", 2)]
     one = literal_table(spark, [*shared, *shared, ("f", 0, b"A"), ("f", 1, b"B")], schema)
     other = literal_table(spark, [*shared, ("f", 0, b"B"), ("f", 1, b"A")], schema)
     trees = FixityTrees.build({"one": one, "other": other})
-    assert findings_of(trees.audit("one")) == {("f", at, "other", "corrupt") for at in (0, 1)}
+    assert findings_of(trees.audit("one")) == {("f", at, "other", "shifted") for at in (0, 1)}
     assert Counter(row[3] for row in findings_of(trees.audit())) == {"disputed": 4}
     assert not findings_of(FixityTrees.build({"one": one.limit(0), "other": one.limit(0)}).audit())
