@@ -25,4 +25,7 @@ def read_corpus_table(
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise FileNotFoundError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)

@@ -114,3 +114,14 @@ def test_the_query_covers_every_document_without_python(spark, small_tables, cap
     plan, stored = keyed(result, "doc_id"), stored_rows(small_tables, "documents", "doc_id", "text")
     assert {n: row["size"] for n, row in plan.items()} == {n: len(words_of(t)) for n, t in stored}
     assert_near_targets(list(plan.values()))
+
+    sizes = Counter()
+    for source, text in stored_rows(small_tables, "documents", "source", "text"):
+        sizes[source] += len(words_of(text))
+    weights = {source: (5, 2, 1)[n % 3] for n, source in enumerate(sorted(sizes))}
+    low, high = 0, 3 * sizes.total()
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {source: min(level * weights[source], 3 * sizes[source]) for source in sizes}
+        low, high = (level, high) if sum(targets.values()) < sizes.total() else (low, level)
+    assert {row["source"]: row["target"] for row in plan.values()} == pytest.approx(targets)

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from dataclasses import astuple
 from math import exp, log
 from random import Random
 
@@ -127,5 +128,13 @@ def test_the_query_judges_every_page_without_python(spark, medium_tables, capsys
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", capsys.readouterr().out)
     found = keyed(result, "page_id")
     for page_id, url in stored_rows(medium_tables, "pages", "page_id", "url"):
-        assert "://{host}{path}".format(**found[page_id]) in url
+        row, (host, path) = found[page_id], re.search("://([^/?#]*)([^?#]*)", url).groups()
+        assert (row["host"], row["path"]) == (host, path)
+        fitting = [
+            (domain + start, verdict)
+            for verdict, domain, start in map(astuple, URL_RULES)
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        longest = max(fitting, key=lambda rule: len(rule[0]), default=(None, row["verdict"]))
+        assert (row["rule"], row["verdict"]) == longest
     assert {row["verdict"] for row in found.values() if row["rule"] is None} == {"allow", "block"}
