@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, further ones included, whatever their
+names. Every stage reads texts whole, however long, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +19,43 @@ from stepflow.sources.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or unlike the prose of their language."""
+    """Drop documents that are null, short, repetitive or unlike the prose of their language.
+
+    A rare or null language is judged by the whole corpus. Repeated rows stay or go together.
+    """
     return QualityRules().fit(docs).keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% Jaccard similarity on five-word shingles."""
+    """Keep the smallest id of each group linked by 80% Jaccard similarity on five-word shingles.
+
+    A null id comes last, a repeated row stays once, and a text without words links with nothing.
+    """
     return JaccardJoin(width=5, min_percent=80).deduplicate(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker. All documents stay, and ``n_chars`` follows the text."""
+    """Replace every secret by a marker. All documents stay, and ``n_chars`` follows the text.
+
+    Rows are handled one by one, so null ids and repeats make no difference.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample so that sources weigh 5, 2 and 1 in turn; a document comes up to three times."""
+    """Resample so that sources weigh 5, 2 and 1 in turn; a document comes up to three times.
+
+    A null source is the last one, a null text has no words, and each repeat of a row is a document
+    of its own.
+    """
     return Mixture(repeating_weights(5, 2, 1)).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, into sequences of at most 2,048 tokens."""
+    """Tokenize every row, repeats included, into sequences of at most 2,048 tokens.
+
+    A null or empty text is the end token alone, and a long one fills several sequences.
+    """
     encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
     return assemble_sequences(pack(cut_into_pieces(docs, encoder)))
 
