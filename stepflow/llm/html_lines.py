@@ -108,9 +108,9 @@ class _LineReader(HTMLParser):
         if (is_block or tag in ("br", "hr")) and not self._n_silent:
             self._end_line()
         self._n_tags += 1
-        if tag in _VOID:
-            return
         named = dict(attrs)
+        if tag in _VOID or (tag == "a" and "name" in named and "href" not in named):
+            return
         is_furniture = self._is_furniture(tag, named)
         if is_block:
             while self._block.tag == "p" or self._block.tag in _ENDS.get(tag, ()):

@@ -87,16 +87,27 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _furniture(lines: list[Line], elements: list[Element]) -> list[bool]:
-    """Which lines lie in marked elements. One with the headline and most text only wraps a page."""
-    chars = [0, *accumulate(len(line.text) - line.n_linked for line in lines)]
+    """Which lines lie in marked elements, other than those that merely wrap the page's content.
+
+    A wrapper holds a headline and most of the text. If that leaves next to nothing, either will do.
+    """
+    n_chars = [len(line.text) - line.n_linked for line in lines]
+    chars = [0, *accumulate(n_chars)]
     headlines = [0, *accumulate(line.element.tag == "h1" for line in lines)]
-    flags, covered = [False] * len(lines), 0
-    for element in elements:
-        start, end = element.start, element.end
-        if element.is_furniture and end > covered:
-            has_most_text = 2 * (chars[end] - chars[start]) > chars[-1]
-            if not (has_most_text and headlines[end] > headlines[start]):
-                flags[start:end], covered = [True] * (end - start), end
+    for is_strict in (True, False):
+        flags, covered = [False] * len(lines), 0
+        for element in elements:
+            start, end = element.start, element.end
+            if element.is_furniture and end > covered:
+                has_most_text = 2 * (chars[end] - chars[start]) > chars[-1]
+                signs = has_most_text, headlines[end] > headlines[start]
+                may_wrap = not is_strict and element.tag in ("div", "form") and end - start > 2
+                if not (any(signs) if may_wrap else all(signs)):
+                    flags[start:end], covered = [True] * (end - start), end
+        left = [number for number, is_out in enumerate(flags) if not is_out]
+        has_headline = any(lines[number].element.tag in HEADINGS for number in left)
+        if has_headline or 10 * sum(n_chars[number] for number in left) > chars[-1]:
+            break
     return flags
 
 
@@ -112,24 +123,26 @@ def _holders(
     lines: list[Line], elements: list[Element], dense_prose: list[int], is_furniture: list[bool]
 ) -> list[Element]:
     """First the element with the most dense prose, then those like it in which the text goes on."""
-    weights, after_headline, lead = Counter(), False, None
+    weights, titled, lead = Counter(), None, None
     for line, n_chars, is_out in zip(lines, dense_prose, is_furniture):
         if n_chars:
             holder = _holder(line)
             weights[holder] += n_chars * (_LEAD_WEIGHT if holder.tag == "article" else 1)
-            if after_headline and lead is None and line.element.tag not in HEADINGS:
+            if titled and not lead and line.element.tag not in HEADINGS:
                 lead = holder
-        after_headline |= line.element.tag == "h1" and not is_out
-    if lead:
-        weights[lead] *= _LEAD_WEIGHT
-    best = max(weights, key=weights.get)
+        if not titled and line.element.tag == "h1" and not is_out:
+            titled = _holder(line)
+    best = max(weights, key=lambda box: weights[box] * (_LEAD_WEIGHT if box is lead else 1))
 
     def goes_on_in(other: Element) -> bool:
-        if other is best or (other.tag, other.classes) != (best.tag, best.classes):
+        if other is best or other.tag != best.tag or other.tag not in ("section", "div"):
             return False
+        is_sibling, is_alike = other.box is best.box, other.classes == best.classes
+        if is_sibling and best.box is titled and titled.tag not in ("html", "body"):
+            return other.tag == "section" or _LEAD_WEIGHT * weights[other] > weights[best]
         if other.tag == "section":
-            return other.box is best.box
-        return other.tag == "div" and bool(other.classes) and other in weights
+            return is_sibling and is_alike
+        return is_alike and bool(other.classes) and other in weights
 
     return [best, *filter(goes_on_in, elements)]
 

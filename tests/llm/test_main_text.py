@@ -138,6 +138,9 @@ def test_the_ratios_find_the_article_where_nothing_is_named(style):
         ("<header>Site</header><article><header><h1>T</h1></header><p>B</article>", "T B"),
         ("<article><p>Sizes:<table><tr><td>1<td>2</table><ul><li>x<li>y</ul>", "Sizes: 1 2 x y"),
         ("<article><p>See<p><a>this</a><p>now<ul><li><a>Next</a><li><a>Back</a>", "See this now"),
+        ("<a name=top><p>Not a link.", "Not a link."),
+        ("<div class=sidebar-left><h2>T</h2><p>One.<p>Two.<aside>No.</aside>", "T One. Two."),
+        ("<div class=cookies><p>We use cookies.</p></div>", ""),
         ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
     ],
 )
@@ -162,6 +165,14 @@ def test_an_article_in_several_pieces_stays_whole(layout):
     assert main_text(html, KERNEL) == " ".join(text for piece in pieces for text in piece)
 
 
+def test_unlike_boxes_under_one_headline_are_one_article():
+    random, menu = Random(1), "<ul>" + "<li><a href=/>Elsewhere</a>" * 8 + "</ul>"
+    texts = [prose(random, n_words) for n_words in (5, 60, 70, 50, 40)]
+    layout = "<h1>{}</h1><div class=a><p>{}<p>{}</div><div><a>Buy</a></div><div class=b><p>{}<p>{}"
+    html = f"<body>{menu}<div>{layout.format(*texts)}</div></div>{menu}"
+    assert main_text(html, KERNEL) == " ".join(texts)
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=30))
 def test_no_markup_is_too_broken(fragments):
     text = main_text("".join(fragments), KERNEL)
