@@ -10,9 +10,7 @@ from dataclasses import dataclass
 from itertools import permutations
 from json import dumps
 from math import factorial
-from string import ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ from stepflow.sizing import never_broadcast
 # The report has a row per order and step, which for seven filters are 35,280 in every part.
 MAX_FILTERS = 7
 
-_COUNTS = ("n_words", "n_distinct_words", "n_capitals")
-_CAPITALS = ascii_uppercase.encode()
 _SITUATIONS = (
     "ARRAY<STRUCT<earlier INT, own INT, places ARRAY<STRUCT<filter_order STRING, step INT>>>>"
 )
@@ -34,17 +30,13 @@ def text_counts(text: Column) -> Column:
 
     Words are runs of anything but ASCII white space, and case matters. A null text is empty.
     """
-
-    def count(encoded: bytes) -> tuple[int, int, int]:
-        words = encoded.split()
-        return len(words), len(set(words)), len(encoded) - len(encoded.translate(None, _CAPITALS))
-
-    @F.arrow_udf(", ".join(f"{name} BIGINT" for name in _COUNTS))
-    def counts(texts: pa.Array) -> pa.Array:
-        layout = pa.struct(dict.fromkeys(_COUNTS, pa.int64()))
-        return pa.array([count(cell.as_py() or b"") for cell in texts], layout)
-
-    return counts(text.cast("binary"))
+    whole = F.coalesce(text, F.lit(""))
+    words = F.array_remove(F.split(whole, r"[\x20\x09-\x0D]"), "")
+    return F.struct(
+        F.size(words).cast("long").alias("n_words"),
+        F.size(F.array_distinct(words)).cast("long").alias("n_distinct_words"),
+        F.regexp_count(whole, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
+    )
 
 
 @dataclass(frozen=True)
