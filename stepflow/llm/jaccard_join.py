@@ -10,7 +10,7 @@
 5. An opened pair of groups yields a spanning forest and link counts, never the pairs themselves.
 
 No step loses a link. Counting links takes every qualifying pair of groups; without counts, those
-known to be connected are skipped. Shingles and sets are compared by their 64-bit hashes.
+known to be connected are skipped. Shingles are compared by 64-bit hashes, and sets by 128-bit ones.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,7 +33,7 @@ from stepflow.llm.group_pairs import (
 from stepflow.llm.shingles import describe_sets, shared_tokens
 from stepflow.llm.token_groups import TokenGroup
 from stepflow.operators.joins import salted_lookup
-from stepflow.sizing import broadcast_if_small
+from stepflow.sizing import broadcast_if_small, collect_model_part
 from stepflow.sources.scratch import materialize
 
 _TOKENS_PER_BATCH = 1_000_000
@@ -102,17 +102,20 @@ class JaccardJoin:
         """Every row with the ``n_links`` found and, if any, its component's ``first`` row."""
         hashed = texts.withColumn("text_hash", F.xxhash64("text"))
         rows = materialize(describe_sets(hashed, self.width))
-        precedence = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "text_hash")
-        sets = materialize(
-            rows.where("n_shingles > 0")
-            .groupBy("set_id")
-            .agg(
-                F.max("n_shingles").alias("n_shingles"),
-                F.count("*").alias("copies"),
-                F.min(precedence).alias("first"),
+        sets, contested = _distinct_sets(rows)
+        # Postings carry only half a digest. Among billions of sets, a few share that half.
+        if contested:
+            spare = F.when(F.col("set_id").isin(contested), F.col("spare_id"))
+            rows = rows.withColumns(
+                {
+                    "set_id": F.coalesce(spare, "set_id"),
+                    "spare_id": F.col("set_id").bitwiseXOR(F.col("spare_id")),
+                }
             )
-        )
-        shared = materialize(shared_tokens(texts, sets, self.width, self.min_percent))
+            sets, still_contested = _distinct_sets(rows)
+            if still_contested:
+                raise RuntimeError(f"unequal shingle sets share the spare ids {still_contested}")
+        shared = materialize(shared_tokens(texts, sets, self.width, self.min_percent, contested))
         forest = materialize(link(shared.withColumn("family", F.lit(NO_FAMILY).cast("long"))))
         classes = _describe_classes(sets, forest)
         return salted_lookup(rows, classes, ["set_id"], F.struct("doc_id", "text_hash"))
@@ -196,6 +199,21 @@ class JaccardJoin:
         return pairs.mapInArrow(open_pairs, "set_id BIGINT, reaches BIGINT, n_links BIGINT")
 
 
+def _distinct_sets(rows: DataFrame) -> tuple[DataFrame, list[int]]:
+    """A row per ``set_id`` with its copies and first row, and the ids that unequal sets share."""
+    precedence = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "text_hash")
+    sets = materialize(
+        rows.groupBy("set_id").agg(
+            F.max("n_shingles").alias("n_shingles"),
+            F.count("*").alias("copies"),
+            F.min(precedence).alias("first"),
+            (F.min("spare_id") != F.max("spare_id")).alias("is_contested"),
+        )
+    )
+    contested = collect_model_part(sets.where("is_contested").select("set_id"), "the shared ids")
+    return sets.where("n_shingles > 0"), [row.set_id for row in contested]
+
+
 def _to_batch(labelled: list[tuple[int, int, TokenGroup]]) -> pa.RecordBatch:
     families, keys, groups = zip(*labelled)
     members = TokenGroup.to_column(groups)

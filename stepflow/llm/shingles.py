@@ -1,6 +1,6 @@
 """Word shingles as 64-bit tokens, and the tokens that a document shares with other documents."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -50,33 +50,41 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.fromiter(map(len, self.sets), np.int64)
 
-    def ids(self) -> np.ndarray:
-        """A hash of each set, which equal sets share."""
-        digests = (xxhash.xxh3_64_intdigest(tokens.tobytes()) for tokens in self.sets)
-        return np.fromiter(digests, np.uint64).view(np.int64)
+    def digests(self) -> np.ndarray:
+        """Two rows: the halves of a 128-bit hash of each set, which equal sets share."""
+        return np.frombuffer(b"".join(map(_digest, self.sets)), "<i8").reshape(-1, 2).T
+
+    def ids(self, contested: Sequence[int]) -> np.ndarray:
+        """The first half of each digest, or the second where unequal sets contest the first."""
+        first, second = self.digests()
+        return np.where(np.isin(first, np.array(contested, np.int64)), second, first)
 
 
 def describe_sets(documents: DataFrame, width: int) -> DataFrame:
-    """Replace ``text`` by the ``set_id`` and the size, ``n_shingles``, of its shingle set."""
+    """Replace ``text`` by its shingle set's digest, ``set_id`` and ``spare_id``, and its size."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
                 sets = ShingleSets.of(batch["text"][part], width)
                 rest = batch[part].drop_columns("text")
-                rest = rest.append_column("set_id", pa.array(sets.ids()))
+                for name, half in zip(("set_id", "spare_id"), sets.digests()):
+                    rest = rest.append_column(name, pa.array(half))
                 yield rest.append_column("n_shingles", pa.array(sets.sizes()))
 
     kept = documents.drop("text").schema.toDDL()
-    return documents.mapInArrow(describe, f"{kept}, set_id BIGINT, n_shingles BIGINT")
+    added = "set_id BIGINT, spare_id BIGINT, n_shingles BIGINT"
+    return documents.mapInArrow(describe, f"{kept}, {added}")
 
 
-def shared_tokens(texts: DataFrame, sets: DataFrame, width: int, min_percent: int) -> DataFrame:
+def shared_tokens(
+    texts: DataFrame, sets: DataFrame, width: int, min_percent: int, contested: Sequence[int]
+) -> DataFrame:
     """The sets of which at least ``min_percent`` of the tokens also occur in other sets.
 
     ``sets`` lists the distinct ``set_id`` of ``texts`` with ``n_shingles`` and ``copies``. The
     result adds ``tokens``: only the shared ones, which are all that an intersection can hold,
-    with the rarest first.
+    with the rarest first. Sets whose ``set_id`` was among ``contested`` go by their spare one.
 
     Postings travel in packed arrays, first to a bucket of tokens and then, if shared, to a bucket
     of sets. Of a hot token only one posting per slice of texts goes to the token's bucket.
@@ -87,7 +95,7 @@ def shared_tokens(texts: DataFrame, sets: DataFrame, width: int, min_percent: in
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                postings, keys = _postings_of(ShingleSets.of(batch["text"][part], width))
+                postings, keys = _postings_of(ShingleSets.of(batch["text"][part], width), contested)
                 yield _pack(postings, keys, n_buckets)
 
     def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,9 +122,13 @@ def shared_tokens(texts: DataFrame, sets: DataFrame, width: int, min_percent: in
     )
 
 
-def _postings_of(shingled: ShingleSets) -> tuple[Postings, np.ndarray]:
+def _digest(tokens: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(tokens.tobytes())
+
+
+def _postings_of(shingled: ShingleSets, contested: Sequence[int]) -> tuple[Postings, np.ndarray]:
     """The postings of the distinct sets, and the key by which each finds its bucket."""
-    owners, firsts = np.unique(shingled.ids(), return_index=True)
+    owners, firsts = np.unique(shingled.ids(contested), return_index=True)
     tokens = np.concatenate([shingled.sets[first] for first in firsts])
     owners = np.repeat(owners, shingled.sizes()[firsts])
     order = np.argsort(tokens)

@@ -4,7 +4,9 @@ from itertools import combinations
 from random import Random
 
 import pytest
+import xxhash
 
+from stepflow.llm import shingles
 from stepflow.llm.components import connected_components
 from stepflow.llm.group_pairs import NO_FAMILY, neighbouring_pairs, pairs_across_families
 from stepflow.llm.jaccard_join import JaccardJoin
@@ -87,6 +89,18 @@ def test_a_similarity_exactly_at_the_threshold_links(spark, as_if_huge):
     assert sorted(map(tuple, found.collect())) == [(0, 100, 0, 1), (1, 85, 0, 1), (2, 84, 2, 0)]
 
 
+def test_unequal_sets_that_share_half_a_digest_stay_apart(spark, rows, monkeypatch):
+    def weak_digest(tokens) -> bytes:
+        return bytes(7) + xxhash.xxh3_128_digest(tokens.tobytes())[7:]
+
+    monkeypatch.setattr(shingles, "_digest", weak_digest)
+    documents = documents_of(spark, rows)
+    digests = shingles.describe_sets(documents, 5).select("set_id", "spare_id").distinct().collect()
+    assert len({row.set_id for row in digests}) < len(digests)
+    found = JaccardJoin().components(documents, count_links=True)
+    assert_same_rows(rows_of(found), join_all_pairs(rows, 5, 80))
+
+
 def test_the_first_row_of_each_component_stays_with_its_columns(spark):
     text = prose(Random(2), 100)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (None, "other")]
