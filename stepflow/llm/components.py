@@ -1,52 +1,82 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by hooking and pointer jumping (after Shiloach and Vishkin, 1982).
+
+In each phase, every node that has a smaller neighbour hooks onto the smallest, the resulting trees
+are flattened, and each tree becomes one node. Two phases at least halve the nodes that have edges,
+so later phases work on ever smaller graphs.
+"""
+
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.operators.joins import lookup
+from stepflow.sizing import can_broadcast
 from stepflow.sources.scratch import materialize
 
+# A broadcast table can be asked again at no further transfer.
+_HOPS_PER_BROADCAST = 6
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node it can reach, for every node that isn't a root.
 
-    ``edges`` has two columns. Loops, repeats and edges with a null end change nothing. The
-    number of edges never grows, and every step is written to shared storage.
-    """
-    ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = materialize(links.distinct())
-    n_links = links.count()
-    while not _is_forest_of_stars(links):
-        links = materialize(_small_star(links, n_links))
-        links = materialize(_large_star(links, n_links))
-    return links
+@dataclass(frozen=True)
+class _Forest:
+    """Stored rows of a ``node`` and the smaller one, ``root``, that it points to."""
 
+    pointers: DataFrame
+    n_cells: int
 
-def _large_star(links: DataFrame, n_links: int) -> DataFrame:
-    """Tie the larger neighbours of every node to its smallest neighbour, or to itself."""
-    smallest = _smallest_neighbours(links).withColumnRenamed("node", "root")
-    joined = _look_up(links, smallest, "root", n_links)
-    return joined.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    @classmethod
+    def flattened(cls, pointers: DataFrame) -> "_Forest":
+        """The same trees, with every node pointing straight to the top of its own."""
+        stored = materialize(pointers)
+        forest = cls(stored, 2 * stored.count())
+        while True:
+            jumped = forest.pointers
+            for _ in range(_HOPS_PER_BROADCAST if forest.is_small else 1):
+                followed = forest.follow(jumped, "root", "above")
+                jumped = followed.selectExpr("node", "above AS root", "above != root AS has_moved")
+            jumped = materialize(jumped)
+            forest = cls(jumped.drop("has_moved"), forest.n_cells)
+            if not jumped.where("has_moved").count():
+                return forest
 
+    @property
+    def is_small(self) -> bool:
+        return can_broadcast(self.pointers.sparkSession, self.n_cells)
 
-def _small_star(links: DataFrame, n_links: int) -> DataFrame:
-    """Tie every node and its smaller neighbours to the smallest of them."""
-    joined = _look_up(links, _smallest_neighbours(links), "node", n_links)
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    def follow(
+        self, links: DataFrame, end: str, name: str, askers: DataFrame | None = None
+    ) -> DataFrame:
+        """Add as ``name`` what the ``end`` of each link points to, or that end if it is a top."""
+        table, spread_by = self.pointers.toDF(end, name), F.struct("node", "root")
+        found = lookup(links, table, [end], spread_by, self.n_cells, askers)
+        return found.withColumn(name, F.coalesce(name, end))
 
+    def contract(self, links: DataFrame) -> DataFrame:
+        """The links that join different trees, as links between their tops."""
+        # Repeats of one link would all meet in one task of a shuffled join.
+        links = links if self.is_small else materialize(links.distinct())
+        tops = self.follow(self.follow(links, "node", "a"), "root", "b", askers=links)
+        return _oriented(tops.select("a", "b"))
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it can reach, for every node that isn't a root.
 
-def _look_up(links: DataFrame, table: DataFrame, key: str, n_links: int) -> DataFrame:
-    return lookup(links, table, [key], F.struct("node", "root"), n_cells=2 * n_links)
+    ``edges`` has two columns. Loops, repeats and edges with a null end change nothing. The
+    number of edges never grows, and every step is written to shared storage.
+    """
+    links, phases = materialize(_oriented(edges)), []
+    while links.count():
+        forest = _Forest.flattened(links.groupBy("node").agg(F.min("root").alias("root")))
+        phases.append(forest.pointers)
+        links = materialize(forest.contract(links))
+    if len(phases) > 1:
+        return _Forest.flattened(reduce(DataFrame.unionByName, phases)).pointers
+    return phases[0] if phases else links
 
 
-def _is_forest_of_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a root has no other edge."""
-    roles = links.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    degrees = roles.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("n"))
-    return degrees.where("points AND n > 1").count() == 0
+def _oriented(edges: DataFrame) -> DataFrame:
+    ends = edges.toDF("a", "b").where("a != b")
+    return ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))

@@ -32,7 +32,7 @@ from stepflow.llm.group_pairs import (
 )
 from stepflow.llm.shingles import describe_sets, shared_tokens
 from stepflow.llm.token_groups import TokenGroup
-from stepflow.operators.joins import salted_lookup
+from stepflow.operators.joins import lookup
 from stepflow.sizing import broadcast_if_small, collect_model_part
 from stepflow.sources.scratch import materialize
 
@@ -117,8 +117,8 @@ class JaccardJoin:
                 raise RuntimeError(f"unequal shingle sets share the spare ids {still_contested}")
         shared = materialize(shared_tokens(texts, sets, self.width, self.min_percent, contested))
         forest = materialize(link(shared.withColumn("family", F.lit(NO_FAMILY).cast("long"))))
-        classes = _describe_classes(sets, forest)
-        return salted_lookup(rows, classes, ["set_id"], F.struct("doc_id", "text_hash"))
+        classes, n_linked = _describe_classes(sets, forest)
+        return lookup(rows, classes, ["set_id"], F.struct("doc_id", "text_hash"), 4 * n_linked)
 
     def _all_links(self, sets: DataFrame) -> DataFrame:
         groups = self._group(sets)
@@ -225,7 +225,8 @@ def _with_families(sets: DataFrame, forest: DataFrame, min_size: int) -> DataFra
     roots = connected_components(forest.select("set_id", "reaches")).toDF("set_id", "root")
     large = roots.groupBy("root").count().where(F.col("count") >= min_size)
     names = materialize(large.select("root", F.col("root").alias("family")))
-    families = salted_lookup(roots, names, ["root"], F.col("set_id")).drop("root").union(names)
+    members = lookup(roots, names, ["root"], F.col("set_id"), 2 * names.count())
+    families = members.drop("root").union(names)
     return sets.drop("family").join(families, "set_id", "left").fillna({"family": NO_FAMILY})
 
 
@@ -247,8 +248,8 @@ def _forest(query: TokenGroup, target: TokenGroup, min_percent: int) -> np.ndarr
     return np.stack([set_ids, reaches, n_links])[:, n_links > 0]
 
 
-def _describe_classes(sets: DataFrame, forest: DataFrame) -> DataFrame:
-    """``set_id``, ``n_links`` and the component's ``first`` row, for the sets that have links."""
+def _describe_classes(sets: DataFrame, forest: DataFrame) -> tuple[DataFrame, int]:
+    """The linked sets with their ``n_links`` and component's ``first`` row, and their number."""
     roots = connected_components(forest.select("set_id", "reaches")).toDF("set_id", "root")
     to_others = forest.groupBy("set_id").agg(F.sum("n_links").alias("to_others"))
     linked = materialize(
@@ -263,4 +264,6 @@ def _describe_classes(sets: DataFrame, forest: DataFrame) -> DataFrame:
         .where("n_links > 0")
     )
     firsts = linked.groupBy("root").agg(F.min("first").dropFields("is_unnamed").alias("first"))
-    return salted_lookup(linked.drop("first"), firsts, ["root"], F.col("set_id")).drop("root")
+    n_linked = linked.count()
+    classes = lookup(linked.drop("first"), firsts, ["root"], F.col("set_id"), 3 * n_linked)
+    return classes.drop("root"), n_linked
