@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stepflow.domain import VISIT_ORDER
 from stepflow.operators.cooccurrence import listing_counts, relevance_of_counts
+from stepflow.operators.joins import lookup
 from stepflow.operators.visits import vocabulary_sizes, with_previous_visit
 from stepflow.plans import live_recommendations as live
 from stepflow.plans.visit_table import VISIT_TABLE, apply_deliveries
 from stepflow.plans.visit_training import StoredRecommender
-from stepflow.sizing import broadcast_if_small
 from stepflow.sources.pruning import covering_ranges
 from stepflow.sources.store import Draft, Store
 from stepflow.streaming.runner import update_output
@@ -100,10 +100,10 @@ def _neighbours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     place = F.struct("admitted_at", "visit_id")
     earliest = arrived.groupBy("patient_id").agg(F.min(place).alias("earliest"))
     # All earlier visits of a patient fall into one group; every later one is a group of its own.
-    # As a single key this is shuffled anew, which leaves Spark free to split a skewed join.
     group = F.struct("patient_id", F.when(place > F.col("earliest"), F.col("visit_id")))
     return (
-        stored.join(broadcast_if_small(earliest, 3 * arrived.count()), "patient_id")
+        lookup(stored, earliest, ["patient_id"], F.col("visit_id"), 3 * arrived.count())
+        .where(F.isnotnull("earliest"))
         .groupBy(group)
         .agg(F.max_by(F.struct(*stored.columns), place).alias("visit"))
         .select("visit.*")
