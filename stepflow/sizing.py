@@ -12,12 +12,14 @@ MIN_TASK_ROWS = "spark.stepflow.minRowsPerTask"
 MAX_TASK_ROWS = "spark.stepflow.maxRowsPerTask"
 MAX_BROADCAST_CELLS = "spark.stepflow.maxBroadcastCells"
 MAX_MODEL_CELLS = "spark.stepflow.maxModelCells"
+MAX_WHOLE_FILE_BYTES = "spark.stepflow.maxWholeFileBytes"
 
 _DEFAULTS = {
     MIN_TASK_ROWS: 25_000,
     MAX_TASK_ROWS: 1_000_000,
     MAX_BROADCAST_CELLS: 8_000_000,
     MAX_MODEL_CELLS: 4_000_000,
+    MAX_WHOLE_FILE_BYTES: 128 << 20,
 }
 
 

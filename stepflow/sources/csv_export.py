@@ -11,6 +11,8 @@ from stepflow.functions.columns import quoted
 from stepflow.functions.missing import finite, present_text
 from stepflow.operators.ordering import number_rows
 from stepflow.operators.steps import PARSED, with_parsed
+from stepflow.sizing import MAX_WHOLE_FILE_BYTES, limit
+from stepflow.sources.csv_records import split_records
 from stepflow.sources.schemas import SCHEMAS
 from stepflow.sources.scratch import materialize
 from stepflow.sources.store import CSV_OPTIONS
@@ -22,6 +24,8 @@ NO_FEATURES = """record_id BIGINT, discharged_at TIMESTAMP_NTZ,
     padmno STRING, drug_sequence STRING, drug_time STRING, drug_path STRING"""
 
 _MALFORMED = "_malformed_line"
+# The columns that put the lines of all files in order.
+_PLACE = ("_file", "_offset", "_line")
 # Spark's own cast would also read '10F', '7d', '0x1p3' and padded cells as numbers.
 _NUMBER = r"\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|inf|Inf|Infinity)\z"
 
@@ -59,10 +63,12 @@ def read_export(
     No cell is dropped: a line with too few or too many cells, or an id or time that can't be read,
     is an error that says how many there are and quotes one.
 
-    Cells may hold line breaks, which makes each file one task. For few, huge files without such
-    cells, set ``MULTI_LINE_CELLS`` to false so that Spark can split them.
+    Cells may hold line breaks, so Spark's reader can't split a file. If one has more than
+    ``MAX_WHOLE_FILE_BYTES``, ``split_records`` does, at the cost of a scratch copy. Set
+    ``MULTI_LINE_CELLS`` to false to spare that for an export known to have no such cells.
     """
-    options = CSV_OPTIONS | {"multiLine": spark.conf.get(MULTI_LINE_CELLS, "true")}
+    is_multi_line = spark.conf.get(MULTI_LINE_CELLS, "true").lower() != "false"
+    options = CSV_OPTIONS | {"multiLine": is_multi_line}
     headers = spark.read.options(**options).csv(path).columns
     absent = [header for header in REQUIRED_HEADERS if header not in headers]
     if absent:
@@ -73,9 +79,8 @@ def read_export(
         REQUIRED_HEADERS.get(header) or (header.lower() if header.lower() in known else header)
         for header in headers
     ]
-    as_text = StructType([StructField(name, StringType()) for name in (*headers, _MALFORMED)])
-    reader = spark.read.options(**options, enforceSchema=False).schema(as_text)
-    lines = reader.csv(path, columnNameOfCorruptRecord=_MALFORMED).toDF(*names, _MALFORMED)
+    read = _read_split if is_multi_line and _has_large_file(spark, path) else _read_directly
+    lines = read(spark, path, headers, options).toDF(*names, _MALFORMED, *_PLACE)
     cells = lines.withColumns({name: present_text(name) for name in names})
 
     # Each cell is stored both as text and parsed, until it is known which of the two a column is.
@@ -83,7 +88,8 @@ def read_export(
     parsed = {name: f"_parsed_{no}" for no, name in enumerate(types) if types[name] != "string"}
     stored = cells.withColumns({alias: _typed(name, types[name]) for name, alias in parsed.items()})
     stored = with_parsed(stored) if with_sequences else stored
-    stored = materialize(stored if "record_id" in names else _number_lines(stored, first_id))
+    stored = stored if "record_id" in names else _number_lines(stored, first_id)
+    stored = materialize(stored.drop(*_PLACE))
 
     unreadable = _unreadable_cells(stored, parsed)
     faults = [
@@ -103,6 +109,32 @@ def read_export(
     return stored.select(*map(column, [*kept, PARSED] if with_sequences else kept))
 
 
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.where(F.col("length") > limit(spark, MAX_WHOLE_FILE_BYTES)).count() > 0
+
+
+def _read_directly(spark: SparkSession, path: str, headers: list[str], options: dict) -> DataFrame:
+    """Each line's cells as text, the line itself if it is malformed, and its place."""
+    as_text = StructType([StructField(name, StringType()) for name in (*headers, _MALFORMED)])
+    reader = spark.read.options(**options, enforceSchema=False).schema(as_text)
+    place = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
+    return reader.csv(path, columnNameOfCorruptRecord=_MALFORMED).select("*", *place)
+
+
+def _read_split(spark: SparkSession, path: str, headers: list[str], options: dict) -> DataFrame:
+    """The same columns as ``_read_directly`` gives, with many tasks to a file."""
+    fields = [f"cell_{no}" for no in range(len(headers))]
+    as_text = ", ".join(f"{name} STRING" for name in (*fields, _MALFORMED))
+    cells = F.from_csv("text", as_text, options | {"columnNameOfCorruptRecord": _MALFORMED})
+    expected = F.struct(*(F.lit(header).alias(name) for name, header in zip(fields, headers)))
+    is_expected = F.lower(F.to_json(cells)) == F.lower(F.to_json(expected))
+    refusal = F.raise_error(F.concat(F.lit("a file of the export has another header: "), "file"))
+    is_data = F.when(F.col("record_no") > 0, True).when(is_expected, False).otherwise(refusal)
+    records = split_records(spark, path).where(is_data)
+    return records.select(F.inline(F.array(cells)), "file", F.lit(0), "record_no")
+
+
 def _typed(name: str, data_type: str) -> Column:
     """The cell as a value of that type, or null if it is none."""
     cell = F.col(quoted(name))
@@ -119,10 +151,5 @@ def _unreadable_cells(stored: DataFrame, parsed: dict[str, str]) -> dict[str, Ro
 
 
 def _number_lines(records: DataFrame, first_id: int) -> DataFrame:
-    place = {
-        "_file": F.input_file_name(),
-        "_offset": F.input_file_block_start(),
-        "_line": F.monotonically_increasing_id(),
-    }
-    numbered = number_rows(materialize(records.withColumns(place)), list(place), "record_id")
-    return numbered.withColumn("record_id", F.col("record_id") + first_id).drop(*place)
+    numbered = number_rows(materialize(records), list(_PLACE), "record_id")
+    return numbered.withColumn("record_id", F.col("record_id") + first_id)
