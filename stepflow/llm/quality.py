@@ -64,13 +64,15 @@ class QualityRules:
         Every document has the same weight. The mean histograms are taken twice, the second time
         without the documents that diverge from the first, so junk doesn't shape the reference.
         """
-        unfitted = replace(self, shares={}, pooled={}, n_documents={})
-        rules = replace(unfitted, common_words=self._find_common_words(documents))
-        profiles = materialize(documents.select(rules._profile().alias("profile")))
-        for _ in range(2):
-            typical = profiles.where(rules._verdict(F.col("profile"))["kept"])
-            rules = rules._with_references(typical.select("profile.*"))
-        return rules
+        return self._fit(documents)[0]
+
+    def fit_and_assess(self, documents: DataFrame) -> DataFrame:
+        """``doc_id`` and the results of ``assess`` for a table judged by its own references.
+
+        The verdicts come from the profiles that fitting stores, which spares a pass over all texts.
+        """
+        rules, profiles = self._fit(documents, "doc_id")
+        return rules._with_results(profiles, "profile")
 
     def assess(self, documents: DataFrame) -> DataFrame:
         """Add the counts of ``text_profile``, ``base_failed``, ``kept`` and the two distances.
@@ -81,14 +83,26 @@ class QualityRules:
         empty, and the results replace any columns of their names.
         """
         name = unused_name(documents, "profile")
-        counts = {count: F.col(name)[count] for count in _COUNTS}
-        profiled = documents.withColumn(name, self._profile())
-        return profiled.withColumns(counts | self._verdict(F.col(name))).drop(name)
+        return self._with_results(documents.withColumn(name, self._profile()), name)
 
     def keep(self, documents: DataFrame) -> DataFrame:
         """The documents that pass, unchanged."""
         return documents.where(let(self._profile(), lambda profile: self._verdict(profile)["kept"]))
 
+    def _fit(self, documents: DataFrame, *carried: str) -> tuple["QualityRules", DataFrame]:
+        """The fitted rules, and each document's ``profile`` beside its ``carried`` columns."""
+        unfitted = replace(self, shares={}, pooled={}, n_documents={})
+        rules = replace(unfitted, common_words=self._find_common_words(documents))
+        profiles = materialize(documents.select(*carried, rules._profile().alias("profile")))
+        for _ in range(2):
+            typical = profiles.where(rules._verdict(F.col("profile"))["kept"])
+            rules = rules._with_references(typical.select("profile.*"))
+        return rules, profiles
+
+    def _with_results(self, profiled: DataFrame, name: str) -> DataFrame:
+        counts = {count: F.col(name)[count] for count in _COUNTS}
+        return profiled.withColumns(counts | self._verdict(F.col(name))).drop(name)
+
     def _profile(self) -> Column:
         return text_profile(F.col("text"), F.col("lang"), self.common_words, self.n_common_words)
 

@@ -57,8 +57,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its counts, whether it is kept, and how far it lies from its language."""
     documents = read_corpus_table(spark, folder, "documents", spread=True)
-    assessed = QualityRules().fit(documents).assess(documents)
-    return assessed.drop("text", "lang", "source", "n_chars")
+    return QualityRules().fit_and_assess(documents)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

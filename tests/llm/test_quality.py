@@ -59,6 +59,17 @@ def test_counts_equal_plain_loops(spark, rules, as_if_huge):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_verdicts_from_the_stored_profiles_equal_those_from_the_texts(spark):
+    random = Random(6)
+    texts = [*(prose(random, 120) for _ in range(20)), prose(random, 120).upper(), *ODD_TEXTS]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1], None, None)]
+    documents = documents_of(spark, rows, "profile", "kept")
+    found = QualityRules().fit_and_assess(documents)
+    expected = QualityRules().fit(documents).assess(documents).select(*found.columns)
+    assert_same_rows(rows_of(found), rows_of(expected))
+    assert found.where("kept").count() == 22
+
+
 def test_junk_goes_and_prose_stays(spark, rules):
     random = Random(2)
     text = prose(random, 150)
