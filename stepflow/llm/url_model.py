@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.llm.expressions import unit_hash
-from stepflow.operators.joins import lookup
+from stepflow.operators.joins import lookup, shuffle_partitions
 from stepflow.sizing import collect_model_part
 from stepflow.sources.scratch import materialize
 
@@ -74,11 +74,12 @@ class UrlModel:
         The models are evaluated once per distinct window of characters, not once per position.
         """
         distinct = materialize(addresses.select("address").dropna().distinct())
-        positions = distinct.select(
-            address_key(F.col("address")).alias("address_key"),
-            F.explode(_windows(F.col("address"), self.max_order)).alias("window"),
+        keyed = distinct.withColumn("address_key", address_key(F.col("address")))
+        positions = _dealt_out(keyed, "address_key").select(
+            "address_key", F.explode(_windows(F.col("address"), self.max_order)).alias("window")
         )
-        ratios = materialize(self._log_ratios(positions.select("window").distinct()))
+        windows = _dealt_out(positions.select("window").distinct(), "window")
+        ratios = materialize(self._log_ratios(windows))
         weighed = lookup(positions, ratios, ["window"], F.col("address_key"), 3 * ratios.count())
         score = F.sum("log_ratio") / F.count("*") / _FIXED_POINT
         scored = weighed.groupBy("address_key").agg(score.alias("score"))
@@ -153,6 +154,11 @@ def fit_sigmoid(histogram: list[tuple[float, int, int]]) -> tuple[float, float]:
     return a, b
 
 
+def _dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    """Spark sizes tasks by their input, which is too little for rows that are about to unfold."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key)
+
+
 def _windows(address: Column, max_order: int) -> Column:
     """Each character, and the end, with the ``max_order`` characters before it."""
     padded = F.concat(F.lit(_START * max_order), address, F.lit(_END))
