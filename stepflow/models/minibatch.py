@@ -6,6 +6,8 @@ on any cluster and in any order of rows, up to rounding.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import islice, repeat
 
 import numpy as np
 from pyspark.sql import Column
@@ -26,27 +28,32 @@ def batch_number(key: str, n_batches: int, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_batches))
 
 
-class Adam:
-    """Weights that move against a running mean of their gradient, scaled by its typical size."""
+@dataclass(frozen=True)
+class Progress:
+    """All that a descent needs to go on after an epoch: the weights and the state of Adam."""
 
-    def __init__(self, start: Weights, learning_rate: float):
-        self.weights = start
-        self._learning_rate = learning_rate
-        self._n_steps = 0
-        self._means = {name: np.zeros_like(value) for name, value in start.items()}
-        self._squares = {name: np.zeros_like(value) for name, value in start.items()}
+    weights: Weights
+    means: Weights
+    """The running mean of each weight's gradient; ``squares`` is that of its square."""
+    squares: Weights
+    n_steps: int = 0
+    n_epochs: int = 0
 
-    def step(self, gradient: Weights) -> None:
-        """Replace ``weights``; those handed out earlier stay as they were."""
-        self._n_steps += 1
-        moved = {}
+    @classmethod
+    def at(cls, start: Weights) -> "Progress":
+        zeros = {name: np.zeros_like(value) for name, value in start.items()}
+        return cls(start, zeros, zeros)
+
+    def step(self, gradient: Weights, learning_rate: float) -> "Progress":
+        """Move each weight against its mean gradient, scaled by that gradient's typical size."""
+        weights, means, squares, n_steps = {}, {}, {}, self.n_steps + 1
         for name, slope in gradient.items():
-            self._means[name] += (1 - _GRADIENT_DECAY) * (slope - self._means[name])
-            self._squares[name] += (1 - _SQUARE_DECAY) * (slope**2 - self._squares[name])
-            mean = self._means[name] / (1 - _GRADIENT_DECAY**self._n_steps)
-            size = np.sqrt(self._squares[name] / (1 - _SQUARE_DECAY**self._n_steps))
-            moved[name] = self.weights[name] - self._learning_rate * mean / (size + _EPSILON)
-        self.weights = moved
+            means[name] = _GRADIENT_DECAY * self.means[name] + (1 - _GRADIENT_DECAY) * slope
+            squares[name] = _SQUARE_DECAY * self.squares[name] + (1 - _SQUARE_DECAY) * slope**2
+            mean = means[name] / (1 - _GRADIENT_DECAY**n_steps)
+            size = np.sqrt(squares[name] / (1 - _SQUARE_DECAY**n_steps))
+            weights[name] = self.weights[name] - learning_rate * mean / (size + _EPSILON)
+        return Progress(weights, means, squares, n_steps, self.n_epochs)
 
 
 def descend_in_batches(
@@ -56,21 +63,25 @@ def descend_in_batches(
     n_batches: int,
     learning_rate: float,
     seed: int,
-) -> Iterator[tuple[Weights, list[dict[str, float]]]]:
-    """After every epoch, without end: the weights, and each batch's ``n_rows`` and mean losses.
+    progress: Progress | None = None,
+) -> Iterator[tuple[Progress, list[dict[str, float]]]]:
+    """After every epoch, without end: the progress, and each batch's ``n_rows`` and mean losses.
 
     ``measure`` sums over one batch what ``descend`` needs of all rows. An epoch takes the batches
     in a new order and skips empty ones. ``decay`` is, per row, the pull of weights to their start.
+    Given the ``progress`` of an earlier descent, this one yields the epochs that would have come.
     """
-    adam, random = Adam(start, learning_rate), np.random.default_rng(seed)
-    while True:
+    progress, random = progress or Progress.at(start), np.random.default_rng(seed)
+    for order in islice(map(random.permutation, repeat(n_batches)), progress.n_epochs, None):
         batches = []
-        for batch in random.permutation(n_batches).tolist():
-            weights = adam.weights
+        for batch in order.tolist():
+            weights = progress.weights
             sums = measure(weights, batch)
             if n_rows := sums.pop("n_rows", 0):
                 pull = {name: decay[name] * (weights[name] - start[name]) for name in start}
-                adam.step({name: sums.pop(name)[0] / n_rows + pull[name] for name in start})
+                gradient = {name: sums.pop(name)[0] / n_rows + pull[name] for name in start}
+                progress = progress.step(gradient, learning_rate)
                 means = {name: float(total / n_rows) for name, total in sums.items()}
                 batches.append(means | {"n_rows": n_rows})
-        yield adam.weights, batches
+        progress = replace(progress, n_epochs=progress.n_epochs + 1)
+        yield progress, batches

@@ -8,7 +8,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from math import ceil
 
 import numpy as np
@@ -22,7 +21,7 @@ from stepflow.functions.arrays import in_runs, log_odds, to_lists
 from stepflow.functions.numeric import sigmoid
 from stepflow.models import visit_network
 from stepflow.models.descent import Weights, descend
-from stepflow.models.minibatch import batch_number, descend_in_batches
+from stepflow.models.minibatch import Progress, batch_number, descend_in_batches
 from stepflow.models.passes import Block, Blocks, Sums, add_up
 from stepflow.models.visit_inputs import VISIT_COST, unpack_visits
 from stepflow.models.visit_network import InteractionGoal, VisitNetwork
@@ -96,9 +95,16 @@ def recommendations(scored: DataFrame) -> DataFrame:
 
 
 def train_epochs(
-    inputs: DataFrame, sizes: Mapping[str, int], fixed: Weights, settings: VisitTraining
+    inputs: DataFrame,
+    sizes: Mapping[str, int],
+    fixed: Weights,
+    settings: VisitTraining,
+    resumed: Progress | None = None,
 ) -> Iterator[tuple[Recommender, dict]]:
-    """After each epoch: the model, and the training visits' figures as ``_epoch_means``."""
+    """After each epoch: the model, and the training visits' figures as ``_epoch_means``.
+
+    With a batch size the figures also hold the ``progress``, from which a run can be ``resumed``.
+    """
     spark, n_rows, n_drugs = inputs.sparkSession, inputs.count(), sizes["Med"]
     goal = InteractionGoal(settings.target_interaction_rate, settings.interaction_coefficient)
     n_batches = 1
@@ -128,12 +134,13 @@ def train_epochs(
         if settings.batch_size:
             decay = {name: value / max(n_rows, 1) for name, value in precision.items()}
             rate, seed = settings.learning_rate, settings.seed
-            epochs = descend_in_batches(measure, start, decay, n_batches, rate, seed)
+            parted = descend_in_batches(measure, start, decay, n_batches, rate, seed, resumed)
+            epochs = ((at.weights, _epoch_means(parts) | {"progress": at}) for at, parts in parted)
         else:
             whole = descend(measure, start, precision, settings.passes_per_epoch)
-            epochs = ((weights, [means | {"n_rows": n_rows}]) for weights, means in whole)
-        for epoch, (weights, batches) in enumerate(islice(epochs, settings.n_epochs)):
-            means = _epoch_means(batches)
+            epochs = ((at, _epoch_means([means | {"n_rows": n_rows}])) for at, means in whole)
+        first = resumed.n_epochs if resumed else 0
+        for epoch, (weights, means) in zip(range(first, settings.n_epochs), epochs):
             log.info("run %d, epoch %d: mean loss %s", settings.run_id, epoch, means["loss"])
             yield Recommender(weights, fixed), means
 

@@ -32,8 +32,12 @@ def build_molecule_relevance(folder: str, store: Store) -> Version:
     return draft
 
 
+def molecule_folder(folder: str, store: Store) -> str:
+    """``folder`` if it has the table, else the one where ``build_molecule_relevance`` stored it."""
+    has_table = exists(store.spark, table_path(folder, MOLECULE_RELEVANCE))
+    return folder if has_table else store.open(MOLECULE_RELEVANCE).path
+
+
 def read_molecule_relevance(folder: str, store: Store) -> DataFrame:
-    """The folder's table or, if it has none, the one that ``build_molecule_relevance`` stored."""
-    if not exists(store.spark, table_path(folder, MOLECULE_RELEVANCE)):
-        folder = store.open(MOLECULE_RELEVANCE).path
-    return read_table(store.spark, folder, MOLECULE_RELEVANCE)
+    """The table in ``molecule_folder``."""
+    return read_table(store.spark, molecule_folder(folder, store), MOLECULE_RELEVANCE)

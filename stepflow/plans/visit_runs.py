@@ -1,11 +1,14 @@
 """Training the visit recommender under several settings, with one log of all their epochs.
 
 The runs share their prepared inputs and go side by side. Every finished epoch is published at once,
-so the reports of ``training_log`` can follow a long training, and a run that fails leaves a record.
+so the reports of ``training_log`` can follow a long training. A run in mini-batches publishes its
+checkpoint in the same step, so after a stop it can go on from the last epoch that the log shows.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from functools import partial
 from threading import Lock
@@ -15,20 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stepflow.models.descent import Weights, weights_from_table, weights_table
+from stepflow.models.minibatch import Progress
 from stepflow.models.recommender import Recommender, VisitTraining, train_epochs
 from stepflow.operators import training_log
 from stepflow.operators.evaluation import evaluate_groups
+from stepflow.plans.molecule_matrices import MOLECULE_RELEVANCE, molecule_folder
 from stepflow.plans.visit_training import RECOMMENDER, TrainingData
 from stepflow.session import concurrently
 from stepflow.sources.schemas import SCHEMAS
-from stepflow.sources.store import Store, Version
-from stepflow.sources.tables import literal_table
+from stepflow.sources.store import Draft, Store, Version
+from stepflow.sources.tables import fingerprint, literal_table, table_path
 
 TRAINING_RUNS = "training_runs"
 # Under this name, the folder of a finished training serves as a folder of input tables.
 LOG_TABLE = "training_log.parquet"
 
 _GOALS = "run_id BIGINT, target_rate DOUBLE, coefficient DOUBLE"
+_CHECKPOINT = "checkpoint_{}"
 
 
 def model_output(run_id: int) -> str:
@@ -42,22 +49,27 @@ def train_runs(
     runs: Sequence[VisitTraining],
     use_graphs: bool = False,
     test_share: Fraction = Fraction(0),
+    resume: bool = False,
 ) -> Version:
     """Train each of ``runs``, publish its best model as ``model_output``, and return the log.
 
     The log has ``LOG_TABLE`` and the runs' interaction ``goals``. It keeps the runs of earlier
     calls, except those whose id is used again.
+
+    With ``resume``, a run in mini-batches keeps its logged epochs and trains only the others, with
+    the result of a run that never stopped. ``n_epochs`` may be raised for that. A run starts anew
+    if any other setting or an input table has changed, or if it has more epochs than are asked for.
     """
     if len({run.run_id for run in runs}) < len(runs):
         raise ValueError("each run needs a run_id of its own")
     data = TrainingData.prepare(folder, store, use_graphs, test_share)
-    log = _RunLog(store, runs)
+    log = _RunLog(store, runs, _origin(folder, store, use_graphs, test_share), resume)
 
     def train(settings: VisitTraining) -> None:
-        model, epoch = _best_of_run(data, settings, log.add)
+        end = _train_run(data, settings, log.resumed.get(settings.run_id), log.add)
         with store.replace(model_output(settings.run_id)) as draft:
-            data.describe(model, settings).save(draft)
-            draft.write_document("best_epoch", epoch)
+            data.describe(Recommender(end.best_weights, data.fixed), settings).save(draft)
+            draft.write_document("best_epoch", end.best_epoch)
 
     concurrently(store.spark, *(partial(train, settings) for settings in runs))
     return log.finish()
@@ -85,59 +97,119 @@ def compare_runs(stored: Version) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Checkpoint:
+    """A run after an epoch: its best weights so far with their log row, and how to go on."""
+
+    best_weights: Weights
+    best_epoch: dict
+    progress: Progress | None
+
+    @classmethod
+    def load(cls, version: Version, name: str) -> "_Checkpoint":
+        arrays, noted = defaultdict(dict), version.notes[name]
+        for key, cells in weights_from_table(version.table(name)).items():
+            part, layer = key.split("/")
+            arrays[part][layer] = cells
+        return cls(arrays.pop("best"), noted["best_epoch"], Progress(**arrays, **noted["counts"]))
+
+    def save(self, draft: Draft, name: str, recipe: dict) -> None:
+        state = vars(self.progress) | {"best": self.best_weights}
+        counts = {count: state.pop(count) for count in ("n_steps", "n_epochs")}
+        arrays = {f"{part}/{layer}": state[part][layer] for part in state for layer in state[part]}
+        draft.write(name, weights_table(draft.spark, arrays))
+        draft.notes[name] = {"recipe": recipe, "counts": counts, "best_epoch": self.best_epoch}
+
+
 class _RunLog:
-    """The stored log, written by one run at a time."""
+    """The stored log with each run's last checkpoint, written by one run at a time."""
 
-    def __init__(self, store: Store, runs: Sequence[VisitTraining]):
+    def __init__(self, store: Store, runs: Sequence[VisitTraining], origin: dict, resume: bool):
         self._store, self._lock = store, Lock()
-        goals = [(r.run_id, r.target_interaction_rate, r.interaction_coefficient) for r in runs]
-        is_other_run = ~F.col("run_id").isin([run.run_id for run in runs])
-        fresh = {LOG_TABLE: self._as_table([]), "goals": literal_table(store.spark, goals, _GOALS)}
+        self._recipes = {run.run_id: origin | asdict(run) | {"n_epochs": None} for run in runs}
+        self.resumed: dict[int, _Checkpoint] = {}
         with store.update(TRAINING_RUNS) as draft:
-            for name, rows in fresh.items():
-                if draft.has_table(name):
-                    rows = rows.union(draft.table(name).where(is_other_run))
-                draft.write(name, rows)
-
-    def add(self, epoch: dict) -> None:
+            for run in runs:
+                name = _CHECKPOINT.format(run.run_id)
+                if resume and self._can_resume(run, draft.notes.get(name)):
+                    self.resumed[run.run_id] = _Checkpoint.load(draft, name)
+                else:
+                    draft.notes.pop(name, None)
+            self._start_anew(draft, [run for run in runs if run.run_id not in self.resumed])
+
+    def add(self, epoch: dict, checkpoint: _Checkpoint) -> None:
+        run_id = epoch["run_id"]
         with self._lock, self._store.update(TRAINING_RUNS) as draft:
             draft.append(LOG_TABLE, self._as_table([epoch]))
+            if checkpoint.progress:
+                checkpoint.save(draft, _CHECKPOINT.format(run_id), self._recipes[run_id])
 
     def finish(self) -> Version:
         with self._store.update(TRAINING_RUNS) as draft:
             draft.write(LOG_TABLE, draft.table(LOG_TABLE).hint("rebalance"))
         return draft
 
+    def _can_resume(self, run: VisitTraining, noted: dict | None) -> bool:
+        is_same_run = noted is not None and noted["recipe"] == self._recipes[run.run_id]
+        return is_same_run and noted["counts"]["n_epochs"] <= run.n_epochs
+
+    def _start_anew(self, draft: Draft, runs: Sequence[VisitTraining]) -> None:
+        goals = [(r.run_id, r.target_interaction_rate, r.interaction_coefficient) for r in runs]
+        is_other_run = ~F.col("run_id").isin([run.run_id for run in runs])
+        fresh = {LOG_TABLE: self._as_table([]), "goals": literal_table(draft.spark, goals, _GOALS)}
+        for name, rows in fresh.items():
+            if draft.has_table(name):
+                rows = rows.union(draft.table(name).where(is_other_run))
+            draft.write(name, rows)
+
     def _as_table(self, epochs: list[dict]) -> DataFrame:
         columns = StructType.fromDDL(SCHEMAS["training_log"]).names
         rows = [map(epoch.get, columns) for epoch in epochs]
         return literal_table(self._store.spark, rows, SCHEMAS["training_log"])
 
 
-def _best_of_run(
-    data: TrainingData, settings: VisitTraining, record: Callable[[dict], None]
-) -> tuple[Recommender, dict]:
-    """The model and the log row of the epoch that ``best_epochs`` picks, or else of the last."""
-    best, best_ja = None, 0.0
+def _origin(folder: str, store: Store, use_graphs: bool, test_share: Fraction) -> dict:
+    """What decides a run's result besides its settings."""
+    paths = [table_path(folder, n) for n in ("patient_visits", "code_vocab", "drug_interactions")]
+    if use_graphs:
+        molecules = table_path(molecule_folder(folder, store), MOLECULE_RELEVANCE)
+        paths += [table_path(folder, "visit_edges"), molecules]
+    tables = concurrently(store.spark, *(partial(fingerprint, store.spark, path) for path in paths))
+    return {"tables": list(tables), "test_share": str(test_share)}
+
+
+def _train_run(
+    data: TrainingData,
+    settings: VisitTraining,
+    reached: _Checkpoint | None,
+    record: Callable[[dict, _Checkpoint], None],
+) -> _Checkpoint:
+    """Train the epochs after ``reached``. The best is that of ``best_epochs``, or else the last."""
+
+    def merit(epoch: dict) -> float:
+        return epoch.get("ja", 0.0) if epoch["epoch_no"] else 0.0
 
-    def judge(epoch_no: int, model: Recommender, batches: list[dict]) -> None:
-        nonlocal best, best_ja
+    def judge(epoch_no: int, model: Recommender, means: dict) -> None:
+        nonlocal reached
         epoch = {"run_id": settings.run_id, "epoch_no": epoch_no, **_measure(model, data)}
-        record(epoch | {"batches": batches})
-        ja = epoch.get("ja", 0.0) if epoch_no else 0.0
-        if ja > best_ja or not best_ja:
-            best, best_ja = (model, epoch), ja
+        best, to_beat = (model.weights, epoch), merit(reached.best_epoch) if reached else 0.0
+        if to_beat and merit(epoch) <= to_beat:
+            best = reached.best_weights, reached.best_epoch
+        reached = _Checkpoint(*best, means.get("progress"))
+        record(epoch | {"batches": means["batches"]}, reached)
 
+    resumed = reached.progress if reached else None
     # An epoch is judged while the next one trains.
     in_session, judging = inheritable_thread_target(data.inputs.sparkSession), None
     with ThreadPoolExecutor(max_workers=1) as pool:
-        epochs = train_epochs(data.training, data.sizes, data.fixed, settings)
-        for epoch_no, (model, means) in enumerate(epochs):
+        epochs = train_epochs(data.training, data.sizes, data.fixed, settings, resumed)
+        for epoch_no, (model, means) in enumerate(epochs, resumed.n_epochs if resumed else 0):
             if judging:
                 judging.result()
-            judging = pool.submit(in_session(judge), epoch_no, model, means["batches"])
-    judging.result()
-    return best
+            judging = pool.submit(in_session(judge), epoch_no, model, means)
+    if judging:
+        judging.result()
+    return reached
 
 
 def _measure(model: Recommender, data: TrainingData) -> dict[str, float]:

@@ -16,6 +16,7 @@ from stepflow.plans import visit_runs, visit_training
 from stepflow.plans.visit_training import StoredRecommender
 from stepflow.queries import recommender, training_runs
 from stepflow.queries.visits_sql import WITH_VISITS
+from stepflow.sources.store import Store
 from stepflow.sources.tables import read_table
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import assert_same_rows, in_tasks, keyed, rows_of, run_sql, settings
@@ -70,10 +71,10 @@ def test_an_epoch_visits_each_filled_batch_once_and_descent_finds_the_optimum():
         return {"n_rows": len(errors), "loss": errors @ errors, "w": np.array([[2 * errors.sum()]])}
 
     epochs = descend_in_batches(measure, {"w": np.zeros(1)}, {"w": 0.0}, 3, 0.1, seed=0)
-    weights, batches = next(epochs)
+    progress, batches = next(epochs)
     assert [batch["n_rows"] for batch in batches] == [2, 2]
-    assert weights["w"] == pytest.approx([0.2], abs=0.01)
-    assert [next(epochs) for _ in range(200)][-1][0]["w"] == pytest.approx([2.0])
+    assert progress.weights["w"] == pytest.approx([0.2], abs=0.01)
+    assert [next(epochs) for _ in range(200)][-1][0].weights["w"] == pytest.approx([2.0])
 
 
 def test_the_log_is_the_same_with_one_task_and_with_32(spark, awkward, store):
@@ -115,6 +116,46 @@ def test_a_run_that_fails_leaves_its_finished_epochs_beside_other_runs(awkward,
     assert keyed(log, "run_id", "epoch_no").keys() == {(1, 0), (SHORT.run_id, 0)}
 
 
+def test_a_stopped_run_goes_on_to_the_same_log_and_model(spark, awkward, store, monkeypatch):
+    run, unbroken = replace(SHORT, n_epochs=4), Store.scratch(spark)
+    expected = visit_runs.train_runs(awkward, unbroken, [run])
+
+    turns = [visit_runs._measure] * 2
+    monkeypatch.setattr(visit_runs, "_measure", lambda *arguments: turns.pop()(*arguments))
+    rest = turns.copy()
+    with pytest.raises(IndexError):
+        visit_runs.train_runs(awkward, store, [run])
+    turns += rest
+    resumed = visit_runs.train_runs(awkward, store, [run], resume=True)
+
+    for table in (visit_runs.LOG_TABLE, "goals"):
+        assert_same_rows(rows_of(resumed.table(table)), rows_of(expected.table(table)))
+    models = (place.open(visit_runs.model_output(run.run_id)) for place in (store, unbroken))
+    assert_same_rows(*(rows_of(model.table("weights")) for model in models))
+
+
+def test_only_an_unchanged_run_is_resumed_and_keeps_its_best(awkward, store, tmp_path, monkeypatch):
+    reports, run = [], replace(SHORT, batch_size=1000, min_batches=1)
+    monkeypatch.setattr(visit_runs, "_measure", lambda *_: {"ja": reports.pop(0)})
+
+    def logged(folder: str, new_reports: list[float], **changes: float) -> list[float]:
+        reports.extend(new_reports)
+        stored = visit_runs.train_runs(folder, store, [replace(run, **changes)], resume=True)
+        return [row.ja for row in stored.table(visit_runs.LOG_TABLE).orderBy("epoch_no").collect()]
+
+    assert logged(awkward, [0.1, 0.5]) == [0.1, 0.5]
+    best = store.open(visit_runs.model_output(run.run_id))
+    assert logged(awkward, [0.3], n_epochs=3) == logged(awkward, [], n_epochs=3) == [0.1, 0.5, 0.3]
+    kept = store.open(visit_runs.model_output(run.run_id))
+    assert kept.document("best_epoch") == best.document("best_epoch")
+    assert_same_rows(rows_of(kept.table("weights")), rows_of(best.table("weights")))
+
+    assert logged(awkward, [0.6], n_epochs=1) == [0.6]
+    assert logged(awkward, [0.7], n_epochs=1, learning_rate=0.1) == [0.7]
+    rewritten = write_tables(tmp_path / "rewritten", awkward_tables())
+    assert logged(rewritten, [0.8], n_epochs=1, learning_rate=0.1) == [0.8]
+
+
 def test_both_goals_learn_and_differ(spark, medium_tables):
     log = recommender.visit_training_runs(spark, medium_tables).toPandas()
     held_out, ranking = visits_of(medium_tables, "held_out"), frequency_ranking(medium_tables)
