@@ -7,14 +7,17 @@ from dataclasses import fields, replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stepflow.models.recommender import VisitTraining
 from stepflow.models.step_network import StepTraining
+from stepflow.operators.backtest import THRESHOLDS
 from stepflow.operators.visits import vocabulary_sizes
 from stepflow.plans import (
     csv_handover,
     feature_inference,
     linear_models,
+    model_monitoring,
     molecule_matrices,
     preprocess,
     step_table,
@@ -118,6 +121,21 @@ def _next_step(args: Namespace, store: Store) -> None:
     linear_models.recommend_for_export(args.export, store, args.threshold)
 
 
+def _backtest(args: Namespace, store: Store) -> None:
+    """hold the stored linear models' recommendations against the steps of an export"""
+    records = _records_for(linear_models.LINEAR_MODELS, args, store)
+    report = model_monitoring.backtest_next_steps(records, store, args.thresholds).table("report")
+    report.orderBy("situation", "threshold").show(report.count())
+
+
+def _drift(args: Namespace, store: Store) -> None:
+    """show how an export departs from the records that the linear models were fitted on"""
+    records = _records_for(linear_models.LINEAR_MODELS, args, store)
+    stored = model_monitoring.measure_drift(records, store)
+    stored.table("input_shifts").orderBy(F.abs("mean_z").desc()).show()
+    stored.table("unseen_values").orderBy(F.desc("n_records")).show()
+
+
 def _load_export(args: Namespace, store: Store) -> None:
     """merge an export into the growing step table"""
     step_table.load_csv_export(args.export, args.number, store)
@@ -165,7 +183,9 @@ def _visit_runs(args: Namespace, store: Store) -> None:
         replace(shared, run_id=run_id, target_interaction_rate=rate, interaction_coefficient=factor)
         for run_id, (rate, factor) in enumerate(args.goal, start=shared.run_id)
     ]
-    log = visit_runs.train_runs(args.tables, store, runs or [shared], args.graphs, args.test_share)
+    log = visit_runs.train_runs(
+        args.tables, store, runs or [shared], args.graphs, args.test_share, args.resume
+    )
     visit_runs.compare_runs(log).where("is_best").orderBy("run_id").show()
     print(f"for the reports on this log, pass --tables {log.path}")
 
@@ -236,6 +256,9 @@ def _parser() -> ArgumentParser:
     job(_linear_score, "export")
     option = job(_next_step, "export")
     option("--threshold", type=float, default=0.5, help="the probability that recommends a drug")
+    option = job(_backtest, "export")
+    option("--thresholds", type=float, nargs="+", default=THRESHOLDS, help="those to compare")
+    job(_drift, "export")
     option = job(_load_export, "export")
     option("--number", type=int, required=True, help="the export's number in the series")
     option = job(_visit_artifacts, "tables")
@@ -248,6 +271,7 @@ def _parser() -> ArgumentParser:
     one = job(_visit_train, "tables", settings=VisitTraining)
     several = job(_visit_runs, "tables", settings=VisitTraining)
     several("--goal", **_GOAL, help="once for each run; their ids count up from --run-id")
+    several("--resume", action="store_true", help="let runs in mini-batches go on after a stop")
     for option in (one, several):
         option("--graphs", action="store_true", help="also use molecule graphs and causal roles")
         option("--test-share", type=Fraction, default=0, help="of held-out patients, to test on")

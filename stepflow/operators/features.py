@@ -46,13 +46,18 @@ def _category(feature: str) -> Column:
     return F.coalesce(present_text(feature), F.lit(UNKNOWN_CATEGORY))
 
 
+def category_cells(features: Sequence[str]) -> Column:
+    """A record's ``(feature, category)`` for each of these text features, as an array."""
+    cells = F.array(*(F.struct(F.lit(name), _category(name)) for name in features))
+    return cells.cast("array<struct<feature string, category string>>")
+
+
 def category_mappings(records: DataFrame) -> DataFrame:
     """``(feature, category, code)``: each text feature's categories in code point order."""
     features = text_features(records)
     if not features:
         return literal_table(records.sparkSession, [], "feature STRING, category STRING, code INT")
-    cells = [F.struct(F.lit(n).alias("feature"), _category(n).alias("category")) for n in features]
-    listed = records.select(F.inline(F.array(*cells)))
+    listed = records.select(F.inline(category_cells(features)))
     return number_distinct(listed, "category", "code", per="feature")
 
 

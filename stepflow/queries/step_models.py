@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from stepflow.operators.step_relevance import strongest_effects
 from stepflow.plans import step_workflow
 from stepflow.plans.linear_models import fit_linear_models, recommend_next_steps, score_records
+from stepflow.plans.model_monitoring import backtest_next_steps, measure_drift
 from stepflow.plans.named_features import NamedFeatureSteps
 from stepflow.plans.preprocess import preprocess_records
 from stepflow.queries.inputs import read_records
-from stepflow.sources.store import Store
+from stepflow.sources.store import Store, Version
 
 
 def _preprocessed_store(spark: SparkSession, folder: str) -> Store:
@@ -25,6 +26,19 @@ def _trained_store(spark: SparkSession, folder: str) -> Store:
     return store
 
 
+def _earlier_and_new(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The stays that ended before 2024, and all other records."""
+    records = read_records(spark, folder)
+    is_earlier = F.expr("(discharged_at < TIMESTAMP_NTZ '2024-01-01') IS TRUE")
+    return records.where(is_earlier), records.where(~is_earlier)
+
+
+def _drift_of_new_records(spark: SparkSession, folder: str) -> Version:
+    (earlier, new), store = _earlier_and_new(spark, folder), Store.scratch(spark)
+    fit_linear_models(earlier, store, tables=())
+    return measure_drift(new, store)
+
+
 def step_relevance_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store how often each drug is given when a named feature is present."""
     return step_workflow.build_step_relevance(_preprocessed_store(spark, folder)).table("relevance")
@@ -72,7 +86,23 @@ def step_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_step_recommend(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the stays that ended before 2024; recommend the next step of every other record."""
-    records, store = read_records(spark, folder), Store.scratch(spark)
-    is_earlier = F.expr("(discharged_at < TIMESTAMP_NTZ '2024-01-01') IS TRUE")
-    fit_linear_models(records.where(is_earlier), store)
-    return recommend_next_steps(records.where(~is_earlier), store).table("recommendations")
+    (earlier, new), store = _earlier_and_new(spark, folder), Store.scratch(spark)
+    fit_linear_models(earlier, store)
+    return recommend_next_steps(new, store).table("recommendations")
+
+
+def next_step_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well such models foresee the other records' steps, by threshold, beside repeating."""
+    (earlier, new), store = _earlier_and_new(spark, folder), Store.scratch(spark)
+    fit_linear_models(earlier, store)
+    return backtest_next_steps(new, store).table("report")
+
+
+def export_unseen_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The categories and drugs that no stay before 2024 had, with their numbers of records."""
+    return _drift_of_new_records(spark, folder).table("unseen_values")
+
+
+def export_input_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model input of the other records has moved from the stays before 2024."""
+    return _drift_of_new_records(spark, folder).table("input_shifts")

@@ -33,6 +33,8 @@ def test_the_step_jobs(run, store, tmp_path, capsys):
     run("step-train", "--n-epochs", 2, "--no-effect-bias", "--no-use-scaled-time")
     for job in ("step-predict", "linear-fit", "linear-score", "next-step", "infer-features"):
         run(job, "--export", export)
+    run("backtest", "--export", export, "--thresholds", 0.25, 0.5)
+    run("drift", "--export", export)
     run("load-export", "--export", export, "--number", 1)
     capsys.readouterr()
     run("expired", "step_model", "--keep", 1)
@@ -50,6 +52,8 @@ def test_the_step_jobs(run, store, tmp_path, capsys):
     assert store.open("network_predictions").table("predictions").count() == 90
     assert store.open("linear_predictions").table("predictions").count() == 90 * 3
     assert store.open("next_steps").table("recommendations").count() == 30 * 3
+    assert store.open("next_step_backtest").table("report").count() == 2 * 3
+    assert store.open("export_drift").table("input_shifts").count() == 4 + 3
     assert store.open("inferred_features").table("cells").count() == 30 * 4
     assert read_steps(store.open("step_table")).count() == 90
 
@@ -65,7 +69,7 @@ def test_the_visit_jobs(run, store, awkward, tmp_path):
     run("visit-train", "--tables", awkward, "--n-epochs", 1, "--graphs", "--test-share", "1/2")
     run("visit-test", "--tables", awkward)
     run("recommend", "--tables", awkward)
-    goals = ("--goal", 0.1, 2, "--goal", 0.2, 3)
+    goals = ("--goal", 0.1, 2, "--goal", 0.2, 3, "--resume")
     run("visit-runs", "--tables", awkward, "--n-epochs", 1, "--batch-size", 50, *goals)
     run("recommend", "--tables", awkward, "--model", "recommender_run_1")
     run("molecule-relevance", "--tables", awkward)
