@@ -1,15 +1,14 @@
 """The trigrams that any text matching a regular expression must hold (after Cox, 2012).
 
-Trigrams are three ASCII characters in lower case. Whatever isn't understood asks for nothing, so
-a query may admit too many texts but never too few.
+Patterns are in Java's syntax, as Spark runs them, and trigrams are three ASCII characters in lower
+case. Whatever isn't understood asks for nothing, so a query may admit too many texts but never too
+few.
 """
 
 import re
-import warnings
 from dataclasses import dataclass
 from functools import reduce
-from re import _constants as op
-from re import _parser
+from math import inf
 
 # Every clause must hold, and a clause holds if the text has all trigrams of one of its terms.
 Term = frozenset[str]
@@ -19,6 +18,19 @@ TrigramQuery = frozenset[Clause]
 _MAX_STRINGS = 32
 _MAX_UNROLLED = 3
 
+# The syntax that is understood. Nested sets and the flags u and x are left out on purpose.
+_ESCAPE = r"\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\[tnrf]|\\[^A-Za-z0-9]"
+_LITERAL = rf"({_ESCAPE}|[^\\\[(){{?*+])"
+_SET = r"\[(\^?+(?:\\[^Qc]|(?!&&)[^\[\]\\])+)\]"
+_SET_MEMBER = rf"({_ESCAPE}|[^\\])(?:-({_ESCAPE}|[^\\]))?"
+_ANY_OF_MANY = r"\.|\\[dDhHsSvVwWR]|\\[pP](?:\{[^}]*\}|[A-Z])"
+_NO_WIDTH = r"[$^]|\\[bBAGzZ]|\(\?[idms-]+\)"
+_GROUP = r"\((?!\?)|\(\?(?:[idms-]*:|>|<[A-Za-z][A-Za-z0-9]*>)"
+_LOOKAROUND = r"\(\?<?[=!]"
+_QUANTIFIER = r"(?:([?*+])|\{([0-9]+)(,?)([0-9]*)\})[?+]?"
+_CONTROLS = {r"\t": "\t", r"\n": "\n", r"\r": "\r", r"\f": "\f"}
+_BOUNDS = {"?": (0, 1), "*": (0, inf), "+": (1, inf)}
+
 
 @dataclass(frozen=True)
 class _Knowledge:
@@ -41,15 +53,9 @@ _EMPTY = _Knowledge(frozenset({""}))
 def trigram_query(pattern: str) -> TrigramQuery:
     """The query for a pattern. It has no clause if no trigram is mandatory."""
     try:
-        with warnings.catch_warnings():
-            # Python warns of nested sets and set operations, which mean something else in Java.
-            warnings.simplefilter("error", FutureWarning)
-            parsed = _parser.parse(pattern)
-    except (re.error, FutureWarning):
+        return _PatternReader(pattern).read_up_to(r"\Z").query()
+    except _NotUnderstood:
         return frozenset()
-    has_nested_set = re.search(r"(?<!\\)\[(?:\\.|[^\]\\])*\[", pattern)
-    has_unusual_flag = re.search(r"\(\?[a-z]*[ux]", pattern)
-    return frozenset() if has_nested_set or has_unusual_flag else _sequence(parsed).query()
 
 
 def query_trigrams(query: TrigramQuery) -> set[str]:
@@ -57,44 +63,69 @@ def query_trigrams(query: TrigramQuery) -> set[str]:
     return {trigram for clause in query for term in clause for trigram in term}
 
 
-def _sequence(items: _parser.SubPattern) -> _Knowledge:
-    return _concatenate([_item(*item) for item in items])
-
-
-def _item(kind: object, argument: object) -> _Knowledge:
-    match kind:
-        case op.LITERAL:
-            return _character_set([(kind, argument)])
-        case op.IN:
-            return _character_set(argument)
-        case op.SUBPATTERN:
-            return _sequence(argument[-1])
-        case op.ATOMIC_GROUP:
-            return _sequence(argument)
-        case op.BRANCH:
-            return reduce(_either, map(_sequence, argument[1]))
-        case op.MAX_REPEAT | op.MIN_REPEAT | op.POSSESSIVE_REPEAT:
-            return _repeat(*argument)
-        case op.AT | op.ASSERT | op.ASSERT_NOT:
-            return _EMPTY
-    return _UNKNOWN
+class _NotUnderstood(Exception):
+    """The pattern uses syntax whose extent or meaning isn't known here."""
+
+
+class _PatternReader:
+    def __init__(self, pattern: str):
+        self._pattern, self._at = pattern, 0
 
+    def read_up_to(self, end: str) -> _Knowledge:
+        branches = [[]]
+        while not self._take(end):
+            if self._take(r"\|"):
+                branches.append([])
+            else:
+                branches[-1].append(self._quantified(self._atom()))
+        return reduce(_either, map(_concatenate, branches))
 
-def _character_set(members: list[tuple]) -> _Knowledge:
-    points = set()
-    for kind, argument in members:
-        if kind not in (op.LITERAL, op.RANGE):
+    def _atom(self) -> _Knowledge:
+        if self._take(_NO_WIDTH):
+            return _EMPTY
+        if self._take(_GROUP):
+            return self.read_up_to(r"\)")
+        if self._take(_LOOKAROUND):
+            self.read_up_to(r"\)")
+            return _EMPTY
+        if self._take(_ANY_OF_MANY):
             return _UNKNOWN
-        low, high = argument if kind is op.RANGE else (argument, argument)
-        if high > 0x7F:
+        if found := self._take(_SET) or self._take(_LITERAL):
+            return _character_set(found[1])
+        raise _NotUnderstood
+
+    def _quantified(self, once: _Knowledge) -> _Knowledge:
+        if not (found := self._take(_QUANTIFIER)):
+            return once
+        sign, least, comma, most = found.groups()
+        if sign:
+            return _repeat(once, *_BOUNDS[sign])
+        return _repeat(once, int(least), float(most or inf) if comma else int(least))
+
+    def _take(self, syntax: str) -> re.Match | None:
+        if found := re.compile(syntax).match(self._pattern, self._at):
+            self._at = found.end()
+        return found
+
+
+def _character_set(spelled: str) -> _Knowledge:
+    members, points = list(re.finditer(_SET_MEMBER, spelled)), set()
+    if spelled.startswith("^") or "".join(member[0] for member in members) != spelled:
+        return _UNKNOWN
+    for member in members:
+        low, high = _code_point(member[1]), _code_point(member[2] or member[1])
+        if not low <= high <= 0x7F:
             return _UNKNOWN
         points.update(range(low, high + 1))
     characters = frozenset(chr(point).lower() for point in points)
     return _Knowledge(characters) if len(characters) <= _MAX_STRINGS // 4 else _UNKNOWN
 
 
-def _repeat(least: int, most: int, body: _parser.SubPattern) -> _Knowledge:
-    once = _sequence(body)
+def _code_point(spelled: str) -> int:
+    return int(spelled[2:], 16) if len(spelled) > 2 else ord(_CONTROLS.get(spelled, spelled[-1]))
+
+
+def _repeat(once: _Knowledge, least: int, most: float) -> _Knowledge:
     if (least, most) == (0, 1):
         return _either(_EMPTY, once)
     unrolled = min(least, _MAX_UNROLLED)
