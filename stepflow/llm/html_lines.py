@@ -23,7 +23,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements whose content is not shown as text, or belongs to a control.
 _SILENT = frozenset(
     "title script style noscript template svg iframe object canvas audio video select textarea"
-    " button label".split()
+    " button label datalist noframes noembed".split()
 )
 # A start tag, and the open elements that it ends without an end tag.
 _ENDS = {
@@ -43,6 +43,13 @@ _FURNITURE_WORDS = frozenset(
     " advertisement advertising sponsor sponsored promo newsletter subscribe signup login search"
     " share sharing social comment comments reply replies respond discussion".split()
 )
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# Whole headings by which a box says that it holds reader comments or teasers.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)"
+    r"(?: \(\d+\))?:?|\d+ responses?|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 # A class such as "has-sidebar" or "tag-social" describes the content instead of naming a part.
 _DESCRIBING = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -100,7 +107,10 @@ class _LineReader(HTMLParser):
         self._block = self.elements[0]
         self._open: list[tuple[str, bool]] = []
         self._n_open: Counter[str] = Counter()
+        # For each open element of ``_SILENT``, the block around it, which no tag inside can end.
+        self._shielded: list[Element] = []
         self._pieces: list[str] = []
+        self._is_in_link = False
         self._n_silent = self._n_linked = self._n_tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -109,16 +119,20 @@ class _LineReader(HTMLParser):
             self._end_line()
         self._n_tags += 1
         named = dict(attrs)
-        if tag in _VOID or (tag == "a" and "name" in named and "href" not in named):
+        is_anchor = tag == "a" and "href" not in named and ("name" in named or "id" in named)
+        if tag in _VOID or is_anchor:
             return
+        self._is_in_link |= tag == "a"
         is_furniture = self._is_furniture(tag, named)
         if is_block:
-            while self._block.tag == "p" or self._block.tag in _ENDS.get(tag, ()):
+            while self._is_ended_by(tag):
                 self._close(self._block.tag)
             around, classes = self._block, named.get("class") or ""
             start = len(self.lines)
             self._block = Element(tag, classes, around, around.own_box, is_furniture, start)
             self.elements.append(self._block)
+        elif tag in _SILENT:
+            self._shielded.append(self._block)
         is_silent = tag in _SILENT or (is_furniture and not is_block) or _is_hidden(named)
         self._open.append((tag, is_silent))
         self._n_open[tag] += 1
@@ -134,7 +148,7 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._n_silent:
             self._pieces.append(data)
-            if self._n_open["a"]:
+            if self._is_in_link:
                 self._n_linked += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -149,9 +163,15 @@ class _LineReader(HTMLParser):
             self._close(self._open[-1][0])
         self._block.end = len(self.lines)
 
+    def _is_ended_by(self, tag: str) -> bool:
+        """Whether the start of that block element ends the open one."""
+        if self._shielded and self._shielded[-1] is self._block:
+            return False
+        return self._block.tag == "p" or self._block.tag in _ENDS.get(tag, ())
+
     def _is_furniture(self, tag: str, named: dict[str, str | None]) -> bool:
         words = ()
-        if named and (names := [named[key] for key in ("class", "id", "role") if named.get(key)]):
+        if named and (names := [named[key] for key in _NAMING_ATTRIBUTES if named.get(key)]):
             spelled = _NAME_WORD.findall(_DESCRIBING.sub("", " ".join(names)))
             words = [word.lower() for word in spelled]
         if tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
@@ -167,13 +187,23 @@ class _LineReader(HTMLParser):
             self._n_open[closed] -= 1
             self._n_silent -= is_silent
             if closed in _TEXT_BLOCKS or closed in _BOXES:
-                self._end_line()
+                if not self._shielded:
+                    self._end_line()
                 self._block.end, self._block = len(self.lines), self._block.parent
+            elif closed in _SILENT:
+                self._shielded.pop()
+            elif closed == "a":
+                # Links don't nest, so this also ends one that was left open before.
+                self._is_in_link = False
 
     def _end_line(self) -> None:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
+            box = self._block.own_box
+            if self._block.tag in HEADINGS and box.start == len(self.lines):
+                may_name = self._block.tag != "h1" and box.tag in ("div", "section")
+                box.is_furniture |= may_name and bool(_FURNITURE_HEADING.fullmatch(text))
             self.lines.append(Line(text, self._n_linked, self._n_tags, self._block))
             self._n_tags = 0
         self._pieces, self._n_linked = [], 0

@@ -169,7 +169,9 @@ def _span(
             line = lines[number + step]
             box, is_headline = line.element.own_box, step < 0 and line.element.tag == "h1"
             is_alike = box in chosen or (box.box in chosen and box.classes == usual_class)
-            is_text = is_alike and line.n_linked < _MENU_LINKS * len(line.text)
+            # Beyond furniture the text may go on, but a box of several lines is another part.
+            is_apart = is_furniture[number] and _holder(line) not in chosen
+            is_text = is_alike and not is_apart and line.n_linked < _MENU_LINKS * len(line.text)
             if not (is_text or is_headline or is_furniture[number + step]):
                 break
             number += step

@@ -32,6 +32,7 @@ SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "story": "article"} | {
 FRAGMENTS = [
     *"<p> </p> <div> </div> <a> </a> <li> <td> <tr> <h1> <br> <nav> <article> </article>".split(),
     *"<script> </script> <!-- --> <![ <![if ]> <? <! < > & &# &#x110000; </html> <p/>".split(),
+    *"<noscript> </noscript> <button> </button> <h2>Comments".split(),
     '<div class="',
     "<b hidden>",
     "some words ",
@@ -142,6 +143,15 @@ def test_the_ratios_find_the_article_where_nothing_is_named(style):
         ("<div class=sidebar-left><h2>T</h2><p>One.<p>Two.<aside>No.</aside>", "T One. Two."),
         ("<div class=cookies><p>We use cookies.</p></div>", ""),
         ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        ("<p>un<noscript><p>Turn scripts on.</p></noscript>broken<p>Next.", "unbroken Next."),
+        ("<ul><li>Press <button><div>Buy</div><li>now</button>here.</ul>", "Press here."),
+        ("<p hidden>Gone.<p>Shown.<datalist><option>Choice</datalist>", "Shown."),
+        ("<article><a href=1>One, <a href=2>two</a><p>Plain.<p>Text.", "One, two Plain. Text."),
+        ("<a id=top><p>No link.<p>Nor this.", "No link. Nor this."),
+        ("<article><p>Story.<div itemprop=comment><p>First!</div>", "Story."),
+        ("<article><p>Story.<section><h3>2 Comments</h3><p>First!<p>Me too.</section>", "Story."),
+        ("<article><p>Code.<h2>Comments</h2><p>Use a hash.", "Code. Comments Use a hash."),
+        ("<div><h1>Comments</h1><p>Use a hash.</div>", "Comments Use a hash."),
     ],
 )
 def test_worked_pages(html, article):
@@ -173,6 +183,14 @@ def test_unlike_boxes_under_one_headline_are_one_article():
     assert main_text(html, KERNEL) == " ".join(texts)
 
 
+def test_comments_far_longer_than_the_article_go_by_their_heading_alone():
+    random = Random(2)
+    story = [prose(random, n_words) for n_words in (5, 30, 40)]
+    comments = "".join(f"<p>{prose(random, 200)}" for _ in range(20))
+    html = "<div><h2>{}</h2><p>{}<p>{}</div><div><h2>Kommentare (20)</h2>{}</div>"
+    assert main_text(html.format(*story, comments), KERNEL) == " ".join(story)
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=30))
 def test_no_markup_is_too_broken(fragments):
     text = main_text("".join(fragments), KERNEL)
