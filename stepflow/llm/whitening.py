@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepflow.functions.arrays import in_runs, to_entries, to_lists
 from stepflow.llm.batches import rank_in_runs
 from stepflow.llm.chebyshev import ROUNDING, leading_pairs
+from stepflow.models.descent import weights_from_table, weights_table
 from stepflow.models.passes import Block, Blocks, Sums, add_up
 from stepflow.sizing import MAX_MODEL_CELLS, limit, require_model_size, task_count
 from stepflow.sources.scratch import materialize
@@ -107,11 +108,23 @@ class Whitening:
             n_products=n_products,
         )
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """What ``save`` wrote, so that later batches and streams are whitened alike."""
+        arrays = weights_from_table(spark.read.parquet(path))
+        counts = {name: int(arrays.pop(name)) for name in ("n_rows", "n_products")}
+        return cls(identity_error=float(arrays.pop("identity_error")), **counts, **arrays)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model with its certificate to a new folder, exactly, as Parquet."""
+        arrays = {name: np.asarray(part) for name, part in vars(self).items()}
+        weights_table(spark, arrays).write.parquet(path)
+
     def apply(self, embeddings: DataFrame) -> DataFrame:
         """Add ``whitened``, an entry per component, in place of any column of that name.
 
         It is null for a row that fails ``is_finite_vector``. Entries beyond the fitted dimensions
-        are ignored. Nothing is shuffled.
+        are ignored. Nothing is shuffled, and ``embeddings`` may be a stream.
         """
         mean, projection = self.mean, _projection(self.components, self.variances)
 

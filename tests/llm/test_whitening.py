@@ -122,6 +122,23 @@ def test_equal_vectors_and_an_empty_table_have_defined_results(spark):
     assert rows_of(Whitening.fit(same.limit(0), 2).apply(same))[0]["whitened"] == []
 
 
+@pytest.mark.parametrize("n_fitted", [30, 0])
+def test_a_saved_model_whitens_a_stream_of_later_rows_exactly_alike(spark, tmp_path, n_fitted):
+    points = np.random.default_rng(4).normal(size=(40, 5)).tolist()
+    fitted = Whitening.fit(table_of(spark, points[:n_fitted]).coalesce(2), n_components=2)
+    fitted.save(spark, f"{tmp_path}/model")
+    loaded = Whitening.load(spark, f"{tmp_path}/model")
+    np.testing.assert_equal(vars(loaded), vars(fitted))
+
+    later = table_of(spark, [*points[30:], None]).coalesce(1)
+    later.write.parquet(f"{tmp_path}/arriving")
+    whitened = loaded.apply(spark.readStream.schema(later.schema).parquet(f"{tmp_path}/arriving"))
+    writer = whitened.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/position").awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/out")
+    assert keyed(found, "vec_id") == keyed(fitted.apply(later), "vec_id")
+
+
 def test_the_query_counts_copies_once_and_skips_broken_vectors(spark, tmp_path):
     vectors = (np.random.default_rng(3).normal(size=(40, 6)) + 5000).tolist()
     vectors += [vectors[0]] * 30 + [None, [None] * 6, [float("inf")] * 6, [float("nan")] * 6]
