@@ -59,8 +59,8 @@ class Mixture:
     names. A null source is a source of its own and a null text has no words. Documents are taken
     whole and at most ``max_epochs`` times. Each source closes with the document that brings it
     nearest to its target, and so misses that by half a document at worst. Repeated rows and null
-    ids are documents like any other. The same rows and seed give the same mix however they are
-    partitioned.
+    ids are documents like any other, and an empty table gives an empty mix. The same rows and seed
+    give the same mix however they are partitioned.
     """
 
     weights: Weights

@@ -120,7 +120,8 @@ def find_secrets(
     Positions are code points from 0, the end excluded, ordered by start and then by rule. Spans
     of different kinds may overlap. A null or empty text has none. Rows that share a ``doc_id``,
     or have none, share their postings but are verified one by one. All rows and columns are
-    kept, except a column named like ``output``. ``postings`` may be a stored index.
+    kept, except a column named like ``output``. An empty table stays empty. ``postings`` may be a
+    stored index.
     """
     queries = {n: query for n, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}
     key, satisfies = unused_name(documents, "doc_key"), unused_name(documents, "satisfies")

@@ -61,7 +61,7 @@ def judge_urls(
     Where no rule fits, a URL is allowed if the model gives it ``min_probability`` or more; one
     without a host is blocked. Unless a ``model`` is given, it is learned from the host and path
     of all URLs that the rules decide. All rows, repeated ones too, keep their other columns, among
-    which there must be a ``page_id``.
+    which there must be a ``page_id``. An empty table stays empty.
     """
     ruled = apply_rules(pages, rules)
     address, is_allowed = F.concat("host", "path"), F.col("verdict") == "allow"

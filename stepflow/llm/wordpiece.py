@@ -104,7 +104,7 @@ def count_tokens(documents: DataFrame, automaton: PieceAutomaton) -> DataFrame:
 
     Words are split at ASCII white space and may have any length. One that can't be spelled is a
     single unknown token. A null or empty text counts 0. Every row is kept, and the results
-    replace columns of their names.
+    replace columns of their names. An empty table stays empty.
     """
 
     def count_slice(texts: pa.Array) -> pa.StructArray:

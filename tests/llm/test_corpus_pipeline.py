@@ -45,6 +45,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer):
     assert found == Counter(n for text in texts for n in [*tokenizer.encode(text).ids, 0])
 
 
+def test_a_very_long_text_and_null_ids_reach_their_sequences_whole(spark, tokenizer):
+    random = Random(1)
+    rows = [(n, prose(random, 150)) for n in [*range(12), None, None]]
+    rows.append((12, prose(random, 60_000)))
+    docs = documents_of(spark, [*rows, (None, rows[0][1])])
+    for _, stage in STAGES:
+        docs = materialize(stage(spark, docs, ""))
+
+    found, expected = Counter(), Counter()
+    for sequence in rows_of(docs):
+        owners = np.repeat(sequence["doc_ids"], sequence["lengths"]).tolist()
+        found.update(zip(owners, np.frombuffer(sequence["ids"], ID_TYPE).tolist()))
+    for doc_id, text in rows:
+        expected.update((doc_id, token) for token in [*tokenizer.encode(text).ids, 0])
+    assert found == expected
+
+
 def test_no_documents_pass_through_every_stage(spark):
     for _, stage in STAGES:
         assert not rows_of(stage(spark, materialize(documents_of(spark, [])), ""))

@@ -96,6 +96,14 @@ def test_the_mix_holds_the_planned_copies_in_shuffled_shards(spark, rows):
     assert np.mean([a["source"] != b["source"] for a, b in zip(mixed, mixed[1:])]) > 0.5
 
 
+def test_a_text_of_many_shards_is_counted_and_repeated_whole(spark):
+    book, leaflets = "long " * 200_000, [(n, "w " * 20_000, "en", "b") for n in range(1, 21)]
+    documents = documents_of(spark, [(0, book, "en", "a"), *leaflets])
+    mixed = rows_of(Mixture({"a": 2, "b": 1}, shard_blocks=16).apply(documents))
+    assert Counter(row["source"] for row in mixed) == {"a": 2, "b": 10}
+    assert {row["text"] for row in mixed if row["doc_id"] == 0} == {book}
+
+
 def test_a_source_without_a_weight_is_left_out(spark, rows):
     mixed = Mixture({"é": 1}, budget_share=0.1).apply(documents_of(spark, rows))
     assert {row["source"] for row in rows_of(mixed)} == {"é"}
