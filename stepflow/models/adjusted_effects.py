@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stepflow.domain import NAMED_FEATURES
 from stepflow.functions.arrays import to_entries
 from stepflow.models.passes import Block, Blocks
-from stepflow.models.regression import OutcomeCounts, fit_logistic
+from stepflow.models.regression import OutcomeCounts, dense_width, fit_logistic
 from stepflow.models.sparse_rows import SparseRows, bounded_runs
 from stepflow.operators.features import Scaler
 from stepflow.sizing import task_count
@@ -25,6 +25,7 @@ def adjusted_effects(steps: DataFrame, drugs: Sequence[str], scaler: Scaler) ->
     or absent, and for a drug that is in fewer than two steps or in all.
     """
     spark, n_drugs = steps.sparkSession, len(drugs)
+    width = dense_width(spark, n_drugs + 2)
     z_scores = [
         scaler.scaled_sql(name) if name in steps.columns else "0d" for name in NAMED_FEATURES
     ]
@@ -32,7 +33,7 @@ def adjusted_effects(steps: DataFrame, drugs: Sequence[str], scaler: Scaler) ->
     def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
         designs = batch["design"].to_numpy()
         for design in np.unique(designs):
-            for run in bounded_runs(batch.filter(designs == design), n_drugs + 2):
+            for run in bounded_runs(batch.filter(designs == design), width):
                 rows, outcomes = to_entries(run["outcomes"])
                 counts, is_drug = run["counts"].flatten().to_numpy(), outcomes < n_drugs
                 yield {

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from stepflow.functions.arrays import log_odds, sigmoid, softplus
 from stepflow.models.passes import Block, Blocks, Sums, add_up
@@ -87,6 +88,14 @@ class _Look:
     is_solved: np.ndarray
 
 
+def dense_width(spark: SparkSession, n_terms: int) -> int:
+    """The most cells that a fit holds for a row: one per term or, with many terms, per model.
+
+    Every block costs a sum for each model and term, so blocks should be as long as this allows.
+    """
+    return max(1, min(n_terms, limit(spark, MAX_MODEL_CELLS) // n_terms))
+
+
 def fit_logistic(
     blocks: Blocks, counts: OutcomeCounts, n_designs: int, n_terms: int
 ) -> Iterator[FittedGroup]:

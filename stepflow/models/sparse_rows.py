@@ -13,9 +13,9 @@ MAX_PRODUCTS = 500
 _CELLS_PER_RUN = 1 << 21
 
 
-def bounded_runs(batch: pa.RecordBatch, n_terms: int) -> Iterator[pa.RecordBatch]:
-    """The batch in runs so short that a dense matrix with a column per term or drug stays small."""
-    return in_runs([batch], max(64, _CELLS_PER_RUN // n_terms))
+def bounded_runs(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    """The batch in runs so short that a dense matrix of ``width`` cells a row stays small."""
+    return in_runs([batch], max(64, _CELLS_PER_RUN // width))
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from stepflow.functions.arrays import to_entries, to_lists, to_matrix
 from stepflow.functions.columns import text_array
 from stepflow.functions.numeric import sigmoid
 from stepflow.models.passes import Block, Blocks, Sums, add_up
-from stepflow.models.regression import FittedGroup, OutcomeCounts, fit_logistic
+from stepflow.models.regression import FittedGroup, OutcomeCounts, dense_width, fit_logistic
 from stepflow.models.sparse_rows import (
     SparseRows,
     bounded_runs,
@@ -65,10 +65,10 @@ class StepInputs:
 
     def blocks(self, steps: DataFrame) -> Blocks:
         """The steps as training data for ``fit_drug_models`` and ``fit_time_model``."""
-        n_terms = len(self.terms)
+        width = dense_width(steps.sparkSession, len(self.terms))
 
         def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
-            for run in bounded_runs(batch, n_terms):
+            for run in bounded_runs(batch, width):
                 rows, drugs = to_entries(run["drug_nos"])
                 yield {
                     "design": 0,
