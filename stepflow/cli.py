@@ -195,6 +195,12 @@ def _visit_test(args: Namespace, store: Store) -> None:
     visit_training.assess_recommender(args.tables, store, args.model).table("report").show()
 
 
+def _visit_compare(args: Namespace, store: Store) -> None:
+    """test two stored recommenders on the same resamples of patients that neither has seen"""
+    stored = visit_training.compare_recommenders(args.tables, store, args.baseline, args.challenger)
+    stored.table("report").show()
+
+
 def _recommend(args: Namespace, store: Store) -> None:
     """recommend drugs for every visit with the stored recommender"""
     visit_training.recommend(args.tables, store, args.model)
@@ -277,6 +283,9 @@ def _parser() -> ArgumentParser:
         option("--test-share", type=Fraction, default=0, help="of held-out patients, to test on")
     for option in (job(_visit_test, "tables"), job(_recommend, "tables")):
         option("--model", default=visit_training.RECOMMENDER, help="such as recommender_run_2")
+    option = job(_visit_compare, "tables")
+    option("baseline", help="such as recommender_run_1")
+    option("challenger", help="such as recommender_run_2")
     option = job(_stream, "inbox", "tables")
     option("name", choices=STREAMS)
     option("--interval", help="such as '1 minute'; without it, stop when all files are done")

@@ -42,6 +42,8 @@ RESAMPLED_METRICS = {
     "avg_fp": "avg_fp",
     "avg_fn": "avg_fn",
 }
+# Equal metrics may differ by this much when their terms are added in another order.
+_ROUNDING = 1e-12
 
 
 def patient_summaries(
@@ -147,13 +149,23 @@ class Resamples:
             coalesce(size(draws) - size(array_remove(draws, resample)), 0))""")
         return cls(patients.withColumn("draws", counts), n_draws)
 
-    def report(self) -> DataFrame:
-        """Each metric's value over all patients, and its mean and spread over the resamples."""
-        # Resample 0 holds every patient once. A row without a patient keeps it if there are none.
+    def of_same_patients(self, scored: DataFrame, interactions: DataFrame) -> "Resamples":
+        """These draws, over another model's scores for the same patients."""
+        draws = never_broadcast(self.patients.select("patient_id", "draws"))
+        patients = patient_summaries(scored, interactions).join(draws, "patient_id")
+        return Resamples(patients, self.n_draws)
+
+    def by_resample(self) -> DataFrame:
+        """The report of each ``resample`` from 1, and as number 0 that of all patients."""
+        # A row without a patient keeps number 0 if there are none.
         nobody = literal_table(self.patients.sparkSession, [[[]]], "draws ARRAY<INT>")
         patients = self.patients.unionByName(nobody, allowMissingColumns=True)
         weights = F.posexplode(F.array_prepend("draws", 1)).alias("resample", "times")
-        reports = _report(patients.select("*", weights), ["resample"], times="times")
+        return _report(patients.select("*", weights), ["resample"], times="times")
+
+    def report(self) -> DataFrame:
+        """Each metric's value over all patients, and its mean and spread over the resamples."""
+        reports = self.by_resample()
         summaries = [
             F.struct(
                 F.lit(metric).alias("metric"),
@@ -176,3 +188,34 @@ def bootstrap(
 ) -> DataFrame:
     """The ``report`` of ``Resamples``."""
     return Resamples.of(scored, interactions, n_resamples, share, seed).report()
+
+
+def paired_bootstrap(
+    baseline: DataFrame, challenger: DataFrame, interactions: DataFrame, n_resamples: int
+) -> DataFrame:
+    """Per ``metric``: whether two models' scores for the same visits differ by more than chance.
+
+    Both meet the same resamples, so the luck of drawing easy patients cancels out. Beside each
+    model's value over all patients stand the mean and spread of the challenger's value less the
+    baseline's, and the numbers of resamples in which the challenger's is higher and lower.
+    """
+    drawn = Resamples.of(baseline, interactions, n_resamples)
+    metrics = [F.col(column).alias(metric) for metric, column in RESAMPLED_METRICS.items()]
+    sides = {"baseline": drawn, "challenger": drawn.of_same_patients(challenger, interactions)}
+    one, other = (
+        side.by_resample().unpivot("resample", metrics, "metric", name)
+        for name, side in sides.items()
+    )
+    difference = F.expr("if(resample > 0, challenger - baseline, NULL)")
+    return (
+        one.join(other, ["resample", "metric"])
+        .groupBy("metric")
+        .agg(
+            *(F.expr(f"max({name}) FILTER (WHERE resample = 0) AS {name}_value") for name in sides),
+            F.avg(difference).alias("difference_mean"),
+            F.stddev_pop(difference).alias("difference_std"),
+            F.count(difference).alias("n_resamples"),
+            F.count_if(difference > _ROUNDING).alias("n_higher"),
+            F.count_if(difference < -_ROUNDING).alias("n_lower"),
+        )
+    )

@@ -21,7 +21,7 @@ from stepflow.models.visit_inputs import (
     molecule_features,
     visit_inputs,
 )
-from stepflow.operators.evaluation import Resamples
+from stepflow.operators.evaluation import Resamples, paired_bootstrap
 from stepflow.operators.graphs import acyclic_graphs
 from stepflow.operators.review import EffectReview
 from stepflow.operators.splits import is_training_patient
@@ -34,6 +34,7 @@ from stepflow.sources.tables import read_table
 RECOMMENDER = "recommender"
 RECOMMENDATIONS = "recommendations"
 RECOMMENDER_TEST = "recommender_test"
+RECOMMENDER_COMPARISON = "recommender_comparison"
 RECOMMENDATION_COLUMNS = ("visit_id", "patient_id", "probabilities", "recommended")
 
 
@@ -194,6 +195,27 @@ def assess_recommender(folder: str, store: Store, model: str = RECOMMENDER) -> V
     return draft
 
 
+def compare_recommenders(
+    folder: str, store: Store, baseline: str, challenger: str, n_resamples: int = 50
+) -> Version:
+    """Publish the ``paired_bootstrap`` of two stored models as ``report``. Nothing is trained.
+
+    Only the patients in ``folder`` count who had no part in training or choosing either model.
+    """
+    versions = {name: store.open(name) for name in (baseline, challenger)}
+    one, other = (StoredRecommender.load(versions[name]) for name in (baseline, challenger))
+    visits = read_table(store.spark, folder, "patient_visits")
+    unseen = visits.where(one.is_unseen_patient() & other.is_unseen_patient())
+    scored = concurrently(
+        store.spark, lambda: one.score(unseen, folder), lambda: other.score(unseen, folder)
+    )
+    interactions = read_table(store.spark, folder, "drug_interactions")
+    with store.replace(RECOMMENDER_COMPARISON) as draft:
+        draft.notes.update({name: version.run_id for name, version in versions.items()})
+        draft.write("report", paired_bootstrap(*scored, interactions, n_resamples))
+    return draft
+
+
 def recommend(folder: str, store: Store, model: str = RECOMMENDER) -> Version:
     """Publish a stored model's ``recommendations`` for every visit in ``folder``."""
     with store.replace(RECOMMENDATIONS) as draft:

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from stepflow.models.recommender import VisitTraining, recommendations
 from stepflow.operators.evaluation import RESAMPLED_METRICS
 from stepflow.operators.joins import lookup
-from stepflow.plans.visit_runs import compare_runs, train_runs
+from stepflow.plans.visit_runs import compare_runs, model_output, train_runs
 from stepflow.plans.visit_training import (
     RECOMMENDATION_COLUMNS,
     assess_recommender,
+    compare_recommenders,
     train_recommender,
 )
 from stepflow.sources.store import Store
 
+_USUAL = VisitTraining(run_id=1, n_epochs=6, batch_size=100_000)
+_STRICT = replace(_USUAL, run_id=2, target_interaction_rate=0.03, interaction_coefficient=5.0)
+
 
 def visit_model_train(spark: SparkSession, folder: str) -> DataFrame:
     """Train and store the recommender on codes and history; recommend for the held-out visits."""
@@ -56,6 +60,12 @@ def visit_model_test(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_training_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Train with the usual and a stricter interaction goal, and compare them epoch by epoch."""
-    usual = VisitTraining(run_id=1, n_epochs=6, batch_size=100_000)
-    strict = replace(usual, run_id=2, target_interaction_rate=0.03, interaction_coefficient=5.0)
-    return compare_runs(train_runs(folder, Store.scratch(spark), [usual, strict]))
+    return compare_runs(train_runs(folder, Store.scratch(spark), [_USUAL, _STRICT]))
+
+
+def visit_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """What the stricter goal gains and costs on test patients, and how sure each difference is."""
+    store, runs = Store.scratch(spark), [_USUAL, _STRICT]
+    train_runs(folder, store, runs, test_share=Fraction(1, 2))
+    models = (model_output(run.run_id) for run in runs)
+    return compare_recommenders(folder, store, *models).table("report")

@@ -68,6 +68,7 @@ def test_the_visit_jobs(run, store, awkward, tmp_path):
     run("merge-deliveries", "--tables", awkward)
     run("visit-train", "--tables", awkward, "--n-epochs", 1, "--graphs", "--test-share", "1/2")
     run("visit-test", "--tables", awkward)
+    run("visit-compare", "recommender", "recommender", "--tables", awkward)
     run("recommend", "--tables", awkward)
     goals = ("--goal", 0.1, 2, "--goal", 0.2, 3, "--resume")
     run("visit-runs", "--tables", awkward, "--n-epochs", 1, "--batch-size", 50, *goals)
@@ -78,6 +79,8 @@ def test_the_visit_jobs(run, store, awkward, tmp_path):
 
     assert store.open("learned_graphs").table("graphs").count() == 3 * len(visits)
     assert store.open("recommender_run_1").document("setup")["target_interaction_rate"] == 0.2
+    with_itself = store.open("recommender_comparison").table("report").collect()
+    assert {(row.n_resamples, row.n_higher, row.n_lower) for row in with_itself} == {(50, 0, 0)}
     assert store.open("visit_table").has_table("relevance")
     for output, table in (
         ("recommendations",) * 2, ("previous_drugs", "visits"), ("visit_numbering", "result")

@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 
 from stepflow.models.minibatch import descend_in_batches
-from stepflow.models.recommender import VisitTraining
-from stepflow.operators.evaluation import evaluate
+from stepflow.models.recommender import VisitTraining, recommendations
+from stepflow.operators.evaluation import RESAMPLED_METRICS, evaluate
 from stepflow.operators.splits import is_training_patient
 from stepflow.plans import visit_runs, visit_training
 from stepflow.plans.visit_training import StoredRecommender
@@ -63,6 +63,23 @@ def measure_visit(listed: list[float], drugs: np.ndarray, interacting: set) -> d
     }
 
 
+def measure_visits(rows: pd.DataFrame, folder: str) -> pd.DataFrame:
+    pairs = run_sql("FROM drug_interactions", folder).to_pandas().to_numpy()
+    interacting = set(map(frozenset, pairs))
+    return pd.DataFrame(
+        measure_visit(*visit, interacting) for visit in zip(rows["probabilities"], rows["drugs"])
+    )
+
+
+def resampled(per_visit: pd.DataFrame, patient_ids: pd.Series, draws: np.ndarray) -> np.ndarray:
+    """``RESAMPLED_METRICS`` for each row of ``draws``, which has a column per ascending patient."""
+    by_patient = per_visit.groupby(patient_ids)
+    means, pooled = draws @ by_patient.mean() / draws[0].sum(), draws @ by_patient.sum()
+    ddi_rate = (pooled["n_interacting"] / pooled["n_pairs"]).fillna(0)
+    means = means.assign(ddi_rate=ddi_rate, med=pooled["n_drugs"] / pooled["n_visits"])
+    return means[["ja", "ddi_rate", "f1", "prauc", "med", "fp", "fn"]].to_numpy()
+
+
 def test_an_epoch_visits_each_filled_batch_once_and_descent_finds_the_optimum():
     targets = {0: [1.0, 3.0], 2: [2.0, 2.0]}
 
@@ -178,19 +195,11 @@ def test_means_and_spreads_follow_from_the_returned_rows(spark, medium_tables):
     rows = found.merge(visits, on=["visit_id", "patient_id"])
     assert len(rows) == len(found) == len(visits)
 
-    pairs = run_sql("FROM drug_interactions", medium_tables).to_pandas().to_numpy()
-    interacting = set(map(frozenset, pairs))
-    per_visit = pd.DataFrame(
-        measure_visit(*visit, interacting) for visit in zip(rows["probabilities"], rows["drugs"])
-    )
+    per_visit = measure_visits(rows, medium_tables)
     draws = np.stack(rows.groupby("patient_id")["draws"].first()).T
     assert draws.sum(axis=1).tolist() == [round(0.8 * len(tested))] * 10
     assert len(np.unique(draws, axis=0)) == 10 and draws.max() > 1
-    by_patient = per_visit.groupby(rows["patient_id"])
-    means, pooled = draws @ by_patient.mean() / draws[0].sum(), draws @ by_patient.sum()
-    ddi_rate = (pooled["n_interacting"] / pooled["n_pairs"]).fillna(0)
-    means = means.assign(ddi_rate=ddi_rate, med=pooled["n_drugs"] / pooled["n_visits"])
-    resamples = means[["ja", "ddi_rate", "f1", "prauc", "med", "fp", "fn"]].to_numpy()
+    resamples = resampled(per_visit, rows["patient_id"], draws)
     assert np.abs(np.stack(rows["round_means"]) - resamples.mean(axis=0)).max() < 1e-12
     assert np.abs(np.stack(rows["round_stds"]) - resamples.std(axis=0)).max() < 1e-12
 
@@ -199,6 +208,31 @@ def test_means_and_spreads_follow_from_the_returned_rows(spark, medium_tables):
     assert per_visit["prauc"].mean() > 1.3 * baseline
 
 
+def test_two_models_are_compared_on_the_same_draws(awkward, no_patients, store):
+    runs = [replace(SHORT, n_epochs=1), replace(SHORT, run_id=8, n_epochs=1, learning_rate=0.02)]
+    visit_runs.train_runs(awkward, store, runs, test_share=Fraction(1, 2))
+    names, full, drawn = [visit_runs.model_output(run.run_id) for run in runs], [], []
+    for name in names:
+        tested = visit_training.assess_recommender(awkward, store, name)
+        scored = recommendations(tested.table("visits")).select("visit_id", "probabilities")
+        rows = scored.toPandas().merge(visits_of(awkward, "held_out"))
+        draws = np.stack(tested.table("draws").orderBy("patient_id").toPandas()["draws"]).T
+        per_visit = measure_visits(rows, awkward)
+        full.append(resampled(per_visit, rows["patient_id"], np.ones_like(draws))[0])
+        drawn.append(resampled(per_visit, rows["patient_id"], draws))
+
+    stored = visit_training.compare_recommenders(awkward, store, *names, n_resamples=10)
+    report = {row.metric: row[1:] for row in stored.table("report").collect()}
+    differences = (drawn[1] - drawn[0]).round(12)
+    assert differences.any()
+    for metric, one, other, gaps in zip(RESAMPLED_METRICS, *full, differences.T):
+        expected = (one, other, gaps.mean(), gaps.std(), 10, (gaps > 0).sum(), (gaps < 0).sum())
+        assert report[metric] == pytest.approx(expected, abs=1e-9)
+
+    of_nobody = visit_training.compare_recommenders(no_patients, store, *names).table("report")
+    assert [row.n_resamples for row in of_nobody.collect()] == [0] * len(RESAMPLED_METRICS)
+
+
 def test_the_test_patients_codes_have_no_influence_on_the_model(awkward, store, tmp_path):
     tables, tested = awkward_tables(), first_half_of_held_out(awkward)
     other_codes = {"diag_codes": [1, 2], "proc_codes": [0], "med_codes": [3]}
