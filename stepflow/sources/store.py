@@ -75,8 +75,13 @@ class Version:
         return Buckets(*self.manifest["tables"][name]["buckets"])
 
     def bucketed_table(self, name: str) -> DataFrame:
-        """Such a table, scanned so that it meets others of the same layout without a shuffle."""
+        """Such a table, scanned so that it meets others of the same layout without a shuffle.
+
+        A table that was written or changed in another way has no buckets and is read plainly.
+        """
         entry = self.manifest["tables"][name]
+        if "buckets" not in entry:
+            return self.table(name)
         (part,), schema = entry["parts"], StructType.fromJson(entry["schema"])
         return self.buckets(name).read(self.spark, f"{self.folder}/{part}", schema)
 
