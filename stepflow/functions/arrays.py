@@ -16,10 +16,10 @@ def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
 
 
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of lists of doubles."""
+def to_lists(matrix: np.ndarray, element: pa.DataType = pa.float64()) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), pa.float64()))
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), element))
 
 
 def to_entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,3 +49,43 @@ def softplus(logits: np.ndarray) -> np.ndarray:
 def log_odds(successes: np.ndarray, trials: np.ndarray | float) -> np.ndarray:
     """The log odds of a frequency, kept finite by half an imagined case on either side."""
     return np.log((successes + 0.5) / (trials - successes + 0.5))
+
+
+def pack(batch: pa.RecordBatch) -> pa.Array:
+    """A batch as one compressed cell, which Spark moves without converting every list element."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="lz4")
+    options.use_threads = False
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return pa.array([sink.getvalue().to_pybytes()], pa.binary())
+
+
+def unpack(cell: bytes) -> pa.RecordBatch:
+    """The batch that ``pack`` made a cell of."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(cell, options=options).read_next_batch()
+
+
+class RowGroups:
+    """Small groups of a matrix's rows, as pairs of a group, which must ascend, and a member.
+
+    Groups are lined up by size, so one vector operation takes the nth member of all that have one.
+    The work grows with the number of pairs, and not with the height of the matrix.
+    """
+
+    def __init__(self, groups: np.ndarray, members: np.ndarray, n_groups: int):
+        self.sizes = np.bincount(groups, minlength=n_groups)
+        by_size = np.argsort(-self.sizes)
+        starts = (np.cumsum(self.sizes) - self.sizes)[by_size]
+        n_larger = (n_groups - np.cumsum(np.bincount(self.sizes))[:-1]).tolist()
+        self._nth_members = [members[starts[:n] + nth] for nth, n in enumerate(n_larger)]
+        self._places = np.empty_like(by_size)
+        self._places[by_size] = np.arange(n_groups)
+
+    def reduce(self, matrix: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+        """A row per group: its members' rows combined, starting from 0."""
+        combined = np.zeros((len(self.sizes), *matrix.shape[1:]))
+        for members in self._nth_members if combined.size else ():
+            so_far = combined[: len(members)]
+            combine(so_far, matrix.take(members, axis=0), out=so_far)
+        return combined.take(self._places, axis=0)

@@ -29,18 +29,25 @@ class Layers:
             self._hidden @ self._heads + self._direct @ weights["direct"] + weights["base"]
         )
 
-    def backward(self, slope: np.ndarray, curvature: np.ndarray) -> Weights:
-        """Each weight's gradient and Gauss-Newton curvature, from those of the outputs."""
+    def backward(self, slope: np.ndarray, curvature: np.ndarray | None = None) -> Weights:
+        """Each weight's gradient and, given that of the outputs, its Gauss-Newton curvature."""
         is_active = self._hidden > 0
-        at_hidden = (slope @ self._heads.T * is_active, curvature @ self._heads.T**2 * is_active)
+        at_outputs, at_hidden = [slope], [slope @ self._heads.T * is_active]
+        if curvature is not None:
+            at_outputs.append(curvature)
+            at_hidden.append(curvature @ self._heads.T**2 * is_active)
         return {
             "hidden": linear_backward(self._inputs, *at_hidden),
-            "heads": linear_backward(self._hidden, slope, curvature),
-            "direct": linear_backward(self._direct, slope, curvature),
-            "base": np.stack([slope.sum(axis=0), curvature.sum(axis=0)]),
+            "heads": linear_backward(self._hidden, *at_outputs),
+            "direct": linear_backward(self._direct, *at_outputs),
+            "base": np.stack([part.sum(axis=0) for part in at_outputs]),
         }
 
 
-def linear_backward(inputs: np.ndarray, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    """The gradient and the curvature of the matrix that ``inputs`` were multiplied by."""
+def linear_backward(
+    inputs: np.ndarray, slope: np.ndarray, curvature: np.ndarray | None = None
+) -> np.ndarray:
+    """The gradient and any curvature of the matrix that ``inputs`` were multiplied by."""
+    if curvature is None:
+        return (inputs.T @ slope)[None]
     return np.stack([inputs.T @ slope, (inputs * inputs).T @ curvature])

@@ -17,22 +17,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import KINDS
-from stepflow.functions.arrays import in_runs, log_odds, to_lists
+from stepflow.functions.arrays import in_runs, log_odds, to_flags, to_lists
 from stepflow.functions.numeric import sigmoid
 from stepflow.models import visit_network
 from stepflow.models.descent import Weights, descend
 from stepflow.models.minibatch import Progress, batch_number, descend_in_batches
 from stepflow.models.passes import Block, Blocks, Sums, add_up
-from stepflow.models.visit_inputs import VISIT_COST, unpack_visits
+from stepflow.models.visit_inputs import (
+    RUN,
+    VISIT_COST,
+    interaction_matrix,
+    unpack_visits,
+    visit_runs,
+)
 from stepflow.models.visit_network import InteractionGoal, VisitNetwork
-from stepflow.operators.evaluation import REPORT_METRICS, evaluate
+from stepflow.operators.evaluation import REPORT_METRICS, VISIT_MEASURES, evaluate, visit_measures
+from stepflow.operators.interactions import interacting_pairs
 from stepflow.operators.predictions import predicted_drugs
 from stepflow.operators.training_log import best_epochs
 from stepflow.sizing import require_model_size, task_count
 from stepflow.sources.tables import literal_table
 
-# Runs this short keep the intermediate arrays within the processor's cache.
-_RUN = 256
 # These weights overfit soonest, and get this many times the penalty.
 _PENALTY_FACTORS = {"Med.votes": 10, "hidden": 10, "heads": 10}
 
@@ -79,7 +84,7 @@ class Recommender:
         kept = inputs.select("visit_id", "patient_id", *carry, "targets").schema.toNullable()
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run in in_runs(batches, _RUN):
+            for run in in_runs(batches, RUN):
                 logits = VisitNetwork(self.weights, self.fixed, unpack_visits(run)).logits
                 yield run.select(kept.names).append_column("logits", to_lists(logits))
 
@@ -87,6 +92,23 @@ class Recommender:
         packed = F.expr("transform(logits, (logit, med_code) -> struct(logit, med_code)) AS scores")
         return scored.select(*kept.names, packed).withColumnRenamed("targets", "med_codes")
 
+    def measure(self, inputs: DataFrame, interactions: DataFrame) -> DataFrame:
+        """Score ``visit_inputs``, packed or not, for ``evaluation`` alone.
+
+        Each visit leaves its task as ids and ``VISIT_MEASURES`` instead of a score for every drug.
+        """
+        ids = ["visit_id", "patient_id"]
+        pairs = interaction_matrix(interacting_pairs(interactions), len(self.weights["base"]))
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in (run for batch in batches for run in visit_runs(batch)):
+                logits = VisitNetwork(self.weights, self.fixed, unpack_visits(run)).logits
+                measures = visit_measures(logits, to_flags(run["targets"], len(pairs)) > 0, pairs)
+                yield pa.record_batch({name: run[name].cast("int64") for name in ids} | measures)
+
+        columns = dict.fromkeys(ids, "BIGINT") | VISIT_MEASURES
+        return inputs.mapInArrow(apply, ", ".join(map(" ".join, columns.items())))
+
 
 def recommendations(scored: DataFrame) -> DataFrame:
     """Add ``probabilities`` in drug order and the ascending ``recommended`` drugs."""
@@ -115,7 +137,7 @@ def train_epochs(
     rows = rows.repartition(task_count(spark, n_rows, ceil(VISIT_COST / n_batches)))
 
     def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
-        return map(unpack_visits, in_runs([batch], _RUN))
+        return map(unpack_visits, visit_runs(batch))
 
     def count_drugs(runs: Iterator[Block]) -> Sums:
         return add_up({"drugs": np.bincount(run["targets"][1], minlength=n_drugs)} for run in runs)

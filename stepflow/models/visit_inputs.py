@@ -1,6 +1,7 @@
 """What the visit recommender reads: a row per visit, and fixed features per code."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import CODE_LISTS, KINDS, SOURCE_KINDS, VISIT_ORDER
-from stepflow.functions.arrays import to_entries, to_matrix
+from stepflow.functions.arrays import in_runs, pack, to_entries, to_lists, to_matrix, unpack
 from stepflow.functions.codes import code_set, known_codes
 from stepflow.models.descent import Weights
 from stepflow.models.passes import Block
 from stepflow.models.visit_history import with_history
-from stepflow.models.visit_network import N_ROLES
+from stepflow.models.visit_network import N_ROLES, nudge_signs
 from stepflow.operators import molecules
 from stepflow.operators.graphs import ISOLATED, described_nodes
 from stepflow.operators.ordering import PIECE_COLUMNS, OrderedRows, position, previous_value
@@ -23,6 +24,10 @@ from stepflow.sources.scratch import materialize
 
 # Running the network on a visit costs about as much as sorting this many rows.
 VISIT_COST = 40
+# Runs this short keep the intermediate arrays within the processor's cache.
+RUN = 512
+
+_VISITS_PER_CELL = 4096
 
 
 def visit_inputs(
@@ -59,7 +64,40 @@ def visit_inputs(
 def unpack_visits(batch: pa.RecordBatch) -> Block:
     """Rows of ``visit_inputs`` as the arrays that ``visit_network`` takes."""
     lists = {name: to_entries(batch[name]) for name in (*KINDS, "targets")}
-    return lists | {"history": to_matrix(batch["history"], len(batch["history"][0]))}
+    per_drug = {"history", "nudge_signs"}.intersection(batch.schema.names)
+    return lists | {name: to_matrix(batch[name], len(batch["history"][0])) for name in per_drug}
+
+
+def pack_visits(inputs: DataFrame, fixed: Weights, by: Sequence[str] = ()) -> DataFrame:
+    """``visit_inputs`` with their ``nudge_signs``, for many passes: thousands to a ``packed`` cell.
+
+    The visits of a cell agree in the integer columns ``by``, by which tasks should be sorted.
+    """
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = {int(at) + 1 for name in by for at in np.flatnonzero(np.diff(batch[name]))}
+            alike = (batch[start:end] for start, end in pairwise([0, *sorted(cuts), len(batch)]))
+            for visits in in_runs(alike, _VISITS_PER_CELL):
+                signs = [nudge_signs(fixed, unpack_visits(run)) for run in in_runs([visits], RUN)]
+                visits = visits.append_column("nudge_signs", to_lists(np.vstack(signs), pa.int8()))
+                keys = {name: visits[name][:1] for name in by}
+                yield pa.record_batch(keys | {"packed": pack(visits.drop_columns(by))})
+
+    rows = inputs.select("visit_id", "patient_id", *by, *KINDS, "targets", "history")
+    return rows.mapInArrow(fill, rows.select(*by).schema.toNullable().add("packed", "binary"))
+
+
+def packed_runs(cells: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    """The visits in cells of ``pack_visits``, in runs for the network."""
+    return in_runs(map(unpack, cells), RUN)
+
+
+def visit_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The visits in rows of either ``visit_inputs`` or ``pack_visits``, in runs for the network."""
+    if "packed" in batch.schema.names:
+        return packed_runs(cell.as_buffer() for cell in batch["packed"])
+    return in_runs([batch], RUN)
 
 
 def _with_roles(visits: DataFrame, kind_graphs: DataFrame | None) -> DataFrame:

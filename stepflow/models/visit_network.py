@@ -8,15 +8,16 @@ learned weight, so it is computed once, and then every visit can be scored on it
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from stepflow.domain import KINDS, SOURCE_KINDS
-from stepflow.functions.arrays import sigmoid, softplus
+from stepflow.functions.arrays import RowGroups, sigmoid
 from stepflow.models.descent import Weights
 from stepflow.models.layers import Layers, initial_layers
 from stepflow.models.passes import Block, Sums
-from stepflow.operators.interactions import PENALTY_SCALE
+from stepflow.operators.interactions import PENALTY_SCALE, count_flagged_interactions
 from stepflow.operators.losses import (
     INTERACTION_COEFFICIENT,
     LOG_LOSS_WEIGHT,
@@ -29,6 +30,8 @@ N_ROLES = 4
 # The inputs of these weights rise and fall together, so their joint curvature is many times that
 # of each alone. Saying so speeds up the descent and doesn't move its goal.
 _CURVATURE_FACTORS = {"hidden": 32, "heads": 32, "Med.votes": 8}
+# For a code in more than this share of the visits, a matrix product beats adding up their rows.
+_COMMON_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -51,21 +54,54 @@ def initial_weights(
 
 
 class Codes:
-    """One kind's codes in some visits, as flags over only those codes that occur."""
+    """One kind's codes in some visits; ``used`` lists those that occur."""
 
     def __init__(self, kind: str, fixed: Weights, visits: Block):
         self.rows, tokens = visits[kind]
-        self.codes, roles = np.divmod(tokens, N_ROLES)
-        self.used, columns = np.unique(self.codes, return_inverse=True)
-        self.flags = np.zeros((len(visits["history"]), len(self.used)))
-        self.flags[self.rows, columns] = 1
-
-        n_codes = self.flags.sum(axis=1, keepdims=True)
-        is_blank = self.flags @ fixed[f"{kind}.is_linked"][self.used, None] == 0
-        pooled = self.flags @ fixed[f"{kind}.features"][self.used]
-        pooled += is_blank * n_codes * fixed[f"{kind}.fallback"]
+        self.codes, roles = np.divmod(tokens.astype(np.intp), N_ROLES)
+        self._n_visits, self._counts = len(visits["history"]), np.bincount(self.codes)
+        self.used = np.flatnonzero(self._counts)
+        self.by_visit = RowGroups(self.rows, self.codes, self._n_visits)
+
+        n_codes = self.by_visit.sizes[:, None]
+        n_linked = np.bincount(self.rows, fixed[f"{kind}.is_linked"][self.codes], self._n_visits)
+        pooled = self.by_visit.reduce(fixed[f"{kind}.features"])
+        pooled[n_linked == 0] += n_codes[n_linked == 0] * fixed[f"{kind}.fallback"]
         by_role = np.bincount(self.rows * N_ROLES + roles, minlength=len(n_codes) * N_ROLES)
-        self.summary = np.hstack([pooled, by_role.reshape(-1, N_ROLES)]) / np.maximum(n_codes, 1)
+        self.summary = np.hstack([pooled, by_role.reshape(-1, N_ROLES)]) / np.maximum(n_codes, 1.0)
+
+    @property
+    def flags(self) -> np.ndarray:
+        """A row per visit with a flag for each code of ``used``."""
+        return self._flags(self._counts > 0)
+
+    def add_by_code(self, totals: Iterable[np.ndarray], by_visit: Iterable[np.ndarray]) -> None:
+        """For each pair of matrices, add to a code's total the rows of the visits that have it."""
+        is_common = self._counts > _COMMON_SHARE * self._n_visits
+        common, flags = np.flatnonzero(is_common), self._flags(is_common)
+        rare, of_rare = self.used[~is_common[self.used]], ~is_common[self.codes]
+        pairs = np.sort(self.codes[of_rare] * self._n_visits + self.rows[of_rare])
+        groups = np.repeat(np.arange(len(rare)), self._counts[rare])
+        by_code = RowGroups(groups, pairs % self._n_visits, len(rare))
+        for total, rows in zip(totals, by_visit):
+            total[common] += flags.T @ rows
+            total[rare] += by_code.reduce(rows)
+
+    def _flags(self, is_wanted: np.ndarray) -> np.ndarray:
+        flags, wanted = np.zeros((self._n_visits, is_wanted.sum())), is_wanted[self.codes]
+        flags[self.rows[wanted], np.cumsum(is_wanted)[self.codes[wanted]] - 1] = 1
+        return flags
+
+
+def nudge_signs(fixed: Weights, visits: Block) -> np.ndarray:
+    """By visit and drug, which way the effect review moves the logit. No weight changes that."""
+    strongest = []
+    for kind in SOURCE_KINDS:
+        (rows, tokens), effects = visits[kind], fixed[f"{kind}.effects"]
+        codes = tokens // N_ROLES
+        strongest.append(strongest_effects(effects, rows, codes, len(visits["history"])))
+    is_weak, is_strong = classify_effects(*strongest, fixed["limits"])
+    return (is_strong & ~is_weak).astype(np.int8) - is_weak
 
 
 class VisitNetwork:
@@ -76,79 +112,86 @@ class VisitNetwork:
         self._codes = {kind: Codes(kind, fixed, visits) for kind in KINDS}
         summaries = (codes.summary for codes in self._codes.values())
         self._layers = Layers(weights, np.hstack([history, *summaries]))
-        self._given = np.stack([np.zeros_like(history), history])
-        self._given[0][:, self._codes["Med"].used] = self._codes["Med"].flags
-
-        votes = sum(c.flags @ weights[f"{kind}.votes"][c.used] for kind, c in self._codes.items())
-        repeats = (weights["repeat"][:, None] * self._given).sum(axis=0)
-        strongest = [
-            strongest_effects(fixed[f"{kind}.effects"], codes.rows, codes.codes, len(history))
-            for kind, codes in self._codes.items()
-            if kind in SOURCE_KINDS
-        ]
-        is_weak, is_strong = classify_effects(*strongest, fixed["limits"])
-        nudge = np.where(is_weak, -NUDGE, is_strong * NUDGE)
-        self.logits = self._layers.outputs + votes + repeats + nudge
-
-    def backward(self, slope: np.ndarray, curvature: np.ndarray, sums: Sums) -> None:
-        """Add each weight's gradient and curvature to ``sums``; of the votes only rows in use."""
-        both = np.stack([slope, curvature])
+        self._given = np.zeros_like(history), history
+        self._given[0][self._codes["Med"].rows, self._codes["Med"].codes] = 1
+
+        signs = visits["nudge_signs"] if "nudge_signs" in visits else nudge_signs(fixed, visits)
+        self.logits = self._layers.outputs + NUDGE * signs
+        for kind, codes in self._codes.items():
+            self.logits += codes.by_visit.reduce(weights[f"{kind}.votes"])
+        for repeat, given in zip(weights["repeat"], self._given):
+            self.logits += repeat * given
+
+    @cached_property
+    def probabilities(self) -> np.ndarray:
+        return sigmoid(self.logits)
+
+    def backward(self, slope: np.ndarray, curvature: np.ndarray | None, sums: Sums) -> None:
+        """Add each weight's gradient and any curvature to ``sums``; of votes only rows in use."""
         for name, part in self._layers.backward(slope, curvature).items():
             sums[name] += part
+        at_outputs = [slope] if curvature is None else [slope, curvature]
         for kind, codes in self._codes.items():
-            sums[f"{kind}.votes"][:, codes.used] += codes.flags.T @ both
-        sums["repeat"][0] += (self._given * slope).sum(axis=1)
-        sums["repeat"][1] += (self._given**2 * curvature).sum(axis=1)
+            codes.add_by_code(sums[f"{kind}.votes"], at_outputs)
+        for no, given in enumerate(self._given):
+            sums["repeat"][0, no] += np.einsum("vd,vd->d", given, slope)
+            if curvature is not None:
+                sums["repeat"][1, no] += np.einsum("vd,vd->d", given * given, curvature)
 
 
 def objective(
-    logits: np.ndarray, truth: np.ndarray, interactions: np.ndarray, goal: InteractionGoal
+    logits: np.ndarray,
+    truth: np.ndarray,
+    interactions: np.ndarray,
+    goal: InteractionGoal,
+    probabilities: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per visit the loss of ``losses.training_objective``, the penalty, and the loss's gradient."""
-    n_drugs = max(logits.shape[1], 1)
-    p, n_true = sigmoid(logits), truth.sum(axis=1, keepdims=True)
-    margin_slope = (n_true * (1 - truth) - (n_drugs - n_true) * truth) / n_drugs
-    log_loss = (softplus(logits) - truth * logits).sum(axis=1) / n_drugs
-    base_loss = (
-        LOG_LOSS_WEIGHT * log_loss + MARGIN_WEIGHT * (margin_slope * (p - truth)).sum(axis=1)
-    )
+    n_drugs, n_true = max(logits.shape[1], 1), truth.sum(axis=1, keepdims=True)
+    p = sigmoid(logits) if probabilities is None else probabilities
+    against, miss, margin_slope = 1 - p, p - truth, n_true / n_drugs - truth
+    softplus = np.maximum(logits, 0) - np.log(np.maximum(p, against))
+    log_loss = (softplus.sum(axis=1) - np.vecdot(truth, logits)) / n_drugs
+    base_loss = LOG_LOSS_WEIGHT * log_loss + MARGIN_WEIGHT * np.vecdot(margin_slope, miss)
 
     both_ways = interactions + interactions.T
-    penalty_slope = PENALTY_SCALE * p @ both_ways
-    penalty = (penalty_slope * p).sum(axis=1) / 2
+    penalty_slope = p @ (PENALTY_SCALE * both_ways)
+    penalty = np.vecdot(penalty_slope, p) / 2
 
-    predicted = (logits >= 0).astype(logits.dtype)
-    n_predicted = predicted.sum(axis=1, dtype=float)
-    n_interacting = (predicted @ np.triu(np.sign(both_ways), 1) * predicted).sum(axis=1)
-    rate = n_interacting / np.maximum(n_predicted * (n_predicted - 1) / 2, 1)
+    _, n_pairs, n_interacting = count_flagged_interactions(logits >= 0, interactions)
+    rate = n_interacting / np.maximum(n_pairs, 1)
     beta = np.exp(np.minimum(goal.coefficient * (1 - rate / goal.target_rate), 0))
 
-    on_accuracy = (
-        LOG_LOSS_WEIGHT * (p - truth) / n_drugs + MARGIN_WEIGHT * margin_slope * p * (1 - p)
-    )
-    gradient = beta[:, None] * on_accuracy + (1 - beta[:, None]) * penalty_slope * p * (1 - p)
+    gradient = MARGIN_WEIGHT * beta[:, None] * margin_slope + (1 - beta[:, None]) * penalty_slope
+    gradient *= p
+    gradient *= against
+    gradient += LOG_LOSS_WEIGHT / n_drugs * beta[:, None] * miss
     return beta * base_loss + (1 - beta) * penalty, penalty, gradient
 
 
 def backpropagate(
-    weights: Weights, fixed: Weights, goal: InteractionGoal, runs: Iterable[Block]
+    weights: Weights,
+    fixed: Weights,
+    goal: InteractionGoal,
+    runs: Iterable[Block],
+    with_curvature: bool = True,
 ) -> Sums:
     """The summed losses and Jaccard of visits, with each weight's gradient and curvature."""
-    sums = {name: np.zeros((2, *value.shape)) for name, value in weights.items()}
+    sums = {name: np.zeros((1 + with_curvature, *value.shape)) for name, value in weights.items()}
     sums |= {"n_rows": 0, "loss": 0.0, "ddi_loss": 0.0, "ja": 0.0}
     for visits in runs:
         network = VisitNetwork(weights, fixed, visits)
-        truth = np.zeros_like(network.logits)
+        truth, p = np.zeros_like(network.logits), network.probabilities
         truth[visits["targets"]] = 1
-        loss, penalty, slope = objective(network.logits, truth, fixed["interactions"], goal)
-        p = sigmoid(network.logits)
-        network.backward(slope, p * (1 - p) / max(truth.shape[1], 1), sums)
+        loss, penalty, slope = objective(network.logits, truth, fixed["interactions"], goal, p)
+        curvature = p * (1 - p) / max(truth.shape[1], 1) if with_curvature else None
+        network.backward(slope, curvature, sums)
         sums["n_rows"] += len(truth)
         sums["loss"] += loss.sum()
         sums["ddi_loss"] += penalty.sum()
-        predicted = network.logits >= 0
-        n_either = np.maximum(predicted, truth).sum(axis=1)
-        sums["ja"] += ((predicted * truth).sum(axis=1) / np.maximum(n_either, 1)).sum()
+        predicted, is_true = network.logits >= 0, truth > 0
+        n_either = (predicted | is_true).sum(axis=1)
+        sums["ja"] += ((predicted & is_true).sum(axis=1) / np.maximum(n_either, 1)).sum()
     for name, factor in _CURVATURE_FACTORS.items():
-        sums[name][1] *= factor
+        sums[name][1:] *= factor
     return sums

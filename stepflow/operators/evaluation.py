@@ -3,18 +3,22 @@
 Accuracy is averaged over a patient's visits and then over patients, so that every patient weighs
 the same. The interaction rate and the number of drugs are pooled over all visits. Both steps are
 plain sums, which Spark combines before the shuffle, so a dominant patient makes no large task.
+
+Scored visits bring either their ``scores`` or, from a model that measures them as it scores, the
+``VISIT_MEASURES`` of those.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.functions.numeric import ratio, total
-from stepflow.operators.interactions import count_interactions
+from stepflow.operators.interactions import count_flagged_interactions, count_interactions
 from stepflow.operators.ordering import number_rows
-from stepflow.operators.visit_metrics import measure_visits
+from stepflow.operators.visit_metrics import measure_logits, measure_visits
 from stepflow.sizing import never_broadcast
 from stepflow.sources.scratch import materialize
 from stepflow.sources.tables import literal_table
@@ -29,6 +33,9 @@ _AVERAGED = {
     "avg_fp": "fp_rate",
     "avg_fn": "fn_rate",
 }
+_POOLED = ("n_drugs", "n_pairs", "n_interacting")
+# All that reports need of a visit, with the types.
+VISIT_MEASURES = dict.fromkeys(_AVERAGED.values(), "DOUBLE") | dict.fromkeys(_POOLED, "BIGINT")
 REPORT_METRICS = (
     "ddi_rate", "ja", "prauc", "avg_p", "avg_r", "avg_f1", "avg_med", "avg_fp", "avg_fn"
 )
@@ -46,21 +53,29 @@ RESAMPLED_METRICS = {
 _ROUNDING = 1e-12
 
 
+def visit_measures(
+    logits: np.ndarray, is_true: np.ndarray, interactions: np.ndarray
+) -> dict[str, np.ndarray]:
+    """``VISIT_MEASURES`` inside a task, from matrices with a column per drug."""
+    measures = measure_logits(logits, is_true)
+    measures.update(zip(_POOLED, count_flagged_interactions(measures["predicted"], interactions)))
+    return {name: measures[name] for name in VISIT_MEASURES}
+
+
 def patient_summaries(
     scored: DataFrame, interactions: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per patient the mean accuracy metrics and the counts that are pooled."""
-    visits = measure_visits(scored).select(
-        *by, "visit_id", "patient_id", *_AVERAGED.values(), "predicted"
-    )
-    return (
-        count_interactions(visits, "predicted", interactions)
-        .groupBy(*by, "patient_id")
-        .agg(
-            F.count("*").alias("n_visits"),
-            *[F.avg(metric).alias(name) for name, metric in _AVERAGED.items()],
-            *[F.sum(name).alias(name) for name in ("n_drugs", "n_pairs", "n_interacting")],
+    measured = scored
+    if "scores" in scored.columns:
+        visits = measure_visits(scored).select(
+            *by, "visit_id", "patient_id", *_AVERAGED.values(), "predicted"
         )
+        measured = count_interactions(visits, "predicted", interactions)
+    return measured.groupBy(*by, "patient_id").agg(
+        F.count("*").alias("n_visits"),
+        *[F.avg(metric).alias(name) for name, metric in _AVERAGED.items()],
+        *[F.sum(name).alias(name) for name in _POOLED],
     )
 
 

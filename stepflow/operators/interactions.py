@@ -4,6 +4,7 @@ The pairs of a set are never listed. Each drug is joined to the array of its par
 intersected with the set, and the number of all pairs follows from the set's size.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,18 @@ def count_interactions(sets: DataFrame, drugs: str, interactions: DataFrame) ->
     )
 
 
+def count_flagged_interactions(
+    flags: np.ndarray, interactions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``count_interactions`` inside a task, for sets as rows of flags and a matrix of pairs."""
+    interacts = (interactions > 0) | (interactions > 0).T
+    np.fill_diagonal(interacts, False)
+    # Single precision counts one drug's partners exactly.
+    members, n_drugs = flags.astype(np.float32), flags.sum(axis=1)
+    n_ends = (members @ interacts.astype(np.float32) * members).sum(axis=1, dtype=np.int64)
+    return n_drugs, n_drugs * (n_drugs - 1) // 2, n_ends // 2
+
+
 def pooled_interaction_rate(sets: DataFrame, drugs: str, interactions: DataFrame) -> DataFrame:
     """One row: ``n_visits``, ``avg_med``, ``n_pairs``, ``n_interacting`` and ``ddi_rate``."""
     pairs_of_set = F.expr(f"if(is_first, size({drugs}) * (size({drugs}) - 1L) div 2, 0)")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import SOURCE_KINDS
-from stepflow.functions.arrays import to_entries, to_lists
+from stepflow.functions.arrays import RowGroups, to_entries, to_lists
 from stepflow.functions.codes import by_kind, code_set, known_codes
 from stepflow.operators.cooccurrence import (
     CELL_KEY,
@@ -40,12 +40,7 @@ def strongest_effects(
     matrix: np.ndarray, rows: np.ndarray, codes: np.ndarray, n_rows: int
 ) -> np.ndarray:
     """Per visit and drug the largest effect, at least 0, of its codes; ``rows`` must ascend."""
-    strongest = np.zeros((n_rows, matrix.shape[1]))
-    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    for nth in range(place.max(initial=-1) + 1):
-        visits = rows[place == nth]
-        strongest[visits] = np.maximum(strongest[visits], matrix[codes[place == nth]])
-    return strongest
+    return RowGroups(rows, codes, n_rows).reduce(matrix, np.maximum)
 
 
 def classify_effects(

@@ -6,6 +6,7 @@ The input is ``predictions.scored_visits``. Only a visit's scored drugs count: o
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +78,46 @@ def measure_visits(scored: DataFrame) -> DataFrame:
     )
 
 
+def measure_logits(logits: np.ndarray, is_true: np.ndarray) -> dict[str, np.ndarray]:
+    """What reports need of ``measure_visits``, inside a task that holds every drug's logit.
+
+    Both matrices, and ``predicted`` in the result, have a row per visit and a column per drug.
+    """
+    # Spark ranks NaN above all numbers.
+    logits = np.fmin(logits, np.inf)
+    predicted, (n_visits, n_drugs) = logits >= 0, logits.shape
+    cells = np.flatnonzero(is_true)
+    visits, true_logits = cells // max(n_drugs, 1), logits.take(cells)
+    n_true, n_predicted = np.bincount(visits, minlength=n_visits), predicted.sum(axis=1)
+    tp = np.bincount(visits[true_logits >= 0], minlength=n_visits)
+
+    # A drug's rank is the number of logits that are at least its own, so ties share the last.
+    offsets = visits * (n_drugs + 1)
+    ranked = np.sort(offsets + n_drugs - _count_below(np.sort(logits), visits, true_logits))
+    among_true = np.searchsorted(ranked, ranked, "right") - (np.cumsum(n_true) - n_true)[visits]
+    precisions = np.bincount(visits, among_true / (ranked - offsets), n_visits)
+    ratios = {
+        "set_precision": (tp, n_predicted),
+        "set_recall": (tp, n_true),
+        "f1": (2 * tp, n_predicted + n_true),
+        "jaccard": (tp, n_predicted + n_true - tp),
+        "fp_rate": (n_predicted - tp, n_drugs - n_true),
+        "fn_rate": (n_true - tp, n_true),
+        "average_precision": (precisions, n_true),
+    }
+    metrics = {name: part / np.maximum(whole, 1) for name, (part, whole) in ratios.items()}
+    return metrics | {"predicted": predicted}
+
+
+def _count_below(ascending: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For values that each occur in their sorted row, the number of smaller ones, by bisection."""
+    width = ascending.shape[1]
+    place, last = rows * width, (rows + 1) * width - 1
+    for bit in reversed(range(width.bit_length())):
+        place += (ascending.take(np.minimum(place + (1 << bit) - 1, last)) < values) << bit
+    return place - rows * width
+
+
 def roc_auc_per_patient(scored: DataFrame) -> DataFrame:
     """Per patient the mean chance that a prescribed drug outscores another, ties counting half.
 

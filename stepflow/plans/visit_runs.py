@@ -21,12 +21,14 @@ from pyspark.sql.types import StructType
 from stepflow.models.descent import Weights, weights_from_table, weights_table
 from stepflow.models.minibatch import Progress
 from stepflow.models.recommender import Recommender, VisitTraining, train_epochs
+from stepflow.models.visit_inputs import pack_visits
 from stepflow.operators import training_log
 from stepflow.operators.evaluation import evaluate_groups
 from stepflow.plans.molecule_matrices import MOLECULE_RELEVANCE, molecule_folder
 from stepflow.plans.visit_training import RECOMMENDER, TrainingData
 from stepflow.session import concurrently
 from stepflow.sources.schemas import SCHEMAS
+from stepflow.sources.scratch import materialize
 from stepflow.sources.store import Draft, Store, Version
 from stepflow.sources.tables import fingerprint, literal_table, table_path
 
@@ -65,8 +67,13 @@ def train_runs(
     data = TrainingData.prepare(folder, store, use_graphs, test_share)
     log = _RunLog(store, runs, _origin(folder, store, use_graphs, test_share), resume)
 
+    def packed(visits: DataFrame) -> DataFrame:
+        return materialize(pack_visits(visits, data.fixed))
+
+    sides = concurrently(store.spark, lambda: packed(data.training), lambda: packed(data.held_out))
+
     def train(settings: VisitTraining) -> None:
-        end = _train_run(data, settings, log.resumed.get(settings.run_id), log.add)
+        end = _train_run(data, sides, settings, log.resumed.get(settings.run_id), log.add)
         with store.replace(model_output(settings.run_id)) as draft:
             data.describe(Recommender(end.best_weights, data.fixed), settings).save(draft)
             draft.write_document("best_epoch", end.best_epoch)
@@ -180,6 +187,7 @@ def _origin(folder: str, store: Store, use_graphs: bool, test_share: Fraction) -
 
 def _train_run(
     data: TrainingData,
+    sides: Sequence[DataFrame],
     settings: VisitTraining,
     reached: _Checkpoint | None,
     record: Callable[[dict, _Checkpoint], None],
@@ -191,7 +199,8 @@ def _train_run(
 
     def judge(epoch_no: int, model: Recommender, means: dict) -> None:
         nonlocal reached
-        epoch = {"run_id": settings.run_id, "epoch_no": epoch_no, **_measure(model, data)}
+        measured = _measure(model, sides, data.interactions)
+        epoch = {"run_id": settings.run_id, "epoch_no": epoch_no, **measured}
         best, to_beat = (model.weights, epoch), merit(reached.best_epoch) if reached else 0.0
         if to_beat and merit(epoch) <= to_beat:
             best = reached.best_weights, reached.best_epoch
@@ -212,11 +221,14 @@ def _train_run(
     return reached
 
 
-def _measure(model: Recommender, data: TrainingData) -> dict[str, float]:
-    """The held-out patients' report and the training patients' ``train_ja``, from one job."""
-    sides = data.training.withColumn("trains", F.lit(True))
-    sides = sides.union(data.held_out.withColumn("trains", F.lit(False)))
-    reports = evaluate_groups(model.score(sides, carry=["trains"]), data.interactions, ["trains"])
+def _measure(
+    model: Recommender, sides: Sequence[DataFrame], interactions: DataFrame
+) -> dict[str, float]:
+    """The training patients' ``train_ja`` and the held-out patients' report, from one job."""
+    training, held_out = (model.measure(side, interactions) for side in sides)
+    visits = training.withColumn("trains", F.lit(True))
+    visits = visits.union(held_out.withColumn("trains", F.lit(False)))
+    reports = evaluate_groups(visits, interactions, ["trains"])
     measured = {}
     for report in (row.asDict() for row in reports.collect()):
         measured |= {"train_ja": report["ja"]} if report.pop("trains") else report

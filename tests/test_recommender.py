@@ -12,7 +12,7 @@ from stepflow.models.passes import add_up
 from stepflow.models.recommender import Recommender, VisitTraining, recommendations, train_epochs
 from stepflow.models.visit_network import InteractionGoal
 from stepflow.operators import training_log
-from stepflow.operators.evaluation import REPORT_METRICS, evaluate
+from stepflow.operators.evaluation import REPORT_METRICS, evaluate, patient_summaries
 from stepflow.operators.graphs import acyclic_graphs, node_roles
 from stepflow.operators.losses import training_objective
 from stepflow.operators.ordering import OrderedRows
@@ -284,3 +284,28 @@ def test_the_bootstrap_centres_on_the_report_of_patients_who_played_no_part(
     ).items():
         assert row["full_value"] == pytest.approx(report["avg_med" if metric == "med" else metric])
         assert abs(row["round_mean"] - row["full_value"]) <= 2 * row["round_std"]
+
+
+@pytest.mark.parametrize("scale", [1, 0])
+def test_a_model_measures_packed_visits_as_the_report_measures_their_scores(tables, model, scale):
+    # Without weights the logits are just the nudges, so most of them tie.
+    model = Recommender({name: scale * value for name, value in model.weights.items()}, model.fixed)
+    inputs, pairs = inputs_of(tables), tables["drug_interactions"]
+    packed = visit_inputs.pack_visits(inputs, model.fixed)
+    assert packed.count() < inputs.count() / 4
+    expected = rows_of(patient_summaries(model.score(inputs), pairs))
+    for visits in (inputs, packed):
+        assert_same_rows(rows_of(patient_summaries(model.measure(visits, pairs), pairs)), expected)
+
+
+def test_sums_over_rare_and_common_codes_equal_the_products_with_all_flags():
+    random, sizes = np.random.default_rng(0), dict.fromkeys(SIZES, 500)
+    flags = random.random((200, 500)) < 0.6 / np.arange(1, 501)
+    rows, numbers = np.nonzero(flags)
+    visits = {"Diag": (rows, numbers * visit_network.N_ROLES), "history": np.zeros((200, 3))}
+    codes = visit_network.Codes("Diag", visit_inputs.blank_features(sizes), visits)
+    votes, slopes = random.normal(size=(500, 3)), random.normal(size=(2, 200, 3))
+    totals = np.ones((2, 500, 3))
+    codes.add_by_code(totals, slopes)
+    assert totals == pytest.approx(1 + flags.T @ slopes)
+    assert codes.by_visit.reduce(votes) == pytest.approx(flags @ votes)
