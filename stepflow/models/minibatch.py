@@ -1,13 +1,15 @@
 """Training on mini-batches whose members don't depend on how the rows lie.
 
-A row's batch follows from the hash of its key. Each batch is one Spark job that sums the exact
+A row's batch follows from the hash of its key. For each batch, Spark sums the exact
 gradient of its rows, followed by one step of Adam (Kingma and Ba, 2015). So the model is the same
 on any cluster and in any order of rows, up to rounding.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import islice, repeat
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column
@@ -56,32 +58,55 @@ class Progress:
         return Progress(weights, means, squares, n_steps, self.n_epochs)
 
 
+# The progress within an epoch, and the figures of the epoch's batches so far.
+Epoch = tuple[Progress, list[dict[str, float]]]
+
+
+def fold_by_number(
+    epoch: Epoch, batches: Sequence[int], measure: Callable, update: Callable
+) -> Epoch:
+    """Take the steps in this process, for a ``measure`` that finds a batch by its number."""
+    for batch in batches:
+        epoch = update(epoch, measure(epoch, batch))
+    return epoch
+
+
 def descend_in_batches(
-    measure: Callable[[Weights, int], Sums],
+    measure: Callable[[Weights, Any], Sums],
     start: Weights,
     decay: dict[str, float],
     n_batches: int,
     learning_rate: float,
     seed: int,
     progress: Progress | None = None,
-) -> Iterator[tuple[Progress, list[dict[str, float]]]]:
+    fold: Callable[[Epoch, Sequence[int], Callable, Callable], Epoch] = fold_by_number,
+) -> Iterator[Epoch]:
     """After every epoch, without end: the progress, and each batch's ``n_rows`` and mean losses.
 
-    ``measure`` sums over one batch what ``descend`` needs of all rows. An epoch takes the batches
-    in a new order and skips empty ones. ``decay`` is, per row, the pull of weights to their start.
+    ``measure`` sums over one batch what ``descend`` needs of all rows, though no curvature is used.
+    ``fold``, such as ``StoredBatches.fold``, hands it the batches. An epoch takes them in a new
+    order and skips empty ones. ``decay`` is, per row, the pull of weights to their start.
     Given the ``progress`` of an earlier descent, this one yields the epochs that would have come.
     """
     progress, random = progress or Progress.at(start), np.random.default_rng(seed)
+    look, step = partial(_look, measure), partial(_step, start, decay, learning_rate)
     for order in islice(map(random.permutation, repeat(n_batches)), progress.n_epochs, None):
-        batches = []
-        for batch in order.tolist():
-            weights = progress.weights
-            sums = measure(weights, batch)
-            if n_rows := sums.pop("n_rows", 0):
-                pull = {name: decay[name] * (weights[name] - start[name]) for name in start}
-                gradient = {name: sums.pop(name)[0] / n_rows + pull[name] for name in start}
-                progress = progress.step(gradient, learning_rate)
-                means = {name: float(total / n_rows) for name, total in sums.items()}
-                batches.append(means | {"n_rows": n_rows})
+        progress, batches = fold((progress, []), order.tolist(), look, step)
         progress = replace(progress, n_epochs=progress.n_epochs + 1)
         yield progress, batches
+
+
+def _look(measure: Callable[[Weights, Any], Sums], epoch: Epoch, batch: Any) -> Sums:
+    return measure(epoch[0].weights, batch)
+
+
+def _step(
+    start: Weights, decay: dict[str, float], learning_rate: float, epoch: Epoch, sums: Sums
+) -> Epoch:
+    (progress, batches), n_rows = epoch, sums.pop("n_rows", 0)
+    if not n_rows:
+        return epoch
+    pull = {name: decay[name] * (progress.weights[name] - start[name]) for name in start}
+    gradient = {name: sums.pop(name)[0] / n_rows + pull[name] for name in start}
+    means = {name: float(total / n_rows) for name, total in sums.items()}
+    return progress.step(gradient, learning_rate), [*batches, means | {"n_rows": n_rows}]

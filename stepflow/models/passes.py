@@ -8,12 +8,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 Block = dict[str, Any]
 Sums = dict[Hashable, np.ndarray]
 
-_FAN_IN = 16
+FAN_IN = 16
 
 
 class Blocks:
@@ -38,16 +38,15 @@ class Blocks:
     def n_tasks(self) -> int:
         return self.rows.select().rdd.getNumPartitions()
 
-    def sum(self, per_task: Callable[[Iterator[Block]], Sums], only: Column | None = None) -> Sums:
-        """Run ``per_task`` on each task's blocks, of ``only`` some rows if given, and add by key.
+    def sum(self, per_task: Callable[[Iterator[Block]], Sums]) -> Sums:
+        """Run ``per_task`` on each task's blocks and add by key.
 
         Results are added in a tree, so no process ever receives more than a few of them.
         """
-        rows = self.rows if only is None else self.rows.where(only)
-        partials = _reduce_tasks(rows, self.unpack, per_task)
+        partials = _reduce_tasks(self.rows, self.unpack, per_task)
         n_partials = self.n_tasks
-        while n_partials > _FAN_IN:
-            n_partials = ceil(n_partials / _FAN_IN)
+        while n_partials > FAN_IN:
+            n_partials = ceil(n_partials / FAN_IN)
             partials = _reduce_tasks(partials.repartition(n_partials), _decode, add_up)
         return add_up(_decode(partials.toArrow()))
 

@@ -4,8 +4,9 @@ Each row of ``visit_inputs`` carries its own history, so neither needs a patient
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -22,11 +23,15 @@ from stepflow.functions.numeric import sigmoid
 from stepflow.models import visit_network
 from stepflow.models.descent import Weights, descend
 from stepflow.models.minibatch import Progress, batch_number, descend_in_batches
-from stepflow.models.passes import Block, Blocks, Sums, add_up
+from stepflow.models.passes import Block, Blocks, Sums
+from stepflow.models.stored_batches import StoredBatches
 from stepflow.models.visit_inputs import (
     RUN,
     VISIT_COST,
+    VISIT_WIDTH,
     interaction_matrix,
+    pack_visits,
+    packed_runs,
     unpack_visits,
     visit_runs,
 )
@@ -35,9 +40,11 @@ from stepflow.operators.evaluation import REPORT_METRICS, VISIT_MEASURES, evalua
 from stepflow.operators.interactions import interacting_pairs
 from stepflow.operators.predictions import predicted_drugs
 from stepflow.operators.training_log import best_epochs
-from stepflow.sizing import require_model_size, task_count
+from stepflow.sizing import collect_model_part, require_model_size, task_count
 from stepflow.sources.tables import literal_table
 
+# Each task of a step moves the whole model, so a batch is spread less eagerly than a table.
+_BATCHED_VISIT_COST = 2
 # These weights overfit soonest, and get this many times the penalty.
 _PENALTY_FACTORS = {"Med.votes": 10, "hidden": 10, "heads": 10}
 
@@ -129,36 +136,30 @@ def train_epochs(
     """
     spark, n_rows, n_drugs = inputs.sparkSession, inputs.count(), sizes["Med"]
     goal = InteractionGoal(settings.target_interaction_rate, settings.interaction_coefficient)
-    n_batches = 1
-    if settings.batch_size:
-        n_batches = max(settings.min_batches, ceil(n_rows / settings.batch_size))
-    batch_no = batch_number("visit_id", n_batches, settings.seed).alias("batch_no")
-    rows = inputs.select(*KINDS, "targets", "history", batch_no)
-    rows = rows.repartition(task_count(spark, n_rows, ceil(VISIT_COST / n_batches)))
-
-    def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
-        return map(unpack_visits, visit_runs(batch))
-
-    def count_drugs(runs: Iterator[Block]) -> Sums:
-        return add_up({"drugs": np.bincount(run["targets"][1], minlength=n_drugs)} for run in runs)
-
-    # With its rows in order, the cache skips the stretches that hold nothing of a batch.
-    with Blocks(rows.sortWithinPartitions("batch_no") if n_batches > 1 else rows, unpack) as blocks:
-
-        def measure(weights: Weights, batch: int | None = None) -> Sums:
-            only = None if batch is None else F.col("batch_no") == batch
-            return blocks.sum(partial(visit_network.backpropagate, weights, fixed, goal), only)
-
-        base = log_odds(blocks.sum(count_drugs).get("drugs", np.zeros(n_drugs)), n_rows)
-        start = visit_network.initial_weights(sizes, fixed, settings.width, base, settings.seed)
-        require_model_size(spark, sum(w.size for w in start.values()), "the network")
-        precision = {name: settings.penalty * _PENALTY_FACTORS.get(name, 1) for name in start}
+    listings = inputs.select(F.explode("targets").alias("drug")).groupBy("drug").count()
+    counts = dict(collect_model_part(listings, "the drug frequencies"))
+    base = log_odds(np.array([counts.get(drug, 0) for drug in range(n_drugs)]), n_rows)
+    start = visit_network.initial_weights(sizes, fixed, settings.width, base, settings.seed)
+    require_model_size(spark, sum(w.size for w in start.values()), "the network")
+    precision = {name: settings.penalty * _PENALTY_FACTORS.get(name, 1) for name in start}
+
+    with ExitStack() as cache:
         if settings.batch_size:
+            n_batches = max(settings.min_batches, ceil(n_rows / settings.batch_size))
             decay = {name: value / max(n_rows, 1) for name, value in precision.items()}
             rate, seed = settings.learning_rate, settings.seed
-            parted = descend_in_batches(measure, start, decay, n_batches, rate, seed, resumed)
-            epochs = ((at.weights, _epoch_means(parts) | {"progress": at}) for at, parts in parted)
+            fold = _store_batches(inputs, fixed, n_rows, n_batches, seed).fold
+            gradient = partial(_gradient, fixed, goal)
+            steps = descend_in_batches(gradient, start, decay, n_batches, rate, seed, resumed, fold)
+            epochs = ((at.weights, _epoch_means(parts) | {"progress": at}) for at, parts in steps)
         else:
+            rows = inputs.select(*KINDS, "targets", "history")
+            rows = rows.repartition(task_count(spark, n_rows, VISIT_COST))
+            blocks = cache.enter_context(Blocks(rows, _unpack))
+
+            def measure(weights: Weights) -> Sums:
+                return blocks.sum(partial(visit_network.backpropagate, weights, fixed, goal))
+
             whole = descend(measure, start, precision, settings.passes_per_epoch)
             epochs = ((at, _epoch_means([means | {"n_rows": n_rows}])) for at, means in whole)
         first = resumed.n_epochs if resumed else 0
@@ -167,6 +168,31 @@ def train_epochs(
             yield Recommender(weights, fixed), means
 
 
+def _store_batches(
+    inputs: DataFrame, fixed: Weights, n_rows: int, n_batches: int, seed: int
+) -> StoredBatches:
+    spark = inputs.sparkSession
+    n_parts = task_count(spark, ceil(n_rows / n_batches), _BATCHED_VISIT_COST)
+    places = {
+        "batch_no": batch_number("visit_id", n_batches, seed),
+        "part_no": F.pmod(F.hash("visit_id"), F.lit(n_parts)),
+    }
+    n_tasks = task_count(spark, n_rows * VISIT_WIDTH)
+    rows = inputs.withColumns(places).repartition(n_tasks, *places).sortWithinPartitions(*places)
+    return StoredBatches(pack_visits(rows, fixed, by=list(places)))
+
+
+def _gradient(
+    fixed: Weights, goal: InteractionGoal, weights: Weights, cells: Iterable[bytes]
+) -> Sums:
+    runs = map(unpack_visits, packed_runs(cells))
+    return visit_network.backpropagate(weights, fixed, goal, runs, with_curvature=False)
+
+
+def _unpack(batch: pa.RecordBatch) -> Iterator[Block]:
+    return map(unpack_visits, visit_runs(batch))
+
+
 def _epoch_means(batches: list[dict]) -> dict:
     """The visits' mean ``loss``, ``ddi_loss`` and ``ja``, and the ``batches`` for a log."""
     filled = [batch for batch in batches if batch["n_rows"]]

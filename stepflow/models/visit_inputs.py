@@ -24,6 +24,8 @@ from stepflow.sources.scratch import materialize
 
 # Running the network on a visit costs about as much as sorting this many rows.
 VISIT_COST = 40
+# With its history, a visit takes about as much memory as this many ordinary rows.
+VISIT_WIDTH = 10
 # Runs this short keep the intermediate arrays within the processor's cache.
 RUN = 512
 

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +40,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE, outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read from there.
 
     The table outlives any executor, later scans of it are pruned, and the optimizer sees its true
-    size when it chooses between a broadcast and a shuffled join.
+    size when it chooses between a broadcast and a shuffled join. Columns of ``partition_by``
+    become folders, and come last when read.
     """
     spark = rows.sparkSession
     scope = spark.sparkContext.getLocalProperty(_SCOPE)
     path = fresh_path(scope, "rows") if scope else f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
