@@ -35,6 +35,12 @@ def to_flags(numbers: pa.Array, width: int) -> np.ndarray:
     return flags
 
 
+def to_positions(flags: np.ndarray) -> pa.Array:
+    """The rows of a boolean matrix as lists of the positions that are set, ascending."""
+    offsets = np.append(0, np.cumsum(flags.sum(axis=1))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.nonzero(flags)[1].astype(np.int32))
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log odds; where the odds against overflow, the result is rightly 0."""
     with np.errstate(over="ignore"):

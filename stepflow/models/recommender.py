@@ -17,8 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepflow.domain import KINDS
-from stepflow.functions.arrays import in_runs, log_odds, to_flags, to_lists
+from stepflow.functions.arrays import in_runs, log_odds, to_flags, to_lists, to_positions
 from stepflow.functions.numeric import sigmoid
 from stepflow.models import visit_network
 from stepflow.models.descent import Weights, descend
@@ -41,6 +40,7 @@ from stepflow.operators.interactions import interacting_pairs
 from stepflow.operators.predictions import predicted_drugs
 from stepflow.operators.training_log import best_epochs
 from stepflow.sizing import collect_model_part, require_model_size, task_count
+from stepflow.sources.scratch import materialize
 from stepflow.sources.tables import literal_table
 
 # Each task of a step moves the whole model, so a batch is spread less eagerly than a table.
@@ -99,6 +99,21 @@ class Recommender:
         packed = F.expr("transform(logits, (logit, med_code) -> struct(logit, med_code)) AS scores")
         return scored.select(*kept.names, packed).withColumnRenamed("targets", "med_codes")
 
+    def recommend(self, inputs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """Ids, ``carry`` and the ``recommendations`` of ``score``, made in the scoring task."""
+        kept = inputs.select("visit_id", "patient_id", *carry).schema.toNullable()
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in in_runs(batches, RUN):
+                network = VisitNetwork(self.weights, self.fixed, unpack_visits(run))
+                probabilities = to_lists(network.probabilities)
+                rows = run.select(kept.names).append_column("probabilities", probabilities)
+                # Negated, since Spark ranks NaN above all numbers.
+                yield rows.append_column("recommended", to_positions(~(network.logits < 0)))
+
+        schema = f"{kept.toDDL()}, probabilities ARRAY<DOUBLE>, recommended ARRAY<INT>"
+        return inputs.mapInArrow(apply, schema)
+
     def measure(self, inputs: DataFrame, interactions: DataFrame) -> DataFrame:
         """Score ``visit_inputs``, packed or not, for ``evaluation`` alone.
 
@@ -153,8 +168,7 @@ def train_epochs(
             steps = descend_in_batches(gradient, start, decay, n_batches, rate, seed, resumed, fold)
             epochs = ((at.weights, _epoch_means(parts) | {"progress": at}) for at, parts in steps)
         else:
-            rows = inputs.select(*KINDS, "targets", "history")
-            rows = rows.repartition(task_count(spark, n_rows, VISIT_COST))
+            rows = pack_visits(inputs, fixed).repartition(task_count(spark, n_rows, VISIT_COST))
             blocks = cache.enter_context(Blocks(rows, _unpack))
 
             def measure(weights: Weights) -> Sums:
@@ -217,10 +231,11 @@ def train_and_select(
     The log has the columns that the reports of ``training_log`` read. Each epoch is evaluated
     while the next one trains. If no epoch qualifies, the last is kept.
     """
-    spark = training.sparkSession
+    spark, packed = training.sparkSession, materialize(pack_visits(held_out, fixed))
 
     def measure(epoch: int, model: Recommender, means: dict) -> tuple:
-        report = evaluate(model.score(held_out), interactions).select(*REPORT_METRICS).first()
+        measured = model.measure(packed, interactions)
+        report = evaluate(measured, interactions).select(*REPORT_METRICS).first()
         on_training = map(means.get, ("ja", "loss", "ddi_loss", "batches"))
         return settings.run_id, epoch, *report, *on_training
 

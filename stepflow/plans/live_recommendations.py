@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import VISIT_ORDER
-from stepflow.models.recommender import recommendations
 from stepflow.models.visit_inputs import visit_inputs
 from stepflow.operators.deliveries import VISIT_COLUMNS, as_undelivered
 from stepflow.operators.joins import lookup
@@ -86,7 +85,5 @@ def _inputs(visits: DataFrame, stored: StoredRecommender) -> DataFrame:
 
 
 def _recommend(draft: Draft, stored: StoredRecommender, inputs: DataFrame) -> None:
-    carried = ["delivery_id", "n_earlier"]
-    scored = recommendations(stored.model.score(inputs, carried))
-    rows = scored.select("visit_id", "patient_id", *carried, "probabilities", "recommended")
+    rows = stored.model.recommend(inputs, carry=["delivery_id", "n_earlier"])
     draft.upsert("recommendations", rows, ["visit_id"])

@@ -309,3 +309,9 @@ def test_sums_over_rare_and_common_codes_equal_the_products_with_all_flags():
     codes.add_by_code(totals, slopes)
     assert totals == pytest.approx(1 + flags.T @ slopes)
     assert codes.by_visit.reduce(votes) == pytest.approx(flags @ votes)
+
+
+def test_a_model_recommends_what_follows_from_its_scores(tables, model):
+    inputs = inputs_of(tables)
+    expected = recommendations(model.score(inputs, ["n_earlier"])).drop("scores", "med_codes")
+    assert_same_rows(rows_of(model.recommend(inputs, ["n_earlier"])), rows_of(expected))
