@@ -5,6 +5,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+_SPARSE_ENTRY = np.dtype([("column", "<i4"), ("value", "<f8")])
+
 
 def in_runs(batches: Iterable[pa.RecordBatch], n_rows: int = 1024) -> Iterator[pa.RecordBatch]:
     """The batches in runs short enough to keep intermediate arrays small."""
@@ -41,6 +43,29 @@ def to_positions(flags: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.nonzero(flags)[1].astype(np.int32))
 
 
+def to_sparse_cells(matrix: np.ndarray) -> pa.Array:
+    """Each row as a binary cell of its entries other than 0, and its last to tell the width."""
+    is_kept = matrix != 0
+    is_kept[:, -1:] = True
+    places = np.flatnonzero(is_kept)
+    entries = np.empty(len(places), _SPARSE_ENTRY)
+    entries["column"], entries["value"] = places % max(matrix.shape[1], 1), matrix.take(places)
+    offsets = np.append(0, np.cumsum(is_kept.sum(axis=1))) * _SPARSE_ENTRY.itemsize
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(entries.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def from_sparse_cells(cells: pa.Array) -> np.ndarray:
+    """The matrix whose rows ``to_sparse_cells`` made into these cells."""
+    _, offsets, content = (cells := cells.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(cells) + 1, 8 * cells.offset)
+    sizes = np.diff(offsets) // _SPARSE_ENTRY.itemsize
+    entries = np.frombuffer(content or b"", _SPARSE_ENTRY, sizes.sum(), offsets[0])
+    matrix = np.zeros((len(cells), entries["column"].max(initial=-1) + 1))
+    matrix[np.repeat(np.arange(len(cells)), sizes), entries["column"]] = entries["value"]
+    return matrix
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log odds; where the odds against overflow, the result is rightly 0."""
     with np.errstate(over="ignore"):

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepflow.functions.arrays import in_runs, to_flags, to_lists, to_matrix
+from stepflow.functions.arrays import in_runs, to_flags, to_lists, to_matrix, to_sparse_cells
 
 # The share of the history that outlasts each further visit.
 RETENTION = 0.5
@@ -23,7 +23,10 @@ _PIECE_KEY = "patient_id BIGINT, slice_no INT"
 
 
 def with_history(pieces: DataFrame, n_drugs: int, n_tasks: int) -> DataFrame:
-    """Add ``history``, the moving average of ``previous_drugs`` as flags, to pieces of visits."""
+    """Add ``history``, the moving average of ``previous_drugs`` as flags, to pieces of visits.
+
+    It is kept by ``to_sparse_cells``, since most patients were never given most drugs.
+    """
 
     def steps(run: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         opens = run["opens_piece"].to_numpy(zero_copy_only=False)[:, None]
@@ -48,7 +51,7 @@ def with_history(pieces: DataFrame, n_drugs: int, n_tasks: int) -> DataFrame:
             resumes = run["carried"].is_valid().to_numpy(zero_copy_only=False)
             drive[resumes] += RETENTION * to_matrix(run["carried"].drop_null(), n_drugs)
             states = recur(keep, drive, states[-1])
-            yield run.drop_columns("carried").append_column("history", to_lists(states))
+            yield run.drop_columns("carried").append_column("history", to_sparse_cells(states))
 
     summaries = _in_piece_order(pieces.where("at_cut").repartition(n_tasks, *_PIECE)).mapInArrow(
         condense, f"{_PIECE_KEY}, decay DOUBLE, state ARRAY<DOUBLE>"
@@ -62,7 +65,7 @@ def with_history(pieces: DataFrame, n_drugs: int, n_tasks: int) -> DataFrame:
         .join(carried, _PIECE, "left")
         .select(*pieces.columns, F.expr("if(opens_piece, carried, NULL) AS carried"))
     )
-    schema = f"{pieces.schema.toDDL()}, history ARRAY<DOUBLE>"
+    schema = f"{pieces.schema.toDDL()}, history BINARY"
     return _in_piece_order(started).mapInArrow(follow, schema)
 
 

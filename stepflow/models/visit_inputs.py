@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.domain import CODE_LISTS, KINDS, SOURCE_KINDS, VISIT_ORDER
-from stepflow.functions.arrays import in_runs, pack, to_entries, to_lists, to_matrix, unpack
+from stepflow.functions.arrays import (
+    from_sparse_cells,
+    in_runs,
+    pack,
+    to_entries,
+    to_lists,
+    to_matrix,
+    unpack,
+)
 from stepflow.functions.codes import code_set, known_codes
 from stepflow.models.descent import Weights
 from stepflow.models.passes import Block
@@ -65,9 +73,11 @@ def visit_inputs(
 
 def unpack_visits(batch: pa.RecordBatch) -> Block:
     """Rows of ``visit_inputs`` as the arrays that ``visit_network`` takes."""
-    lists = {name: to_entries(batch[name]) for name in (*KINDS, "targets")}
-    per_drug = {"history", "nudge_signs"}.intersection(batch.schema.names)
-    return lists | {name: to_matrix(batch[name], len(batch["history"][0])) for name in per_drug}
+    visits = {name: to_entries(batch[name]) for name in (*KINDS, "targets")}
+    visits["history"] = from_sparse_cells(batch["history"])
+    if "nudge_signs" in batch.schema.names:
+        visits["nudge_signs"] = to_matrix(batch["nudge_signs"], visits["history"].shape[1])
+    return visits
 
 
 def pack_visits(inputs: DataFrame, fixed: Weights, by: Sequence[str] = ()) -> DataFrame:

@@ -315,3 +315,16 @@ def test_a_model_recommends_what_follows_from_its_scores(tables, model):
     inputs = inputs_of(tables)
     expected = recommendations(model.score(inputs, ["n_earlier"])).drop("scores", "med_codes")
     assert_same_rows(rows_of(model.recommend(inputs, ["n_earlier"])), rows_of(expected))
+
+
+def test_a_stored_history_does_not_grow_with_drugs_that_were_never_given(tables):
+    visits = tables["patient_visits"]
+    narrow, wide = (
+        visit_inputs.visit_inputs(visits, SIZES | {"Med": n_drugs}).orderBy("visit_id").toArrow()
+        for n_drugs in (1000, 3000)
+    )
+    assert wide["history"].nbytes < 1.1 * narrow["history"].nbytes
+    (batch,) = wide.combine_chunks().to_batches()
+    history = visit_inputs.unpack_visits(batch)["history"]
+    assert history.shape == (len(batch), 3000) and history.any()
+    assert (visit_inputs.unpack_visits(batch[5:40])["history"] == history[5:40]).all()
