@@ -63,10 +63,13 @@ class StoredRecommender:
         outside = (~F.col("patient_id").between(*ends) for ends in self.setup["patients_used"])
         return reduce(and_, outside, F.lit(True))
 
+    def inputs(self, visits: DataFrame, folder: str) -> DataFrame:
+        """Whole patients' visits as the model reads them; any graphs' edges are in ``folder``."""
+        return _prepare_inputs(visits, folder, self.setup["sizes"], self.setup["use_graphs"])
+
     def score(self, visits: DataFrame, folder: str) -> DataFrame:
-        """Score whole patients' visits; a model that reads graphs finds the edges in ``folder``."""
-        sizes, use_graphs = self.setup["sizes"], self.setup["use_graphs"]
-        return self.model.score(_prepare_inputs(visits, folder, sizes, use_graphs))
+        """Score the ``inputs`` of whole patients' visits."""
+        return self.model.score(self.inputs(visits, folder))
 
 
 @dataclass(frozen=True)
@@ -183,10 +186,17 @@ def assess_recommender(folder: str, store: Store, model: str = RECOMMENDER) -> V
     scored ``visits``, and the ``draws`` of each patient in each resample.
     """
     interactions = read_table(store.spark, folder, "drug_interactions")
+    version = store.open(model)
+    stored = StoredRecommender.load(version)
+    visits = read_table(store.spark, folder, "patient_visits")
+    inputs = stored.inputs(visits.where(stored.is_unseen_patient()), folder)
     with store.replace(RECOMMENDER_TEST) as draft:
-        draft.notes[model] = store.open(model).run_id
-        draft.write("visits", score_visits(folder, store, unseen_only=True, model=model))
-        resamples = Resamples.of(draft.table("visits"), interactions)
+        draft.notes[model] = version.run_id
+        _, resamples = concurrently(
+            store.spark,
+            lambda: draft.write("visits", stored.model.score(inputs)),
+            lambda: Resamples.of(stored.model.measure(inputs, interactions), interactions),
+        )
         concurrently(
             store.spark,
             lambda: draft.write("draws", resamples.patients.select("patient_id", "draws")),
@@ -206,10 +216,12 @@ def compare_recommenders(
     one, other = (StoredRecommender.load(versions[name]) for name in (baseline, challenger))
     visits = read_table(store.spark, folder, "patient_visits")
     unseen = visits.where(one.is_unseen_patient() & other.is_unseen_patient())
-    scored = concurrently(
-        store.spark, lambda: one.score(unseen, folder), lambda: other.score(unseen, folder)
-    )
     interactions = read_table(store.spark, folder, "drug_interactions")
+
+    def measure(stored: StoredRecommender) -> DataFrame:
+        return stored.model.measure(stored.inputs(unseen, folder), interactions)
+
+    scored = concurrently(store.spark, lambda: measure(one), lambda: measure(other))
     with store.replace(RECOMMENDER_COMPARISON) as draft:
         draft.notes.update({name: version.run_id for name, version in versions.items()})
         draft.write("report", paired_bootstrap(*scored, interactions, n_resamples))

@@ -10,6 +10,7 @@ import pytest
 
 from stepflow.models.minibatch import descend_in_batches
 from stepflow.models.recommender import VisitTraining, recommendations
+from stepflow.operators import evaluation
 from stepflow.operators.evaluation import RESAMPLED_METRICS, evaluate
 from stepflow.operators.splits import is_training_patient
 from stepflow.plans import visit_runs, visit_training
@@ -253,3 +254,14 @@ def test_without_patients_nothing_is_tested_and_no_epoch_is_best(spark, no_patie
     assert recommender.visit_model_test(spark, no_patients).isEmpty()
     log = visit_runs.compare_runs(visit_runs.train_runs(no_patients, store, [SHORT]))
     assert [(row["n_rows"], row["is_best"]) for row in rows_of(log)] == [(0, False)] * 2
+
+
+def test_the_report_is_that_of_the_stored_scores_without_unfolding_them(awkward, store):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(evaluation, "count_interactions")
+        short = VisitTraining(n_epochs=1)
+        visit_training.train_recommender(awkward, store, short, test_share=Fraction(1, 2))
+        tested = visit_training.assess_recommender(awkward, store)
+    pairs = read_table(store.spark, awkward, "drug_interactions")
+    expected = evaluation.bootstrap(tested.table("visits"), pairs)
+    assert_same_rows(rows_of(tested.table("report")), rows_of(expected))
