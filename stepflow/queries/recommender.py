@@ -31,7 +31,7 @@ def visit_model_train(spark: SparkSession, folder: str) -> DataFrame:
 def visit_network_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Train the recommender with molecule graphs and causal roles; recommend for every visit."""
     run = train_recommender(folder, Store.scratch(spark), use_graphs=True)
-    return recommendations(run.model.score(run.inputs)).select(*RECOMMENDATION_COLUMNS)
+    return run.model.recommend(run.inputs)
 
 
 def visit_model_bootstrap(spark: SparkSession, folder: str) -> DataFrame:

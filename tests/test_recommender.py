@@ -328,3 +328,8 @@ def test_a_stored_history_does_not_grow_with_drugs_that_were_never_given(tables)
     history = visit_inputs.unpack_visits(batch)["history"]
     assert history.shape == (len(batch), 3000) and history.any()
     assert (visit_inputs.unpack_visits(batch[5:40])["history"] == history[5:40]).all()
+
+
+def test_scoring_with_graphs_leaves_spark_no_lambda_to_run_per_drug(spark, awkward, capsys):
+    recommender.visit_network_scoring(spark, awkward).explain()
+    assert "lambdafunction" not in capsys.readouterr().out
