@@ -52,16 +52,21 @@ def alignment_report(
     )
 
 
-def side_by_side(artifacts: Mapping[str, DataFrame], key: list[str]) -> DataFrame:
+def side_by_side(
+    artifacts: Mapping[str, DataFrame], key: list[str], n_tasks: int | None = None
+) -> DataFrame:
     """The artifacts in one row per key, with ``_is_aligned`` if each has that key exactly once.
 
-    This takes one shuffle, or none if they lie in the same buckets.
+    This takes one shuffle, or none if they lie in the same buckets. ``n_tasks`` asks for a shuffle
+    into that many partitions instead of the session's number.
     """
     wrapped = [
         rows.select(*key, F.struct(*map(quoted, rows.drop(*key).columns)).alias(name))
         for name, rows in artifacts.items()
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+    if n_tasks:
+        stacked = stacked.repartition(n_tasks, *key)
     lists = {name: F.collect_list(name) for name in artifacts}
     is_aligned = reduce(and_, (F.size(rows) == 1 for rows in lists.values()))
     return (
@@ -71,9 +76,11 @@ def side_by_side(artifacts: Mapping[str, DataFrame], key: list[str]) -> DataFram
     )
 
 
-def join_aligned(artifacts: Mapping[str, DataFrame], key: list[str]) -> DataFrame:
+def join_aligned(
+    artifacts: Mapping[str, DataFrame], key: list[str], n_tasks: int | None = None
+) -> DataFrame:
     """``side_by_side`` in a scratch table; fails unless all hold the same keys, once each."""
-    joined = materialize(side_by_side(artifacts, key))
+    joined = materialize(side_by_side(artifacts, key, n_tasks))
     if joined.where("NOT _is_aligned").count():
         report = alignment_report(next(iter(artifacts.values())), artifacts, key)
         faults = report.where("NOT aligned").drop("aligned").collect()

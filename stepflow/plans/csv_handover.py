@@ -11,7 +11,7 @@ from stepflow.operators.alignment import join_aligned
 from stepflow.operators.steps import with_drug_flags
 from stepflow.plans.preprocess import FLAG_PREFIXES, PREPROCESSED
 from stepflow.session import concurrently
-from stepflow.sizing import collect_model_part
+from stepflow.sizing import collect_model_part, task_count
 from stepflow.sources.csv_folder import read_csv_table, replace_outputs
 from stepflow.sources.store import Store, Version
 
@@ -89,7 +89,8 @@ def read_exported_steps(spark: SparkSession, folder: str) -> DataFrame:
         )
         for table, value in values.items()
     }
-    steps = join_aligned(keyed, STEP_KEY).withColumnRenamed("scaled", "step_time_scaled")
+    n_tasks = task_count(spark, len(keyed) * keyed["time"].count())
+    steps = join_aligned(keyed, STEP_KEY, n_tasks).withColumnRenamed("scaled", "step_time_scaled")
     return steps.withColumn("n_target_columns", F.lit(n_drugs))
 
 

@@ -13,6 +13,7 @@ MAX_TASK_ROWS = "spark.stepflow.maxRowsPerTask"
 MAX_BROADCAST_CELLS = "spark.stepflow.maxBroadcastCells"
 MAX_MODEL_CELLS = "spark.stepflow.maxModelCells"
 MAX_WHOLE_FILE_BYTES = "spark.stepflow.maxWholeFileBytes"
+MAX_FILE_CELLS = "spark.stepflow.maxCellsPerFile"
 
 _DEFAULTS = {
     MIN_TASK_ROWS: 25_000,
@@ -20,6 +21,7 @@ _DEFAULTS = {
     MAX_BROADCAST_CELLS: 8_000_000,
     MAX_MODEL_CELLS: 4_000_000,
     MAX_WHOLE_FILE_BYTES: 128 << 20,
+    MAX_FILE_CELLS: 16_000_000,
 }
 
 

@@ -4,6 +4,8 @@ A table is the files ``<folder>/<table>/part-00000.csv`` and so on, each with a
 the header. Everything is first written beside them, so a run that fails there leaves the earlier
 output as it was. Then each file takes the place of its namesake. No path is ever removed: parts
 that a larger earlier run left over keep just the header.
+
+Cells may hold line breaks, so a part is read whole by one task. ``MAX_FILE_CELLS`` bounds it.
 """
 
 import csv
@@ -16,6 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from stepflow.session import concurrently
+from stepflow.sizing import MAX_FILE_CELLS, limit
 from stepflow.sources import files
 from stepflow.sources.store import CSV_OPTIONS
 
@@ -44,7 +47,8 @@ def replace_outputs(
         def stage(name: str) -> None:
             first, *others = tables[name].columns
             marked = tables[name].toDF(_BYTE_ORDER_MARK + first, *others)
-            marked.write.options(**CSV_OPTIONS).csv(f"{staging}/{name}")
+            n_rows = max(1, limit(spark, MAX_FILE_CELLS) // len(marked.columns))
+            marked.write.options(**CSV_OPTIONS, maxRecordsPerFile=n_rows).csv(f"{staging}/{name}")
 
         def swap(name: str) -> None:
             left_over = set(earlier[name])

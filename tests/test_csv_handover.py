@@ -12,9 +12,10 @@ from stepflow.plans.csv_handover import CSV_TABLES, export_preprocessed, read_ex
 from stepflow.plans.preprocess import preprocess_records
 from stepflow.queries import records_sql
 from stepflow.queries.inputs import read_records
+from stepflow.sizing import MAX_FILE_CELLS, MAX_TASK_ROWS
 from stepflow.sources import files
 from stepflow.sources.csv_folder import read_csv_table, replace_outputs
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, rows_of, run_sql, settings
 
 
 def paths_under(folder: Path) -> set[str]:
@@ -96,3 +97,19 @@ def test_files_of_other_origin_are_never_touched(spark, tmp_path):
     with pytest.raises(FileExistsError, match="mine.csv"):
         replace_outputs(spark, str(tmp_path), {"t": spark.range(1)}, {})
     assert paths_under(tmp_path) == {"t", "t/mine.csv"}
+
+
+def test_parts_and_the_tasks_that_join_them_stay_small(spark, awkward, store, tmp_path):
+    preprocess_records(read_records(spark, awkward), store)
+    with settings(spark, {MAX_FILE_CELLS: 1000, MAX_TASK_ROWS: 100}):
+        export_preprocessed(store, str(tmp_path / "sheets"))
+        steps = read_exported_steps(spark, str(tmp_path / "sheets"))
+    assert_matches_sql(steps, records_sql.EXPORTED_STEPS, awkward)
+    assert len(steps.inputFiles()) > 1
+
+    header, lines = lines_of(tmp_path / "sheets" / CSV_TABLES["steps"])
+    assert len(header) * len(lines) > 1000
+    for part in (tmp_path / "sheets").glob("*/*.csv"):
+        with part.open(encoding="utf-8-sig", newline="") as sheet:
+            _, *own = csv.reader(sheet)
+        assert sum(map(len, own)) <= 1000
