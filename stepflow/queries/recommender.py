@@ -11,7 +11,6 @@ from stepflow.operators.evaluation import RESAMPLED_METRICS
 from stepflow.operators.joins import lookup
 from stepflow.plans.visit_runs import compare_runs, model_output, train_runs
 from stepflow.plans.visit_training import (
-    RECOMMENDATION_COLUMNS,
     assess_recommender,
     compare_recommenders,
     train_recommender,
@@ -25,7 +24,7 @@ _STRICT = replace(_USUAL, run_id=2, target_interaction_rate=0.03, interaction_co
 def visit_model_train(spark: SparkSession, folder: str) -> DataFrame:
     """Train and store the recommender on codes and history; recommend for the held-out visits."""
     run = train_recommender(folder, Store.scratch(spark))
-    return recommendations(run.model.score(run.held_out)).select(*RECOMMENDATION_COLUMNS)
+    return run.model.recommend(run.held_out)
 
 
 def visit_network_scoring(spark: SparkSession, folder: str) -> DataFrame:

@@ -333,3 +333,8 @@ def test_a_stored_history_does_not_grow_with_drugs_that_were_never_given(tables)
 def test_scoring_with_graphs_leaves_spark_no_lambda_to_run_per_drug(spark, awkward, capsys):
     recommender.visit_network_scoring(spark, awkward).explain()
     assert "lambdafunction" not in capsys.readouterr().out
+
+
+def test_held_out_recommendations_leave_spark_no_lambda_to_run_per_drug(spark, awkward, capsys):
+    recommender.visit_model_train(spark, awkward).explain()
+    assert "lambdafunction" not in capsys.readouterr().out
